@@ -1,23 +1,52 @@
-"""Members of a JSON object together with their JSON types."""
+"""Members of JSON objects, with regard to their JSON types.
+
+A schema of strings would silently read ``3`` as ``"3"``. Variants keep the difference.
+"""
+
+from collections.abc import Sequence
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Turns off the extensions to JSON that Spark accepts by default.
-STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+# A compact object of strings under lower-case names, which is what nearly every sender writes.
+_PLAIN_OBJECT = r'\A\{(?:"[a-z_]++":"(?:[^"\\]++|\\.)*+",?)*+\}\z'
+# The capital keeps this field apart from any member of a plain object.
+CORRUPT = "Corrupt"
+# Put in the place of what must be refused, so that the parse fails.
+_NOT_JSON = "?"
+
+
+def parse_object(body: Column, fields: str) -> Column:
+    """A struct of ``fields`` and ``CORRUPT``, which is null only if ``body`` is standard JSON of that shape."""
+    return F.from_json(body, f"{fields}, {CORRUPT} string", _STANDARD_JSON | {"columnNameOfCorruptRecord": CORRUPT})
 
 
 def object_members(body: Column | str) -> Column:
-    """A map from member name to variant, or null unless ``body`` is a standard JSON object.
+    """A map from member name to variant, or null unless ``body`` is a standard JSON object."""
+    return F.from_json(body, "map<string,variant>", _STANDARD_JSON)
+
+
+def text_members(body: Column, names: Sequence[str]) -> Column:
+    """``parse_object`` for members that must be strings, null or absent, and may be in any ASCII case.
 
-    A schema of strings would silently read ``3`` as ``"3"``; variants keep the difference.
+    Other members are ignored, and of a repeated one the last counts. Going through variants costs
+    several times a plain parse, so only unusual bodies do: they are first rewritten as plain ones.
     """
-    return F.from_json(body, "map<string,variant>", STANDARD_JSON)
 
+    def plain_member(member: Column) -> Column:
+        name = F.translate(member["key"], ascii_uppercase, ascii_lowercase)
+        is_text = F.schema_of_variant(member["value"]).isin("STRING", "VOID")
+        value = F.when(is_text, F.to_json(member["value"])).otherwise(_NOT_JSON)
+        return F.when(name.isin(*names), F.concat(F.lit('"'), name, F.lit('":'), value))
 
-def is_text_or_null(member: Column) -> Column:
-    """Whether a variant is a JSON string, a JSON null or absent."""
-    return F.coalesce(F.schema_of_variant(member).isin("STRING", "VOID"), F.lit(True))
+    members = F.array_join(F.transform(F.map_entries(object_members(body)), plain_member), ",")
+    rewritten = F.concat(F.lit("{"), members, F.lit("}"))
+    plain = F.coalesce(F.when(body.rlike(_PLAIN_OBJECT), body), rewritten, F.lit(_NOT_JSON))
+    return parse_object(plain, ", ".join(f"{name} string" for name in names))
 
 
 def as_count(member: Column) -> Column:

@@ -8,23 +8,30 @@ takes linear time and constant stack however long a field is.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_OPEN_QUOTE = r'"(?:[^"]++|"")*+'
-_FIELD = rf'(?:{_OPEN_QUOTE}"|[^",\r\n]*+)'
+# A doubled quote closes one quoted stretch and opens the next.
+_QUOTED = r'(?:"[^"]*+")'
+_FIELD = rf'(?:{_QUOTED}++|[^",\r\n]*+)'
 
 
 def raw_fields(record: Column) -> Column:
     """The fields of a record, still in their quotes, or null if its quoting is broken."""
-    closed = F.concat(record, F.lit(","))
-    return F.when(closed.rlike(rf"\A(?:{_FIELD},)*+\z"), F.regexp_extract_all(closed, F.lit(f"({_FIELD}),")))
+    leading = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(rf"\G({_FIELD}),"))
+
+    def is_whole(fields: Column) -> Column:
+        return F.octet_length(F.concat_ws(",", fields)) == F.octet_length(record)
+
+    return F.get(F.filter(F.array(leading), is_whole), 0)
 
 
 def unquoted(field: Column) -> Column:
     """The text of one element of ``raw_fields``."""
-    inner = field.substr(F.lit(2), F.length(field) - 2)
+    inner = field.cast("binary").substr(F.lit(2), F.octet_length(field) - 2).cast("string")
     return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
 def ends_inside_quotes(line: Column, starts_inside: bool) -> Column:
     """Whether the record goes on after this line. Broken quoting ends a record with its line."""
     text = F.concat(F.lit('"'), line) if starts_inside else line
-    return text.rlike(rf"\A(?:{_FIELD},)*+{_OPEN_QUOTE}\z")
+    # Counting the quotes is much cheaper than the match, and rules out nearly every ordinary line.
+    quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
+    return (quotes % 2 != int(starts_inside)) & text.rlike(rf'\A(?:{_FIELD},)*+{_QUOTED}*+"[^"]*+\z')

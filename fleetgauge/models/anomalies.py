@@ -35,8 +35,8 @@ def card_facts(readings: DataFrame) -> DataFrame:
     texts = readings.groupBy("uuid", "model_name").agg(
         F.count("*").alias("readings"), F.count_if(F.col("metric_name") == FAULT_CODE).alias("faults")
     )
-    preference = F.struct(F.col("model_name") != "", "readings", "model_name")
-    return texts.groupBy("uuid").agg(F.max(preference)["model_name"].alias("model_name"), F.sum("faults").alias("faults"))
+    usual = F.max_by("model_name", F.struct(F.col("model_name") != "", "readings", "model_name"))
+    return texts.groupBy("uuid").agg(usual.alias("model_name"), F.sum("faults").alias("faults"))
 
 
 def card_profiles(readings: DataFrame) -> DataFrame:
@@ -83,5 +83,7 @@ def anomaly_scores(readings: DataFrame, threshold: float = 3.0) -> DataFrame:
         .select("uuid", "worst.*")
     )
     scored = cards.join(worst, "uuid", "left").fillna(0, ["score", "minutes"])
-    ranked = with_position(scored.withColumn("anomalous", F.col("score") > threshold), [F.desc("score"), "uuid"], "rank")
-    return ranked.select("rank", "uuid", "model_name", "score", "anomalous", "metric_name", "drift", "minutes", "faults")
+    anomalous = (F.col("score") > threshold).alias("anomalous")
+    return with_position(scored, [F.desc("score"), "uuid"], "rank").select(
+        "rank", "uuid", "model_name", "score", anomalous, "metric_name", "drift", "minutes", "faults"
+    )

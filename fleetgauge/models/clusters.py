@@ -5,8 +5,7 @@ and it may leave a cluster empty. Lloyd's steps are therefore run here as aggreg
 equal shares of the cards in order of core utilisation. Every step can only improve on that grouping.
 """
 
-import json
-
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -36,7 +35,7 @@ def usage_clusters(readings: DataFrame, clusters: int = 4, max_steps: int = 200)
     centres = _means(points, _equal_shares(points.count(), clusters))
     for _ in range(max_steps):
         moved = _fill_up(points, _means(points, _nearest(centres)["label"]), clusters)
-        if moved == centres:
+        if len(moved) == len(centres) and np.allclose(moved, centres, rtol=1e-9, atol=0):
             break
         centres = moved
     return points.select("uuid", *AXES, _nearest(centres)["label"].alias("cluster"))
@@ -52,8 +51,7 @@ def _equal_shares(count: int, shares: int) -> Column:
 def _nearest(centres: list[Point]) -> Column:
     """A struct of the squared ``distance`` to the nearest centre and that centre's ``label``."""
     core, memory = map(F.col, AXES)
-    # An array literal is passed to generated code by value, so all steps share one compiled class.
-    known = F.from_json(F.lit(json.dumps(centres)), "array<array<double>>")
+    known = F.lit([list(centre) for centre in centres]).cast("array<array<double>>")
     candidates = F.transform(
         known,
         lambda centre, label: F.struct(

@@ -9,7 +9,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetgauge.storage.folders import Folder
+from fleetgauge.storage.folders import Folder, numbered
 
 # Partial sums arrive in no fixed order. Rounding the weights hides that, so a rerun gives the same model.
 _DECIMALS = 6
@@ -36,13 +36,13 @@ class LinearModel:
     def save(self, spark: SparkSession, location: str) -> None:
         """Add the model to ``location`` as its next version. Earlier versions stay."""
         versions = Folder(spark, location)
-        while not versions.publish_text(f"{len(versions.names()) + 1:06d}", "model.json", json.dumps(asdict(self))):
+        while not versions.publish_text(numbered(versions.last_number() + 1), "model.json", json.dumps(asdict(self))):
             continue
 
     @classmethod
     def load(cls, spark: SparkSession, location: str) -> "LinearModel":
         """The version that was saved last."""
         versions = Folder(spark, location)
-        if not (names := versions.names()):
+        if not (number := versions.last_number()):
             raise FileNotFoundError(f"no model at {location}")
-        return cls(**json.loads(versions.read_text(f"{names[-1]}/model.json")))
+        return cls(**json.loads(versions.read_text(f"{numbered(number)}/model.json")))

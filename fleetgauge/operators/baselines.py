@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from fleetgauge.functions.numbers import is_finite, merge_moments
 from fleetgauge.functions.times import HOUR, floor_to, shifted
-from fleetgauge.operators.rows import with_computed
+from fleetgauge.operators.rows import join_skewed, with_computed
 from fleetgauge.operators.samples import finite_readings, value_of
 from fleetgauge.operators.trailing import Over, with_trailing
 from fleetgauge.schema import CORE_TEMP, ENERGY_TOTAL, FAULT_CODE, POWER_DRAW, STORE_KEY
@@ -34,11 +34,12 @@ def rolling_outliers(
 
     columns = (*STORE_KEY, "uuid", "value")
     candidates = finite_readings(readings, *metrics).select(*columns)
-    baselines = with_trailing(candidates, SERIES, F.col("value"), lookback, moments, merge_moments, include_current=False)
-    count, mean = F.col("trailing.n"), F.col("trailing.mean")
+    value, count, mean = F.col("value"), F.col("trailing.n"), F.col("trailing.mean")
     sd = F.sqrt(F.col("trailing.variance") * F.try_divide(count, count - 1))
-    return baselines.where((count >= least_count) & (sd > least_sd) & (F.abs(F.col("value") - mean) > sigmas * sd)).select(
-        *columns, count.alias("baseline_count"), mean.alias("baseline_mean"), sd.alias("baseline_sd")
+    return (
+        with_trailing(candidates, SERIES, value, lookback, moments, merge_moments, include_current=False)
+        .where((count >= least_count) & (sd > least_sd) & (F.abs(value - mean) > sigmas * sd))
+        .select(*columns, count.alias("baseline_count"), mean.alias("baseline_mean"), sd.alias("baseline_sd"))
     )
 
 
@@ -46,13 +47,11 @@ def fault_context(readings: DataFrame, lookback: timedelta = HOUR) -> DataFrame:
     """Each fault with its card's last temperature and power, and its peak temperature, within ``lookback``."""
     is_fault = F.col("metric_name") == FAULT_CODE
     period = floor_to("ts", lookback)
-    around_faults = (
-        readings.where(is_fault).select("uuid", F.explode(F.array(period, shifted(period, -lookback))).alias("period")).distinct()
-    )
-    nearby = (
-        readings.where(F.col("metric_name").isin(FAULT_CODE, CORE_TEMP, POWER_DRAW) & (is_fault | is_finite("value")))
-        .select(*STORE_KEY, "uuid", "value", period.alias("period"))
-        .join(around_faults, ["uuid", "period"], "left_semi")
+    this_and_last = F.explode(F.array(period, shifted(period, -lookback)))
+    around_faults = readings.where(is_fault).select("uuid", this_and_last.alias("period")).distinct()
+    relevant = readings.where(is_fault | (F.col("metric_name").isin(CORE_TEMP, POWER_DRAW) & is_finite("value")))
+    nearby = join_skewed(
+        relevant.select(*STORE_KEY, "uuid", "value", period.alias("period")), around_faults, ["uuid", "period"]
     )
 
     def stamped(metric: str) -> Column:
@@ -163,8 +162,10 @@ def _clip_by_passes(values: DataFrame, sizes: DataFrame, clipping: Clipping) ->
     values = checkpointed(values.join(sizes, SERIES, "left_semi"))
     series = sizes.withColumn("progress", clipping.start())
     progress = F.col("progress")
+    # Rounding in a long sum must not push the mean of equal values away from them.
+    mean = F.greatest(F.min("value"), F.least(F.avg("value"), F.max("value")))
+    measured = clipping.advance(progress, F.count("*"), mean, F.stddev_samp("value"))
     while not (unfinished := series.where(~progress["done"])).isEmpty():
-        measured = clipping.advance(progress, F.count("*"), F.avg("value"), F.stddev_samp("value"))
         advanced = (
             values.join(unfinished, SERIES)
             .where(F.col("value").between(progress["low"], progress["high"]))

@@ -8,6 +8,7 @@ edges never grows. Neighbourhoods are reduced by aggregates and joins, never gat
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetgauge.operators.rows import join_skewed
 from fleetgauge.session import checkpointed
 
 
@@ -29,13 +30,14 @@ def _least_parents(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Hand each node's children over to its least parent."""
     grandparents = _least_parents(edges).withColumnRenamed("node", "parent")
-    return edges.join(grandparents, "parent", "left").select("node", F.coalesce("least", "parent").alias("parent"))
+    linked = join_skewed(edges, grandparents, ["parent"], "left")
+    return linked.select("node", F.coalesce("least", "parent").alias("parent"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Link each node, and its other parents, to its least parent."""
     child = F.when(F.col("parent") == F.col("least"), F.col("node")).otherwise(F.col("parent"))
-    linked = edges.join(_least_parents(edges), "node")
+    linked = join_skewed(edges, _least_parents(edges), ["node"])
     return linked.select(child.alias("node"), F.col("least").alias("parent")).distinct()
 
 

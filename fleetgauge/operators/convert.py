@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from fleetgauge.functions.numbers import parse_number
 from fleetgauge.functions.text import or_empty
 from fleetgauge.functions.times import parse_rfc3339
-from fleetgauge.operators.rows import keep_first, with_computed
+from fleetgauge.operators.rows import with_computed, with_winner
 from fleetgauge.schema import READING_COLUMNS, STORE_KEY
 
 # The order in which the messages of a queue's log reach the store.
@@ -49,16 +49,13 @@ def queued_readings(messages: DataFrame) -> DataFrame:
 def key_conflicts(messages: DataFrame) -> DataFrame:
     """Each message that loses its store key to an earlier one, and what is lost with it."""
     readings = queued_readings(messages).select(*STORE_KEY, *PUBLISH_ORDER, "uuid", "value").distinct()
-    winners = keep_first(readings, STORE_KEY, PUBLISH_ORDER).select(
-        *STORE_KEY, F.struct("message_id", "uuid", "value").alias("winner")
-    )
     kind = (
         F.when(F.col("uuid") != F.col("winner.uuid"), "other_gpu")
         .when(F.col("value") != F.col("winner.value"), "other_value")
         .otherwise("retry")
     )
     return (
-        readings.join(winners, list(STORE_KEY))
+        with_winner(readings, STORE_KEY, PUBLISH_ORDER)
         .where(F.col("message_id") != F.col("winner.message_id"))
         .select("message_id", *STORE_KEY, F.col("winner.message_id").alias("winner_id"), kind.alias("kind"))
     )

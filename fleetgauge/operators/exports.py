@@ -3,7 +3,7 @@
 from dataclasses import dataclass
 from enum import StrEnum
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetgauge.defaults import BAD_RECORD_LIMIT
@@ -13,7 +13,7 @@ from fleetgauge.functions.rfc4180 import raw_fields, unquoted
 from fleetgauge.functions.text import first_missing, or_empty, resolve_hostname, trimmed
 from fleetgauge.functions.times import SECOND, floor_to, format_rfc3339
 from fleetgauge.operators import ordered
-from fleetgauge.operators.rows import keep_first, with_computed
+from fleetgauge.operators.rows import join_skewed, with_computed, with_winner
 from fleetgauge.schema import EXPORT_HEADERS, MESSAGE_FIELDS, REQUIRED_FIELDS, STORE_KEY
 
 RECORD_KEY = ("file_id", "record_no")
@@ -75,36 +75,30 @@ def require_accepted(files: DataFrame) -> None:
 def parse_records(exports: Exports, time_source: TimeSource = TimeSource.READ) -> DataFrame:
     """The records of accepted files, blank ones left out, with their trimmed fields picked by header name.
 
-    ``reason`` is ``malformed``, ``missing_<field>`` or, for a good record, null. The record's own
-    timestamp is required only if readings are to be stored under it.
+    Of a repeated name the last counts. A ``bad`` record has a ``reason``: ``malformed`` or ``missing_<field>``.
+    The record's own timestamp is required only if readings are to be stored under it.
     """
-    names_from_end = F.reverse("names")
+    required_names = F.lit(list(EXPORT_HEADERS.values()))
+    from_end = F.transform(required_names, lambda name: -F.array_position(F.reverse("names"), name).cast("int"))
     layouts = (
         check_headers(exports.files)
         .where(F.col("status") == "ok")
-        .select(
-            "file_id",
-            "path",
-            "reader_host",
-            "column_count",
-            F.struct(
-                *(
-                    (F.col("column_count") - F.array_position(names_from_end, header)).cast("int").alias(field)
-                    for field, header in EXPORT_HEADERS.items()
-                )
-            ).alias("index"),
-        )
+        .select("file_id", "path", "reader_host", "column_count", from_end.alias("places"))
     )
     records = exports.records.where(F.col("record_text") != "").join(layouts, "file_id")
-    parsed = with_computed(records, fields=raw_fields(F.col("record_text"))).select(
+    cut = with_computed(records, fields=raw_fields(F.col("record_text")))
+    picked = F.transform("places", lambda place: F.try_element_at("fields", place))
+    texts = F.col("texts")
+    parsed = with_computed(cut, texts=F.transform(picked, lambda field: trimmed(unquoted(field)))).select(
         *exports.records.columns,
         "path",
         "reader_host",
         F.array_size("fields").eqNullSafe(F.col("column_count")).alias("well_formed"),
-        *(trimmed(unquoted(F.get("fields", F.col("index")[field]))).alias(field) for field in MESSAGE_FIELDS),
+        *(texts[index].alias(field) for index, field in enumerate(EXPORT_HEADERS)),
     )
     required = [name for name in REQUIRED_FIELDS if name != "timestamp" or time_source == TimeSource.SOURCE]
-    return parsed.withColumn("reason", F.when(F.col("well_formed"), first_missing(required)).otherwise("malformed"))
+    reason = F.when(F.col("well_formed"), first_missing(required)).otherwise("malformed")
+    return parsed.withColumns({"reason": reason, "bad": reason.isNotNull()})
 
 
 def scan(exports: Exports) -> DataFrame:
@@ -112,16 +106,15 @@ def scan(exports: Exports) -> DataFrame:
     return parse_records(exports).where("well_formed").select(*RECORD_KEY, *MESSAGE_FIELDS)
 
 
-def file_report(files: DataFrame, parsed: DataFrame, limit: int = BAD_RECORD_LIMIT) -> DataFrame:
-    """One row per file: its header status, its counts of records and its runs of bad ones.
+def record_runs(parsed: DataFrame, limit: int = BAD_RECORD_LIMIT) -> DataFrame:
+    """Each file's alternating runs of good and bad records.
 
-    ``stop_record_no`` is the record at which ``limit`` bad records in a row make a reader give the file
-    up. The counts cover the whole file, so ``good_after_stop`` tells what that costs.
+    A run of ``limit`` bad records makes a reader give the file up, at the record ``stop_record_no``.
     """
     if limit < 1:
         raise ValueError("the bad-record limit must be at least 1")
     runs = ordered.runs(
-        parsed.withColumn("bad", F.col("reason").isNotNull()),
+        parsed,
         key=["file_id"],
         edge=["record_no", "bad"],
         continues=lambda before, after: before["bad"] == after["bad"],
@@ -132,29 +125,40 @@ def file_report(files: DataFrame, parsed: DataFrame, limit: int = BAD_RECORD_LIM
         },
         slice_by=F.floor(F.col("record_no") / RECORDS_PER_SLICE),
     )
-    is_bad, records = F.col("first.bad"), F.col("records")
-    stops = (
-        runs.where(is_bad & (records >= limit))
-        .groupBy("file_id")
-        .agg(F.min(F.array_max("leading")).alias("stop_record_no"))
-    )
+    stop = F.get("leading", limit - 1)
+    return runs.select("file_id", "first.*", "records", "malformed", stop.alias("stop_record_no"))
+
+
+def file_report(files: DataFrame, runs: DataFrame) -> DataFrame:
+    """One row per file: its header's status, where it stops, and counts from all its ``record_runs``."""
+    bad, records = F.col("bad"), F.col("records")
     counts = {
-        "good": F.sum(F.when(~is_bad, records)),
+        "good": F.sum(F.when(~bad, records)),
         "malformed": F.sum("malformed"),
-        "invalid": F.sum(F.when(is_bad, records - F.col("malformed"))),
-        "longest_run": F.max(F.when(is_bad, records)),
-        "runs_at_limit": F.count_if(is_bad & (records >= limit)),
-        "good_after_stop": F.sum(F.when(~is_bad & (F.col("first.record_no") > F.col("stop_record_no")), records)),
+        "invalid": F.sum(F.when(bad, records - F.col("malformed"))),
+        "longest_run": F.max(F.when(bad, records)),
+        "runs_at_limit": F.count("stop_record_no"),
     }
-    per_file = (
-        runs.join(stops, "file_id", "left")
-        .groupBy("file_id", "stop_record_no")
-        .agg(*(count.alias(name) for name, count in counts.items()))
+    per_file = runs.groupBy("file_id").agg(
+        *(count.alias(name) for name, count in counts.items()), F.min("stop_record_no").alias("stop_record_no")
     )
     headers = check_headers(files).select("file_id", "path", "status", "missing")
     return headers.join(per_file, "file_id", "left").fillna(0, list(counts))
 
 
+def with_cost_of_stop(report: DataFrame, runs: DataFrame) -> DataFrame:
+    """Add ``good_after_stop`` to a ``file_report``: the good records that a reader never reaches."""
+    stop = F.col("stop_record_no")
+    stops = runs.where(stop.isNotNull()).groupBy("file_id").agg(F.min(stop).alias("stop"))
+    lost = (
+        join_skewed(runs, stops, ["file_id"])
+        .where(~F.col("bad") & (F.col("record_no") > F.col("stop")))
+        .groupBy("file_id")
+        .agg(F.sum("records").alias("good_after_stop"))
+    )
+    return report.join(lost, "file_id", "left").fillna(0, ["good_after_stop"])
+
+
 def until_stop(parsed: DataFrame, report: DataFrame) -> DataFrame:
     """The records that a reader gets to see, given the stops in ``file_report``."""
     stop = F.col("stop_record_no")
@@ -191,14 +195,12 @@ def hostname_origins(parsed: DataFrame) -> DataFrame:
 
 def stamp_losses(parsed: DataFrame) -> DataFrame:
     """Per file, the readings that lose their store key because read stamps have whole seconds."""
-    readings = parsed.where(F.col("reason").isNull() & parse_number(F.col("value")).isNotNull()).select(
+    messages = to_messages(parsed, TimeSource.SOURCE)
+    readings = messages.where(~F.col("bad") & parse_number(F.col("value")).isNotNull()).select(
         floor_to("read_at", SECOND).alias("ts"), *STORE_KEY[1:], *READ_ORDER, "uuid", "timestamp", "value"
     )
-    winners = keep_first(readings, STORE_KEY, READ_ORDER).select(
-        *STORE_KEY, F.struct(*RECORD_KEY, "uuid", "timestamp", "value").alias("winner")
-    )
 
-    def same(*names: str):
+    def same(*names: str) -> Column:
         return F.struct(*names) == F.struct(*(f"winner.{name}" for name in names))
 
     fate = (
@@ -209,8 +211,27 @@ def stamp_losses(parsed: DataFrame) -> DataFrame:
     )
     fates = ("kept", "lost_other_gpu", "lost_other_reading", "lost_repeat")
     return (
-        readings.join(winners, list(STORE_KEY))
+        with_winner(readings, STORE_KEY, READ_ORDER)
         .withColumn("fate", fate)
         .groupBy("file_id")
         .agg(F.count("*").alias("records"), *(F.count_if(F.col("fate") == name).alias(name) for name in fates))
     )
+
+
+def duplicate_files(exports: Exports) -> DataFrame:
+    """The files with the same header and records as an ``original_id`` that came before them.
+
+    Under read time such a file gets new stamps, so its readings would be stored a second time. A file
+    is reduced to two sums of its records' hashes, which tasks can add up in any order.
+    """
+    texts = exports.records.where(F.col("record_text") != "")
+    sums = (F.sum(F.xxhash64(F.lit(seed), "record_no", "record_text").cast("decimal(20,0)")) for seed in (1, 2))
+    contents = texts.groupBy("file_id").agg(F.count("*").alias("records"), F.concat_ws("/", *sums).alias("content"))
+    files = exports.files.join(contents, "file_id").select(
+        "file_id", "path", "records", "content", or_empty("header_text").alias("header_text")
+    )
+    return (
+        with_winner(files, ["header_text", "records", "content"], ["file_id"])
+        .where(F.col("file_id") != F.col("winner.file_id"))
+        .select("file_id", "path", F.col("winner.file_id").alias("original_id"), "records")
+    )

@@ -1,13 +1,11 @@
 """The queue's intake checks on raw publish bodies."""
 
-from string import ascii_lowercase, ascii_uppercase
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetgauge.defaults import MAX_BODY_BYTES
 from fleetgauge.functions import ids
-from fleetgauge.functions.json_members import is_text_or_null, object_members
+from fleetgauge.functions.json_members import CORRUPT, text_members
 from fleetgauge.functions.text import first_missing, or_empty
 from fleetgauge.functions.times import utc_day
 from fleetgauge.operators.rows import with_computed
@@ -21,33 +19,19 @@ def check_requests(requests: DataFrame, max_bytes: int = MAX_BODY_BYTES) -> Data
     """Decode each ``body``: add a ``message_id`` and the nine fields, or else a ``reason``.
 
     The reasons, in the order of the checks, are ``too_large``, ``bad_json`` and ``missing_<field>``.
-    Member names match in any ASCII case, and of a repeated member the last counts.
     """
     too_large = F.octet_length("body") > max_bytes
-    decoded = with_computed(requests, _members=object_members(F.when(~too_large, F.col("body"))))
-    names = F.transform(F.map_keys("_members"), lambda name: F.translate(name, ascii_uppercase, ascii_lowercase))
-    decoded = with_computed(decoded, _names=F.reverse(names), _values=F.reverse(F.map_values("_members")))
-
-    members = {
-        field: F.get("_values", F.array_position("_names", field).cast("int") - 1) for field in MESSAGE_FIELDS
-    }
-    well_typed = F.array_min(F.array(*map(is_text_or_null, members.values())))
-    decoded = with_computed(
-        decoded,
-        _decodes=F.col("_names").isNotNull() & well_typed,
-        **{field: or_empty(member.try_cast("string")) for field, member in members.items()},
-    )
-
+    message = text_members(F.when(~too_large, F.col("body")), MESSAGE_FIELDS)
+    decoded = with_computed(requests, message=message).select(*requests.columns, "message.*")
     reason = (
         F.when(too_large, "too_large")
-        .when(~F.col("_decodes"), "bad_json")
+        .when(F.col(CORRUPT).isNotNull(), "bad_json")
         .otherwise(first_missing(REQUIRED_FIELDS))
     )
     checked = decoded.withColumns({"reason": reason, "message_id": ids.message_id("request", "request_id")})
+    accepted = F.col("reason").isNull()
     return checked.select(
-        *requests.columns,
-        "reason",
-        *(F.when(F.col("reason").isNull(), F.col(field)).alias(field) for field in WIRE_FIELDS),
+        *requests.columns, "reason", *(F.when(accepted, or_empty(field)).alias(field) for field in WIRE_FIELDS)
     )
 
 

@@ -9,7 +9,7 @@ from fleetgauge.defaults import DEFAULT_WINDOW, UNKNOWN_HOST
 from fleetgauge.functions.times import instant, micros_between
 from fleetgauge.operators import ordered
 from fleetgauge.operators.components import component_roots
-from fleetgauge.operators.rows import keep_first
+from fleetgauge.operators.rows import join_skewed, keep_first
 from fleetgauge.session import checkpointed
 
 SLOT = ["hostname", "gpu_id"]
@@ -30,26 +30,24 @@ def silent_gpus(readings: DataFrame, now: datetime, window: timedelta = DEFAULT_
     recent = F.col("ts") >= instant(now - window)
     hosts = last_in_slot.groupBy("hostname").agg(F.bool_or(recent).alias("host_reporting"))
     whole_seconds = F.unix_seconds(F.timestamp_micros(micros_between("ts", instant(now))))
-    return (
-        newest(last_in_slot, ["uuid"])
-        .where(~recent)
-        .join(hosts, "hostname")
-        .select("uuid", *SLOT, F.col("ts").alias("last_ts"), whole_seconds.alias("silent_seconds"), "host_reporting")
+    return join_skewed(newest(last_in_slot, ["uuid"]).where(~recent), hosts, ["hostname"]).select(
+        "uuid", *SLOT, F.col("ts").alias("last_ts"), whole_seconds.alias("silent_seconds"), "host_reporting"
     )
 
 
 def placement_history(readings: DataFrame) -> DataFrame:
     """Each card's stays in a host and slot, numbered in time order. A stay is valid until the next begins."""
-    placements = (
-        readings.where(_has_host()).groupBy("uuid", "ts").agg(F.min(F.struct(*SLOT)).alias("slot"))
-    )
-    stays = ordered.runs(
-        placements,
+    placements = readings.where(_has_host()).select("uuid", "ts", *SLOT)
+    runs = ordered.runs(
+        keep_first(placements, ["uuid", "ts"], SLOT).withColumn("slot", F.struct(*SLOT)),
         key=["uuid"],
         edge=["ts", "slot"],
         continues=lambda before, after: before["slot"] == after["slot"],
         measures={"instants": (F.sum, F.lit(1))},
-    ).select("uuid", "first.slot.*", F.col("first.ts").alias("valid_from"), F.col("last.ts").alias("last_seen"), "instants")
+    )
+    stays = runs.select(
+        "uuid", "first.slot.*", F.col("first.ts").alias("valid_from"), F.col("last.ts").alias("last_seen"), "instants"
+    )
     numbered = ordered.scan(
         stays, ["uuid"], ["valid_from"], stay=ordered.row_number(), valid_to=ordered.following(F.col("valid_from"))
     )
@@ -64,17 +62,17 @@ def slot_sharing_groups(readings: DataFrame) -> DataFrame:
     slot = F.when(_has_host() & (F.col("gpu_id") != ""), F.struct(*SLOT))
     seats = checkpointed(readings.select("uuid", *SLOT).distinct().select("uuid", slot.alias("slot")))
     owners = seats.where(F.col("slot").isNotNull()).groupBy("slot").agg(F.min("uuid").alias("parent"))
-    seated = seats.join(owners, "slot", "left").withColumnRenamed("uuid", "node")
+    seated = join_skewed(seats, owners, ["slot"], "left").withColumnRenamed("uuid", "node")
     roots = component_roots(seated.where(F.col("parent") < F.col("node")))
 
-    cards = (
+    cards = checkpointed(
         seated.groupBy("node")
         .agg(F.count_if(F.col("parent") == F.col("node")).alias("slots_owned"))
         .join(roots, "node", "left")
         .select(F.col("node").alias("uuid"), F.coalesce("parent", "node").alias("group_id"), "slots_owned")
     )
     groups = cards.groupBy("group_id").agg(F.count("*").alias("group_gpus"), F.sum("slots_owned").alias("group_slots"))
-    return cards.join(groups, "group_id").select("uuid", "group_id", "group_gpus", "group_slots")
+    return join_skewed(cards, groups, ["group_id"]).select("uuid", "group_id", "group_gpus", "group_slots")
 
 
 def noisy_gpus(readings: DataFrame, share: float = 0.002) -> DataFrame:

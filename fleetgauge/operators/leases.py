@@ -4,6 +4,7 @@ A delivery is in flight from ``leased_at`` until it is acked or reaped. The reap
 an ack that comes after ``lease_expires`` but before the next run still counts.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 from fleetgauge.defaults import MAX_ATTEMPTS, REAPER_INTERVAL
 from fleetgauge.functions.text import or_empty
-from fleetgauge.functions.times import ceil_to, seconds_between, utc_day
+from fleetgauge.functions.times import ceil_to, seconds_between, shifted, utc_day
 from fleetgauge.operators import ordered
 
 # An ack applies only to a delivery that its own consumer holds.
@@ -135,3 +136,26 @@ def consumer_scorecard(settled: DataFrame) -> DataFrame:
         F.avg(ack_seconds).alias("mean_ack_seconds"),
         F.max(ack_seconds).alias("max_ack_seconds"),
     )
+
+
+def lease_tuning(
+    deliveries: DataFrame, acks: DataFrame, durations: Sequence[timedelta], rules: QueueRules = QueueRules()
+) -> DataFrame:
+    """For each candidate lease duration, how many deliveries were answered in time for it, late, or never.
+
+    Too short a lease has finished work done again; a longer one only delays the retries of the rest.
+    """
+    answer = F.min(F.when(F.col("acked_at") >= F.col("leased_at"), F.col("acked_at")))
+    answered = deliveries.join(ack_elements(acks), HOLDER, "left").groupBy(*HOLDER, "leased_at").agg(answer.alias("at"))
+
+    def tally(duration: timedelta) -> Column:
+        in_time = F.col("at") < ceil_to(shifted("leased_at", duration), rules.reaper_interval)
+        return F.struct(
+            F.lit(duration.total_seconds()).alias("lease_seconds"),
+            F.count_if(in_time).alias("in_time"),
+            F.count_if(~in_time).alias("too_late"),
+            F.count_if(F.col("at").isNull()).alias("unanswered"),
+        )
+
+    tallies = F.when(F.count("*") > 0, F.array(*map(tally, durations)))
+    return answered.agg(tallies.alias("tallies")).select(F.inline("tallies"))

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 
 from fleetgauge.functions import ids
 from fleetgauge.functions.text import or_empty
-from fleetgauge.functions.times import instant
+from fleetgauge.functions.times import BEGINNING_OF_TIME, instant
 from fleetgauge.operators import leases, ordered
 from fleetgauge.operators.convert import convert
 from fleetgauge.operators.leases import QueueRules
+from fleetgauge.operators.rows import join_skewed
 from fleetgauge.schema import STORE_KEY
 
 
@@ -118,11 +119,15 @@ def redelivery_worklist(logs: QueueLogs, now: datetime) -> DataFrame:
 
 def lease_audit(logs: QueueLogs) -> DataFrame:
     """One row per delivery and guarantee of the queue that it breaks."""
+    # A publish is sorted in ahead of all its message's leases, so that the same pass hands its time to each.
+    publishes = logs.publishes().distinct().withColumn("leased_at", instant(BEGINNING_OF_TIME))
+    is_lease = F.col("delivery_id").isNotNull()
     history = ordered.scan(
-        logs.settled(),
+        logs.settled().unionByName(publishes, allowMissingColumns=True),
         ["message_id"],
         leases.ATTEMPT_ORDER,
-        attempt=ordered.row_number(),
+        attempt=ordered.total(is_lease.cast("bigint")),
+        published_at=ordered.min_before(F.col("published_at")),
         held_until=ordered.max_before(F.coalesce("acked_at", "reap_at")),
         acked_before=ordered.min_before(F.col("acked_at")),
     )
@@ -136,7 +141,7 @@ def lease_audit(logs: QueueLogs) -> DataFrame:
     }
     violation = F.explode(F.array(*(F.when(applies, name) for name, applies in violations.items())))
     return (
-        history.join(logs.publishes().distinct(), "message_id", "left")
+        history.where(is_lease)
         .select("delivery_id", violation.alias("violation"), "message_id", "attempt")
         .where(F.col("violation").isNotNull())
     )
@@ -150,8 +155,8 @@ def _with_key_holder(messages: DataFrame, readings: DataFrame) -> DataFrame:
     return convert(messages).withColumns(wanted).join(stored, keys, "left").drop(*keys)
 
 
-def dropped_messages(logs: QueueLogs, readings: DataFrame) -> DataFrame:
-    """The messages that the queue gave up on, in full, with a ``verdict`` on whether to replay them."""
+def given_up(logs: QueueLogs) -> DataFrame:
+    """The messages that used up their attempts without an ack, in full, with ``attempts`` and ``dropped_at``."""
     dropped = (
         logs.settled()
         .groupBy("message_id")
@@ -159,7 +164,12 @@ def dropped_messages(logs: QueueLogs, readings: DataFrame) -> DataFrame:
         .where((F.col("acks") == 0) & (F.col("attempts") >= logs.rules.max_attempts))
         .drop("acks")
     )
-    messages = logs.messages.join(dropped, "message_id").distinct()
+    return join_skewed(logs.messages, dropped, ["message_id"]).distinct()
+
+
+def dropped_messages(logs: QueueLogs, readings: DataFrame) -> DataFrame:
+    """``given_up``, with a ``verdict`` on whether each message is worth replaying."""
+    messages = given_up(logs)
     storable = F.when(F.col("stored_message_id").isNull(), "replayable").otherwise("key_stored")
     verdict = F.coalesce("reason", storable)
     return _with_key_holder(messages, readings).select(*messages.columns, verdict.alias("verdict"))

@@ -15,7 +15,7 @@ from fleetgauge.defaults import DEFAULT_WINDOW, RESPONSE_CAP
 from fleetgauge.functions.text import or_empty
 from fleetgauge.functions.times import instant, parse_instant, parse_rfc3339, shifted
 from fleetgauge.operators import ordered
-from fleetgauge.operators.rows import with_computed
+from fleetgauge.operators.rows import join_skewed, with_computed
 
 GPU_COLUMNS = ("id", "hostname", "gpu_id", "model_name")
 GPU_ORDER = ("hostname", "gpu_id", "id", "model_name")
@@ -102,7 +102,7 @@ def fleet_envelopes(readings: DataFrame, window: TimeWindow, cap: int = RESPONSE
 def history_pages(readings: DataFrame, size: int = RESPONSE_CAP) -> DataFrame:
     """Every card's whole history, cut into numbered pages of ``size`` readings."""
     numbered = ordered.scan(
-        _entries(readings), ["uuid"], ENTRY_ORDER, number=ordered.row_number(), more=ordered.following(F.lit(True))
+        _entries(readings), ["uuid"], ENTRY_ORDER, number=ordered.row_number(), more=ordered.has_next()
     )
     page = F.floor((F.col("number") - 1) / size) + 1
     return numbered.groupBy("uuid", page.alias("page")).agg(
@@ -132,8 +132,9 @@ def resolve_requests(requests: DataFrame) -> DataFrame:
         .when(end.isNull(), "invalid_end_time")
         .when(start > end, "start_after_end")
     )
-    valid = error.isNull()
-    return resolved.withColumns({"error": error, "window_start": F.when(valid, start), "window_end": F.when(valid, end)})
+    return resolved.withColumns(
+        {"error": error, "window_start": F.when(error.isNull(), start), "window_end": F.when(error.isNull(), end)}
+    )
 
 
 def request_statuses(requests: DataFrame, cards: DataFrame) -> DataFrame:
@@ -141,8 +142,7 @@ def request_statuses(requests: DataFrame, cards: DataFrame) -> DataFrame:
     known = cards.select("uuid").distinct().withColumn("known", F.lit(True))
     is_bad, is_unknown = F.col("error").isNotNull(), F.col("known").isNull()
     return (
-        resolve_requests(requests)
-        .join(known, "uuid", "left")
+        join_skewed(resolve_requests(requests), known, ["uuid"], "left")
         .withColumns(
             {
                 "status": F.when(is_bad, 400).when(is_unknown, 404).otherwise(200),
@@ -173,29 +173,26 @@ def _locate(requests: DataFrame, entries: DataFrame) -> tuple[DataFrame, DataFra
     """Number the requested cards' entries, and find the range of numbers in each request's window.
 
     Returns ``entries`` with a ``number``, and ``(request_id, uuid, skipped, matched)``: a window holds
-    the ``matched`` entries that follow the first ``skipped``. The bounds of the windows are sorted in
-    among the entries, so one running count gives both.
+    the ``matched`` entries that follow the first ``skipped``.
     """
     windows = resolve_requests(requests).where(F.col("error").isNull())
     wanted = windows.groupBy("uuid").agg(F.min("window_start").alias("since"), F.max("window_end").alias("until"))
-    candidates = entries.join(wanted, "uuid").where(F.col("timestamp").between(F.col("since"), F.col("until")))
+    candidates = join_skewed(entries, wanted, ["uuid"]).where("timestamp BETWEEN since AND until")
+    order = [name for name in ENTRY_ORDER if name in entries.columns]
+    numbered = ordered.scan(candidates.select(*entries.columns), ["uuid"], order, number=ordered.row_number())
 
-    # At one instant, the starts sort before the entries (side 0) and the ends after them.
+    # The bounds are sorted in among a card's instants: starts before an equal instant, and ends after it.
+    instants = candidates.groupBy("uuid", "timestamp").count().withColumn("side", F.lit(0))
     sides = F.stack(F.lit(2), "window_start", F.lit(-1), "window_end", F.lit(1))
-    bounds = windows.select("request_id", "uuid", sides.alias("timestamp", "side"))
-    is_entry = F.col("side") == 0
-    counted = ordered.scan(
-        candidates.select(*entries.columns, F.lit(0).alias("side")).unionByName(bounds, allowMissingColumns=True),
-        ["uuid"],
-        ["timestamp", "side", *(name for name in ENTRY_ORDER[1:] if name in entries.columns)],
-        number=ordered.total(is_entry.cast("bigint")),
-    )
+    bounds = windows.select("request_id", "uuid", F.lit(0).alias("count"), sides.alias("timestamp", "side"))
+    timeline = instants.unionByName(bounds, allowMissingColumns=True)
     ranges = (
-        counted.where(~is_entry)
+        ordered.scan(timeline, ["uuid"], ["timestamp", "side"], passed=ordered.total(F.col("count")))
+        .where(F.col("side") != 0)
         .groupBy("request_id", "uuid")
-        .agg(F.min("number").alias("skipped"), (F.max("number") - F.min("number")).alias("matched"))
+        .agg(F.min("passed").alias("skipped"), (F.max("passed") - F.min("passed")).alias("matched"))
     )
-    return counted.where(is_entry).select(*entries.columns, "number"), ranges
+    return numbered, ranges
 
 
 def lookup_rows(requests: DataFrame, readings: DataFrame, cap: int = RESPONSE_CAP) -> DataFrame:

@@ -85,6 +85,11 @@ def following(value: Column) -> Running:
     return Running(value, F.min_by, _lead, _lead, looks_ahead=True)
 
 
+def has_next() -> Running:
+    """True unless the row is the last of its key, for which it is null."""
+    return Running(F.lit(True), lambda name, _: F.max(name), _lead, _lead, looks_ahead=True)
+
+
 def scan(rows: DataFrame, key: Sequence[str], order: Sequence[str], **columns: Running) -> DataFrame:
     """Add running columns per ``key``. ``order`` is ascending and starts with a timestamp column.
 

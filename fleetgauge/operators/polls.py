@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetgauge.functions.json_members import STANDARD_JSON
+from fleetgauge.functions.json_members import CORRUPT, parse_object
 from fleetgauge.functions.text import or_empty, trimmed
 from fleetgauge.functions.times import epoch_seconds, parse_rfc3339
 from fleetgauge.operators.convert import convert, failures
@@ -17,7 +17,7 @@ POISON_KEY = ("message_id", "timestamp", "value")
 
 _MESSAGE = ", ".join(f"{field}: string" for field in WIRE_FIELDS)
 _ITEM = f"delivery_id: string, lease_expires: string, message: struct<{_MESSAGE}>"
-_RESPONSES = f"responses array<struct<messages: array<struct<{_ITEM}>>>>, corrupt string"
+_RESPONSES = f"responses array<struct<messages: array<struct<{_ITEM}>>>>"
 
 
 def decode(polls: DataFrame) -> DataFrame:
@@ -27,10 +27,9 @@ def decode(polls: DataFrame) -> DataFrame:
     """
     answered = F.col("http_status").eqNullSafe(200)
     wrapped = F.when(answered, F.concat(F.lit('{"responses":['), "body", F.lit("]}")))
-    options = STANDARD_JSON | {"columnNameOfCorruptRecord": "corrupt"}
-    parsed = with_computed(polls, _parsed=F.from_json(wrapped, _RESPONSES, options))
+    parsed = with_computed(polls, _parsed=parse_object(wrapped, _RESPONSES))
     complete = (
-        F.col("_parsed.corrupt").isNull()
+        F.col("_parsed")[CORRUPT].isNull()
         & F.array_size("_parsed.responses").eqNullSafe(1)
         & trimmed("body").endswith("}")
     )

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -17,10 +17,35 @@ def with_computed(rows: DataFrame, **columns: Column) -> DataFrame:
 
 
 def keep_first(rows: DataFrame, key: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
-    """The first row of each key. Copies of a hot key collapse before the shuffle."""
-    others = [name for name in rows.columns if name not in key]
-    first = F.min_by(F.struct(*others), F.struct(*order))
-    return rows.groupBy(*key).agg(first.alias("_first")).select(*key, "_first.*").select(*rows.columns)
+    """The first row of each key.
+
+    Spark applies a limit on ``row_number`` in every task before the shuffle, so of a key with very many
+    rows only one per task moves. That is faster than ``min_by`` over structs.
+    """
+    number = F.row_number().over(Window.partitionBy(*key).orderBy(*order))
+    return rows.withColumn("_number", number).where(F.col("_number") == 1).drop("_number")
+
+
+def with_winner(rows: DataFrame, key: Sequence[str], order: Sequence[str], salts: int = 256) -> DataFrame:
+    """Add ``winner``: a struct of the other columns of the row that ``keep_first`` would keep for the key.
+
+    Rows are salted, and a winner is copied only to the salts that its key has. A hot key is thus spread
+    widely, while a key with a single row still has a single winner.
+    """
+    first = F.min(F.struct(*order, *(name for name in rows.columns if name not in (*key, *order))))
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*order), F.lit(salts)))
+    winners = salted.groupBy(*key).agg(first.alias("winner"), F.collect_set("_salt").alias("_salt"))
+    return salted.join(winners.withColumn("_salt", F.explode("_salt")), [*key, "_salt"]).drop("_salt")
+
+
+def join_skewed(rows: DataFrame, per_key: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join rows that may have a hot key to an aggregate by that same key.
+
+    Adaptive execution splits a hot partition only if both sides come straight from a shuffle. A plain
+    join would reuse the aggregate's partitioning instead; a redundant join column prevents that.
+    """
+    left, right = (side.withColumn("_digest", F.xxhash64(*key)) for side in (rows, per_key))
+    return left.join(right, [*key, "_digest"], how).drop("_digest")
 
 
 def without_repeated_keys(rows: DataFrame, entries: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetgauge.defaults import BAD_RECORD_LIMIT, FRESH_READ, STALL_AFTER
-from fleetgauge.functions.times import epoch_seconds, instant, micros, micros_between
+from fleetgauge.functions.times import epoch_seconds, instant, micros, micros_between, seconds_between
 from fleetgauge.operators import ordered
 
 BAD_RECORDS = ("malformed", "invalid")
@@ -38,6 +38,27 @@ def counters(events: DataFrame) -> DataFrame:
     )
 
 
+def processes(events: DataFrame) -> DataFrame:
+    """One row per life of a streamer process, with its uptime and the counters that ended with it.
+
+    Events before a streamer's first logged start belong to a process whose ``started_at`` is null.
+    """
+    start = F.when(F.col("kind") == "started", F.struct("logged_at", "event_id"))
+    history = ordered.scan(
+        events.distinct(), ["streamer_id"], ["logged_at", "event_id"], last_start=ordered.max_before(start)
+    )
+    process = F.coalesce(start, "last_start")
+    return (
+        history.groupBy("streamer_id", process["event_id"].alias("start_id"), process["logged_at"].alias("started_at"))
+        .agg(
+            F.max("logged_at").alias("last_event_at"),
+            count_of("sent").alias("rows_sent_total"),
+            count_of(*ERRORS).alias("errors_total"),
+        )
+        .withColumn("uptime_seconds", seconds_between("started_at", "last_event_at"))
+    )
+
+
 def stall_signals(
     events: DataFrame, now: datetime, stall_after: timedelta = STALL_AFTER, fresh_read: timedelta = FRESH_READ
 ) -> DataFrame:

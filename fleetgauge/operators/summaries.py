@@ -44,7 +44,12 @@ def fleet_summary(readings: DataFrame) -> DataFrame:
     cards = (
         finite_readings(readings)
         .groupBy(*levels, "uuid")
-        .agg(F.count("*").alias("n"), F.min("value").alias("low"), F.max("value").alias("high"), F.sum("value").alias("sum"))
+        .agg(
+            F.count("*").alias("n"),
+            F.min("value").alias("low"),
+            F.max("value").alias("high"),
+            F.sum("value").alias("sum"),
+        )
     )
     level = F.when(F.grouping("model_name") == 1, "fleet").when(F.grouping("hostname") == 1, "model").otherwise("host")
     summary = cards.groupingSets([levels, levels[:2], levels[:1]], *levels).agg(

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetgauge.functions.times import micros
+from fleetgauge.operators.rows import with_computed
 
 Over = Callable[[Column], Column]
 
@@ -56,14 +57,11 @@ def with_trailing(
         .where("_own")
     )
 
-    covered_from = F.sequence(F.col("_slice") + width, F.col("_slice") + (slices - 1) * width, F.lit(width))
+    between = Window.partitionBy(*key).orderBy("_slice").rangeBetween(width - micros(length), -width)
     middles = (
         placed.groupBy(*key, "_slice")
         .agg(summarise(F.col("_value"), lambda aggregate: aggregate).alias("_whole"))
-        .withColumn("_slice", F.explode(covered_from))
-        .groupBy(*key, "_slice")
-        .agg(merge(F.collect_list("_whole")).alias("_middle"))
-    )
-    return edges.join(middles, [*key, "_slice"], "left").select(
-        *rows.columns, merge(F.array("_tail", "_middle", "_head")).alias("trailing")
+        .select(*key, "_slice", merge(F.collect_list("_whole").over(between)).alias("_middle"))
     )
+    parts = edges.join(middles, [*key, "_slice"])
+    return with_computed(parts, trailing=merge(F.array("_tail", "_middle", "_head"))).select(*rows.columns, "trailing")

@@ -1,15 +1,15 @@
 """Jobs that take the responses to collectors' polls into the store."""
 
-from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from fleetgauge.operators import polls as rules
 from fleetgauge.operators.polls import ITEM_KEY, POISON_KEY, POLL_ORDER
 from fleetgauge.plans.ingest import Ingested, Origin, ingest
 from fleetgauge.schema import WIRE_FIELDS
-from fleetgauge.session import checkpointed, concurrently
+from fleetgauge.session import cached, checkpointed, concurrently
 from fleetgauge.storage.json_lines import write_json_lines
 from fleetgauge.storage.store import ReadingStore
 from fleetgauge.storage.table import Batch, Table
@@ -31,21 +31,24 @@ def ingest_polls(polls: DataFrame, store: ReadingStore, output: str, batch: Batc
 
 
 def collect_in_parallel(
-    shares: Sequence[DataFrame], store_location: str, output: str, seed: DataFrame | None = None
+    polls: DataFrame, store_location: str, output: str, writers: int = 2, seed: DataFrame | None = None
 ) -> list[Ingested]:
-    """Run one collector per share of the polls, all at the same time.
+    """Share all polls out among several collectors that run at the same time.
 
     They coordinate through the store alone, exactly as separate applications would.
     """
-    spark = shares[0].sparkSession
+    spark = polls.sparkSession
     ReadingStore(spark, store_location).create(seed)
+    writer = F.pmod(F.xxhash64("poll_id"), F.lit(writers))
+    shares = (polls.where(writer == number) for number in range(writers))
     return concurrently(spark, *(partial(collect, share, store_location, output) for share in shares))
 
 
 def collect_and_acknowledge(polls: DataFrame, store_location: str, output: str) -> DataFrame:
     """``collect``, and only once that has succeeded append the ack requests to ``<output>/acks``."""
-    collect(polls, store_location, output)
-    requests = rules.ack_requests(rules.converted_items(polls))
+    with cached(rules.converted_items(polls)) as items:
+        ingest(items, POLLED_ITEM, POLL_ORDER, ReadingStore(polls.sparkSession, store_location), output)
+        requests = checkpointed(rules.ack_requests(items))
     write_json_lines(requests.select("consumer_id", "delivery_ids"), f"{output}/acks", append=True)
     return requests
 

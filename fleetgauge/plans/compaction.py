@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from fleetgauge.schema import READING_COLUMNS
 from fleetgauge.storage.store import ReadingStore
-from fleetgauge.storage.table import Table, partition_of
+from fleetgauge.storage.table import Table, partition_of, within
 
 TARGET_FILE_BYTES = 256 * 2**20
 
@@ -41,18 +41,14 @@ def compact(spark: SparkSession, store_location: str, before: date, target_bytes
     }
 
     if days:
-        original = table.scan(_of_days(version.folders, days), version.schema)
+        original = table.scan(within(version.folders, days), version.schema)
         rewritten = table.stage(original, files=sum(needed[day] for day in days))
         _verify(original, rewritten.rows())
         improved = {day for day, files in _file_sizes(table, rewritten.folders).items() if len(files) < len(sizes[day])}
-        table.swap(_of_days(version.folders, improved), replace(rewritten, folders=_of_days(rewritten.folders, improved)))
+        table.swap(within(version.folders, improved), replace(rewritten, folders=within(rewritten.folders, improved)))
     return _report(table, before, sizes)
 
 
-def _of_days(folders: Iterable[str], days: set[str]) -> tuple[str, ...]:
-    return tuple(folder for folder in folders if partition_of(folder) in days)
-
-
 def _file_sizes(table: Table, folders: Iterable[str]) -> dict[str, list[int]]:
     sizes = defaultdict(list)
     for folder in folders:

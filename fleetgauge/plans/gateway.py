@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fleetgauge.defaults import RESPONSE_CAP
 from fleetgauge.operators import lookups
 from fleetgauge.operators.lookups import TimeWindow
-from fleetgauge.session import cached, concurrently
+from fleetgauge.session import cached
 from fleetgauge.storage.json_lines import read_json_lines, write_json_lines
 from fleetgauge.storage.store import read_readings
 
@@ -68,9 +68,7 @@ def export_history(spark: SparkSession, store_location: str, output: str, page_s
     """Write all readings as JSON pages to ``<output>/pages``. Returns their index, kept in ``<output>/index``."""
     with cached(lookups.history_pages(read_readings(spark, store_location), page_size)) as pages:
         index = pages.drop("data")
-        concurrently(
-            spark,
-            lambda: write_json_lines(pages.select(F.col("uuid").alias("id"), "page", "count", "data"), f"{output}/pages"),
-            lambda: index.write.parquet(f"{output}/index"),
-        )
+        bodies = pages.select(F.col("uuid").alias("id"), "page", "count", "data")
+        write_json_lines(bodies, f"{output}/pages")
+        index.write.parquet(f"{output}/index")
     return spark.read.schema(index.schema).parquet(f"{output}/index")

@@ -50,8 +50,8 @@ def keep_once(rows: DataFrame, origin: Origin, table: Table) -> Written:
 
 def quarantine(checked: DataFrame, origin: Origin, output: str, batch: Batch | None = None) -> Written:
     """Keep each row that has a ``reason`` in ``<output>/quarantine``, once however often it is seen."""
-    batch_id = F.lit(batch.number if batch else None).cast("bigint")
-    rejects = failures(checked).select(*origin.key, origin.arrived_at, *origin.shown, "reason", batch_id.alias("batch_id"))
+    batch_id = F.lit(batch.number if batch else None).cast("bigint").alias("batch_id")
+    rejects = failures(checked).select(*origin.key, origin.arrived_at, *origin.shown, "reason", batch_id)
     return keep_once(rejects, origin, daily_table(checked.sparkSession, output, "quarantine"))
 
 
@@ -68,11 +68,11 @@ def ingest(
     Both writes skip what they find in place, so after a failure the same rows can simply come again.
     """
     with cached(converted):
-        added, _, (consumed, invalid) = concurrently(
+        consumed, invalid = converted.agg(F.count("*"), F.count("reason")).first()
+        added, _ = concurrently(
             converted.sparkSession,
             lambda: store.insert(to_readings(converted, *order), order, batch),
             lambda: quarantine(converted, origin, output, batch),
-            lambda: converted.agg(F.count("*"), F.count("reason")).first(),
         )
     logger.info("consumed %d rows: %d invalid, %d added", consumed, invalid, added.count)
     return Ingested(consumed, invalid, added)

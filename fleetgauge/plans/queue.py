@@ -33,7 +33,9 @@ def convert_messages(messages: DataFrame, output: str) -> tuple[DataFrame, DataF
         return _sort_out(checked, to_readings(checked, "published_at"), QUEUED_MESSAGE, output, "converted")
 
 
-def _sort_out(checked: DataFrame, good: DataFrame, origin: Origin, output: str, name: str) -> tuple[DataFrame, DataFrame]:
+def _sort_out(
+    checked: DataFrame, good: DataFrame, origin: Origin, output: str, name: str
+) -> tuple[DataFrame, DataFrame]:
     spark = checked.sparkSession
     table = daily_table(spark, output, name)
     concurrently(spark, lambda: keep_once(good, origin, table), lambda: quarantine(checked, origin, output))
@@ -64,3 +66,9 @@ def recover_dropped(logs: QueueLogs, readings: DataFrame, location: str) -> Data
     table = Table(logs.messages.sparkSession, location)
     table.replace(ledger.dropped_messages(logs, readings))
     return table.read()
+
+
+def replay_dropped(logs: QueueLogs, store: ReadingStore) -> Written:
+    """Store the readings that were lost only because the queue gave up on their messages."""
+    with cached(ledger.given_up(logs)) as messages:
+        return merge_messages(messages, store)

@@ -1,5 +1,6 @@
 """Jobs that read folders of CSV exports."""
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -12,24 +13,33 @@ from fleetgauge.operators.convert import convert
 from fleetgauge.operators.exports import READ_ORDER, RECORD_KEY, Exports, TimeSource
 from fleetgauge.plans.ingest import Ingested, Origin, daily_table, ingest, quarantine
 from fleetgauge.schema import MESSAGE_FIELDS
-from fleetgauge.session import cached, checkpointed, concurrently
+from fleetgauge.session import concurrently
 from fleetgauge.sources.csv_files import Provenance, read_by, read_csv_files
-from fleetgauge.storage.folders import Draft, Folder
+from fleetgauge.storage.folders import Folder, OwnFolder, Scratch, numbered
 from fleetgauge.storage.json_lines import write_json_lines
 from fleetgauge.storage.store import ReadingStore
 from fleetgauge.storage.table import Batch, ConcurrentChange, Table
 
+logger = logging.getLogger(__name__)
+
 EXPORT_RECORD = Origin(RECORD_KEY, "read_at", ("path", "record_text"))
 
 
 @dataclass(frozen=True)
-class Sent:
-    """What one run of ``send_exports`` did: its messages, a report on each file, and its counters."""
+class Messages:
+    """What a reader makes of some exports: the ``records`` that it gets to see, and a report on the ``files``."""
 
-    messages: DataFrame
+    records: DataFrame
     files: DataFrame
-    sent: int
-    bad: int
+
+    def sent(self) -> DataFrame:
+        """The message of each good record, with the record's place."""
+        return self.records.where(~F.col("bad")).select(*RECORD_KEY, *MESSAGE_FIELDS)
+
+    def counts(self) -> dict[str, int]:
+        """The numbers of ``sent`` and ``bad`` records."""
+        sent, bad = self.records.agg(F.count_if(~F.col("bad")), F.count_if("bad")).first()
+        return {"sent": sent, "bad": bad}
 
 
 def check_exports(files: DataFrame, strict: bool = False) -> DataFrame:
@@ -60,34 +70,33 @@ def load_exports(
     Under read time, the record that was read first wins its key. Under source time, as for a backfill,
     the first in file order does. ``output`` receives the tables ``quarantine`` and ``files``.
     """
-    store, exports = concurrently(
-        spark,
-        lambda: ReadingStore(spark, store_location).create(seed),
-        lambda: provenance(read_csv_files(spark, folder)),
-    )
     order = READ_ORDER if time_source == TimeSource.READ else RECORD_KEY
-    return ingest_exports(exports, store, output, time_source, bad_limit, order)
+    store = ReadingStore(spark, store_location)
+    with Scratch(spark) as scratch:
+        _, files = concurrently(spark, lambda: store.create(seed), lambda: read_csv_files(spark, folder, scratch))
+        return ingest_exports(read_messages(provenance(files), scratch, time_source, bad_limit), order, store, output)
+
+
+def read_messages(exports: Exports, scratch: Scratch, time_source: TimeSource, bad_limit: int) -> Messages:
+    """Parse the exports once, and apply the safety stop to each."""
+    exports = Exports(scratch.save(exports.files), exports.records)
+    records = convert(rules.to_messages(rules.parse_records(exports, time_source), time_source))
+    # Only the quarantine needs the raw text.
+    records = scratch.save(records.withColumn("record_text", F.when(F.col("reason").isNotNull(), F.col("record_text"))))
+    report = scratch.save(rules.file_report(exports.files, rules.record_runs(records, bad_limit)))
+    return Messages(rules.until_stop(records, report), report)
 
 
 def ingest_exports(
-    exports: Exports,
-    store: ReadingStore,
-    output: str,
-    time_source: TimeSource,
-    bad_limit: int,
-    order: Sequence[str],
-    batch: Batch | None = None,
+    messages: Messages, order: Sequence[str], store: ReadingStore, output: str, batch: Batch | None = None
 ) -> Ingested:
-    """Load exports that are already cut into records, and note refused and stopped ones in ``files``."""
-    spark = exports.files.sparkSession
-    with cached(rules.parse_records(exports, time_source)) as parsed:
-        report = checkpointed(rules.file_report(exports.files, parsed, bad_limit))
-        converted = convert(rules.to_messages(rules.until_stop(parsed, report), time_source))
-        ingested, _ = concurrently(
-            spark,
-            lambda: ingest(converted, EXPORT_RECORD, order, store, output, batch),
-            lambda: Table(spark, f"{output}/files").upsert(report, ["file_id"]),
-        )
+    """Store and quarantine the records, and keep the report on each file in ``<output>/files``."""
+    spark = messages.files.sparkSession
+    ingested, _ = concurrently(
+        spark,
+        lambda: ingest(messages.records, EXPORT_RECORD, order, store, output, batch),
+        lambda: Table(spark, f"{output}/files").insert_absent(messages.files, ["file_id"]),
+    )
     return ingested
 
 
@@ -97,7 +106,7 @@ def send_exports(
     output: str,
     bad_limit: int = BAD_RECORD_LIMIT,
     provenance: Provenance = read_by(),
-) -> Sent:
+) -> Messages:
     """Turn the exports under ``folder`` that no earlier run has taken into JSON messages.
 
     A run appears all at once as ``<output>/run-<number>``, with its JSON lines in ``messages`` and its
@@ -105,21 +114,22 @@ def send_exports(
     """
     target = Folder(spark, output)
     runs = [name for name in target.names() if name.startswith("run-")]
-    exports = provenance(read_csv_files(spark, folder))
+    scratch = Scratch(spark)
+    exports = provenance(read_csv_files(spark, folder, scratch))
     if runs:
         taken = spark.read.parquet(*(target / f"{run}/files" for run in runs))
         exports = Exports(exports.files.join(taken, "file_id", "left_anti"), exports.records)
 
-    with cached(rules.parse_records(exports)) as parsed:
-        report = checkpointed(rules.file_report(exports.files, parsed, bad_limit))
-        seen = checkpointed(rules.to_messages(rules.until_stop(parsed, report)).select(*RECORD_KEY, *MESSAGE_FIELDS, "reason"))
-    messages = seen.where(F.col("reason").isNull()).drop("reason")
-
-    if not report.isEmpty():
-        draft = Draft(target)
-        write_json_lines(messages.select(*MESSAGE_FIELDS), f"{draft.path}/messages")
-        report.write.parquet(f"{draft.path}/files")
-        if not draft.publish(f"run-{len(runs) + 1:06d}"):
+    messages = read_messages(exports, scratch, TimeSource.READ, bad_limit)
+    if not messages.files.isEmpty():
+        draft = OwnFolder(target, "_draft-")
+        counts, *_ = concurrently(
+            spark,
+            messages.counts,
+            lambda: write_json_lines(messages.sent().select(*MESSAGE_FIELDS), draft / "messages"),
+            lambda: messages.files.write.parquet(draft / "files"),
+        )
+        if not draft.publish(f"run-{numbered(len(runs) + 1)}"):
             raise ConcurrentChange(output)
-    records, bad = seen.agg(F.count("*"), F.count("reason")).first()
-    return Sent(messages, report, records - bad, bad)
+        logger.info("sent %(sent)d records and skipped %(bad)d bad ones", counts)
+    return messages

@@ -4,7 +4,6 @@ import logging
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from fleetgauge.operators import polls
 from fleetgauge.plans import collector
@@ -38,9 +37,7 @@ def parallel_collectors_ingest(spark: SparkSession, archive: str, writers: int =
     """``collector_ingest`` with all polls shared out among several writers that run at the same time."""
     work = scratch_folder(spark, "collectors")
     stored = read_table(spark, archive, "gpu_metrics")
-    writer = F.pmod(F.xxhash64("poll_id"), F.lit(writers))
-    shares = [_polls(spark, archive).where(writer == number) for number in range(writers)]
-    results = collector.collect_in_parallel(shares, f"{work}/store", work, seed=stored)
+    results = collector.collect_in_parallel(_polls(spark, archive), f"{work}/store", work, writers, seed=stored)
     return reduce(DataFrame.unionByName, (result.added.rows() for result in results)).select(*READING_COLUMNS)
 
 

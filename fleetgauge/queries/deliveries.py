@@ -1,6 +1,6 @@
 """What became of the queue's leases, acks and messages."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -25,7 +25,8 @@ def ack_results(spark: SparkSession, archive: str) -> DataFrame:
 
 def lease_outcomes(spark: SparkSession, archive: str) -> DataFrame:
     """Each lease's attempt number, and how and when it ended."""
-    return read_queue_logs(spark, archive).outcomes().select("delivery_id", "message_id", "attempt", "outcome", "ended_at")
+    outcomes = read_queue_logs(spark, archive).outcomes()
+    return outcomes.select("delivery_id", "message_id", "attempt", "outcome", "ended_at")
 
 
 def consumer_scorecard(spark: SparkSession, archive: str) -> DataFrame:
@@ -33,6 +34,13 @@ def consumer_scorecard(spark: SparkSession, archive: str) -> DataFrame:
     return leases.consumer_scorecard(read_queue_logs(spark, archive).settled())
 
 
+def lease_duration_tuning(spark: SparkSession, archive: str) -> DataFrame:
+    """How many deliveries would have been acked in time under leases from 5 seconds to 2 minutes."""
+    logs = read_queue_logs(spark, archive)
+    durations = [timedelta(seconds=seconds) for seconds in (5, 10, 20, 30, 45, 60, 120)]
+    return leases.lease_tuning(logs.deliveries, logs.acks, durations)
+
+
 def lease_audit(spark: SparkSession, archive: str) -> DataFrame:
     """The leases that break one of the queue's guarantees."""
     return ledger.lease_audit(read_queue_logs(spark, archive))

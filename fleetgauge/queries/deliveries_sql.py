@@ -74,6 +74,20 @@ SELECT consumer_id, leased_at::DATE AS day, count(*) AS leases, count(DISTINCT l
     max(epoch_us(acked_at) - epoch_us(leased_at)) / 1e6 AS max_ack_seconds
 FROM leases GROUP BY 1, 2"""
 
+LEASE_DURATION_TUNING = f"""
+WITH {leases()},
+answers AS (
+    SELECT epoch_us(leased_at) AS leased, epoch_us(min(acked_at) FILTER (acked_at >= leased_at)) AS answered
+    FROM deliveries LEFT JOIN elements USING (delivery_id, consumer_id) GROUP BY delivery_id, leased_at
+),
+trials AS (
+    SELECT seconds, answered < (leased + seconds * 1000000 + 4999999) // 5000000 * 5000000 AS timely
+    FROM (SELECT *, unnest([5, 10, 20, 30, 45, 60, 120]) AS seconds FROM answers)
+)
+SELECT seconds::DOUBLE AS lease_seconds, count(*) FILTER (timely) AS in_time, count(*) FILTER (NOT timely) AS too_late,
+    count(*) FILTER (timely IS NULL) AS unanswered
+FROM trials GROUP BY seconds"""
+
 LEASE_AUDIT = f"""
 WITH {leases()},
 findings AS (

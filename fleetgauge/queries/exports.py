@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from fleetgauge.operators import exports
 from fleetgauge.plans import streamer
-from fleetgauge.session import scratch_folder
+from fleetgauge.session import checkpointed, scratch_folder
 from fleetgauge.sources.archive import read_exports
 
 
@@ -23,9 +23,9 @@ def export_rejects(spark: SparkSession, archive: str) -> DataFrame:
 def export_bad_runs(spark: SparkSession, archive: str) -> DataFrame:
     """Good and bad records per accepted export, and the runs of bad ones that trip the safety stop."""
     archived = read_exports(spark, archive)
-    report = exports.file_report(archived.files, exports.parse_records(archived))
-    counts = ("good", "malformed", "invalid", "longest_run", "runs_at_limit")
-    return report.where(F.col("status") == "ok").select("file_id", *counts, "stop_record_no", "good_after_stop")
+    runs = checkpointed(exports.record_runs(exports.parse_records(archived)))
+    report = exports.with_cost_of_stop(exports.file_report(archived.files, runs), runs)
+    return report.where(F.col("status") == "ok").drop("path", "status", "missing")
 
 
 def hostname_resolution(spark: SparkSession, archive: str) -> DataFrame:
@@ -36,3 +36,8 @@ def hostname_resolution(spark: SparkSession, archive: str) -> DataFrame:
 def stamp_losses(spark: SparkSession, archive: str) -> DataFrame:
     """Per export, the readings that vanish because whole-second read stamps make their keys collide."""
     return exports.stamp_losses(exports.parse_records(read_exports(spark, archive)))
+
+
+def duplicate_exports(spark: SparkSession, archive: str) -> DataFrame:
+    """The exports that were sent twice, whose readings read-time stamps would store again."""
+    return exports.duplicate_files(read_exports(spark, archive))

@@ -98,3 +98,11 @@ SELECT file_id, count(*) AS records, count(*) FILTER (fate = 'kept') AS kept,
     count(*) FILTER (fate = 'gpu') AS lost_other_gpu, count(*) FILTER (fate = 'reading') AS lost_other_reading,
     count(*) FILTER (fate = 'repeat') AS lost_repeat
 FROM fates GROUP BY file_id"""
+
+DUPLICATE_EXPORTS = """
+WITH contents AS (
+    SELECT file_id, count(*) AS records, list((record_no, record_text) ORDER BY record_no) AS content
+    FROM export_records WHERE record_text <> '' GROUP BY file_id
+)
+SELECT file_id, path, min(file_id) OVER (PARTITION BY coalesce(header_text, ''), content) AS original_id, records
+FROM export_files JOIN contents USING (file_id) QUALIFY file_id <> original_id"""

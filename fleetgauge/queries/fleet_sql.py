@@ -64,7 +64,8 @@ METRIC_QUANTILES = f"WITH {_FINITE} SELECT model_name, metric_name, count(*) AS
 
 LABEL_USAGE = f"""
 WITH listed AS (
-    SELECT *, regexp_extract_all(labels_raw, '{_PAIR}', 1) AS names, regexp_extract_all(labels_raw, '{_PAIR}', 2) AS texts
+    SELECT *, regexp_extract_all(labels_raw, '{_PAIR}', 1) AS names,
+        regexp_extract_all(labels_raw, '{_PAIR}', 2) AS texts
     FROM gpu_metrics WHERE regexp_full_match(labels_raw, '{_PAIR}(, *{_PAIR})*')
 ),
 pairs AS (

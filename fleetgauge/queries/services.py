@@ -14,6 +14,11 @@ def streamer_counters(spark: SparkSession, archive: str) -> DataFrame:
     return streamers.counters(read_table(spark, archive, "streamer_events"))
 
 
+def streamer_processes(spark: SparkSession, archive: str) -> DataFrame:
+    """Each life of a streamer process, with its uptime and its own counters."""
+    return streamers.processes(read_table(spark, archive, "streamer_events"))
+
+
 def streamer_stall_signals(spark: SparkSession, archive: str, now: datetime = REPORT_TIME) -> DataFrame:
     """Whether each streamer is sending, failing, stuck, or reading without sending."""
     return streamers.stall_signals(read_table(spark, archive, "streamer_events"), now)

@@ -27,6 +27,18 @@ SELECT streamer_id, count(*) FILTER (kind = 'sent') AS rows_sent_total, count(*)
     coalesce(epoch_us(max(logged_at) FILTER (kind = 'read')) / 1e6, 0) AS last_row_read_timestamp_seconds
 FROM log GROUP BY streamer_id"""
 
+STREAMER_PROCESSES = f"""
+WITH {_LOG},
+lives AS (
+    SELECT *, count(*) FILTER (kind = 'started') OVER (PARTITION BY streamer_id ORDER BY logged_at, event_id) AS life
+    FROM log
+)
+SELECT streamer_id, min(event_id) FILTER (kind = 'started') AS start_id,
+    min(logged_at) FILTER (kind = 'started') AS started_at, max(logged_at) AS last_event_at,
+    count(*) FILTER (kind = 'sent') AS rows_sent_total, count(*) FILTER ({_IS_ERROR}) AS errors_total,
+    (epoch_us(last_event_at) - epoch_us(started_at)) / 1e6 AS uptime_seconds
+FROM lives GROUP BY streamer_id, life"""
+
 STREAMER_STALL_SIGNALS = f"""
 SELECT streamer_id, max(logged_at) FILTER (kind = 'sent') AS last_sent,
     max(logged_at) FILTER (kind = 'read') AS last_read,

@@ -14,7 +14,7 @@ from fleetgauge.plans import queue, workflow
 from fleetgauge.queries import REPORT_TIME
 from fleetgauge.schema import READING_COLUMNS
 from fleetgauge.session import scratch_folder
-from fleetgauge.sources.archive import read_table
+from fleetgauge.sources.archive import read_queue_logs, read_table
 from fleetgauge.storage import database
 from fleetgauge.storage.database import Database
 from fleetgauge.storage.store import ReadingStore
@@ -34,6 +34,12 @@ def insert_if_absent(spark: SparkSession, archive: str) -> DataFrame:
     return store.read().select(*READING_COLUMNS)
 
 
+def replay_dropped_messages(spark: SparkSession, archive: str) -> DataFrame:
+    """Load the messages that the queue gave up on into a copy of the store, and return what it gains."""
+    store = ReadingStore(spark, scratch_folder(spark, "store")).create(read_table(spark, archive, "gpu_metrics"))
+    return queue.replay_dropped(read_queue_logs(spark, archive), store).rows().select(*READING_COLUMNS)
+
+
 def ingest_then_serve(spark: SparkSession, archive: str, now: datetime = REPORT_TIME) -> DataFrame:
     """Load the queued messages into a copy of the store, then answer every card's default look-up from it."""
     messages, stored = (read_table(spark, archive, name) for name in ("queue_messages", "gpu_metrics"))

@@ -1,6 +1,7 @@
 """The results of ``store`` in DuckDB's SQL."""
 
-from fleetgauge.queries.shared_sql import NOW, QUEUED, READING, first_readings
+from fleetgauge.queries.deliveries_sql import leases
+from fleetgauge.queries.shared_sql import NOW, QUEUED, READING, converted, first_readings
 
 _MERGED = f"""
 {QUEUED},
@@ -13,6 +14,12 @@ STORE_CREATE = f"SELECT {READING}, ts::DATE AS ts_date FROM gpu_metrics"
 
 INSERT_IF_ABSENT = f"WITH {_MERGED} SELECT {READING} FROM merged"
 
+REPLAY_DROPPED_MESSAGES = f"""
+WITH {leases()},
+dropped AS (SELECT * FROM queue_messages WHERE message_id IN (SELECT message_id FROM states WHERE state = 'dropped')),
+{converted("dropped")}
+{first_readings("published_at, message_id", absent_only=True)}"""
+
 INGEST_THEN_SERVE = f"""
 WITH {_MERGED},
 cards AS (

@@ -17,12 +17,28 @@ PREFERRED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Let adaptive execution size the partitions of cached batches too.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # Telemetry compresses so well that a megabyte of shuffle data is a second or more of work.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # The JVM does not compile longer methods, so generated code beyond this size is better split up.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # The state of a stream belongs on disk, and only its changes need to be saved with each batch.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+# These shorten the planning of each batch, and can only be given when a session starts.
+STARTUP_SETTINGS = {
+    "spark.sql.codegen.cache.maxEntries": "4000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """Start or join a session. Without ``master``, the one given to ``spark-submit`` applies."""
-    builder = SparkSession.builder.appName("fleetgauge").config(map=settings or {})
+    builder = SparkSession.builder.appName("fleetgauge").config(map=STARTUP_SETTINGS | (settings or {}))
     if master:
         builder = builder.master(master)
     return prepare(builder.getOrCreate())
@@ -30,14 +46,33 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
 
 def prepare(spark: SparkSession) -> SparkSession:
     """Apply those of ``PREFERRED_SETTINGS`` that the session leaves unset. None changes a result."""
-    for name, value in PREFERRED_SETTINGS.items():
+    # Spark would list each folder in a task of its own.
+    listing_tasks = str(4 * spark.sparkContext.defaultParallelism)
+    settings = PREFERRED_SETTINGS | {"spark.sql.sources.parallelPartitionDiscovery.parallelism": listing_tasks}
+    for name, value in settings.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
     return spark
 
 
-def shared_folder(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``. Only a local session may do without it."""
+@contextmanager
+def overridden(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Change settings of the session for the length of a ``with`` block."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+def scratch_root(spark: SparkSession) -> str:
+    """This library's part of the shared folder ``spark.checkpoint.dir``, which only a local session may lack."""
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder is None:
@@ -46,17 +81,17 @@ def shared_folder(spark: SparkSession) -> str:
         folder = tempfile.mkdtemp(prefix="fleetgauge-")
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
-    return folder.rstrip("/")
+    return f"{folder.rstrip('/')}/fleetgauge"
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A path under the shared folder that nothing has used yet."""
-    return f"{shared_folder(spark)}/fleetgauge/{label}-{uuid.uuid4().hex}"
+    return f"{scratch_root(spark)}/{label}-{uuid.uuid4().hex}"
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where they outlive any executor."""
-    shared_folder(rows.sparkSession)
+    scratch_root(rows.sparkSession)
     return rows.checkpoint()
 
 

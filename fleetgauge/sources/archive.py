@@ -7,9 +7,10 @@ from fleetgauge.operators.leases import QueueRules
 from fleetgauge.operators.ledger import QueueLogs
 from fleetgauge.schema import MESSAGE_FIELDS, READING_SCHEMA
 from fleetgauge.session import prepare
+from fleetgauge.storage.folders import Folder
 
 SCHEMAS = {
-    "gpu_metrics": READING_SCHEMA,
+    "gpu_metrics": ", ".join(f"{column.name} {column.dataType.simpleString()}" for column in READING_SCHEMA),
     "export_files": "file_id bigint, path string, reader_host string, header_text string",
     "export_records": "file_id bigint, record_no bigint, read_at timestamp, record_text string",
     "publish_requests": "request_id bigint, received_at timestamp, streamer_id string, body string",
@@ -25,6 +26,10 @@ SCHEMAS = {
     "counter_scrapes": "scrape_id bigint, scraped_at timestamp, service string, instance_id string, body string",
 }
 
+# These take far longer to parse than to shuffle, so they are spread out if they would leave cores idle.
+_RAW_TEXT_LOGS = ("export_records", "publish_requests", "consume_responses", "counter_scrapes")
+_SPLIT_BYTES = 16 * 2**20
+
 
 def table_path(archive: str, name: str) -> str:
     """Where the archive keeps a table."""
@@ -33,7 +38,12 @@ def table_path(archive: str, name: str) -> str:
 
 def read_table(spark: SparkSession, archive: str, name: str) -> DataFrame:
     """One table of the archive. Its schema is known, so no file is opened before the query runs."""
-    return prepare(spark).read.schema(SCHEMAS[name]).parquet(table_path(archive, name))
+    path = table_path(archive, name)
+    rows = prepare(spark).read.schema(SCHEMAS[name]).parquet(path)
+    cores = spark.sparkContext.defaultParallelism
+    if name in _RAW_TEXT_LOGS and Folder(spark, path).total_bytes() < cores * _SPLIT_BYTES:
+        return rows.repartition(cores, *rows.columns[:2])
+    return rows
 
 
 def read_exports(spark: SparkSession, archive: str) -> Exports:

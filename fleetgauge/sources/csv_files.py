@@ -11,17 +11,15 @@ from dataclasses import dataclass
 from datetime import datetime
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from fleetgauge.functions.rfc4180 import ends_inside_quotes
 from fleetgauge.functions.times import instant
 from fleetgauge.operators.exports import Exports
-from fleetgauge.session import checkpointed
+from fleetgauge.sources.lines import BLOCK, in_block, placed_lines, plain_uri, read_text, with_index
+from fleetgauge.storage.folders import Scratch
 
-TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
-
-_BLOCK = ["path", "block"]
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
 
@@ -50,8 +48,9 @@ def read_by(reader_host: str | None = None, read_at: datetime | None = None) ->
 
     def identify(files: CsvFiles) -> Exports:
         file_id = F.xxhash64("path").alias("file_id")
+        host = F.lit(reader_host).cast("string").alias("reader_host")
         return Exports(
-            files.headers.select(file_id, "path", F.lit(reader_host).cast("string").alias("reader_host"), "header_text"),
+            files.headers.select(file_id, "path", host, "header_text"),
             files.records.select(
                 file_id,
                 F.col("line_no").alias("record_no"),
@@ -63,30 +62,19 @@ def read_by(reader_host: str | None = None, read_at: datetime | None = None) ->
     return identify
 
 
-def read_csv_files(spark: SparkSession, folder: str) -> CsvFiles:
+def read_csv_files(spark: SparkSession, folder: str, scratch: Scratch) -> CsvFiles:
     """Cut every file under ``folder`` into its header and records. An empty file has a null header."""
-    text = spark.read.options(**TEXT_OPTIONS).text(folder)
-    files = cut_records(placed_lines(text))
+    text = read_text(spark, folder)
+    files = cut_records(placed_lines(text), scratch)
     # A file of no bytes has no line, so only Spark's listing knows of it.
     listed = spark.createDataFrame(pa.table({"path": pa.array(text.inputFiles(), pa.string())}))
-    paths = listed.select(_plain_uri("path").alias("path"))
+    paths = listed.select(plain_uri("path").alias("path"))
     return CsvFiles(paths.join(files.headers, "path", "left"), files.records)
 
 
-def placed_lines(text: DataFrame) -> DataFrame:
-    """The lines of a batch or streaming text source, each with the file and block that it lies in."""
-    return text.select(
-        _plain_uri("_metadata.file_path").alias("path"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.col("_metadata.file_size").alias("file_bytes"),
-        F.col("_metadata.file_modification_time").alias("landed_at"),
-        F.col("value").alias("line"),
-    )
-
-
-def cut_records(lines: DataFrame) -> CsvFiles:
+def cut_records(lines: DataFrame, scratch: Scratch) -> CsvFiles:
     """Join the ``placed_lines`` of whole files into records. A file's first record is its header."""
-    numbered = _number_lines(lines)
+    numbered = scratch.save(_number_lines(lines))
     place = ["path", "landed_at", "is_header", "line_no"]
     whole = numbered.where(~F.col("joined")).select(*place, F.col("line").alias("text"))
     pieces = F.sort_array(F.collect_list(F.struct("own_line_no", "line")))["line"]
@@ -94,17 +82,14 @@ def cut_records(lines: DataFrame) -> CsvFiles:
 
     text = F.col("text")
     without_line_end = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
-    records = checkpointed(whole.unionByName(rejoined).withColumn("text", without_line_end))
+    records = whole.unionByName(rejoined).withColumn("text", without_line_end)
+    body = records.where(~F.col("is_header") & (text != ""))
     return CsvFiles(
-        records.where("is_header").select("path", text.alias("header_text")),
-        records.where(~F.col("is_header") & (text != "")).select("path", "line_no", "landed_at", text.alias("record_text")),
+        headers=records.where("is_header").select("path", text.alias("header_text")),
+        records=body.select("path", "line_no", "landed_at", text.alias("record_text")),
     )
 
 
-def _plain_uri(path: str) -> Column:
-    return F.replace(F.col(path), F.lit(":///"), F.lit(":/"))
-
-
 def _follow_quotes(steps: DataFrame, window: WindowSpec) -> DataFrame:
     """Chain steps through a file, be they lines or blocks.
 
@@ -116,24 +101,27 @@ def _follow_quotes(steps: DataFrame, window: WindowSpec) -> DataFrame:
     if_outside, if_inside, flips = F.col("if_outside"), F.col("if_inside"), F.col("flips")
     counted = steps.withColumn("flips", F.count_if(if_outside & ~if_inside).over(so_far))
     fixed = F.last(F.when(if_outside == if_inside, if_outside.cast("int") + flips), ignorenulls=True).over(so_far)
-    return counted.withColumns(
-        {name: (F.coalesce(fixed, F.lit(start)) + flips) % 2 == 1 for start, name in enumerate(("if_outside", "if_inside"))}
-    )
+    from_outside, from_inside = ((F.coalesce(fixed, F.lit(start)) + flips) % 2 == 1 for start in (0, 1))
+    return counted.withColumns({"if_outside": from_outside, "if_inside": from_inside})
 
 
 def _number_lines(lines: DataFrame) -> DataFrame:
     """Give each line its own number, that of its record's first line, and whether it shares the record."""
     line, index = F.col("line"), F.col("index")
-    in_block = Window.partitionBy(*_BLOCK).orderBy("arrival")
-    steps = lines.withColumn("arrival", F.monotonically_increasing_id()).withColumns(
-        {"if_outside": ends_inside_quotes(line, False), "if_inside": ends_inside_quotes(line, True)}
+    steps = lines.withColumns(
+        {
+            "if_outside": ends_inside_quotes(line, starts_inside=False),
+            "if_inside": ends_inside_quotes(line, starts_inside=True),
+            "bytes": F.octet_length(line) + 1,
+            "blank": line.isin("", "\r"),
+        }
     )
-    steps = _follow_quotes(steps.withColumn("index", F.row_number().over(in_block)), in_block)
+    steps = _follow_quotes(with_index(steps), in_block())
 
     own_line_no = F.col("lines_before") + index
     goes_on = F.when(F.col("starts_inside"), F.col("if_inside")).otherwise(F.col("if_outside"))
-    last_end = F.max(F.when(~goes_on, own_line_no)).over(in_block.rowsBetween(Window.unboundedPreceding, -1))
-    numbered = steps.join(_block_starts(steps), _BLOCK).withColumn("line_no", F.coalesce(last_end, "last_end") + 1)
+    last_end = F.max(F.when(~goes_on, own_line_no)).over(in_block().rowsBetween(Window.unboundedPreceding, -1))
+    numbered = steps.join(_block_starts(steps), BLOCK).withColumn("line_no", F.coalesce(last_end, "last_end") + 1)
     return numbered.select(
         "path",
         "landed_at",
@@ -141,17 +129,17 @@ def _number_lines(lines: DataFrame) -> DataFrame:
         own_line_no.alias("own_line_no"),
         (F.col("line_no") == F.col("header_line")).alias("is_header"),
         (goes_on | (F.col("line_no") < own_line_no)).alias("joined"),
-        F.when(F.col("has_mark") & (own_line_no == 1), F.concat(F.lit(_BYTE_ORDER_MARK), line)).otherwise(line).alias("line"),
+        F.concat_ws("", F.when(F.col("has_mark") & (own_line_no == 1), _BYTE_ORDER_MARK), line).alias("line"),
     )
 
 
 def _block_starts(steps: DataFrame) -> DataFrame:
     """One row per block, with what the blocks before it and its file as a whole mean for it."""
     index = F.col("index")
-    blocks = steps.groupBy(*_BLOCK, "file_bytes").agg(
+    blocks = steps.groupBy(*BLOCK, "file_bytes").agg(
         F.count("*").alias("lines"),
-        F.sum(F.octet_length("line") + 1).alias("bytes"),
-        F.min(F.when(~F.col("line").isin("", "\r"), index)).alias("first_text"),
+        F.sum("bytes").alias("bytes"),
+        F.min(F.when(~F.col("blank"), index)).alias("first_text"),
         *(F.max_by(name, index).alias(name) for name in ("if_outside", "if_inside")),
         *(F.max(F.when(~F.col(name), index)).alias(f"end_{name}") for name in ("if_outside", "if_inside")),
     )
@@ -166,7 +154,7 @@ def _block_starts(steps: DataFrame) -> DataFrame:
     )
     end = F.when(F.col("starts_inside"), F.col("end_if_inside")).otherwise(F.col("end_if_outside"))
     return blocks.select(
-        *_BLOCK,
+        *BLOCK,
         "starts_inside",
         "lines_before",
         F.coalesce(F.max(F.col("lines_before") + end).over(before), F.lit(0)).alias("last_end"),

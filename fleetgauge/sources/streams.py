@@ -6,7 +6,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from fleetgauge.session import prepare
 from fleetgauge.sources.archive import SCHEMAS
-from fleetgauge.sources.csv_files import TEXT_OPTIONS, placed_lines
+from fleetgauge.sources.lines import TEXT_OPTIONS, placed_lines
 
 FILES_PER_BATCH = 1_000
 
@@ -23,8 +23,8 @@ def log_stream(
     return _watch(spark, files_per_batch).schema(SCHEMAS[log]).format(file_format).load(folder)
 
 
-def export_stream(spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
-    """The lines of CSV exports that land in ``folder``. A batch always holds whole files."""
+def line_stream(spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """The ``placed_lines`` of text files that land in ``folder``. A batch always holds whole files."""
     return placed_lines(_watch(spark, files_per_batch).options(**TEXT_OPTIONS).text(folder))
 
 

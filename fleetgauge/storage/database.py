@@ -8,7 +8,6 @@ import sqlite3
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import closing
 from dataclasses import dataclass
-from datetime import UTC, datetime, timedelta
 from functools import partial
 from itertools import pairwise
 from typing import Any
@@ -86,47 +85,32 @@ def insert_readings(database: Database, readings: DataFrame, order: Sequence[str
 
 def read_table(spark: SparkSession, database: Database) -> DataFrame:
     """The table's readings, fetched in parallel by ranges of ``ts``, which leads the primary key."""
-    with closing(database.connect()) as connection:
-        cursor = connection.cursor()
-        cursor.execute(f"SELECT min(ts), max(ts) FROM {database.table}")
-        span = [datetime.fromisoformat(str(bound)) for bound in cursor.fetchone() if bound is not None]
-
-    connect, marker = database.connect, database.placeholder
-    statement = f"SELECT {', '.join(READING_COLUMNS)} FROM {database.table} WHERE ts >= {marker} AND ts < {marker}"
-    ranges = _split(*span, database.connections) if span else []
     names = list(READING_COLUMNS)
+    from_start = f"SELECT {', '.join(names)} FROM {database.table} WHERE ts >= {database.placeholder}"
+    starts = _range_starts(database)
+    selects = [(f"{from_start} AND ts < {database.placeholder}", bounds) for bounds in pairwise(starts)]
+    selects += [(from_start, (start,)) for start in starts[-1:]]
+    connect = database.connect
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for index in (index for batch in batches for index in batch["id"].to_pylist()):
             with closing(connect()) as connection:
                 cursor = connection.cursor()
-                cursor.execute(statement, ranges[index])
+                cursor.execute(*selects[index])
                 while rows := cursor.fetchmany(_FETCH_ROWS):
                     yield pa.record_batch([list(map(str, column)) for column in zip(*rows)], names)
 
-    texts = spark.range(len(ranges), numPartitions=database.connections).mapInArrow(
-        fetch, ", ".join(f"{name} string" for name in names)
-    )
+    ranges = spark.range(len(selects), numPartitions=database.connections)
+    texts = ranges.mapInArrow(fetch, ", ".join(f"{name} string" for name in names))
     return texts.select(*(F.col(column.name).cast(column.dataType) for column in READING_SCHEMA))
 
 
-def read_jdbc(
-    spark: SparkSession,
-    url: str,
-    start: datetime,
-    end: datetime,
-    table: str = "gpu_metrics",
-    connections: int = 8,
-    **options: str,
-) -> DataFrame:
-    """The whole table over JDBC. ``start`` and ``end`` only decide how it is divided among connections."""
-    bounds = {"lowerBound": start.isoformat(), "upperBound": end.isoformat(), "numPartitions": connections}
-    rows = spark.read.format("jdbc").options(url=url, dbtable=table, partitionColumn="ts", **bounds, **options).load()
-    return rows.select(*(F.col(name).alias(name) for name in READING_COLUMNS))
-
-
-def _split(first: datetime, last: datetime, parts: int) -> list[tuple[str, str]]:
-    """Half-open ranges that cover ``first`` to ``last``, spelled as ``insert_readings`` spells times."""
-    length = last - first + timedelta(microseconds=1)
-    bounds = (first.astimezone(UTC) + length * part // parts for part in range(parts + 1))
-    return list(pairwise(bound.isoformat(timespec="microseconds").replace("+00:00", "Z") for bound in bounds))
+def _range_starts(database: Database) -> list[Any]:
+    """Times that cut the table into one range per connection, with about as many rows in each."""
+    with closing(database.connect()) as connection:
+        cursor = connection.cursor()
+        cursor.execute(
+            f"SELECT DISTINCT min(ts) FROM (SELECT ts, ntile({database.connections}) OVER (ORDER BY ts) AS part "
+            f"FROM {database.table}) AS parts GROUP BY part ORDER BY 1"
+        )
+        return [start for (start,) in cursor.fetchall()]

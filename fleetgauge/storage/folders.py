@@ -2,41 +2,54 @@
 
 import uuid
 
-from pyspark.sql import SparkSession
+from py4j.java_gateway import JavaObject
+from pyspark.sql import DataFrame, SparkSession
+
+from fleetgauge.session import scratch_root
 
 
 class Folder:
     """A folder on any file system that Spark can reach."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
+        self.spark = spark
         self.path = str(path).rstrip("/")
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
-        self._files = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self.file_system = self.at("").getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> str:
         return f"{self.path}/{name}"
 
-    def _at(self, name: str):
+    def at(self, name: str) -> JavaObject:
+        """The Hadoop path of an entry."""
         return self._hadoop_path(self / name)
 
-    def sizes(self, name: str = "") -> dict[str, int]:
-        """The size of each entry of a subfolder, leaving out those that Spark treats as hidden."""
-        if not self._files.isDirectory(self._at(name)):
-            return {}
-        entries = ((entry.getPath().getName(), entry) for entry in self._files.listStatus(self._at(name)))
-        return {name: entry.getLen() for name, entry in entries if not name.startswith(("_", "."))}
+    def exists(self, name: str = "") -> bool:
+        """Whether the folder, or an entry of it, exists."""
+        return self.file_system.exists(self.at(name))
+
+    def total_bytes(self) -> int:
+        """The size of everything under the path."""
+        return self.file_system.getContentSummary(self.at("")).getLength()
 
-    def names(self, name: str = "") -> list[str]:
-        """The visible entries of a subfolder in sorted order; none if it does not exist."""
-        return sorted(self.sizes(name))
+    def sizes(self, subfolder: str = "") -> dict[str, int]:
+        """The size of each entry, leaving out those that Spark treats as hidden."""
+        entries = self.file_system.listStatus(self.at(subfolder)) if self.exists(subfolder) else ()
+        named = ((entry.getPath().getName(), entry) for entry in entries)
+        return {name: entry.getLen() for name, entry in named if not name.startswith(("_", "."))}
 
-    def exists(self, name: str) -> bool:
-        """Whether the folder has this entry."""
-        return self._files.exists(self._at(name))
+    def names(self, subfolder: str = "") -> list[str]:
+        """The visible entries in sorted order; none if the folder does not exist."""
+        return sorted(self.sizes(subfolder))
+
+    def last_number(self) -> int:
+        """The greatest of the entries that ``numbered`` has named, or 0 if there is none."""
+        matches = self.file_system.globStatus(self.at("[0-9]*"))
+        return int(matches[-1].getPath().getName()) if matches else 0
 
     def read_text(self, name: str) -> str:
         """The content of a small file."""
-        stream = self._files.open(self._at(name))
+        stream = self.file_system.open(self.at(name))
         try:
             return bytes(stream.readAllBytes()).decode()
         finally:
@@ -44,8 +57,8 @@ class Folder:
 
     def publish_text(self, subfolder: str, file_name: str, text: str) -> bool:
         """Create a subfolder that holds one small file, in one step. False if the subfolder exists."""
-        draft = Draft(self)
-        stream = self._files.create(self._at(f"{draft.name}/{file_name}"), False)
+        draft = OwnFolder(self, "_draft-")
+        stream = self.file_system.create(draft.at(file_name), False)
         try:
             stream.write(text.encode())
         finally:
@@ -53,22 +66,54 @@ class Folder:
         return draft.publish(subfolder)
 
 
-class Draft:
-    """A new hidden subfolder that is filled at leisure and then appears under its real name in one step."""
+def numbered(number: int) -> str:
+    """A name for a version or a run, such that names sort as their numbers do."""
+    return f"{number:010d}"
+
 
-    def __init__(self, parent: Folder) -> None:
+class OwnFolder(Folder):
+    """A subfolder with a fresh random name. Nothing but such a folder is ever removed, and only by its maker."""
+
+    def __init__(self, parent: Folder, prefix: str) -> None:
+        self.name = f"{prefix}{uuid.uuid4().hex}"
         self._parent = parent
-        self.name = f"_draft-{uuid.uuid4().hex}"
-        self.path = parent / self.name
+        super().__init__(parent.spark, parent / self.name)
+
+    def discard(self) -> None:
+        """Remove the folder."""
+        self.file_system.delete(self.at(""), True)
 
     def publish(self, name: str) -> bool:
-        """Rename the draft to ``name``. If another writer has taken that name, drop the draft and say no."""
-        files, at = self._parent._files, self._parent._at
+        """Rename the folder to ``name``. If another writer has taken that name, discard it and say no."""
+        if not self._parent.exists(name) and self.file_system.rename(self.at(""), self._parent.at(name)):
+            # Renaming onto a folder that has appeared in the meantime moves this one into it.
+            self.path = self._parent / f"{name}/{self.name}"
+            if not self.exists():
+                return True
+        self.discard()
         if not self._parent.exists(name):
-            files.rename(at(self.name), at(name))
-        # Renaming onto a folder that has appeared in the meantime moves the draft into it.
-        for leftover in (self.name, f"{name}/{self.name}"):
-            if self._parent.exists(leftover):
-                files.delete(at(leftover), True)
-                return False
-        return True
+            raise OSError(f"could not create {self._parent / name}")
+        return False
+
+
+class Scratch(OwnFolder):
+    """A folder in ``spark.checkpoint.dir`` for a job's intermediate tables.
+
+    A saved table outlives any executor, can be read column by column, and has a known size, from which
+    Spark decides whether to broadcast it. A ``with`` block removes the folder at its end.
+    """
+
+    def __init__(self, spark: SparkSession) -> None:
+        super().__init__(Folder(spark, scratch_root(spark)), "work-")
+
+    def save(self, rows: DataFrame) -> DataFrame:
+        """Write ``rows`` and read them back."""
+        path = self / uuid.uuid4().hex
+        rows.write.parquet(path)
+        return self.spark.read.schema(rows.schema).parquet(path)
+
+    def __enter__(self) -> "Scratch":
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self.discard()

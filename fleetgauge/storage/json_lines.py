@@ -18,7 +18,7 @@ def write_json_lines(rows: DataFrame, folder: str, append: bool = False) -> None
 
 def read_json_lines(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
     """Read back what ``write_json_lines`` wrote."""
-    return spark.read.json(folder, schema, mode="FAILFAST")
+    return spark.read.options(**_FORMAT).json(folder, schema, mode="FAILFAST")
 
 
 def wire_payload() -> Column:

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetgauge.functions.times import utc_day
-from fleetgauge.operators.rows import keep_first
 from fleetgauge.schema import READING_COLUMNS, READING_SCHEMA, STORE_KEY
 from fleetgauge.storage.table import Batch, Table, Written
 
@@ -38,23 +37,21 @@ class ReadingStore:
         faulty = keys.where((F.col("rows") > 1) | F.col("has_null")).select(F.to_json(F.struct("*"))).first()
         if faulty:
             raise InvalidReadings(f"readings have nulls or repeated keys, for example {faulty[0]}")
-        return self._append(readings)
+        return self.table.insert_absent(_with_day(readings), STORE_KEY)
 
     def insert(self, readings: DataFrame, order: Sequence[str], batch: Batch | None = None) -> Written:
         """Add the first reading by ``order`` of each key that is not stored yet."""
-        return self._append(keep_first(readings, STORE_KEY, order), batch)
+        carried = [name for name in order if name not in READING_COLUMNS]
+        return self.table.insert_absent(_with_day(readings, *carried), STORE_KEY, order, carried, batch)
 
     def read(self, start: datetime | None = None, end: datetime | None = None) -> DataFrame:
         """The readings of the days from that of ``start`` to that of ``end``, or all of them."""
         first, last = (bound and bound.astimezone(UTC).date().isoformat() for bound in (start, end))
         return self.table.read(lambda day: (first or day) <= day <= (last or day))
 
-    def _append(self, readings: DataFrame, batch: Batch | None = None) -> Written:
-        return self.table.insert_absent(_with_day(readings), STORE_KEY, batch, time_column="ts")
 
-
-def _with_day(readings: DataFrame) -> DataFrame:
-    return readings.select(*READING_COLUMNS, utc_day("ts").alias("ts_date"))
+def _with_day(readings: DataFrame, *carried: str) -> DataFrame:
+    return readings.select(*READING_COLUMNS, utc_day("ts").alias("ts_date"), *carried)
 
 
 def read_readings(

@@ -9,24 +9,24 @@ write goes to a new folder, and a small numbered manifest then lists the folders
 A write that stops before its manifest leaves no trace in the table, readers are never disturbed, and of
 two writers that want the same version number one has to check its rows again. That last point needs a
 file system with atomic renames, such as HDFS; on a plain object store, keep to one writer per table.
-Data files are never deleted here. ``retired_folders`` tells a retention job which ones it may remove.
+Published files are never deleted here. ``retired_folders`` tells a retention job which ones it may remove.
 """
 
 import json
-import uuid
 from collections.abc import Callable, Collection, Iterable, Sequence
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructType, TimestampType
 
+from fleetgauge.operators.rows import keep_first
 from fleetgauge.session import cached, prepare
-from fleetgauge.storage.folders import Folder
+from fleetgauge.storage.folders import Folder, OwnFolder, numbered
 
 # A batch's keys are broadcast only if they take up no more than this.
-BROADCAST_KEY_BYTES = 64 * 2**20
+BROADCAST_KEY_BYTES = 32 * 2**20
 _ROW_OVERHEAD_BYTES = 64
 
 Change = Callable[[DataFrame], DataFrame]
@@ -47,16 +47,16 @@ class Batch(NamedTuple):
 
 @dataclass(frozen=True)
 class Version:
-    """The content of one manifest. ``batches`` holds each stream's last batch number and its row count."""
+    """The content of one manifest. ``batches`` has each stream's last batch ``number`` and its ``rows``."""
 
     number: int = 0
     schema: StructType | None = None
     folders: tuple[str, ...] = ()
-    batches: dict[str, tuple[int, int]] = field(default_factory=dict)
+    batches: dict[str, dict[str, int]] = field(default_factory=dict)
 
     def has(self, batch: Batch | None) -> bool:
         """Whether ``batch`` has been applied already."""
-        return batch is not None and batch.stream in self.batches and batch.number <= self.batches[batch.stream][0]
+        return batch is not None and batch.number <= self.batches.get(batch.stream, {}).get("number", -1)
 
 
 @dataclass(frozen=True)
@@ -73,71 +73,70 @@ class Written:
         return self.table.scan(self.folders, self.schema)
 
 
-def partition_of(folder: str) -> str | None:
-    """The partition value in a manifest entry, as text; None if the table has no partitions."""
-    return folder.rpartition("=")[2] if "/" in folder else None
+def partition_of(folder: str) -> str:
+    """The partition value in a manifest entry, as text. A table without partitions has the one value ``''``."""
+    return folder.partition("/")[2].partition("=")[2]
 
 
-def _within(folders: Iterable[str], partitions: Collection[str | None]) -> tuple[str, ...]:
+def within(folders: Iterable[str], partitions: Collection[str]) -> tuple[str, ...]:
+    """The manifest entries that belong to some partitions."""
     return tuple(folder for folder in folders if partition_of(folder) in partitions)
 
 
+def everything(_: str) -> bool:
+    """The ``PartitionTest`` that all partitions pass."""
+    return True
+
+
 class Table:
     """A table at ``path``, created by its first write.
 
     ``partition_by`` names a date or integer column that is never null. ``sort_by`` clusters the rows
-    across and within files. ``options`` go to the Parquet writer.
+    across and within files.
     """
 
     def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        partition_by: str | None = None,
-        sort_by: Sequence[str] = (),
-        options: dict[str, str] | None = None,
+        self, spark: SparkSession, path: str, partition_by: str | None = None, sort_by: Sequence[str] = ()
     ) -> None:
         self.spark = prepare(spark)
         self.folder = Folder(spark, path)
         self._versions = Folder(spark, self.folder / "_versions")
         self._partition = [partition_by] if partition_by else []
         self._sort_by = list(sort_by)
-        self._options = options or {}
 
     def version(self) -> Version:
         """The latest version; number 0 if the table does not exist."""
-        names = self._versions.names()
-        if not names:
+        number = self._versions.last_number()
+        if not number:
             return Version()
-        manifest = json.loads(self._versions.read_text(f"{names[-1]}/manifest.json"))
-        schema = StructType.fromJson(manifest["schema"])
-        return Version(int(names[-1]), schema, tuple(manifest["folders"]), manifest["batches"])
+        manifest = json.loads(self._versions.read_text(f"{numbered(number)}/manifest.json"))
+        return Version(number, StructType.fromJson(manifest["schema"]), tuple(manifest["folders"]), manifest["batches"])
 
     def exists(self) -> bool:
         """Whether anything, even an empty batch, has been written."""
-        return bool(self._versions.names())
+        return self._versions.last_number() > 0
 
-    def read(self, partitions: PartitionTest | None = None) -> DataFrame:
+    def read(self, partitions: PartitionTest = everything) -> DataFrame:
         """The table as it is now, or some of its partitions. The others are not even listed."""
         version = self.version()
         if version.schema is None:
             raise FileNotFoundError(f"no table at {self.folder.path}")
-        folders = [name for name in version.folders if partitions is None or partitions(partition_of(name))]
-        return self.scan(folders, version.schema)
+        return self.scan([name for name in version.folders if partitions(partition_of(name))], version.schema)
 
     def scan(self, folders: Sequence[str], schema: StructType) -> DataFrame:
         """The rows in some of the table's folders."""
         if not folders:
             columns = (F.lit(None).cast(column.dataType).alias(column.name) for column in schema)
             return self.spark.range(0).select(*columns).limit(0)
-        reader = self.spark.read.schema(StructType(schema.fields[:]).add("write", "string"))
-        return reader.option("basePath", self.folder.path).parquet(*(self.folder / name for name in folders)).select(*schema.names)
+        reader = self.spark.read.schema(StructType(list(schema)).add("write", "string"))
+        rows = reader.option("basePath", self.folder.path).parquet(*(self.folder / name for name in folders))
+        return rows.select(*schema.names)
 
     def retired_folders(self) -> list[str]:
         """The data folders that the table no longer uses, or that a write has not published yet."""
         live = set(self.version().folders)
-        written = (folder for write in self.folder.names() for folder in self._folders_of(write))
-        return [self.folder / folder for folder in written if folder not in live]
+        writes = (name for name in self.folder.names() if name.startswith("write="))
+        return [self.folder / name for write in writes for name in self._folders_of(write) if name not in live]
 
     def create(self, rows: DataFrame) -> bool:
         """Start the table with ``rows`` unless it exists. Tells whether it did."""
@@ -145,38 +144,49 @@ class Table:
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the table's whole content."""
-        written = self.stage(rows)
-        while not self._publish(base := self.version(), written, retired=base.folders):
-            continue
+        self.rewrite(everything, rows.schema, lambda _: rows)
 
     def insert_absent(
-        self, rows: DataFrame, key: Sequence[str], batch: Batch | None = None, time_column: str | None = None
+        self,
+        rows: DataFrame,
+        key: Sequence[str],
+        order: Sequence[str] = (),
+        leave_out: Sequence[str] = (),
+        batch: Batch | None = None,
     ) -> Written:
         """Append those of ``rows`` whose key the table lacks. Safe to repeat, and for concurrent writers.
 
-        Keys must be unique within ``rows`` and determine the partition. If one of the key columns is a
-        timestamp, naming it as ``time_column`` narrows the search for taken keys to the rows' time span.
+        The key must determine the partition. If keys may repeat within ``rows``, the first by ``order``
+        wins, and ``leave_out`` names the columns that serve only that purpose. ``rows`` are read up to
+        three times, so cache them if they are costly. For a replayed batch only the count is given.
         """
         base = self.version()
         if base.has(batch):
-            return Written(self, rows.schema, count=base.batches[batch.stream][1])
-        written = self._stage_absent(rows, key, base.folders, time_column)
+            return Written(self, base.schema, count=base.batches[batch.stream]["rows"])
+
+        absent = self._without_taken(rows, key, base.folders)
+        written = self.stage((keep_first(absent, key, order) if order else absent).drop(*leave_out))
         while (written.count or base.schema is None) and not self._publish(base, written, batch=batch):
             checked, base = set(base.folders), self.version()
-            rivals = _within(set(base.folders) - checked, set(map(partition_of, written.folders)))
-            if rivals:
-                written = self._stage_absent(written.rows(), key, rivals, time_column)
+            if rivals := within(set(base.folders) - checked, set(map(partition_of, written.folders))):
+                written = self.stage(self._without_taken(written.rows(), key, rivals))
         return written
 
     def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Add ``rows``, replacing those with the same key. The key must determine the partition."""
-        self._rewrite_for(rows, lambda stored: rows.unionByName(stored.join(rows, list(key), "left_anti")))
-
-    def merge(self, rows: DataFrame, combine: Change, batch: Batch | None = None) -> None:
-        """Replace the partitions that ``rows`` fall into by ``combine`` of their content and ``rows``."""
-        self._rewrite_for(rows, lambda stored: combine(rows.unionByName(stored)), batch)
-
-    def rewrite(self, partitions: PartitionTest, schema: StructType, change: Change, batch: Batch | None = None) -> None:
+        if self.create(rows):
+            return
+        with cached(rows):
+            touched = self.partitions_of(rows)
+            self.rewrite(
+                lambda partition: partition in touched,
+                rows.schema,
+                lambda stored: rows.unionByName(stored.join(rows, list(key), "left_anti")),
+            )
+
+    def rewrite(
+        self, partitions: PartitionTest, schema: StructType, change: Change, batch: Batch | None = None
+    ) -> None:
         """Replace the rows of some partitions by ``change`` of them. Other partitions are not read."""
         base = self.version()
         if not base.has(batch):
@@ -191,11 +201,9 @@ class Table:
                 return
         raise ConcurrentChange(self.folder.path)
 
-    def partitions_of(self, rows: DataFrame) -> set[str | None]:
+    def partitions_of(self, rows: DataFrame) -> set[str]:
         """The partitions that ``rows`` fall into."""
-        if not self._partition:
-            return {None}
-        return {value for (value,) in rows.select(F.col(*self._partition).cast("string")).distinct().collect()}
+        return {value for (value,) in rows.select(F.concat_ws("", *self._partition)).distinct().collect()}
 
     def stage(self, rows: DataFrame, files: int | None = None) -> Written:
         """Write ``rows`` to a new folder that is not part of the table yet.
@@ -203,23 +211,21 @@ class Table:
         Unless ``files`` is given, adaptive execution chooses their number, splitting large partitions.
         """
         prepare(rows.sparkSession)
-        counter = Observation()
         layout = self._partition + self._sort_by
-        if self._sort_by:
-            spread = rows.repartitionByRange(*([files] if files else []), *layout)
-        else:
+        if not self._sort_by:
             spread = rows.hint("rebalance", *layout)
+        else:
+            spread = rows.repartitionByRange(files, *layout) if files else rows.repartitionByRange(*layout)
+        counter = Observation()
         spread = spread.observe(counter, F.count("*").alias("rows"))
-        write = f"write={uuid.uuid4().hex}"
-        writer = (spread.sortWithinPartitions(*layout) if layout else spread).write.options(**self._options)
-        writer.parquet(self.folder / write, partitionBy=self._partition)
-        count = counter.get["rows"]
-        return Written(self, rows.schema, self._folders_of(write) if count else (), count)
 
-    def _rewrite_for(self, rows: DataFrame, change: Change, batch: Batch | None = None) -> None:
-        with cached(rows):
-            touched = self.partitions_of(rows) if self.exists() else set()
-            self.rewrite(lambda partition: partition in touched, rows.schema, change, batch)
+        target = OwnFolder(self.folder, "write=")
+        in_order = spread.sortWithinPartitions(*layout) if layout else spread
+        in_order.write.parquet(target.path, partitionBy=self._partition)
+        if count := counter.get["rows"]:
+            return Written(self, rows.schema, self._folders_of(target.name), count)
+        target.discard()
+        return Written(self, rows.schema)
 
     def _folders_of(self, write: str) -> tuple[str, ...]:
         return tuple(f"{write}/{name}" for name in self.folder.names(write) if "=" in name) or (write,)
@@ -228,36 +234,36 @@ class Table:
         self, base: Version, written: Written, retired: Collection[str] = (), batch: Batch | None = None
     ) -> bool:
         """Try to write the version after ``base``."""
+        applied = {batch.stream: {"number": batch.number, "rows": written.count}} if batch else {}
         manifest = {
             "schema": written.schema.jsonValue(),
             "folders": sorted((set(base.folders) - set(retired)) | set(written.folders)),
-            "batches": base.batches | ({batch.stream: (batch.number, written.count)} if batch else {}),
+            "batches": base.batches | applied,
         }
-        return self._versions.publish_text(f"{base.number + 1:010d}", "manifest.json", json.dumps(manifest))
+        return self._versions.publish_text(numbered(base.number + 1), "manifest.json", json.dumps(manifest))
 
-    def _stage_absent(
-        self, rows: DataFrame, key: Sequence[str], folders: Sequence[str], time_column: str | None
-    ) -> Written:
+    def _without_taken(self, rows: DataFrame, key: Sequence[str], folders: Sequence[str]) -> DataFrame:
+        """The rows whose key is in none of ``folders``.
+
+        Only the key columns are read, and only in the rows' own partitions and span of time.
+        """
         if not folders:
-            return self.stage(rows)
-        with cached(rows):
-            at = F.unix_micros(time_column) if time_column else F.lit(0)
-            key_bytes = F.octet_length(F.concat_ws("", *key)) + _ROW_OVERHEAD_BYTES
-            partition = (F.col(*self._partition) if self._partition else F.lit(None)).cast("string")
-            extent = rows.agg(
-                F.collect_set(partition).alias("partitions"),
-                F.sum(key_bytes).alias("key_bytes"),
-                F.min(at).alias("since"),
-                F.max(at).alias("until"),
-            ).first()
-            if extent.key_bytes is None:
-                return Written(self, rows.schema)
-
-            taken = self.scan(_within(folders, set(extent.partitions) or {None}), rows.schema).select(*key)
-            if time_column:
-                since, until = (F.timestamp_micros(F.lit(bound)) for bound in (extent.since, extent.until))
-                taken = taken.where(F.col(time_column).between(since, until))
-            if extent.key_bytes <= BROADCAST_KEY_BYTES:
-                # The stored keys are filtered where they lie. What is left is no larger than the batch.
-                taken = F.broadcast(taken.join(F.broadcast(rows.select(*key)), list(key), "left_semi"))
-            return self.stage(rows.join(taken, list(key), "left_anti").select(*rows.columns))
+            return rows
+        times = [name for name in key if isinstance(rows.schema[name].dataType, TimestampType)]
+        key_text = F.concat_ws("", *(name for name in key if name not in times))
+        partitions, key_bytes, *spans = rows.agg(
+            F.collect_set(F.concat_ws("", *self._partition)),
+            F.sum(F.octet_length(key_text) + _ROW_OVERHEAD_BYTES),
+            *(F.array(F.unix_micros(F.min(name)), F.unix_micros(F.max(name))) for name in times),
+        ).first()
+        if not (folders := within(folders, set(partitions))):
+            return rows
+
+        keys = rows.select(*key)
+        taken = self.scan(folders, rows.select(*key, *self._partition).schema).select(*key)
+        for name, span in zip(times, spans):
+            taken = taken.where(F.col(name).between(*(F.timestamp_micros(F.lit(bound)) for bound in span)))
+        if key_bytes <= BROADCAST_KEY_BYTES:
+            # The stored keys are filtered where they lie. What is left is no larger than the batch's keys.
+            taken = F.broadcast(taken.join(F.broadcast(keys), list(key), "left_semi"))
+        return rows.join(taken, list(key), "left_anti").select(*rows.columns)

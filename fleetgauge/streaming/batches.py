@@ -7,8 +7,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from fleetgauge.functions.times import micros
+from fleetgauge.session import overridden
 from fleetgauge.storage.table import Batch
 
+_ADAPTIVE = "spark.sql.adaptive.enabled"
+
 
 def interval(duration: timedelta) -> str:
     """A duration in the form that triggers, windows and watermarks take."""
@@ -33,8 +36,10 @@ def start(
     """
 
     def handle_batch(rows: DataFrame, number: int) -> None:
-        query_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        handle(rows, Batch(query_id, number))
+        session = rows.sparkSession
+        # A stateful query turns adaptive execution off. The plain jobs of a batch need it for skew and file sizes.
+        with overridden(session, {_ADAPTIVE: stream.sparkSession.conf.get(_ADAPTIVE)}):
+            handle(rows, Batch(session.sparkContext.getLocalProperty("sql.streaming.queryId"), number))
 
     trigger = {"availableNow": True} if idle_wait is None else {"processingTime": interval(idle_wait)}
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(handle_batch).trigger(**trigger)

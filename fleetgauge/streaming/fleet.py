@@ -14,14 +14,21 @@ from fleetgauge.operators.lookups import GPU_COLUMNS, distinct_gpus
 from fleetgauge.operators.samples import finite_readings
 from fleetgauge.schema import CORE_UTIL
 from fleetgauge.session import cached
-from fleetgauge.storage.table import Batch, Table
+from fleetgauge.storage.table import Batch, Table, everything
 from fleetgauge.streaming import batches
 
 
-def keep_gpu_list(readings: DataFrame, location: str, progress: str, idle_wait: timedelta | None = None) -> StreamingQuery:
+def keep_gpu_list(
+    readings: DataFrame, location: str, progress: str, idle_wait: timedelta | None = None
+) -> StreamingQuery:
     """Add each batch's new cards and placements to a small table, so that listing need not read the store."""
     table = Table(readings.sparkSession, location)
-    return batches.start(readings, lambda rows, _: table.insert_absent(distinct_gpus(rows), GPU_COLUMNS), progress, idle_wait)
+
+    def handle(rows: DataFrame, _: Batch) -> None:
+        with cached(distinct_gpus(rows)) as gpus:
+            table.insert_absent(gpus, GPU_COLUMNS)
+
+    return batches.start(readings.select("uuid", *GPU_COLUMNS[1:]), handle, progress, idle_wait)
 
 
 def keep_latest_readings(
@@ -30,11 +37,11 @@ def keep_latest_readings(
     """Keep the current value of every metric of every card. An older reading never replaces a newer one."""
     table = Table(readings.sparkSession, location)
 
-    def latest(rows: DataFrame) -> DataFrame:
-        return newest(rows, ["uuid", "metric_name"])
+    def handle(rows: DataFrame, _: Batch) -> None:
+        table.rewrite(everything, rows.schema, lambda stored: newest(rows.union(stored), ["uuid", "metric_name"]))
 
     values = readings.select("uuid", "metric_name", "ts", "value", "hostname", "gpu_id")
-    return batches.start(values, lambda rows, batch: table.merge(rows, latest, batch), progress, idle_wait)
+    return batches.start(values, handle, progress, idle_wait)
 
 
 def keep_host_load(

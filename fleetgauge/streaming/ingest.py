@@ -1,7 +1,7 @@
-"""The three ways into the store, run continuously.
+"""The ways into the store, run continuously.
 
 The store itself remembers which keys are taken, so there is no watermark: no reading is too late, and a
-replayed batch adds nothing. Each job keeps the tables ``quarantine`` and ``batches`` under ``output``.
+replayed batch adds nothing. Under ``output``, each job keeps a ``quarantine`` table and a log of ``batches``.
 """
 
 import json
@@ -16,9 +16,10 @@ from fleetgauge.operators.exports import RECORD_KEY, TimeSource
 from fleetgauge.plans.collector import ingest_polls
 from fleetgauge.plans.ingest import Ingested
 from fleetgauge.plans.queue import ingest_requests
-from fleetgauge.plans.streamer import ingest_exports
+from fleetgauge.plans.streamer import ingest_exports, read_messages
 from fleetgauge.sources.csv_files import Provenance, cut_records, read_by
-from fleetgauge.storage.folders import Folder
+from fleetgauge.sources.lines import lines_as_requests
+from fleetgauge.storage.folders import Folder, Scratch, numbered
 from fleetgauge.storage.store import ReadingStore
 from fleetgauge.storage.table import Batch
 from fleetgauge.streaming import batches
@@ -53,6 +54,22 @@ def load_requests(
     return _start(requests, load, store_location, output, progress, idle_wait)
 
 
+def load_json_lines(
+    lines: DataFrame,
+    store_location: str,
+    output: str,
+    progress: str,
+    idle_wait: timedelta | None = None,
+    max_bytes: int = MAX_BODY_BYTES,
+) -> StreamingQuery:
+    """Load a ``line_stream`` in which each line is a publish body, such as the streamer job writes."""
+
+    def load(rows: DataFrame, store: ReadingStore, batch: Batch) -> Ingested:
+        return ingest_requests(lines_as_requests(rows), store, output, max_bytes, batch)
+
+    return _start(lines, load, store_location, output, progress, idle_wait)
+
+
 def load_exports(
     lines: DataFrame,
     store_location: str,
@@ -63,10 +80,12 @@ def load_exports(
     bad_limit: int = BAD_RECORD_LIMIT,
     provenance: Provenance = read_by(),
 ) -> StreamingQuery:
-    """Load each CSV export of an ``export_stream``. A refused or stopped file does not stop the stream."""
+    """Load each CSV export of a ``line_stream``. A refused or stopped file does not stop the stream."""
 
     def load(rows: DataFrame, store: ReadingStore, batch: Batch) -> Ingested:
-        return ingest_exports(provenance(cut_records(rows)), store, output, time_source, bad_limit, RECORD_KEY, batch)
+        with Scratch(rows.sparkSession) as scratch:
+            messages = read_messages(provenance(cut_records(rows, scratch)), scratch, time_source, bad_limit)
+            return ingest_exports(messages, RECORD_KEY, store, output, batch)
 
     return _start(lines, load, store_location, output, progress, idle_wait)
 
@@ -91,6 +110,6 @@ def _start(
         counts = load(rows, store, batch).counts()
         entry = {"stream": batch.stream, "batch_id": batch.number, "written_at": datetime.now(UTC).isoformat()}
         # A replayed batch finds its name taken, so it is logged once.
-        log.publish_text(f"{batch.stream}-{batch.number:010d}", "counts.json", json.dumps(entry | counts))
+        log.publish_text(f"{batch.stream}-{numbered(batch.number)}", "counts.json", json.dumps(entry | counts))
 
     return batches.start(stream, handle, progress, idle_wait)

@@ -1,5 +1,6 @@
 """Live tables about the queue, kept from its logs of messages, leases and acks."""
 
+import math
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,10 +27,20 @@ def deduplicate_messages(
     table = Table(messages.sparkSession, location, partition_by="day")
 
     def handle(rows: DataFrame, _: Batch) -> None:
-        unique = rows.distinct().withColumn("day", utc_day("published_at"))
-        table.insert_absent(unique, ["message_id", "published_at"], time_column="published_at")
+        with cached(rows):
+            table.insert_absent(rows, ["message_id", "published_at"], order=["published_at"])
 
-    return batches.start(messages, handle, progress, idle_wait)
+    return batches.start(messages.withColumn("day", utc_day("published_at")), handle, progress, idle_wait)
+
+
+def _timely_acks(held: DataFrame, acks: DataFrame, forget_after: timedelta | None) -> DataFrame:
+    """Join a stream of leases to the acks that come in time. Spark forgets a lease ``forget_after`` its start."""
+    pairs = held.join(leases.ack_elements(acks), HOLDER).where(leases.acked_in_time())
+    if forget_after is None:
+        return pairs
+    # Whole days in an interval follow the session's clock changes, which the extra hour makes up for.
+    horizon = F.expr(f"INTERVAL {batches.interval(forget_after + HOUR if forget_after >= DAY else forget_after)}")
+    return pairs.where(F.col("acked_at") < F.col("leased_at") + horizon)
 
 
 def match_acks(
@@ -39,7 +50,7 @@ def match_acks(
     progress: str,
     idle_wait: timedelta | None = None,
     rules: QueueRules = QueueRules(),
-    longest_lease: timedelta = HOUR,
+    longest_lease: timedelta = 10 * MINUTE,
     lateness: timedelta = 10 * MINUTE,
 ) -> StreamingQuery:
     """Append each delivery that was acked in time to a table, with its first ack and how long that took.
@@ -51,30 +62,24 @@ def match_acks(
     table = Table(deliveries.sparkSession, location, partition_by="day")
     too_long = F.raise_error(F.format_string("the lease of %s exceeds longest_lease", "delivery_id"))
     fits = micros_between("leased_at", "lease_expires") <= micros(longest_lease)
-    held = deliveries.withColumn("lease_expires", F.when(fits, F.col("lease_expires")).otherwise(too_long))
-    # Whole days in an interval follow the session's clock changes, which the extra hour makes up for.
-    horizon = F.expr(f"INTERVAL {batches.interval(longest_lease + rules.reaper_interval + HOUR)}")
-    pairs = (
-        batches.with_lateness(leases.with_reap_time(held, rules), "leased_at", lateness)
-        .join(leases.ack_elements(batches.with_lateness(acks, "acked_at", lateness)), HOLDER)
-        .where(leases.acked_in_time() & (F.col("acked_at") < F.col("leased_at") + horizon))
-        .select(
-            "delivery_id",
-            "message_id",
-            "consumer_id",
-            "ack_id",
-            micros_between("leased_at", "acked_at").alias("ack_micros"),
-            (F.col("acked_at") > F.col("lease_expires")).alias("after_expiry"),
-            utc_day("leased_at").alias("day"),
-        )
+    checked = deliveries.withColumn("lease_expires", F.when(fits, F.col("lease_expires")).otherwise(too_long))
+    pairs = _timely_acks(
+        batches.with_lateness(leases.with_reap_time(checked, rules), "leased_at", lateness),
+        batches.with_lateness(acks, "acked_at", lateness),
+        forget_after=longest_lease + rules.reaper_interval,
+    ).select(
+        "delivery_id",
+        "message_id",
+        "consumer_id",
+        "ack_id",
+        micros_between("leased_at", "acked_at").alias("ack_micros"),
+        (F.col("acked_at") > F.col("lease_expires")).alias("after_expiry"),
+        utc_day("leased_at").alias("day"),
     )
     rank = ["ack_micros", "ack_id"]
 
-    def first_acks(rows: DataFrame) -> DataFrame:
-        return keep_first(rows, ["delivery_id"], rank)
-
     def handle(rows: DataFrame, _: Batch) -> None:
-        with cached(first_acks(rows)) as matches:
+        with cached(keep_first(rows, ["delivery_id"], rank)) as matches:
             if table.insert_absent(matches, ["delivery_id"]).count == matches.count():
                 return
             # Acks of one instant can be split between batches, with the one that counts in the later.
@@ -93,30 +98,43 @@ class LiveLedger:
     Its clock is the latest logged time seen, so a lease runs out without any further event for its
     message. Rows are partitioned by the ``period`` in which a message was first seen, and a batch
     rewrites only the periods that hold its messages or leases in flight; a busy queue wants short ones.
+
+    By default nothing is forgotten, since an ack may precede its lease by any time. Give a ``horizon``
+    within which all events of a message happen and arrive, and older state and periods are left alone.
     """
 
+    _TIMES = ("published_at", "leased_at", "acked_at")
+
     def __init__(
-        self, spark: SparkSession, location: str, rules: QueueRules = QueueRules(), period: timedelta = DAY
+        self,
+        spark: SparkSession,
+        location: str,
+        rules: QueueRules = QueueRules(),
+        period: timedelta = DAY,
+        horizon: timedelta | None = None,
     ) -> None:
         self.table = Table(spark, location, partition_by="period")
         self._rules = rules
         self._period = period
+        self._horizon = horizon
 
     def follow(
-        self, messages: DataFrame, deliveries: DataFrame, acks: DataFrame, progress: str, idle_wait: timedelta | None = None
+        self,
+        messages: DataFrame,
+        deliveries: DataFrame,
+        acks: DataFrame,
+        progress: str,
+        idle_wait: timedelta | None = None,
     ) -> StreamingQuery:
-        """Start updating the table. The join has no watermark, since an ack may precede its lease by any time."""
-        held = leases.with_reap_time(deliveries, self._rules).drop("lease_expires")
-        attempts = held.dropDuplicates(["delivery_id"]).select("message_id", "leased_at", "reap_at", F.lit(1).alias("attempts"))
-        acked = (
-            held.join(leases.ack_elements(acks).select(*HOLDER, "acked_at"), HOLDER)
-            .where(leases.acked_in_time())
-            .select("message_id", "acked_at")
-        )
+        """Start updating the table from the three streams."""
+        held = batches.with_lateness(leases.with_reap_time(deliveries, self._rules), "leased_at", self._horizon)
+        attempts = held.dropDuplicates(["delivery_id", "leased_at"]).withColumn("attempts", F.lit(1))
+        acked = _timely_acks(held, batches.with_lateness(acks, "acked_at", self._horizon), self._horizon)
         events = (
             messages.select("message_id", "published_at")
-            .unionByName(attempts, allowMissingColumns=True)
-            .unionByName(acked, allowMissingColumns=True)
+            .unionByName(attempts.select("message_id", "leased_at", "reap_at", "attempts"), allowMissingColumns=True)
+            .unionByName(acked.select("message_id", "acked_at"), allowMissingColumns=True)
+            .withColumn("period", F.unix_seconds(floor_to(F.least(*self._TIMES), self._period)))
         )
         return batches.start(events, self._apply, progress, idle_wait)
 
@@ -128,27 +146,30 @@ class LiveLedger:
         return rows.select("message_id", "state", "attempts", "state_since")
 
     def _apply(self, events: DataFrame, batch: Batch) -> None:
-        times = ("published_at", "leased_at", "acked_at")
         first_period = F.min("period").alias("period")
-        periods = events.withColumn("period", F.unix_seconds(floor_to(F.least(*times), self._period)))
-        with cached(ledger.combine_facts(periods, first_period)) as news:
-            affected = news
-            if self.table.exists():
-                stored = self.table.read()
-                known = stored.join(news, "message_id", "left_semi").union(stored.where(F.col("state") == "in_flight"))
-                affected = news.unionByName(known, allowMissingColumns=True)
-            clock_columns = [name for name in (*times, "clock") if name in affected.columns]
-            touched, clock = affected.agg(
-                F.collect_set(F.col("period").cast("string")), F.unix_micros(F.max(F.greatest(*clock_columns)))
-            ).first()
+        with cached(ledger.combine_facts(events, first_period)) as news:
+            periods, clock = self._reach(news)
             now = F.timestamp_micros(F.lit(clock).cast("bigint"))
 
-            def settle(facts: DataFrame) -> DataFrame:
+            def settled(facts: DataFrame) -> DataFrame:
                 return ledger.with_state(facts, now, self._rules).withColumn("clock", now)
 
-            self.table.rewrite(
-                lambda period: period in touched,
-                settle(news).schema,
-                lambda old: settle(ledger.combine_facts(news.unionByName(old.select(*news.columns)), first_period)),
-                batch,
-            )
+            def merged(stored: DataFrame) -> DataFrame:
+                return settled(ledger.combine_facts(news.unionByName(stored.select(*news.columns)), first_period))
+
+            self.table.rewrite(lambda period: int(period) in periods, settled(news).schema, merged, batch)
+
+    def _reach(self, news: DataFrame) -> tuple[set[int], int | None]:
+        """The periods whose rows a batch may change, and the clock after it in microseconds."""
+        periods, clock = news.agg(F.collect_set("period"), F.unix_micros(F.max(F.greatest(*self._TIMES)))).first()
+        if not periods or not self.table.exists():
+            return set(periods), clock
+        oldest = -math.inf if self._horizon is None else min(periods) - (self._horizon + self._period).total_seconds()
+        stored = self.table.read(lambda period: int(period) >= oldest)
+        changes = F.col("has_news") | (F.col("state") == "in_flight")
+        holding, last_clock = (
+            stored.join(news.select("message_id", F.lit(True).alias("has_news")), "message_id", "left")
+            .agg(F.collect_set(F.when(changes, F.col("period"))), F.unix_micros(F.max("clock")))
+            .first()
+        )
+        return {*periods, *holding}, clock if last_clock is None else max(clock, last_clock)

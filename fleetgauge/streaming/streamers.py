@@ -37,4 +37,6 @@ def keep_rates(
             utc_day("window.start").alias("day"),
         )
     )
-    return batches.start(rates, lambda rows, _: table.upsert(rows, ["streamer_id", "minute"]), progress, idle_wait, "update")
+    return batches.start(
+        rates, lambda rows, _: table.upsert(rows, ["streamer_id", "minute"]), progress, idle_wait, "update"
+    )
