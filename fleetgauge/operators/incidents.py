@@ -46,8 +46,8 @@ class Thresholds:
     """When a figure stops being background noise.
 
     ``error_share`` of an instance's operations must fail, ``redelivery_share`` of a queue's messages come
-    back, or ``backlog_share`` of its capacity be in use. Trouble is widespread if at least two instances
-    of a service, and ``widespread_share`` of those being scraped, show it. Scrapes more than
+    back, or ``backlog_share`` of its capacity be in use. Trouble is widespread if ``widespread_share``
+    of a service's scraped instances show it, and at least two unless it has only one. Scrapes more than
     ``longest_interval`` apart are not compared, and an incident ends after ``quiet`` without symptoms.
     """
 
@@ -108,13 +108,16 @@ def _widespread_trouble(intervals: DataFrame, limits: Thresholds) -> DataFrame:
     refused = (F.col("symptom") == "not_sending") & (F.col("streamer_errors") > 0)
     shared = F.when(refused, STAGES.index("queue")).otherwise(_suspect())
     instances = intervals.groupBy("minute", "service", "instance_id").agg(F.max(shared).alias("stage"))
-    enough = F.greatest(limits.widespread_share * F.count("*"), F.lit(2))
-    troubled = (F.when(F.count_if(F.col("stage") == index) >= enough, index) for index in range(len(STAGES)))
+    deployed = intervals.groupBy("service").agg(F.count_distinct("instance_id").alias("deployed"))
+    enough = F.greatest(limits.widespread_share * F.col("scraped"), F.least("deployed", F.lit(2)))
+    troubled = (F.when(F.col(stage) >= enough, index) for index, stage in enumerate(STAGES))
+    suspects = (F.count_if(F.col("stage") == index).alias(stage) for index, stage in enumerate(STAGES))
     return (
         instances.groupBy("minute", "service")
-        .agg(F.greatest(*troubled).alias("culprit"))
+        .agg(F.count("*").alias("scraped"), *suspects)
+        .join(deployed, "service")
         .groupBy("minute")
-        .agg(F.max("culprit").alias("culprit"))
+        .agg(F.max(F.greatest(*troubled)).alias("culprit"))
     )
 
 

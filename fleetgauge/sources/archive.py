@@ -37,8 +37,12 @@ def table_path(archive: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, archive: str, name: str) -> DataFrame:
-    """One table of the archive. Its schema is known, so no file is opened before the query runs."""
-    path = table_path(archive, name)
+    """One table of the archive."""
+    return read_log(spark, table_path(archive, name), name)
+
+
+def read_log(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Parquet files anywhere, by the schema of the archive's table ``name``."""
     rows = prepare(spark).read.schema(SCHEMAS[name]).parquet(path)
     cores = spark.sparkContext.defaultParallelism
     if name in _RAW_TEXT_LOGS and Folder(spark, path).total_bytes() < cores * _SPLIT_BYTES:

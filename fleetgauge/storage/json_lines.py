@@ -11,6 +11,11 @@ from fleetgauge.schema import WIRE_FIELDS
 _FORMAT = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
 
+def as_json() -> Column:
+    """A whole row as the line that ``write_json_lines`` would write."""
+    return F.to_json(F.struct("*"), _FORMAT)
+
+
 def write_json_lines(rows: DataFrame, folder: str, append: bool = False) -> None:
     """Write one object per row, leaving out null members. Unless appending, ``folder`` must be new."""
     rows.write.options(**_FORMAT).json(folder, mode="append" if append else "errorifexists", ignoreNullFields=True)

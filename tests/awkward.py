@@ -35,12 +35,16 @@ _ARROW_TYPES = {
 }
 
 
+def as_arrow(name: str, rows: list[tuple]) -> pa.Table:
+    """Rows by the schema of an archive table."""
+    types = {column: _ARROW_TYPES[kind] for column, kind in map(str.split, SCHEMAS[name].split(","))}
+    return pa.Table.from_pylist([dict(zip(types, row, strict=True)) for row in rows], pa.schema(types))
+
+
 def write_archive(folder: Path, tables: dict[str, list[tuple]]) -> str:
     """Write rows as an archive. Tables that are not given are empty."""
-    for name, columns in SCHEMAS.items():
-        types = {column: _ARROW_TYPES[kind] for column, kind in map(str.split, columns.split(","))}
-        rows = [dict(zip(types, row)) for row in tables.get(name, [])]
-        pq.write_table(pa.Table.from_pylist(rows, pa.schema(types)), table_path(folder, name))
+    for name in SCHEMAS:
+        pq.write_table(as_arrow(name, tables.get(name, [])), table_path(folder, name))
     return str(folder)
 
 
@@ -155,7 +159,8 @@ class Awkward(random.Random):
         for number in range(600):
             message, leased_at = self.choice([1, self.randrange(320), self.randrange(320)]), self._moment()
             lease = timedelta(seconds=self.choice([30, 30, 30, 28, 0, -10, 7200]))
-            rows.append((f"d{number}", f"m{message}", self.choice(["c1", "c1", "C1", "c2"]), leased_at, leased_at + lease))
+            consumer = self.choice(["c1", "c1", "C1", "c2"])
+            rows.append((f"d{number}", f"m{message}", consumer, leased_at, leased_at + lease))
         return rows
 
     def _ack(self, number: int, deliveries: list[tuple]) -> tuple:
@@ -179,7 +184,8 @@ class Awkward(random.Random):
 
     def _request(self, number: int) -> tuple:
         start, end = sorted([self._moment(), self._moment()], reverse=self.random() < 0.1)
-        bounds = (self.choice([self._time_text(bound)] * 4 + ["", None]) for bound in (start, self.choice([end, start])))
+        end = self.choice([end, start])
+        bounds = (self.choice([self._time_text(bound)] * 4 + ["", None]) for bound in (start, end))
         route = self.choice(["telemetry"] * 8 + ["list", "health"])
         gateway = "probed" if route == "health" else self.choice(["g1", "g2"])
         return number, self._moment(), gateway, route, self.choice([*CARDS, None, "GPU-unknown"]), *bounds
