@@ -70,7 +70,9 @@ def send_exports(
     read_at: datetime | None = None,
 ) -> None:
     """Turn new CSV exports into JSON messages."""
-    print(json.dumps(streamer.send_exports(spark, folder, output, bad_limit, read_by(reader_host, read_at)).counts()))
+    with Scratch(spark) as scratch:
+        messages = streamer.send_exports(spark, folder, output, scratch, bad_limit, read_by(reader_host, read_at))
+        print(json.dumps(messages.counts()))
 
 
 @command
@@ -196,6 +198,12 @@ def compact(
     _print_rows(compaction.compact(spark, store, before, target_bytes).orderBy("day"))
 
 
+@command
+def show(spark: SparkSession, table: str) -> None:
+    """Print the rows of a table that a job keeps, such as a quarantine."""
+    _print_rows(Table(spark, table).read())
+
+
 @command
 def retired(spark: SparkSession, table: str) -> None:
     """Print the folders that a table or store no longer uses. Remove them only while no job is using it."""
@@ -275,11 +283,14 @@ def predict(spark: SparkSession, kind: ModelKind, *, store: str, model: str, out
 
 
 @command
-def report(spark: SparkSession, name: str, archive: str, *, output: str | None = None) -> None:
+def report(
+    spark: SparkSession, name: str, archive: str, *, now: datetime | None = None, output: str | None = None
+) -> None:
     """Run a ready-made report over an archive, and print it or write it as Parquet."""
     if name not in REPORTS:
         raise ValueError(f"no report {name!r}; choose from {', '.join(REPORTS)}")
-    result = REPORTS[name](spark, archive)
+    is_about_instant = "now" in inspect.signature(REPORTS[name]).parameters
+    result = REPORTS[name](spark, archive, **({"now": now or datetime.now(UTC)} if is_about_instant else {}))
     if output:
         result.write.parquet(output)
     else:

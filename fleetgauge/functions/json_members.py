@@ -25,9 +25,13 @@ def parse_object(body: Column, fields: str) -> Column:
     return F.from_json(body, f"{fields}, {CORRUPT} string", _STANDARD_JSON | {"columnNameOfCorruptRecord": CORRUPT})
 
 
-def object_members(body: Column | str) -> Column:
-    """A map from member name to variant, or null unless ``body`` is a standard JSON object."""
-    return F.from_json(body, "map<string,variant>", _STANDARD_JSON)
+def object_members(body: Column) -> Column:
+    """A map from member name to variant, or null unless ``body`` is one standard JSON object.
+
+    Spark's parser ignores whatever follows the first JSON value. Inside an array it has to read on.
+    """
+    objects = F.from_json(F.concat(F.lit("["), body, F.lit("]")), "array<map<string,variant>>", _STANDARD_JSON)
+    return F.get(F.flatten(F.filter(F.array(objects), lambda found: F.array_size(found) == 1)), 0)
 
 
 def text_members(body: Column, names: Sequence[str]) -> Column:
@@ -49,7 +53,11 @@ def text_members(body: Column, names: Sequence[str]) -> Column:
     return parse_object(plain, ", ".join(f"{name} string" for name in names))
 
 
-def as_count(member: Column) -> Column:
-    """The value of a variant that is a non-negative JSON integer of at most 15 digits, else null."""
-    number = F.when(F.schema_of_variant(member) == "BIGINT", member.try_cast("bigint"))
-    return F.when(number.between(0, 10**15 - 1), number)
+def count_members(body: Column) -> Column:
+    """``object_members`` as numbers, with null for all but non-negative JSON integers of at most 15 digits."""
+
+    def integer(_: Column, member: Column) -> Column:
+        return F.when(F.schema_of_variant(member) == "BIGINT", member.try_cast("bigint"))
+
+    integers = F.transform_values(object_members(body), integer)
+    return F.transform_values(integers, lambda _, number: F.when(number.between(0, 10**15 - 1), number))

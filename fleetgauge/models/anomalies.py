@@ -16,7 +16,7 @@ from fleetgauge.session import checkpointed
 
 # Per metric, the drift between cards that is too small to matter, in its own unit. Memory says more
 # about the job than about the card, so it takes a wide margin.
-TOLERANCES = {CORE_TEMP: 1.0, POWER_DRAW: 5.0, CORE_CLOCK: 25.0, MEM_UTIL: 15.0, MEM_USED: 16_384.0}
+TOLERANCES = {CORE_TEMP: 1.0, POWER_DRAW: 5.0, CORE_CLOCK: 25.0, MEM_UTIL: 35.0, MEM_USED: 32_768.0}
 BAND_WIDTH = 10
 LEAST_PEERS = 3
 

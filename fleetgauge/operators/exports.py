@@ -15,6 +15,7 @@ from fleetgauge.functions.times import SECOND, floor_to, format_rfc3339
 from fleetgauge.operators import ordered
 from fleetgauge.operators.rows import join_skewed, with_computed, with_winner
 from fleetgauge.schema import EXPORT_HEADERS, MESSAGE_FIELDS, REQUIRED_FIELDS, STORE_KEY
+from fleetgauge.session import checkpointed
 
 RECORD_KEY = ("file_id", "record_no")
 READ_ORDER = ("read_at", *RECORD_KEY)
@@ -121,7 +122,7 @@ def record_runs(parsed: DataFrame, limit: int = BAD_RECORD_LIMIT) -> DataFrame:
         measures={
             "records": (F.sum, F.lit(1)),
             "malformed": (F.sum, (~F.col("well_formed")).cast("int")),
-            "leading": (ordered.smallest(limit), F.when(F.col("bad"), F.array("record_no"))),
+            "leading": ordered.leading(limit, F.when(F.col("bad"), F.col("record_no"))),
         },
         slice_by=F.floor(F.col("record_no") / RECORDS_PER_SLICE),
     )
@@ -211,7 +212,7 @@ def stamp_losses(parsed: DataFrame) -> DataFrame:
     )
     fates = ("kept", "lost_other_gpu", "lost_other_reading", "lost_repeat")
     return (
-        with_winner(readings, STORE_KEY, READ_ORDER)
+        with_winner(checkpointed(readings), STORE_KEY, READ_ORDER)
         .withColumn("fate", fate)
         .groupBy("file_id")
         .agg(F.count("*").alias("records"), *(F.count_if(F.col("fate") == name).alias(name) for name in fates))

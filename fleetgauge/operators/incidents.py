@@ -11,7 +11,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetgauge.functions.times import MINUTE, floor_to, micros, micros_between
+from fleetgauge.functions.times import MINUTE, floor_to, micros, micros_between, seconds_between
 from fleetgauge.operators.scrapes import page_pairs
 from fleetgauge.session import checkpointed
 
@@ -147,12 +147,13 @@ def diagnose(scrapes: DataFrame, limits: Thresholds = Thresholds()) -> DataFrame
         F.collect_set(F.concat_ws(":", "service", "symptom")).alias("symptoms"),
         *damage,
     )
+    stays_open = seconds_between("started_at", "ended_at") + limits.quiet.total_seconds()
     return (
         minutes.groupBy(
             "stage",
             F.when(F.col("only_instance").isNull(), "fleet").otherwise("instance").alias("scope"),
             F.col("only_instance").alias("instance_id"),
-            F.session_window("minute", f"{micros(limits.quiet)} microseconds"),
+            F.session_window("started_at", F.make_interval(secs=stays_open.cast("decimal(18,6)"))),
         )
         .agg(
             F.min("started_at").alias("started_at"),

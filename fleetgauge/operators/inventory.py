@@ -37,7 +37,7 @@ def silent_gpus(readings: DataFrame, now: datetime, window: timedelta = DEFAULT_
 
 def placement_history(readings: DataFrame) -> DataFrame:
     """Each card's stays in a host and slot, numbered in time order. A stay is valid until the next begins."""
-    placements = readings.where(_has_host()).select("uuid", "ts", *SLOT)
+    placements = readings.where(_has_host()).select("uuid", "ts", *SLOT).distinct()
     runs = ordered.runs(
         keep_first(placements, ["uuid", "ts"], SLOT).withColumn("slot", F.struct(*SLOT)),
         key=["uuid"],
@@ -45,7 +45,7 @@ def placement_history(readings: DataFrame) -> DataFrame:
         continues=lambda before, after: before["slot"] == after["slot"],
         measures={"instants": (F.sum, F.lit(1))},
     )
-    stays = runs.select(
+    stays = checkpointed(runs).select(
         "uuid", "first.slot.*", F.col("first.ts").alias("valid_from"), F.col("last.ts").alias("last_seen"), "instants"
     )
     numbered = ordered.scan(

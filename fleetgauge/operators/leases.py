@@ -41,13 +41,10 @@ def acked_in_time() -> Column:
 
 
 def ack_elements(acks: DataFrame) -> DataFrame:
-    """One row per delivery id in the ack requests that name a consumer."""
+    """One row per delivery id in the ack requests, with its ``position`` from 1."""
     listed = F.posexplode("delivery_ids").alias("position", "delivery_id")
-    return (
-        acks.where(F.col("consumer_id") != "")
-        .select("ack_id", "acked_at", "consumer_id", listed)
-        .withColumn("position", F.col("position").cast("bigint") + 1)
-    )
+    elements = acks.select("ack_id", "acked_at", "consumer_id", listed)
+    return elements.withColumn("position", F.col("position").cast("bigint") + 1)
 
 
 def _with_first_ack(deliveries: DataFrame, acks: DataFrame, rules: QueueRules, name: str, ack: Column) -> DataFrame:
@@ -78,8 +75,9 @@ def ack_outcomes(deliveries: DataFrame, acks: DataFrame, rules: QueueRules = Que
     """Whether the queue accepts each listed delivery id, and why not.
 
     The first valid ack ends a delivery, so later ones find it unknown. An ack from another consumer
-    is refused without using the delivery up.
+    is refused without using the delivery up. A request that names no consumer is not looked at.
     """
+    acks = acks.where(F.col("consumer_id") != "")
     element = F.struct(*ACK_ORDER)
     leases = _with_first_ack(deliveries.drop("message_id"), acks, rules, "first_ack", element)
     in_flight = acked_in_time() & (F.col("first_ack").isNull() | (element <= F.col("first_ack")))

@@ -14,6 +14,7 @@ from fleetgauge.operators.convert import convert
 from fleetgauge.operators.leases import QueueRules
 from fleetgauge.operators.rows import join_skewed
 from fleetgauge.schema import STORE_KEY
+from fleetgauge.session import checkpointed
 
 
 @dataclass(frozen=True)
@@ -121,9 +122,10 @@ def lease_audit(logs: QueueLogs) -> DataFrame:
     """One row per delivery and guarantee of the queue that it breaks."""
     # A publish is sorted in ahead of all its message's leases, so that the same pass hands its time to each.
     publishes = logs.publishes().distinct().withColumn("leased_at", instant(BEGINNING_OF_TIME))
+    settled = logs.settled().drop("consumer_id", "lease_expires")
     is_lease = F.col("delivery_id").isNotNull()
     history = ordered.scan(
-        logs.settled().unionByName(publishes, allowMissingColumns=True),
+        checkpointed(settled.unionByName(publishes, allowMissingColumns=True)),
         ["message_id"],
         leases.ATTEMPT_ORDER,
         attempt=ordered.total(is_lease.cast("bigint")),

@@ -16,6 +16,7 @@ from fleetgauge.functions.text import or_empty
 from fleetgauge.functions.times import instant, parse_instant, parse_rfc3339, shifted
 from fleetgauge.operators import ordered
 from fleetgauge.operators.rows import join_skewed, with_computed
+from fleetgauge.session import concurrently
 
 GPU_COLUMNS = ("id", "hostname", "gpu_id", "model_name")
 GPU_ORDER = ("hostname", "gpu_id", "id", "model_name")
@@ -178,17 +179,21 @@ def _locate(requests: DataFrame, entries: DataFrame) -> tuple[DataFrame, DataFra
     windows = resolve_requests(requests).where(F.col("error").isNull())
     wanted = windows.groupBy("uuid").agg(F.min("window_start").alias("since"), F.max("window_end").alias("until"))
     candidates = join_skewed(entries, wanted, ["uuid"]).where("timestamp BETWEEN since AND until")
-    order = [name for name in ENTRY_ORDER if name in entries.columns]
-    numbered = ordered.scan(candidates.select(*entries.columns), ["uuid"], order, number=ordered.row_number())
 
     # The bounds are sorted in among a card's instants: starts before an equal instant, and ends after it.
     instants = candidates.groupBy("uuid", "timestamp").count().withColumn("side", F.lit(0))
     sides = F.stack(F.lit(2), "window_start", F.lit(-1), "window_end", F.lit(1))
     bounds = windows.select("request_id", "uuid", F.lit(0).alias("count"), sides.alias("timestamp", "side"))
     timeline = instants.unionByName(bounds, allowMissingColumns=True)
+
+    order = [name for name in ENTRY_ORDER if name in entries.columns]
+    numbered, counted = concurrently(
+        entries.sparkSession,
+        lambda: ordered.scan(candidates.select(*entries.columns), ["uuid"], order, number=ordered.row_number()),
+        lambda: ordered.scan(timeline, ["uuid"], ["timestamp", "side"], passed=ordered.total(F.col("count"))),
+    )
     ranges = (
-        ordered.scan(timeline, ["uuid"], ["timestamp", "side"], passed=ordered.total(F.col("count")))
-        .where(F.col("side") != 0)
+        counted.where(F.col("side") != 0)
         .groupBy("request_id", "uuid")
         .agg(F.min("passed").alias("skipped"), (F.max("passed") - F.min("passed")).alias("matched"))
     )

@@ -2,30 +2,28 @@
 
 ``Window.partitionBy(key)`` sends all rows of a key to one task. The operators here cut each key's rows
 into consecutive slices, run the window per slice, and pass only a summary of each slice along the key.
-What one task sees is then bounded by a slice, or by the number of slices, and the results are the same.
+The results are the same, and no task gets much more than its share, even if a hot key's rows all have
+the same instant.
 """
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Observation, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from fleetgauge.functions.times import floor_to
 from fleetgauge.session import checkpointed
 
-SLICE_SETTING = "spark.fleetgauge.sliceSeconds"
-DEFAULT_SLICE_SECONDS = 300
+TIME_SLICE = timedelta(minutes=10)
+# A slice of up to this many rows is never worth splitting.
+SMALL_SLICE_ROWS = 5_000
 
 Aggregate = Callable[[Column | str], Column]
 Analytic = Callable[[str, WindowSpec], Column]
-
-
-def time_slice(rows: DataFrame, ts: str) -> Column:
-    """The slice of a timestamp column. Lower ``SLICE_SETTING`` if the busiest key's slices spill."""
-    seconds = float(rows.sparkSession.conf.get(SLICE_SETTING, str(DEFAULT_SLICE_SECONDS)))
-    return floor_to(ts, timedelta(seconds=seconds))
+# How to combine the values of a run, or partial results of that, and the value that each row gives.
+Measure = tuple[Aggregate, Column]
 
 
 @dataclass(frozen=True)
@@ -90,41 +88,72 @@ def has_next() -> Running:
     return Running(F.lit(True), lambda name, _: F.max(name), _lead, _lead, looks_ahead=True)
 
 
+def overload(rows: DataFrame, size: str) -> Column:
+    """An aggregate over the sizes of slices: how many times a task's fair share the largest one is."""
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return F.coalesce(F.max(size) / F.greatest(F.sum(size) / tasks, F.lit(SMALL_SLICE_ROWS)), F.lit(0.0))
+
+
+def _range_slices(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Add ``_slice`` for ranges of equal size. They come from a sample, so they differ between evaluations."""
+    tie_break = F.xxhash64(*(name for name, kind in rows.dtypes if "map<" not in kind))
+    return rows.repartitionByRange(*order, tie_break).withColumn("_slice", F.spark_partition_id())
+
+
 def scan(rows: DataFrame, key: Sequence[str], order: Sequence[str], **columns: Running) -> DataFrame:
     """Add running columns per ``key``. ``order`` is ascending and starts with a timestamp column.
 
     Each slice is given a stand-in row that carries what the other slices contribute. It sorts before
-    the slice's own rows (and after them, for ``following``) and is dropped at the end.
+    the slice's own rows (and after them, to look ahead) and is dropped at the end.
+
+    Slices of time cost no shuffle of their own, so they are tried first. If summarising them shows one
+    to be larger than a task's share, ranges are used instead. ``rows`` are read more than once.
     """
-    sliced = rows.withColumns(
-        {"_slice": time_slice(rows, order[0]), "_side": F.lit(0)}
-        | {name: running.value for name, running in columns.items()}
+    valued = rows.withColumns({"_side": F.lit(0)} | {name: running.value for name, running in columns.items()})
+    sliced = valued.withColumn("_slice", floor_to(order[0], TIME_SLICE))
+    stand_ins, is_balanced = _stand_ins(sliced, key, order, columns)
+    if not is_balanced:
+        sliced = checkpointed(_range_slices(valued, [*key, *order]))
+        stand_ins, _ = _stand_ins(sliced, key, order, columns)
+
+    in_slice = Window.partitionBy(*key, "_slice").orderBy("_side", *order)
+    return (
+        sliced.unionByName(stand_ins, allowMissingColumns=True)
+        .withColumns({name: running.within_slice(name, in_slice) for name, running in columns.items()})
+        .where(F.col("_side") == 0)
+        .drop("_slice", "_side")
     )
+
+
+def _stand_ins(
+    sliced: DataFrame, key: Sequence[str], order: Sequence[str], columns: dict[str, Running]
+) -> tuple[DataFrame, bool]:
+    """The stand-in rows of all slices, and whether every slice is small enough for one task."""
     rank = F.col(order[0]) if len(order) == 1 else F.struct(*order)
     summaries = sliced.groupBy(*key, "_slice").agg(
-        *(running.of_slice(name, rank).alias(name) for name, running in columns.items())
+        F.count("*").alias("_rows"), *(running.of_slice(name, rank).alias(name) for name, running in columns.items())
     )
-
     along_key = Window.partitionBy(*key).orderBy("_slice")
+    carried = {name: running.across_slices(name, along_key) for name, running in columns.items()}
     sides = [-1, 1] if any(running.looks_ahead for running in columns.values()) else [-1]
-    stand_ins = (
-        summaries.withColumns({name: running.across_slices(name, along_key) for name, running in columns.items()})
+
+    sizes = Observation()
+    stand_ins = checkpointed(
+        summaries.withColumns(carried)
+        .observe(sizes, overload(sliced, "_rows").alias("overload"))
         .where(F.array_contains(F.array(*(F.col(name).isNotNull() for name in columns)), True))
-        .withColumn("_side", F.explode(F.lit(sides)))
+        .select(*key, "_slice", *columns, F.explode(F.lit(sides)).alias("_side"))
     )
+    return stand_ins, sizes.get["overload"] <= 1
 
-    in_slice = Window.partitionBy(*key, "_slice").orderBy("_side", *order)
-    return (
-        sliced.unionByName(stand_ins, allowMissingColumns=True)
-        .withColumns({name: running.within_slice(name, in_slice) for name, running in columns.items()})
-        .where(F.col("_side") == 0)
-        .drop("_slice", "_side")
-    )
 
+def leading(count: int, value: Column) -> Measure:
+    """A measure for ``runs``: an array of ``value`` for the first ``count`` rows. It must ascend with them."""
 
-def smallest(count: int) -> Aggregate:
-    """An aggregate for ``runs`` that merges arrays into their ``count`` smallest elements."""
-    return lambda arrays: F.slice(F.sort_array(F.flatten(F.collect_list(arrays))), 1, count)
+    def smallest(arrays: Column | str) -> Column:
+        return F.slice(F.sort_array(F.flatten(F.collect_list(arrays))), 1, count)
+
+    return smallest, F.when((F.col("_row") < F.col("_run") + count) & value.isNotNull(), F.array(value))
 
 
 def runs(
@@ -132,44 +161,50 @@ def runs(
     key: Sequence[str],
     edge: Sequence[str],
     continues: Callable[[Column, Column], Column],
-    measures: dict[str, tuple[Aggregate, Column]],
+    measures: dict[str, Measure],
     slice_by: Column | None = None,
 ) -> DataFrame:
     """One row per maximal run of consecutive rows of a key.
 
     Rows are ordered by the ``edge`` columns, and ``continues(before, after)`` sees those columns of two
-    neighbours as structs. The result has the key, the structs ``first`` and ``last``, and one column per
-    measure. A measure's aggregate is also applied to its own partial results, as suits sum, min and max.
-    ``slice_by`` is needed only if the first edge column is no timestamp.
+    neighbours as structs. The result has the key, the structs ``first`` and ``last``, and the measures.
+    ``slice_by`` saves a shuffle where an expression is known to cut each key into short slices.
     """
 
-    def merge(pieces: DataFrame, group: list[str], may_join: Callable[[WindowSpec], Column]) -> DataFrame:
+    def merge(
+        pieces: DataFrame, group: list[str], may_join: Callable[[WindowSpec], Column], values: dict[str, Column]
+    ) -> DataFrame:
         window = Window.partitionBy(*group).orderBy(*(f"first.{name}" for name in edge))
         joins = may_join(window) & continues(_lag("last", window), F.col("first"))
+        last_start = F.max(F.when(F.col("_joins"), None).otherwise(F.col("_row")))
         return (
-            pieces.withColumn("_starts", F.when(joins, 0).otherwise(1))
-            .withColumn("_run", _up_to(F.sum, Window.currentRow)("_starts", window))
-            .withColumn("_ends", _lead("first", window).isNull())
+            pieces.withColumns(
+                {"_row": F.row_number().over(window), "_joins": joins, "_ends": _lead("_slice", window).isNull()}
+            )
+            .withColumn("_run", last_start.over(window.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
             .groupBy(*group, "_run")
             .agg(
                 F.min("first").alias("first"),
                 F.max("last").alias("last"),
                 F.max("_ends").alias("_ends"),
-                *(aggregate(name).alias(name) for name, (aggregate, _) in measures.items()),
+                *(aggregate(values[name]).alias(name) for name, (aggregate, _) in measures.items()),
             )
         )
 
-    singles = rows.select(
-        *key,
-        (time_slice(rows, edge[0]) if slice_by is None else slice_by).alias("_slice"),
-        F.struct(*edge).alias("first"),
-        F.struct(*edge).alias("last"),
-        *(value.alias(name) for name, (_, value) in measures.items()),
+    sliced = _range_slices(rows, [*key, *edge]) if slice_by is None else rows.withColumn("_slice", slice_by)
+    pieces = merge(
+        sliced.withColumns({"first": F.struct(*edge), "last": F.struct(*edge)}),
+        group=[*key, "_slice"],
+        may_join=lambda _: F.lit(True),
+        values={name: value for name, (_, value) in measures.items()},
     )
-    pieces = merge(singles, [*key, "_slice"], lambda _: F.lit(True))
     # Only the first and last run of a slice can go on in another. The inner ones stay spread out.
-    pieces = pieces.withColumn("_inner", F.when((F.col("_run") > 1) & ~F.col("_ends"), F.col("_slice")))
-    whole = merge(pieces, [*key, "_inner"], lambda window: _lag("_slice", window) != F.col("_slice"))
+    whole = merge(
+        pieces.withColumn("_inner", F.when((F.col("_run") > 1) & ~F.col("_ends"), F.col("_slice"))),
+        group=[*key, "_inner"],
+        may_join=lambda window: _lag("_slice", window) != F.col("_slice"),
+        values={name: F.col(name) for name in measures},
+    )
     return whole.select(*key, "first", "last", *measures)
 
 

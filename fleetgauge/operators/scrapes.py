@@ -5,11 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetgauge.functions.json_members import as_count, object_members
+from fleetgauge.functions.json_members import count_members
 from fleetgauge.functions.numbers import counter_step
 from fleetgauge.functions.times import HOUR, floor_to
 from fleetgauge.operators import ordered
 from fleetgauge.operators.rows import with_computed, without_repeated_keys
+from fleetgauge.session import checkpointed
 
 INSTANCE = ("service", "instance_id")
 SERIES = (*INSTANCE, "counter")
@@ -24,7 +25,7 @@ def _is_counter(name: Column) -> Column:
 
 def status_pages(scrapes: DataFrame) -> DataFrame:
     """The scrapes that are JSON objects, with ``page``: each member's whole number, or null if it has none."""
-    members = F.map_entries(F.transform_values(object_members("body"), lambda _, member: as_count(member)))
+    members = F.map_entries(count_members(F.col("body")))
     parsed = with_computed(scrapes, members=members).where(F.col("members").isNotNull())
     return without_repeated_keys(parsed, "members").select(
         *INSTANCE, *SCRAPE_ORDER, F.map_from_entries("members").alias("page")
@@ -34,7 +35,7 @@ def status_pages(scrapes: DataFrame) -> DataFrame:
 def page_pairs(scrapes: DataFrame) -> DataFrame:
     """Each status page but an instance's first, with ``previous_at``, ``previous_page`` and ``restarted``."""
     pairs = ordered.scan(
-        status_pages(scrapes),
+        checkpointed(status_pages(scrapes)),
         INSTANCE,
         SCRAPE_ORDER,
         previous_at=ordered.previous(F.col("scraped_at")),
@@ -47,17 +48,18 @@ def page_pairs(scrapes: DataFrame) -> DataFrame:
     return pairs.where(F.col("previous_at").isNotNull()).withColumn("restarted", F.size(F.map_filter("page", fell)) > 0)
 
 
-def counter_samples(scrapes: DataFrame) -> DataFrame:
-    """One row per scrape and counter, with its ``value``."""
-    members = status_pages(scrapes).select(*INSTANCE, *SCRAPE_ORDER, F.explode("page").alias("counter", "value"))
+def counter_samples(pages: DataFrame) -> DataFrame:
+    """One row per counter on each of the ``status_pages``, with its ``value``."""
+    members = pages.select(*INSTANCE, *SCRAPE_ORDER, F.explode("page").alias("counter", "value"))
     return members.where(_is_counter(F.col("counter")) & F.col("value").isNotNull())
 
 
 def hourly_increases(scrapes: DataFrame) -> DataFrame:
     """How far each counter grew per hour. Growth belongs to the hour in which it was seen."""
     value, before = F.col("value"), F.col("before")
+    samples = counter_samples(checkpointed(status_pages(scrapes)))
     return (
-        ordered.scan(counter_samples(scrapes), SERIES, SCRAPE_ORDER, before=ordered.previous(value))
+        ordered.scan(samples, SERIES, SCRAPE_ORDER, before=ordered.previous(value))
         .groupBy(*SERIES, floor_to("scraped_at", HOUR).alias("hour"))
         .agg(
             F.count("*").alias("samples"),
@@ -87,7 +89,7 @@ def restarts(scrapes: DataFrame) -> DataFrame:
 def loss_alerts(scrapes: DataFrame, watched: Sequence[str] = LOSS_COUNTERS, least_rises: int = 3) -> DataFrame:
     """Every stretch in which a watched counter rose at ``least_rises`` or more scrapes in a row."""
     samples = (
-        counter_samples(scrapes)
+        counter_samples(status_pages(scrapes))
         .where(F.col("counter").isin(*watched))
         .groupBy(*SERIES, "scraped_at")
         .agg(F.max_by("value", "scrape_id").alias("value"))
@@ -98,7 +100,7 @@ def loss_alerts(scrapes: DataFrame, watched: Sequence[str] = LOSS_COUNTERS, leas
         key=SERIES,
         edge=["scraped_at", "value"],
         continues=lambda before, after: after["value"] > before["value"],
-        measures={"samples": (F.sum, F.lit(1)), "earliest": (ordered.smallest(2), F.array("scraped_at"))},
+        measures={"samples": (F.sum, F.lit(1)), "earliest": ordered.leading(2, F.col("scraped_at"))},
     )
     return climbs.where(F.col("samples") > least_rises).select(
         *SERIES,

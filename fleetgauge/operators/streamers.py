@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from fleetgauge.defaults import BAD_RECORD_LIMIT, FRESH_READ, STALL_AFTER
 from fleetgauge.functions.times import epoch_seconds, instant, micros, micros_between, seconds_between
 from fleetgauge.operators import ordered
+from fleetgauge.session import checkpointed
 
 BAD_RECORDS = ("malformed", "invalid")
 ERRORS = (*BAD_RECORDS, "send_failed")
@@ -85,7 +86,7 @@ def stall_signals(
 def stall_episodes(events: DataFrame, stall_after: timedelta = STALL_AFTER) -> DataFrame:
     """Every pause of more than ``stall_after`` between two sends, and what the streamer did in it."""
     kinds = {"reads": ["read"], "send_failures": ["send_failed"], "starts": ["started"], "bad": BAD_RECORDS}
-    instants = (
+    instants = checkpointed(
         events.distinct()
         .groupBy("streamer_id", "logged_at")
         .agg(_latest("sent").alias("sent_at"), *(count_of(*of).alias(name) for name, of in kinds.items()))
@@ -121,7 +122,7 @@ def halts(events: DataFrame, limit: int = BAD_RECORD_LIMIT) -> DataFrame:
         key=["streamer_id"],
         edge=["logged_at", "event_id", "bad"],
         continues=lambda before, after: before["bad"] == after["bad"],
-        measures={"leading": (ordered.smallest(limit), F.when(F.col("bad"), F.array(event)))},
+        measures={"leading": ordered.leading(limit, F.when(F.col("bad"), event))},
     )
     halt = F.array_max("leading")
     return runs.where(F.size("leading") == limit).select(

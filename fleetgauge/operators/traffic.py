@@ -10,6 +10,7 @@ from fleetgauge.functions.times import MINUTE, floor_to, micros_between, seconds
 from fleetgauge.operators import ordered
 from fleetgauge.operators.convert import queued_readings
 from fleetgauge.operators.ledger import QueueLogs, message_facts
+from fleetgauge.session import checkpointed
 
 _EVENTS = ("published", "leased", "acked", "requeued", "dropped")
 
@@ -44,7 +45,7 @@ def peak_publish_rate(messages: DataFrame, span: timedelta = MINUTE, capacity: i
     """
     published = messages.select("message_id", "published_at").distinct()
     steps = F.stack(F.lit(2), "published_at", F.lit(1), shifted("published_at", span), F.lit(-1))
-    instants = (
+    instants = checkpointed(
         published.select(steps.alias("at", "change"))
         .groupBy("at")
         .agg(F.sum("change").alias("change"), F.count_if(F.col("change") > 0).alias("arrivals"))
@@ -64,7 +65,8 @@ def peak_publish_rate(messages: DataFrame, span: timedelta = MINUTE, capacity: i
 
 def arrival_lag(messages: DataFrame) -> DataFrame:
     """Per card, how late its readings reached the queue and how many were overtaken by newer ones."""
-    readings = queued_readings(messages).select("message_id", "uuid", "metric_name", "published_at", "ts").distinct()
+    columns = ("message_id", "uuid", "metric_name", "published_at", "ts")
+    readings = checkpointed(queued_readings(messages).select(*columns).distinct())
     # Readings published together are taken oldest first, so none of them overtakes another.
     history = ordered.scan(
         readings, ["uuid", "metric_name"], ["published_at", "ts"], newest_before=ordered.max_before(F.col("ts"))

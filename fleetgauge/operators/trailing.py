@@ -13,9 +13,13 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetgauge.functions.times import micros
+from fleetgauge.functions.times import floor_to, micros
+from fleetgauge.operators.ordered import overload
 from fleetgauge.operators.rows import with_computed
 
+# How many slices a window may be cut into. More of them spread a busy key further, but cost more per row.
+SLICE_COUNTS = (10, 50, 250, 1000)
+
 Over = Callable[[Column], Column]
 
 
@@ -27,7 +31,6 @@ def with_trailing(
     summarise: Callable[[Column, Over], Column],
     merge: Callable[[Column], Column],
     include_current: bool,
-    slices: int = 12,
 ) -> DataFrame:
     """Add ``trailing``: a summary of ``value`` over the key's rows from ``ts - length`` up to ``ts``.
 
@@ -35,9 +38,7 @@ def with_trailing(
     ``summarise(value, over)`` builds the summary from aggregates that skip nulls, each wrapped in
     ``over``. ``merge`` combines an array of summaries, some of which may be null, into one.
     """
-    width, remainder = divmod(micros(length), slices)
-    if remainder or slices < 2:
-        raise ValueError("the window must divide evenly into two or more slices")
+    width = _slice_width(rows, key, length)
     at = F.unix_micros("ts")
     placed = rows.withColumns({"_value": value, "_offset": F.pmod(at, F.lit(width))})
     placed = placed.withColumn("_slice", at - F.col("_offset"))
@@ -65,3 +66,12 @@ def with_trailing(
     )
     parts = edges.join(middles, [*key, "_slice"])
     return with_computed(parts, trailing=merge(F.array("_tail", "_middle", "_head"))).select(*rows.columns, "trailing")
+
+
+def _slice_width(rows: DataFrame, key: Sequence[str], length: timedelta) -> int:
+    """The widest slice, in microseconds, that should keep the busiest key within a task's share."""
+    coarsest, *_, finest = SLICE_COUNTS
+    if micros(length) <= 0 or micros(length) % finest:
+        raise ValueError("the window must be a positive whole number of milliseconds")
+    (times,) = rows.groupBy(*key, floor_to("ts", length / coarsest)).count().agg(overload(rows, "count")).first()
+    return micros(length) // next((count for count in SLICE_COUNTS if count >= coarsest * times), finest)

@@ -1,9 +1,9 @@
 """Rewriting the many small files that frequent appends leave in the store."""
 
 import math
-from collections import Counter, defaultdict
+from collections import defaultdict
 from collections.abc import Iterable
-from dataclasses import replace
+from dataclasses import dataclass, replace
 from datetime import date
 
 import pyarrow as pa
@@ -30,30 +30,45 @@ def compact(spark: SparkSession, store_location: str, before: date, target_bytes
     """
     table = ReadingStore(spark, store_location).table
     version = table.version()
-    sizes = _file_sizes(table, version.folders)
-    # A day may begin and end inside a range of the rewrite, which gives it one file more than it needs.
-    needed = {day: math.ceil(sum(files) / target_bytes) for day, files in sizes.items()}
-    appends = Counter(map(partition_of, version.folders))
-    days = {
-        day
-        for day, files in sizes.items()
-        if day < before.isoformat() and len(files) > needed[day] + (appends[day] == 1)
-    }
+    layouts = _layouts(table, version.folders)
+    closed = (day for day in layouts if day < before.isoformat())
+    days = {day for day in closed if layouts[day].is_fragmented(target_bytes)}
 
     if days:
         original = table.scan(within(version.folders, days), version.schema)
-        rewritten = table.stage(original, files=sum(needed[day] for day in days))
+        rewritten = table.stage(original, files=sum(layouts[day].files_needed(target_bytes) for day in days))
         _verify(original, rewritten.rows())
-        improved = {day for day, files in _file_sizes(table, rewritten.folders).items() if len(files) < len(sizes[day])}
-        table.swap(within(version.folders, improved), replace(rewritten, folders=within(rewritten.folders, improved)))
-    return _report(table, before, sizes)
+        better = {day for day, new in _layouts(table, rewritten.folders).items() if new.files < layouts[day].files}
+        if better:
+            table.swap(within(version.folders, better), replace(rewritten, folders=within(rewritten.folders, better)))
+    return _report(table, before, layouts)
 
 
-def _file_sizes(table: Table, folders: Iterable[str]) -> dict[str, list[int]]:
-    sizes = defaultdict(list)
+@dataclass
+class _Layout:
+    """How one day is stored."""
+
+    writes: int = 0
+    files: int = 0
+    size: int = 0
+
+    def files_needed(self, target_bytes: int) -> int:
+        return math.ceil(self.size / target_bytes)
+
+    def is_fragmented(self, target_bytes: int) -> bool:
+        # A rewritten day may begin and end inside a range, which gives it one file more than it needs.
+        return self.files > self.files_needed(target_bytes) + (self.writes == 1)
+
+
+def _layouts(table: Table, folders: Iterable[str]) -> dict[str, _Layout]:
+    layouts = defaultdict(_Layout)
     for folder in folders:
-        sizes[partition_of(folder)].extend(table.folder.sizes(folder).values())
-    return sizes
+        layout = layouts[partition_of(folder)]
+        files, size = table.folder.usage(folder)
+        layout.writes += 1
+        layout.files += files
+        layout.size += size
+    return layouts
 
 
 def _verify(original: DataFrame, rewritten: DataFrame) -> None:
@@ -66,12 +81,11 @@ def _verify(original: DataFrame, rewritten: DataFrame) -> None:
         raise CompactionMismatch(f"the rewritten readings of {differing.ts_date} differ from the original")
 
 
-def _report(table: Table, before: date, sizes_before: dict[str, list[int]]) -> DataFrame:
-    sizes_after = _file_sizes(table, table.version().folders)
+def _report(table: Table, before: date, old_layouts: dict[str, _Layout]) -> DataFrame:
     files = pa.Table.from_pylist(
         [
-            {"day": day, "files_before": len(sizes_before[day]), "files_after": len(after)}
-            for day, after in sizes_after.items()
+            {"day": day, "files_before": old_layouts[day].files, "files_after": layout.files}
+            for day, layout in _layouts(table, table.version().folders).items()
         ],
         pa.schema({"day": pa.string(), "files_before": pa.int64(), "files_after": pa.int64()}),
     )

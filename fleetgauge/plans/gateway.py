@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from fleetgauge.defaults import RESPONSE_CAP
 from fleetgauge.operators import lookups
 from fleetgauge.operators.lookups import TimeWindow
-from fleetgauge.session import cached
-from fleetgauge.storage.json_lines import read_json_lines, write_json_lines
+from fleetgauge.session import cached, checkpointed
+from fleetgauge.storage.json_lines import write_json_lines
 from fleetgauge.storage.store import read_readings
 
 
@@ -48,20 +48,20 @@ def get_telemetry(
 
 
 def serve(requests: DataFrame, store_location: str, output: str, cap: int = RESPONSE_CAP) -> DataFrame:
-    """Write one JSON response per telemetry request to the new folder ``output``, and read them back."""
-    spark = requests.sparkSession
-    responses = lookups.responses(requests, read_readings(spark, store_location), cap)
+    """Write one JSON response per telemetry request to the new folder ``output``, and return them."""
+    responses = checkpointed(lookups.responses(requests, read_readings(requests.sparkSession, store_location), cap))
     write_json_lines(responses, output)
-    return read_json_lines(spark, output, responses.schema)
+    return responses
 
 
 def export_recent(
     spark: SparkSession, store_location: str, output: str, now: datetime, cap: int = RESPONSE_CAP
 ) -> DataFrame:
-    """Write every card's default response at ``now`` to the new folder ``output``, and read them back."""
-    envelopes = lookups.fleet_envelopes(read_readings(spark, store_location), TimeWindow.resolve(None, None, now), cap)
+    """Write every card's default response at ``now`` to the new folder ``output``, and return them."""
+    window = TimeWindow.resolve(None, None, now)
+    envelopes = checkpointed(lookups.fleet_envelopes(read_readings(spark, store_location), window, cap))
     write_json_lines(envelopes, output)
-    return read_json_lines(spark, output, envelopes.schema)
+    return envelopes
 
 
 def export_history(spark: SparkSession, store_location: str, output: str, page_size: int = RESPONSE_CAP) -> DataFrame:

@@ -104,17 +104,18 @@ def send_exports(
     spark: SparkSession,
     folder: str,
     output: str,
+    scratch: Scratch,
     bad_limit: int = BAD_RECORD_LIMIT,
     provenance: Provenance = read_by(),
 ) -> Messages:
     """Turn the exports under ``folder`` that no earlier run has taken into JSON messages.
 
     A run appears all at once as ``<output>/run-<number>``, with its JSON lines in ``messages`` and its
-    report in ``files``. A run that finds nothing new writes nothing.
+    report in ``files``. A run that finds nothing new writes nothing. The result can be read for as long
+    as ``scratch`` is kept.
     """
     target = Folder(spark, output)
     runs = [name for name in target.names() if name.startswith("run-")]
-    scratch = Scratch(spark)
     exports = provenance(read_csv_files(spark, folder, scratch))
     if runs:
         taken = spark.read.parquet(*(target / f"{run}/files" for run in runs))

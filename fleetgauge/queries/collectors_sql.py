@@ -1,10 +1,11 @@
 """The results of ``collectors`` in DuckDB's SQL."""
 
-from fleetgauge.queries.shared_sql import KEY, converted, each_field, first_readings, valid_time
+from fleetgauge.queries.shared_sql import KEY, converted, each_field, first_readings, standard_json, valid_time
 
 POLLED = f"""
 lists AS (
-    SELECT *, CASE WHEN http_status = 200 AND json_valid(body) THEN json_extract(body, '$.messages[*]') END AS list
+    SELECT *, CASE WHEN http_status = 200 AND {standard_json("body")}
+        THEN json_extract(body, '$.messages[*]') END AS list
     FROM consume_responses
 ),
 items AS (

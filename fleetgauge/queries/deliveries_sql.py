@@ -11,7 +11,7 @@ def leases(until: str = END_OF_TIME) -> str:
 elements AS (
     SELECT ack_id, acked_at, consumer_id, unnest(delivery_ids) AS delivery_id,
         generate_subscripts(delivery_ids, 1) AS "position"
-    FROM ack_requests WHERE consumer_id <> '' AND acked_at <= {until}
+    FROM ack_requests WHERE acked_at <= {until}
 ),
 reaped AS (
     SELECT *, to_timestamp((epoch_us(lease_expires) + 4999999) // 5000000 * 5) AS reap_at,
@@ -52,6 +52,7 @@ judged AS (
     FROM elements e LEFT JOIN leases l
         ON l.delivery_id = e.delivery_id AND l.leased_at <= e.acked_at AND e.acked_at < l.reap_at
         AND (l.acked_at IS NULL OR (e.acked_at, e.ack_id, e."position") <= (l.acked_at, l.ack_id, l."position"))
+    WHERE e.consumer_id <> ''
 )
 SELECT ack_id, "position", delivery_id, reason IS NULL AS accepted, reason FROM judged"""
 

@@ -1,10 +1,11 @@
 """The results of ``messages`` in DuckDB's SQL."""
 
-from fleetgauge.queries.shared_sql import FIELDS, KEY, QUEUED, each_field
+from fleetgauge.queries.shared_sql import FIELDS, KEY, QUEUED, each_field, standard_json
 
 REQUESTS = f"""
 objects AS (
-    SELECT *, CASE WHEN json_valid(body) THEN CASE WHEN json_type(body) = 'OBJECT' THEN body::JSON END END AS doc
+    SELECT *, CASE WHEN {standard_json("body")}
+        THEN CASE WHEN json_type(body) = 'OBJECT' THEN body::JSON END END AS doc
     FROM publish_requests
 ),
 members AS (

@@ -1,14 +1,14 @@
 """The results of ``services`` in DuckDB's SQL."""
 
-from fleetgauge.queries.shared_sql import NOW
+from fleetgauge.queries.shared_sql import NOW, standard_json
 
 _LOG = "log AS (SELECT DISTINCT * FROM streamer_events)"
 _IS_ERROR = "kind IN ('malformed', 'invalid', 'send_failed')"
 _SERIES = "service, instance_id, counter"
 
-_SAMPLES = r"""
+_SAMPLES = rf"""
 scrapes AS (
-    SELECT * FROM counter_scrapes WHERE CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' END
+    SELECT * FROM counter_scrapes WHERE CASE WHEN {standard_json("body")} THEN json_type(body) = 'OBJECT' END
 ),
 numbers AS (
     SELECT * EXCLUDE (body, raw), raw::BIGINT AS value
@@ -16,7 +16,7 @@ numbers AS (
         SELECT *, (body -> ('/' || counter))::VARCHAR AS raw
         FROM (SELECT *, unnest(json_keys(body)) AS counter FROM scrapes)
     )
-    WHERE regexp_full_match(raw, '\d{1,15}')
+    WHERE regexp_full_match(raw, '\d{{1,15}}')
 ),
 samples AS (SELECT * FROM numbers WHERE starts_with(counter, 'total_') OR ends_with(counter, '_total'))"""
 

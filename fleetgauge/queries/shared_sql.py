@@ -26,6 +26,12 @@ def valid_number(text: str) -> str:
         THEN {number} END"""
 
 
+def standard_json(text: str) -> str:
+    """Whether a text is JSON without the trailing commas, NaN and infinities that DuckDB lets pass."""
+    without_strings = rf"""regexp_replace({text}, '"([^"\\]|\\.)*"', '""', 'g')"""
+    return rf"(json_valid({text}) AND NOT regexp_matches({without_strings}, '(?i),\s*[\]}}]|nan|inf'))"
+
+
 def converted(messages: str) -> str:
     """The CTEs ``converted``, with each message's ``reason``, and ``readings``, with those that have none."""
     optional = ", ".join(

@@ -7,7 +7,6 @@ from fleetgauge.operators.leases import QueueRules
 from fleetgauge.operators.ledger import QueueLogs
 from fleetgauge.schema import MESSAGE_FIELDS, READING_SCHEMA
 from fleetgauge.session import prepare
-from fleetgauge.storage.folders import Folder
 
 SCHEMAS = {
     "gpu_metrics": ", ".join(f"{column.name} {column.dataType.simpleString()}" for column in READING_SCHEMA),
@@ -45,11 +44,15 @@ def read_log(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Parquet files anywhere, by the schema of the archive's table ``name``."""
     rows = prepare(spark).read.schema(SCHEMAS[name]).parquet(path)
     cores = spark.sparkContext.defaultParallelism
-    if name in _RAW_TEXT_LOGS and Folder(spark, path).total_bytes() < cores * _SPLIT_BYTES:
+    if name in _RAW_TEXT_LOGS and _file_bytes(rows) < cores * _SPLIT_BYTES:
         return rows.repartition(cores, *rows.columns[:2])
     return rows
 
 
+def _file_bytes(rows: DataFrame) -> int:
+    return int(rows._jdf.queryExecution().analyzed().stats().sizeInBytes())
+
+
 def read_exports(spark: SparkSession, archive: str) -> Exports:
     """The CSV exports that the archive keeps, already cut into records."""
     return Exports(read_table(spark, archive, "export_files"), read_table(spark, archive, "export_records"))

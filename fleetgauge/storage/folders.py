@@ -28,19 +28,16 @@ class Folder:
         """Whether the folder, or an entry of it, exists."""
         return self.file_system.exists(self.at(name))
 
-    def total_bytes(self) -> int:
-        """The size of everything under the path."""
-        return self.file_system.getContentSummary(self.at("")).getLength()
-
-    def sizes(self, subfolder: str = "") -> dict[str, int]:
-        """The size of each entry, leaving out those that Spark treats as hidden."""
-        entries = self.file_system.listStatus(self.at(subfolder)) if self.exists(subfolder) else ()
-        named = ((entry.getPath().getName(), entry) for entry in entries)
-        return {name: entry.getLen() for name, entry in named if not name.startswith(("_", "."))}
+    def usage(self, subfolder: str) -> tuple[int, int]:
+        """The number of files under a subfolder, and their bytes."""
+        summary = self.file_system.getContentSummary(self.at(subfolder))
+        return summary.getFileCount(), summary.getLength()
 
     def names(self, subfolder: str = "") -> list[str]:
-        """The visible entries in sorted order; none if the folder does not exist."""
-        return sorted(self.sizes(subfolder))
+        """The entries in sorted order, leaving out those that Spark treats as hidden."""
+        entries = self.file_system.listStatus(self.at(subfolder)) if self.exists(subfolder) else ()
+        names = (entry.getPath().getName() for entry in entries)
+        return sorted(name for name in names if not name.startswith(("_", ".")))
 
     def last_number(self) -> int:
         """The greatest of the entries that ``numbered`` has named, or 0 if there is none."""

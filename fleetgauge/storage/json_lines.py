@@ -2,7 +2,6 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from fleetgauge.functions.text import or_empty
 from fleetgauge.schema import WIRE_FIELDS
@@ -21,11 +20,6 @@ def write_json_lines(rows: DataFrame, folder: str, append: bool = False) -> None
     rows.write.options(**_FORMAT).json(folder, mode="append" if append else "errorifexists", ignoreNullFields=True)
 
 
-def read_json_lines(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
-    """Read back what ``write_json_lines`` wrote."""
-    return spark.read.options(**_FORMAT).json(folder, schema, mode="FAILFAST")
-
-
 def wire_payload() -> Column:
     """A message as wire-format JSON: ten strings, of which ``labels_raw`` is left out when empty."""
     members = {name: or_empty(name) for name in WIRE_FIELDS} | {"labels_raw": F.nullif("labels_raw", F.lit(""))}

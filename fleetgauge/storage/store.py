@@ -30,6 +30,10 @@ class ReadingStore:
             self.table.create(_with_day(self.table.scan((), READING_SCHEMA) if copy_of is None else copy_of))
         return self
 
+    def append(self, readings: DataFrame) -> None:
+        """Add readings whose keys are known to be unique and new, such as the next part of another store."""
+        self.table.append(_with_day(readings))
+
     def load(self, readings: DataFrame) -> Written:
         """Add readings from outside, after checking them. Raises ``InvalidReadings`` and adds none if bad."""
         has_null = F.array_contains(F.array(*(F.col(name).isNull() for name in READING_COLUMNS)), True)

@@ -14,6 +14,7 @@ Published files are never deleted here. ``retired_folders`` tells a retention jo
 
 import json
 from collections.abc import Callable, Collection, Iterable, Sequence
+from contextlib import nullcontext
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
@@ -142,6 +143,10 @@ class Table:
         """Start the table with ``rows`` unless it exists. Tells whether it did."""
         return not self.exists() and self._publish(Version(), self.stage(rows))
 
+    def append(self, rows: DataFrame) -> None:
+        """Add ``rows`` without looking at those that the table has."""
+        self.swap((), self.stage(rows))
+
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the table's whole content."""
         self.rewrite(everything, rows.schema, lambda _: rows)
@@ -165,11 +170,17 @@ class Table:
             return Written(self, base.schema, count=base.batches[batch.stream]["rows"])
 
         absent = self._without_taken(rows, key, base.folders)
-        written = self.stage((keep_first(absent, key, order) if order else absent).drop(*leave_out))
+        if order:
+            absent = keep_first(absent, key, order).drop(*leave_out)
+        # Sorting samples its input first, which would run the join and the ranking twice.
+        with cached(absent) if self._sort_by and absent is not rows else nullcontext():
+            written = self.stage(absent)
+
         while (written.count or base.schema is None) and not self._publish(base, written, batch=batch):
             checked, base = set(base.folders), self.version()
-            if rivals := within(set(base.folders) - checked, set(map(partition_of, written.folders))):
-                written = self.stage(self._without_taken(written.rows(), key, rivals))
+            remaining = self._without_taken(written.rows(), key, sorted(set(base.folders) - checked))
+            if remaining.count() < written.count:
+                written = self.stage(remaining)
         return written
 
     def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:
@@ -195,7 +206,7 @@ class Table:
                 raise ConcurrentChange(self.folder.path)
 
     def swap(self, old: Collection[str], written: Written) -> None:
-        """Put staged folders in the place of others with the same rows. Appends may go on meanwhile."""
+        """Put staged folders in the place of ``old`` ones. Appends may go on meanwhile."""
         while set(old) <= set((base := self.version()).folders):
             if self._publish(base, written, old):
                 return

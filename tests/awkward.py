@@ -142,7 +142,8 @@ class Awkward(random.Random):
             json.dumps({key: text for key, text in message.items() if key != name}, separators=(",", ":")),
             json.dumps(message | {"pad": "x" * padding}),
             compact.replace('"uuid"', '"' + "\\" + 'u0055uid"'),
-            self.choice([compact[:-1], compact[:-1] + ",}", compact.replace('"', "'"), f"[{compact}]"]),
+            compact[:-1] + self.choice(["", ",}", ',"n":NaN}']),
+            self.choice([compact.replace('"', "'"), f"[{compact}]"]),
             self.choice([None, "", " ", "null", "{}", '"text"', "7"]),
         ]
         return self.choice([compact, self.choice(unusual)])
@@ -159,7 +160,7 @@ class Awkward(random.Random):
         for number in range(600):
             message, leased_at = self.choice([1, self.randrange(320), self.randrange(320)]), self._moment()
             lease = timedelta(seconds=self.choice([30, 30, 30, 28, 0, -10, 7200]))
-            consumer = self.choice(["c1", "c1", "C1", "c2"])
+            consumer = self.choice(["c1", "c1", "c1", "C1", "c2", ""])
             rows.append((f"d{number}", f"m{message}", consumer, leased_at, leased_at + lease))
         return rows
 
@@ -212,6 +213,7 @@ class Awkward(random.Random):
                 page = dict.fromkeys(["total_dropped", "db_writes_error_total", "uptime_seconds", "in_flight"], total)
                 page |= {"queue_depth": self.randrange(9), "subtotal": self.randrange(9)}
                 page[self.choice([*page, *["other"] * 12])] = self.choice([None, "7", 2.5, 3.0, -1, 10**15, 10**15 - 1])
-                body = self.choice([json.dumps(page)] * 20 + [None, json.dumps(page)[:-1], "[1]", "{}"])
+                text = json.dumps(page)
+                body = self.choice([text] * 30 + [None, text[:-1], text + " x", text + text, "[1]", "{}"])
                 rows.append((len(rows), moment, service, instance, body))
         return rows

@@ -23,7 +23,7 @@ def connect(archive: str) -> duckdb.DuckDBPyConnection:
 def assert_matches_sql(result: pa.Table, sql: str, archive: str, open_columns: tuple[str, ...] = ()) -> None:
     """Require the same columns and the same rows in any order. ``open_columns`` have no fixed values."""
     with connect(archive) as connection:
-        expected = connection.execute(sql).to_arrow_table()
+        expected = connection.sql(sql).to_arrow_table()
     actual = result.drop_columns(list(open_columns))
     assert actual.column_names == expected.column_names
     assert actual.num_rows == expected.num_rows

@@ -111,7 +111,7 @@ def test_read_time_replaces_the_timestamp_and_a_rerun_adds_nothing(spark, tmp_pa
 
 def test_each_export_is_sent_once(spark, tmp_path):
     def send():
-        return streamer.send_exports(spark, f"{tmp_path}/in", f"{tmp_path}/out", bad_limit=2).counts()
+        return streamer.send_exports(spark, f"{tmp_path}/in", f"{tmp_path}/out", Scratch(spark), bad_limit=2).counts()
 
     write_export(tmp_path / "in/a.csv", HEADER, record(value="not checked"), "bad", "bad", record())
     assert send() == {"sent": 1, "bad": 2}

@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from fleetgauge.functions import ids, times
-from fleetgauge.functions.json_members import CORRUPT, as_count, object_members, text_members
+from fleetgauge.functions.json_members import CORRUPT, count_members, text_members
 from fleetgauge.functions.labels import label_pairs
 from fleetgauge.functions.numbers import parse_number
 from fleetgauge.functions.rfc4180 import ends_inside_quotes, raw_fields, unquoted
@@ -157,7 +157,7 @@ def test_members_must_be_text_and_match_in_any_case(spark):
 
 def test_counts_are_plain_json_integers(spark):
     numbers = {"0": 0, "999999999999999": 10**15 - 1} | dict.fromkeys(["1000000000000000", "-1", "1.0", "1e3", '"7"'])
-    counts = evaluate(spark, lambda text: as_count(object_members(text)["n"]), (f'{{"n":{n}}}' for n in numbers))
+    counts = evaluate(spark, lambda text: count_members(text)["n"], (f'{{"n":{n}}}' for n in numbers))
     assert counts == list(numbers.values())
 
 

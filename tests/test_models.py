@@ -112,3 +112,10 @@ def test_a_badly_cooled_card_stands_out_but_a_busy_or_glitchy_one_does_not(spark
     assert values(scores, "rank") == list(range(1, 18))
     ((rank, uuid, metric, drift),) = values(scores.where("anomalous"), "rank", "uuid", "metric_name", "drift")
     assert (rank, uuid, metric, drift) == (1, "GPU-0", "core_temp_c", pytest.approx(12, abs=1.5))
+
+
+def test_anomalous_cards_fault_more_often_although_faults_play_no_part_in_the_score(spark, large_archive):
+    cards = models.gpu_anomaly_scores(spark, large_archive).toPandas()
+    totals = cards.groupby("anomalous")[["faults", "minutes"]].sum()
+    rates = totals.faults / totals.minutes
+    assert rates[True] > 3 * rates[False]

@@ -10,7 +10,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from fleetgauge.functions.numbers import merge_moments
-from fleetgauge.operators import ordered
+from fleetgauge.operators import ordered, trailing
 from fleetgauge.operators.components import component_roots
 from fleetgauge.operators.rows import join_skewed, keep_first, with_winner
 from fleetgauge.operators.trailing import with_trailing
@@ -34,9 +34,12 @@ def rows(spark, events):
     return spark.createDataFrame(stamped, "key string, ts timestamp, id int, value int")
 
 
-@pytest.fixture(params=["0.5", "60", "1000000"])
-def any_slices(spark, request):
-    with overridden(spark, {ordered.SLICE_SETTING: request.param}):
+@pytest.fixture(params=[(0.5, 5_000), (60, 5_000), (10**9, 5_000), (10**9, 0)], ids=["tiny", "some", "one", "ranges"])
+def any_slices(spark, request, monkeypatch):
+    seconds, small_rows = request.param
+    monkeypatch.setattr(ordered, "TIME_SLICE", timedelta(seconds=seconds))
+    monkeypatch.setattr(ordered, "SMALL_SLICE_ROWS", small_rows)
+    with overridden(spark, NO_COALESCING):
         yield
 
 
@@ -68,23 +71,29 @@ def test_scan_equals_a_window_over_the_whole_key(rows, any_slices):
     assert values(sliced, "id", *columns) == values(plain, "id", *columns)
 
 
-def test_runs_equal_a_walk_along_each_key(rows, events, any_slices):
+@pytest.mark.parametrize("slice_seconds", [None, 1, 60, 10**9])
+def test_runs_equal_a_walk_along_each_key(spark, rows, events, slice_seconds):
     found = ordered.runs(
         rows.withColumn("low", F.col("value").eqNullSafe(1)),
         key=["key"],
         edge=["ts", "id", "low"],
         continues=lambda before, after: before["low"] == after["low"],
-        measures={"length": (F.sum, F.lit(1)), "least_ids": (ordered.smallest(2), F.array("id"))},
+        measures={"length": (F.sum, F.lit(1)), "opening": ordered.leading(2, F.struct("ts", "id"))},
+        slice_by=F.floor(F.unix_seconds("ts") / slice_seconds) if slice_seconds else None,
     )
     in_order = sorted(events, key=lambda event: (str(event[0]), event[1], event[2]))
     runs = ([event[2] for event in run] for _, run in itertools.groupby(in_order, lambda e: (e[0], e[3] == 1)))
-    expected = sorted((run[0], run[-1], len(run), sorted(run)[:2]) for run in runs)
-    ends = found.withColumns({"first": F.col("first.id"), "last": F.col("last.id")})
-    assert values(ends, "first", "last", "length", "least_ids") == expected
+    expected = sorted((run[0], run[-1], len(run), run[:2]) for run in runs)
+    ids = found.withColumns({name: F.col(name)["id"] for name in ("first", "last", "opening")})
+    with overridden(spark, NO_COALESCING):
+        assert values(ids, "first", "last", "length", "opening") == expected
 
 
+@pytest.mark.parametrize("overload", [1.0, 4.0, 5000.0])
 @pytest.mark.parametrize("include_current", [False, True])
-def test_trailing_moments_equal_a_search_of_each_window(rows, events, include_current):
+def test_trailing_moments_equal_a_search_of_each_window(rows, events, include_current, overload, monkeypatch):
+    monkeypatch.setattr(trailing, "overload", lambda *_: F.lit(overload))
+
     def moments(value, over):
         parts = (F.count(value), F.avg(value), F.var_pop(value))
         return F.struct(*(over(part).alias(name) for part, name in zip(parts, ("n", "mean", "variance"))))
@@ -121,12 +130,13 @@ def test_components_of_long_chains_and_stars(spark):
     assert values(component_roots(edges), "node", "parent") == expected
 
 
-def test_a_hot_key_is_spread_over_tasks(spark):
-    rows = hot_rows(spark)
-    with overridden(spark, NO_BROADCAST | NO_COALESCING):
+@pytest.mark.parametrize("in_one_instant", [False, True])
+def test_a_hot_key_is_spread_over_tasks(spark, in_one_instant):
+    rows = hot_rows(spark).withColumn("ts", F.lit(at(0))) if in_one_instant else hot_rows(spark)
+    with overridden(spark, NO_BROADCAST | NO_COALESCING | {"spark.sql.shuffle.partitions": "32"}):
         assert largest_share(rows.repartition("key")) > 1 / 3
-        assert largest_share(ordered.scan(rows, ["key"], ["ts"], number=ordered.row_number())) < 1 / 5
-        assert largest_share(with_winner(rows, ["key"], ["id"])) < 1 / 5
+        assert largest_share(ordered.scan(rows, ["key"], ["ts"], number=ordered.row_number())) < 1 / 8
+        assert largest_share(with_winner(rows, ["key"], ["id"])) < 1 / 8
 
 
 def test_keep_first_reduces_a_hot_key_before_the_shuffle(spark, capsys):
