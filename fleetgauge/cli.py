@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 
 from fleetgauge import defaults
 from fleetgauge.functions.times import parse_instant
-from fleetgauge.operators import lookups
 from fleetgauge.operators.exports import TimeSource
 from fleetgauge.operators.leases import QueueRules
-from fleetgauge.plans import collector, compaction, gateway, queue, streamer, training, workflow
+from fleetgauge.plans import collector, compaction, queue, streamer, training, workflow
+from fleetgauge.plans.gateway import Gateway, UnknownGpu
 from fleetgauge.queries.catalog import REPORTS
 from fleetgauge.session import build_session
 from fleetgauge.sources.archive import read_log, read_queue_logs
@@ -212,12 +212,13 @@ def retired(spark: SparkSession, table: str) -> None:
 
 
 @command
-def gpus(spark: SparkSession, *, store: str, output: str | None = None) -> None:
+def gpus(spark: SparkSession, *, store: str, gpu_list: str | None = None, output: str | None = None) -> None:
     """List the GPUs in host and slot order, on the screen or into a new folder."""
+    gateway = Gateway(spark, store, gpu_list)
     if output:
-        gateway.export_gpu_list(spark, store, output)
+        gateway.export_gpus(output)
     else:
-        _print_rows(lookups.distinct_gpus(read_readings(spark, store)).orderBy(*lookups.GPU_ORDER))
+        _print_in_order(gateway.gpus())
 
 
 @command
@@ -229,28 +230,39 @@ def telemetry(
     start: str | None = None,
     end: str | None = None,
     now: datetime | None = None,
+    gpu_list: str | None = None,
     cap: int = defaults.RESPONSE_CAP,
 ) -> None:
     """Print one GPU's readings in a closed window, by default the last hour."""
-    _print_rows(gateway.get_telemetry(spark, store, uuid, start, end, now, cap).orderBy("position").drop("position"))
+    _print_in_order(Gateway(spark, store, gpu_list, cap).telemetry(uuid, start, end, now))
 
 
 @command
-def serve(spark: SparkSession, requests: str, *, store: str, output: str, cap: int = defaults.RESPONSE_CAP) -> None:
+def serve(
+    spark: SparkSession,
+    requests: str,
+    *,
+    store: str,
+    output: str,
+    gpu_list: str | None = None,
+    cap: int = defaults.RESPONSE_CAP,
+) -> None:
     """Write one JSON response for each request in a log of gateway requests."""
-    gateway.serve(read_log(spark, requests, "api_requests"), store, output, cap)
+    Gateway(spark, store, gpu_list, cap).serve(read_log(spark, requests, "api_requests"), output)
 
 
 @command
-def recent(spark: SparkSession, *, store: str, output: str, now: datetime | None = None) -> None:
+def recent(
+    spark: SparkSession, *, store: str, output: str, now: datetime | None = None, gpu_list: str | None = None
+) -> None:
     """Write every GPU's response for the last hour."""
-    gateway.export_recent(spark, store, output, now or datetime.now(UTC))
+    Gateway(spark, store, gpu_list).export_recent(output, now or datetime.now(UTC))
 
 
 @command
 def history(spark: SparkSession, *, store: str, output: str, page_size: int = defaults.RESPONSE_CAP) -> None:
     """Write every GPU's whole history as JSON pages, with an index."""
-    gateway.export_history(spark, store, output, page_size)
+    Gateway(spark, store, cap=page_size).export_history(output)
 
 
 @command
@@ -277,7 +289,7 @@ def train(spark: SparkSession, kind: ModelKind, *, store: str, cut: datetime, mo
 
 @command
 def predict(spark: SparkSession, kind: ModelKind, *, store: str, model: str, output: str) -> None:
-    """Apply a saved model to the stored readings, and write the predictions as Parquet."""
+    """Apply a saved model to each card's latest readings, and write the predictions as Parquet."""
     job = training.score_fault_risk if kind == "faults" else training.score_forecast
     job(read_readings(spark, store), model).write.parquet(output)
 
@@ -302,6 +314,10 @@ def _print_rows(rows: DataFrame) -> None:
         print(line)
 
 
+def _print_in_order(rows: DataFrame) -> None:
+    _print_rows(rows.orderBy("position").drop("position"))
+
+
 def _add_argument(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     annotation = parameter.annotation
     if annotation is bool:
@@ -344,7 +360,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     function, spark = arguments.pop("function"), build_session(arguments.pop("master"))
     try:
         function(spark, **arguments)
-    except gateway.UnknownGpu as unknown:
+    except UnknownGpu as unknown:
         print(f"unknown GPU: {unknown}", file=sys.stderr)
         return 3
     except (ValueError, FileNotFoundError) as refusal:

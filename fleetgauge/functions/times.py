@@ -50,6 +50,11 @@ def micros(duration: timedelta) -> int:
     return duration // timedelta(microseconds=1)
 
 
+def from_micros(since_epoch: int) -> datetime:
+    """The moment that many microseconds after the epoch, or the nearest one that a ``datetime`` can hold."""
+    return EPOCH + max(BEGINNING_OF_TIME - EPOCH, min(timedelta(microseconds=since_epoch), END_OF_TIME - EPOCH))
+
+
 def instant(moment: datetime) -> Column:
     """A timestamp literal. ``moment`` must carry a time zone."""
     return F.timestamp_micros(F.lit(micros(moment - EPOCH)))

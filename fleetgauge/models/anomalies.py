@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from fleetgauge.defaults import QUANTILE_ACCURACY
 from fleetgauge.operators.ordered import with_position
+from fleetgauge.operators.rows import join_skewed
 from fleetgauge.operators.samples import minute_means
 from fleetgauge.schema import CORE_CLOCK, CORE_TEMP, CORE_UTIL, FAULT_CODE, MEM_USED, MEM_UTIL, POWER_DRAW
 from fleetgauge.session import checkpointed
@@ -67,7 +68,7 @@ def anomaly_scores(readings: DataFrame, threshold: float = 3.0) -> DataFrame:
     )
     weighted = F.sum((F.col("level") - F.col("healthy")) * F.col("minutes"))
     drifts = checkpointed(
-        profiles.join(healthy, cell)
+        join_skewed(profiles, healthy, cell)
         .groupBy("uuid", "model_name", "metric_name")
         .agg((weighted / F.sum("minutes")).alias("drift"), F.sum("minutes").alias("minutes"))
     )
@@ -77,7 +78,7 @@ def anomaly_scores(readings: DataFrame, threshold: float = 3.0) -> DataFrame:
     trust = F.col("minutes") / (F.col("minutes") + _HALF_TRUST_MINUTES)
     score = trust * F.abs("drift") / F.greatest("spread", tolerance)
     worst = (
-        drifts.join(spreads, cell[:2])
+        join_skewed(drifts, spreads, cell[:2])
         .groupBy("uuid")
         .agg(F.max(F.struct(F.round(score, 6).alias("score"), "metric_name", "drift", "minutes")).alias("worst"))
         .select("uuid", "worst.*")

@@ -14,11 +14,8 @@ LOOKBACK_MINUTES = 5
 FEATURES = ("temp", "util", "temp_vs_recent", "util_vs_recent", "temp_vs_usual", "util_vs_usual", "util_step")
 
 
-def examples(readings: DataFrame) -> DataFrame:
-    """Each observed minute that closely follows another, with ``actual``, ``previous`` and features.
-
-    The features describe the earlier minute, so none knows anything of the minute to be forecast.
-    """
+def observations(readings: DataFrame) -> DataFrame:
+    """Each card's observed minutes, with features from that minute and earlier. ``previous`` is its temperature."""
     temp, util = F.col("temp"), F.col("util")
     recent = minutes_around(-LOOKBACK_MINUTES, 0)
     known_util = F.coalesce(F.last("util", ignorenulls=True).over(by_minute()), F.lit(50.0))
@@ -33,11 +30,19 @@ def examples(readings: DataFrame) -> DataFrame:
                 "temp_vs_usual": temp - F.avg(temp).over(by_minute()),
                 "util_vs_usual": util - F.avg(util).over(by_minute()),
                 "util_step": util - F.coalesce(F.lag(util).over(by_minute()), util),
-                "next": F.lead(F.struct("minute", temp)).over(by_minute()),
             }
         )
+        .select("uuid", "minute", temp.alias("previous"), *FEATURES)
+    )
+
+
+def examples(readings: DataFrame) -> DataFrame:
+    """Each observed minute that closely follows another: its ``actual`` temperature and that other's features."""
+    return (
+        observations(readings)
+        .withColumn("next", F.lead(F.struct("minute", "temp")).over(by_minute()))
         .where(micros_between("minute", "next.minute") <= micros(LOOKBACK_MINUTES * MINUTE))
-        .select("uuid", "next.minute", F.col("next.temp").alias("actual"), temp.alias("previous"), *FEATURES)
+        .select("uuid", "next.minute", F.col("next.temp").alias("actual"), "previous", *FEATURES)
     )
 
 
@@ -52,5 +57,5 @@ def train(all_examples: DataFrame, cut: datetime) -> LinearModel:
 
 
 def with_forecast(scored: DataFrame, model: LinearModel) -> DataFrame:
-    """Replace the features of ``examples`` by ``forecast``, the estimate of ``actual``."""
+    """Replace the features by ``forecast``, the estimate of the observation after ``previous``."""
     return scored.withColumn("forecast", F.col("previous") + model.score()).drop(*FEATURES)

@@ -19,7 +19,7 @@ from fleetgauge.session import checkpointed
 
 RECORD_KEY = ("file_id", "record_no")
 READ_ORDER = ("read_at", *RECORD_KEY)
-RECORDS_PER_SLICE = 16_384
+RECORDS_PER_SLICE = 4_096
 
 
 class TimeSource(StrEnum):
@@ -86,7 +86,7 @@ def parse_records(exports: Exports, time_source: TimeSource = TimeSource.READ) -
         .where(F.col("status") == "ok")
         .select("file_id", "path", "reader_host", "column_count", from_end.alias("places"))
     )
-    records = exports.records.where(F.col("record_text") != "").join(layouts, "file_id")
+    records = join_skewed(exports.records.where(F.col("record_text") != ""), layouts, ["file_id"])
     cut = with_computed(records, fields=raw_fields(F.col("record_text")))
     picked = F.transform("places", lambda place: F.try_element_at("fields", place))
     texts = F.col("texts")

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetgauge.functions.times import MINUTE, floor_to, micros, micros_between, seconds_between
+from fleetgauge.operators.rows import join_skewed
 from fleetgauge.operators.scrapes import page_pairs
 from fleetgauge.session import checkpointed
 
@@ -129,15 +130,12 @@ def diagnose(scrapes: DataFrame, limits: Thresholds = Thresholds()) -> DataFrame
     """
     intervals = checkpointed(symptoms(scrapes, limits))
     explained = F.col("culprit") >= _suspect()
-    blamed = (
-        intervals.where(F.col("symptom").isNotNull())
-        .join(_widespread_trouble(intervals, limits), "minute")
-        .withColumns(
-            {
-                "stage": F.get(F.lit(list(STAGES)), F.greatest("culprit", _suspect())),
-                "only_instance": F.when(explained, None).otherwise(F.col("instance_id")),
-            }
-        )
+    troubled = intervals.where(F.col("symptom").isNotNull())
+    blamed = join_skewed(troubled, _widespread_trouble(intervals, limits), ["minute"]).withColumns(
+        {
+            "stage": F.get(F.lit(list(STAGES)), F.greatest("culprit", _suspect())),
+            "only_instance": F.when(explained, None).otherwise(F.col("instance_id")),
+        }
     )
     damage = [F.sum(name).alias(name) for name in DAMAGE]
     minutes = blamed.groupBy("stage", "only_instance", "minute").agg(

@@ -47,26 +47,35 @@ def ack_elements(acks: DataFrame) -> DataFrame:
     return elements.withColumn("position", F.col("position").cast("bigint") + 1)
 
 
-def _with_first_ack(deliveries: DataFrame, acks: DataFrame, rules: QueueRules, name: str, ack: Column) -> DataFrame:
-    leases = with_reap_time(deliveries, rules)
-    matches = leases.join(ack_elements(acks), HOLDER, "left")
-    return matches.groupBy(*leases.columns).agg(F.min(F.when(acked_in_time(), ack)).alias(name))
+def timely_acks(leases: DataFrame, acks: DataFrame) -> DataFrame:
+    """Each lease of ``with_reap_time`` beside each ack that its consumer sent for it in time.
+
+    This is an inner join because Spark cannot split the optional side of an outer one, and a delivery
+    that is acked over and over would make that side hot.
+    """
+    return leases.join(ack_elements(acks), HOLDER).where(acked_in_time())
+
+
+def _ack_times(leases: DataFrame, acks: DataFrame) -> DataFrame:
+    return timely_acks(leases, acks).groupBy(*HOLDER).agg(F.min("acked_at").alias("acked_at"))
 
 
 def settle(deliveries: DataFrame, acks: DataFrame, rules: QueueRules = QueueRules()) -> DataFrame:
     """Add ``reap_at``, and ``acked_at`` for the deliveries that were acked in time."""
-    return _with_first_ack(deliveries, acks, rules, "acked_at", F.col("acked_at"))
+    leases = with_reap_time(deliveries, rules)
+    return leases.join(_ack_times(leases, acks), HOLDER, "left")
 
 
 def lease_outcomes(deliveries: DataFrame, acks: DataFrame, rules: QueueRules = QueueRules()) -> DataFrame:
     """``settle``, plus each delivery's ``attempt``, its ``outcome`` and when it ended."""
-    numbered = ordered.scan(deliveries, ["message_id"], ATTEMPT_ORDER, attempt=ordered.row_number())
+    leases = with_reap_time(deliveries, rules)
+    numbered = ordered.scan(leases, ["message_id"], ATTEMPT_ORDER, attempt=ordered.row_number())
     outcome = (
         F.when(F.col("acked_at").isNotNull(), "acked")
         .when(F.col("attempt") >= rules.max_attempts, "dropped")
         .otherwise("requeued")
     )
-    return settle(numbered, acks, rules).withColumns(
+    return numbered.join(_ack_times(leases, acks), HOLDER, "left").withColumns(
         {"outcome": outcome, "ended_at": F.coalesce("acked_at", "reap_at")}
     )
 
@@ -79,13 +88,14 @@ def ack_outcomes(deliveries: DataFrame, acks: DataFrame, rules: QueueRules = Que
     """
     acks = acks.where(F.col("consumer_id") != "")
     element = F.struct(*ACK_ORDER)
-    leases = _with_first_ack(deliveries.drop("message_id"), acks, rules, "first_ack", element)
+    leases = with_reap_time(deliveries, rules)
+    first_acks = timely_acks(leases, acks).groupBy(*HOLDER).agg(F.min(element).alias("first_ack"))
     in_flight = acked_in_time() & (F.col("first_ack").isNull() | (element <= F.col("first_ack")))
     accepted = element.eqNullSafe(F.col("first_ack"))
     reason = F.when(~accepted, F.when(in_flight, "consumer_id mismatch").otherwise("unknown delivery_id"))
     return (
         ack_elements(acks)
-        .join(leases.drop("consumer_id"), "delivery_id", "left")
+        .join(leases.join(first_acks, HOLDER, "left").drop("consumer_id"), "delivery_id", "left")
         .select(
             "ack_id",
             "position",
@@ -143,8 +153,13 @@ def lease_tuning(
 
     Too short a lease has finished work done again; a longer one only delays the retries of the rest.
     """
-    answer = F.min(F.when(F.col("acked_at") >= F.col("leased_at"), F.col("acked_at")))
-    answered = deliveries.join(ack_elements(acks), HOLDER, "left").groupBy(*HOLDER, "leased_at").agg(answer.alias("at"))
+    answers = (
+        deliveries.join(ack_elements(acks), HOLDER)
+        .where(F.col("acked_at") >= F.col("leased_at"))
+        .groupBy(*HOLDER)
+        .agg(F.min("acked_at").alias("at"))
+    )
+    answered = deliveries.join(answers, HOLDER, "left")
 
     def tally(duration: timedelta) -> Column:
         in_time = F.col("at") < ceil_to(shifted("leased_at", duration), rules.reaper_interval)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from fleetgauge.functions import ids
 from fleetgauge.functions.text import or_empty
-from fleetgauge.functions.times import BEGINNING_OF_TIME, instant
+from fleetgauge.functions.times import BEGINNING_OF_TIME, END_OF_TIME, instant
 from fleetgauge.operators import leases, ordered
 from fleetgauge.operators.convert import convert
 from fleetgauge.operators.leases import QueueRules
@@ -48,6 +48,16 @@ class QueueLogs:
         return self.messages.select("message_id", "published_at")
 
 
+def message_events(publishes: DataFrame, held: DataFrame, acked: DataFrame) -> DataFrame:
+    """Publishes, leases and timely acks, from logs or streams, as rows of one shape for ``combine_facts``."""
+    attempts = held.select("message_id", "leased_at", "reap_at", F.lit(1).alias("attempts"))
+    return (
+        publishes.select("message_id", "published_at")
+        .unionByName(attempts, allowMissingColumns=True)
+        .unionByName(acked.select("message_id", "acked_at"), allowMissingColumns=True)
+    )
+
+
 def combine_facts(facts: DataFrame, *more: Column) -> DataFrame:
     """Reduce what is known about each message to one row, from which its state follows.
 
@@ -63,10 +73,11 @@ def combine_facts(facts: DataFrame, *more: Column) -> DataFrame:
     )
 
 
-def message_facts(publishes: DataFrame, settled: DataFrame, *more: Column) -> DataFrame:
-    """``combine_facts`` for the published messages. One aggregate does the work of a join."""
-    events = settled.withColumn("attempts", F.lit(1)).unionByName(publishes, allowMissingColumns=True)
-    return combine_facts(events, *more).where(F.col("published_at").isNotNull())
+def message_facts(logs: QueueLogs) -> DataFrame:
+    """``combine_facts`` for the published messages. One aggregate does the work of two outer joins."""
+    held = leases.with_reap_time(logs.deliveries, logs.rules)
+    events = message_events(logs.messages, held, leases.timely_acks(held, logs.acks))
+    return combine_facts(events).where(F.col("published_at").isNotNull())
 
 
 def with_state(facts: DataFrame, now: Column, rules: QueueRules) -> DataFrame:
@@ -84,8 +95,7 @@ def with_state(facts: DataFrame, now: Column, rules: QueueRules) -> DataFrame:
 
 def message_states(logs: QueueLogs, now: datetime) -> DataFrame:
     """Whether each message is pending, in flight, acked or dropped at ``now``, and since when."""
-    past = logs.until(now)
-    states = with_state(message_facts(past.publishes(), past.settled()), instant(now), logs.rules)
+    states = with_state(message_facts(logs.until(now)), instant(now), logs.rules)
     return states.select("message_id", "state", "attempts", "state_since")
 
 
@@ -93,7 +103,8 @@ def queue_snapshot(logs: QueueLogs, now: datetime) -> DataFrame:
     """The queue's status page at ``now``, as one row."""
     past = logs.until(now)
     requeued = (F.col("outcome") == "requeued") & (F.col("ended_at") <= instant(now))
-    facts = message_facts(past.publishes(), past.outcomes(), F.count_if(requeued).alias("requeues"))
+    events = past.outcomes().withColumn("attempts", F.lit(1)).unionByName(past.publishes(), allowMissingColumns=True)
+    facts = combine_facts(events, F.count_if(requeued).alias("requeues")).where(F.col("published_at").isNotNull())
     gauges = {"pending": "queue_depth", "in_flight": "in_flight", "acked": "total_acked", "dropped": "total_dropped"}
     return with_state(facts, instant(now), logs.rules).agg(
         F.count("*").alias("total_published"),
@@ -159,13 +170,8 @@ def _with_key_holder(messages: DataFrame, readings: DataFrame) -> DataFrame:
 
 def given_up(logs: QueueLogs) -> DataFrame:
     """The messages that used up their attempts without an ack, in full, with ``attempts`` and ``dropped_at``."""
-    dropped = (
-        logs.settled()
-        .groupBy("message_id")
-        .agg(F.count("*").alias("attempts"), F.max("reap_at").alias("dropped_at"), F.count("acked_at").alias("acks"))
-        .where((F.col("acks") == 0) & (F.col("attempts") >= logs.rules.max_attempts))
-        .drop("acks")
-    )
+    final = with_state(message_facts(logs), instant(END_OF_TIME), logs.rules)
+    dropped = final.where(F.col("state") == "dropped").selectExpr("message_id", "attempts", "reap_at AS dropped_at")
     return join_skewed(logs.messages, dropped, ["message_id"]).distinct()
 
 
@@ -180,7 +186,8 @@ def dropped_messages(logs: QueueLogs, readings: DataFrame) -> DataFrame:
 def store_reconciliation(logs: QueueLogs, readings: DataFrame) -> DataFrame:
     """For every published message, whether it was acked and what the store holds under its key."""
     messages = logs.messages.select("message_id", "timestamp", "value", *STORE_KEY[1:]).distinct()
-    acked = logs.settled().groupBy("message_id").agg(F.min("acked_at").alias("acked_at"))
+    held = leases.with_reap_time(logs.deliveries, logs.rules)
+    acked = leases.timely_acks(held, logs.acks).groupBy("message_id").agg(F.min("acked_at").alias("acked_at"))
     status = (
         F.when(F.col("reason").isNotNull(), "invalid")
         .when(F.col("stored_message_id").isNull(), "missing")

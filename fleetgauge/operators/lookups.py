@@ -13,7 +13,15 @@ from pyspark.sql import functions as F
 
 from fleetgauge.defaults import DEFAULT_WINDOW, RESPONSE_CAP
 from fleetgauge.functions.text import or_empty
-from fleetgauge.functions.times import instant, parse_instant, parse_rfc3339, shifted
+from fleetgauge.functions.times import (
+    BEGINNING_OF_TIME,
+    END_OF_TIME,
+    from_micros,
+    instant,
+    parse_instant,
+    parse_rfc3339,
+    shifted,
+)
 from fleetgauge.operators import ordered
 from fleetgauge.operators.rows import join_skewed, with_computed
 from fleetgauge.session import concurrently
@@ -49,6 +57,9 @@ class TimeWindow:
         return F.col(ts).between(instant(self.start), instant(self.end))
 
 
+ALL_TIME = TimeWindow(BEGINNING_OF_TIME, END_OF_TIME)
+
+
 def distinct_gpus(readings: DataFrame) -> DataFrame:
     """Each card once for every host, slot and model text that it was seen with."""
     return readings.withColumnRenamed("uuid", "id").select(*GPU_COLUMNS).distinct()
@@ -93,11 +104,11 @@ def oldest_in_window(readings: DataFrame, window: TimeWindow, cap: int = RESPONS
     return numbered.where(F.col("position") <= cap)
 
 
-def fleet_envelopes(readings: DataFrame, window: TimeWindow, cap: int = RESPONSE_CAP) -> DataFrame:
-    """The response ``(id, count, data)`` of every known card for one window; ``data`` may be empty."""
+def fleet_envelopes(cards: DataFrame, readings: DataFrame, window: TimeWindow, cap: int = RESPONSE_CAP) -> DataFrame:
+    """The response ``(id, count, data)`` for one window of every uuid in ``cards``; ``data`` may be empty."""
     filled = oldest_in_window(readings, window, cap).groupBy("uuid").agg(_in_order("position").alias("data"))
-    cards = readings.select("uuid").distinct().join(filled, "uuid", "left")
-    return cards.select(*(column.alias(name) for name, column in _envelope().items()))
+    every_card = cards.select("uuid").distinct().join(filled, "uuid", "left")
+    return every_card.select(*(column.alias(name) for name, column in _envelope().items()))
 
 
 def history_pages(readings: DataFrame, size: int = RESPONSE_CAP) -> DataFrame:
@@ -138,6 +149,12 @@ def resolve_requests(requests: DataFrame) -> DataFrame:
     )
 
 
+def requested_span(requests: DataFrame) -> TimeWindow:
+    """The shortest window that covers those of all valid requests."""
+    bounds = (F.unix_micros(F.min("window_start")), F.unix_micros(F.max("window_end")))
+    return TimeWindow(*(from_micros(bound or 0) for bound in resolve_requests(requests).agg(*bounds).first()))
+
+
 def request_statuses(requests: DataFrame, cards: DataFrame) -> DataFrame:
     """``resolve_requests`` with a ``status``: 400, 404 for a uuid that ``cards`` lacks, else 200."""
     known = cards.select("uuid").distinct().withColumn("known", F.lit(True))
@@ -215,12 +232,12 @@ def lookup_rows(requests: DataFrame, readings: DataFrame, cap: int = RESPONSE_CA
     )
 
 
-def responses(requests: DataFrame, readings: DataFrame, cap: int = RESPONSE_CAP) -> DataFrame:
+def responses(requests: DataFrame, cards: DataFrame, readings: DataFrame, cap: int = RESPONSE_CAP) -> DataFrame:
     """The answer to every telemetry request: a ``status`` with ``id, count, data`` or with an ``error``."""
     filled = lookup_rows(requests, readings, cap).groupBy("request_id").agg(_in_order("position").alias("data"))
     succeeded = F.col("status") == 200
     return (
-        request_statuses(requests, readings)
+        request_statuses(requests, cards)
         .join(filled, "request_id", "left")
         .select(
             "request_id",

@@ -86,7 +86,7 @@ def latency_quantiles(logs: QueueLogs, accuracy: int = QUANTILE_ACCURACY) -> Dat
     latency = micros_between("published_at", "acked_at")
     quantiles = F.percentile_approx(latency, [0.5, 0.99], accuracy)
     return (
-        message_facts(logs.publishes(), logs.settled())
+        message_facts(logs)
         .where(F.col("acked_at").isNotNull())
         .groupBy(utc_day("published_at").alias("day"))
         .agg(

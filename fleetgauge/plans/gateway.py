@@ -1,5 +1,6 @@
-"""Jobs that answer from the store. They only read it; ``store_location`` may also be plain Parquet."""
+"""Jobs that answer from the store, which they only read."""
 
+from dataclasses import dataclass
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,64 +12,78 @@ from fleetgauge.operators.lookups import TimeWindow
 from fleetgauge.session import cached, checkpointed
 from fleetgauge.storage.json_lines import write_json_lines
 from fleetgauge.storage.store import read_readings
+from fleetgauge.storage.table import Table
 
 
 class UnknownGpu(LookupError):
     """The store has no reading of this card, at any time."""
 
 
-def export_gpu_list(spark: SparkSession, store_location: str, output: str) -> DataFrame:
-    """Write the list of GPUs to the new folder ``output`` as JSON lines, in list order across its files."""
-    gpus = lookups.list_gpus(read_readings(spark, store_location))
-    write_json_lines(gpus.drop("position"), output)
-    return gpus
+@dataclass(frozen=True)
+class Gateway:
+    """Answers from the store, or plain Parquet, at ``store_location``, with at most ``cap`` readings each.
 
-
-def get_telemetry(
-    spark: SparkSession,
-    store_location: str,
-    uuid: str,
-    start: str | None = None,
-    end: str | None = None,
-    now: datetime | None = None,
-    cap: int = RESPONSE_CAP,
-) -> DataFrame:
-    """One card's oldest ``cap`` readings from ``start`` to ``end``, by default the hour up to ``now``.
-
-    Raises ``ValueError`` for an empty id, a time that is not RFC 3339 or a start after the end, and
-    ``UnknownGpu`` for a card that was never seen. A known card with an empty window gives no rows.
+    Knowing which cards exist takes a scan of all days, unless ``gpu_list`` names the small table that
+    ``streaming.fleet.keep_gpu_list`` keeps. Every ``output`` must be a new folder.
     """
-    if not uuid:
-        raise ValueError("the GPU id is empty")
-    window = TimeWindow.resolve(start, end, now or datetime.now(UTC))
-    nearby = read_readings(spark, store_location, window.start, window.end)
-    if not lookups.gpu_exists(nearby, uuid) and not lookups.gpu_exists(read_readings(spark, store_location), uuid):
-        raise UnknownGpu(uuid)
-    return lookups.telemetry_window(nearby, uuid, window, cap)
-
-
-def serve(requests: DataFrame, store_location: str, output: str, cap: int = RESPONSE_CAP) -> DataFrame:
-    """Write one JSON response per telemetry request to the new folder ``output``, and return them."""
-    responses = checkpointed(lookups.responses(requests, read_readings(requests.sparkSession, store_location), cap))
-    write_json_lines(responses, output)
-    return responses
-
-
-def export_recent(
-    spark: SparkSession, store_location: str, output: str, now: datetime, cap: int = RESPONSE_CAP
-) -> DataFrame:
-    """Write every card's default response at ``now`` to the new folder ``output``, and return them."""
-    window = TimeWindow.resolve(None, None, now)
-    envelopes = checkpointed(lookups.fleet_envelopes(read_readings(spark, store_location), window, cap))
-    write_json_lines(envelopes, output)
-    return envelopes
-
-
-def export_history(spark: SparkSession, store_location: str, output: str, page_size: int = RESPONSE_CAP) -> DataFrame:
-    """Write all readings as JSON pages to ``<output>/pages``. Returns their index, kept in ``<output>/index``."""
-    with cached(lookups.history_pages(read_readings(spark, store_location), page_size)) as pages:
-        index = pages.drop("data")
-        bodies = pages.select(F.col("uuid").alias("id"), "page", "count", "data")
-        write_json_lines(bodies, f"{output}/pages")
-        index.write.parquet(f"{output}/index")
-    return spark.read.schema(index.schema).parquet(f"{output}/index")
+
+    spark: SparkSession
+    store_location: str
+    gpu_list: str | None = None
+    cap: int = RESPONSE_CAP
+
+    def gpus(self) -> DataFrame:
+        """The list of GPUs, numbered in host and slot order."""
+        return lookups.list_gpus(self._cards())
+
+    def export_gpus(self, output: str) -> DataFrame:
+        """Write ``gpus`` as JSON lines, in list order across the files, and return it."""
+        gpus = self.gpus()
+        write_json_lines(gpus.drop("position"), output)
+        return gpus
+
+    def telemetry(
+        self, uuid: str, start: str | None = None, end: str | None = None, now: datetime | None = None
+    ) -> DataFrame:
+        """One card's oldest readings from ``start`` to ``end``, by default the hour up to ``now``.
+
+        Raises ``ValueError`` for an empty id, a time that is not RFC 3339 or a start after the end, and
+        ``UnknownGpu`` for a card that was never seen. A known card with an empty window gives no rows.
+        """
+        if not uuid:
+            raise ValueError("the GPU id is empty")
+        window = TimeWindow.resolve(start, end, now or datetime.now(UTC))
+        nearby = self._readings(window)
+        if not lookups.gpu_exists(nearby, uuid) and not lookups.gpu_exists(self._cards(), uuid):
+            raise UnknownGpu(uuid)
+        return lookups.telemetry_window(nearby, uuid, window, self.cap)
+
+    def serve(self, requests: DataFrame, output: str) -> DataFrame:
+        """Write one JSON response per telemetry request, and return them."""
+        readings = self._readings(lookups.requested_span(requests))
+        responses = checkpointed(lookups.responses(requests, self._cards(), readings, self.cap))
+        write_json_lines(responses, output)
+        return responses
+
+    def export_recent(self, output: str, now: datetime) -> DataFrame:
+        """Write every card's default response at ``now``, and return them."""
+        window = TimeWindow.resolve(None, None, now)
+        envelopes = checkpointed(lookups.fleet_envelopes(self._cards(), self._readings(window), window, self.cap))
+        write_json_lines(envelopes, output)
+        return envelopes
+
+    def export_history(self, output: str) -> DataFrame:
+        """Write all readings as JSON pages to ``<output>/pages``. Returns their index, kept in ``<output>/index``."""
+        with cached(lookups.history_pages(self._readings(), self.cap)) as pages:
+            write_json_lines(pages.select(F.col("uuid").alias("id"), "page", "count", "data"), f"{output}/pages")
+            index = pages.drop("data")
+            index.write.parquet(f"{output}/index")
+        return self.spark.read.schema(index.schema).parquet(f"{output}/index")
+
+    def _readings(self, window: TimeWindow = lookups.ALL_TIME) -> DataFrame:
+        return read_readings(self.spark, self.store_location, window.start, window.end)
+
+    def _cards(self) -> DataFrame:
+        if self.gpu_list is None:
+            return self._readings()
+        return Table(self.spark, self.gpu_list).read().withColumnRenamed("id", "uuid")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from fleetgauge.functions.times import instant
 from fleetgauge.models import fault_risk, forecast
 from fleetgauge.models.linear import LinearModel
+from fleetgauge.operators.rows import keep_first
 from fleetgauge.session import checkpointed
 
 
@@ -28,10 +29,16 @@ def train_forecast(readings: DataFrame, cut: datetime, model_location: str) -> D
 
 
 def score_fault_risk(readings: DataFrame, model_location: str) -> DataFrame:
-    """The risks that a saved fault model gives new readings."""
-    return fault_risk.with_risk(fault_risk.examples(readings), LinearModel.load(readings.sparkSession, model_location))
+    """Each card's risk of a fault after its latest minute, by a saved model."""
+    model = LinearModel.load(readings.sparkSession, model_location)
+    return fault_risk.with_risk(_latest(fault_risk.examples(readings)), model).drop("faulted")
 
 
 def score_forecast(readings: DataFrame, model_location: str) -> DataFrame:
-    """The forecasts that a saved temperature model makes from new readings."""
-    return forecast.with_forecast(forecast.examples(readings), LinearModel.load(readings.sparkSession, model_location))
+    """Each card's next temperature after its latest minute, by a saved model."""
+    model = LinearModel.load(readings.sparkSession, model_location)
+    return forecast.with_forecast(_latest(forecast.observations(readings)), model)
+
+
+def _latest(minutes: DataFrame) -> DataFrame:
+    return keep_first(minutes, ["uuid"], [F.desc("minute")])

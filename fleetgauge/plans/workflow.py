@@ -69,6 +69,6 @@ def ingest_with_rollup(
             lambda: merge_messages(messages, store),
             lambda: rollup.partitions_of(touched),
         )
-        members = with_hour(store.table.read(lambda day: day in days)).join(touched, list(ROLLUP_KEY), "left_semi")
-        rollup.upsert(with_day(hourly_rollup(members)), ROLLUP_KEY)
+        groups = hourly_rollup(store.table.read(lambda day: day in days))
+        rollup.upsert(with_day(groups.join(touched, list(ROLLUP_KEY), "left_semi")), ROLLUP_KEY)
     return rollup.read()

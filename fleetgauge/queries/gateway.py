@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fleetgauge.defaults import RESPONSE_CAP
 from fleetgauge.operators import lookups
 from fleetgauge.operators.lookups import TimeWindow
-from fleetgauge.plans import gateway
+from fleetgauge.plans.gateway import Gateway
 from fleetgauge.queries import REPORT_TIME
 from fleetgauge.session import scratch_folder
 from fleetgauge.sources.archive import read_table, table_path
@@ -16,13 +16,17 @@ from fleetgauge.sources.archive import read_table, table_path
 BURN_IN_GPU = "GPU-7e57c0de-41aa-4b0b-9d2e-0c5a11ab0001"
 
 
+def _gateway(spark: SparkSession, archive: str) -> Gateway:
+    return Gateway(spark, table_path(archive, "gpu_metrics"))
+
+
 def _requests_and_readings(spark: SparkSession, archive: str) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, archive, "api_requests"), read_table(spark, archive, "gpu_metrics")
 
 
 def list_gpus(spark: SparkSession, archive: str) -> DataFrame:
     """Write the list of all GPUs, in host and slot order, as JSON."""
-    return gateway.export_gpu_list(spark, table_path(archive, "gpu_metrics"), scratch_folder(spark, "gpus"))
+    return _gateway(spark, archive).export_gpus(scratch_folder(spark, "gpus"))
 
 
 def telemetry_window(
@@ -36,7 +40,7 @@ def telemetry_window(
 ) -> DataFrame:
     """One card's readings in a closed window, oldest first.
 
-    An unknown card gives no rows here; ``plans.gateway.get_telemetry`` tells it from an empty window.
+    An unknown card gives no rows here; ``Gateway.telemetry`` tells it from an empty window.
     """
     window = TimeWindow.resolve(start, end, now)
     return lookups.telemetry_window(read_table(spark, archive, "gpu_metrics"), uuid, window, cap)
@@ -45,7 +49,7 @@ def telemetry_window(
 def serve_lookups(spark: SparkSession, archive: str) -> DataFrame:
     """Write the response to every logged telemetry request."""
     requests = read_table(spark, archive, "api_requests")
-    return gateway.serve(requests, table_path(archive, "gpu_metrics"), scratch_folder(spark, "responses")).drop("error")
+    return _gateway(spark, archive).serve(requests, scratch_folder(spark, "responses")).drop("error")
 
 
 def lookup_statuses(spark: SparkSession, archive: str) -> DataFrame:
@@ -71,9 +75,9 @@ def gateway_counters(spark: SparkSession, archive: str) -> DataFrame:
 
 def recent_envelopes(spark: SparkSession, archive: str, now: datetime = REPORT_TIME) -> DataFrame:
     """Write the default last-hour response of every known card."""
-    return gateway.export_recent(spark, table_path(archive, "gpu_metrics"), scratch_folder(spark, "recent"), now)
+    return _gateway(spark, archive).export_recent(scratch_folder(spark, "recent"), now)
 
 
 def history_pages(spark: SparkSession, archive: str) -> DataFrame:
     """Write every card's whole history as ordered pages, and return their index."""
-    return gateway.export_history(spark, table_path(archive, "gpu_metrics"), scratch_folder(spark, "history"))
+    return _gateway(spark, archive).export_history(scratch_folder(spark, "history"))

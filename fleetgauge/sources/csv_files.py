@@ -27,7 +27,7 @@ _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 class CsvFiles:
     """CSV files cut into records, blank ones left out.
 
-    ``headers`` has ``path, header_text``, and ``records`` has ``path, line_no, landed_at, record_text``,
+    ``headers`` has ``path, landed_at, header_text``, and ``records`` has ``path, line_no, landed_at, record_text``,
     where ``line_no`` is the line on which the record starts and ``landed_at`` its file's modification time.
     """
 
@@ -42,12 +42,12 @@ Provenance = Callable[[CsvFiles], Exports]
 def read_by(reader_host: str | None = None, read_at: datetime | None = None) -> Provenance:
     """All files count as read by one host, at ``read_at`` or else at the moment they landed.
 
-    A file's id comes from its path and a record's number is its line. The clock plays no part, so a
-    rerun stamps every record as before.
+    A file's id comes from its path and landing time, so a file that is replaced counts as a new one.
+    A record's number is its line. The clock plays no part, so a rerun stamps every record as before.
     """
 
     def identify(files: CsvFiles) -> Exports:
-        file_id = F.xxhash64("path").alias("file_id")
+        file_id = F.xxhash64("path", "landed_at").alias("file_id")
         host = F.lit(reader_host).cast("string").alias("reader_host")
         return Exports(
             files.headers.select(file_id, "path", host, "header_text"),
@@ -85,7 +85,7 @@ def cut_records(lines: DataFrame, scratch: Scratch) -> CsvFiles:
     records = whole.unionByName(rejoined).withColumn("text", without_line_end)
     body = records.where(~F.col("is_header") & (text != ""))
     return CsvFiles(
-        headers=records.where("is_header").select("path", text.alias("header_text")),
+        headers=records.where("is_header").select("path", "landed_at", text.alias("header_text")),
         records=body.select("path", "line_no", "landed_at", text.alias("record_text")),
     )
 

@@ -45,11 +45,12 @@ def with_index(lines: DataFrame) -> DataFrame:
 
 def lines_as_requests(lines: DataFrame) -> DataFrame:
     """The ``placed_lines`` of JSON-lines files as publish requests, whose ids sort in file and line order."""
+    place = F.format_string("%s@%d:%019d:%010d", "path", F.unix_millis("landed_at"), "block", "index")
     return (
         with_index(lines)
         .where(~F.col("line").isin("", "\r"))
         .select(
-            F.format_string("%s:%019d:%010d", *BLOCK, "index").alias("request_id"),
+            place.alias("request_id"),
             F.col("landed_at").alias("received_at"),
             F.lit(None).cast("string").alias("streamer_id"),
             F.col("line").alias("body"),

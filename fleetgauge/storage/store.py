@@ -38,9 +38,10 @@ class ReadingStore:
         """Add readings from outside, after checking them. Raises ``InvalidReadings`` and adds none if bad."""
         has_null = F.array_contains(F.array(*(F.col(name).isNull() for name in READING_COLUMNS)), True)
         keys = readings.groupBy(*STORE_KEY).agg(F.count("*").alias("rows"), F.bool_or(has_null).alias("has_null"))
-        faulty = keys.where((F.col("rows") > 1) | F.col("has_null")).select(F.to_json(F.struct("*"))).first()
-        if faulty:
-            raise InvalidReadings(f"readings have nulls or repeated keys, for example {faulty[0]}")
+        faulty = keys.where((F.col("rows") > 1) | F.col("has_null"))
+        count, example = faulty.agg(F.count("*"), F.to_json(F.min(F.struct(*keys.columns)))).first()
+        if count:
+            raise InvalidReadings(f"{count} keys are repeated or have nulls, for example {example}")
         return self.table.insert_absent(_with_day(readings), STORE_KEY)
 
     def insert(self, readings: DataFrame, order: Sequence[str], batch: Batch | None = None) -> Written:

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fleetgauge.functions.times import DAY, HOUR, MINUTE, floor_to, instant, micros, micros_between, utc_day
 from fleetgauge.operators import leases, ledger
-from fleetgauge.operators.leases import HOLDER, QueueRules
+from fleetgauge.operators.leases import QueueRules
 from fleetgauge.operators.rows import keep_first
 from fleetgauge.session import cached
 from fleetgauge.storage.table import Batch, Table
@@ -35,7 +35,7 @@ def deduplicate_messages(
 
 def _timely_acks(held: DataFrame, acks: DataFrame, forget_after: timedelta | None) -> DataFrame:
     """Join a stream of leases to the acks that come in time. Spark forgets a lease ``forget_after`` its start."""
-    pairs = held.join(leases.ack_elements(acks), HOLDER).where(leases.acked_in_time())
+    pairs = leases.timely_acks(held, acks)
     if forget_after is None:
         return pairs
     # Whole days in an interval follow the session's clock changes, which the extra hour makes up for.
@@ -128,15 +128,10 @@ class LiveLedger:
     ) -> StreamingQuery:
         """Start updating the table from the three streams."""
         held = batches.with_lateness(leases.with_reap_time(deliveries, self._rules), "leased_at", self._horizon)
-        attempts = held.dropDuplicates(["delivery_id", "leased_at"]).withColumn("attempts", F.lit(1))
         acked = _timely_acks(held, batches.with_lateness(acks, "acked_at", self._horizon), self._horizon)
-        events = (
-            messages.select("message_id", "published_at")
-            .unionByName(attempts.select("message_id", "leased_at", "reap_at", "attempts"), allowMissingColumns=True)
-            .unionByName(acked.select("message_id", "acked_at"), allowMissingColumns=True)
-            .withColumn("period", F.unix_seconds(floor_to(F.least(*self._TIMES), self._period)))
-        )
-        return batches.start(events, self._apply, progress, idle_wait)
+        events = ledger.message_events(messages, held.dropDuplicates(["delivery_id", "leased_at"]), acked)
+        period = F.unix_seconds(floor_to(F.least(*self._TIMES), self._period))
+        return batches.start(events.withColumn("period", period), self._apply, progress, idle_wait)
 
     def states(self, now: datetime | None = None) -> DataFrame:
         """The published messages' states as of the last batch, or at a later ``now`` if nothing else happens."""

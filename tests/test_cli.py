@@ -1,4 +1,4 @@
-"""The command line, from a CSV export to an answered look-up."""
+"""The command line, from a CSV export to an answered look-up. The broken records are made up."""
 
 import json
 

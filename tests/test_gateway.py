@@ -6,9 +6,10 @@ import math
 import pytest
 
 from fleetgauge.operators import lookups
-from fleetgauge.plans import gateway
+from fleetgauge.plans.gateway import Gateway, UnknownGpu
 from fleetgauge.queries.gateway import telemetry_window
 from fleetgauge.storage.store import ReadingStore
+from fleetgauge.storage.table import Table
 from tests.build import at, reading, table, values
 
 
@@ -35,17 +36,17 @@ def request(number, uuid, start=None, end=None):
 
 
 def test_the_default_window_is_the_last_hour_with_both_ends(spark, store):
-    rows = gateway.get_telemetry(spark, store, "GPU-a", now=at(0))
+    rows = Gateway(spark, store).telemetry("GPU-a", now=at(0))
     expected = [(1, at(-3600), "node-1"), (2, at(0), "Node-1"), (3, at(0), "node-1")]
     assert values(rows, "position", "timestamp", "hostname") == expected
-    capped = gateway.get_telemetry(spark, store, "GPU-a", now=at(0), cap=2)
+    capped = Gateway(spark, store, cap=2).telemetry("GPU-a", now=at(0))
     assert values(capped, "position", "timestamp", "hostname") == expected[:2]
 
 
 def test_an_unknown_gpu_is_not_an_empty_window(spark, store):
-    assert gateway.get_telemetry(spark, store, "GPU-b", now=at(0)).isEmpty()
-    with pytest.raises(gateway.UnknownGpu):
-        gateway.get_telemetry(spark, store, "gpu-a", now=at(0))
+    assert Gateway(spark, store).telemetry("GPU-b", now=at(0)).isEmpty()
+    with pytest.raises(UnknownGpu):
+        Gateway(spark, store).telemetry("gpu-a", now=at(0))
 
 
 @pytest.mark.parametrize(
@@ -54,7 +55,7 @@ def test_an_unknown_gpu_is_not_an_empty_window(spark, store):
 )
 def test_bad_requests_are_refused(spark, store, arguments):
     with pytest.raises(ValueError):
-        gateway.get_telemetry(spark, store, *arguments, now=at(0))
+        Gateway(spark, store).telemetry(*arguments, now=at(0))
 
 
 def test_a_window_is_pushed_to_the_scan_and_needs_no_shuffle(spark, sample_archive, capsys):
@@ -66,7 +67,7 @@ def test_a_window_is_pushed_to_the_scan_and_needs_no_shuffle(spark, sample_archi
 
 
 def test_the_list_is_written_in_host_and_slot_order(spark, store, tmp_path):
-    gateway.export_gpu_list(spark, store, f"{tmp_path}/gpus")
+    Gateway(spark, store).export_gpus(f"{tmp_path}/gpus")
     assert [tuple(gpu.values()) for gpu in json_lines(tmp_path / "gpus")] == [
         ("GPU-a", "Node-1", "0", "M1"),
         ("GPU-a", "node-1", "0", "M1"),
@@ -77,7 +78,7 @@ def test_the_list_is_written_in_host_and_slot_order(spark, store, tmp_path):
 
 def test_responses_are_standard_json_with_data_or_an_error(spark, store, tmp_path):
     requests = [request(1, "GPU-a"), request(2, "GPU-b"), request(3, "GPU-c"), request(4, "GPU-a", "today")]
-    gateway.serve(table(spark, "api_requests", requests), store, f"{tmp_path}/out")
+    Gateway(spark, store).serve(table(spark, "api_requests", requests), f"{tmp_path}/out")
     found, *others = sorted(json_lines(tmp_path / "out"), key=lambda response: response["request_id"])
     assert [entry["value"] for entry in found["data"]] == ["NaN", 1.0, "-Infinity"]
     assert found["data"][0]["timestamp"] == "2026-03-07T23:00:00.000000Z"
@@ -88,6 +89,22 @@ def test_responses_are_standard_json_with_data_or_an_error(spark, store, tmp_pat
     ]
 
 
+def test_with_a_gpu_list_only_the_requested_days_are_opened(spark, tmp_path):
+    rows = table(spark, "gpu_metrics", [reading(0), reading(-900_000, uuid="GPU-old")])
+    ReadingStore(spark, f"{tmp_path}/store").load(rows)
+    Table(spark, f"{tmp_path}/list").create(lookups.distinct_gpus(rows))
+    (old_day,) = tmp_path.glob("store/*/ts_date=2026-02-*/*.parquet")
+    old_day.write_text("made unreadable for the test")
+
+    gateway = Gateway(spark, f"{tmp_path}/store", f"{tmp_path}/list")
+    assert values(gateway.gpus(), "id") == ["GPU-a", "GPU-old"]
+    assert gateway.telemetry("GPU-old", now=at(0)).isEmpty()
+    assert values(gateway.export_recent(f"{tmp_path}/recent", at(0)), "id", "count") == [("GPU-a", 1), ("GPU-old", 0)]
+    requests = [request(1, "GPU-a", end="9999-12-31T23:59:59-05:00"), request(2, "GPU-old"), request(3, "GPU-c")]
+    served = gateway.serve(table(spark, "api_requests", requests), f"{tmp_path}/out")
+    assert values(served, "request_id", "status", "count") == [(1, 200, 1), (2, 200, 0), (3, 404, None)]
+
+
 def test_a_cut_answer_says_where_to_continue(spark, store):
     requests = table(spark, "api_requests", [request(1, "GPU-a"), request(2, "GPU-a", at(0).isoformat())])
     cut = lookups.truncated_lookups(requests, ReadingStore(spark, store).read(), cap=2)
@@ -95,7 +112,7 @@ def test_a_cut_answer_says_where_to_continue(spark, store):
 
 
 def test_history_pages_hold_every_reading_once_in_order(spark, store, tmp_path):
-    index = gateway.export_history(spark, store, str(tmp_path), page_size=2)
+    index = Gateway(spark, store, cap=2).export_history(str(tmp_path))
     assert values(index, "uuid", "page", "count", "is_last") == [
         ("GPU-a", 1, 2, False),
         ("GPU-a", 2, 2, False),

@@ -45,7 +45,7 @@ def test_the_forecast_beats_the_last_observation(spark, large_archive):
 
 @pytest.mark.parametrize("column", JOBS)
 def test_a_prediction_depends_neither_on_later_readings_nor_on_the_layout(spark, sample_archive, tmp_path, column):
-    train, score = JOBS[column]
+    train, _ = JOBS[column]
     readings = read_table(spark, sample_archive, "gpu_metrics")
     moment = instant(TRAINING_CUT + timedelta(hours=47, minutes=55))
     first_unknown = moment + timedelta(minutes=1) if column == "risk" else moment
@@ -57,10 +57,18 @@ def test_a_prediction_depends_neither_on_later_readings_nor_on_the_layout(spark,
 
     original = until_moment(train(readings, TRAINING_CUT, str(tmp_path)))
     assert len(set(original.values())) > 100
-    assert until_moment(score(readings, str(tmp_path))).items() >= original.items()
     assert until_moment(train(altered.repartition(5), TRAINING_CUT, str(tmp_path))).items() >= original.items()
 
 
+@pytest.mark.parametrize("column", JOBS)
+def test_a_saved_model_predicts_from_new_readings_as_it_did_in_the_trial(spark, sample_archive, tmp_path, column):
+    train, score = JOBS[column]
+    readings = read_table(spark, sample_archive, "gpu_metrics")
+    minute, uuid, in_trial = values(train(readings, TRAINING_CUT, str(tmp_path)), "minute", "uuid", column)[-50]
+    known = readings.where(F.col("ts") < instant(minute + timedelta(minutes=column == "risk")))
+    assert dict(values(score(known, str(tmp_path)), "uuid", column))[uuid] == in_trial
+
+
 def test_models_with_nothing_to_learn_from_fall_back(spark, tmp_path):
     readings = table(spark, "gpu_metrics", [reading(0, 50.0), reading(60, 52.0), reading(120, 255.0)])
     assert values(training.train_fault_risk(readings, at(0), f"{tmp_path}/risk"), "risk") == [0.5] * 3

@@ -10,7 +10,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from fleetgauge.functions.numbers import merge_moments
-from fleetgauge.operators import ordered, trailing
+from fleetgauge.operators import leases, ordered, trailing
 from fleetgauge.operators.components import component_roots
 from fleetgauge.operators.rows import join_skewed, keep_first, with_winner
 from fleetgauge.operators.trailing import with_trailing
@@ -19,6 +19,11 @@ from tests.build import at, values
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 NO_COALESCING = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+SMALL_THRESHOLDS = {
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+    "spark.sql.shuffle.partitions": "64",
+}
 
 
 @pytest.fixture(scope="module")
@@ -147,14 +152,20 @@ def test_keep_first_reduces_a_hot_key_before_the_shuffle(spark, capsys):
 
 
 def test_a_join_to_an_aggregate_lets_spark_split_the_hot_partition(spark, capsys):
-    small_thresholds = {
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
-        "spark.sql.shuffle.partitions": "64",
-    }
     rows = hot_rows(spark)
-    with overridden(spark, NO_BROADCAST | small_thresholds):
+    with overridden(spark, NO_BROADCAST | SMALL_THRESHOLDS):
         joined = join_skewed(rows, rows.groupBy("key").count(), ["key"])
         assert len(joined.collect()) == rows.count()
         joined.explain()
     assert "skew=true" in capsys.readouterr().out
+
+
+def test_a_delivery_that_is_acked_over_and_over_is_split_too(spark, capsys):
+    rows = hot_rows(spark).withColumns({"delivery_id": F.col("key").cast("string"), "consumer_id": F.lit("c1")})
+    acks = rows.selectExpr("id AS ack_id", "ts AS acked_at", "consumer_id", "array(delivery_id) AS delivery_ids")
+    deliveries = rows.where("key >= 0 OR id = 0").selectExpr(*leases.HOLDER, "ts AS leased_at", "ts AS lease_expires")
+    with overridden(spark, NO_BROADCAST | SMALL_THRESHOLDS):
+        settled = leases.settle(deliveries, acks)
+        assert len(settled.collect()) == deliveries.count()
+        settled.explain()
+    assert "skew=true" in capsys.readouterr().out

@@ -1,4 +1,4 @@
-"""Streams that are stopped, fail, replay a batch or get their rows late."""
+"""Streams that are stopped, fail, replay a batch or get their rows late. The broken input is made up."""
 
 import json
 from datetime import timedelta
