@@ -24,7 +24,7 @@ from fleetgauge.functions.times import (
 )
 from fleetgauge.operators import ordered
 from fleetgauge.operators.rows import join_skewed, with_computed
-from fleetgauge.session import concurrently
+from fleetgauge.session import checkpointed
 
 GPU_COLUMNS = ("id", "hostname", "gpu_id", "model_name")
 GPU_ORDER = ("hostname", "gpu_id", "id", "model_name")
@@ -191,30 +191,27 @@ def _locate(requests: DataFrame, entries: DataFrame) -> tuple[DataFrame, DataFra
     """Number the requested cards' entries, and find the range of numbers in each request's window.
 
     Returns ``entries`` with a ``number``, and ``(request_id, uuid, skipped, matched)``: a window holds
-    the ``matched`` entries that follow the first ``skipped``.
+    the ``matched`` entries that follow the first ``skipped``. The bounds of the windows are sorted in
+    among the entries, so one running count gives both.
     """
     windows = resolve_requests(requests).where(F.col("error").isNull())
     wanted = windows.groupBy("uuid").agg(F.min("window_start").alias("since"), F.max("window_end").alias("until"))
     candidates = join_skewed(entries, wanted, ["uuid"]).where("timestamp BETWEEN since AND until")
 
-    # The bounds are sorted in among a card's instants: starts before an equal instant, and ends after it.
-    instants = candidates.groupBy("uuid", "timestamp").count().withColumn("side", F.lit(0))
+    # At one instant, the starts sort before the entries (side 0) and the ends after them.
     sides = F.stack(F.lit(2), "window_start", F.lit(-1), "window_end", F.lit(1))
-    bounds = windows.select("request_id", "uuid", F.lit(0).alias("count"), sides.alias("timestamp", "side"))
-    timeline = instants.unionByName(bounds, allowMissingColumns=True)
-
-    order = [name for name in ENTRY_ORDER if name in entries.columns]
-    numbered, counted = concurrently(
-        entries.sparkSession,
-        lambda: ordered.scan(candidates.select(*entries.columns), ["uuid"], order, number=ordered.row_number()),
-        lambda: ordered.scan(timeline, ["uuid"], ["timestamp", "side"], passed=ordered.total(F.col("count"))),
-    )
+    bounds = windows.select("request_id", "uuid", sides.alias("timestamp", "side"))
+    timeline = candidates.select(*entries.columns, F.lit(0).alias("side")).unionByName(bounds, allowMissingColumns=True)
+    order = ["timestamp", "side", *(name for name in ENTRY_ORDER[1:] if name in entries.columns)]
+    is_entry = F.col("side") == 0
+    counted = checkpointed(ordered.scan(timeline, ["uuid"], order, number=ordered.total(is_entry.cast("bigint"))))
+
     ranges = (
-        counted.where(F.col("side") != 0)
+        counted.where(~is_entry)
         .groupBy("request_id", "uuid")
-        .agg(F.min("passed").alias("skipped"), (F.max("passed") - F.min("passed")).alias("matched"))
+        .agg(F.min("number").alias("skipped"), (F.max("number") - F.min("number")).alias("matched"))
     )
-    return numbered, ranges
+    return counted.where(is_entry).select(*entries.columns, "number"), ranges
 
 
 def lookup_rows(requests: DataFrame, readings: DataFrame, cap: int = RESPONSE_CAP) -> DataFrame:

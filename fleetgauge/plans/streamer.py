@@ -73,8 +73,12 @@ def load_exports(
     order = READ_ORDER if time_source == TimeSource.READ else RECORD_KEY
     store = ReadingStore(spark, store_location)
     with Scratch(spark) as scratch:
-        _, files = concurrently(spark, lambda: store.create(seed), lambda: read_csv_files(spark, folder, scratch))
-        return ingest_exports(read_messages(provenance(files), scratch, time_source, bad_limit), order, store, output)
+        _, messages = concurrently(
+            spark,
+            lambda: store.create(seed),
+            lambda: read_messages(provenance(read_csv_files(spark, folder, scratch)), scratch, time_source, bad_limit),
+        )
+        return ingest_exports(messages, order, store, output)
 
 
 def read_messages(exports: Exports, scratch: Scratch, time_source: TimeSource, bad_limit: int) -> Messages:

@@ -20,6 +20,10 @@ from fleetgauge.operators.exports import Exports
 from fleetgauge.sources.lines import BLOCK, in_block, placed_lines, plain_uri, read_text, with_index
 from fleetgauge.storage.folders import Scratch
 
+# A quote that is never closed would turn the rest of a huge file into one record. Beyond this many lines,
+# far more than any message may hold, the text goes on as a further record, which is malformed like the first.
+MAX_RECORD_LINES = 250_000
+
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
 
@@ -121,7 +125,8 @@ def _number_lines(lines: DataFrame) -> DataFrame:
     own_line_no = F.col("lines_before") + index
     goes_on = F.when(F.col("starts_inside"), F.col("if_inside")).otherwise(F.col("if_outside"))
     last_end = F.max(F.when(~goes_on, own_line_no)).over(in_block().rowsBetween(Window.unboundedPreceding, -1))
-    numbered = steps.join(_block_starts(steps), BLOCK).withColumn("line_no", F.coalesce(last_end, "last_end") + 1)
+    lines_into_record = (own_line_no - F.coalesce(last_end, "last_end") - 1) % MAX_RECORD_LINES
+    numbered = steps.join(_block_starts(steps), BLOCK).withColumn("line_no", own_line_no - lines_into_record)
     return numbered.select(
         "path",
         "landed_at",

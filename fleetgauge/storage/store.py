@@ -5,6 +5,7 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from fleetgauge.functions.times import utc_day
 from fleetgauge.schema import READING_COLUMNS, READING_SCHEMA, STORE_KEY
@@ -26,8 +27,10 @@ class ReadingStore:
 
     def create(self, copy_of: DataFrame | None = None) -> "ReadingStore":
         """Create the store unless it exists: empty, or as a copy of another store's readings."""
-        if not self.table.exists():
-            self.table.create(_with_day(self.table.scan((), READING_SCHEMA) if copy_of is None else copy_of))
+        if copy_of is None:
+            self.table.create_empty(StructType(list(READING_SCHEMA)).add("ts_date", "date"))
+        else:
+            self.table.create(_with_day(copy_of))
         return self
 
     def append(self, readings: DataFrame) -> None:

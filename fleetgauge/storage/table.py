@@ -29,6 +29,8 @@ from fleetgauge.storage.folders import Folder, OwnFolder, numbered
 # A batch's keys are broadcast only if they take up no more than this.
 BROADCAST_KEY_BYTES = 32 * 2**20
 _ROW_OVERHEAD_BYTES = 64
+# A filter of more spans of time than this would cost more than it saves.
+_MAX_SPANS = 100
 
 Change = Callable[[DataFrame], DataFrame]
 # Picks partitions by their value, which it is given as text.
@@ -143,6 +145,10 @@ class Table:
         """Start the table with ``rows`` unless it exists. Tells whether it did."""
         return not self.exists() and self._publish(Version(), self.stage(rows))
 
+    def create_empty(self, schema: StructType) -> bool:
+        """Start the table without rows unless it exists. Tells whether it did."""
+        return not self.exists() and self._publish(Version(), Written(self, schema))
+
     def append(self, rows: DataFrame) -> None:
         """Add ``rows`` without looking at those that the table has."""
         self.swap((), self.stage(rows))
@@ -256,25 +262,29 @@ class Table:
     def _without_taken(self, rows: DataFrame, key: Sequence[str], folders: Sequence[str]) -> DataFrame:
         """The rows whose key is in none of ``folders``.
 
-        Only the key columns are read, and only in the rows' own partitions and span of time.
+        Only the key columns are read, in the rows' own partitions. If the key has a timestamp, the rows'
+        span of time in each partition narrows the search further.
         """
         if not folders:
             return rows
         times = [name for name in key if isinstance(rows.schema[name].dataType, TimestampType)]
         key_text = F.concat_ws("", *(name for name in key if name not in times))
-        partitions, key_bytes, *spans = rows.agg(
-            F.collect_set(F.concat_ws("", *self._partition)),
-            F.sum(F.octet_length(key_text) + _ROW_OVERHEAD_BYTES),
-            *(F.array(F.unix_micros(F.min(name)), F.unix_micros(F.max(name))) for name in times),
-        ).first()
-        if not (folders := within(folders, set(partitions))):
+        extents = (
+            rows.groupBy(F.concat_ws("", *self._partition).alias("partition"))
+            .agg(
+                F.sum(F.octet_length(key_text) + _ROW_OVERHEAD_BYTES).alias("key_bytes"),
+                *(F.array(F.unix_micros(F.min(name)), F.unix_micros(F.max(name))).alias(name) for name in times),
+            )
+            .collect()
+        )
+        if not (folders := within(folders, {extent.partition for extent in extents})):
             return rows
 
-        keys = rows.select(*key)
         taken = self.scan(folders, rows.select(*key, *self._partition).schema).select(*key)
-        for name, span in zip(times, spans):
-            taken = taken.where(F.col(name).between(*(F.timestamp_micros(F.lit(bound)) for bound in span)))
-        if key_bytes <= BROADCAST_KEY_BYTES:
+        for name in times if len(extents) <= _MAX_SPANS else ():
+            spans = "{} BETWEEN timestamp_micros({}) AND timestamp_micros({})"
+            taken = taken.where(" OR ".join(spans.format(name, *extent[name]) for extent in extents))
+        if sum(extent.key_bytes for extent in extents) <= BROADCAST_KEY_BYTES:
             # The stored keys are filtered where they lie. What is left is no larger than the batch's keys.
-            taken = F.broadcast(taken.join(F.broadcast(keys), list(key), "left_semi"))
+            taken = F.broadcast(taken.join(F.broadcast(rows.select(*key)), list(key), "left_semi"))
         return rows.join(taken, list(key), "left_anti").select(*rows.columns)

@@ -11,6 +11,7 @@ from fleetgauge.operators.exports import RefusedExports, TimeSource
 from fleetgauge.plans import streamer
 from fleetgauge.schema import MESSAGE_FIELDS
 from fleetgauge.session import overridden
+from fleetgauge.sources import csv_files
 from fleetgauge.sources.csv_files import read_by, read_csv_files
 from fleetgauge.storage.folders import Scratch
 from fleetgauge.storage.store import ReadingStore
@@ -47,6 +48,13 @@ def test_records_are_cut_alike_wherever_a_file_is_split(spark, tmp_path, block_b
     assert values(exports.records, "record_no", "record_text") == expected
 
 
+def test_a_quote_that_stays_open_is_not_gathered_whole_but_loses_no_text(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_files, "MAX_RECORD_LINES", 3)
+    write_export(tmp_path / "a.csv", HEADER, 'a,"b', *"cdef", 'g"', "h,i")
+    records = values(read(spark, tmp_path).records, "record_no", "record_text")
+    assert records == [(2, 'a,"b\nc\nd'), (5, 'e\nf\ng"'), (8, "h,i")]
+
+
 def test_line_ends_and_compression_do_not_change_the_records(spark, tmp_path):
     lines = (HEADER, record(labels_raw='"a\r\nb"'), "", record(1))
     write_export(tmp_path / "windows.csv", *lines, line_end="\r\n")

@@ -1,5 +1,6 @@
 """The store and the tables under it: keys, failures, concurrent writers and compaction."""
 
+import itertools
 import math
 import sqlite3
 from contextlib import closing
@@ -9,6 +10,8 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
@@ -62,6 +65,17 @@ def test_the_first_writer_of_a_key_wins(store, readings, monkeypatch, broadcast_
     assert values(store.read(), "value", "uuid") == [(2.0, "GPU-b"), (4.0, "GPU-a"), (5.0, "GPU-a")]
 
 
+@settings(max_examples=5, deadline=None, database=None)
+@given(batches=st.lists(st.lists(st.sampled_from([-DAY, -1, 0, 1, DAY]), max_size=5), min_size=2, max_size=3))
+def test_the_store_does_not_depend_on_batch_boundaries_or_replays(spark, tmp_path_factory, batches):
+    store, arrivals, expected = ReadingStore(spark, tmp_path_factory.mktemp("store")), itertools.count(0.0), {}
+    for seconds in [*batches, batches[0]]:
+        rows = [reading(second, next(arrivals)) for second in seconds]
+        store.insert(table(spark, "gpu_metrics", rows[::-1]), ["value"])
+        expected = {row[0]: row for row in reversed(rows)} | expected
+    assert values(store.read(), *READING_COLUMNS) == sorted(expected.values())
+
+
 def test_an_empty_batch_and_a_second_create_change_nothing(store, readings, tmp_path):
     store.create(readings(reading(0)))
     files = sorted(tmp_path.rglob("*"))
