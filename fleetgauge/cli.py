@@ -16,14 +16,16 @@ from fleetgauge import defaults
 from fleetgauge.functions.times import parse_instant
 from fleetgauge.operators.exports import TimeSource
 from fleetgauge.operators.leases import QueueRules
-from fleetgauge.plans import collector, compaction, queue, streamer, training, workflow
+from fleetgauge.plans import collector, compaction, queue, streamer, training
 from fleetgauge.plans.gateway import Gateway, UnknownGpu
+from fleetgauge.plans.rollup import refresh_rollup
 from fleetgauge.queries.catalog import REPORTS
 from fleetgauge.session import build_session
 from fleetgauge.sources.archive import read_log, read_queue_logs
 from fleetgauge.sources.csv_files import read_by, read_csv_files
 from fleetgauge.sources.lines import lines_as_requests, placed_lines, read_text
 from fleetgauge.sources.streams import FILES_PER_BATCH, line_stream, log_stream
+from fleetgauge.storage.database import Database
 from fleetgauge.storage.folders import Scratch
 from fleetgauge.storage.json_lines import as_json
 from fleetgauge.storage.store import ReadingStore, read_readings
@@ -112,23 +114,30 @@ def load_json_lines(
 
 
 @command
-def load_polls(spark: SparkSession, polls: str, *, store: str, output: str, acknowledge: bool = False) -> None:
-    """Load a log of poll responses into the store; with --acknowledge, write the ack requests afterwards."""
-    responses = read_log(spark, polls, "consume_responses")
-    if acknowledge:
-        print(json.dumps({"ack_requests": collector.collect_and_acknowledge(responses, store, output).count()}))
-    else:
-        print(json.dumps(collector.collect(responses, store, output).counts()))
+def load_polls(spark: SparkSession, polls: str, *, store: str, output: str, writers: int = 1) -> None:
+    """Load a log of poll responses into the store, with one or more writers at a time."""
+    for ingested in collector.collect_in_parallel(read_log(spark, polls, "consume_responses"), store, output, writers):
+        print(json.dumps(ingested.counts()))
 
 
 @command
-def load_messages(spark: SparkSession, messages: str, *, store: str, rollup: str | None = None) -> None:
-    """Load a log of queued messages into the store; with --rollup, update that hourly summary too."""
-    log = read_log(spark, messages, "queue_messages")
-    if rollup:
-        workflow.ingest_with_rollup(log, store, rollup)
-    else:
-        print(json.dumps({"added": queue.merge_messages(log, ReadingStore(spark, store)).count}))
+def acknowledge_polls(spark: SparkSession, polls: str, *, store: str, output: str) -> None:
+    """Load a log of poll responses into the store, and then write the ack requests that are owed."""
+    requests = collector.collect_and_acknowledge(read_log(spark, polls, "consume_responses"), store, output)
+    print(json.dumps({"ack_requests": requests.count()}))
+
+
+@command
+def load_messages(spark: SparkSession, messages: str, *, store: str) -> None:
+    """Load a log of queued messages into the store."""
+    added = queue.merge_messages(read_log(spark, messages, "queue_messages"), ReadingStore(spark, store))
+    print(json.dumps({"added": added.count}))
+
+
+@command
+def load_database(spark: SparkSession, messages: str, *, database: str) -> None:
+    """Load a log of queued messages into the readings table at a postgresql:// URL or in a SQLite file."""
+    queue.load_database(read_log(spark, messages, "queue_messages"), Database.at(database))
 
 
 @command
@@ -191,13 +200,17 @@ def keep(
 
 
 @command
-def compact(
-    spark: SparkSession, *, store: str, before: date, target_bytes: int = compaction.TARGET_FILE_BYTES
-) -> None:
+def compact(spark: SparkSession, *, store: str, before: date, target_bytes: int = compaction.TARGET_FILE_BYTES) -> None:
     """Rewrite the store's days before a date into files of a target size."""
     _print_rows(compaction.compact(spark, store, before, target_bytes).orderBy("day"))
 
 
+@command
+def rollup(spark: SparkSession, *, store: str, table: str) -> None:
+    """Bring an hourly summary table up to date with the store."""
+    refresh_rollup(spark, store, table)
+
+
 @command
 def show(spark: SparkSession, table: str) -> None:
     """Print the rows of a table that a job keeps, such as a quarantine."""

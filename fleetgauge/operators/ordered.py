@@ -88,16 +88,16 @@ def has_next() -> Running:
     return Running(F.lit(True), lambda name, _: F.max(name), _lead, _lead, looks_ahead=True)
 
 
-def overload(rows: DataFrame, size: str) -> Column:
-    """An aggregate over the sizes of slices: how many times a task's fair share the largest one is."""
+def is_unbalanced(rows: DataFrame, size: str) -> Column:
+    """An aggregate over the sizes of slices of ``rows``: whether the largest exceeds a task's fair share."""
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return F.coalesce(F.max(size) / F.greatest(F.sum(size) / tasks, F.lit(SMALL_SLICE_ROWS)), F.lit(0.0))
+    return F.max(size) > F.greatest(F.sum(size) / tasks, F.lit(SMALL_SLICE_ROWS))
 
 
-def _range_slices(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+def range_slices(rows: DataFrame, order: Sequence[str], split_ties: bool = True) -> DataFrame:
     """Add ``_slice`` for ranges of equal size. They come from a sample, so they differ between evaluations."""
-    tie_break = F.xxhash64(*(name for name, kind in rows.dtypes if "map<" not in kind))
-    return rows.repartitionByRange(*order, tie_break).withColumn("_slice", F.spark_partition_id())
+    tie_break = [F.xxhash64(*(name for name, kind in rows.dtypes if "map<" not in kind))] if split_ties else []
+    return rows.repartitionByRange(*order, *tie_break).withColumn("_slice", F.spark_partition_id())
 
 
 def scan(rows: DataFrame, key: Sequence[str], order: Sequence[str], **columns: Running) -> DataFrame:
@@ -113,7 +113,7 @@ def scan(rows: DataFrame, key: Sequence[str], order: Sequence[str], **columns: R
     sliced = valued.withColumn("_slice", floor_to(order[0], TIME_SLICE))
     stand_ins, is_balanced = _stand_ins(sliced, key, order, columns)
     if not is_balanced:
-        sliced = checkpointed(_range_slices(valued, [*key, *order]))
+        sliced = checkpointed(range_slices(valued, [*key, *order]))
         stand_ins, _ = _stand_ins(sliced, key, order, columns)
 
     in_slice = Window.partitionBy(*key, "_slice").orderBy("_side", *order)
@@ -140,11 +140,11 @@ def _stand_ins(
     sizes = Observation()
     stand_ins = checkpointed(
         summaries.withColumns(carried)
-        .observe(sizes, overload(sliced, "_rows").alias("overload"))
+        .observe(sizes, is_unbalanced(sliced, "_rows").alias("unbalanced"))
         .where(F.array_contains(F.array(*(F.col(name).isNotNull() for name in columns)), True))
         .select(*key, "_slice", *columns, F.explode(F.lit(sides)).alias("_side"))
     )
-    return stand_ins, sizes.get["overload"] <= 1
+    return stand_ins, not sizes.get["unbalanced"]
 
 
 def leading(count: int, value: Column) -> Measure:
@@ -191,7 +191,7 @@ def runs(
             )
         )
 
-    sliced = _range_slices(rows, [*key, *edge]) if slice_by is None else rows.withColumn("_slice", slice_by)
+    sliced = range_slices(rows, [*key, *edge]) if slice_by is None else rows.withColumn("_slice", slice_by)
     pieces = merge(
         sliced.withColumns({"first": F.struct(*edge), "last": F.struct(*edge)}),
         group=[*key, "_slice"],

@@ -14,16 +14,11 @@ from fleetgauge.schema import CORE_UTIL
 ROLLUP_KEY = ("uuid", "metric_name", "hour")
 
 
-def with_hour(readings: DataFrame) -> DataFrame:
-    """Add ``hour``, which completes ``ROLLUP_KEY``."""
-    return readings.withColumn("hour", floor_to("ts", HOUR))
-
-
 def hourly_rollup(readings: DataFrame) -> DataFrame:
     """Per card, metric and hour: the number of readings, and statistics of the finite ones."""
     finite = F.when(is_finite("value"), F.col("value"))
     return (
-        with_hour(readings)
+        readings.withColumn("hour", floor_to("ts", HOUR))
         .groupBy(*ROLLUP_KEY)
         .agg(
             F.count("*").alias("readings"),
@@ -35,6 +30,17 @@ def hourly_rollup(readings: DataFrame) -> DataFrame:
     )
 
 
+def merge_rollups(groups: DataFrame) -> DataFrame:
+    """Combine rows of ``hourly_rollup`` that summarise different readings of the same group."""
+    return groups.groupBy(*ROLLUP_KEY).agg(
+        F.sum("readings").alias("readings"),
+        F.sum("finite").alias("finite"),
+        F.min("min_value").alias("min_value"),
+        F.max("max_value").alias("max_value"),
+        F.try_divide(F.sum(F.col("mean_value") * F.col("finite")), F.sum("finite")).alias("mean_value"),
+    )
+
+
 def fleet_summary(readings: DataFrame) -> DataFrame:
     """Each metric per host and model, with subtotals per model and for the fleet.
 

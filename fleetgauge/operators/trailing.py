@@ -1,10 +1,10 @@
 """Aggregates over a trailing time window, in linear time.
 
 Spark evaluates a sliding range frame anew for every row, which is quadratic for a card that reports
-very often, and does so in one task per key. Here the window is cut into slices. For any row it then
-consists of the tail of one slice, some whole slices and the head of the row's own slice. Heads and
-tails are growing frames, and whole slices are summarised once. Nothing is ever subtracted, so the
-method suits maxima, and a glitch cannot spoil the precision of windows that it is not part of.
+very often, and does so in one task per key. Here time is cut into periods that divide the window. For any
+row the window then consists of the tail of one period, some whole periods and the head of the row's own.
+Heads and tails are growing frames, and whole periods are summarised once. Nothing is ever subtracted, so
+the method suits maxima, and a glitch cannot spoil the precision of windows that it is not part of.
 """
 
 from collections.abc import Callable, Sequence
@@ -13,12 +13,12 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetgauge.functions.times import floor_to, micros
-from fleetgauge.operators.ordered import overload
+from fleetgauge.functions.times import micros
+from fleetgauge.operators.ordered import is_unbalanced, range_slices
 from fleetgauge.operators.rows import with_computed
+from fleetgauge.session import checkpointed
 
-# How many slices a window may be cut into. More of them spread a busy key further, but cost more per row.
-SLICE_COUNTS = (10, 50, 250, 1000)
+PERIODS_PER_WINDOW = 10
 
 Over = Callable[[Column], Column]
 
@@ -38,40 +38,51 @@ def with_trailing(
     ``summarise(value, over)`` builds the summary from aggregates that skip nulls, each wrapped in
     ``over``. ``merge`` combines an array of summaries, some of which may be null, into one.
     """
-    width = _slice_width(rows, key, length)
-    at = F.unix_micros("ts")
-    placed = rows.withColumns({"_value": value, "_offset": F.pmod(at, F.lit(width))})
-    placed = placed.withColumn("_slice", at - F.col("_offset"))
+    width, remainder = divmod(micros(length), PERIODS_PER_WINDOW)
+    if width <= 0 or remainder:
+        raise ValueError(f"the window must be a positive multiple of {PERIODS_PER_WINDOW} microseconds")
+    timeline = _timeline(rows.withColumn("_value", value), key, width)
+    piece = [*key, "_period", "_slice"]
 
-    # Every value is seen again one window later, in the slice whose rows have it near their start.
-    echoes = placed.where(F.col("_value").isNotNull()).select(
-        *key, (F.col("_slice") + micros(length)).alias("_slice"), "_offset", F.col("_value").alias("_echo")
-    )
-    in_slice = Window.partitionBy(*key, "_slice")
-    head = in_slice.orderBy("_offset").rangeBetween(Window.unboundedPreceding, 0 if include_current else -1)
-    tail = in_slice.orderBy(F.desc("_offset")).rangeBetween(Window.unboundedPreceding, 0)
-    edges = (
-        placed.withColumn("_own", F.lit(True))
-        .unionByName(echoes, allowMissingColumns=True)
-        .withColumn("_head", summarise(F.col("_value"), lambda aggregate: aggregate.over(head)))
-        .withColumn("_tail", summarise(F.col("_echo"), lambda aggregate: aggregate.over(tail)))
-        .where("_own")
+    in_piece = Window.partitionBy(*piece)
+    head = in_piece.orderBy("_offset").rangeBetween(Window.unboundedPreceding, 0 if include_current else -1)
+    tail = in_piece.orderBy(F.desc("_offset")).rangeBetween(Window.unboundedPreceding, 0)
+    edges = timeline.withColumns(
+        {
+            "_head": summarise(F.col("_value"), lambda aggregate: aggregate.over(head)),
+            "_tail": summarise(F.col("_echo"), lambda aggregate: aggregate.over(tail)),
+        }
     )
 
-    between = Window.partitionBy(*key).orderBy("_slice").rangeBetween(width - micros(length), -width)
+    in_period = Window.partitionBy(*key, "_period").orderBy("_slice")
+    whole_periods = Window.partitionBy(*key).orderBy("_period").rangeBetween(1 - PERIODS_PER_WINDOW, -1)
+    between = F.concat(
+        F.collect_list("_echo").over(in_period.rowsBetween(1, Window.unboundedFollowing)),
+        F.collect_list("_value").over(whole_periods),
+        F.collect_list("_value").over(in_period.rowsBetween(Window.unboundedPreceding, -1)),
+    )
     middles = (
-        placed.groupBy(*key, "_slice")
-        .agg(summarise(F.col("_value"), lambda aggregate: aggregate).alias("_whole"))
-        .select(*key, "_slice", merge(F.collect_list("_whole").over(between)).alias("_middle"))
+        timeline.groupBy(*piece)
+        .agg(*(summarise(F.col(name), lambda aggregate: aggregate).alias(name) for name in ("_value", "_echo")))
+        .repartition(*key)
+        .select(*piece, merge(between).alias("_middle"))
     )
-    parts = edges.join(middles, [*key, "_slice"])
+    parts = edges.where("_own").join(middles, piece)
     return with_computed(parts, trailing=merge(F.array("_tail", "_middle", "_head"))).select(*rows.columns, "trailing")
 
 
-def _slice_width(rows: DataFrame, key: Sequence[str], length: timedelta) -> int:
-    """The widest slice, in microseconds, that should keep the busiest key within a task's share."""
-    coarsest, *_, finest = SLICE_COUNTS
-    if micros(length) <= 0 or micros(length) % finest:
-        raise ValueError("the window must be a positive whole number of milliseconds")
-    (times,) = rows.groupBy(*key, floor_to("ts", length / coarsest)).count().agg(overload(rows, "count")).first()
-    return micros(length) // next((count for count in SLICE_COUNTS if count >= coarsest * times), finest)
+def _timeline(rows: DataFrame, key: Sequence[str], width: int) -> DataFrame:
+    """Place each row in its period, and an echo of its value one window later, where it leaves the window.
+
+    If a burst makes one period too large for a task, periods are cut further into slices of equal size.
+    """
+    own = rows.withColumns({"_own": F.lit(True), "_offset": F.pmod(F.unix_micros("ts"), F.lit(width))})
+    own = own.withColumn("_period", F.expr(f"(unix_micros(ts) - _offset) DIV {width}"))
+    later = (F.col("_period") + PERIODS_PER_WINDOW).alias("_period")
+    echoes = own.select(*key, later, "_offset", F.col("_value").alias("_echo"))
+    timeline = own.unionByName(echoes, allowMissingColumns=True)
+
+    (has_burst,) = own.groupBy(*key, "_period").count().agg(is_unbalanced(rows, "count")).first()
+    if has_burst:
+        return checkpointed(range_slices(timeline, [*key, "_period", "_offset"], split_ties=False))
+    return timeline.withColumn("_slice", F.lit(0))

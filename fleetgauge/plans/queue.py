@@ -13,6 +13,7 @@ from fleetgauge.operators.ledger import QueueLogs
 from fleetgauge.plans.ingest import Ingested, Origin, daily_table, ingest, keep_once, quarantine
 from fleetgauge.schema import MESSAGE_FIELDS
 from fleetgauge.session import cached, concurrently
+from fleetgauge.storage import database
 from fleetgauge.storage.store import ReadingStore
 from fleetgauge.storage.table import Batch, Table, Written
 
@@ -54,6 +55,12 @@ def merge_messages(messages: DataFrame, store: ReadingStore) -> Written:
     return store.insert(queued_readings(messages), PUBLISH_ORDER)
 
 
+def load_database(messages: DataFrame, target: database.Database) -> None:
+    """``merge_messages`` for a relational table, which is created if it is absent."""
+    database.create_table(target)
+    database.insert_readings(target, queued_readings(messages), PUBLISH_ORDER)
+
+
 def write_ledger(logs: QueueLogs, now: datetime, location: str) -> DataFrame:
     """Make the table at ``location`` hold every message's state at ``now`` under ``logs.rules``."""
     table = Table(logs.messages.sparkSession, location)

@@ -1,4 +1,4 @@
-"""Jobs that load queued messages and then bring what is derived from the store up to date."""
+"""The whole way in one job: from queued messages, through the store, to answers."""
 
 from datetime import datetime
 
@@ -6,15 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetgauge.defaults import RESPONSE_CAP
-from fleetgauge.functions.times import utc_day
 from fleetgauge.operators import lookups
-from fleetgauge.operators.convert import queued_readings
 from fleetgauge.operators.lookups import TimeWindow
-from fleetgauge.operators.summaries import ROLLUP_KEY, hourly_rollup, with_hour
 from fleetgauge.plans.queue import merge_messages
-from fleetgauge.session import cached, concurrently
 from fleetgauge.storage.store import ReadingStore
-from fleetgauge.storage.table import Table
 
 
 def ingest_then_serve(
@@ -44,31 +39,3 @@ def ingest_then_serve(
         .withColumns({"id": F.col("uuid"), "is_new": F.col("added") == F.col("stored")})
         .select("id", "placements", "added", "is_new", "count", "first_ts", "last_ts")
     )
-
-
-def ingest_with_rollup(
-    messages: DataFrame, store_location: str, rollup_location: str, seed: DataFrame | None = None
-) -> DataFrame:
-    """Load messages and keep the hourly summary table equal to one made from scratch. Returns that table.
-
-    The groups that the messages touch are worked out again from the store rather than added to, so a
-    rerun counts nothing twice, and repairs the summary if a run stopped between its two writes.
-    """
-    spark = messages.sparkSession
-    store = ReadingStore(spark, store_location).create(seed)
-    rollup = Table(spark, rollup_location, partition_by="day")
-
-    def with_day(groups: DataFrame) -> DataFrame:
-        return groups.withColumn("day", utc_day("hour"))
-
-    before = with_day(hourly_rollup(store.read()))
-    with cached(with_day(with_hour(queued_readings(messages)).select(*ROLLUP_KEY).distinct())) as touched:
-        *_, days = concurrently(
-            spark,
-            lambda: rollup.create(before),
-            lambda: merge_messages(messages, store),
-            lambda: rollup.partitions_of(touched),
-        )
-        groups = hourly_rollup(store.table.read(lambda day: day in days))
-        rollup.upsert(with_day(groups.join(touched, list(ROLLUP_KEY), "left_semi")), ROLLUP_KEY)
-    return rollup.read()

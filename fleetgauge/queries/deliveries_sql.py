@@ -5,13 +5,13 @@ from fleetgauge.queries.shared_sql import KEY, NOW, QUEUED
 END_OF_TIME = "TIMESTAMPTZ 'infinity'"
 
 
-def leases(until: str = END_OF_TIME) -> str:
+def leases(until: str = END_OF_TIME, acks: str = "ack_requests") -> str:
     """The CTEs ``elements``, ``leases`` and ``states``, from the logs as they stood at an instant."""
     return f"""
 elements AS (
     SELECT ack_id, acked_at, consumer_id, unnest(delivery_ids) AS delivery_id,
         generate_subscripts(delivery_ids, 1) AS "position"
-    FROM ack_requests WHERE acked_at <= {until}
+    FROM {acks} WHERE acked_at <= {until}
 ),
 reaped AS (
     SELECT *, to_timestamp((epoch_us(lease_expires) + 4999999) // 5000000 * 5) AS reap_at,
@@ -44,7 +44,7 @@ _HOLDERS = f"""
 holders AS (SELECT r.message_id, g.message_id AS stored_message_id FROM readings r JOIN gpu_metrics g USING ({KEY}))"""
 
 ACK_OUTCOMES = f"""
-WITH {leases()},
+WITH {leases(acks="(SELECT * FROM ack_requests WHERE consumer_id <> '')")},
 judged AS (
     SELECT e.ack_id, e."position", coalesce(e.delivery_id, '') AS delivery_id,
         CASE WHEN l.delivery_id IS NULL THEN 'unknown delivery_id'
@@ -52,7 +52,6 @@ judged AS (
     FROM elements e LEFT JOIN leases l
         ON l.delivery_id = e.delivery_id AND l.leased_at <= e.acked_at AND e.acked_at < l.reap_at
         AND (l.acked_at IS NULL OR (e.acked_at, e.ack_id, e."position") <= (l.acked_at, l.ack_id, l."position"))
-    WHERE e.consumer_id <> ''
 )
 SELECT ack_id, "position", delivery_id, reason IS NULL AS accepted, reason FROM judged"""
 

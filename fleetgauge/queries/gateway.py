@@ -1,23 +1,25 @@
 """The gateway's answers, from the archived readings and requests."""
 
+import logging
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetgauge.defaults import RESPONSE_CAP
 from fleetgauge.operators import lookups
-from fleetgauge.operators.lookups import TimeWindow
-from fleetgauge.plans.gateway import Gateway
+from fleetgauge.plans.gateway import Gateway, UnknownGpu
 from fleetgauge.queries import REPORT_TIME
 from fleetgauge.session import scratch_folder
 from fleetgauge.sources.archive import read_table, table_path
 
+logger = logging.getLogger(__name__)
+
 # The burn-in card, which reports far more often than any other.
 BURN_IN_GPU = "GPU-7e57c0de-41aa-4b0b-9d2e-0c5a11ab0001"
 
 
-def _gateway(spark: SparkSession, archive: str) -> Gateway:
-    return Gateway(spark, table_path(archive, "gpu_metrics"))
+def _gateway(spark: SparkSession, archive: str, cap: int = RESPONSE_CAP) -> Gateway:
+    return Gateway(spark, table_path(archive, "gpu_metrics"), cap=cap)
 
 
 def _requests_and_readings(spark: SparkSession, archive: str) -> tuple[DataFrame, DataFrame]:
@@ -38,12 +40,12 @@ def telemetry_window(
     now: datetime = REPORT_TIME,
     cap: int = RESPONSE_CAP,
 ) -> DataFrame:
-    """One card's readings in a closed window, oldest first.
-
-    An unknown card gives no rows here; ``Gateway.telemetry`` tells it from an empty window.
-    """
-    window = TimeWindow.resolve(start, end, now)
-    return lookups.telemetry_window(read_table(spark, archive, "gpu_metrics"), uuid, window, cap)
+    """One card's readings in a closed window, oldest first. An unknown card gives a warning and no rows."""
+    try:
+        return _gateway(spark, archive, cap).telemetry(uuid, start, end, now)
+    except UnknownGpu:
+        logger.warning("the store has never seen the GPU %s", uuid)
+        return lookups.telemetry_window(read_table(spark, archive, "gpu_metrics"), uuid, lookups.ALL_TIME)
 
 
 def serve_lookups(spark: SparkSession, archive: str) -> DataFrame:

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from fleetgauge.functions.numbers import is_finite
 from fleetgauge.functions.times import utc_day
-from fleetgauge.operators.convert import PUBLISH_ORDER, queued_readings
 from fleetgauge.plans import queue, workflow
+from fleetgauge.plans.rollup import refresh_rollup
 from fleetgauge.queries import REPORT_TIME
 from fleetgauge.schema import READING_COLUMNS
 from fleetgauge.session import scratch_folder
@@ -48,9 +48,11 @@ def ingest_then_serve(spark: SparkSession, archive: str, now: datetime = REPORT_
 
 def hourly_rollup_merge(spark: SparkSession, archive: str) -> DataFrame:
     """Summarise a copy of the store by hour, then bring the summary up to date with the queued messages."""
-    messages, stored = (read_table(spark, archive, name) for name in ("queue_messages", "gpu_metrics"))
     work = scratch_folder(spark, "rollup")
-    return workflow.ingest_with_rollup(messages, f"{work}/store", f"{work}/hourly", seed=stored).drop("day")
+    store = ReadingStore(spark, f"{work}/store").create(read_table(spark, archive, "gpu_metrics"))
+    refresh_rollup(spark, f"{work}/store", f"{work}/hourly")
+    queue.merge_messages(read_table(spark, archive, "queue_messages"), store)
+    return refresh_rollup(spark, f"{work}/store", f"{work}/hourly")
 
 
 def database_store_load(spark: SparkSession, archive: str, target: Database | None = None) -> DataFrame:
@@ -59,8 +61,7 @@ def database_store_load(spark: SparkSession, archive: str, target: Database | No
     Without a ``target`` this uses a new SQLite file, for which the shared folder must be a mounted one.
     """
     target = target or _scratch_database(spark)
-    database.create_table(target)
-    database.insert_readings(target, queued_readings(read_table(spark, archive, "queue_messages")), PUBLISH_ORDER)
+    queue.load_database(read_table(spark, archive, "queue_messages"), target)
     return (
         database.read_table(spark, target)
         .groupBy("uuid", utc_day("ts").alias("day"))

@@ -9,6 +9,7 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import closing
 from dataclasses import dataclass
 from functools import partial
+from importlib import import_module
 from itertools import pairwise
 from typing import Any
 
@@ -37,6 +38,13 @@ class Database:
     table: str = "gpu_metrics"
     connections: int = 8
 
+    @classmethod
+    def at(cls, address: str) -> "Database":
+        """The database at a ``postgresql://`` URL, which needs psycopg on every executor, or a SQLite file."""
+        if address.startswith(("postgresql://", "postgres://")):
+            return cls(partial(import_module("psycopg").connect, address))
+        return cls.sqlite(address)
+
     @classmethod
     def sqlite(cls, path: str) -> "Database":
         """A SQLite file, which must be at the same path on every executor. Writers wait for each other."""

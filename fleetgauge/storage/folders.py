@@ -106,7 +106,8 @@ class Scratch(OwnFolder):
     def save(self, rows: DataFrame) -> DataFrame:
         """Write ``rows`` and read them back."""
         path = self / uuid.uuid4().hex
-        rows.write.parquet(path)
+        # Small row groups let the next step share out evenly what a single task has written.
+        rows.write.option("parquet.block.size", 4 * 2**20).parquet(path)
         return self.spark.read.schema(rows.schema).parquet(path)
 
     def __enter__(self) -> "Scratch":

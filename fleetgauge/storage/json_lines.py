@@ -1,5 +1,7 @@
 """Folders of JSON lines, for readers outside Spark."""
 
+import json
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,6 +10,8 @@ from fleetgauge.schema import WIRE_FIELDS
 
 # Times are RFC 3339 in UTC. Spark writes NaN and the infinities as text, as JSON has no such numbers.
 _FORMAT = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+# JSON allows these in strings, but some readers of lines split at them.
+_UNICODE_LINE_BREAKS = "\N{NEXT LINE}\N{LINE SEPARATOR}\N{PARAGRAPH SEPARATOR}"
 
 
 def as_json() -> Column:
@@ -23,7 +27,10 @@ def write_json_lines(rows: DataFrame, folder: str, append: bool = False) -> None
 def wire_payload() -> Column:
     """A message as wire-format JSON: ten strings, of which ``labels_raw`` is left out when empty."""
     members = {name: or_empty(name) for name in WIRE_FIELDS} | {"labels_raw": F.nullif("labels_raw", F.lit(""))}
-    return F.to_json(F.struct(*(text.alias(name) for name, text in members.items())), {"ignoreNullFields": "true"})
+    payload = F.to_json(F.struct(*(text.alias(name) for name, text in members.items())), {"ignoreNullFields": "true"})
+    for line_break in _UNICODE_LINE_BREAKS:
+        payload = F.replace(payload, F.lit(line_break), F.lit(json.dumps(line_break).strip('"')))
+    return payload
 
 
 def write_messages(messages: DataFrame, folder: str) -> None:

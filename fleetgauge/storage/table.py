@@ -50,11 +50,16 @@ class Batch(NamedTuple):
 
 @dataclass(frozen=True)
 class Version:
-    """The content of one manifest. ``batches`` has each stream's last batch ``number`` and its ``rows``."""
+    """The content of one manifest.
+
+    ``appended`` are those of the ``folders`` that brought new rows with this version, and ``batches`` has
+    each stream's last batch ``number`` and its ``rows``.
+    """
 
     number: int = 0
     schema: StructType | None = None
     folders: tuple[str, ...] = ()
+    appended: tuple[str, ...] = ()
     batches: dict[str, dict[str, int]] = field(default_factory=dict)
 
     def has(self, batch: Batch | None) -> bool:
@@ -91,6 +96,16 @@ def everything(_: str) -> bool:
     return True
 
 
+def _covering(column: str, since: int, until: int) -> str:
+    """A condition that all times between two counts of microseconds meet.
+
+    Spark pushes bounds to Parquet through the Julian calendar, which moves some very old ones. So no
+    bound before the epoch is used.
+    """
+    upper = f"{column} <= timestamp_micros({max(until, 0)})"
+    return upper if since < 0 else f"{column} >= timestamp_micros({since}) AND {upper}"
+
+
 class Table:
     """A table at ``path``, created by its first write.
 
@@ -107,13 +122,20 @@ class Table:
         self._partition = [partition_by] if partition_by else []
         self._sort_by = list(sort_by)
 
-    def version(self) -> Version:
-        """The latest version; number 0 if the table does not exist."""
-        number = self._versions.last_number()
-        if not number:
+    def version(self, number: int | None = None) -> Version:
+        """A given version or the latest, which has number 0 if the table does not exist."""
+        if not (number := number or self._versions.last_number()):
             return Version()
         manifest = json.loads(self._versions.read_text(f"{numbered(number)}/manifest.json"))
-        return Version(number, StructType.fromJson(manifest["schema"]), tuple(manifest["folders"]), manifest["batches"])
+        schema = StructType.fromJson(manifest["schema"])
+        return Version(number, schema, tuple(manifest["folders"]), tuple(manifest["appended"]), manifest["batches"])
+
+    def existing_version(self) -> Version:
+        """The latest version. Raises ``FileNotFoundError`` if the table does not exist."""
+        version = self.version()
+        if version.schema is None:
+            raise FileNotFoundError(f"no table at {self.folder.path}")
+        return version
 
     def exists(self) -> bool:
         """Whether anything, even an empty batch, has been written."""
@@ -121,11 +143,14 @@ class Table:
 
     def read(self, partitions: PartitionTest = everything) -> DataFrame:
         """The table as it is now, or some of its partitions. The others are not even listed."""
-        version = self.version()
-        if version.schema is None:
-            raise FileNotFoundError(f"no table at {self.folder.path}")
+        version = self.existing_version()
         return self.scan([name for name in version.folders if partitions(partition_of(name))], version.schema)
 
+    def appended(self, after: int, until: Version) -> DataFrame:
+        """The rows that were appended after a version number. Their folders may be retired, but not removed."""
+        versions = map(self.version, range(after + 1, until.number + 1))
+        return self.scan([folder for version in versions for folder in version.appended], until.schema)
+
     def scan(self, folders: Sequence[str], schema: StructType) -> DataFrame:
         """The rows in some of the table's folders."""
         if not folders:
@@ -191,21 +216,31 @@ class Table:
 
     def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Add ``rows``, replacing those with the same key. The key must determine the partition."""
-        if self.create(rows):
+        self.merge(rows, lambda stored: rows.unionByName(stored.join(rows, list(key), "left_anti")))
+
+    def merge(self, rows: DataFrame, change: Change, batch: Batch | None = None, base: Version | None = None) -> None:
+        """``rewrite`` the partitions that ``rows`` fall into. An empty table simply takes ``rows``."""
+        base = base or self.version()
+        if not base.folders:
+            self.rewrite(everything, rows.schema, lambda _: rows, batch, base)
             return
         with cached(rows):
             touched = self.partitions_of(rows)
-            self.rewrite(
-                lambda partition: partition in touched,
-                rows.schema,
-                lambda stored: rows.unionByName(stored.join(rows, list(key), "left_anti")),
-            )
+            self.rewrite(lambda partition: partition in touched, rows.schema, change, batch, base)
 
     def rewrite(
-        self, partitions: PartitionTest, schema: StructType, change: Change, batch: Batch | None = None
+        self,
+        partitions: PartitionTest,
+        schema: StructType,
+        change: Change,
+        batch: Batch | None = None,
+        base: Version | None = None,
     ) -> None:
-        """Replace the rows of some partitions by ``change`` of them. Other partitions are not read."""
-        base = self.version()
+        """Replace the rows of some partitions by ``change`` of them. Other partitions are not read.
+
+        Raises ``ConcurrentChange`` if the table moves on from ``base``, by default its version at the call.
+        """
+        base = base or self.version()
         if not base.has(batch):
             old = [folder for folder in base.folders if partitions(partition_of(folder))]
             if not self._publish(base, self.stage(change(self.scan(old, schema))), old, batch):
@@ -255,6 +290,7 @@ class Table:
         manifest = {
             "schema": written.schema.jsonValue(),
             "folders": sorted((set(base.folders) - set(retired)) | set(written.folders)),
+            "appended": () if retired else written.folders,
             "batches": base.batches | applied,
         }
         return self._versions.publish_text(numbered(base.number + 1), "manifest.json", json.dumps(manifest))
@@ -282,8 +318,7 @@ class Table:
 
         taken = self.scan(folders, rows.select(*key, *self._partition).schema).select(*key)
         for name in times if len(extents) <= _MAX_SPANS else ():
-            spans = "{} BETWEEN timestamp_micros({}) AND timestamp_micros({})"
-            taken = taken.where(" OR ".join(spans.format(name, *extent[name]) for extent in extents))
+            taken = taken.where(" OR ".join(_covering(name, *extent[name]) for extent in extents))
         if sum(extent.key_bytes for extent in extents) <= BROADCAST_KEY_BYTES:
             # The stored keys are filtered where they lie. What is left is no larger than the batch's keys.
             taken = F.broadcast(taken.join(F.broadcast(rows.select(*key)), list(key), "left_semi"))

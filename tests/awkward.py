@@ -22,6 +22,7 @@ HOSTS = ["node-1", "node-1", "node-1 ", "NODE-1", "node-2", "", "unknown-host"]
 SLOTS = ["0", "2", "10", ""]
 METRICS = ["core_util_pct", "mem_util_pct", "core_temp_c", "power_draw_w", "energy_total_j", "fault_code"]
 LABELS = ['a="1"', 'a="1", b="x,y=z"', 'a="1",a="2"', 'a="q\\"q",B=""', 'a="two\nlines"', 'a="1",', 'a="cut', "a=1", ""]
+LABELS += ['a="\N{LINE SEPARATOR}\N{NEXT LINE}\0"']
 VALUES = ["1", "1.0", "2", "-0", "0", ".5", "5.", "1e3", "NaN", "-inf", "1e-999", "1e999", "+nan", " 1", "1\n", "x"]
 BAD_TIMES = ["2026-03-08", "2026-02-30T00:00:00Z", "2026-03-08T24:00:00Z", "2026-03-08T23:00:00z", " ", "soon"]
 

@@ -32,6 +32,35 @@ def test_an_export_is_sent_loaded_and_looked_up(run, tmp_path):
     assert run(f"telemetry GPU-a {store} --start yesterday", status=2) == []
 
 
+def test_a_store_is_built_from_the_logs_maintained_and_served(run, awkward_archive, tmp_path):
+    def log(name):
+        return f"{awkward_archive}/{name}.parquet"
+
+    store = f"--store {tmp_path}/store"
+    loads = run(f"load-readings {log('gpu_metrics')} {store}")
+    loads += run(f"load-polls {log('consume_responses')} {store} --output {tmp_path}/polls --writers 2")
+    loads += run(f"load-messages {log('queue_messages')} {store}")
+    stored = sum(load["added"] for load in loads)
+
+    assert sum(day["readings"] for day in run(f"compact {store} --before 2026-03-10")) == stored
+    run(f"rollup {store} --table {tmp_path}/hourly")
+    assert sum(group["readings"] for group in run(f"show {tmp_path}/hourly")) == stored
+    run(f"train temperature {store} --cut 2026-03-09T00:00:00Z --model {tmp_path}/model")
+    for line in (
+        f"acknowledge-polls {log('consume_responses')} {store}",
+        f"accept-requests {log('publish_requests')}",
+        f"serve {log('api_requests')} {store} --cap 3",
+        f"recent {store} --now 2026-03-09T00:00:00Z",
+        f"history {store}",
+        f"predict temperature {store} --model {tmp_path}/model",
+    ):
+        output = tmp_path / line.split()[0]
+        run(f"{line} --output {output}")
+        assert any(part.stat().st_size for part in output.rglob("part-*")), line
+    run(f"load-database {log('queue_messages')} --database {tmp_path}/readings.db")
+    assert (tmp_path / "readings.db").exists()
+
+
 def test_the_ledger_takes_the_queues_settings(run, sample_archive, tmp_path):
     line = f"ledger {sample_archive} --table {tmp_path} --now 2026-03-09T00:00:00Z --reaper-interval 2.5"
     assert "dropped" in [row["state"] for row in run(line)]

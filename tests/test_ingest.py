@@ -49,6 +49,7 @@ def test_wire_lines_have_ordered_string_members_and_no_empty_labels(spark, awkwa
     for row in messages.wire_encode(spark, awkward_archive).collect():
         members = [(name, row[name]) for name in WIRE_FIELDS if name != "labels_raw" or row.labels_raw]
         assert list(json.loads(row.payload).items()) == members
+        assert row.payload.splitlines() == [row.payload]
 
 
 def test_bad_items_are_quarantined_and_the_rest_of_their_poll_is_stored(spark, tmp_path):

@@ -94,10 +94,11 @@ def test_runs_equal_a_walk_along_each_key(spark, rows, events, slice_seconds):
         assert values(ids, "first", "last", "length", "opening") == expected
 
 
-@pytest.mark.parametrize("overload", [1.0, 4.0, 5000.0])
+@pytest.mark.parametrize("in_slices", [False, True])
+@pytest.mark.parametrize("seconds_back", [100, 1500, 20_000])
 @pytest.mark.parametrize("include_current", [False, True])
-def test_trailing_moments_equal_a_search_of_each_window(rows, events, include_current, overload, monkeypatch):
-    monkeypatch.setattr(trailing, "overload", lambda *_: F.lit(overload))
+def test_trailing_moments_equal_a_search(spark, rows, events, monkeypatch, include_current, seconds_back, in_slices):
+    monkeypatch.setattr(trailing, "is_unbalanced", lambda *_: F.lit(in_slices))
 
     def moments(value, over):
         parts = (F.count(value), F.avg(value), F.var_pop(value))
@@ -106,12 +107,13 @@ def test_trailing_moments_equal_a_search_of_each_window(rows, events, include_cu
     # Far from zero, so that sums of squares would lose the variance.
     level = 1e8
     keyed = rows.dropna(subset="key")
-    length = timedelta(minutes=2)
-    result = with_trailing(keyed, ["key"], F.col("value") + level, length, moments, merge_moments, include_current)
+    length = timedelta(seconds=seconds_back)
+    with overridden(spark, NO_COALESCING | {"spark.sql.shuffle.partitions": "24"}):
+        result = with_trailing(keyed, ["key"], F.col("value") + level, length, moments, merge_moments, include_current)
     found = dict(values(result, "id", "trailing"))
     assert len(found) == keyed.count()
     for key, seconds, number, _ in (event for event in events if event[0]):
-        span = range(seconds - 120, seconds + include_current)
+        span = range(seconds - seconds_back, seconds + include_current)
         window = [value for other, when, _, value in events if other == key and when in span and value]
         assert (found[number] or {"n": 0})["n"] == len(window)
         if window:
@@ -144,6 +146,16 @@ def test_a_hot_key_is_spread_over_tasks(spark, in_one_instant):
         assert largest_share(with_winner(rows, ["key"], ["id"])) < 1 / 8
 
 
+def test_a_burst_within_one_second_is_spread_over_tasks_for_a_trailing_window(spark):
+    def greatest(value, over):
+        return over(F.max(value))
+
+    rows = hot_rows(spark).withColumn("ts", F.timestamp_micros("id"))
+    with overridden(spark, NO_BROADCAST | NO_COALESCING | {"spark.sql.shuffle.partitions": "64"}):
+        peaks = with_trailing(rows, ["key"], F.col("id"), timedelta(hours=1), greatest, F.array_max, True)
+        assert largest_share(peaks) < 1 / 8
+
+
 def test_keep_first_reduces_a_hot_key_before_the_shuffle(spark, capsys):
     firsts = keep_first(hot_rows(spark, 30), ["key"], [F.desc("id")])
     assert values(firsts.where("key = -1"), "id") == [27]

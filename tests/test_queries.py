@@ -1,6 +1,8 @@
 """Every ready-made report against its independent SQL, on realistic, awkward and empty archives."""
 
 import importlib
+from concurrent.futures import ThreadPoolExecutor
+from functools import cache
 
 import pytest
 
@@ -24,13 +26,28 @@ OPEN_COLUMNS = {
 WITHOUT_SQL = ("incident_diagnosis", "gpu_anomaly_scores")
 
 
+@pytest.fixture(scope="module")
+def result_of(spark):
+    """Reports on small tables mostly wait for Spark to schedule them, so an archive's are run side by side."""
+
+    def run(report, archive):
+        return report(spark, archive).toArrow()
+
+    @cache
+    def started_on(archive):
+        return {name: pool.submit(run, report, archive) for name, report in REPORTS.items()}
+
+    pool = ThreadPoolExecutor(4)
+    yield lambda name, archive: started_on(archive)[name].result()
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", [name for name in REPORTS if name not in WITHOUT_SQL])
-def test_report_matches_its_sql(spark, name, archive):
-    report = REPORTS[name]
-    sql = getattr(importlib.import_module(f"{report.__module__}_sql"), name.upper())
-    assert_matches_sql(report(spark, archive).toArrow(), sql, archive, OPEN_COLUMNS.get(name, ()))
+def test_report_matches_its_sql(result_of, name, archive):
+    sql = getattr(importlib.import_module(f"{REPORTS[name].__module__}_sql"), name.upper())
+    assert_matches_sql(result_of(name, archive), sql, archive, OPEN_COLUMNS.get(name, ()))
 
 
 @pytest.mark.parametrize("name", WITHOUT_SQL)
-def test_report_has_rows_unless_the_archive_is_empty(spark, name, archive, empty_archive):
-    assert REPORTS[name](spark, archive).isEmpty() == (archive == empty_archive)
+def test_report_has_rows_unless_the_archive_is_empty(result_of, name, archive, empty_archive):
+    assert (result_of(name, archive).num_rows == 0) == (archive == empty_archive)

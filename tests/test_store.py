@@ -15,7 +15,8 @@ from hypothesis import strategies as st
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from fleetgauge.plans import compaction, queue, workflow
+from fleetgauge.plans import compaction, queue
+from fleetgauge.plans.rollup import refresh_rollup
 from fleetgauge.schema import READING_COLUMNS
 from fleetgauge.session import concurrently
 from fleetgauge.storage import database
@@ -212,17 +213,27 @@ def test_compaction_that_goes_wrong_leaves_the_store_as_it_was(store, compact, m
     assert store.table.version() == version
 
 
-def test_the_rollup_counts_nothing_twice_and_catches_up_after_a_stop(spark, store, readings, tmp_path):
-    def update(*messages):
-        log = table(spark, "queue_messages", list(messages))
-        rollup = workflow.ingest_with_rollup(log, f"{tmp_path}/store", f"{tmp_path}/hourly", readings(reading(0, 2.0)))
-        return values(rollup, "hour", "readings", "finite", "mean_value")
+def test_the_rollup_counts_each_reading_once_despite_reruns_stops_and_compaction(spark, store, readings, monkeypatch):
+    location = store.table.folder.path
 
-    first = [queued("m1", 0, 0, value="9"), queued("m2", 0, 5, value="4"), queued("m3", 0, -40 * DAY, value="nan")]
-    assert update(*first) == update(*first) == [(at(-40 * DAY), 1, 0, None), (at(0), 2, 2, 3.0)]
-    stored_only = queued("m4", 0, 6, value="6")
-    queue.merge_messages(table(spark, "queue_messages", [stored_only]), store)
-    assert update(stored_only)[1] == (at(0), 3, 3, 4.0)
+    def load(*messages):
+        queue.merge_messages(table(spark, "queue_messages", list(messages)), store)
+
+    def refresh():
+        return values(refresh_rollup(spark, location, f"{location}-hourly"), "hour", "readings", "finite", "mean_value")
+
+    store.create(readings(reading(0, 2.0)))
+    assert refresh() == [(at(0), 1, 1, 2.0)]
+    for _ in range(2):
+        load(queued("m1", 0, 0, value="9"), queued("m2", 0, 5, value="4"), queued("m3", 0, -40 * DAY, value="nan"))
+        assert refresh() == [(at(-40 * DAY), 1, 0, None), (at(0), 2, 2, 3.0)]
+
+    load(queued("m4", 0, 6, value="6"))
+    compaction.compact(spark, location, date.max)
+    before_first_publish(monkeypatch, stop)
+    with pytest.raises(InterruptedError):
+        refresh()
+    assert refresh() == [(at(-40 * DAY), 1, 0, None), (at(0), 3, 3, 4.0)]
 
 
 def test_a_database_load_round_trips_and_skips_taken_keys(spark, readings, tmp_path):
