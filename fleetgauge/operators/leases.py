@@ -43,7 +43,7 @@ def acked_in_time() -> Column:
 def ack_elements(acks: DataFrame) -> DataFrame:
     """One row per delivery id in the ack requests, with its ``position`` from 1."""
     listed = F.posexplode("delivery_ids").alias("position", "delivery_id")
-    elements = acks.select("ack_id", "acked_at", "consumer_id", listed)
+    elements = acks.select("*", listed).drop("delivery_ids")
     return elements.withColumn("position", F.col("position").cast("bigint") + 1)
 
 

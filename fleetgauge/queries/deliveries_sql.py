@@ -14,7 +14,7 @@ elements AS (
     FROM {acks} WHERE acked_at <= {until}
 ),
 reaped AS (
-    SELECT *, to_timestamp((epoch_us(lease_expires) + 4999999) // 5000000 * 5) AS reap_at,
+    SELECT *, to_timestamp(ceil(epoch_us(lease_expires) / 5e6) * 5) AS reap_at,
         row_number() OVER (PARTITION BY message_id ORDER BY leased_at, delivery_id) AS attempt
     FROM deliveries WHERE leased_at <= {until}
 ),
@@ -81,7 +81,7 @@ answers AS (
     FROM deliveries LEFT JOIN elements USING (delivery_id, consumer_id) GROUP BY delivery_id, leased_at
 ),
 trials AS (
-    SELECT seconds, answered < (leased + seconds * 1000000 + 4999999) // 5000000 * 5000000 AS timely
+    SELECT seconds, answered < ceil((leased + seconds * 1e6) / 5e6) * 5e6 AS timely
     FROM (SELECT *, unnest([5, 10, 20, 30, 45, 60, 120]) AS seconds FROM answers)
 )
 SELECT seconds::DOUBLE AS lease_seconds, count(*) FILTER (timely) AS in_time, count(*) FILTER (NOT timely) AS too_late,

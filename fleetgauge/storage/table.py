@@ -254,7 +254,7 @@ class Table:
         raise ConcurrentChange(self.folder.path)
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
-        """The partitions that ``rows`` fall into."""
+        """The partitions that ``rows`` fall into. There are no more of them than a write would make folders."""
         return {value for (value,) in rows.select(F.concat_ws("", *self._partition)).distinct().collect()}
 
     def stage(self, rows: DataFrame, files: int | None = None) -> Written:

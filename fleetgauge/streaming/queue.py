@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from fleetgauge.functions.times import DAY, HOUR, MINUTE, floor_to, instant, micros, micros_between, utc_day
+from fleetgauge.functions.times import DAY, EPOCH, HOUR, MINUTE, floor_to, instant, micros, micros_between, utc_day
 from fleetgauge.operators import leases, ledger
 from fleetgauge.operators.leases import QueueRules
 from fleetgauge.operators.rows import keep_first
@@ -33,14 +33,30 @@ def deduplicate_messages(
     return batches.start(messages.withColumn("day", utc_day("published_at")), handle, progress, idle_wait)
 
 
+def _clocked(
+    deliveries: DataFrame, acks: DataFrame, rules: QueueRules, lateness: timedelta | None
+) -> tuple[DataFrame, DataFrame]:
+    """The streams of leases and acks, with watermarks on ``lease_clock`` and ``ack_clock``.
+
+    Spark's first watermark is the epoch. The clocks start after it, so that no row is late from the outset.
+    """
+
+    def with_clock(stream: DataFrame, time_column: str, clock: str) -> DataFrame:
+        clocked = stream.withColumn(clock, F.greatest(time_column, instant(EPOCH + MINUTE)))
+        return batches.with_lateness(clocked, clock, lateness)
+
+    held = leases.with_reap_time(deliveries, rules)
+    return with_clock(held, "leased_at", "lease_clock"), with_clock(acks, "acked_at", "ack_clock")
+
+
 def _timely_acks(held: DataFrame, acks: DataFrame, forget_after: timedelta | None) -> DataFrame:
-    """Join a stream of leases to the acks that come in time. Spark forgets a lease ``forget_after`` its start."""
+    """Join ``_clocked`` leases to the acks that come in time. Spark forgets a lease ``forget_after`` its start."""
     pairs = leases.timely_acks(held, acks)
     if forget_after is None:
         return pairs
     # Whole days in an interval follow the session's clock changes, which the extra hour makes up for.
-    horizon = F.expr(f"INTERVAL {batches.interval(forget_after + HOUR if forget_after >= DAY else forget_after)}")
-    return pairs.where(F.col("acked_at") < F.col("leased_at") + horizon)
+    horizon = batches.interval(forget_after + HOUR if forget_after >= DAY else forget_after)
+    return pairs.where(f"ack_clock >= lease_clock AND ack_clock < lease_clock + INTERVAL {horizon}")
 
 
 def match_acks(
@@ -63,11 +79,8 @@ def match_acks(
     too_long = F.raise_error(F.format_string("the lease of %s exceeds longest_lease", "delivery_id"))
     fits = micros_between("leased_at", "lease_expires") <= micros(longest_lease)
     checked = deliveries.withColumn("lease_expires", F.when(fits, F.col("lease_expires")).otherwise(too_long))
-    pairs = _timely_acks(
-        batches.with_lateness(leases.with_reap_time(checked, rules), "leased_at", lateness),
-        batches.with_lateness(acks, "acked_at", lateness),
-        forget_after=longest_lease + rules.reaper_interval,
-    ).select(
+    held, acks = _clocked(checked, acks, rules, lateness)
+    pairs = _timely_acks(held, acks, forget_after=longest_lease + rules.reaper_interval).select(
         "delivery_id",
         "message_id",
         "consumer_id",
@@ -127,9 +140,9 @@ class LiveLedger:
         idle_wait: timedelta | None = None,
     ) -> StreamingQuery:
         """Start updating the table from the three streams."""
-        held = batches.with_lateness(leases.with_reap_time(deliveries, self._rules), "leased_at", self._horizon)
-        acked = _timely_acks(held, batches.with_lateness(acks, "acked_at", self._horizon), self._horizon)
-        events = ledger.message_events(messages, held.dropDuplicates(["delivery_id", "leased_at"]), acked)
+        held, acks = _clocked(deliveries, acks, self._rules, self._horizon)
+        acked = _timely_acks(held, acks, forget_after=self._horizon)
+        events = ledger.message_events(messages, held.dropDuplicates(["delivery_id", "lease_clock"]), acked)
         period = F.unix_seconds(floor_to(F.least(*self._TIMES), self._period))
         return batches.start(events.withColumn("period", period), self._apply, progress, idle_wait)
 

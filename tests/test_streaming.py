@@ -179,6 +179,16 @@ def test_acks_that_run_ahead_are_matched_and_a_tie_between_batches_goes_to_the_f
     assert run([lease("d2", "m2", DAY)]) == [("d1", 5, True), ("d2", 8, False)]
 
 
+def test_matching_starts_at_an_unset_clock_and_forgets_what_is_over(stage):
+    starts = [-at(0).timestamp(), *(day * DAY for day in range(3))]
+    deliveries = stage.feed("deliveries", *([lease(f"d{start}", "m1", start)] for start in starts))
+    acks = stage.feed("ack_requests", *([ack(number, start, f"d{start}")] for number, start in enumerate(starts)))
+    query = queue.match_acks(deliveries, acks, f"{stage.folder}/table", stage.progress)
+    query.awaitTermination()
+    assert values(stage.read("table"), "ack_id") == [0, 1, 2, 3]
+    assert query.lastProgress.stateOperators[0].numRowsTotal == 2
+
+
 def test_a_lease_too_long_to_be_remembered_fails_the_matching(stage):
     streams = stage.feed("deliveries", [lease("d1", "m1", 0, length=DAY)]), stage.feed("ack_requests", [])
     with pytest.raises(StreamingQueryException, match="longest_lease"):
