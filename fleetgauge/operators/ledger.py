@@ -12,7 +12,7 @@ from fleetgauge.functions.times import BEGINNING_OF_TIME, END_OF_TIME, instant
 from fleetgauge.operators import leases, ordered
 from fleetgauge.operators.convert import convert
 from fleetgauge.operators.leases import QueueRules
-from fleetgauge.operators.rows import join_skewed
+from fleetgauge.operators.rows import keep_first
 from fleetgauge.schema import STORE_KEY
 from fleetgauge.session import checkpointed
 
@@ -172,7 +172,7 @@ def given_up(logs: QueueLogs) -> DataFrame:
     """The messages that used up their attempts without an ack, in full, with ``attempts`` and ``dropped_at``."""
     final = with_state(message_facts(logs), instant(END_OF_TIME), logs.rules)
     dropped = final.where(F.col("state") == "dropped").selectExpr("message_id", "attempts", "reap_at AS dropped_at")
-    return join_skewed(logs.messages, dropped, ["message_id"]).distinct()
+    return keep_first(logs.messages, ["message_id"], ["published_at"]).join(dropped, "message_id")
 
 
 def dropped_messages(logs: QueueLogs, readings: DataFrame) -> DataFrame:
