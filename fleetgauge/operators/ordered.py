@@ -109,17 +109,53 @@ def scan(rows: DataFrame, key: Sequence[str], order: Sequence[str], **columns: R
     Slices of time cost no shuffle of their own, so they are tried first. If summarising them shows one
     to be larger than a task's share, ranges are used instead. ``rows`` are read more than once.
     """
-    valued = rows.withColumns({"_side": F.lit(0)} | {name: running.value for name, running in columns.items()})
+    valued = _with_values(rows, columns)
     sliced = valued.withColumn("_slice", floor_to(order[0], TIME_SLICE))
     stand_ins, is_balanced = _stand_ins(sliced, key, order, columns)
     if not is_balanced:
-        sliced = checkpointed(range_slices(valued, [*key, *order]))
-        stand_ins, _ = _stand_ins(sliced, key, order, columns)
+        sliced, stand_ins = _ranges_with_stand_ins(valued, key, order, columns)
+    return _scan_slices(sliced.unionByName(stand_ins, allowMissingColumns=True), key, order, columns)
 
+
+def scan_short_keys(rows: DataFrame, key: Sequence[str], order: Sequence[str], **columns: Running) -> DataFrame:
+    """``scan`` for any ascending ``order``, where nearly every key has only a few rows.
+
+    Summaries of such keys would be as large as the rows. So only the keys that exceed a task's share
+    are sliced, and there are fewer of those than tasks. ``rows`` are read more than once.
+    """
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    is_large = F.col("count") > SMALL_SLICE_ROWS
+    # All small keys fall into one row without a digest, which counts towards the total.
+    sizes = rows.groupBy(F.xxhash64(*key).alias("digest")).count()
+    sizes = sizes.groupBy(F.when(is_large, F.col("digest")).alias("digest")).agg(F.sum("count").alias("size"))
+    largest = sizes.orderBy(F.desc("size")).take(tasks)
+    share = sum(size for _, size in largest) / tasks
+    hot = [digest for digest, size in largest if digest is not None and size > share]
+
+    valued = _with_values(rows, columns)
+    slices = valued.withColumn("_slice", F.lit(0))
+    if hot:
+        is_hot = F.xxhash64(*key).isin(hot)
+        sliced, stand_ins = _ranges_with_stand_ins(valued.where(is_hot), key, order, columns)
+        slices = slices.where(~is_hot).unionByName(sliced).unionByName(stand_ins, allowMissingColumns=True)
+    return _scan_slices(slices, key, order, columns)
+
+
+def _with_values(rows: DataFrame, columns: dict[str, Running]) -> DataFrame:
+    return rows.withColumns({"_side": F.lit(0)} | {name: running.value for name, running in columns.items()})
+
+
+def _ranges_with_stand_ins(
+    valued: DataFrame, key: Sequence[str], order: Sequence[str], columns: dict[str, Running]
+) -> tuple[DataFrame, DataFrame]:
+    sliced = checkpointed(range_slices(valued, [*key, *order]))
+    return sliced, _stand_ins(sliced, key, order, columns)[0]
+
+
+def _scan_slices(slices: DataFrame, key: Sequence[str], order: Sequence[str], columns: dict[str, Running]) -> DataFrame:
     in_slice = Window.partitionBy(*key, "_slice").orderBy("_side", *order)
     return (
-        sliced.unionByName(stand_ins, allowMissingColumns=True)
-        .withColumns({name: running.within_slice(name, in_slice) for name, running in columns.items()})
+        slices.withColumns({name: running.within_slice(name, in_slice) for name, running in columns.items()})
         .where(F.col("_side") == 0)
         .drop("_slice", "_side")
     )

@@ -24,6 +24,10 @@ class Folder:
         """The Hadoop path of an entry."""
         return self._hadoop_path(self / name)
 
+    def uri(self, name: str) -> str:
+        """An entry's address with its scheme, which means the same on every machine."""
+        return self.file_system.makeQualified(self.at(name)).toUri().toASCIIString()
+
     def exists(self, name: str = "") -> bool:
         """Whether the folder, or an entry of it, exists."""
         return self.file_system.exists(self.at(name))
@@ -52,14 +56,19 @@ class Folder:
         finally:
             stream.close()
 
-    def publish_text(self, subfolder: str, file_name: str, text: str) -> bool:
-        """Create a subfolder that holds one small file, in one step. False if the subfolder exists."""
-        draft = OwnFolder(self, "_draft-")
-        stream = self.file_system.create(draft.at(file_name), False)
+    def write_bytes(self, name: str, content: bytes) -> str:
+        """Create a small file, and return its address."""
+        stream = self.file_system.create(self.at(name), False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
+        return self.uri(name)
+
+    def publish_text(self, subfolder: str, file_name: str, text: str) -> bool:
+        """Create a subfolder that holds one small file, in one step. False if the subfolder exists."""
+        draft = OwnFolder(self, "_draft-")
+        draft.write_bytes(file_name, text.encode())
         return draft.publish(subfolder)
 
 
