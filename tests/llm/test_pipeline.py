@@ -1,6 +1,7 @@
 """Each stage of the corpus pipeline must act on what the one before it kept."""
 
 import re
+import shutil
 from collections import Counter
 
 from pyspark.sql import functions as F
@@ -21,10 +22,14 @@ def outputs(spark, docs, folder):
     return results
 
 
-def test_each_stage_drops_what_it_should_and_nothing_else(spark, sample_archive):
+def test_each_stage_drops_what_it_should_and_nothing_else(spark, sample_archive, tmp_path):
     docs = read_table(spark, sample_archive, "documents")
     one_word_more = {"doc_id": -F.col("doc_id") - 1, "text": F.concat("text", F.lit(" more"))}
-    results = outputs(spark, docs.union(docs.where("n_chars > 15000").withColumns(one_word_more)), sample_archive)
+    docs.union(docs.where("n_chars > 15000").withColumns(one_word_more)).write.parquet(f"{tmp_path}/documents.parquet")
+    for name in ("labels", "benchmark"):
+        shutil.copy(f"{sample_archive}/{name}.parquet", tmp_path)
+
+    results = outputs(spark, read_table(spark, str(tmp_path), "documents"), str(tmp_path))
     rows = [bag(result) for result in results[:-1]]
     assert all(after < before for before, after in zip(rows, rows[1:]))
     _, good, unique, distant, clean = ({row[0]: row[1] for row in stage} for stage in rows)
@@ -39,7 +44,7 @@ def test_each_stage_drops_what_it_should_and_nothing_else(spark, sample_archive)
 
     encoded = bag(results[-1])
     assert sorted(doc_id for doc_id, _, _ in encoded.elements()) == sorted(clean)
-    assert bag(corpus_pipeline.run(spark, sample_archive)) == encoded
+    assert bag(corpus_pipeline.run(spark, str(tmp_path))) == encoded
 
 
 def test_odd_rows_without_labels_pass_through_with_one_row_per_group(spark, sample_archive):
