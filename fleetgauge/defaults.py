@@ -5,6 +5,8 @@ from datetime import timedelta
 # Streamer
 BAD_RECORD_LIMIT = 10
 UNKNOWN_HOST = "unknown-host"
+# Stamps have whole seconds, so at this pace no two records of a file compete for a store key.
+READ_INTERVAL = timedelta(seconds=1)
 STALL_AFTER = timedelta(seconds=60)
 FRESH_READ = timedelta(seconds=10)
 
@@ -21,5 +23,8 @@ DEFAULT_WINDOW = timedelta(hours=1)
 # The longest pause after which a card or host still counts as reporting without a break.
 REPORTING_GAP = timedelta(seconds=300)
 
+# Live tables are partitioned by periods of this length. A batch rewrites or searches only those that it touches.
+LIVE_PERIOD = timedelta(hours=1)
+
 # Approximate quantiles are off by at most one part in this many of the ranks.
 QUANTILE_ACCURACY = 2_000

@@ -4,14 +4,15 @@ import math
 from collections import defaultdict
 from collections.abc import Iterable
 from dataclasses import dataclass, replace
-from datetime import date
+from datetime import UTC, date, datetime, time
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetgauge.functions.times import END_OF_TIME
 from fleetgauge.schema import READING_COLUMNS
-from fleetgauge.storage.store import ReadingStore
+from fleetgauge.storage.store import ReadingStore, days_of
 from fleetgauge.storage.table import Table, partition_of, within
 
 TARGET_FILE_BYTES = 256 * 2**20
@@ -31,8 +32,8 @@ def compact(spark: SparkSession, store_location: str, before: date, target_bytes
     table = ReadingStore(spark, store_location).table
     version = table.version()
     layouts = _layouts(table, version.folders)
-    closed = (day for day in layouts if day < before.isoformat())
-    days = {day for day in closed if layouts[day].is_fragmented(target_bytes)}
+    is_open = days_of([(datetime.combine(before, time.min, UTC), END_OF_TIME)])
+    days = {day for day in layouts if not is_open(day) and layouts[day].is_fragmented(target_bytes)}
 
     if days:
         original = table.scan(within(version.folders, days), version.schema)

@@ -5,9 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fleetgauge.functions.times import utc_day
 from fleetgauge.operators.summaries import hourly_rollup, merge_rollups
 from fleetgauge.storage.store import ReadingStore
-from fleetgauge.storage.table import Batch, Table
-
-_SOURCE = "store"
+from fleetgauge.storage.table import Table
 
 
 def refresh_rollup(spark: SparkSession, store_location: str, location: str) -> DataFrame:
@@ -18,15 +16,12 @@ def refresh_rollup(spark: SparkSession, store_location: str, location: str) -> D
     so a rerun or a stop at any point counts nothing twice and misses nothing.
     """
     store, rollup = ReadingStore(spark, store_location).table, Table(spark, location, partition_by="day")
-    current, base = store.existing_version(), rollup.version()
-    if _SOURCE in base.batches:
-        news = store.appended(after=base.batches[_SOURCE]["number"], until=current)
-    else:
-        news = store.scan(current.folders, current.schema)
+    base = rollup.version()
+    news, batch = store.unseen_by(base)
 
     def with_day(groups: DataFrame) -> DataFrame:
         return groups.withColumn("day", utc_day("hour"))
 
     groups = with_day(hourly_rollup(news))
-    rollup.merge(groups, lambda old: with_day(merge_rollups(groups.union(old))), Batch(_SOURCE, current.number), base)
+    rollup.merge(groups, lambda old: with_day(merge_rollups(groups.union(old))), batch, base)
     return rollup.read().drop("day")

@@ -8,21 +8,27 @@ import sqlite3
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import closing
 from dataclasses import dataclass
+from datetime import UTC, datetime
 from functools import partial
 from importlib import import_module
-from itertools import pairwise
 from typing import Any
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetgauge.functions.times import format_rfc3339
+from fleetgauge.functions.times import BEGINNING_OF_TIME, END_OF_TIME, format_rfc3339
 from fleetgauge.operators.rows import keep_first
-from fleetgauge.schema import READING_COLUMNS, READING_SCHEMA, STORE_KEY
+from fleetgauge.schema import READING_COLUMNS, STORE_KEY
 
 _SQL_TYPES = dict.fromkeys(READING_COLUMNS, "TEXT") | {"ts": "TIMESTAMPTZ", "value": "DOUBLE PRECISION"}
 _FETCH_ROWS = 10_000
+# Connections take many short ranges in turn, so that a busy stretch of time is shared among them.
+_RANGES_PER_CONNECTION = 64
+
+# A column with a comparison, and the value to compare it to.
+Condition = tuple[str, str]
 
 
 @dataclass(frozen=True)
@@ -91,34 +97,61 @@ def insert_readings(database: Database, readings: DataFrame, order: Sequence[str
     as_text.mapInArrow(insert, "inserted bigint").write.save(format="noop", mode="append")
 
 
-def read_table(spark: SparkSession, database: Database) -> DataFrame:
-    """The table's readings, fetched in parallel by ranges of ``ts``, which leads the primary key."""
-    names = list(READING_COLUMNS)
-    from_start = f"SELECT {', '.join(names)} FROM {database.table} WHERE ts >= {database.placeholder}"
-    starts = _range_starts(database)
-    selects = [(f"{from_start} AND ts < {database.placeholder}", bounds) for bounds in pairwise(starts)]
-    selects += [(from_start, (start,)) for start in starts[-1:]]
-    connect = database.connect
+def read_table(
+    spark: SparkSession,
+    database: Database,
+    uuid: str | None = None,
+    start: datetime | None = None,
+    end: datetime | None = None,
+) -> DataFrame:
+    """The table's readings, or those of one card or a closed window, fetched in parallel by ranges of ``ts``."""
+    wanted = {"uuid =": uuid, "ts >=": start and _as_text(start), "ts <=": end and _as_text(end)}
+    conditions = [(test, value) for test, value in wanted.items() if value is not None]
+    cuts = _range_cuts(database, conditions)
+    lower, upper = [[], *([("ts >=", cut)] for cut in cuts)], [*([("ts <", cut)] for cut in cuts), []]
+    connect, names = database.connect, READING_COLUMNS
+    selects = [_select(database, ", ".join(names), conditions + low + high) for low, high in zip(lower, upper)]
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for index in (index for batch in batches for index in batch["id"].to_pylist()):
-            with closing(connect()) as connection:
-                cursor = connection.cursor()
+        with closing(connect()) as connection:
+            cursor = connection.cursor()
+            for index in (index for batch in batches for index in batch["index"].to_pylist()):
                 cursor.execute(*selects[index])
                 while rows := cursor.fetchmany(_FETCH_ROWS):
-                    yield pa.record_batch([list(map(str, column)) for column in zip(*rows)], names)
+                    columns = dict(zip(names, zip(*rows)))
+                    # SQLite gives times as text and NaN as a word, while PostgreSQL gives typed values.
+                    columns["ts"] = pa.array(columns["ts"]).cast(pa.string())
+                    columns["value"] = np.array(columns["value"], float)
+                    yield pa.record_batch(columns)
 
-    ranges = spark.range(len(selects), numPartitions=database.connections)
-    texts = ranges.mapInArrow(fetch, ", ".join(f"{name} string" for name in names))
-    return texts.select(*(F.col(column.name).cast(column.dataType) for column in READING_SCHEMA))
+    first_ranges = spark.range(min(database.connections, len(selects)), numPartitions=database.connections)
+    in_turn = F.sequence("id", F.lit(len(selects) - 1), F.lit(database.connections))
+    schema = ", ".join(f"{name} {'double' if name == 'value' else 'string'}" for name in names)
+    fetched = first_ranges.select(F.explode(in_turn).alias("index")).mapInArrow(fetch, schema)
+    return fetched.withColumn("ts", F.col("ts").cast("timestamp"))
 
 
-def _range_starts(database: Database) -> list[Any]:
-    """Times that cut the table into one range per connection, with about as many rows in each."""
+def _select(database: Database, columns: str, conditions: list[Condition]) -> tuple[str, list[str]]:
+    where = "".join(f" AND {test} {database.placeholder}" for test, _ in conditions)
+    return f"SELECT {columns} FROM {database.table} WHERE true{where}", [value for _, value in conditions]
+
+
+def _range_cuts(database: Database, conditions: list[Condition]) -> list[str]:
+    """Evenly spaced times between the first and the last wanted reading, each of which an index gives at once."""
+    # Readings beyond the years of a ``datetime`` fall into the outer ranges, which are open.
+    ordinary = [*conditions, ("ts >=", _as_text(BEGINNING_OF_TIME)), ("ts <=", _as_text(END_OF_TIME))]
     with closing(database.connect()) as connection:
-        cursor = connection.cursor()
-        cursor.execute(
-            f"SELECT DISTINCT min(ts) FROM (SELECT ts, ntile({database.connections}) OVER (ORDER BY ts) AS part "
-            f"FROM {database.table}) AS parts GROUP BY part ORDER BY 1"
-        )
-        return [start for (start,) in cursor.fetchall()]
+        cursor, ends = connection.cursor(), []
+        for end in ("min(ts)", "max(ts)"):
+            cursor.execute(*_select(database, end, ordinary))
+            ends += cursor.fetchone()
+    if None in ends:
+        return []
+    first, last = (datetime.fromisoformat(str(end)) for end in ends)
+    count = database.connections * _RANGES_PER_CONNECTION
+    return sorted({_as_text(first + (last - first) // count * number) for number in range(1, count)})
+
+
+def _as_text(moment: datetime) -> str:
+    """A time as the rows spell it, so that SQLite can compare the texts."""
+    return moment.astimezone(UTC).isoformat(timespec="microseconds").replace("+00:00", "Z")

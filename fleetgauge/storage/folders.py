@@ -16,6 +16,7 @@ class Folder:
         self.path = str(path).rstrip("/")
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self.file_system = self.at("").getFileSystem(spark._jsc.hadoopConfiguration())
+        self._known_number = 0
 
     def __truediv__(self, name: str) -> str:
         return f"{self.path}/{name}"
@@ -44,9 +45,17 @@ class Folder:
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
     def last_number(self) -> int:
-        """The greatest of the entries that ``numbered`` has named, or 0 if there is none."""
-        matches = self.file_system.globStatus(self.at("[0-9]*"))
-        return int(matches[-1].getPath().getName()) if matches else 0
+        """The greatest of the entries that ``numbered`` has named from 1 on, or 0 if there is none.
+
+        The folder is not listed. Probes go forward from the number found last, in steps that double and then halve.
+        """
+        number, step = self._known_number, 1
+        while self.exists(numbered(number + step)):
+            number, step = number + step, 2 * step
+        while step := step // 2:
+            number += step * self.exists(numbered(number + step))
+        self._known_number = number
+        return number
 
     def read_text(self, name: str) -> str:
         """The content of a small file."""

@@ -1,15 +1,18 @@
 """The store of readings: one row per key, in which the first writer wins and rows never change."""
 
 from collections.abc import Sequence
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from fleetgauge.functions.times import utc_day
+from fleetgauge.functions.times import BEGINNING_OF_TIME, END_OF_TIME, utc_day
 from fleetgauge.schema import READING_COLUMNS, READING_SCHEMA, STORE_KEY
-from fleetgauge.storage.table import Batch, Table, Written
+from fleetgauge.storage.table import Batch, PartitionTest, Table, Written, everything
+
+# A stretch of time that includes both of its ends.
+Span = tuple[datetime, datetime]
 
 
 class InvalidReadings(ValueError):
@@ -54,17 +57,28 @@ class ReadingStore:
 
     def read(self, start: datetime | None = None, end: datetime | None = None) -> DataFrame:
         """The readings of the days from that of ``start`` to that of ``end``, or all of them."""
-        first, last = (bound and bound.astimezone(UTC).date().isoformat() for bound in (start, end))
-        return self.table.read(lambda day: (first or day) <= day <= (last or day))
+        return self.table.read(days_of([(start or BEGINNING_OF_TIME, end or END_OF_TIME)]))
+
+
+def days_of(spans: Sequence[Span]) -> PartitionTest:
+    """Picks the store's days that any of the spans touches. Days beyond a ``datetime`` count as its first or last."""
+    days = [(start.astimezone(UTC).date(), end.astimezone(UTC).date()) for start, end in spans]
+
+    def is_touched(partition: str) -> bool:
+        year = int(partition.rsplit("-", 2)[0])
+        day = date.min if year < date.min.year else date.max if year > date.max.year else date.fromisoformat(partition)
+        return any(first <= day <= last for first, last in days)
+
+    return is_touched
 
 
 def _with_day(readings: DataFrame, *carried: str) -> DataFrame:
     return readings.select(*READING_COLUMNS, utc_day("ts").alias("ts_date"), *carried)
 
 
-def read_readings(
-    spark: SparkSession, location: str, start: datetime | None = None, end: datetime | None = None
-) -> DataFrame:
-    """``ReadingStore.read``, or all rows if ``location`` is plain Parquet such as a database dump."""
-    store = ReadingStore(spark, location)
-    return store.read(start, end) if store.table.exists() else spark.read.schema(READING_SCHEMA).parquet(location)
+def read_readings(spark: SparkSession, location: str, spans: Sequence[Span] | None = None) -> DataFrame:
+    """The store's readings, by default of all days. Plain Parquet, such as a database dump, is read whole."""
+    table = ReadingStore(spark, location).table
+    if not table.exists():
+        return spark.read.schema(READING_SCHEMA).parquet(location)
+    return table.read(everything if spans is None else days_of(spans))

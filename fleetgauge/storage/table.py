@@ -31,6 +31,8 @@ BROADCAST_KEY_BYTES = 32 * 2**20
 _ROW_OVERHEAD_BYTES = 64
 # A filter of more spans of time than this would cost more than it saves.
 _MAX_SPANS = 100
+# The stream under which a table records the version of the one that it follows.
+_FOLLOWED = "store"
 
 Change = Callable[[DataFrame], DataFrame]
 # Picks partitions by their value, which it is given as text.
@@ -64,7 +66,11 @@ class Version:
 
     def has(self, batch: Batch | None) -> bool:
         """Whether ``batch`` has been applied already."""
-        return batch is not None and batch.number <= self.batches.get(batch.stream, {}).get("number", -1)
+        return batch is not None and batch.number <= self.last_batch(batch.stream)
+
+    def last_batch(self, stream: str) -> int:
+        """The number of a stream's last batch, or -1 if none has been applied."""
+        return self.batches.get(stream, {}).get("number", -1)
 
 
 @dataclass(frozen=True)
@@ -151,6 +157,15 @@ class Table:
         versions = map(self.version, range(after + 1, until.number + 1))
         return self.scan([folder for version in versions for folder in version.appended], until.schema)
 
+    def unseen_by(self, follower: Version) -> tuple[DataFrame, Batch]:
+        """The rows that a table which follows this one has not taken in, and the batch to commit them as.
+
+        A new follower gets all rows, and after that only those appended since its last batch.
+        """
+        current, seen = self.existing_version(), follower.last_batch(_FOLLOWED)
+        rows = self.scan(current.folders, current.schema) if seen < 0 else self.appended(seen, current)
+        return rows, Batch(_FOLLOWED, current.number)
+
     def scan(self, folders: Sequence[str], schema: StructType) -> DataFrame:
         """The rows in some of the table's folders."""
         if not folders:
@@ -174,9 +189,10 @@ class Table:
         """Start the table without rows unless it exists. Tells whether it did."""
         return not self.exists() and self._publish(Version(), Written(self, schema))
 
-    def append(self, rows: DataFrame) -> None:
+    def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Add ``rows`` without looking at those that the table has."""
-        self.swap((), self.stage(rows))
+        if not self.version().has(batch):
+            self.swap((), self.stage(rows), batch)
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the table's whole content."""
@@ -207,7 +223,7 @@ class Table:
         with cached(absent) if self._sort_by and absent is not rows else nullcontext():
             written = self.stage(absent)
 
-        while (written.count or base.schema is None) and not self._publish(base, written, batch=batch):
+        while (written.count or batch or base.schema is None) and not self._publish(base, written, batch=batch):
             checked, base = set(base.folders), self.version()
             remaining = self._without_taken(written.rows(), key, sorted(set(base.folders) - checked))
             if remaining.count() < written.count:
@@ -221,6 +237,8 @@ class Table:
     def merge(self, rows: DataFrame, change: Change, batch: Batch | None = None, base: Version | None = None) -> None:
         """``rewrite`` the partitions that ``rows`` fall into. An empty table simply takes ``rows``."""
         base = base or self.version()
+        if base.has(batch):
+            return
         if not base.folders:
             self.rewrite(everything, rows.schema, lambda _: rows, batch, base)
             return
@@ -246,10 +264,10 @@ class Table:
             if not self._publish(base, self.stage(change(self.scan(old, schema))), old, batch):
                 raise ConcurrentChange(self.folder.path)
 
-    def swap(self, old: Collection[str], written: Written) -> None:
+    def swap(self, old: Collection[str], written: Written, batch: Batch | None = None) -> None:
         """Put staged folders in the place of ``old`` ones. Appends may go on meanwhile."""
         while set(old) <= set((base := self.version()).folders):
-            if self._publish(base, written, old):
+            if self._publish(base, written, old, batch):
                 return
         raise ConcurrentChange(self.folder.path)
 
