@@ -18,7 +18,8 @@ from fleetgauge.schema import EXPORT_HEADERS, MESSAGE_FIELDS, REQUIRED_FIELDS, S
 from fleetgauge.session import checkpointed
 
 RECORD_KEY = ("file_id", "record_no")
-READ_ORDER = ("read_at", *RECORD_KEY)
+FILE_ORDER = ("file_order", "record_no")
+READ_ORDER = ("read_at", *FILE_ORDER)
 RECORDS_PER_SLICE = 4_096
 
 
@@ -37,8 +38,8 @@ class RefusedExports(ValueError):
 class Exports:
     """CSV files cut into records.
 
-    ``files`` has ``file_id, path, reader_host, header_text``, and ``records`` has
-    ``file_id, record_no, read_at, record_text`` for everything after the header.
+    ``files`` has ``file_id, path, reader_host, header_text`` and ``file_order``, by which earlier files sort
+    first. ``records`` has ``file_id, record_no, read_at, record_text`` for everything after the header.
     """
 
     files: DataFrame
@@ -84,7 +85,7 @@ def parse_records(exports: Exports, time_source: TimeSource = TimeSource.READ) -
     layouts = (
         check_headers(exports.files)
         .where(F.col("status") == "ok")
-        .select("file_id", "path", "reader_host", "column_count", from_end.alias("places"))
+        .select("file_id", "file_order", "path", "reader_host", "column_count", from_end.alias("places"))
     )
     records = join_skewed(exports.records.where(F.col("record_text") != ""), layouts, ["file_id"])
     cut = with_computed(records, fields=raw_fields(F.col("record_text")))
@@ -92,6 +93,7 @@ def parse_records(exports: Exports, time_source: TimeSource = TimeSource.READ) -
     texts = F.col("texts")
     parsed = with_computed(cut, texts=F.transform(picked, lambda field: trimmed(unquoted(field)))).select(
         *exports.records.columns,
+        "file_order",
         "path",
         "reader_host",
         F.array_size("fields").eqNullSafe(F.col("column_count")).alias("well_formed"),
@@ -198,7 +200,7 @@ def stamp_losses(parsed: DataFrame) -> DataFrame:
     """Per file, the readings that lose their store key because read stamps have whole seconds."""
     messages = to_messages(parsed, TimeSource.SOURCE)
     readings = messages.where(~F.col("bad") & parse_number(F.col("value")).isNotNull()).select(
-        floor_to("read_at", SECOND).alias("ts"), *STORE_KEY[1:], *READ_ORDER, "uuid", "timestamp", "value"
+        floor_to("read_at", SECOND).alias("ts"), *STORE_KEY[1:], *READ_ORDER, "file_id", "uuid", "timestamp", "value"
     )
 
     def same(*names: str) -> Column:

@@ -34,8 +34,9 @@ class Ingested:
     added: Written
 
     def counts(self) -> dict[str, int]:
-        """The three counts by name."""
-        return {"consumed": self.consumed, "invalid": self.invalid, "added": self.added.count}
+        """The counts by name, with the readings that were lost to a ``taken`` key."""
+        taken = self.consumed - self.invalid - self.added.count
+        return {"consumed": self.consumed, "invalid": self.invalid, "added": self.added.count, "taken": taken}
 
 
 def daily_table(spark: SparkSession, output: str, name: str) -> Table:
@@ -68,11 +69,26 @@ def ingest(
     Both writes skip what they find in place, so after a failure the same rows can simply come again.
     """
     with cached(converted):
-        consumed, invalid = converted.agg(F.count("*"), F.count("reason")).first()
-        added, _ = concurrently(
-            converted.sparkSession,
-            lambda: store.insert(to_readings(converted, *order), order, batch),
-            lambda: quarantine(converted, origin, output, batch),
-        )
-    logger.info("consumed %d rows: %d invalid, %d added", consumed, invalid, added.count)
-    return Ingested(consumed, invalid, added)
+        # Filling the cache first keeps the writes from waiting on each other for it.
+        converted.count()
+        return ingest_saved(converted, origin, order, store, output, batch)
+
+
+def ingest_saved(
+    converted: DataFrame,
+    origin: Origin,
+    order: Sequence[str],
+    store: ReadingStore,
+    output: str,
+    batch: Batch | None = None,
+) -> Ingested:
+    """``ingest`` for rows that are cheap to read again, and so need no cache."""
+    (consumed, invalid), added, _ = concurrently(
+        converted.sparkSession,
+        converted.agg(F.count("*"), F.count("reason")).first,
+        lambda: store.insert(to_readings(converted, *order), order, batch),
+        lambda: quarantine(converted, origin, output, batch),
+    )
+    ingested = Ingested(consumed, invalid, added)
+    logger.info("consumed %(consumed)d rows: %(invalid)d invalid, %(added)d added, %(taken)d taken", ingested.counts())
+    return ingested

@@ -7,14 +7,17 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetgauge.defaults import BAD_RECORD_LIMIT
+from fleetgauge.defaults import BAD_RECORD_LIMIT, MAX_BODY_BYTES
 from fleetgauge.operators import exports as rules
 from fleetgauge.operators.convert import convert
-from fleetgauge.operators.exports import READ_ORDER, RECORD_KEY, Exports, TimeSource
-from fleetgauge.plans.ingest import Ingested, Origin, daily_table, ingest, quarantine
+from fleetgauge.operators.exports import FILE_ORDER, READ_ORDER, RECORD_KEY, Exports, TimeSource
+from fleetgauge.operators.intake import check_requests
+from fleetgauge.plans.ingest import Ingested, Origin, daily_table, ingest, ingest_saved, quarantine
+from fleetgauge.plans.queue import PUBLISH_REQUEST
 from fleetgauge.schema import MESSAGE_FIELDS
 from fleetgauge.session import concurrently
 from fleetgauge.sources.csv_files import Provenance, read_by, read_csv_files
+from fleetgauge.sources.lines import placed_lines, read_text, with_line_number
 from fleetgauge.storage.folders import Folder, OwnFolder, Scratch, numbered
 from fleetgauge.storage.json_lines import write_json_lines
 from fleetgauge.storage.store import ReadingStore
@@ -36,6 +39,10 @@ class Messages:
         """The message of each good record, with the record's place."""
         return self.records.where(~F.col("bad")).select(*RECORD_KEY, *MESSAGE_FIELDS)
 
+    def lines(self) -> DataFrame:
+        """The nine fields of the messages, in file order."""
+        return self.records.where(~F.col("bad")).orderBy(*FILE_ORDER).select(*MESSAGE_FIELDS)
+
     def counts(self) -> dict[str, int]:
         """The numbers of ``sent`` and ``bad`` records."""
         sent, bad = self.records.agg(F.count_if(~F.col("bad")), F.count_if("bad")).first()
@@ -70,7 +77,7 @@ def load_exports(
     Under read time, the record that was read first wins its key. Under source time, as for a backfill,
     the first in file order does. ``output`` receives the tables ``quarantine`` and ``files``.
     """
-    order = READ_ORDER if time_source == TimeSource.READ else RECORD_KEY
+    order = READ_ORDER if time_source == TimeSource.READ else FILE_ORDER
     store = ReadingStore(spark, store_location)
     with Scratch(spark) as scratch:
         _, messages = concurrently(
@@ -98,7 +105,7 @@ def ingest_exports(
     spark = messages.files.sparkSession
     ingested, _ = concurrently(
         spark,
-        lambda: ingest(messages.records, EXPORT_RECORD, order, store, output, batch),
+        lambda: ingest_saved(messages.records, EXPORT_RECORD, order, store, output, batch),
         lambda: Table(spark, f"{output}/files").insert_absent(messages.files, ["file_id"]),
     )
     return ingested
@@ -114,12 +121,12 @@ def send_exports(
 ) -> Messages:
     """Turn the exports under ``folder`` that no earlier run has taken into JSON messages.
 
-    A run appears all at once as ``<output>/run-<number>``, with its JSON lines in ``messages`` and its
-    report in ``files``. A run that finds nothing new writes nothing. The result can be read for as long
-    as ``scratch`` is kept.
+    A run appears all at once as ``<output>/run-<number>``, with its JSON lines, in file order, in
+    ``messages`` and its report in ``files``. A run that finds nothing new writes nothing. The result can be
+    read for as long as ``scratch`` is kept.
     """
     target = Folder(spark, output)
-    runs = [name for name in target.names() if name.startswith("run-")]
+    runs = _runs(target)
     exports = provenance(read_csv_files(spark, folder, scratch))
     if runs:
         taken = spark.read.parquet(*(target / f"{run}/files" for run in runs))
@@ -131,10 +138,56 @@ def send_exports(
         counts, *_ = concurrently(
             spark,
             messages.counts,
-            lambda: write_json_lines(messages.sent().select(*MESSAGE_FIELDS), draft / "messages"),
+            lambda: write_json_lines(messages.lines(), draft / "messages"),
             lambda: messages.files.write.parquet(draft / "files"),
         )
         if not draft.publish(f"run-{numbered(len(runs) + 1)}"):
             raise ConcurrentChange(output)
         logger.info("sent %(sent)d records and skipped %(bad)d bad ones", counts)
     return messages
+
+
+def load_sent(
+    spark: SparkSession, folder: str, store: ReadingStore, output: str, max_bytes: int = MAX_BODY_BYTES
+) -> Ingested:
+    """Load the JSON lines that ``send_exports`` wrote to ``folder``, with the queue's intake checks.
+
+    The first line wins a key, by run and then by its number in the run. A line's id comes from that place and
+    its text, so it does not depend on how the run was cut into files. ``output`` receives a ``quarantine``.
+    """
+    source = Folder(spark, folder)
+    lines = placed_lines(read_text(spark, *(source / f"{run}/messages" for run in _runs(source))))
+    lines = with_line_number(lines.withColumn("run", F.element_at(F.split("path", "/"), -3)), within="run")
+    requests = lines.select(
+        F.format_string("%s/%019d/%016x", "run", "line_no", F.xxhash64("line")).alias("request_id"),
+        F.col("landed_at").alias("received_at"),
+        F.lit(None).cast("string").alias("streamer_id"),
+        F.col("line").alias("body"),
+    )
+    return ingest(convert(check_requests(requests, max_bytes)), PUBLISH_REQUEST, ["request_id"], store, output)
+
+
+def relay_exports(
+    spark: SparkSession,
+    folder: str,
+    lines_folder: str,
+    store_location: str,
+    output: str,
+    bad_limit: int = BAD_RECORD_LIMIT,
+    max_bytes: int = MAX_BODY_BYTES,
+    provenance: Provenance = read_by(),
+    seed: DataFrame | None = None,
+) -> Ingested:
+    """``send_exports`` to ``lines_folder``, and ``load_sent`` from there into a store that starts from ``seed``."""
+    store = ReadingStore(spark, store_location)
+    with Scratch(spark) as scratch:
+        concurrently(
+            spark,
+            lambda: store.create(seed),
+            lambda: send_exports(spark, folder, lines_folder, scratch, bad_limit, provenance),
+        )
+    return load_sent(spark, lines_folder, store, output, max_bytes)
+
+
+def _runs(folder: Folder) -> list[str]:
+    return [name for name in folder.names() if name.startswith("run-")]

@@ -7,6 +7,7 @@ from fleetgauge.operators.leases import QueueRules
 from fleetgauge.operators.ledger import QueueLogs
 from fleetgauge.schema import MESSAGE_FIELDS, READING_SCHEMA
 from fleetgauge.session import prepare
+from fleetgauge.storage.folders import Folder
 
 SCHEMAS = {
     "gpu_metrics": ", ".join(f"{column.name} {column.dataType.simpleString()}" for column in READING_SCHEMA),
@@ -23,10 +24,12 @@ SCHEMAS = {
     "uuid string, start_time string, end_time string",
     "streamer_events": "event_id bigint, logged_at timestamp, streamer_id string, kind string",
     "counter_scrapes": "scrape_id bigint, scraped_at timestamp, service string, instance_id string, body string",
+    "deployment_scrapes": "scrape_id bigint, scraped_at timestamp, service string, instance_id string, body string",
+    "service_links": "link_id bigint, instance_id string, queue_id string",
 }
 
 # These take far longer to parse than to shuffle, so they are spread out if they would leave cores idle.
-_RAW_TEXT_LOGS = ("export_records", "publish_requests", "consume_responses", "counter_scrapes")
+_RAW_TEXT_LOGS = ("export_records", "publish_requests", "consume_responses", "counter_scrapes", "deployment_scrapes")
 _SPLIT_BYTES = 16 * 2**20
 
 
@@ -35,6 +38,11 @@ def table_path(archive: str, name: str) -> str:
     return f"{str(archive).rstrip('/')}/{name}.parquet"
 
 
+def has_table(spark: SparkSession, archive: str, name: str) -> bool:
+    """Whether the archive keeps a table."""
+    return Folder(spark, table_path(archive, name)).exists()
+
+
 def read_table(spark: SparkSession, archive: str, name: str) -> DataFrame:
     """One table of the archive."""
     return read_log(spark, table_path(archive, name), name)
@@ -54,8 +62,9 @@ def _file_bytes(rows: DataFrame) -> int:
 
 
 def read_exports(spark: SparkSession, archive: str) -> Exports:
-    """The CSV exports that the archive keeps, already cut into records."""
-    return Exports(read_table(spark, archive, "export_files"), read_table(spark, archive, "export_records"))
+    """The CSV exports that the archive keeps, already cut into records. Their ids give their order."""
+    files = read_table(spark, archive, "export_files")
+    return Exports(files.withColumn("file_order", files["file_id"]), read_table(spark, archive, "export_records"))
 
 
 def read_queue_logs(spark: SparkSession, archive: str, rules: QueueRules = QueueRules()) -> QueueLogs:

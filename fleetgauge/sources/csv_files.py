@@ -4,26 +4,26 @@ A quoted field may hold line breaks, so a task that starts in the middle of a fi
 is inside one. Spark's ``multiLine`` mode therefore gives each file to a single task. Here files are read
 as lines in the usual blocks, each block is followed under both assumptions, and one summary row per
 block settles which of the two holds.
+
+A record may have any number of lines. If a file ends inside quotes, all from the start of that record on is
+one malformed record. The block summaries show where, so only its first line is kept to stand for it.
 """
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import datetime, timedelta
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from fleetgauge.defaults import READ_INTERVAL
 from fleetgauge.functions.rfc4180 import ends_inside_quotes
-from fleetgauge.functions.times import instant
+from fleetgauge.functions.times import instant, micros
 from fleetgauge.operators.exports import Exports
 from fleetgauge.sources.lines import BLOCK, in_block, placed_lines, plain_uri, read_text, with_index
 from fleetgauge.storage.folders import Scratch
 
-# A quote that is never closed would turn the rest of a huge file into one record. Beyond this many lines,
-# far more than any message may hold, the text goes on as a further record, which is malformed like the first.
-MAX_RECORD_LINES = 250_000
-
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
 
@@ -43,24 +43,25 @@ class CsvFiles:
 Provenance = Callable[[CsvFiles], Exports]
 
 
-def read_by(reader_host: str | None = None, read_at: datetime | None = None) -> Provenance:
-    """All files count as read by one host, at ``read_at`` or else at the moment they landed.
+def read_by(
+    reader_host: str | None = None, start: datetime | None = None, interval: timedelta = READ_INTERVAL
+) -> Provenance:
+    """All files count as read by one host, one line every ``interval`` from ``start`` or else from their landing.
 
-    A file's id comes from its path and landing time, so a file that is replaced counts as a new one.
-    A record's number is its line. The clock plays no part, so a rerun stamps every record as before.
+    Files are in the order in which they landed, and then of their paths. A file that is replaced counts as
+    a new one. A record's number is its line. The clock plays no part, so a rerun stamps every record as before.
     """
 
     def identify(files: CsvFiles) -> Exports:
         file_id = F.xxhash64("path", "landed_at").alias("file_id")
+        file_order = F.struct("landed_at", "path").alias("file_order")
         host = F.lit(reader_host).cast("string").alias("reader_host")
+        # The first line after the header is read at once.
+        waited = (F.col("line_no") - 2) * micros(interval)
+        read_at = F.timestamp_micros(F.unix_micros(instant(start) if start else F.col("landed_at")) + waited)
         return Exports(
-            files.headers.select(file_id, "path", host, "header_text"),
-            files.records.select(
-                file_id,
-                F.col("line_no").alias("record_no"),
-                (instant(read_at) if read_at else F.col("landed_at")).alias("read_at"),
-                "record_text",
-            ),
+            files.headers.select(file_id, "path", host, "header_text", file_order),
+            files.records.select(file_id, F.col("line_no").alias("record_no"), read_at.alias("read_at"), "record_text"),
         )
 
     return identify
@@ -125,9 +126,8 @@ def _number_lines(lines: DataFrame) -> DataFrame:
     own_line_no = F.col("lines_before") + index
     goes_on = F.when(F.col("starts_inside"), F.col("if_inside")).otherwise(F.col("if_outside"))
     last_end = F.max(F.when(~goes_on, own_line_no)).over(in_block().rowsBetween(Window.unboundedPreceding, -1))
-    lines_into_record = (own_line_no - F.coalesce(last_end, "last_end") - 1) % MAX_RECORD_LINES
-    numbered = steps.join(_block_starts(steps), BLOCK).withColumn("line_no", own_line_no - lines_into_record)
-    return numbered.select(
+    numbered = steps.join(_block_starts(steps), BLOCK).withColumn("line_no", F.coalesce(last_end, "last_end") + 1)
+    return numbered.where(own_line_no <= F.col("final_end") + 1).select(
         "path",
         "landed_at",
         "line_no",
@@ -163,6 +163,7 @@ def _block_starts(steps: DataFrame) -> DataFrame:
         "starts_inside",
         "lines_before",
         F.coalesce(F.max(F.col("lines_before") + end).over(before), F.lit(0)).alias("last_end"),
+        F.coalesce(F.max(F.col("lines_before") + end).over(whole_file), F.lit(0)).alias("final_end"),
         F.coalesce(F.min(F.col("lines_before") + F.col("first_text")).over(whole_file), F.lit(1)).alias("header_line"),
         # Spark drops a byte order mark unasked. It shows as three bytes too few, or two without a last newline.
         (F.col("file_bytes") - F.sum("bytes").over(whole_file)).isin(2, 3).alias("has_mark"),

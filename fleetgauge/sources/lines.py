@@ -11,9 +11,9 @@ TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
 BLOCK = ["path", "block"]
 
 
-def read_text(spark: SparkSession, folder: str) -> DataFrame:
-    """Spark's text source on all files under ``folder``."""
-    return prepare(spark).read.options(**TEXT_OPTIONS).text(folder)
+def read_text(spark: SparkSession, *folders: str) -> DataFrame:
+    """Spark's text source on all files under the folders."""
+    return prepare(spark).read.options(**TEXT_OPTIONS).text(list(folders))
 
 
 def plain_uri(path: str) -> Column:
@@ -43,6 +43,15 @@ def with_index(lines: DataFrame) -> DataFrame:
     return arrived.withColumn("index", F.row_number().over(in_block()))
 
 
+def with_line_number(lines: DataFrame, within: str) -> DataFrame:
+    """Number ``placed_lines`` from 1 through all files with one value of ``within``, in the order of their names."""
+    # Longer names come later, as the numbers of Spark's part files outgrow their padding.
+    in_order = Window.partitionBy(within).orderBy(F.length("path"), *BLOCK)
+    before = F.sum("count").over(in_order) - F.col("count")
+    blocks = lines.groupBy(within, *BLOCK).count().select(*BLOCK, before.alias("before"))
+    return with_index(lines).join(blocks, BLOCK).withColumn("line_no", F.col("before") + F.col("index"))
+
+
 def lines_as_requests(lines: DataFrame) -> DataFrame:
     """The ``placed_lines`` of JSON-lines files as publish requests, whose ids sort in file and line order."""
     place = F.format_string("%s@%d:%019d:%010d", "path", F.unix_millis("landed_at"), "block", "index")

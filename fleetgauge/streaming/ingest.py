@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from fleetgauge.defaults import BAD_RECORD_LIMIT, MAX_BODY_BYTES
-from fleetgauge.operators.exports import RECORD_KEY, TimeSource
+from fleetgauge.operators.exports import FILE_ORDER, TimeSource
 from fleetgauge.plans.collector import ingest_polls
 from fleetgauge.plans.ingest import Ingested
 from fleetgauge.plans.queue import ingest_requests
@@ -24,7 +24,9 @@ from fleetgauge.storage.store import ReadingStore
 from fleetgauge.storage.table import Batch
 from fleetgauge.streaming import batches
 
-BATCH_LOG_SCHEMA = "stream string, batch_id bigint, written_at timestamp, consumed bigint, invalid bigint, added bigint"
+BATCH_LOG_SCHEMA = (
+    "stream string, batch_id bigint, written_at timestamp, consumed bigint, invalid bigint, added bigint, taken bigint"
+)
 
 
 def collect_polls(
@@ -80,18 +82,21 @@ def load_exports(
     bad_limit: int = BAD_RECORD_LIMIT,
     provenance: Provenance = read_by(),
 ) -> StreamingQuery:
-    """Load each CSV export of a ``line_stream``. A refused or stopped file does not stop the stream."""
+    """Load each CSV export of a ``line_stream``. A refused or stopped file does not stop the stream.
+
+    The file that landed first wins a key, within a batch as between batches.
+    """
 
     def load(rows: DataFrame, store: ReadingStore, batch: Batch) -> Ingested:
         with Scratch(rows.sparkSession) as scratch:
             messages = read_messages(provenance(cut_records(rows, scratch)), scratch, time_source, bad_limit)
-            return ingest_exports(messages, RECORD_KEY, store, output, batch)
+            return ingest_exports(messages, FILE_ORDER, store, output, batch)
 
     return _start(lines, load, store_location, output, progress, idle_wait)
 
 
 def read_batch_log(spark: SparkSession, output: str) -> DataFrame:
-    """One row per finished batch, with its counts of consumed, invalid and added rows."""
+    """One row per finished batch, with its counts of consumed, invalid and added rows, and of taken keys."""
     return spark.read.json(f"{output}/batches", BATCH_LOG_SCHEMA, recursiveFileLookup=True)
 
 

@@ -68,6 +68,8 @@ class Awkward(random.Random):
             "api_requests": [self._request(n) for n in range(120)],
             "streamer_events": self._streamer_events(),
             "counter_scrapes": self._scrapes(),
+            "deployment_scrapes": self._scrapes(),
+            "service_links": [(1, "i1", None), (2, "i1", "i2"), (3, "i2", ""), (4, "never-scraped", "i1")],
         }
 
     def _moment(self) -> datetime:

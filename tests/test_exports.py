@@ -3,6 +3,7 @@
 import gzip
 import json
 import random
+from datetime import timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,7 +12,6 @@ from fleetgauge.operators.exports import RefusedExports, TimeSource
 from fleetgauge.plans import streamer
 from fleetgauge.schema import MESSAGE_FIELDS
 from fleetgauge.session import overridden
-from fleetgauge.sources import csv_files
 from fleetgauge.sources.csv_files import read_by, read_csv_files
 from fleetgauge.storage.folders import Scratch
 from fleetgauge.storage.store import ReadingStore
@@ -41,6 +41,7 @@ def test_records_are_cut_alike_wherever_a_file_is_split(spark, tmp_path, block_b
     for text in records:
         expected += [(line, text)] if text else []
         line += 1 + text.count("\n")
+    expected[-1] = (expected[-1][0], '"never')
 
     with overridden(spark, {"spark.sql.files.maxPartitionBytes": block_bytes}):
         exports = read(spark, tmp_path)
@@ -48,11 +49,50 @@ def test_records_are_cut_alike_wherever_a_file_is_split(spark, tmp_path, block_b
     assert values(exports.records, "record_no", "record_text") == expected
 
 
-def test_a_quote_that_stays_open_is_not_gathered_whole_but_loses_no_text(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(csv_files, "MAX_RECORD_LINES", 3)
-    write_export(tmp_path / "a.csv", HEADER, 'a,"b', *"cdef", 'g"', "h,i")
-    records = values(read(spark, tmp_path).records, "record_no", "record_text")
-    assert records == [(2, 'a,"b\nc\nd'), (5, 'e\nf\ng"'), (8, "h,i")]
+def test_a_record_of_very_many_lines_loads_whole(spark, tmp_path):
+    labels = "a" + "\n" * 300_000 + "b"
+    write_export(tmp_path / "in/a.csv", HEADER, record(labels_raw=f'"{labels}"'), record())
+    assert values(load(spark, tmp_path).added.rows(), "labels_raw") == ["", labels]
+
+
+def test_all_after_a_quote_that_stays_open_is_one_malformed_record(spark, tmp_path):
+    write_export(tmp_path / "in/a.csv", HEADER, record(value="7"), 'a,"b', *[record()] * 260_000)
+    with overridden(spark, {"spark.sql.files.maxPartitionBytes": "2m"}):
+        assert load(spark, tmp_path).counts() == {"consumed": 2, "invalid": 1, "added": 1, "taken": 0}
+    quarantine = Table(spark, f"{tmp_path}/out/quarantine").read()
+    assert values(quarantine, "record_no", "record_text", "reason") == [(3, 'a,"b', "malformed")]
+
+
+def test_a_file_of_many_scrapes_keeps_its_history_by_default(spark, tmp_path):
+    write_export(tmp_path / "in/a.csv", HEADER, *(record(value=str(number)) for number in range(1000)))
+    assert values(load(spark, tmp_path).added.rows(), "ts", "value") == [(at(1 + n), n) for n in range(1000)]
+    assert load(spark, tmp_path).counts() == {"consumed": 1000, "invalid": 0, "added": 0, "taken": 1000}
+
+
+def test_in_a_backfill_the_file_that_landed_first_wins(spark, tmp_path):
+    for number, name in enumerate("fedcba"):
+        write_export(tmp_path / f"in/{name}.csv", HEADER, *(record(n, value=str(number)) for n in range(number + 1)))
+    added = load(spark, tmp_path, time_source=TimeSource.SOURCE).added.rows()
+    assert values(added, "ts", "value") == [(at(number), number) for number in range(6)]
+
+
+def test_exports_reach_the_store_through_json_lines_in_file_order_and_once(spark, tmp_path):
+    def relay(work):
+        locations = (f"{tmp_path}/{work}/{name}" for name in ("lines", "store", "out"))
+        options = {"provenance": read_by(start=at(0)), "seed": table(spark, "gpu_metrics", [reading(0, 5.0)])}
+        return streamer.relay_exports(spark, f"{tmp_path}/in", *locations, max_bytes=300, **options)
+
+    first = [record(), record(value="2", labels_raw='"é=""a\nb"""'), record(value="x"), record(labels_raw="l" * 200)]
+    write_export(tmp_path / "in/b.csv", HEADER, *first)
+    write_export(tmp_path / "in/a.csv", HEADER, "broken", record(value="8"), record(value="9"))
+    loaded = relay("one")
+    assert loaded.counts() == {"consumed": 6, "invalid": 2, "added": 2, "taken": 2}
+    assert values(loaded.added.rows(), "ts", "value", "labels_raw") == [(at(1), 2.0, 'é="a\nb"'), (at(2), 9.0, "")]
+    assert relay("one").added.count == 0
+    assert values(Table(spark, f"{tmp_path}/one/out/quarantine").read(), "reason") == ["invalid_value", "too_large"]
+    with overridden(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        in_many_files = relay("two").added.rows()
+    assert values(in_many_files, "value", "message_id") == values(loaded.added.rows(), "value", "message_id")
 
 
 def test_line_ends_and_compression_do_not_change_the_records(spark, tmp_path):
@@ -109,8 +149,9 @@ def test_read_time_replaces_the_timestamp_and_a_rerun_adds_nothing(spark, tmp_pa
         ",9,node-1,M1,GPU-a,accel0,0,core_temp_c,whenever",
         "broken",
     )
-    options = {"provenance": read_by("reader-1", at(60.9)), "seed": table(spark, "gpu_metrics", [reading(60, 5.0)])}
-    assert load(spark, tmp_path, **options).counts() == {"consumed": 4, "invalid": 1, "added": 1}
+    all_at_once = read_by("reader-1", at(60.9), interval=timedelta(0))
+    options = {"provenance": all_at_once, "seed": table(spark, "gpu_metrics", [reading(60, 5.0)])}
+    assert load(spark, tmp_path, **options).counts() == {"consumed": 4, "invalid": 1, "added": 1, "taken": 2}
     assert load(spark, tmp_path, **options).added.count == 0
     stored = ReadingStore(spark, f"{tmp_path}/store").read()
     assert values(stored, "ts", "hostname", "value") == [(at(60), "node-1", 5.0), (at(60), "reader-1", 7.0)]
