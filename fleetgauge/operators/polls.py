@@ -61,7 +61,7 @@ def ack_requests(items: DataFrame) -> DataFrame:
     """Per poll, the deliveries to acknowledge once its readings are stored. Bad items are never acked."""
     good = F.when(F.col("reason").isNull(), F.struct("position", "delivery_id"))
     return (
-        items.groupBy("poll_id", "consumer_id")
+        items.groupBy("poll_id", "polled_at", "consumer_id")
         .agg(
             F.sort_array(F.collect_list(good))["delivery_id"].alias("delivery_ids"),
             F.count("reason").alias("skipped"),

@@ -6,14 +6,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetgauge.operators import polls as rules
+from fleetgauge.operators.convert import failures
 from fleetgauge.operators.polls import ITEM_KEY, POISON_KEY, POLL_ORDER
-from fleetgauge.plans.ingest import Ingested, Origin, ingest
+from fleetgauge.operators.rows import join_skewed
+from fleetgauge.plans.ingest import Ingested, Origin, daily_table, ingest, keep_once, quarantine
 from fleetgauge.schema import WIRE_FIELDS
 from fleetgauge.session import cached, checkpointed, concurrently
+from fleetgauge.storage.folders import Folder, OwnFolder
 from fleetgauge.storage.json_lines import write_json_lines
 from fleetgauge.storage.store import ReadingStore
 from fleetgauge.storage.table import Batch, Table
 
+POLL = Origin(("poll_id",), "polled_at", ())
 POLLED_ITEM = Origin(ITEM_KEY, "polled_at", ("consumer_id", "delivery_id", *WIRE_FIELDS))
 
 
@@ -45,11 +49,24 @@ def collect_in_parallel(
 
 
 def collect_and_acknowledge(polls: DataFrame, store_location: str, output: str) -> DataFrame:
-    """``collect``, and only once that has succeeded append the ack requests to ``<output>/acks``."""
+    """``collect``, and only once that has succeeded write the ack requests that no run has written yet.
+
+    The table ``<output>/acked`` holds each poll's request once. What it has gained is then published as JSON
+    lines in ``<output>/acks/version=<n>``, so a stop between the two steps only delays them. Returns those.
+    """
+    spark = polls.sparkSession
+    acked, published = daily_table(spark, output, "acked"), Folder(spark, f"{output}/acks")
     with cached(rules.converted_items(polls)) as items:
-        ingest(items, POLLED_ITEM, POLL_ORDER, ReadingStore(polls.sparkSession, store_location), output)
-        requests = checkpointed(rules.ack_requests(items))
-    write_json_lines(requests.select("consumer_id", "delivery_ids"), f"{output}/acks", append=True)
+        ingest(items, POLLED_ITEM, POLL_ORDER, ReadingStore(spark, store_location), output)
+        keep_once(rules.ack_requests(items), POLL, acked)
+
+    current = acked.version()
+    last = max((int(name.removeprefix("version=")) for name in published.names()), default=0)
+    requests = acked.appended(after=last, until=current).drop("polled_at", "day")
+    if last < current.number:
+        draft = OwnFolder(published, "_draft-")
+        write_json_lines(requests.select("consumer_id", "delivery_ids"), draft.path)
+        draft.publish(f"version={current.number}")
     return requests
 
 
@@ -60,7 +77,14 @@ def unpack_polls(polls: DataFrame) -> tuple[DataFrame, int]:
 
 
 def report_poison(polls: DataFrame, output: str) -> DataFrame:
-    """Record the messages that can never convert in ``<output>/poison``, and return that table."""
+    """Record the messages that can never convert in ``<output>/poison``, and return that table.
+
+    Failing items are kept once in ``<output>/quarantine`` and counted there, so runs add up and reruns don't.
+    """
     table = Table(polls.sparkSession, f"{output}/poison")
-    table.upsert(rules.poison_messages(rules.converted_items(polls)), POISON_KEY)
+    with cached(failures(rules.converted_items(polls))) as failed:
+        quarantine(failed, POLLED_ITEM, output)
+        history = daily_table(polls.sparkSession, output, "quarantine").read()
+        concerned = join_skewed(history, failed.select(*POISON_KEY).distinct(), POISON_KEY, "left_semi")
+        table.upsert(rules.poison_messages(concerned), POISON_KEY)
     return table.read()

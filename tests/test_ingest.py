@@ -58,7 +58,7 @@ def test_bad_items_are_quarantined_and_the_rest_of_their_poll_is_stored(spark, t
     responses = table(spark, "consume_responses", [MIXED, poll(2, message(1, value="9"), message(4, **fields))])
     for added in (3, 0):
         ingested = collector.collect(responses, f"{tmp_path}/store", str(tmp_path))
-        assert ingested.counts() == {"consumed": 6, "invalid": 2, "added": added}
+        assert ingested.counts() == {"consumed": 6, "invalid": 2, "added": added, "taken": 4 - added}
 
     stored = values(ReadingStore(spark, f"{tmp_path}/store").read(), *READING_COLUMNS)
     assert [(row[0], row[4]) for row in stored[:2]] == [(at(1), 1.0), (at(3), 1.0)]
@@ -88,6 +88,22 @@ def test_acks_follow_the_write_and_cover_taken_keys(spark, tmp_path, monkeypatch
     assert values(written, "consumer_id", "delivery_ids") == [("c1", ["d1.1", "d1.3"]), ("c1", ["d2.1"])]
 
 
+def test_each_poll_is_acked_once_across_reruns_and_a_stop(spark, tmp_path, monkeypatch):
+    def acknowledge(*poll_ids):
+        responses = table(spark, "consume_responses", [poll(number, message(number)) for number in poll_ids])
+        return values(collector.collect_and_acknowledge(responses, f"{tmp_path}/store", str(tmp_path)), "poll_id")
+
+    def stop(*_):
+        raise InterruptedError
+
+    assert (acknowledge(1), acknowledge(1)) == ([1], [])
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(collector, "write_json_lines", stop)
+        acknowledge(1, 2)
+    assert acknowledge(2, 3) == [2, 3]
+    assert values(spark.read.json(f"{tmp_path}/acks"), "delivery_ids") == [["d1.1"], ["d2.1"], ["d3.1"]]
+
+
 def test_a_cut_response_gives_no_items_and_is_counted(spark):
     body = MIXED[-1]
     rows = [MIXED, (2, at(2), "c1", 200, body[:-30]), (3, at(3), "c1", 500, body), (4, at(4), "c1", 204, None)]
@@ -103,6 +119,17 @@ def test_a_poison_message_is_kept_once_in_full(spark, tmp_path):
         assert values(kept, "deliveries", "message") == [(2, poison)]
 
 
+def test_poison_reports_of_two_halves_add_up_to_that_of_the_whole(spark, tmp_path):
+    for number in (1, 2):
+        half = table(spark, "consume_responses", [poll(number, message(value="x"), message(value=f"only {number}"))])
+        kept = collector.report_poison(half, str(tmp_path))
+    assert values(kept, "value", "deliveries", "first_polled", "last_polled") == [
+        ("only 1", 1, at(1), at(1)),
+        ("only 2", 1, at(2), at(2)),
+        ("x", 2, at(1), at(2)),
+    ]
+
+
 def test_parallel_collectors_store_whole_items(spark, awkward_archive):
     gained = collectors.parallel_collectors_ingest(spark, awkward_archive, writers=3)
     items = to_readings(polls.converted_items(read_table(spark, awkward_archive, "consume_responses")))
