@@ -1,36 +1,30 @@
-"""Incidents from the four services' counters, each with the stage that is at fault.
+"""Incidents from the four services' status pages, each with the stage that is at fault.
 
-Trouble travels against the flow of readings: when the store fails, collectors stop acking, the queue
-redelivers and fills, and streamers can no longer send. So a symptom is blamed on the stage farthest
-downstream that is in widespread trouble at that minute, and on its own stage only if there is none.
+A *deployment* is a queue with the streamers, collectors and gateways around it. Trouble in one stage shows in
+the others. When the store fails, collectors stop acking, the queue redelivers, drops and fills, and streamers
+can no longer send. When the streamers stop or the queue is down, collectors are idle through no fault of
+theirs. So each scrape gets a symptom, which is then read in the light of its deployment at that minute.
+
+A scrape is compared with the last good one of its instance however long ago, since an outage often shows as
+a gap. Every dropped message and every lost buffer thus belongs to an incident.
 """
 
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetgauge.functions.times import MINUTE, floor_to, micros, micros_between, seconds_between
-from fleetgauge.operators.rows import join_skewed
-from fleetgauge.operators.scrapes import page_pairs
+from fleetgauge.functions.times import MINUTE, floor_to, seconds_between
+from fleetgauge.operators import ordered
+from fleetgauge.operators.rows import join_skewed, keep_first
+from fleetgauge.operators.scrapes import INSTANCE, page_pairs, status_pages
 from fleetgauge.session import checkpointed
 
 # In the order in which readings pass through them.
 STAGES = ("streamer", "queue", "collector", "store")
-
-# The stage that a symptom points to when it is seen alone.
-SUSPECTS = {
-    "not_sending": "streamer",
-    "bad_input": "streamer",
-    "bad_messages": "streamer",
-    "lost_buffer": "queue",
-    "backlog": "queue",
-    "not_acked": "collector",
-    "not_consuming": "collector",
-    "writes_failing": "store",
-    "queries_failing": "store",
-}
+# The deployment of all instances if nothing says which queue they work with.
+WHOLE_FLEET = "all"
 
 # The counters that an incident sums up, by the name of their column.
 DAMAGE = {
@@ -40,125 +34,177 @@ DAMAGE = {
     "failed_writes": "db_writes_error_total",
     "failed_queries": "db_query_errors_total",
 }
+# One lost or stale page looks like these, so they count only if they last.
+_FLEETING = ("unreachable", "idle", "not_sending", "starved")
 
 
 @dataclass(frozen=True)
 class Thresholds:
     """When a figure stops being background noise.
 
-    ``error_share`` of an instance's operations must fail, ``redelivery_share`` of a queue's messages come
-    back, or ``backlog_share`` of its capacity be in use. Trouble is widespread if ``widespread_share``
-    of a service's scraped instances show it, and at least two unless it has only one. Scrapes more than
-    ``longest_interval`` apart are not compared, and an incident ends after ``quiet`` without symptoms.
+    ``error_share`` of an instance's operations must fail, or ``redelivery_share`` of a queue's messages come
+    back. A queue has a backlog if none of its waiting messages moves, or if ``backlog_share`` of its capacity
+    is in use and that is not shrinking; from ``full_share`` on it holds streamers up. An incident ends after
+    ``quiet`` without symptoms.
     """
 
     error_share: float = 0.05
     redelivery_share: float = 0.01
     backlog_share: float = 0.5
-    widespread_share: float = 0.25
-    longest_interval: timedelta = 5 * MINUTE
+    full_share: float = 0.95
     quiet: timedelta = 3 * MINUTE
 
 
+def symptoms(scrapes: DataFrame, limits: Thresholds = Thresholds()) -> DataFrame:
+    """One row per scrape, with its ``symptom`` if it has one, ``since`` when, and the damage in that time."""
+    scrapes = checkpointed(keep_first(scrapes, [*INSTANCE, "scraped_at"], [F.desc("scrape_id"), "body"]))
+    place = [*INSTANCE, "scraped_at"]
+    failed = scrapes.join(status_pages(scrapes), place, "left_anti").selectExpr(*place, "'unreachable' AS symptom")
+    seen = checkpointed(_page_symptoms(page_pairs(scrapes), limits).unionByName(failed, allowMissingColumns=True))
+
+    symptom = F.col("symptom")
+    neighbours = {"before": ordered.previous(symptom), "after": ordered.following(symptom)}
+    is_long = seconds_between("since", "scraped_at") > limits.quiet.total_seconds()
+    lasts = (symptom == F.col("before")) | (symptom == F.col("after")) | is_long
+    return (
+        ordered.scan(seen, INSTANCE, ["scraped_at"], **neighbours)
+        .withColumn("symptom", F.when(~symptom.isin(*_FLEETING) | lasts, symptom))
+        .withColumn("since", F.coalesce("since", "scraped_at"))
+        .drop(*neighbours)
+    )
+
+
+def diagnose(scrapes: DataFrame, links: DataFrame | None = None, limits: Thresholds = Thresholds()) -> DataFrame:
+    """One row per incident: its ``deployment``, the ``stage`` at fault, the evidence and the damage.
+
+    ``links`` has ``link_id, instance_id, queue_id``; without any, all instances are one deployment. An
+    incident's ``instance_id`` is null unless a single instance shows all its symptoms.
+    """
+    seen = _with_deployment(symptoms(scrapes, limits), links).withColumn("minute", floor_to("scraped_at", MINUTE))
+    seen = checkpointed(seen)
+    troubled = join_skewed(seen.where(F.isnotnull("symptom")), _circumstances(seen), ["deployment", "minute"])
+
+    damage = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in (*DAMAGE, "lost_messages")]
+    minutes = (
+        troubled.withColumn("stage", _blame())
+        .where(F.col("stage").isin(*STAGES))
+        .groupBy("deployment", "stage", "minute")
+        .agg(
+            F.min("since").alias("started_at"),
+            F.max("scraped_at").alias("ended_at"),
+            F.count_distinct(*INSTANCE).alias("instances"),
+            F.min("instance_id").alias("first_id"),
+            F.max("instance_id").alias("last_id"),
+            F.collect_set(F.concat_ws(":", "service", "symptom")).alias("symptoms"),
+            *damage,
+        )
+    )
+    stays_open = seconds_between("started_at", "ended_at") + limits.quiet.total_seconds()
+    incident = F.session_window("started_at", F.make_interval(secs=stays_open.cast("decimal(18,6)")))
+    return (
+        minutes.groupBy("deployment", "stage", incident)
+        .agg(
+            F.when(F.min("first_id") == F.max("last_id"), F.min("first_id")).alias("instance_id"),
+            F.min("started_at").alias("started_at"),
+            F.max("ended_at").alias("ended_at"),
+            F.max("instances").alias("peak_instances"),
+            F.sort_array(F.array_distinct(F.flatten(F.collect_set("symptoms")))).alias("symptoms"),
+            *damage,
+        )
+        .drop("session_window")
+    )
+
+
 def _growth(counter: str) -> Column:
     value = F.col("page")[counter]
     return F.when(F.col("restarted"), value).otherwise(value - F.col("previous_page")[counter])
 
 
-def symptoms(scrapes: DataFrame, limits: Thresholds = Thresholds()) -> DataFrame:
-    """One row per interval between two scrapes of an instance, with its ``symptom`` if it has one."""
-
+def _page_symptoms(pairs: DataFrame, limits: Thresholds) -> DataFrame:
     def failing(errors: str, work: str, share: float = limits.error_share) -> Column:
         return _growth(errors) > F.greatest(share * _growth(work), F.lit(1))
 
+    def stands_still(counter: str) -> Column:
+        return ~F.col("restarted") & (_growth(counter) == 0)
+
+    def held(page: Column) -> Column:
+        return page["queue_depth"] + F.coalesce(page["in_flight"], F.lit(0))
+
     page, before = F.col("page"), F.col("previous_page")
+    depth, lost = page["queue_depth"], F.when(F.col("restarted"), held(before))
+    is_deep = (depth >= limits.backlog_share * page["capacity"]) & (depth >= before["queue_depth"])
+    is_piling_up = stands_still("total_acked") & (depth > before["queue_depth"]) & (_growth("total_published") > 0)
     symptom = (
         F.when(failing("db_writes_error_total", "db_writes_success_total"), "writes_failing")
         .when(failing("db_query_errors_total", "requests_total"), "queries_failing")
-        .when(F.col("restarted") & (before["queue_depth"] + before["in_flight"] > 0), "lost_buffer")
+        .when(lost > 0, "lost_buffer")
+        .when(_growth("total_dropped") > 0, "dropping")
         .when(failing("total_redelivered", "total_published", limits.redelivery_share), "not_acked")
-        .when(page["queue_depth"] >= limits.backlog_share * page["capacity"], "backlog")
-        .when(~F.col("restarted") & (_growth("messages_consumed_total") == 0), "not_consuming")
+        .when(is_deep | is_piling_up, "backlog")
+        .when(stands_still("total_published"), "starved")
+        .when(stands_still("messages_consumed_total"), "idle")
         .when(failing("validation_errors_total", "messages_consumed_total"), "bad_messages")
-        .when(~F.col("restarted") & (_growth("rows_sent_total") == 0), "not_sending")
+        .when(stands_still("rows_sent_total") & (_growth("errors_total") > 0), "refused")
+        .when(stands_still("rows_sent_total"), "not_sending")
         .when(failing("errors_total", "rows_sent_total"), "bad_input")
     )
-    return (
-        page_pairs(scrapes)
-        .where(micros_between("previous_at", "scraped_at").between(1, micros(limits.longest_interval)))
-        .select(
-            "service",
-            "instance_id",
-            "previous_at",
-            "scraped_at",
-            floor_to("scraped_at", MINUTE).alias("minute"),
-            symptom.alias("symptom"),
-            *(F.coalesce(_growth(counter), F.lit(0)).alias(name) for name, counter in DAMAGE.items()),
-        )
+    return pairs.select(
+        *INSTANCE,
+        "scraped_at",
+        F.col("previous_at").alias("since"),
+        symptom.alias("symptom"),
+        (F.greatest(held(page), held(before)) >= limits.full_share * page["capacity"]).alias("is_full"),
+        ((F.least(depth, before["queue_depth"]) > 0) & stands_still("total_acked")).alias("is_stuck"),
+        _growth("validation_errors_total").alias("rejected"),
+        lost.alias("lost_messages"),
+        *(_growth(counter).alias(name) for name, counter in DAMAGE.items()),
     )
 
 
-def _suspect() -> Column:
-    """The index in ``STAGES`` of the stage that a row's symptom points to."""
-    return F.coalesce(*(F.when(F.col("symptom") == name, STAGES.index(stage)) for name, stage in SUSPECTS.items()))
-
-
-def _widespread_trouble(intervals: DataFrame, limits: Thresholds) -> DataFrame:
-    """Per minute, the index of the last stage that is in widespread trouble, as ``culprit``."""
-    # Streamers have nothing in common but the queue, so if many fail to send at once it is the queue.
-    refused = (F.col("symptom") == "not_sending") & (F.col("streamer_errors") > 0)
-    shared = F.when(refused, STAGES.index("queue")).otherwise(_suspect())
-    instances = intervals.groupBy("minute", "service", "instance_id").agg(F.max(shared).alias("stage"))
-    deployed = intervals.groupBy("service").agg(F.count_distinct("instance_id").alias("deployed"))
-    enough = F.greatest(limits.widespread_share * F.col("scraped"), F.least("deployed", F.lit(2)))
-    troubled = (F.when(F.col(stage) >= enough, index) for index, stage in enumerate(STAGES))
-    suspects = (F.count_if(F.col("stage") == index).alias(stage) for index, stage in enumerate(STAGES))
-    return (
-        instances.groupBy("minute", "service")
-        .agg(F.count("*").alias("scraped"), *suspects)
-        .join(deployed, "service")
-        .groupBy("minute")
-        .agg(F.max(F.greatest(*troubled)).alias("culprit"))
-    )
-
-
-def diagnose(scrapes: DataFrame, limits: Thresholds = Thresholds()) -> DataFrame:
-    """One row per incident, with the ``stage`` at fault, the evidence and the damage.
-
-    A widespread incident has ``scope`` ``fleet`` and takes in the symptoms that it causes upstream.
-    Otherwise the scope is ``instance``, and ``instance_id`` names the one that shows the symptoms.
-    """
-    intervals = checkpointed(symptoms(scrapes, limits))
-    explained = F.col("culprit") >= _suspect()
-    troubled = intervals.where(F.col("symptom").isNotNull())
-    blamed = join_skewed(troubled, _widespread_trouble(intervals, limits), ["minute"]).withColumns(
-        {
-            "stage": F.get(F.lit(list(STAGES)), F.greatest("culprit", _suspect())),
-            "only_instance": F.when(explained, None).otherwise(F.col("instance_id")),
-        }
-    )
-    damage = [F.sum(name).alias(name) for name in DAMAGE]
-    minutes = blamed.groupBy("stage", "only_instance", "minute").agg(
-        F.min("previous_at").alias("started_at"),
-        F.max("scraped_at").alias("ended_at"),
-        F.count_distinct("service", "instance_id").alias("instances"),
-        F.collect_set(F.concat_ws(":", "service", "symptom")).alias("symptoms"),
-        *damage,
-    )
-    stays_open = seconds_between("started_at", "ended_at") + limits.quiet.total_seconds()
+def _with_deployment(seen: DataFrame, links: DataFrame | None) -> DataFrame:
+    """An instance's last link counts. A queue, and an instance without one, is a deployment by itself."""
+    if links is None or links.isEmpty():
+        return seen.withColumn("deployment", F.lit(WHOLE_FLEET))
+    queues = links.groupBy("instance_id").agg(F.max_by("queue_id", "link_id").alias("queue_id"))
+    is_linked = (F.col("service") != "queue") & (F.col("queue_id") != "")
+    deployment = F.when(is_linked, F.col("queue_id")).otherwise(F.col("instance_id"))
+    return join_skewed(seen, queues, ["instance_id"], "left").withColumn("deployment", deployment).drop("queue_id")
+
+
+def _circumstances(seen: DataFrame) -> DataFrame:
+    """What is going on in each deployment per minute. The minutes on either side count too, as scrapes get skipped."""
+    symptom, service = F.col("symptom"), F.col("service")
+    refused, silent = F.count_if(symptom == "refused"), F.count_if(symptom == "not_sending")
+    answering = F.count_if((service == "streamer") & F.isnotnull("streamer_errors"))
+    unacked = F.sum(F.col("redelivered") + F.col("dropped"))
+    signs = {
+        "store_failing": F.bool_or(symptom.isin("writes_failing", "queries_failing")),
+        "queue_gone": F.bool_or((service == "queue") & symptom.isin("unreachable", "lost_buffer")),
+        # Streamers have nothing in common but the queue.
+        "all_refused": (refused >= 2) & (refused + silent >= answering),
+        "queue_full": F.bool_or("is_full"),
+        "messages_wait": F.bool_or(F.col("is_stuck") | (symptom == "backlog")),
+        # A message that doesn't convert is never acked, so it comes back until it is dropped.
+        "poisoned": (unacked > 0) & (F.sum("rejected") > unacked / 2),
+    }
+    nearby = Window.partitionBy("deployment").orderBy(F.unix_seconds("minute")).rangeBetween(-60, 60)
+    minutes = seen.groupBy("deployment", "minute").agg(*(sign.alias(name) for name, sign in signs.items()))
+    return minutes.withColumns({name: F.coalesce(F.max(name).over(nearby), F.lit(False)) for name in signs})
+
+
+def _blame() -> Column:
+    """The stage at fault for a row's symptom under its ``_circumstances``, or null if none is."""
+    symptom = F.col("symptom")
+    queue_down = F.col("queue_gone") | (F.col("all_refused") & ~F.col("queue_full"))
+    downstream = F.when(F.col("store_failing"), "store").otherwise("collector")
+    nothing_arrives = symptom.isin("refused", "not_sending", "bad_input", "starved")
     return (
-        minutes.groupBy(
-            "stage",
-            F.when(F.col("only_instance").isNull(), "fleet").otherwise("instance").alias("scope"),
-            F.col("only_instance").alias("instance_id"),
-            F.session_window("started_at", F.make_interval(secs=stays_open.cast("decimal(18,6)"))),
-        )
-        .agg(
-            F.min("started_at").alias("started_at"),
-            F.max("ended_at").alias("ended_at"),
-            F.max("instances").alias("peak_instances"),
-            F.sort_array(F.array_distinct(F.flatten(F.collect_set("symptoms")))).alias("symptoms"),
-            *damage,
-        )
-        .drop("session_window")
+        F.when(symptom.isin("writes_failing", "queries_failing"), "store")
+        .when(symptom.isin("unreachable", "lost_buffer"), F.col("service"))
+        .when(symptom.isin("dropping", "not_acked") & F.col("poisoned") & ~F.col("store_failing"), "streamer")
+        .when(symptom.isin("dropping", "not_acked", "backlog"), downstream)
+        .when((nothing_arrives | (symptom == "idle")) & queue_down, "queue")
+        .when(symptom == "idle", F.when(F.col("messages_wait"), downstream))
+        .when(nothing_arrives & F.col("queue_full"), downstream)
+        .otherwise("streamer")
     )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetgauge.operators import incidents, scrapes, streamers
 from fleetgauge.queries import REPORT_TIME
-from fleetgauge.sources.archive import read_table
+from fleetgauge.sources.archive import has_table, read_table
 
 
 def streamer_counters(spark: SparkSession, archive: str) -> DataFrame:
@@ -50,5 +50,12 @@ def loss_alerts(spark: SparkSession, archive: str) -> DataFrame:
 
 
 def incident_diagnosis(spark: SparkSession, archive: str) -> DataFrame:
-    """Incidents across the four services, each with the stage at fault."""
-    return incidents.diagnose(read_table(spark, archive, "counter_scrapes"))
+    """Incidents across the four services, each with the stage at fault.
+
+    The scrapes of whole deployments and the instances' links to their queues are used if the archive has them.
+    """
+    pages = read_table(spark, archive, "counter_scrapes")
+    if has_table(spark, archive, "deployment_scrapes"):
+        pages = pages.union(read_table(spark, archive, "deployment_scrapes"))
+    links = read_table(spark, archive, "service_links") if has_table(spark, archive, "service_links") else None
+    return incidents.diagnose(pages, links)

@@ -1,67 +1,94 @@
-"""Blaming the right stage for made-up outages in a small made-up deployment."""
+"""Blaming the right stage for made-up outages in made-up deployments, in which traffic adds up across stages."""
 
 import json
 from collections import Counter
 
+import pytest
+
 from fleetgauge.operators import incidents
 from tests.build import at, table, values
 
-HEALTHY = {
-    "streamer": {"rows_sent_total": 600, "errors_total": 1},
-    "queue": {"total_published": 5000, "total_redelivered": 1, "total_dropped": 0},
-    "collector": {"messages_consumed_total": 900, "db_writes_success_total": 90, "db_writes_error_total": 0},
-    "gateway": {"requests_total": 80, "db_query_errors_total": 0},
-}
-TROUBLED = {
-    "streamer": {"rows_sent_total": 0, "errors_total": 15},
-    "queue": {"total_redelivered": 300, "total_dropped": 5},
-    "collector": {"db_writes_success_total": 0, "db_writes_error_total": 30},
-    "gateway": {"db_query_errors_total": 20},
+CAPACITY = 5000
+COUNTERS = {
+    "streamer": ["rows_sent_total", "errors_total"],
+    "queue": ["total_published", "total_acked", "total_redelivered", "total_dropped"],
+    "collector": ["messages_consumed_total", "db_writes_success_total", "db_writes_error_total"],
 }
-INSTANCES = [(service, f"{service}-{number}") for service in HEALTHY for number in range(4)]
 
 
-def diagnose(spark, is_troubled, instances=INSTANCES):
-    """Scrape each instance for an hour, in which ``is_troubled(instance, minute)`` says when it misbehaves."""
-    rows = []
-    for service, instance in instances:
-        counters = Counter()
-        for minute in range(60):
-            counters.update(HEALTHY[service] | (TROUBLED[service] if is_troubled(instance, minute) else {}))
-            rows.append((len(rows), at(60 * minute), service, instance, json.dumps(counters)))
-    return incidents.diagnose(table(spark, "counter_scrapes", rows))
+def deployment(name, troubles, unscraped=(), depth=0):
+    """An hour of scrapes of two streamers, a queue and two collectors. ``troubles`` says what is wrong when."""
+    members = [("streamer", 0), ("streamer", 1), ("queue", 0), ("collector", 0), ("collector", 1)]
+    pages = {service: Counter(dict.fromkeys(names, 0)) for service, names in COUNTERS.items()}
+    usual_depth, rows = depth, []
+    for minute in range(60):
+        trouble = next((trouble for trouble, minutes in troubles.items() if minute in minutes), None)
+        sent = 0 if trouble in ("streamers stop", "queue down") else min(1200, CAPACITY - depth)
+        flows = trouble not in ("queue down", "collectors hang", "collectors down")
+        taken = min(max(depth + sent - usual_depth, 0), 4000) * flows
+        failed = taken * (trouble == "store down")
+        depth += sent - taken
+        is_refused = not sent and trouble != "streamers stop"
+        pages["streamer"].update(rows_sent_total=sent // 2, errors_total=12 * is_refused)
+        pages["queue"].update(
+            total_published=sent, total_acked=taken - failed, total_redelivered=2 * failed, total_dropped=failed
+        )
+        pages["collector"].update(
+            messages_consumed_total=taken // 2 + failed,
+            db_writes_success_total=(taken - failed) // 20,
+            db_writes_error_total=3 * failed // 20,
+        )
+        if trouble == "queue down":
+            pages["queue"], depth, usual_depth = Counter(), 0, 0
+        for service, number in members if minute not in unscraped else ():
+            gauges = {"queue_depth": depth, "in_flight": 0, "capacity": CAPACITY} if service == "queue" else {}
+            is_down = trouble in (f"{service} down", f"{service}s down")
+            body = None if is_down else json.dumps({**pages[service], **gauges})
+            rows.append((len(rows), at(60 * minute), service, f"{name}-{service}-{number}", body))
+    return rows
 
 
-def test_background_noise_is_no_incident(spark):
-    assert diagnose(spark, lambda instance, minute: False).isEmpty()
+def diagnose(spark, rows, links=()):
+    return incidents.diagnose(table(spark, "counter_scrapes", rows), table(spark, "service_links", list(links)))
 
 
-def test_a_store_outage_explains_the_symptoms_of_all_services(spark):
-    found = diagnose(spark, lambda instance, minute: 10 <= minute < 15)
-    assert values(found, "stage", "scope", "started_at", "ended_at", "peak_instances", "dropped") == [
-        ("store", "fleet", at(9 * 60), at(14 * 60), 16, 100)
-    ]
-    assert values(found, "symptoms") == [
-        ["collector:writes_failing", "gateway:queries_failing", "queue:not_acked", "streamer:not_sending"]
-    ]
+def test_gaps_and_single_lost_or_stale_pages_are_no_incident(spark):
+    rows = deployment("a", {}, unscraped=range(20, 40))
+    for lost in (7, 31):
+        rows[lost] = (*rows[lost][:-1], "<html>")
+    for stale in (50, 62, 73):
+        rows[stale] = (*rows[stale][:-1], rows[stale - 5][-1])
+    assert diagnose(spark, rows + rows[:9]).isEmpty()
 
 
-def test_separate_troubles_are_blamed_on_their_own_stages(spark):
-    def is_troubled(instance, minute):
-        affected = {0: "streamer-1", 1: "streamer", 2: "queue"}.get(minute // 15, "nothing")
-        return 5 <= minute % 15 < 9 and instance.startswith(affected)
+@pytest.mark.parametrize(
+    ("trouble", "stage", "evidence"),
+    [
+        ("streamers stop", "streamer", "streamer:not_sending"),
+        ("queue down", "queue", "queue:unreachable"),
+        ("collectors hang", "collector", "collector:idle"),
+        ("collectors down", "collector", "streamer:refused"),
+        ("store down", "store", "collector:writes_failing"),
+    ],
+)
+def test_an_outage_is_one_incident_of_its_own_stage(spark, trouble, stage, evidence):
+    found = diagnose(spark, deployment("a", {trouble: range(10, 20)}))
+    ((*incident, symptoms),) = values(found, "stage", "started_at", "ended_at", "symptoms")
+    # Without collectors the queue fills up, and then holds the streamers up for one more minute.
+    assert incident == [stage, at(9 * 60), at((20 if stage == "collector" else 19) * 60)]
+    assert evidence in symptoms
 
-    assert values(diagnose(spark, is_troubled), "started_at", "stage", "scope", "instance_id") == [
-        (at(4 * 60), "streamer", "instance", "streamer-1"),
-        (at(19 * 60), "queue", "fleet", None),
-        (at(34 * 60), "collector", "fleet", None),
-    ]
 
+@pytest.mark.parametrize("unscraped", [(), [*range(8, 22), *range(38, 52)]], ids=["scraped", "in gaps"])
+def test_a_lost_buffer_and_every_drop_are_accounted_for(spark, unscraped):
+    rows = deployment("a", {"queue down": range(10, 20), "store down": range(40, 50)}, unscraped, depth=2000)
+    losses = values(diagnose(spark, rows), "stage", "lost_messages", "dropped")
+    assert losses == [("queue", 2000, 0), ("store", 0, 12_000)]
 
-def test_trouble_at_the_only_queue_is_trouble_for_the_whole_fleet(spark):
-    def is_troubled(instance, minute):
-        return 10 <= minute < 15 and instance in ("queue-0", "streamer-2")
 
-    one_queue = [(service, name) for service, name in INSTANCES if service != "queue" or name == "queue-0"]
-    found = diagnose(spark, is_troubled, one_queue)
-    assert values(found, "stage", "scope", "peak_instances") == [("collector", "fleet", 2)]
+def test_trouble_in_one_deployment_does_not_explain_anothers(spark):
+    rows = deployment("a", {"queue down": range(10, 20)}) + deployment("b", {"streamers stop": range(10, 20)})
+    instances = sorted({row[3] for row in rows})
+    links = [(number, instance, f"{instance[0]}-queue-0") for number, instance in enumerate(instances)]
+    found = diagnose(spark, rows, [(-1, "b-streamer-0", "a-queue-0"), *links])
+    assert values(found, "deployment", "stage") == [("a-queue-0", "queue"), ("b-queue-0", "streamer")]
