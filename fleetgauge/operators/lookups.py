@@ -1,8 +1,9 @@
 """The gateway's reads: the list of GPUs, and a GPU's readings in a closed time window.
 
 Joining many requests to the readings on ``uuid`` and a time range would pair every request for a busy
-card with all of its readings. Instead each card's readings are numbered once, each window is turned
-into a range of those numbers, and only the readings that a response holds are joined to it.
+card with all of its readings. Instead readings are first counted per bucket of time. Only the buckets that
+a response can reach are fetched and numbered, each window is turned into a range of those numbers, and only
+the readings that a response holds are joined to it.
 """
 
 from dataclasses import dataclass
@@ -16,15 +17,18 @@ from fleetgauge.functions.text import or_empty
 from fleetgauge.functions.times import (
     BEGINNING_OF_TIME,
     END_OF_TIME,
+    MINUTE,
+    floor_to,
     from_micros,
     instant,
     parse_instant,
     parse_rfc3339,
     shifted,
+    utc_day,
 )
 from fleetgauge.operators import ordered
 from fleetgauge.operators.rows import join_skewed, with_computed
-from fleetgauge.session import checkpointed
+from fleetgauge.storage.folders import Scratch
 
 GPU_COLUMNS = ("id", "hostname", "gpu_id", "model_name")
 GPU_ORDER = ("hostname", "gpu_id", "id", "model_name")
@@ -32,6 +36,8 @@ ENTRY_COLUMNS = ("timestamp", "metric_name", "value", "hostname", "gpu_id", "mod
 # Oldest first. The rest of the store key breaks ties, so a cap always cuts at the same reading.
 ENTRY_ORDER = ("timestamp", "metric_name", "hostname", "gpu_id")
 
+# Readings are counted per card in buckets of time of this length.
+_BUCKET = 10 * MINUTE
 # Requests meet readings in blocks of this many consecutive readings of a card.
 _BLOCK = 64
 
@@ -113,19 +119,26 @@ def fleet_envelopes(cards: DataFrame, readings: DataFrame, window: TimeWindow, c
 
 def history_pages(readings: DataFrame, size: int = RESPONSE_CAP) -> DataFrame:
     """Every card's whole history, cut into numbered pages of ``size`` readings."""
-    numbered = ordered.scan(
-        _entries(readings), ["uuid"], ENTRY_ORDER, number=ordered.row_number(), more=ordered.has_next()
-    )
-    page = F.floor((F.col("number") - 1) / size) + 1
-    return numbered.groupBy("uuid", page.alias("page")).agg(
+    numbered = ordered.scan(_entries(readings), ["uuid"], ENTRY_ORDER, number=ordered.row_number())
+    return numbered.groupBy("uuid", _page(size)).agg(F.count("*").alias("count"), _in_order("number").alias("data"))
+
+
+def page_index(readings: DataFrame, size: int = RESPONSE_CAP) -> DataFrame:
+    """What each of the ``history_pages`` covers. It follows from ``uuid`` and ``ts`` alone."""
+    instants = readings.select("uuid", "ts")
+    numbered = ordered.scan(instants, ["uuid"], ["ts"], number=ordered.row_number(), more=ordered.has_next())
+    return numbered.groupBy("uuid", _page(size)).agg(
         F.count("*").alias("count"),
-        F.min("timestamp").alias("first_ts"),
-        F.max("timestamp").alias("last_ts"),
+        F.min("ts").alias("first_ts"),
+        F.max("ts").alias("last_ts"),
         F.bool_or(F.col("more").isNull()).alias("is_last"),
-        _in_order("number").alias("data"),
     )
 
 
+def _page(size: int) -> Column:
+    return (F.floor((F.col("number") - 1) / size) + 1).alias("page")
+
+
 def resolve_requests(requests: DataFrame) -> DataFrame:
     """The telemetry requests, with ``window_start`` and ``window_end`` or else an ``error``."""
 
@@ -149,10 +162,13 @@ def resolve_requests(requests: DataFrame) -> DataFrame:
     )
 
 
-def requested_span(requests: DataFrame) -> TimeWindow:
-    """The shortest window that covers those of all valid requests."""
-    bounds = (F.unix_micros(F.min("window_start")), F.unix_micros(F.max("window_end")))
-    return TimeWindow(*(from_micros(bound or 0) for bound in resolve_requests(requests).agg(*bounds).first()))
+def requested_spans(requests: DataFrame) -> list[tuple[datetime, datetime]]:
+    """Spans that touch exactly the days of the valid requests' windows: one for each day on which any starts."""
+    windows = resolve_requests(requests).where(F.col("error").isNull())
+    spans = windows.groupBy(utc_day("window_start")).agg(
+        F.unix_micros(F.min("window_start")).alias("start"), F.unix_micros(F.max("window_end")).alias("end")
+    )
+    return [(from_micros(start), from_micros(end)) for start, end in spans.select("start", "end").collect()]
 
 
 def request_statuses(requests: DataFrame, cards: DataFrame) -> DataFrame:
@@ -187,36 +203,68 @@ def gateway_counters(requests: DataFrame, cards: DataFrame) -> DataFrame:
     )
 
 
-def _locate(requests: DataFrame, entries: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Number the requested cards' entries, and find the range of numbers in each request's window.
+def _requested_buckets(windows: DataFrame, entries: DataFrame, cap: int) -> DataFrame:
+    """``uuid``, ``bucket`` and ``weight`` (its number of entries) of each bucket of time that a window touches.
 
-    Returns ``entries`` with a ``number``, and ``(request_id, uuid, skipped, matched)``: a window holds
+    A bucket is ``needed`` if it holds a bound of a window, or lies within ``cap`` entries after a start. The
+    window function sees one row per bucket, however often a card reports or is asked for.
+    """
+    start, end = floor_to("window_start", _BUCKET), floor_to("window_end", _BUCKET)
+    bounds = F.stack(F.lit(2), start, end, F.lit(True), end, end, F.lit(False)).alias("bucket", "until", "starts")
+    buckets = (
+        entries.select("uuid", floor_to("timestamp", _BUCKET).alias("bucket"))
+        .unionByName(windows.select("uuid", bounds), allowMissingColumns=True)
+        .groupBy("uuid", "bucket")
+        .agg(F.count_if(F.isnull("until")).alias("weight"), *(F.max(name).alias(name) for name in ("until", "starts")))
+    )
+    so_far = Window.partitionBy("uuid").orderBy("bucket")
+    through, weight = F.col("through"), F.col("weight")
+    within_cap = through - weight <= F.max(F.when(F.col("starts"), through)).over(so_far) + cap
+    return (
+        buckets.withColumn("through", F.sum(weight).over(so_far))
+        .withColumns({"needed": F.isnotnull("until") | within_cap, "until": F.max("until").over(so_far)})
+        .where((F.col("bucket") <= F.col("until")) & (weight > 0))
+        .select("uuid", "bucket", "weight", "needed")
+    )
+
+
+def _locate(requests: DataFrame, entries: DataFrame, cap: int) -> tuple[DataFrame, DataFrame]:
+    """Number the entries that a response may hold, and find the range of numbers in each request's window.
+
+    Returns those entries with a ``number``, and ``(request_id, uuid, skipped, matched)``: a window holds
     the ``matched`` entries that follow the first ``skipped``. The bounds of the windows are sorted in
-    among the entries, so one running count gives both.
+    among the entries, so one running count gives both. A bucket that isn't needed counts as one row.
     """
     windows = resolve_requests(requests).where(F.col("error").isNull())
-    wanted = windows.groupBy("uuid").agg(F.min("window_start").alias("since"), F.max("window_end").alias("until"))
-    candidates = join_skewed(entries, wanted, ["uuid"]).where("timestamp BETWEEN since AND until")
+    buckets = _requested_buckets(windows, entries, cap)
+    needed = buckets.where("needed").select("uuid", "bucket")
+    candidates = join_skewed(entries.withColumn("bucket", floor_to("timestamp", _BUCKET)), needed, needed.columns)
+    passed_over = buckets.where(~F.col("needed")).select("uuid", F.col("bucket").alias("timestamp"), "weight")
 
     # At one instant, the starts sort before the entries (side 0) and the ends after them.
     sides = F.stack(F.lit(2), "window_start", F.lit(-1), "window_end", F.lit(1))
-    bounds = windows.select("request_id", "uuid", sides.alias("timestamp", "side"))
-    timeline = candidates.select(*entries.columns, F.lit(0).alias("side")).unionByName(bounds, allowMissingColumns=True)
+    bounds = windows.select("request_id", "uuid", sides.alias("timestamp", "side"), F.lit(0).alias("weight"))
+    timeline = (
+        candidates.select(*entries.columns, F.lit(0).alias("side"), F.lit(1).alias("weight"))
+        .unionByName(bounds, allowMissingColumns=True)
+        .unionByName(passed_over, allowMissingColumns=True)
+    )
     order = ["timestamp", "side", *(name for name in ENTRY_ORDER[1:] if name in entries.columns)]
-    is_entry = F.col("side") == 0
-    counted = checkpointed(ordered.scan(timeline, ["uuid"], order, number=ordered.total(is_entry.cast("bigint"))))
+    with Scratch(entries.sparkSession) as scratch:
+        counted = ordered.scan(scratch.save(timeline), ["uuid"], order, number=ordered.total(F.col("weight")))
+        counted = Scratch(entries.sparkSession).save(counted)
 
     ranges = (
-        counted.where(~is_entry)
+        counted.where(F.col("side") != 0)
         .groupBy("request_id", "uuid")
         .agg(F.min("number").alias("skipped"), (F.max("number") - F.min("number")).alias("matched"))
     )
-    return counted.where(is_entry).select(*entries.columns, "number"), ranges
+    return counted.where(F.col("side") == 0).select(*entries.columns, "number"), ranges
 
 
 def lookup_rows(requests: DataFrame, readings: DataFrame, cap: int = RESPONSE_CAP) -> DataFrame:
     """``telemetry_window`` for every valid telemetry request, as flat rows."""
-    numbered, ranges = _locate(requests, _entries(readings))
+    numbered, ranges = _locate(requests, _entries(readings), cap)
     skipped, kept = F.col("skipped"), F.least("matched", F.lit(cap))
     blocks = F.sequence(F.floor((skipped + 1) / _BLOCK), F.floor((skipped + kept) / _BLOCK))
     position = F.col("number") - skipped
@@ -247,7 +295,7 @@ def responses(requests: DataFrame, cards: DataFrame, readings: DataFrame, cap: i
 
 def truncated_lookups(requests: DataFrame, readings: DataFrame, cap: int = RESPONSE_CAP) -> DataFrame:
     """The requests that match more than ``cap`` readings, and the instant from which to continue."""
-    numbered, ranges = _locate(requests, _entries(readings).select("uuid", "timestamp"))
+    numbered, ranges = _locate(requests, _entries(readings).select("uuid", "timestamp"), cap)
     last_kept = F.col("skipped") + cap
     return (
         ranges.where(F.col("matched") > cap)

@@ -1,18 +1,18 @@
 """Jobs that answer from the store, which they only read."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from fleetgauge.defaults import RESPONSE_CAP
 from fleetgauge.operators import lookups
 from fleetgauge.operators.lookups import TimeWindow
-from fleetgauge.session import cached, checkpointed
+from fleetgauge.plans.gpu_list import stored_gpus
+from fleetgauge.session import checkpointed
 from fleetgauge.storage.json_lines import write_json_lines
-from fleetgauge.storage.store import read_readings
-from fleetgauge.storage.table import Table
+from fleetgauge.storage.store import Span, read_readings
 
 
 class UnknownGpu(LookupError):
@@ -24,7 +24,8 @@ class Gateway:
     """Answers from the store, or plain Parquet, at ``store_location``, with at most ``cap`` readings each.
 
     Knowing which cards exist takes a scan of all days, unless ``gpu_list`` names the small table that
-    ``streaming.fleet.keep_gpu_list`` keeps. Every ``output`` must be a new folder.
+    ``plans.gpu_list.refresh_gpu_list`` keeps of the store. Then only readings newer than that list are scanned.
+    Every ``output`` must be a new folder.
     """
 
     spark: SparkSession
@@ -53,14 +54,14 @@ class Gateway:
         if not uuid:
             raise ValueError("the GPU id is empty")
         window = TimeWindow.resolve(start, end, now or datetime.now(UTC))
-        nearby = self._readings(window)
+        nearby = self._readings([(window.start, window.end)])
         if not lookups.gpu_exists(nearby, uuid) and not lookups.gpu_exists(self._cards(), uuid):
             raise UnknownGpu(uuid)
         return lookups.telemetry_window(nearby, uuid, window, self.cap)
 
     def serve(self, requests: DataFrame, output: str) -> DataFrame:
         """Write one JSON response per telemetry request, and return them."""
-        readings = self._readings(lookups.requested_span(requests))
+        readings = self._readings(lookups.requested_spans(requests))
         responses = checkpointed(lookups.responses(requests, self._cards(), readings, self.cap))
         write_json_lines(responses, output)
         return responses
@@ -68,22 +69,23 @@ class Gateway:
     def export_recent(self, output: str, now: datetime) -> DataFrame:
         """Write every card's default response at ``now``, and return them."""
         window = TimeWindow.resolve(None, None, now)
-        envelopes = checkpointed(lookups.fleet_envelopes(self._cards(), self._readings(window), window, self.cap))
+        readings = self._readings([(window.start, window.end)])
+        envelopes = checkpointed(lookups.fleet_envelopes(self._cards(), readings, window, self.cap))
         write_json_lines(envelopes, output)
         return envelopes
 
     def export_history(self, output: str) -> DataFrame:
         """Write all readings as JSON pages to ``<output>/pages``. Returns their index, kept in ``<output>/index``."""
-        with cached(lookups.history_pages(self._readings(), self.cap)) as pages:
-            write_json_lines(pages.select(F.col("uuid").alias("id"), "page", "count", "data"), f"{output}/pages")
-            index = pages.drop("data")
-            index.write.parquet(f"{output}/index")
+        readings = self._readings()
+        index = lookups.page_index(readings, self.cap)
+        write_json_lines(lookups.history_pages(readings, self.cap).withColumnRenamed("uuid", "id"), f"{output}/pages")
+        index.write.parquet(f"{output}/index")
         return self.spark.read.schema(index.schema).parquet(f"{output}/index")
 
-    def _readings(self, window: TimeWindow = lookups.ALL_TIME) -> DataFrame:
-        return read_readings(self.spark, self.store_location, window.start, window.end)
+    def _readings(self, spans: Sequence[Span] | None = None) -> DataFrame:
+        return read_readings(self.spark, self.store_location, spans)
 
     def _cards(self) -> DataFrame:
         if self.gpu_list is None:
             return self._readings()
-        return Table(self.spark, self.gpu_list).read().withColumnRenamed("id", "uuid")
+        return stored_gpus(self.spark, self.store_location, self.gpu_list).withColumnRenamed("id", "uuid")

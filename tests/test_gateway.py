@@ -7,6 +7,7 @@ import pytest
 
 from fleetgauge.operators import lookups
 from fleetgauge.plans.gateway import Gateway, UnknownGpu
+from fleetgauge.plans.gpu_list import refresh_gpu_list
 from fleetgauge.queries.gateway import telemetry_window
 from fleetgauge.storage.store import ReadingStore
 from fleetgauge.storage.table import Table
@@ -92,7 +93,7 @@ def test_responses_are_standard_json_with_data_or_an_error(spark, store, tmp_pat
 def test_with_a_gpu_list_only_the_requested_days_are_opened(spark, tmp_path):
     rows = table(spark, "gpu_metrics", [reading(0), reading(-900_000, uuid="GPU-old")])
     ReadingStore(spark, f"{tmp_path}/store").load(rows)
-    Table(spark, f"{tmp_path}/list").create(lookups.distinct_gpus(rows))
+    refresh_gpu_list(spark, f"{tmp_path}/store", f"{tmp_path}/list")
     (old_day,) = tmp_path.glob("store/*/ts_date=2026-02-*/*.parquet")
     old_day.write_text("made unreadable for the test")
 
@@ -105,6 +106,50 @@ def test_with_a_gpu_list_only_the_requested_days_are_opened(spark, tmp_path):
     assert values(served, "request_id", "status", "count") == [(1, 200, 1), (2, 200, 0), (3, 404, None)]
 
 
+def test_a_stored_card_is_known_before_a_refresh_which_then_reads_only_new_rows(spark, tmp_path, monkeypatch):
+    def unavailable(*_):
+        raise OSError("the file system is unavailable")
+
+    store, locations = ReadingStore(spark, f"{tmp_path}/store"), (f"{tmp_path}/store", f"{tmp_path}/list")
+    store.load(table(spark, "gpu_metrics", [reading(-900_000)]))
+    assert Gateway(spark, *locations).telemetry("GPU-a", now=at(0)).isEmpty()
+    refresh_gpu_list(spark, *locations)
+    store.load(table(spark, "gpu_metrics", [reading(-900_001)]))
+    refresh_gpu_list(spark, *locations)
+    for seen in tmp_path.glob("store/*/*/*.parquet"):
+        seen.write_text("made unreadable for the test")
+
+    store.load(table(spark, "gpu_metrics", [reading(-90_000, uuid="GPU-new")]))
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(Table, "stage", unavailable)
+        refresh_gpu_list(spark, *locations)
+    served = Gateway(spark, *locations).serve(table(spark, "api_requests", [request(1, "GPU-new")]), f"{tmp_path}/out")
+    assert values(served, "status") == [200]
+    for _ in range(2):
+        assert values(refresh_gpu_list(spark, *locations), "id", "store_version") == [("GPU-a", 1), ("GPU-new", 3)]
+
+
+def test_two_requests_far_apart_do_not_open_the_days_between(spark, tmp_path):
+    ReadingStore(spark, f"{tmp_path}/store").load(table(spark, "gpu_metrics", [reading(n * 864_000) for n in range(3)]))
+    (between,) = tmp_path.glob("store/*/ts_date=2026-03-18/*.parquet")
+    refresh_gpu_list(spark, f"{tmp_path}/store", f"{tmp_path}/list")
+    between.write_text("made unreadable for the test")
+    requests = [request(1, "GPU-a"), request(2, "GPU-a", at(1_727_000).isoformat(), at(1_729_000).isoformat())]
+    gateway = Gateway(spark, f"{tmp_path}/store", f"{tmp_path}/list")
+    assert values(gateway.serve(table(spark, "api_requests", requests), f"{tmp_path}/out"), "count") == [1, 1]
+
+
+def test_readings_between_requests_or_beyond_a_cap_are_counted_but_not_numbered(spark):
+    readings = table(spark, "gpu_metrics", [reading(60 * minute) for minute in range(5000)])
+    spans = [(0, 3), (1005, 3000), (4990, 4992)]
+    rows = [request(first, "GPU-a", at(60 * first).isoformat(), at(60 * last).isoformat()) for first, last in spans]
+    requests = table(spark, "api_requests", rows)
+    numbered, ranges = lookups._locate(requests, lookups._entries(readings), cap=25)
+    assert values(ranges, "request_id", "matched") == [(first, last - first + 1) for first, last in spans]
+    assert numbered.count() <= 70
+    assert values(lookups.truncated_lookups(requests, readings, cap=25), "resume_at") == [at(60 * 1030)]
+
+
 def test_a_cut_answer_says_where_to_continue(spark, store):
     requests = table(spark, "api_requests", [request(1, "GPU-a"), request(2, "GPU-a", at(0).isoformat())])
     cut = lookups.truncated_lookups(requests, ReadingStore(spark, store).read(), cap=2)
