@@ -14,3 +14,9 @@ def label_pairs(labels: Column) -> Column:
     names, values = (F.regexp_extract_all(labels, F.lit(_PAIR), group) for group in (1, 2))
     pairs = F.arrays_zip(names.alias("key"), values.alias("value"))
     return F.when(labels.rlike(rf"\A{_PAIR}(?:, *+{_PAIR})*+\z"), pairs)
+
+
+def label_value(labels: Column, name: str) -> Column:
+    """The text of the last pair with this name, or ``''`` if there is none or the labels are unusable."""
+    named = F.filter(label_pairs(labels), lambda pair: pair["key"] == name)
+    return F.coalesce(F.try_element_at(named, F.lit(-1))["value"], F.lit(""))

@@ -1,90 +1,139 @@
 """Cards that behave unlike the other cards of their model, such as badly cooled ones.
 
-A busy card is rightly hotter than an idle one, so cards are compared at equal load. The healthy profile
-of a model is the median over its cards of each metric in each band of utilisation. Medians throughout
+Every metric that the readings hold is compared, and the energy counter by its rate. Only the fault code is
+not, nor core utilisation, which is the load: a busy card is rightly hotter than an idle one, so cards are
+compared at equal load. The healthy profile of a model is the median over its cards of each metric in each
+band of utilisation, and how far healthy cards stray from it is learned from them too. Medians throughout
 keep sensor glitches, the unhealthy cards themselves and cards that report very often from bending it.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetgauge.defaults import QUANTILE_ACCURACY
+from fleetgauge.functions.numbers import counter_step
+from fleetgauge.functions.times import MINUTE, floor_to, seconds_between
+from fleetgauge.models.minutes import PLAUSIBLE_UTIL
 from fleetgauge.operators.ordered import with_position
 from fleetgauge.operators.rows import join_skewed
-from fleetgauge.operators.samples import minute_means
-from fleetgauge.schema import CORE_CLOCK, CORE_TEMP, CORE_UTIL, FAULT_CODE, MEM_USED, MEM_UTIL, POWER_DRAW
+from fleetgauge.operators.samples import finite_readings, value_of
+from fleetgauge.schema import MetricNames
 from fleetgauge.session import checkpointed
 
-# Per metric, the drift between cards that is too small to matter, in its own unit. Memory says more
-# about the job than about the card, so it takes a wide margin.
-TOLERANCES = {CORE_TEMP: 1.0, POWER_DRAW: 5.0, CORE_CLOCK: 25.0, MEM_UTIL: 35.0, MEM_USED: 32_768.0}
 BAND_WIDTH = 10
+# The band of minutes without a plausible utilisation.
+UNKNOWN_LOAD = -1
+# Of two cards that differ, neither is the odd one.
 LEAST_PEERS = 3
+# Where all peers agree, this share of a metric's level stands in for their spread.
+SENSOR_PRECISION = 0.02
 
 # A card with this many minutes of history has half of its drift believed.
 _HALF_TRUST_MINUTES = 5
 # Turns a median absolute deviation into the standard deviation of a normal distribution.
 _MAD_TO_SD = 1.4826
+# Nine tenths of a normal distribution lie within this many standard deviations.
+_NINE_IN_TEN_SD = 1.645
 
 
 def _median(value: Column | str) -> Column:
     return F.percentile_approx(value, 0.5, QUANTILE_ACCURACY)
 
 
-def card_facts(readings: DataFrame) -> DataFrame:
+def card_facts(readings: DataFrame, metrics: MetricNames) -> DataFrame:
     """Each card's most frequent non-empty model text, and its number of faults."""
     texts = readings.groupBy("uuid", "model_name").agg(
-        F.count("*").alias("readings"), F.count_if(F.col("metric_name") == FAULT_CODE).alias("faults")
+        F.count("*").alias("readings"), F.count_if(F.col("metric_name") == metrics.fault_code).alias("faults")
     )
     usual = F.max_by("model_name", F.struct(F.col("model_name") != "", "readings", "model_name"))
     return texts.groupBy("uuid").agg(usual.alias("model_name"), F.sum("faults").alias("faults"))
 
 
-def card_profiles(readings: DataFrame) -> DataFrame:
-    """Per card, metric and band of utilisation, its typical ``level``. Idle minutes have a band of their own."""
-    minutes = minute_means(readings, (CORE_UTIL, *TOLERANCES)).where(F.col(CORE_UTIL).between(0, 100))
+def card_profiles(readings: DataFrame, metrics: MetricNames) -> DataFrame:
+    """Per card, metric and band of utilisation, its typical ``level``. Idle minutes have a band of their own.
+
+    Readings are reduced to minutes first, so no window grows with how often a card reports.
+    """
+    minutes = (
+        finite_readings(readings)
+        .where(F.col("metric_name") != metrics.fault_code)
+        .groupBy("uuid", "metric_name", floor_to("ts", MINUTE).alias("minute"))
+        .agg(F.avg("value").alias("value"), F.max("value").alias("total"), F.max("ts").alias("ts"))
+    )
+    series = Window.partitionBy("uuid", "metric_name").orderBy("minute")
+    step = counter_step(F.col("total"), F.lag("total").over(series))
+    rate = step / seconds_between(F.lag("ts").over(series), "ts")
+    load = F.max(value_of(metrics.core_util)).over(Window.partitionBy("uuid", "minute"))
     return (
-        minutes.withColumn("band", F.ceil(F.col(CORE_UTIL) / BAND_WIDTH))
-        .unpivot(["uuid", "band"], list(TOLERANCES), "metric_name", "value")
-        .where(F.col("value").isNotNull())
+        minutes.repartition("uuid")
+        .withColumn("band", F.when(load.between(*PLAUSIBLE_UTIL), F.ceil(load / BAND_WIDTH)).otherwise(UNKNOWN_LOAD))
+        .withColumn("value", F.when(F.col("metric_name") == metrics.energy_total, rate).otherwise(F.col("value")))
+        .where(F.col("value").isNotNull() & (F.col("metric_name") != metrics.core_util))
         .groupBy("uuid", "metric_name", "band")
         .agg(_median("value").alias("level"), F.count("*").alias("minutes"))
     )
 
 
-def anomaly_scores(readings: DataFrame, threshold: float = 3.0) -> DataFrame:
+def anomaly_scores(readings: DataFrame, metrics: MetricNames = MetricNames(), threshold: float = 3.0) -> DataFrame:
     """Rank all cards by how far they drift from their peers.
 
-    ``score`` is the largest drift of any metric in robust standard deviations; ``metric_name`` and
-    ``drift`` say which metric and by how much in its own unit. A card without enough peers scores 0.
+    ``score`` is the largest drift of any metric in robust standard deviations; ``metric_name`` and ``drift``
+    say which metric and by how much in its own unit. A card that cannot be compared comes last, with a null
+    score and ``unscored``: ``no_readings`` of a metric to compare, or ``no_peers`` at any of its loads.
     """
-    cards = checkpointed(card_facts(readings))
-    profiles = checkpointed(card_profiles(readings).join(cards.drop("faults"), "uuid"))
+    cards = checkpointed(card_facts(readings, metrics))
+    profiles = checkpointed(card_profiles(readings, metrics).join(cards.drop("faults"), "uuid"))
     cell = ["model_name", "metric_name", "band"]
     healthy = (
         profiles.groupBy(*cell)
         .agg(_median("level").alias("healthy"), F.count("*").alias("peers"))
         .where(F.col("peers") >= LEAST_PEERS)
     )
-    weighted = F.sum((F.col("level") - F.col("healthy")) * F.col("minutes"))
+
+    def by_minutes(value: Column) -> Column:
+        return F.sum(value * F.col("minutes")) / F.sum("minutes")
+
     drifts = checkpointed(
         join_skewed(profiles, healthy, cell)
         .groupBy("uuid", "model_name", "metric_name")
-        .agg((weighted / F.sum("minutes")).alias("drift"), F.sum("minutes").alias("minutes"))
+        .agg(
+            by_minutes(F.col("level") - F.col("healthy")).alias("drift"),
+            by_minutes(F.greatest(F.abs("level"), F.abs("healthy"))).alias("magnitude"),
+            F.sum("minutes").alias("minutes"),
+        )
     )
-    spreads = drifts.groupBy(*cell[:2]).agg((_MAD_TO_SD * _median(F.abs("drift"))).alias("spread"))
-
-    tolerance = F.coalesce(*(F.when(F.col("metric_name") == name, least) for name, least in TOLERANCES.items()))
     trust = F.col("minutes") / (F.col("minutes") + _HALF_TRUST_MINUTES)
-    score = trust * F.abs("drift") / F.greatest("spread", tolerance)
+    score = F.round(trust * F.col("deviations"), 6).alias("score")
     worst = (
-        join_skewed(drifts, spreads, cell[:2])
+        _in_deviations(drifts)
         .groupBy("uuid")
-        .agg(F.max(F.struct(F.round(score, 6).alias("score"), "metric_name", "drift", "minutes")).alias("worst"))
+        .agg(F.max(F.struct(score, "metric_name", "drift", "minutes")).alias("worst"))
         .select("uuid", "worst.*")
     )
-    scored = cards.join(worst, "uuid", "left").fillna(0, ["score", "minutes"])
-    anomalous = (F.col("score") > threshold).alias("anomalous")
+    profiled = profiles.select("uuid", F.lit("no_peers").alias("unscored")).distinct()
+    scored = cards.join(worst, "uuid", "left").join(profiled, "uuid", "left").fillna(0, ["minutes"])
+    anomalous = F.coalesce(F.col("score") > threshold, F.lit(False)).alias("anomalous")
+    unscored = F.when(F.isnull("score"), F.coalesce("unscored", F.lit("no_readings"))).alias("unscored")
     return with_position(scored, [F.desc("score"), "uuid"], "rank").select(
-        "rank", "uuid", "model_name", "score", anomalous, "metric_name", "drift", "minutes", "faults"
+        "rank", "uuid", "model_name", "score", anomalous, "metric_name", "drift", "minutes", "faults", unscored
     )
+
+
+def _in_deviations(drifts: DataFrame) -> DataFrame:
+    """Add ``deviations``: each drift in units of the spread that is usual for its model and metric.
+
+    Where over a tenth of the fleet strays far, as in the use of memory, the metric tells more about the jobs
+    than about the cards. Its unit is then widened until that tenth lies where a normal distribution has it.
+    The farthest card has no say in this, or it would hide itself in a small fleet.
+    """
+    key, deviations = ["model_name", "metric_name"], F.col("deviations")
+    usual = F.greatest(_MAD_TO_SD * _median(F.abs("drift")), SENSOR_PRECISION * _median("magnitude"))
+    spreads = drifts.groupBy(*key).agg(usual.alias("spread"))
+    in_units = F.try_divide(F.abs("drift"), F.greatest("spread", SENSOR_PRECISION * F.col("magnitude")))
+    scaled = checkpointed(join_skewed(drifts, spreads, key).withColumn("deviations", F.coalesce(in_units, F.lit(0.0))))
+
+    farthest = scaled.groupBy("metric_name").agg(F.max(deviations).alias("farthest"))
+    others = F.when(deviations < F.col("farthest"), deviations)
+    widening = F.greatest(F.percentile_approx(others, 0.9, QUANTILE_ACCURACY) / _NINE_IN_TEN_SD, F.lit(1.0))
+    tails = join_skewed(scaled, farthest, ["metric_name"]).groupBy("metric_name").agg(widening.alias("widening"))
+    return join_skewed(scaled, tails, ["metric_name"]).withColumn("deviations", deviations / F.col("widening"))

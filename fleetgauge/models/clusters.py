@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from fleetgauge.operators.ordered import with_position
 from fleetgauge.operators.samples import finite_readings, value_of
-from fleetgauge.schema import CORE_UTIL, MEM_UTIL
+from fleetgauge.schema import MetricNames
 from fleetgauge.session import checkpointed
 
 AXES = ("core_util", "mem_util")
@@ -19,26 +19,29 @@ AXES = ("core_util", "mem_util")
 Point = tuple[float, float]
 
 
-def usage_points(readings: DataFrame) -> DataFrame:
+def usage_points(readings: DataFrame, metrics: MetricNames = MetricNames()) -> DataFrame:
     """One point for each card that has reported both utilisations."""
+    names = metrics.core_util, metrics.mem_util
     return (
-        finite_readings(readings, CORE_UTIL, MEM_UTIL)
+        finite_readings(readings, *names)
         .groupBy("uuid")
-        .agg(*(F.avg(value_of(metric)).alias(axis) for metric, axis in zip((CORE_UTIL, MEM_UTIL), AXES)))
+        .agg(*(F.avg(value_of(metric)).alias(axis) for metric, axis in zip(names, AXES)))
         .dropna()
     )
 
 
-def usage_clusters(readings: DataFrame, clusters: int = 4, max_steps: int = 200) -> DataFrame:
-    """``usage_points`` with a ``cluster`` label. Labels ascend with the clusters' core utilisation."""
-    points = checkpointed(with_position(usage_points(readings), ["core_util", "uuid"], "position"))
+def usage_clusters(readings: DataFrame, metrics: MetricNames = MetricNames(), clusters: int = 4) -> DataFrame:
+    """``usage_points`` with a ``cluster`` label. Labels ascend with the clusters' core utilisation.
+
+    Steps go on until no centre moves. Each lowers the cost, and there are only so many groupings.
+    """
+    points = checkpointed(with_position(usage_points(readings, metrics), ["core_util", "uuid"], "position"))
     centres = _means(points, _equal_shares(points.count(), clusters))
-    for _ in range(max_steps):
+    while True:
         moved = _fill_up(points, _means(points, _nearest(centres)["label"]), clusters)
-        if len(moved) == len(centres) and np.allclose(moved, centres, rtol=1e-9, atol=0):
-            break
+        if len(moved) == len(centres) and np.allclose(moved, centres, rtol=1e-9, atol=1e-12, equal_nan=True):
+            return points.select("uuid", *AXES, _nearest(centres)["label"].alias("cluster"))
         centres = moved
-    return points.select("uuid", *AXES, _nearest(centres)["label"].alias("cluster"))
 
 
 def _equal_shares(count: int, shares: int) -> Column:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from fleetgauge.functions.times import MINUTE, instant
 from fleetgauge.models.linear import LinearModel
 from fleetgauge.models.minutes import PLAUSIBLE_TEMP, by_minute, card_minutes, minutes_around
+from fleetgauge.schema import MetricNames
 
 HORIZON_MINUTES = 10
 FEATURES = ("warmth", "excess", "recent_warmth", "recent_excess", "usual_excess")
@@ -18,14 +19,14 @@ FEATURES = ("warmth", "excess", "recent_warmth", "recent_excess", "usual_excess"
 _HOT = 65.0
 
 
-def examples(readings: DataFrame) -> DataFrame:
+def examples(readings: DataFrame, metrics: MetricNames = MetricNames()) -> DataFrame:
     """Each card's minutes with a temperature: features from that minute and earlier, and ``faulted``."""
     low, high = PLAUSIBLE_TEMP
     clamped = F.greatest(F.least("mean_temp", F.lit(high)), F.lit(low))
     warmth = (F.coalesce(F.last("temp", ignorenulls=True).over(by_minute()), clamped) - _HOT) / 10
     recent = minutes_around(-HORIZON_MINUTES, 0)
     return (
-        card_minutes(readings)
+        card_minutes(readings, metrics)
         .withColumn("faulted", F.coalesce(F.sum("faults").over(minutes_around(1, HORIZON_MINUTES)), F.lit(0)) > 0)
         .where(F.col("mean_temp").isNotNull())
         .withColumn("warmth", warmth)

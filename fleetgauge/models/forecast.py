@@ -1,5 +1,6 @@
 """A card's next temperature: a linear regression of the change on its recent heat and load."""
 
+import math
 from datetime import datetime
 
 from pyspark.ml.regression import GeneralizedLinearRegression
@@ -9,18 +10,19 @@ from pyspark.sql import functions as F
 from fleetgauge.functions.times import MINUTE, instant, micros, micros_between
 from fleetgauge.models.linear import LinearModel
 from fleetgauge.models.minutes import by_minute, card_minutes, minutes_around
+from fleetgauge.schema import MetricNames
 
 LOOKBACK_MINUTES = 5
 FEATURES = ("temp", "util", "temp_vs_recent", "util_vs_recent", "temp_vs_usual", "util_vs_usual", "util_step")
 
 
-def observations(readings: DataFrame) -> DataFrame:
+def observations(readings: DataFrame, metrics: MetricNames = MetricNames()) -> DataFrame:
     """Each card's observed minutes, with features from that minute and earlier. ``previous`` is its temperature."""
     temp, util = F.col("temp"), F.col("util")
     recent = minutes_around(-LOOKBACK_MINUTES, 0)
     known_util = F.coalesce(F.last("util", ignorenulls=True).over(by_minute()), F.lit(50.0))
     return (
-        card_minutes(readings)
+        card_minutes(readings, metrics)
         .withColumn("util", known_util)
         .where(temp.isNotNull())
         .withColumns(
@@ -36,10 +38,10 @@ def observations(readings: DataFrame) -> DataFrame:
     )
 
 
-def examples(readings: DataFrame) -> DataFrame:
+def examples(readings: DataFrame, metrics: MetricNames = MetricNames()) -> DataFrame:
     """Each observed minute that closely follows another: its ``actual`` temperature and that other's features."""
     return (
-        observations(readings)
+        observations(readings, metrics)
         .withColumn("next", F.lead(F.struct("minute", "temp")).over(by_minute()))
         .where(micros_between("minute", "next.minute") <= micros(LOOKBACK_MINUTES * MINUTE))
         .select("uuid", "next.minute", F.col("next.temp").alias("actual"), "previous", *FEATURES)
@@ -47,12 +49,13 @@ def examples(readings: DataFrame) -> DataFrame:
 
 
 def train(all_examples: DataFrame, cut: datetime) -> LinearModel:
-    """Learn from the minutes that ended by ``cut``. With too little to learn from, predict no change."""
+    """Learn from the minutes that ended by ``cut``. With nothing to learn from, predict no change."""
     change = F.col("actual") - F.col("previous")
     past = all_examples.where(F.col("minute") <= instant(cut - MINUTE)).withColumn("label", change)
-    count, spread = past.agg(F.count("*"), F.stddev_pop("label")).first()
-    if count < 10 * len(FEATURES) or not spread:
-        return LinearModel()
+    least, greatest = past.agg(F.min("label"), F.max("label")).first()
+    # MLlib refuses a label that never varies, and its one value is then the exact fit.
+    if least is None or math.isclose(least, greatest, rel_tol=1e-6):
+        return LinearModel(least or 0.0)
     return LinearModel.fit(GeneralizedLinearRegression(regParam=0.001), past, FEATURES)
 
 

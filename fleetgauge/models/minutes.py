@@ -10,24 +10,24 @@ from pyspark.sql import functions as F
 from fleetgauge.functions.numbers import is_finite
 from fleetgauge.functions.times import MINUTE, floor_to
 from fleetgauge.operators.samples import value_of
-from fleetgauge.schema import CORE_TEMP, CORE_UTIL, FAULT_CODE
+from fleetgauge.schema import MetricNames
 
 # Values outside these ranges are sensor glitches.
 PLAUSIBLE_TEMP = (1.0, 120.0)
 PLAUSIBLE_UTIL = (0.0, 100.0)
 
 
-def card_minutes(readings: DataFrame) -> DataFrame:
+def card_minutes(readings: DataFrame, metrics: MetricNames) -> DataFrame:
     """Per card and minute: ``mean_temp`` as reported, ``temp`` and ``util`` without glitches, and ``faults``."""
     value = F.col("value")
     return (
-        readings.where(F.col("metric_name").isin(CORE_TEMP, CORE_UTIL, FAULT_CODE))
+        readings.where(F.col("metric_name").isin(metrics.core_temp, metrics.core_util, metrics.fault_code))
         .groupBy("uuid", floor_to("ts", MINUTE).alias("minute"))
         .agg(
-            F.avg(F.when(is_finite(value), value_of(CORE_TEMP))).alias("mean_temp"),
-            F.avg(F.when(value.between(*PLAUSIBLE_TEMP), value_of(CORE_TEMP))).alias("temp"),
-            F.avg(F.when(value.between(*PLAUSIBLE_UTIL), value_of(CORE_UTIL))).alias("util"),
-            F.count(value_of(FAULT_CODE)).alias("faults"),
+            F.avg(F.when(is_finite(value), value_of(metrics.core_temp))).alias("mean_temp"),
+            F.avg(F.when(value.between(*PLAUSIBLE_TEMP), value_of(metrics.core_temp))).alias("temp"),
+            F.avg(F.when(value.between(*PLAUSIBLE_UTIL), value_of(metrics.core_util))).alias("util"),
+            F.count(value_of(metrics.fault_code)).alias("faults"),
         )
     )
 

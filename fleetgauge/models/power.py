@@ -4,12 +4,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetgauge.operators.samples import minute_means
-from fleetgauge.schema import CORE_UTIL, POWER_DRAW
+from fleetgauge.schema import MetricNames
 
 _LEAST_RANGE = 1e-6
 
 
-def fit_power_lines(readings: DataFrame) -> DataFrame:
+def fit_power_lines(readings: DataFrame, metrics: MetricNames = MetricNames()) -> DataFrame:
     """Per GPU model, the least-squares line of power on utilisation over each card's minutes.
 
     All models are fitted by one aggregate. A figure is null where the data does not vary enough to give it.
@@ -18,10 +18,10 @@ def fit_power_lines(readings: DataFrame) -> DataFrame:
     def varies(metric: str) -> Column:
         return F.max(metric) - F.min(metric) >= _LEAST_RANGE
 
-    examples = minute_means(readings, (CORE_UTIL, POWER_DRAW), by=("uuid", "model_name")).dropna()
-    return examples.groupBy("model_name").agg(
+    examples = minute_means(readings, ("uuid", "model_name"), util=metrics.core_util, watts=metrics.power_draw)
+    return examples.dropna().groupBy("model_name").agg(
         F.count("*").alias("examples"),
-        F.when(varies(CORE_UTIL), F.regr_intercept(POWER_DRAW, CORE_UTIL)).alias("idle_watts"),
-        F.when(varies(CORE_UTIL), F.regr_slope(POWER_DRAW, CORE_UTIL)).alias("watts_per_pct"),
-        F.when(varies(CORE_UTIL) & varies(POWER_DRAW), F.regr_r2(POWER_DRAW, CORE_UTIL)).alias("r2"),
+        F.when(varies("util"), F.regr_intercept("watts", "util")).alias("idle_watts"),
+        F.when(varies("util"), F.regr_slope("watts", "util")).alias("watts_per_pct"),
+        F.when(varies("util") & varies("watts"), F.regr_r2("watts", "util")).alias("r2"),
     )

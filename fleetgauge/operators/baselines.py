@@ -12,7 +12,7 @@ from fleetgauge.functions.times import HOUR, floor_to, shifted
 from fleetgauge.operators.rows import join_skewed, with_computed
 from fleetgauge.operators.samples import finite_readings, value_of
 from fleetgauge.operators.trailing import Over, with_trailing
-from fleetgauge.schema import CORE_TEMP, ENERGY_TOTAL, FAULT_CODE, POWER_DRAW, STORE_KEY
+from fleetgauge.schema import STORE_KEY, MetricNames
 from fleetgauge.session import checkpointed
 
 SERIES = ["uuid", "metric_name"]
@@ -20,7 +20,7 @@ SERIES = ["uuid", "metric_name"]
 
 def rolling_outliers(
     readings: DataFrame,
-    metrics: tuple[str, ...] = (CORE_TEMP, POWER_DRAW),
+    metrics: tuple[str, ...] = (MetricNames.core_temp, MetricNames.power_draw),
     lookback: timedelta = HOUR,
     sigmas: float = 4.0,
     least_count: int = 5,
@@ -43,13 +43,14 @@ def rolling_outliers(
     )
 
 
-def fault_context(readings: DataFrame, lookback: timedelta = HOUR) -> DataFrame:
+def fault_context(readings: DataFrame, metrics: MetricNames = MetricNames(), lookback: timedelta = HOUR) -> DataFrame:
     """Each fault with its card's last temperature and power, and its peak temperature, within ``lookback``."""
-    is_fault = F.col("metric_name") == FAULT_CODE
+    is_fault = F.col("metric_name") == metrics.fault_code
     period = floor_to("ts", lookback)
     this_and_last = F.explode(F.array(period, shifted(period, -lookback)))
     around_faults = readings.where(is_fault).select("uuid", this_and_last.alias("period")).distinct()
-    relevant = readings.where(is_fault | (F.col("metric_name").isin(CORE_TEMP, POWER_DRAW) & is_finite("value")))
+    is_gauge = F.col("metric_name").isin(metrics.core_temp, metrics.power_draw)
+    relevant = readings.where(is_fault | (is_gauge & is_finite("value")))
     nearby = join_skewed(
         relevant.select(*STORE_KEY, "uuid", "value", period.alias("period")), around_faults, ["uuid", "period"]
     )
@@ -57,7 +58,8 @@ def fault_context(readings: DataFrame, lookback: timedelta = HOUR) -> DataFrame:
     def stamped(metric: str) -> Column:
         return F.when(F.col("metric_name") == metric, F.struct("ts", "value"))
 
-    tracked = {"temp": stamped(CORE_TEMP), "power": stamped(POWER_DRAW), "peak": value_of(CORE_TEMP)}
+    temp, power = metrics.core_temp, metrics.power_draw
+    tracked = {"temp": stamped(temp), "power": stamped(power), "peak": value_of(temp)}
     context = with_trailing(
         nearby,
         key=["uuid"],
@@ -110,13 +112,18 @@ class Clipping:
         return F.struct(*values).cast(f"struct<{fields}>")
 
 
-def clipped_baselines(readings: DataFrame, clipping: Clipping = Clipping(), longest_in_row: int = 50_000) -> DataFrame:
+def clipped_baselines(
+    readings: DataFrame,
+    clipping: Clipping = Clipping(),
+    longest_in_row: int = 50_000,
+    metrics: MetricNames = MetricNames(),
+) -> DataFrame:
     """The level and spread of each card's gauges once sensor glitches have been clipped away.
 
     A series of up to ``longest_in_row`` values is gathered into one row and finished in a single
     shuffle. Longer series stay spread over the cluster and take one aggregate for each pass.
     """
-    gauges = finite_readings(readings).where(~F.col("metric_name").isin(ENERGY_TOTAL, FAULT_CODE))
+    gauges = finite_readings(readings).where(~F.col("metric_name").isin(metrics.energy_total, metrics.fault_code))
     values = gauges.select(*SERIES, "value")
     sizes = checkpointed(values.groupBy(*SERIES).agg(F.count("*").alias("size")))
     is_short = F.col("size") <= longest_in_row

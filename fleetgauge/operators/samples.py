@@ -23,10 +23,10 @@ def card_samples(readings: DataFrame, metric: str) -> DataFrame:
     return finite_readings(readings, metric).groupBy("uuid", "ts").agg(F.max("value").alias("value"))
 
 
-def minute_means(readings: DataFrame, metrics: tuple[str, ...], by: tuple[str, ...] = ("uuid",)) -> DataFrame:
-    """Per card and ``minute``, one column for each metric with the mean of its finite values."""
+def minute_means(readings: DataFrame, by: tuple[str, ...] = ("uuid",), **columns: str) -> DataFrame:
+    """Per card and ``minute``, the mean of each metric's finite values, in the column whose name it is given under."""
     return (
-        finite_readings(readings, *metrics)
+        finite_readings(readings, *columns.values())
         .groupBy(*by, floor_to("ts", MINUTE).alias("minute"))
-        .agg(*(F.avg(value_of(metric)).alias(metric) for metric in metrics))
+        .agg(*(F.avg(value_of(metric)).alias(column) for column, metric in columns.items()))
     )

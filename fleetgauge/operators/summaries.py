@@ -1,6 +1,6 @@
 """Summaries of the stored readings for dashboards and capacity planning."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetgauge.defaults import QUANTILE_ACCURACY
@@ -9,13 +9,13 @@ from fleetgauge.functions.numbers import is_finite
 from fleetgauge.functions.times import HOUR, floor_to, utc_day
 from fleetgauge.operators.rows import with_computed, without_repeated_keys
 from fleetgauge.operators.samples import finite_readings, value_of
-from fleetgauge.schema import CORE_UTIL
+from fleetgauge.schema import MetricNames
 
 ROLLUP_KEY = ("uuid", "metric_name", "hour")
 
 
-def hourly_rollup(readings: DataFrame) -> DataFrame:
-    """Per card, metric and hour: the number of readings, and statistics of the finite ones."""
+def hourly_rollup(readings: DataFrame, *more: Column) -> DataFrame:
+    """Per card, metric and hour: the number of readings, statistics of the finite ones, and ``more``."""
     finite = F.when(is_finite("value"), F.col("value"))
     return (
         readings.withColumn("hour", floor_to("ts", HOUR))
@@ -26,19 +26,24 @@ def hourly_rollup(readings: DataFrame) -> DataFrame:
             F.min(finite).alias("min_value"),
             F.max(finite).alias("max_value"),
             F.avg(finite).alias("mean_value"),
+            *more,
         )
     )
 
 
 def merge_rollups(groups: DataFrame) -> DataFrame:
     """Combine rows of ``hourly_rollup`` that summarise different readings of the same group."""
-    return groups.groupBy(*ROLLUP_KEY).agg(
-        F.sum("readings").alias("readings"),
+    return groups.groupBy(*ROLLUP_KEY).agg(F.sum("readings").alias("readings"), *merged_statistics())
+
+
+def merged_statistics() -> list[Column]:
+    """Aggregates that combine the statistics in rows of ``hourly_rollup``, with each reading weighing the same."""
+    return [
         F.sum("finite").alias("finite"),
         F.min("min_value").alias("min_value"),
         F.max("max_value").alias("max_value"),
         F.try_divide(F.sum(F.col("mean_value") * F.col("finite")), F.sum("finite")).alias("mean_value"),
-    )
+    ]
 
 
 def fleet_summary(readings: DataFrame) -> DataFrame:
@@ -83,9 +88,9 @@ def metric_quantiles(readings: DataFrame, accuracy: int = QUANTILE_ACCURACY) ->
     )
 
 
-def label_usage(readings: DataFrame) -> DataFrame:
+def label_usage(readings: DataFrame, metrics: MetricNames = MetricNames()) -> DataFrame:
     """Cards and load per label value. Each card's distinct label texts are parsed once, not per reading."""
-    util = F.when(is_finite("value"), value_of(CORE_UTIL))
+    util = F.when(is_finite("value"), value_of(metrics.core_util))
     texts = readings.groupBy("labels_raw", "uuid").agg(
         F.count("*").alias("n"), F.max("ts").alias("ts"), F.sum(util).alias("util"), F.count(util).alias("util_n")
     )

@@ -2,15 +2,18 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetgauge.defaults import REPORTING_GAP
+from fleetgauge.functions.labels import label_value
 from fleetgauge.functions.numbers import counter_step
-from fleetgauge.functions.times import MINUTE, floor_to, micros, micros_between, seconds_between, utc_day
+from fleetgauge.functions.times import HOUR, MINUTE, floor_to, micros, micros_between, seconds_between, utc_day
 from fleetgauge.operators import ordered
-from fleetgauge.operators.samples import card_samples, minute_means
-from fleetgauge.schema import CORE_TEMP, CORE_UTIL, ENERGY_TOTAL, FAULT_CODE, POWER_DRAW
+from fleetgauge.operators.rows import keep_first
+from fleetgauge.operators.samples import card_samples, finite_readings, minute_means
+from fleetgauge.schema import MetricNames
+from fleetgauge.session import checkpointed
 
 
 def reporting_gaps(readings: DataFrame, longer_than: timedelta = REPORTING_GAP) -> DataFrame:
@@ -30,7 +33,9 @@ def reporting_gaps(readings: DataFrame, longer_than: timedelta = REPORTING_GAP)
     )
 
 
-def session_pieces(readings: DataFrame, gap: timedelta = REPORTING_GAP) -> DataFrame:
+def session_pieces(
+    readings: DataFrame, gap: timedelta = REPORTING_GAP, metrics: MetricNames = MetricNames()
+) -> DataFrame:
     """Reduce each host's readings to one unbroken stretch per period of ``gap``, for ``merge_sessions``."""
     return (
         readings.groupBy("hostname", floor_to("ts", gap).alias("period"))
@@ -38,13 +43,13 @@ def session_pieces(readings: DataFrame, gap: timedelta = REPORTING_GAP) -> DataF
             F.min("ts").alias("first_ts"),
             F.max("ts").alias("last_ts"),
             F.count("*").alias("readings"),
-            F.count_if(F.col("metric_name") == FAULT_CODE).alias("faults"),
+            F.count_if(F.col("metric_name") == metrics.fault_code).alias("faults"),
         )
         .drop("period")
     )
 
 
-def merge_sessions(stretches: DataFrame, gap: timedelta = REPORTING_GAP) -> DataFrame:
+def merge_sessions(stretches: DataFrame, gap: timedelta = REPORTING_GAP, *more: Column) -> DataFrame:
     """Join a host's stretches that overlap or lie at most ``gap`` apart. Its output is valid input."""
     in_order = Window.partitionBy("hostname").orderBy("first_ts", "last_ts")
     reached = F.max("last_ts").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
@@ -58,6 +63,7 @@ def merge_sessions(stretches: DataFrame, gap: timedelta = REPORTING_GAP) -> Data
             F.max("last_ts").alias("last_ts"),
             F.sum("readings").alias("readings"),
             F.sum("faults").alias("faults"),
+            *more,
         )
         .drop("session")
     )
@@ -65,7 +71,7 @@ def merge_sessions(stretches: DataFrame, gap: timedelta = REPORTING_GAP) -> Data
 
 def threshold_episodes(
     readings: DataFrame,
-    metric: str = CORE_TEMP,
+    metric: str = MetricNames.core_temp,
     threshold: float = 80.0,
     longest_gap: timedelta = REPORTING_GAP,
     least_samples: int = 3,
@@ -85,10 +91,11 @@ def threshold_episodes(
     )
 
 
-def idle_time(readings: DataFrame, longest_hold: timedelta = REPORTING_GAP) -> DataFrame:
+def idle_time(
+    readings: DataFrame, metrics: MetricNames = MetricNames(), longest_hold: timedelta = REPORTING_GAP
+) -> DataFrame:
     """Time-weighted utilisation per card and day. A sample holds until the next, up to ``longest_hold``."""
-    samples = ordered.scan(card_samples(readings, CORE_UTIL), ["uuid"], ["ts"], next_ts=ordered.following(F.col("ts")))
-    held = F.least(micros_between("ts", F.coalesce("next_ts", "ts")), F.lit(micros(longest_hold)))
+    samples, held = _with_hold(card_samples(readings, metrics.core_util), ["uuid"], longest_hold), F.col("held")
     return samples.groupBy("uuid", utc_day("ts").alias("day")).agg(
         (F.sum(held) / 1e6).alias("covered_seconds"),
         (F.sum(F.when(F.col("value") == 0, held).otherwise(0)) / 1e6).alias("idle_seconds"),
@@ -96,14 +103,53 @@ def idle_time(readings: DataFrame, longest_hold: timedelta = REPORTING_GAP) -> D
     )
 
 
-def top_energy(readings: DataFrame, top: int = 10) -> DataFrame:
+def chargeback(
+    readings: DataFrame,
+    label: str = "namespace",
+    metrics: MetricNames = MetricNames(),
+    longest_hold: timedelta = REPORTING_GAP,
+) -> DataFrame:
+    """GPU hours and energy per value of ``label``, model and day. Readings without a usable one go to ``''``.
+
+    Samples hold as in ``idle_time``, and their whole time belongs to their own label, model and day.
+    """
+    series, owner = ["uuid", "metric_name"], label_value(F.col("labels_raw"), label).alias("owner")
+    rows = finite_readings(readings, metrics.core_util, metrics.power_draw).select(
+        *series, "ts", "value", "hostname", "gpu_id", "model_name", owner
+    )
+    samples = keep_first(rows, [*series, "ts"], [F.desc("value"), "hostname", "gpu_id"]).drop("hostname", "gpu_id")
+
+    def hours_times(metric: str, factor: Column | float) -> Column:
+        return F.sum(F.when(F.col("metric_name") == metric, F.col("held") / micros(HOUR) * factor).otherwise(0.0))
+
+    return (
+        _with_hold(checkpointed(samples), series, longest_hold)
+        .groupBy("owner", "model_name", utc_day("ts").alias("day"))
+        .agg(
+            F.count_distinct("uuid").alias("gpus"),
+            hours_times(metrics.core_util, 1.0).alias("gpu_hours"),
+            hours_times(metrics.core_util, F.col("value") / 100).alias("busy_hours"),
+            hours_times(metrics.power_draw, F.col("value") / 1000).alias("kwh"),
+        )
+        .withColumnRenamed("owner", label)
+    )
+
+
+def _with_hold(samples: DataFrame, series: list[str], longest: timedelta) -> DataFrame:
+    """Add ``held``: the microseconds until the series' next sample, at most ``longest``, and none for the last."""
+    held = F.least(micros_between("ts", F.coalesce("next_ts", "ts")), F.lit(micros(longest)))
+    return ordered.scan(samples, series, ["ts"], next_ts=ordered.following(F.col("ts"))).withColumn("held", held)
+
+
+def top_energy(readings: DataFrame, metrics: MetricNames = MetricNames(), top: int = 10) -> DataFrame:
     """Each day's ``top`` cards by energy used, from a counter that may reset."""
     value, before = F.col("value"), F.col("before")
+    joules = F.sum(counter_step(value, before)) * metrics.joules_per_energy_unit
     daily = (
-        ordered.scan(card_samples(readings, ENERGY_TOTAL), ["uuid"], ["ts"], before=ordered.previous(value))
+        ordered.scan(card_samples(readings, metrics.energy_total), ["uuid"], ["ts"], before=ordered.previous(value))
         .where(before.isNotNull())
         .groupBy(utc_day("ts").alias("day"), "uuid")
-        .agg(F.sum(counter_step(value, before)).alias("joules"), F.count_if(value < before).alias("resets"))
+        .agg(joules.alias("joules"), F.count_if(value < before).alias("resets"))
     )
     # Spark applies a limit on row_number in every task before the shuffle, so no day is gathered whole.
     rank = F.row_number().over(Window.partitionBy("day").orderBy(F.desc("joules"), "uuid"))
@@ -114,13 +160,12 @@ def top_energy(readings: DataFrame, top: int = 10) -> DataFrame:
     )
 
 
-def minute_matrix(
-    readings: DataFrame, metrics: tuple[str, ...] = (CORE_UTIL, CORE_TEMP, POWER_DRAW), carry_minutes: int = 4
-) -> DataFrame:
-    """The metrics of each card side by side per minute. A value fills up to ``carry_minutes`` after it.
+def minute_matrix(readings: DataFrame, metrics: MetricNames = MetricNames(), carry_minutes: int = 4) -> DataFrame:
+    """Each card's load, heat and power side by side per minute. A value fills up to ``carry_minutes`` after it.
 
     The window sees one row per minute, however often the card reports.
     """
+    columns = {"core_util_pct": metrics.core_util, "core_temp_c": metrics.core_temp, "power_draw_w": metrics.power_draw}
     step, carry = micros(MINUTE), carry_minutes * micros(MINUTE)
     seen_at, at = F.col("seen_at"), F.col("at")
     by_minute = Window.partitionBy("uuid").orderBy("seen_at")
@@ -131,14 +176,14 @@ def minute_matrix(
 
     filled_until = F.least(F.lead(seen_at).over(by_minute) - step, seen_at + carry)
     return (
-        minute_means(readings, metrics)
+        minute_means(readings, **columns)
         .withColumn("seen_at", F.unix_micros("minute"))
-        .select("uuid", seen_at, filled_until.alias("filled_until"), *map(latest, metrics))
+        .select("uuid", seen_at, filled_until.alias("filled_until"), *map(latest, columns))
         .withColumn("at", F.explode(F.sequence(seen_at, "filled_until", F.lit(step))))
         .select(
             "uuid",
             F.timestamp_micros(at).alias("minute"),
-            *(F.when(at - F.col(name)["seen_at"] <= carry, F.col(name)["value"]).alias(name) for name in metrics),
+            *(F.when(at - F.col(name)["seen_at"] <= carry, F.col(name)["value"]).alias(name) for name in columns),
             (at == seen_at).alias("observed"),
         )
     )

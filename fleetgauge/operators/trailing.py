@@ -74,13 +74,19 @@ def with_trailing(
 def _timeline(rows: DataFrame, key: Sequence[str], width: int) -> DataFrame:
     """Place each row in its period, and an echo of its value one window later, where it leaves the window.
 
-    If a burst makes one period too large for a task, periods are cut further into slices of equal size.
+    ``rows`` are computed once. If a burst makes one period too large for a task, periods are cut further
+    into slices of equal size.
     """
-    own = rows.withColumns({"_own": F.lit(True), "_offset": F.pmod(F.unix_micros("ts"), F.lit(width))})
-    own = own.withColumn("_period", F.expr(f"(unix_micros(ts) - _offset) DIV {width}"))
-    later = (F.col("_period") + PERIODS_PER_WINDOW).alias("_period")
-    echoes = own.select(*key, later, "_offset", F.col("_value").alias("_echo"))
-    timeline = own.unionByName(echoes, allowMissingColumns=True)
+    own = rows.withColumn("_offset", F.pmod(F.unix_micros("ts"), F.lit(width)))
+    own = checkpointed(own.withColumn("_period", F.expr(f"(unix_micros(ts) - _offset) DIV {width}")))
+    is_own = F.col("_own")
+    timeline = own.withColumn("_own", F.explode(F.lit([True, False]))).withColumns(
+        {name: F.when(is_own, F.col(name)) for name in rows.columns if name not in key}
+        | {
+            "_echo": F.when(~is_own, F.col("_value")),
+            "_period": F.col("_period") + F.when(is_own, 0).otherwise(PERIODS_PER_WINDOW),
+        }
+    )
 
     (has_burst,) = own.groupBy(*key, "_period").count().agg(is_unbalanced(rows, "count")).first()
     if has_burst:

@@ -9,35 +9,40 @@ from fleetgauge.functions.times import instant
 from fleetgauge.models import fault_risk, forecast
 from fleetgauge.models.linear import LinearModel
 from fleetgauge.operators.rows import keep_first
+from fleetgauge.schema import MetricNames
 from fleetgauge.session import checkpointed
 
 
-def train_fault_risk(readings: DataFrame, cut: datetime, model_location: str) -> DataFrame:
+def train_fault_risk(
+    readings: DataFrame, cut: datetime, model_location: str, metrics: MetricNames = MetricNames()
+) -> DataFrame:
     """Save a fault model, and return its risks for the held-out minutes beside what really happened."""
-    examples = checkpointed(fault_risk.examples(readings))
+    examples = checkpointed(fault_risk.examples(readings, metrics))
     model = fault_risk.train(examples, cut)
     model.save(readings.sparkSession, model_location)
     return fault_risk.with_risk(examples.where(F.col("minute") >= instant(cut)), model)
 
 
-def train_forecast(readings: DataFrame, cut: datetime, model_location: str) -> DataFrame:
+def train_forecast(
+    readings: DataFrame, cut: datetime, model_location: str, metrics: MetricNames = MetricNames()
+) -> DataFrame:
     """Save a temperature model, and return its forecasts for the held-out minutes beside the actual values."""
-    examples = checkpointed(forecast.examples(readings))
+    examples = checkpointed(forecast.examples(readings, metrics))
     model = forecast.train(examples, cut)
     model.save(readings.sparkSession, model_location)
     return forecast.with_forecast(examples.where(F.col("minute") >= instant(cut)), model)
 
 
-def score_fault_risk(readings: DataFrame, model_location: str) -> DataFrame:
+def score_fault_risk(readings: DataFrame, model_location: str, metrics: MetricNames = MetricNames()) -> DataFrame:
     """Each card's risk of a fault after its latest minute, by a saved model."""
     model = LinearModel.load(readings.sparkSession, model_location)
-    return fault_risk.with_risk(_latest(fault_risk.examples(readings)), model).drop("faulted")
+    return fault_risk.with_risk(_latest(fault_risk.examples(readings, metrics)), model).drop("faulted")
 
 
-def score_forecast(readings: DataFrame, model_location: str) -> DataFrame:
+def score_forecast(readings: DataFrame, model_location: str, metrics: MetricNames = MetricNames()) -> DataFrame:
     """Each card's next temperature after its latest minute, by a saved model."""
     model = LinearModel.load(readings.sparkSession, model_location)
-    return forecast.with_forecast(_latest(forecast.observations(readings)), model)
+    return forecast.with_forecast(_latest(forecast.observations(readings, metrics)), model)
 
 
 def _latest(minutes: DataFrame) -> DataFrame:

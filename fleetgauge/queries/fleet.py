@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fleetgauge.operators import baselines, inventory, summaries, timelines
 from fleetgauge.plans.cardinality import update_cardinality
 from fleetgauge.queries import REPORT_TIME
+from fleetgauge.schema import MetricNames
 from fleetgauge.session import scratch_folder
 from fleetgauge.sources.archive import read_table
 
@@ -45,9 +46,9 @@ def metric_quantiles(spark: SparkSession, archive: str) -> DataFrame:
     return summaries.metric_quantiles(_readings(spark, archive))
 
 
-def label_usage(spark: SparkSession, archive: str) -> DataFrame:
+def label_usage(spark: SparkSession, archive: str, metrics: MetricNames = MetricNames()) -> DataFrame:
     """Cards and load per label value, such as a namespace."""
-    return summaries.label_usage(_readings(spark, archive))
+    return summaries.label_usage(_readings(spark, archive), metrics)
 
 
 def series_cardinality(spark: SparkSession, archive: str) -> DataFrame:
@@ -60,36 +61,43 @@ def reporting_gaps(spark: SparkSession, archive: str) -> DataFrame:
     return timelines.reporting_gaps(_readings(spark, archive))
 
 
-def overheat_episodes(spark: SparkSession, archive: str) -> DataFrame:
+def overheat_episodes(spark: SparkSession, archive: str, metrics: MetricNames = MetricNames()) -> DataFrame:
     """When each card stayed at 80 degrees or more for at least three readings in a row."""
-    return timelines.threshold_episodes(_readings(spark, archive))
+    return timelines.threshold_episodes(_readings(spark, archive), metrics.core_temp)
 
 
-def idle_time(spark: SparkSession, archive: str) -> DataFrame:
+def idle_time(spark: SparkSession, archive: str, metrics: MetricNames = MetricNames()) -> DataFrame:
     """Time-weighted utilisation and idle time per card and day."""
-    return timelines.idle_time(_readings(spark, archive))
+    return timelines.idle_time(_readings(spark, archive), metrics)
 
 
-def top_energy_gpus(spark: SparkSession, archive: str) -> DataFrame:
+def namespace_chargeback(
+    spark: SparkSession, archive: str, label: str = "namespace", metrics: MetricNames = MetricNames()
+) -> DataFrame:
+    """The GPU hours and energy that each namespace, or each value of another label, used per model and day."""
+    return timelines.chargeback(_readings(spark, archive), label, metrics)
+
+
+def top_energy_gpus(spark: SparkSession, archive: str, metrics: MetricNames = MetricNames()) -> DataFrame:
     """The ten cards that used the most energy each day."""
-    return timelines.top_energy(_readings(spark, archive))
+    return timelines.top_energy(_readings(spark, archive), metrics)
 
 
-def minute_matrix(spark: SparkSession, archive: str) -> DataFrame:
+def minute_matrix(spark: SparkSession, archive: str, metrics: MetricNames = MetricNames()) -> DataFrame:
     """Each card's load, temperature and power on a one-minute grid, with short gaps bridged."""
-    return timelines.minute_matrix(_readings(spark, archive))
+    return timelines.minute_matrix(_readings(spark, archive), metrics)
 
 
-def fault_context(spark: SparkSession, archive: str) -> DataFrame:
+def fault_context(spark: SparkSession, archive: str, metrics: MetricNames = MetricNames()) -> DataFrame:
     """Every fault with the temperature and power of the hour before it."""
-    return baselines.fault_context(_readings(spark, archive))
+    return baselines.fault_context(_readings(spark, archive), metrics)
 
 
-def rolling_outliers(spark: SparkSession, archive: str) -> DataFrame:
+def rolling_outliers(spark: SparkSession, archive: str, metrics: MetricNames = MetricNames()) -> DataFrame:
     """The temperature and power readings that jump far from the card's previous hour."""
-    return baselines.rolling_outliers(_readings(spark, archive))
+    return baselines.rolling_outliers(_readings(spark, archive), (metrics.core_temp, metrics.power_draw))
 
 
-def clipped_baselines(spark: SparkSession, archive: str) -> DataFrame:
+def clipped_baselines(spark: SparkSession, archive: str, metrics: MetricNames = MetricNames()) -> DataFrame:
     """Each card's normal level and spread per gauge, without sensor glitches."""
-    return baselines.clipped_baselines(_readings(spark, archive))
+    return baselines.clipped_baselines(_readings(spark, archive), metrics=metrics)

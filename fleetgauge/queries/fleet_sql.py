@@ -116,6 +116,25 @@ SELECT uuid, ts::DATE AS day, sum(s) AS covered_seconds, coalesce(sum(s) FILTER
     sum(s * value) / nullif(sum(s), 0) AS mean_util
 FROM held GROUP BY 1, 2"""
 
+NAMESPACE_CHARGEBACK = f"""
+WITH {_FINITE},
+samples AS (
+    SELECT *, list_reverse(regexp_extract_all(labels_raw, '{_PAIR}', 1)) AS names,
+        list_reverse(regexp_extract_all(labels_raw, '{_PAIR}', 2)) AS texts,
+        regexp_full_match(labels_raw, '{_PAIR}(, *{_PAIR})*') AS usable, metric_name = 'core_util_pct' AS is_util
+    FROM finite WHERE metric_name IN ('core_util_pct', 'power_draw_w')
+    QUALIFY row_number() OVER (PARTITION BY uuid, metric_name, ts ORDER BY value DESC, hostname, gpu_id) = 1
+),
+held AS (
+    SELECT *, least(epoch_us(lead(ts, 1, ts) OVER series) - epoch_us(ts), 3e8) / 36e8 AS h
+    FROM samples WINDOW series AS (PARTITION BY uuid, metric_name ORDER BY ts)
+)
+SELECT coalesce(CASE WHEN usable THEN texts[list_position(names, 'namespace')] END, '') AS namespace, model_name,
+    ts::DATE AS day, count(DISTINCT uuid) AS gpus, coalesce(sum(h) FILTER (is_util), 0) AS gpu_hours,
+    coalesce(sum(h * value / 100) FILTER (is_util), 0) AS busy_hours,
+    coalesce(sum(h * value / 1000) FILTER (NOT is_util), 0) AS kwh
+FROM held GROUP BY 1, 2, 3"""
+
 TOP_ENERGY_GPUS = f"""
 WITH {_samples("energy_total_j")},
 steps AS (SELECT *, value - lag(value) OVER (PARTITION BY uuid ORDER BY ts) AS step FROM samples),

@@ -7,30 +7,37 @@ from pyspark.sql import DataFrame, SparkSession
 from fleetgauge.models import anomalies, clusters, power
 from fleetgauge.plans import training
 from fleetgauge.queries import TRAINING_CUT
+from fleetgauge.schema import MetricNames
 from fleetgauge.session import scratch_folder
 from fleetgauge.sources.archive import read_table
 
 
-def power_model(spark: SparkSession, archive: str) -> DataFrame:
+def power_model(spark: SparkSession, archive: str, metrics: MetricNames = MetricNames()) -> DataFrame:
     """Per GPU model, its idle power and the power that each percent of utilisation adds."""
-    return power.fit_power_lines(read_table(spark, archive, "gpu_metrics"))
+    return power.fit_power_lines(read_table(spark, archive, "gpu_metrics"), metrics)
 
 
-def usage_clusters(spark: SparkSession, archive: str) -> DataFrame:
+def usage_clusters(spark: SparkSession, archive: str, metrics: MetricNames = MetricNames()) -> DataFrame:
     """The cards in four groups by how they are used."""
-    return clusters.usage_clusters(read_table(spark, archive, "gpu_metrics"))
+    return clusters.usage_clusters(read_table(spark, archive, "gpu_metrics"), metrics)
 
 
-def fault_risk(spark: SparkSession, archive: str, cut: datetime = TRAINING_CUT) -> DataFrame:
+def fault_risk(
+    spark: SparkSession, archive: str, cut: datetime = TRAINING_CUT, metrics: MetricNames = MetricNames()
+) -> DataFrame:
     """Train and save a model of faults within ten minutes, and score the minutes from ``cut`` on."""
-    return training.train_fault_risk(read_table(spark, archive, "gpu_metrics"), cut, scratch_folder(spark, "model"))
+    readings = read_table(spark, archive, "gpu_metrics")
+    return training.train_fault_risk(readings, cut, scratch_folder(spark, "model"), metrics)
 
 
-def temperature_forecast(spark: SparkSession, archive: str, cut: datetime = TRAINING_CUT) -> DataFrame:
+def temperature_forecast(
+    spark: SparkSession, archive: str, cut: datetime = TRAINING_CUT, metrics: MetricNames = MetricNames()
+) -> DataFrame:
     """Train and save a model of each card's next temperature, and forecast the minutes from ``cut`` on."""
-    return training.train_forecast(read_table(spark, archive, "gpu_metrics"), cut, scratch_folder(spark, "model"))
+    readings = read_table(spark, archive, "gpu_metrics")
+    return training.train_forecast(readings, cut, scratch_folder(spark, "model"), metrics)
 
 
-def gpu_anomaly_scores(spark: SparkSession, archive: str) -> DataFrame:
+def gpu_anomaly_scores(spark: SparkSession, archive: str, metrics: MetricNames = MetricNames()) -> DataFrame:
     """All cards, ranked by how far they drift from the healthy cards of their model."""
-    return anomalies.anomaly_scores(read_table(spark, archive, "gpu_metrics"))
+    return anomalies.anomaly_scores(read_table(spark, archive, "gpu_metrics"), metrics)

@@ -1,5 +1,7 @@
 """The shapes that readings take: in CSV exports, on the wire and in the store."""
 
+from dataclasses import dataclass, fields
+
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType, TimestampType
 
 # The fields of a message, in wire order. All of them are text, the time and the value too.
@@ -41,12 +43,38 @@ READING_COLUMNS = tuple(READING_SCHEMA.names)
 # The store holds one reading per key. The card's uuid is not part of it.
 STORE_KEY = ("ts", "hostname", "gpu_id", "metric_name")
 
-# The metric names that the fleet reports and models interpret.
-CORE_UTIL = "core_util_pct"
-MEM_UTIL = "mem_util_pct"
-CORE_TEMP = "core_temp_c"
-POWER_DRAW = "power_draw_w"
-MEM_USED = "mem_used_mib"
-CORE_CLOCK = "core_clock_mhz"
-ENERGY_TOTAL = "energy_total_j"
-FAULT_CODE = "fault_code"
+
+@dataclass(frozen=True)
+class MetricNames:
+    """What a fleet's exporter calls the metrics that the reports and models interpret."""
+
+    core_util: str = "core_util_pct"
+    mem_util: str = "mem_util_pct"
+    core_temp: str = "core_temp_c"
+    power_draw: str = "power_draw_w"
+    energy_total: str = "energy_total_j"
+    fault_code: str = "fault_code"
+    joules_per_energy_unit: float = 1.0
+
+    @classmethod
+    def parse(cls, text: str) -> "MetricNames":
+        """Read ``dcgm``, or settings such as ``core_util=gpu_busy,core_temp=gpu_heat``."""
+        if text == "dcgm":
+            return DCGM_NAMES
+        settings = dict(setting.split("=", 1) for setting in text.split(","))
+        types = {field.name: field.type for field in fields(cls)}
+        if unknown := settings.keys() - types.keys():
+            raise ValueError(f"unknown metric roles: {', '.join(sorted(unknown))}")
+        return cls(**{role: types[role](value) for role, value in settings.items()})
+
+
+# The field names of NVIDIA's DCGM exporter, which counts energy in millijoules.
+DCGM_NAMES = MetricNames(
+    core_util="DCGM_FI_DEV_GPU_UTIL",
+    mem_util="DCGM_FI_DEV_MEM_COPY_UTIL",
+    core_temp="DCGM_FI_DEV_GPU_TEMP",
+    power_draw="DCGM_FI_DEV_POWER_USAGE",
+    energy_total="DCGM_FI_DEV_TOTAL_ENERGY_CONSUMPTION",
+    fault_code="DCGM_FI_DEV_XID_ERRORS",
+    joules_per_energy_unit=0.001,
+)

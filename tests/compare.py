@@ -24,7 +24,11 @@ def assert_matches_sql(result: pa.Table, sql: str, archive: str, open_columns: t
     """Require the same columns and the same rows in any order. ``open_columns`` have no fixed values."""
     with connect(archive) as connection:
         expected = connection.sql(sql).to_arrow_table()
-    actual = result.drop_columns(list(open_columns))
+    assert_same_rows(result.drop_columns(list(open_columns)), expected)
+
+
+def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
+    """Require the same columns and, up to rounding, the same rows in any order."""
     assert actual.column_names == expected.column_names
     assert actual.num_rows == expected.num_rows
     for left, right in zip(_sorted_rows(actual), _sorted_rows(expected)):

@@ -76,6 +76,12 @@ def test_models_with_nothing_to_learn_from_fall_back(spark, tmp_path):
     assert values(forecasts, "previous", "forecast") == [(50.0, 50.0)]
 
 
+def test_a_forecast_is_learned_from_a_handful_of_examples(spark, tmp_path):
+    readings = table(spark, "gpu_metrics", [reading(60 * n, 40.0 + 5 * (n % 2)) for n in range(20)])
+    forecasts = training.train_forecast(readings, at(900), str(tmp_path))
+    assert all(abs(actual - forecast) < 0.5 for actual, forecast in values(forecasts, "actual", "forecast"))
+
+
 def test_models_cope_with_constant_and_perfectly_separating_features(spark, tmp_path):
     rows = [reading(60 * n, 40.0 + n % 2) for n in range(200)]
     for metric in ("core_temp_c", "fault_code"):
@@ -122,6 +128,22 @@ def test_a_badly_cooled_card_stands_out_but_a_busy_or_glitchy_one_does_not(spark
     assert (rank, uuid, metric, drift) == (1, "GPU-0", "core_temp_c", pytest.approx(12, abs=1.5))
 
 
+def test_an_outlier_in_any_metric_is_flagged_and_a_card_without_peers_is_not_scored(spark):
+    odd_ones = {"GPU-0": "mem_util_pct", "GPU-1": "mem_used_mib", "GPU-2": "energy_total_j", "GPU-3": "fan.speed"}
+    rows = []
+    for uuid in (f"GPU-{card}" for card in range(8)):
+        for minute in range(20):
+            usual = {"core_util_pct": 50, "mem_util_pct": 0, "mem_used_mib": 0, "fan.speed": 30}
+            usual["energy_total_j"] = 1e6 * int(uuid[-1]) + 9000 * minute
+            odd = {"mem_util_pct": 100, "mem_used_mib": 92_160, "energy_total_j": 900_000 * minute, "fan.speed": 90}
+            levels = usual | {name: level for name, level in odd.items() if odd_ones.get(uuid) == name}
+            rows += [reading(60 * minute, float(level), uuid, name) for name, level in levels.items()]
+    rows += [reading(0, uuid="GPU-no-load"), reading(0, uuid="GPU-only-faults", metric="fault_code")]
+    scores = anomalies.anomaly_scores(table(spark, "gpu_metrics", rows))
+    assert dict(values(scores.where("anomalous"), "uuid", "metric_name")) == odd_ones
+    assert values(scores.where("score IS NULL"), "rank", "unscored") == [(9, "no_peers"), (10, "no_readings")]
+
+
 def test_anomalous_cards_fault_more_often_although_faults_play_no_part_in_the_score(spark, large_archive):
     cards = models.gpu_anomaly_scores(spark, large_archive).toPandas()
     totals = cards.groupby("anomalous")[["faults", "minutes"]].sum()

@@ -1,13 +1,17 @@
 """Every ready-made report against its independent SQL, on realistic, awkward and empty archives."""
 
 import importlib
+import inspect
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import astuple
 from functools import cache
 
 import pytest
 
 from fleetgauge.queries.catalog import REPORTS
-from tests.compare import assert_matches_sql
+from fleetgauge.schema import MetricNames
+from tests.awkward import Awkward, write_archive
+from tests.compare import assert_matches_sql, assert_same_rows
 
 # Columns that SQL cannot state: free ids, estimates, learned values and the winners of races.
 # The tests of each subject check them in other ways.
@@ -24,6 +28,7 @@ OPEN_COLUMNS = {
     "temperature_forecast": ("forecast",),
 }
 WITHOUT_SQL = ("incident_diagnosis", "gpu_anomaly_scores")
+WITH_METRIC_NAMES = [name for name, report in REPORTS.items() if "metrics" in inspect.signature(report).parameters]
 
 
 @pytest.fixture(scope="module")
@@ -51,3 +56,25 @@ def test_report_matches_its_sql(result_of, name, archive):
 @pytest.mark.parametrize("name", WITHOUT_SQL)
 def test_report_has_rows_unless_the_archive_is_empty(result_of, name, archive, empty_archive):
     assert (result_of(name, archive).num_rows == 0) == (archive == empty_archive)
+
+
+def test_renamed_metrics_with_a_matching_setting_give_the_same_results(spark, result_of, awkward_archive, tmp_path):
+    renamed = [(*row[:3], f"gpu.{row[3]}", *row[4:]) for row in Awkward(1).tables()["gpu_metrics"]]
+    archive = write_archive(tmp_path, {"gpu_metrics": renamed})
+    metrics = MetricNames(*(f"gpu.{name}" for name in astuple(MetricNames())[:-1]))
+
+    def run(name):
+        result = REPORTS[name](spark, archive, metrics=metrics)
+        return result.replace({row[3]: row[3].removeprefix("gpu.") for row in renamed}).toArrow()
+
+    with ThreadPoolExecutor(4) as pool:
+        for name, result in zip(WITH_METRIC_NAMES, pool.map(run, WITH_METRIC_NAMES)):
+            assert_same_rows(result, result_of(name, awkward_archive))
+
+
+@pytest.mark.parametrize("name", ["fault_context", "rolling_outliers"])
+def test_a_trailing_window_scans_its_saved_input_twice_and_the_readings_not_again(spark, sample_archive, name, capsys):
+    REPORTS[name](spark, sample_archive).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Scan ") == 2
+    assert "parquet" not in plan
