@@ -1,12 +1,17 @@
-"""How every stream here runs: a batch is handled first, and only then recorded as done."""
+"""How every stream here runs: a batch is handled first, and only then recorded as done.
+
+No stream keeps state in Spark or has a watermark. What must be remembered lies in tables that are partitioned
+by time, so no row is ever too late, and a batch touches only the partitions of its own rows.
+"""
 
 from collections.abc import Callable
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from fleetgauge.functions.times import micros
+from fleetgauge.functions.times import floor_to, micros
 from fleetgauge.session import overridden
 from fleetgauge.storage.table import Batch
 
@@ -14,21 +19,17 @@ _ADAPTIVE = "spark.sql.adaptive.enabled"
 
 
 def interval(duration: timedelta) -> str:
-    """A duration in the form that triggers, windows and watermarks take."""
+    """A duration in the form that triggers and windows take."""
     return f"{micros(duration)} microseconds"
 
 
-def with_lateness(stream: DataFrame, time_column: str, lateness: timedelta | None) -> DataFrame:
-    """Let Spark forget state, and ignore rows, older than ``lateness``. With None, every late row counts."""
-    return stream if lateness is None else stream.withWatermark(time_column, interval(lateness))
+def period_of(ts: Column | str, length: timedelta) -> Column:
+    """A partition value: the start of the period that holds ``ts``, in epoch seconds."""
+    return F.unix_seconds(floor_to(ts, length))
 
 
 def start(
-    stream: DataFrame,
-    handle: Callable[[DataFrame, Batch], object],
-    progress: str,
-    idle_wait: timedelta | None,
-    output_mode: str = "append",
+    stream: DataFrame, handle: Callable[[DataFrame, Batch], object], progress: str, idle_wait: timedelta | None
 ) -> StreamingQuery:
     """Run ``handle`` on each batch. If it fails or is stopped, the same batch comes again on restart.
 
@@ -37,10 +38,10 @@ def start(
 
     def handle_batch(rows: DataFrame, number: int) -> None:
         session = rows.sparkSession
-        # A stateful query turns adaptive execution off. The plain jobs of a batch need it for skew and file sizes.
+        # A streaming query may turn adaptive execution off. The plain jobs of a batch need it for skew and file sizes.
         with overridden(session, {_ADAPTIVE: stream.sparkSession.conf.get(_ADAPTIVE)}):
             handle(rows, Batch(session.sparkContext.getLocalProperty("sql.streaming.queryId"), number))
 
     trigger = {"availableNow": True} if idle_wait is None else {"processingTime": interval(idle_wait)}
-    writer = stream.writeStream.outputMode(output_mode).foreachBatch(handle_batch).trigger(**trigger)
+    writer = stream.writeStream.foreachBatch(handle_batch).trigger(**trigger)
     return writer.option("checkpointLocation", progress).start()

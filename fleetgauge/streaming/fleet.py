@@ -6,14 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from fleetgauge.defaults import REPORTING_GAP
-from fleetgauge.functions.times import shifted, utc_day
+from fleetgauge.defaults import LIVE_PERIOD, REPORTING_GAP
+from fleetgauge.functions.times import END_OF_TIME, from_micros, shifted, utc_day
 from fleetgauge.operators import timelines
 from fleetgauge.operators.inventory import newest
 from fleetgauge.operators.lookups import GPU_COLUMNS, distinct_gpus
 from fleetgauge.operators.samples import finite_readings
-from fleetgauge.schema import CORE_UTIL
+from fleetgauge.schema import MetricNames
 from fleetgauge.session import cached
+from fleetgauge.storage.store import days_of
 from fleetgauge.storage.table import Batch, Table, everything
 from fleetgauge.streaming import batches
 
@@ -21,7 +22,7 @@ from fleetgauge.streaming import batches
 def keep_gpu_list(
     readings: DataFrame, location: str, progress: str, idle_wait: timedelta | None = None
 ) -> StreamingQuery:
-    """Add each batch's new cards and placements to a small table, so that listing need not read the store."""
+    """Add each batch's new cards and placements to a small table. ``plans.gpu_list`` does so for a store."""
     table = Table(readings.sparkSession, location)
 
     def handle(rows: DataFrame, _: Batch) -> None:
@@ -51,20 +52,33 @@ def keep_host_load(
     idle_wait: timedelta | None = None,
     length: timedelta = timedelta(minutes=10),
     slide: timedelta = timedelta(minutes=5),
-    lateness: timedelta | None = None,
+    period: timedelta = LIVE_PERIOD,
+    metrics: MetricNames = MetricNames(),
 ) -> StreamingQuery:
-    """Keep each host's utilisation over sliding windows. Only the days that a batch touches are rewritten."""
-    table = Table(readings.sparkSession, location, partition_by="day")
-    windows = (
-        batches.with_lateness(finite_readings(readings, CORE_UTIL), "ts", lateness)
-        .groupBy("hostname", F.window("ts", batches.interval(length), batches.interval(slide)))
-        .agg(F.count("*").alias("readings"), F.avg("value").alias("mean_util"), F.max("value").alias("max_util"))
-        .select("hostname", F.col("window.start").alias("window_start"), "readings", "mean_util", "max_util")
-        .withColumn("day", utc_day("window_start"))
-    )
-    return batches.start(
-        windows, lambda rows, _: table.upsert(rows, ["hostname", "window_start"]), progress, idle_wait, "update"
+    """Keep each host's utilisation over sliding windows. A batch is merged into the periods that it touches."""
+    table = Table(readings.sparkSession, location, partition_by="period")
+
+    def combined(parts: DataFrame) -> DataFrame:
+        return parts.groupBy("hostname", "window_start", "period").agg(
+            F.sum("readings").alias("readings"),
+            (F.sum(F.col("mean_util") * F.col("readings")) / F.sum("readings")).alias("mean_util"),
+            F.max("max_util").alias("max_util"),
+        )
+
+    def handle(rows: DataFrame, batch: Batch) -> None:
+        windows = combined(rows)
+        table.merge(windows, lambda stored: combined(windows.unionByName(stored)), batch)
+
+    window = F.window("ts", batches.interval(length), batches.interval(slide))
+    parts = finite_readings(readings, metrics.core_util).select("hostname", "value", window).select(
+        "hostname",
+        F.col("window.start").alias("window_start"),
+        batches.period_of("window.start", period).alias("period"),
+        F.lit(1).alias("readings"),
+        F.col("value").alias("mean_util"),
+        F.col("value").alias("max_util"),
     )
+    return batches.start(parts, handle, progress, idle_wait)
 
 
 def keep_sessions(
@@ -73,22 +87,36 @@ def keep_sessions(
     progress: str,
     idle_wait: timedelta | None = None,
     gap: timedelta = REPORTING_GAP,
+    metrics: MetricNames = MetricNames(),
 ) -> StreamingQuery:
     """Keep the stretches in which each host reports without a break. A late reading may join two of them.
 
     Spark's session windows emit a session only once a watermark has closed it for good. Here sessions lie
-    under the day on which they end, and a batch rewrites the days from its oldest reading onwards.
+    under the day on which they end, and a batch rewrites only the days of the sessions that it changes.
     """
     table = Table(readings.sparkSession, location, partition_by="day")
 
     def with_day(sessions: DataFrame) -> DataFrame:
         return sessions.withColumn("day", utc_day("last_ts"))
 
+    def changed_days(pieces: DataFrame) -> set[str]:
+        bounds = (F.unix_micros(shifted(F.min("first_ts"), -gap)), F.unix_micros(shifted(F.max("last_ts"), gap)))
+        since, until = pieces.agg(*bounds).first()
+        if since is None or not table.exists():
+            return set()
+        # Parquet statistics skip the later days in which no session began early enough.
+        later = table.read(days_of([(from_micros(since), END_OF_TIME)]))
+        near = later.where(F.col("first_ts") <= F.timestamp_micros(F.lit(max(until, 0))))
+        stretches = near.unionByName(pieces.drop("day"), allowMissingColumns=True)
+        origins = F.collect_set("day").alias("old_days"), F.bool_or(F.isnull("day")).alias("changed")
+        changed = with_day(timelines.merge_sessions(stretches, gap, *origins)).where("changed")
+        return table.partitions_of(changed.select(F.explode(F.array_append("old_days", F.col("day"))).alias("day")))
+
     def handle(rows: DataFrame, batch: Batch) -> None:
-        with cached(with_day(timelines.session_pieces(rows, gap))) as pieces:
-            (reach,) = pieces.agg(utc_day(shifted(F.min("first_ts"), -gap)).cast("string")).first()
+        with cached(with_day(timelines.session_pieces(rows, gap, metrics))) as pieces:
+            days = changed_days(pieces)
             table.rewrite(
-                lambda day: reach is not None and day >= reach,
+                lambda day: day in days,
                 pieces.schema,
                 lambda stored: with_day(timelines.merge_sessions(pieces.unionByName(stored), gap)),
                 batch,

@@ -1,20 +1,25 @@
 """Live tables about the queue, kept from its logs of messages, leases and acks."""
 
-import math
+from collections.abc import Iterable
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from fleetgauge.functions.times import DAY, EPOCH, HOUR, MINUTE, floor_to, instant, micros, micros_between, utc_day
+from fleetgauge.defaults import LIVE_PERIOD
+from fleetgauge.functions.times import instant, micros_between, seconds_between, utc_day
 from fleetgauge.operators import leases, ledger
-from fleetgauge.operators.leases import QueueRules
+from fleetgauge.operators.leases import HOLDER, QueueRules
 from fleetgauge.operators.rows import keep_first
-from fleetgauge.session import cached
+from fleetgauge.session import cached, concurrently
+from fleetgauge.storage.folders import Folder, numbered
 from fleetgauge.storage.table import Batch, Table
 from fleetgauge.streaming import batches
 
+_LEASE_COLUMNS = (*HOLDER, "message_id", "leased_at", "lease_expires", "reap_at")
+_ACK_COLUMNS = (*HOLDER, "ack_id", "acked_at")
+
 
 def deduplicate_messages(
     messages: DataFrame, location: str, progress: str, idle_wait: timedelta | None = None
@@ -33,30 +38,69 @@ def deduplicate_messages(
     return batches.start(messages.withColumn("day", utc_day("published_at")), handle, progress, idle_wait)
 
 
-def _clocked(
-    deliveries: DataFrame, acks: DataFrame, rules: QueueRules, lateness: timedelta | None
-) -> tuple[DataFrame, DataFrame]:
-    """The streams of leases and acks, with watermarks on ``lease_clock`` and ``ack_clock``.
+class LeaseLog:
+    """Every lease and ack seen so far, filed by time, so that either finds the other in whatever order they come.
 
-    Spark's first watermark is the epoch. The clocks start after it, so that no row is late from the outset.
+    Acks lie under their period. Leases lie on *shelves*: one that lasts up to ``2 ** scale`` periods is filed
+    under the stretch of that many periods in which it starts. The name of a shelf thus tells until when its
+    leases may be acked, and a few very long leases don't widen the search for all others.
     """
 
-    def with_clock(stream: DataFrame, time_column: str, clock: str) -> DataFrame:
-        clocked = stream.withColumn(clock, F.greatest(time_column, instant(EPOCH + MINUTE)))
-        return batches.with_lateness(clocked, clock, lateness)
+    _SCALES = 64
+
+    def __init__(self, spark: SparkSession, location: str, period: timedelta) -> None:
+        self._leases = Table(spark, f"{location}/leases", partition_by="shelf")
+        self._acks = Table(spark, f"{location}/acks", partition_by="period")
+        self._period = period
+        self._seconds = int(period.total_seconds())
+
+    @staticmethod
+    def events(deliveries: DataFrame, acks: DataFrame, rules: QueueRules) -> DataFrame:
+        """One stream of leases and of the single delivery ids in ack requests."""
+        elements = leases.ack_elements(acks).dropna(subset=HOLDER)
+        return leases.with_reap_time(deliveries, rules).unionByName(elements, allowMissingColumns=True)
+
+    def add(self, events: DataFrame, batch: Batch) -> tuple[DataFrame, DataFrame]:
+        """File a batch of ``events``. Returns its new leases, and the timely pairs of lease and ack that it completes.
+
+        A replayed batch gives the same again. The joins are ordinary ones, so Spark can split a hot delivery.
+        """
+        arrival = F.lit(f"{batch.stream}/{batch.number}").alias("arrival")
+        held = events.where(F.isnotnull("leased_at")).select(*_LEASE_COLUMNS, arrival, self._shelf().alias("shelf"))
+        acks = events.where(F.isnotnull("acked_at")).select(*_ACK_COLUMNS, arrival)
+        acks = acks.withColumn("period", batches.period_of("acked_at", self._period))
+        shelves, periods, *_ = concurrently(
+            events.sparkSession,
+            lambda: list(map(self._shelf_span, self._leases.partitions_of(held))),
+            lambda: list(map(self._period_span, self._acks.partitions_of(acks))),
+            lambda: self._leases.insert_absent(held, ["delivery_id", "leased_at"], order=["leased_at"]),
+            lambda: self._acks.append(acks, batch),
+        )
+        near_leases = self._leases.read(lambda shelf: _overlaps(self._shelf_span(shelf), [*periods, *shelves]))
+        near_acks = self._acks.read(lambda period: _overlaps(self._period_span(period), shelves))
+
+        is_new = F.col("arrival") == arrival
+        new_leases, old_leases = (near_leases.where(test).select(*_LEASE_COLUMNS) for test in (is_new, ~is_new))
+        pairs = new_leases.join(near_acks.select(*_ACK_COLUMNS), HOLDER)
+        pairs = pairs.union(old_leases.join(acks.select(*_ACK_COLUMNS), HOLDER))
+        return new_leases, pairs.where(leases.acked_in_time())
+
+    def _shelf(self) -> Column:
+        periods = F.greatest(F.ceil(seconds_between("leased_at", "reap_at") / self._seconds), F.lit(1))
+        scale = F.when(periods == 1, 0).otherwise(F.length(F.bin(periods - 1)))
+        return F.floor(F.unix_seconds("leased_at") / (self._seconds * F.pow(2, scale))) * self._SCALES + scale
+
+    def _shelf_span(self, shelf: str) -> range:
+        """The epoch seconds in which a shelf's leases may be in flight."""
+        stretch, scale = divmod(int(shelf), self._SCALES)
+        return range(stretch * self._seconds << scale, (stretch + 2) * self._seconds << scale)
 
-    held = leases.with_reap_time(deliveries, rules)
-    return with_clock(held, "leased_at", "lease_clock"), with_clock(acks, "acked_at", "ack_clock")
+    def _period_span(self, period: str) -> range:
+        return range(int(period), int(period) + self._seconds)
 
 
-def _timely_acks(held: DataFrame, acks: DataFrame, forget_after: timedelta | None) -> DataFrame:
-    """Join ``_clocked`` leases to the acks that come in time. Spark forgets a lease ``forget_after`` its start."""
-    pairs = leases.timely_acks(held, acks)
-    if forget_after is None:
-        return pairs
-    # Whole days in an interval follow the session's clock changes, which the extra hour makes up for.
-    horizon = batches.interval(forget_after + HOUR if forget_after >= DAY else forget_after)
-    return pairs.where(f"ack_clock >= lease_clock AND ack_clock < lease_clock + INTERVAL {horizon}")
+def _overlaps(span: range, others: Iterable[range]) -> bool:
+    return any(span.start < other.stop and other.start < span.stop for other in others)
 
 
 def match_acks(
@@ -66,70 +110,64 @@ def match_acks(
     progress: str,
     idle_wait: timedelta | None = None,
     rules: QueueRules = QueueRules(),
-    longest_lease: timedelta = 10 * MINUTE,
-    lateness: timedelta = 10 * MINUTE,
+    period: timedelta = LIVE_PERIOD,
 ) -> StreamingQuery:
     """Append each delivery that was acked in time to a table, with its first ack and how long that took.
 
-    Each stream must be in the order of its own time to within ``lateness``; either may run ahead. The
-    join forgets a lease ``longest_lease`` after it began, so a longer one fails the query rather than
-    going unmatched.
+    Leases may be of any length, and rows may come in any order. ``period`` must stay the same for a location.
     """
-    table = Table(deliveries.sparkSession, location, partition_by="day")
-    too_long = F.raise_error(F.format_string("the lease of %s exceeds longest_lease", "delivery_id"))
-    fits = micros_between("leased_at", "lease_expires") <= micros(longest_lease)
-    checked = deliveries.withColumn("lease_expires", F.when(fits, F.col("lease_expires")).otherwise(too_long))
-    held, acks = _clocked(checked, acks, rules, lateness)
-    pairs = _timely_acks(held, acks, forget_after=longest_lease + rules.reaper_interval).select(
-        "delivery_id",
-        "message_id",
-        "consumer_id",
-        "ack_id",
-        micros_between("leased_at", "acked_at").alias("ack_micros"),
-        (F.col("acked_at") > F.col("lease_expires")).alias("after_expiry"),
-        utc_day("leased_at").alias("day"),
-    )
+    table = Table(deliveries.sparkSession, location, partition_by="period")
+    log = LeaseLog(deliveries.sparkSession, location, period)
     rank = ["ack_micros", "ack_id"]
 
-    def handle(rows: DataFrame, _: Batch) -> None:
-        with cached(keep_first(rows, ["delivery_id"], rank)) as matches:
+    def first_acks(pairs: DataFrame) -> DataFrame:
+        matches = pairs.select(
+            "delivery_id",
+            "message_id",
+            "consumer_id",
+            "ack_id",
+            micros_between("leased_at", "acked_at").alias("ack_micros"),
+            (F.col("acked_at") > F.col("lease_expires")).alias("after_expiry"),
+            batches.period_of("leased_at", period).alias("period"),
+        )
+        return keep_first(matches, ["delivery_id"], rank)
+
+    def handle(events: DataFrame, batch: Batch) -> None:
+        with cached(events), cached(first_acks(log.add(events, batch)[1])) as matches:
             if table.insert_absent(matches, ["delivery_id"]).count == matches.count():
                 return
-            # Acks of one instant can be split between batches, with the one that counts in the later.
-            days = table.partitions_of(matches)
-            kept = table.read(lambda day: day in days).select("delivery_id", F.struct(*rank).alias("kept"))
+            # The ack that counts may come in a later batch than another.
+            periods = table.partitions_of(matches)
+            kept = table.read(lambda name: name in periods).select("delivery_id", F.struct(*rank).alias("kept"))
             earlier = matches.join(kept, "delivery_id").where(F.struct(*rank) < F.col("kept")).drop("kept")
             if not earlier.isEmpty():
                 table.upsert(earlier, ["delivery_id"])
 
-    return batches.start(pairs, handle, progress, idle_wait)
+    return batches.start(LeaseLog.events(deliveries, acks, rules), handle, progress, idle_wait)
 
 
 class LiveLedger:
     """A table of every message's state, kept from streams that may come in any order.
 
-    Its clock is the latest logged time seen, so a lease runs out without any further event for its
-    message. Rows are partitioned by the ``period`` in which a message was first seen, and a batch
-    rewrites only the periods that hold its messages or leases in flight; a busy queue wants short ones.
+    Its clock is the latest publish, lease or timely ack, so a lease runs out without any event for its message.
+    A batch rewrites only the *open* partition, which holds what the queue holds. A message that is acked or
+    dropped is appended to the ``period`` of its publish, which must stay the same for a location.
 
-    By default nothing is forgotten, since an ack may precede its lease by any time. Give a ``horizon``
-    within which all events of a message happen and arrive, and older state and periods are left alone.
+    Leases and acks of a message that isn't open stay in the open partition, in a row without a state. They
+    wait for their publish, or else amend a finished message. ``states`` applies such amendments at once, so
+    no batch has to search the history, and ``tidy`` writes them into it.
     """
 
-    _TIMES = ("published_at", "leased_at", "acked_at")
+    _OPEN = -(2**62)
 
     def __init__(
-        self,
-        spark: SparkSession,
-        location: str,
-        rules: QueueRules = QueueRules(),
-        period: timedelta = DAY,
-        horizon: timedelta | None = None,
+        self, spark: SparkSession, location: str, rules: QueueRules = QueueRules(), period: timedelta = LIVE_PERIOD
     ) -> None:
         self.table = Table(spark, location, partition_by="period")
+        self._log = LeaseLog(spark, location, period)
+        self._clocks = Folder(spark, f"{location}/_clock")
         self._rules = rules
         self._period = period
-        self._horizon = horizon
 
     def follow(
         self,
@@ -140,44 +178,63 @@ class LiveLedger:
         idle_wait: timedelta | None = None,
     ) -> StreamingQuery:
         """Start updating the table from the three streams."""
-        held, acks = _clocked(deliveries, acks, self._rules, self._horizon)
-        acked = _timely_acks(held, acks, forget_after=self._horizon)
-        events = ledger.message_events(messages, held.dropDuplicates(["delivery_id", "lease_clock"]), acked)
-        period = F.unix_seconds(floor_to(F.least(*self._TIMES), self._period))
-        return batches.start(events.withColumn("period", period), self._apply, progress, idle_wait)
+        publishes = messages.select("message_id", "published_at")
+        events = LeaseLog.events(deliveries, acks, self._rules).unionByName(publishes, allowMissingColumns=True)
+        return batches.start(events, self._apply, progress, idle_wait)
 
     def states(self, now: datetime | None = None) -> DataFrame:
         """The published messages' states as of the last batch, or at a later ``now`` if nothing else happens."""
-        rows = self.table.read().where(F.col("published_at").isNotNull())
-        if now is not None:
-            rows = ledger.with_state(rows, instant(now), self._rules)
-        return rows.select("message_id", "state", "attempts", "state_since")
+        facts = ledger.combine_facts(self.table.read()).where(F.isnotnull("published_at"))
+        states = ledger.with_state(facts, instant(now) if now else self._now(), self._rules)
+        return states.select("message_id", "state", "attempts", "state_since")
+
+    def tidy(self) -> None:
+        """Write the amendments into the periods of their messages. It reads all ids; run it while the stream rests."""
+        base = self.table.existing_version()
+        rows = self.table.scan(base.folders, base.schema)
+        amendments = self.table.read(self._is_open).where(F.isnull("published_at"))
+        periods = self.table.partitions_of(rows.join(amendments, "message_id", "left_semi"))
+        self.table.rewrite(lambda period: period in periods, base.schema, self._settled, base=base)
 
     def _apply(self, events: DataFrame, batch: Batch) -> None:
-        first_period = F.min("period").alias("period")
-        with cached(ledger.combine_facts(events, first_period)) as news:
-            periods, clock = self._reach(news)
-            now = F.timestamp_micros(F.lit(clock).cast("bigint"))
-
-            def settled(facts: DataFrame) -> DataFrame:
-                return ledger.with_state(facts, now, self._rules).withColumn("clock", now)
+        with (
+            cached(events),
+            cached(ledger.message_events(self._unfinished(events), *self._log.add(events, batch))) as news,
+        ):
+            self._advance_clock(news)
 
             def merged(stored: DataFrame) -> DataFrame:
-                return settled(ledger.combine_facts(news.unionByName(stored.select(*news.columns)), first_period))
-
-            self.table.rewrite(lambda period: int(period) in periods, settled(news).schema, merged, batch)
-
-    def _reach(self, news: DataFrame) -> tuple[set[int], int | None]:
-        """The periods whose rows a batch may change, and the clock after it in microseconds."""
-        periods, clock = news.agg(F.collect_set("period"), F.unix_micros(F.max(F.greatest(*self._TIMES)))).first()
-        if not periods or not self.table.exists():
-            return set(periods), clock
-        oldest = -math.inf if self._horizon is None else min(periods) - (self._horizon + self._period).total_seconds()
-        stored = self.table.read(lambda period: int(period) >= oldest)
-        changes = F.col("has_news") | (F.col("state") == "in_flight")
-        holding, last_clock = (
-            stored.join(news.select("message_id", F.lit(True).alias("has_news")), "message_id", "left")
-            .agg(F.collect_set(F.when(changes, F.col("period"))), F.unix_micros(F.max("clock")))
-            .first()
-        )
-        return {*periods, *holding}, clock if last_clock is None else max(clock, last_clock)
+                return self._settled(news.unionByName(stored.select(*news.columns)))
+
+            self.table.rewrite(self._is_open, self._settled(news).schema, merged, batch)
+
+    def _unfinished(self, events: DataFrame) -> DataFrame:
+        """The batch's publishes, without late copies of finished messages. Those lie under the same period."""
+        publishes = events.where(F.isnotnull("published_at"))
+        if not self.table.exists():
+            return publishes
+        periods = self.table.partitions_of(publishes.withColumn("period", self._publish_period()))
+        return publishes.join(self.table.read(lambda period: period in periods), "message_id", "left_anti")
+
+    def _settled(self, facts: DataFrame) -> DataFrame:
+        rows = ledger.with_state(ledger.combine_facts(facts), self._now(), self._rules)
+        rows = rows.withColumn("state", F.when(F.isnotnull("published_at"), F.col("state")))
+        is_finished = F.col("state").isin("acked", "dropped")
+        return rows.withColumn("period", F.when(is_finished, self._publish_period()).otherwise(self._OPEN))
+
+    def _publish_period(self) -> Column:
+        return batches.period_of("published_at", self._period)
+
+    def _is_open(self, period: str) -> bool:
+        return int(period) == self._OPEN
+
+    def _now(self) -> Column:
+        number = self._clocks.last_number()
+        since_epoch = self._clocks.read_text(f"{numbered(number)}/micros") if number else None
+        return F.timestamp_micros(F.lit(since_epoch).cast("bigint"))
+
+    def _advance_clock(self, events: DataFrame) -> None:
+        latest = F.max(F.greatest("published_at", "leased_at", "acked_at", self._now()))
+        (since_epoch,) = events.agg(F.unix_micros(latest)).first()
+        if since_epoch is not None:
+            self._clocks.publish_text(numbered(self._clocks.last_number() + 1), "micros", str(since_epoch))

@@ -6,37 +6,50 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from fleetgauge.functions.times import MINUTE, utc_day
+from fleetgauge.defaults import LIVE_PERIOD
+from fleetgauge.functions.times import MINUTE, floor_to, utc_day
 from fleetgauge.operators.streamers import ERRORS, count_of
-from fleetgauge.storage.table import Table
+from fleetgauge.session import cached
+from fleetgauge.storage.table import Batch, Table
 from fleetgauge.streaming import batches
 
+_COUNTED_KINDS = {"reads": ("read",), "sent": ("sent",), "errors": ERRORS}
+
 
 def keep_rates(
     events: DataFrame,
     location: str,
     progress: str,
     idle_wait: timedelta | None = None,
-    lateness: timedelta | None = None,
+    period: timedelta = LIVE_PERIOD,
 ) -> StreamingQuery:
-    """Keep each streamer's reads, sends and errors per minute. An event that is shipped twice counts once."""
-    table = Table(events.sparkSession, location, partition_by="day")
-    rates = (
-        batches.with_lateness(events, "logged_at", lateness)
-        .dropDuplicates(["event_id", "logged_at"])
-        .groupBy("streamer_id", F.window("logged_at", batches.interval(MINUTE)))
-        .agg(count_of("read").alias("reads"), count_of("sent").alias("sent"), count_of(*ERRORS).alias("errors"))
-        .select(
-            "streamer_id",
-            F.col("window.start").alias("minute"),
-            "reads",
-            "sent",
-            "errors",
-            (F.col("sent") / MINUTE.total_seconds()).alias("sent_per_second"),
-            (F.col("errors") > 0).alias("failing"),
-            utc_day("window.start").alias("day"),
+    """Keep each streamer's reads, sends and errors per minute. An event that is shipped twice counts once.
+
+    ``<location>/events`` holds each event once. Copies share their time, so a batch is checked against its
+    own stretch of that table only. The rates follow it, and what is new is added to the periods it touches.
+    """
+    rates = Table(events.sparkSession, location, partition_by="period")
+    log = Table(events.sparkSession, f"{location}/events", partition_by="day")
+
+    def summed(counts: DataFrame) -> DataFrame:
+        totals = counts.groupBy("streamer_id", "minute").agg(*(F.sum(name).alias(name) for name in _COUNTED_KINDS))
+        return totals.withColumns(
+            {
+                "sent_per_second": F.col("sent") / MINUTE.total_seconds(),
+                "failing": F.col("errors") > 0,
+                "period": batches.period_of("minute", period),
+            }
         )
-    )
-    return batches.start(
-        rates, lambda rows, _: table.upsert(rows, ["streamer_id", "minute"]), progress, idle_wait, "update"
-    )
+
+    def handle(rows: DataFrame, _: Batch) -> None:
+        with cached(rows):
+            log.insert_absent(rows, ["event_id", "logged_at"], order=["logged_at"])
+        base = rates.version()
+        news, batch = log.unseen_by(base)
+        counts = news.groupBy("streamer_id", floor_to("logged_at", MINUTE).alias("minute")).agg(
+            *(count_of(*kinds).alias(name) for name, kinds in _COUNTED_KINDS.items())
+        )
+        added = summed(counts)
+        rates.merge(added, lambda stored: summed(added.unionByName(stored)), batch, base)
+
+    return batches.start(events.withColumn("day", utc_day("logged_at")), handle, progress, idle_wait)

@@ -8,13 +8,22 @@ from pyspark.errors import StreamingQueryException
 
 from fleetgauge.sources.streams import line_stream, log_stream
 from fleetgauge.storage.store import ReadingStore
-from fleetgauge.storage.table import Table
+from fleetgauge.storage.table import Table, partition_of
 from fleetgauge.streaming import fleet, ingest, queue, streamers
 from tests.build import HEADER, ack, at, land, lease, message, poll, queued, reading, record, values, write_export
 
 DAY = 86_400
 
 
+def period(seconds):
+    return str(int(at(seconds).timestamp()))
+
+
+def run_without_state(query):
+    query.awaitTermination()
+    assert not any(progress.stateOperators for progress in query.recentProgress)
+
+
 class Stage:
     """The folders of one stream, with ways to feed it and to run it to the end of its input."""
 
@@ -28,9 +37,20 @@ class Stage:
         return log_stream(self.spark, f"{self.folder}/{log}", log, files_per_batch=1)
 
     def keep(self, job, *streams, **options):
-        job(*streams, f"{self.folder}/table", self.progress, **options).awaitTermination()
+        run_without_state(job(*streams, f"{self.folder}/table", self.progress, **options))
         return self.read("table")
 
+    def follow(self, ledger, messages=(), deliveries=(), acks=()):
+        logs = {"queue_messages": messages, "deliveries": deliveries, "ack_requests": acks}
+        run_without_state(ledger.follow(*(self.feed(log, list(rows)) for log, rows in logs.items()), self.progress))
+        return values(ledger.states(), "message_id", "state", "attempts", "state_since")
+
+    def folders(self):
+        return set(Table(self.spark, self.folder / "table").version().folders)
+
+    def written_since(self, folders):
+        return set(map(partition_of, self.folders() - folders))
+
     def ingest(self, job, stream, **options):
         job(stream, f"{self.folder}/store", str(self.folder), self.progress, **options).awaitTermination()
         return self.read("store")
@@ -100,6 +120,14 @@ def test_a_refused_or_stopped_export_does_not_stop_the_stream(spark, stage):
     assert values(stage.read("quarantine"), "record_text") == ["broken"]
 
 
+@pytest.mark.parametrize("files_per_batch", [1, 9])
+def test_the_export_that_landed_first_wins_whatever_the_batches(spark, stage, files_per_batch):
+    for number, name in enumerate("dcba"):
+        write_export(stage.folder / f"in/{name}.csv", HEADER, *[record(value=str(number))] * 4)
+    stored = stage.ingest(ingest.load_exports, line_stream(spark, f"{stage.folder}/in", files_per_batch))
+    assert values(stored, "ts", "value") == [(at(1 + second), max(second - 3, 0)) for second in range(7)]
+
+
 def test_the_first_json_line_of_a_key_wins(spark, stage):
     lines = (json.dumps(message(value=str(number))) for number in range(5, 20))
     write_export(stage.folder / "in/a.json", *lines, "", "not json")
@@ -123,18 +151,32 @@ def test_an_older_reading_never_replaces_a_newer_one(stage):
     assert values(stage.keep(fleet.keep_latest_readings, readings), "ts", "value") == [(at(5), 1.0)]
 
 
-@pytest.mark.parametrize(("lateness", "early_mean"), [(None, 20.0), (timedelta(hours=1), 10.0)])
-def test_late_load_counts_unless_a_lateness_is_given(stage, lateness, early_mean):
-    loads = {0: 10, DAY: 5, DAY + 1: 5, 1: 30}
-    batches = ([reading(seconds, util, metric="core_util_pct")] for seconds, util in loads.items())
-    readings = stage.feed("gpu_metrics", *batches)
-    windows = stage.keep(fleet.keep_host_load, readings, lateness=lateness)
-    assert values(windows, "window_start", "mean_util") == [
-        (at(-300), early_mean),
-        (at(0), early_mean),
-        (at(DAY - 300), 5.0),
-        (at(DAY), 5.0),
+def test_late_load_counts_once_and_rewrites_only_its_own_period(stage):
+    def load(seconds, util):
+        return reading(seconds, util, metric="core_util_pct")
+
+    stage.keep(fleet.keep_host_load, stage.feed("gpu_metrics", [load(600, 10), load(601, 10), load(4200, 5)]))
+    before = stage.folders()
+    readings = stage.feed("gpu_metrics", [load(602, 40)])
+    stage.keep(fleet.keep_host_load, readings)
+    stage.stop_before_last_commit()
+    assert values(stage.keep(fleet.keep_host_load, readings), "window_start", "readings", "mean_util", "max_util") == [
+        (at(300), 3, 20.0, 40.0),
+        (at(600), 3, 20.0, 40.0),
+        (at(3900), 1, 5.0, 5.0),
+        (at(4200), 1, 5.0, 5.0),
     ]
+    assert stage.written_since(before) == {period(0)}
+
+
+def test_a_late_reading_leaves_the_days_of_other_sessions_unwritten(stage):
+    unbroken = [reading(seconds) for seconds in range(-300, DAY + 1, 300)]
+    others = [reading(day * DAY + 9, host="node-2") for day in range(-2, 4)]
+    stage.keep(fleet.keep_sessions, stage.feed("gpu_metrics", unbroken + others))
+    before = stage.folders()
+    sessions = stage.keep(fleet.keep_sessions, stage.feed("gpu_metrics", [reading(-600)]))
+    assert values(sessions, "hostname", "readings") == [("node-1", len(unbroken) + 1), *[("node-2", 1)] * 6]
+    assert stage.written_since(before) == {"2026-03-09"}
 
 
 def test_a_late_reading_joins_two_sessions_across_midnight_and_counts_once(stage):
@@ -153,11 +195,13 @@ def test_a_late_reading_joins_two_sessions_across_midnight_and_counts_once(stage
 def test_rates_count_each_event_once_across_restarts(stage):
     sent = (1, at(10), "s1", "sent")
     stage.keep(streamers.keep_rates, stage.feed("streamer_events", [sent, sent, (2, at(DAY), "s1", "read")]))
+    before = stage.folders()
     events = stage.feed("streamer_events", [sent, (3, at(59), "s1", "invalid")])
     stage.keep(streamers.keep_rates, events)
     stage.stop_before_last_commit()
     rates = stage.keep(streamers.keep_rates, events)
     assert values(rates, "minute", "sent", "errors", "failing") == [(at(0), 1, 1, True), (at(DAY), 0, 0, False)]
+    assert stage.written_since(before) == {period(0)}
 
 
 def test_a_copy_of_a_message_is_suppressed_however_late_it_comes(stage):
@@ -179,33 +223,42 @@ def test_acks_that_run_ahead_are_matched_and_a_tie_between_batches_goes_to_the_f
     assert run([lease("d2", "m2", DAY)]) == [("d1", 5, True), ("d2", 8, False)]
 
 
-def test_matching_starts_at_an_unset_clock_and_forgets_what_is_over(stage):
-    starts = [-at(0).timestamp(), *(day * DAY for day in range(3))]
-    deliveries = stage.feed("deliveries", *([lease(f"d{start}", "m1", start)] for start in starts))
-    acks = stage.feed("ack_requests", *([ack(number, start, f"d{start}")] for number, start in enumerate(starts)))
-    query = queue.match_acks(deliveries, acks, f"{stage.folder}/table", stage.progress)
-    query.awaitTermination()
-    assert values(stage.read("table"), "ack_id") == [0, 1, 2, 3]
-    assert query.lastProgress.stateOperators[0].numRowsTotal == 2
-
+def test_leases_of_any_length_and_age_are_matched_in_any_order(stage):
+    unset_clock = -at(0).timestamp()
+    long_leases = [lease("day", "m1", 3599, length=DAY), lease("years", "m2", -1, length=9000 * DAY)]
+    new, old = lease("new", "m3", 99 * DAY), lease("old", "m4", unset_clock)
+    deliveries = stage.feed("deliveries", long_leases, [new], [old])
+    late_acks = [ack(2, 3598 + DAY, "day"), ack(3, 8999 * DAY, "years")]
+    acks = stage.feed("ack_requests", [ack(1, unset_clock, "old")], [ack(4, 99 * DAY + 30, "new")], late_acks)
+    matches = stage.keep(queue.match_acks, deliveries, acks)
+    assert values(matches, "ack_id", "delivery_id") == [(1, "old"), (2, "day"), (3, "years")]
 
-def test_a_lease_too_long_to_be_remembered_fails_the_matching(stage):
-    streams = stage.feed("deliveries", [lease("d1", "m1", 0, length=DAY)]), stage.feed("ack_requests", [])
-    with pytest.raises(StreamingQueryException, match="longest_lease"):
-        stage.keep(queue.match_acks, *streams)
-
-
-@pytest.mark.parametrize("horizon", [None, timedelta(hours=1)])
-def test_the_live_ledger_lets_leases_run_out_and_takes_acks_before_their_lease(spark, stage, horizon):
-    ledger = queue.LiveLedger(spark, f"{stage.folder}/table", period=timedelta(minutes=1), horizon=horizon)
-
-    def run(messages=(), deliveries=(), acks=()):
-        logs = {"queue_messages": messages, "deliveries": deliveries, "ack_requests": acks}
-        ledger.follow(*(stage.feed(log, list(rows)) for log, rows in logs.items()), stage.progress).awaitTermination()
-        return values(ledger.states(), "message_id", "state", "attempts", "state_since")
 
+def test_the_live_ledger_lets_leases_run_out_and_takes_acks_before_their_lease(spark, stage):
+    ledger = queue.LiveLedger(spark, f"{stage.folder}/table", period=timedelta(minutes=1))
     first = lease("d1", "m1", 1)
-    assert run([queued("m1", 0)], [first], [ack(1, 125, "d2")]) == [("m1", "in_flight", 1, at(1))]
-    assert run(deliveries=[lease("d2", "m2", 121)]) == [("m1", "pending", 1, at(35))]
+    assert stage.follow(ledger, [queued("m1", 0)], [first], [ack(1, 125, "d2")]) == [("m1", "in_flight", 1, at(1))]
+    assert stage.follow(ledger, deliveries=[lease("d2", "m2", 121)]) == [("m1", "pending", 1, at(35))]
     stage.stop_before_last_commit()
-    assert run([queued("m2", 2)], [first]) == [("m1", "pending", 1, at(35)), ("m2", "acked", 1, at(125))]
+    states = stage.follow(ledger, [queued("m2", 2)], [first])
+    assert states == [("m1", "pending", 1, at(35)), ("m2", "acked", 1, at(125))]
+
+
+def test_a_batch_leaves_the_ledgers_history_alone_and_late_events_still_count(spark, stage):
+    ledger = queue.LiveLedger(spark, f"{stage.folder}/table")
+    attempts = [lease(f"d{number}", "m1", 40 * number) for number in range(3)]
+    assert stage.follow(ledger, [queued("m1", 0), queued("m2", DAY)], attempts)[0] == ("m1", "dropped", 3, at(110))
+
+    before = stage.folders()
+    expected = [("m1", "acked", 3, at(41)), ("m2", "in_flight", 1, at(DAY))]
+    assert stage.follow(ledger, [queued("m1", 0)], [lease("d9", "m2", DAY)], [ack(1, 41, "d1")]) == expected
+    assert period(0) not in stage.written_since(before)
+    ledger.tidy()
+    assert values(stage.read("table"), "message_id", "state", "attempts", "state_since") == expected
+
+    for history in (f"**/period={period(0)}", "leases/*/*"):
+        for part in stage.folder.glob(f"table/{history}/*.parquet"):
+            part.write_text("made unreadable for the test")
+    logs = {"queue_messages": [], "deliveries": [lease("d5", "m2", 2 * DAY)], "ack_requests": [ack(2, 2 * DAY, "d5")]}
+    ledger.follow(*(stage.feed(log, rows) for log, rows in logs.items()), stage.progress).awaitTermination()
+    assert values(ledger.table.read(lambda name: name == period(DAY)), "state", "attempts") == [("acked", 2)]
