@@ -11,3 +11,5 @@ from datetime import UTC, datetime
 REPORT_TIME = datetime(2026, 3, 9, tzinfo=UTC)
 # Models learn from the readings before this instant and are tried on the rest.
 TRAINING_CUT = datetime(2026, 3, 7, tzinfo=UTC)
+# Readings before this instant expire.
+RETENTION_CUT = datetime(2026, 3, 6, tzinfo=UTC)

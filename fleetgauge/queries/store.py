@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 
 from fleetgauge.functions.numbers import is_finite
 from fleetgauge.functions.times import utc_day
-from fleetgauge.plans import queue, workflow
+from fleetgauge.operators.lookups import GPU_COLUMNS
+from fleetgauge.plans import collector, queue, retention, workflow
+from fleetgauge.plans.gpu_list import refresh_gpu_list
 from fleetgauge.plans.rollup import refresh_rollup
-from fleetgauge.queries import REPORT_TIME
+from fleetgauge.queries import REPORT_TIME, RETENTION_CUT
 from fleetgauge.schema import READING_COLUMNS
 from fleetgauge.session import scratch_folder
 from fleetgauge.sources.archive import read_queue_logs, read_table
@@ -55,6 +57,31 @@ def hourly_rollup_merge(spark: SparkSession, archive: str) -> DataFrame:
     return refresh_rollup(spark, f"{work}/store", f"{work}/hourly")
 
 
+def gpu_list_follows_store(spark: SparkSession, archive: str) -> DataFrame:
+    """Load readings, queued messages and polls into one store, and tell after which load each GPU was listed."""
+    work = scratch_folder(spark, "gpu-list")
+    store = ReadingStore(spark, f"{work}/store")
+    versions = []
+    for load in (
+        lambda: store.create(read_table(spark, archive, "gpu_metrics")),
+        lambda: queue.merge_messages(read_table(spark, archive, "queue_messages"), store),
+        lambda: collector.ingest_polls(read_table(spark, archive, "consume_responses"), store, work),
+    ):
+        load()
+        versions.append(store.table.version().number)
+        gpus = refresh_gpu_list(spark, f"{work}/store", f"{work}/list")
+    listed_after = F.array_position(F.lit(versions), F.col("store_version")).cast("int")
+    return gpus.select(*GPU_COLUMNS, listed_after.alias("listed_after"))
+
+
+def store_retention(spark: SparkSession, archive: str, cut: datetime = RETENTION_CUT) -> DataFrame:
+    """In a copy of the store, replace the readings before ``cut`` by summaries; then give the history per day."""
+    work = scratch_folder(spark, "retention")
+    ReadingStore(spark, f"{work}/store").create(read_table(spark, archive, "gpu_metrics"))
+    retention.expire(spark, f"{work}/store", f"{work}/summaries", cut)
+    return retention.daily_history(spark, f"{work}/store", f"{work}/summaries")
+
+
 def database_store_load(spark: SparkSession, archive: str, target: Database | None = None) -> DataFrame:
     """Load the queued messages into a relational table, and summarise it per card and day as read back.
 

@@ -1,7 +1,8 @@
 """The results of ``store`` in DuckDB's SQL."""
 
+from fleetgauge.queries.collectors_sql import COLLECTOR_INGEST
 from fleetgauge.queries.deliveries_sql import leases
-from fleetgauge.queries.shared_sql import NOW, QUEUED, READING, converted, first_readings
+from fleetgauge.queries.shared_sql import KEY, NOW, QUEUED, READING, converted, first_readings
 
 _MERGED = f"""
 {QUEUED},
@@ -40,6 +41,25 @@ SELECT uuid, metric_name, date_trunc('hour', ts) AS hour, count(*) AS readings,
     min(v) AS min_value, max(v) AS max_value, avg(v) AS mean_value
 FROM (SELECT *, CASE WHEN isfinite(value) THEN value END AS v FROM merged) GROUP BY 1, 2, 3"""
 
+GPU_LIST_FOLLOWS_STORE = f"""
+WITH offered AS (
+    SELECT {READING}, 1 + is_added::INT AS load FROM (WITH {_MERGED} FROM merged)
+    UNION ALL SELECT *, 3 FROM ({COLLECTOR_INGEST})
+)
+SELECT uuid AS id, hostname, gpu_id, model_name, min(load) AS listed_after
+FROM (FROM offered QUALIFY load = min(load) OVER (PARTITION BY {KEY})) GROUP BY ALL"""
+
+STORE_RETENTION = """
+SELECT uuid, metric_name, ts::DATE AS day, count(*) FILTER (NOT expired) AS raw_readings,
+    count(*) FILTER (expired) AS summarised_readings, count(DISTINCT hour(ts)) FILTER (expired) AS summary_hours,
+    min(ts) AS first_ts, max(ts) AS last_ts, count(v) AS finite, min(v) AS min_value, max(v) AS max_value,
+    avg(v) AS mean_value
+FROM (
+    SELECT *, ts < TIMESTAMPTZ '2026-03-06 00:00:00+00' AS expired, CASE WHEN isfinite(value) THEN value END AS v
+    FROM gpu_metrics
+)
+GROUP BY 1, 2, 3"""
+
 DATABASE_STORE_LOAD = f"""
 WITH {QUEUED}
 SELECT uuid, ts::DATE AS day, count(*) AS readings, min(ts) AS first_ts, max(ts) AS last_ts,

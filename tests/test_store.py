@@ -2,6 +2,7 @@
 
 import itertools
 import math
+import shutil
 import sqlite3
 from contextlib import closing
 from datetime import date
@@ -15,13 +16,13 @@ from hypothesis import strategies as st
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from fleetgauge.plans import compaction, queue
+from fleetgauge.plans import compaction, queue, retention
 from fleetgauge.plans.rollup import refresh_rollup
 from fleetgauge.schema import READING_COLUMNS
 from fleetgauge.session import concurrently
 from fleetgauge.storage import database
 from fleetgauge.storage import table as tables
-from fleetgauge.storage.folders import Folder, Scratch
+from fleetgauge.storage.folders import Folder, Scratch, numbered
 from fleetgauge.storage.store import InvalidReadings, ReadingStore
 from fleetgauge.storage.table import Batch, ConcurrentChange, Table, everything
 from tests.build import at, queued, reading, table, values
@@ -109,6 +110,19 @@ def test_readings_from_an_unset_clock_are_stored_once_like_any_other(spark, stor
     assert [day.isoformat() for day in values(store.read(), "ts_date")] == [text[:10] for text in texts]
 
 
+def test_a_reading_beyond_the_year_9999_is_found_and_is_no_closed_day(spark, store):
+    queue.merge_messages(table(spark, "queue_messages", [queued("m", 0, timestamp="9999-12-31T23:59:59-05:00")]), store)
+    assert (store.read(start=at(0)).count(), store.read(end=at(0)).count()) == (1, 0)
+
+
+def test_the_last_version_is_found_without_listing_them_all(spark, tmp_path):
+    follower = Folder(spark, tmp_path)
+    for number in range(1, 40):
+        (tmp_path / numbered(number)).mkdir()
+        assert Folder(spark, tmp_path).last_number() == number
+        assert number % 7 or follower.last_number() == number
+
+
 def test_a_writer_that_is_overtaken_checks_its_rows_again(store, readings, monkeypatch):
     store.create()
     before_first_publish(monkeypatch, lambda: store.load(readings(reading(1, 9.0), reading(2, 9.0))))
@@ -236,6 +250,30 @@ def test_the_rollup_counts_each_reading_once_despite_reruns_stops_and_compaction
     assert refresh() == [(at(-40 * DAY), 1, 0, None), (at(0), 3, 3, 4.0)]
 
 
+def test_expiry_counts_each_reading_once_despite_earlier_cuts_stops_and_late_rows(spark, store, readings, monkeypatch):
+    locations = store.table.folder.path, f"{store.table.folder.path}-summaries"
+
+    def history():
+        columns = ("day", "raw_readings", "summarised_readings", "summary_hours", "finite", "mean_value")
+        return [row[1:] for row in values(retention.daily_history(spark, *locations), *columns)]
+
+    store.load(readings(reading(-DAY, math.nan), reading(0, 1.0), reading(20, 2.0), reading(30, 6.0), reading(DAY)))
+    retention.expire(spark, *locations, cut=at(20))
+    before_first_publish(monkeypatch, lambda: before_first_publish(monkeypatch, stop))
+    with pytest.raises(InterruptedError):
+        retention.expire(spark, *locations, cut=at(2 * DAY))
+    assert history() == [(0, 1, 1, 0, None), (2, 1, 1, 3, 3.0), (1, 0, 0, 1, 1.0)]
+
+    before_first_publish(monkeypatch, lambda: store.load(readings(reading(3600, 7.0))))
+    for folder in retention.expire(spark, *locations, cut=at(DAY)):
+        shutil.rmtree(folder)
+    assert history()[1] == (1, 3, 1, 4, 4.0)
+    retention.expire(spark, *locations, cut=at(DAY))
+    assert retention.expire(spark, *locations, cut=at(DAY)) == []
+    assert history() == [(0, 1, 1, 0, None), (0, 4, 2, 4, 4.0), (1, 0, 0, 1, 1.0)]
+    assert values(store.read(), "ts") == [at(DAY)]
+
+
 def test_a_database_load_round_trips_and_skips_taken_keys(spark, readings, tmp_path):
     target = database.Database.sqlite(f"{tmp_path}/readings.db")
     numbers = [math.inf, -math.inf, 0.1 + 0.2, 1e-300, math.nan]
@@ -249,6 +287,8 @@ def test_a_database_load_round_trips_and_skips_taken_keys(spark, readings, tmp_p
     assert stored.columns == list(READING_COLUMNS)
     assert stored.count() == len(rows)
     assert readings(*rows).exceptAll(stored).isEmpty()
+    assert values(database.read_table(spark, target, "GPU-a", at(2e-6), at(3e-6)), "value") == [1e-300, 0.1 + 0.2]
+    assert database.read_table(spark, target, "GPU-late").isEmpty()
     with closing(sqlite3.connect(tmp_path / "readings.db")) as connection:
         assert connection.execute("SELECT name FROM pragma_index_info('idx_gpu_metrics_uuid_ts')").fetchall() == [
             ("uuid",),
