@@ -47,6 +47,11 @@ def ack_elements(acks: DataFrame) -> DataFrame:
     return elements.withColumn("position", F.col("position").cast("bigint") + 1)
 
 
+def signed(acks: DataFrame) -> DataFrame:
+    """The ack requests that name a consumer. The queue refuses the others."""
+    return acks.where(F.col("consumer_id") != "")
+
+
 def timely_acks(leases: DataFrame, acks: DataFrame) -> DataFrame:
     """Each lease of ``with_reap_time`` beside each ack that its consumer sent for it in time.
 
@@ -69,7 +74,7 @@ def settle(deliveries: DataFrame, acks: DataFrame, rules: QueueRules = QueueRule
 def lease_outcomes(deliveries: DataFrame, acks: DataFrame, rules: QueueRules = QueueRules()) -> DataFrame:
     """``settle``, plus each delivery's ``attempt``, its ``outcome`` and when it ended."""
     leases = with_reap_time(deliveries, rules)
-    numbered = ordered.scan(leases, ["message_id"], ATTEMPT_ORDER, attempt=ordered.row_number())
+    numbered = ordered.scan_short_keys(leases, ["message_id"], ATTEMPT_ORDER, attempt=ordered.row_number())
     outcome = (
         F.when(F.col("acked_at").isNotNull(), "acked")
         .when(F.col("attempt") >= rules.max_attempts, "dropped")
@@ -86,7 +91,7 @@ def ack_outcomes(deliveries: DataFrame, acks: DataFrame, rules: QueueRules = Que
     The first valid ack ends a delivery, so later ones find it unknown. An ack from another consumer
     is refused without using the delivery up. A request that names no consumer is not looked at.
     """
-    acks = acks.where(F.col("consumer_id") != "")
+    acks = signed(acks)
     element = F.struct(*ACK_ORDER)
     leases = with_reap_time(deliveries, rules)
     first_acks = timely_acks(leases, acks).groupBy(*HOLDER).agg(F.min(element).alias("first_ack"))

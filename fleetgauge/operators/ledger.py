@@ -135,7 +135,7 @@ def lease_audit(logs: QueueLogs) -> DataFrame:
     publishes = logs.publishes().distinct().withColumn("leased_at", instant(BEGINNING_OF_TIME))
     settled = logs.settled().drop("consumer_id", "lease_expires")
     is_lease = F.col("delivery_id").isNotNull()
-    history = ordered.scan(
+    history = ordered.scan_short_keys(
         checkpointed(settled.unionByName(publishes, allowMissingColumns=True)),
         ["message_id"],
         leases.ATTEMPT_ORDER,

@@ -24,8 +24,9 @@ def ack_results(spark: SparkSession, archive: str) -> DataFrame:
 
 
 def lease_outcomes(spark: SparkSession, archive: str) -> DataFrame:
-    """Each lease's attempt number, and how and when it ended."""
-    outcomes = read_queue_logs(spark, archive).outcomes()
+    """Each lease's attempt number, and how and when it ended. A request that names no consumer acks nothing."""
+    logs = read_queue_logs(spark, archive)
+    outcomes = leases.lease_outcomes(logs.deliveries, leases.signed(logs.acks))
     return outcomes.select("delivery_id", "message_id", "attempt", "outcome", "ended_at")
 
 

@@ -40,11 +40,13 @@ states AS (
 )"""
 
 
+_SIGNED_ACKS = "(SELECT * FROM ack_requests WHERE consumer_id <> '')"
+
 _HOLDERS = f"""
 holders AS (SELECT r.message_id, g.message_id AS stored_message_id FROM readings r JOIN gpu_metrics g USING ({KEY}))"""
 
 ACK_OUTCOMES = f"""
-WITH {leases(acks="(SELECT * FROM ack_requests WHERE consumer_id <> '')")},
+WITH {leases(acks=_SIGNED_ACKS)},
 judged AS (
     SELECT e.ack_id, e."position", coalesce(e.delivery_id, '') AS delivery_id,
         CASE WHEN l.delivery_id IS NULL THEN 'unknown delivery_id'
@@ -63,7 +65,8 @@ SELECT ack_id,
     coalesce(list(delivery_id ORDER BY "position") FILTER (NOT accepted), []) AS rejected_ids
 FROM ack_requests LEFT JOIN ({ACK_OUTCOMES}) USING (ack_id) GROUP BY ack_id"""
 
-LEASE_OUTCOMES = f"WITH {leases()} SELECT delivery_id, message_id, attempt, outcome, ended_at FROM leases"
+LEASE_OUTCOMES = f"""
+WITH {leases(acks=_SIGNED_ACKS)} SELECT delivery_id, message_id, attempt, outcome, ended_at FROM leases"""
 
 CONSUMER_SCORECARD = f"""
 WITH {leases()}

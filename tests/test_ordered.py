@@ -121,6 +121,17 @@ def test_trailing_moments_equal_a_search(spark, rows, events, monkeypatch, inclu
             assert found[number]["variance"] == pytest.approx(statistics.pvariance(window), abs=1e-5)
 
 
+@pytest.mark.parametrize("small_rows", [200, 5000], ids=["hot key sliced", "no key sliced"])
+def test_a_scan_of_short_keys_equals_a_plain_window(rows, monkeypatch, small_rows):
+    monkeypatch.setattr(ordered, "SMALL_SLICE_ROWS", small_rows)
+    running = {"number": ordered.row_number(), "before": ordered.previous(F.col("value"))}
+    window = Window.partitionBy("key").orderBy("id")
+    expected = rows.withColumns({"number": F.row_number().over(window), "before": F.lag("value").over(window)})
+    with overridden(rows.sparkSession, NO_COALESCING):
+        scanned = ordered.scan_short_keys(rows, ["key"], ["id"], **running)
+    assert values(scanned, "id", *running) == values(expected, "id", *running)
+
+
 def test_positions_run_across_partitions(spark):
     with overridden(spark, NO_COALESCING):
         numbered = ordered.with_position(spark.range(1000).repartition(5), [F.desc("id")], "position")
