@@ -7,6 +7,7 @@ import logging
 import sys
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime, timedelta
+from functools import partial
 from typing import Literal, get_args, get_origin
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,10 +17,12 @@ from fleetgauge import defaults
 from fleetgauge.functions.times import parse_instant
 from fleetgauge.operators.exports import TimeSource
 from fleetgauge.operators.leases import QueueRules
-from fleetgauge.plans import collector, compaction, queue, streamer, training
+from fleetgauge.plans import collector, compaction, queue, retention, streamer, training
 from fleetgauge.plans.gateway import Gateway, UnknownGpu
+from fleetgauge.plans.gpu_list import refresh_gpu_list
 from fleetgauge.plans.rollup import refresh_rollup
 from fleetgauge.queries.catalog import REPORTS
+from fleetgauge.schema import MetricNames
 from fleetgauge.session import build_session
 from fleetgauge.sources.archive import read_log, read_queue_logs
 from fleetgauge.sources.csv_files import read_by, read_csv_files
@@ -43,6 +46,7 @@ COMMANDS: list[Callable[..., None]] = []
 _READERS = {
     datetime: parse_instant,
     date: date.fromisoformat,
+    MetricNames: MetricNames.parse,
     timedelta: lambda seconds: timedelta(seconds=float(seconds)),
 }
 
@@ -70,10 +74,12 @@ def send_exports(
     bad_limit: int = defaults.BAD_RECORD_LIMIT,
     reader_host: str | None = None,
     read_at: datetime | None = None,
+    read_interval: timedelta = defaults.READ_INTERVAL,
 ) -> None:
     """Turn new CSV exports into JSON messages."""
+    provenance = read_by(reader_host, read_at, read_interval)
     with Scratch(spark) as scratch:
-        messages = streamer.send_exports(spark, folder, output, scratch, bad_limit, read_by(reader_host, read_at))
+        messages = streamer.send_exports(spark, folder, output, scratch, bad_limit, provenance)
         print(json.dumps(messages.counts()))
 
 
@@ -88,13 +94,22 @@ def load_exports(
     bad_limit: int = defaults.BAD_RECORD_LIMIT,
     reader_host: str | None = None,
     read_at: datetime | None = None,
+    read_interval: timedelta = defaults.READ_INTERVAL,
 ) -> None:
     """Load CSV exports into the store, under their read time or, for a backfill, their own."""
-    provenance = read_by(reader_host, read_at)
+    provenance = read_by(reader_host, read_at, read_interval)
     ingested = streamer.load_exports(spark, folder, store, output, TimeSource(time), bad_limit, provenance)
     print(json.dumps(ingested.counts()))
 
 
+@command
+def load_sent(
+    spark: SparkSession, folder: str, *, store: str, output: str, max_bytes: int = defaults.MAX_BODY_BYTES
+) -> None:
+    """Load the JSON messages that send-exports wrote into the store, in the order in which they were sent."""
+    print(json.dumps(streamer.load_sent(spark, folder, ReadingStore(spark, store), output, max_bytes).counts()))
+
+
 @command
 def accept_requests(
     spark: SparkSession, requests: str, *, output: str, max_bytes: int = defaults.MAX_BODY_BYTES
@@ -157,12 +172,20 @@ def watch(
     progress: str,
     files_per_batch: int = FILES_PER_BATCH,
     idle_wait: timedelta | None = None,
+    time: Literal["read", "source"] = "read",
+    bad_limit: int = defaults.BAD_RECORD_LIMIT,
+    reader_host: str | None = None,
+    read_at: datetime | None = None,
+    read_interval: timedelta = defaults.READ_INTERVAL,
+    max_bytes: int = defaults.MAX_BODY_BYTES,
 ) -> None:
     """Load what lands in a folder into the store. Without --idle-wait, stop when it has all been taken."""
+    reader = read_by(reader_host, read_at, read_interval)
+    exports = partial(live_ingest.load_exports, time_source=TimeSource(time), bad_limit=bad_limit, provenance=reader)
     start, log = {
-        "exports": (live_ingest.load_exports, None),
-        "json-lines": (live_ingest.load_json_lines, None),
-        "requests": (live_ingest.load_requests, "publish_requests"),
+        "exports": (exports, None),
+        "json-lines": (partial(live_ingest.load_json_lines, max_bytes=max_bytes), None),
+        "requests": (partial(live_ingest.load_requests, max_bytes=max_bytes), "publish_requests"),
         "polls": (live_ingest.collect_polls, "consume_responses"),
     }[kind]
     stream = log_stream(spark, folder, log, files_per_batch) if log else line_stream(spark, folder, files_per_batch)
@@ -179,26 +202,48 @@ def keep(
     progress: str,
     files_per_batch: int = FILES_PER_BATCH,
     idle_wait: timedelta | None = None,
+    period: timedelta = defaults.LIVE_PERIOD,
+    gap: timedelta = defaults.REPORTING_GAP,
+    reaper_interval: timedelta = defaults.REAPER_INTERVAL,
+    max_attempts: int = defaults.MAX_ATTEMPTS,
+    metrics: MetricNames = MetricNames(),
 ) -> None:
     """Keep a live table from the Parquet files that land in LANDING/<name of the log>."""
+    rules = QueueRules(reaper_interval, max_attempts)
 
     def follow_ledger(messages: DataFrame, deliveries: DataFrame, acks: DataFrame, location: str, *rest: object):
-        return live_queue.LiveLedger(spark, location).follow(messages, deliveries, acks, *rest)
+        return live_queue.LiveLedger(spark, location, rules, period).follow(messages, deliveries, acks, *rest)
 
     start, *logs = {
         "gpu-list": (live_fleet.keep_gpu_list, "gpu_metrics"),
         "latest": (live_fleet.keep_latest_readings, "gpu_metrics"),
-        "host-load": (live_fleet.keep_host_load, "gpu_metrics"),
-        "sessions": (live_fleet.keep_sessions, "gpu_metrics"),
-        "rates": (live_streamers.keep_rates, "streamer_events"),
+        "host-load": (partial(live_fleet.keep_host_load, period=period, metrics=metrics), "gpu_metrics"),
+        "sessions": (partial(live_fleet.keep_sessions, gap=gap, metrics=metrics), "gpu_metrics"),
+        "rates": (partial(live_streamers.keep_rates, period=period), "streamer_events"),
         "messages": (live_queue.deduplicate_messages, "queue_messages"),
-        "ack-matches": (live_queue.match_acks, "deliveries", "ack_requests"),
+        "ack-matches": (partial(live_queue.match_acks, rules=rules, period=period), "deliveries", "ack_requests"),
         "ledger": (follow_ledger, "queue_messages", "deliveries", "ack_requests"),
     }[kind]
     streams = (log_stream(spark, f"{landing}/{log}", log, files_per_batch) for log in logs)
     start(*streams, table, progress, idle_wait).awaitTermination()
 
 
+@command
+def live_states(
+    spark: SparkSession,
+    table: str,
+    *,
+    tidy: bool = False,
+    period: timedelta = defaults.LIVE_PERIOD,
+    max_attempts: int = defaults.MAX_ATTEMPTS,
+) -> None:
+    """Count the messages in each state in a table of "keep ledger"; with --tidy, first file its late events."""
+    live = live_queue.LiveLedger(spark, table, QueueRules(max_attempts=max_attempts), period)
+    if tidy:
+        live.tidy()
+    _print_rows(live.states().groupBy("state").count().orderBy("state"))
+
+
 @command
 def compact(spark: SparkSession, *, store: str, before: date, target_bytes: int = compaction.TARGET_FILE_BYTES) -> None:
     """Rewrite the store's days before a date into files of a target size."""
@@ -211,6 +256,25 @@ def rollup(spark: SparkSession, *, store: str, table: str) -> None:
     refresh_rollup(spark, store, table)
 
 
+@command
+def refresh_gpus(spark: SparkSession, *, store: str, gpu_list: str) -> None:
+    """Bring a GPU list up to date with the store, reading only the rows stored since the last time."""
+    refresh_gpu_list(spark, store, gpu_list)
+
+
+@command
+def expire(spark: SparkSession, *, store: str, summaries: str, cut: datetime) -> None:
+    """Replace the readings before a cut by hourly summaries, and print the folders that can then be removed."""
+    for folder in retention.expire(spark, store, summaries, cut):
+        print(folder)
+
+
+@command
+def daily_history(spark: SparkSession, *, store: str, summaries: str, output: str) -> None:
+    """Write statistics per card, metric and day as Parquet, from the store and the summaries of what has expired."""
+    retention.daily_history(spark, store, summaries).write.parquet(output)
+
+
 @command
 def show(spark: SparkSession, table: str) -> None:
     """Print the rows of a table that a job keeps, such as a quarantine."""
@@ -294,28 +358,40 @@ def ledger(
 
 
 @command
-def train(spark: SparkSession, kind: ModelKind, *, store: str, cut: datetime, model: str) -> None:
+def train(
+    spark: SparkSession, kind: ModelKind, *, store: str, cut: datetime, model: str, metrics: MetricNames = MetricNames()
+) -> None:
     """Learn a model from the readings before a cut, and save it."""
     job = training.train_fault_risk if kind == "faults" else training.train_forecast
-    job(read_readings(spark, store), cut, model)
+    job(read_readings(spark, store), cut, model, metrics)
 
 
 @command
-def predict(spark: SparkSession, kind: ModelKind, *, store: str, model: str, output: str) -> None:
+def predict(
+    spark: SparkSession, kind: ModelKind, *, store: str, model: str, output: str, metrics: MetricNames = MetricNames()
+) -> None:
     """Apply a saved model to each card's latest readings, and write the predictions as Parquet."""
     job = training.score_fault_risk if kind == "faults" else training.score_forecast
-    job(read_readings(spark, store), model).write.parquet(output)
+    job(read_readings(spark, store), model, metrics).write.parquet(output)
 
 
 @command
 def report(
-    spark: SparkSession, name: str, archive: str, *, now: datetime | None = None, output: str | None = None
+    spark: SparkSession,
+    name: str,
+    archive: str,
+    *,
+    now: datetime | None = None,
+    metrics: MetricNames = MetricNames(),
+    label: str = "namespace",
+    output: str | None = None,
 ) -> None:
     """Run a ready-made report over an archive, and print it or write it as Parquet."""
     if name not in REPORTS:
         raise ValueError(f"no report {name!r}; choose from {', '.join(REPORTS)}")
-    is_about_instant = "now" in inspect.signature(REPORTS[name]).parameters
-    result = REPORTS[name](spark, archive, **({"now": now or datetime.now(UTC)} if is_about_instant else {}))
+    settings = {"now": now or datetime.now(UTC), "metrics": metrics, "label": label}
+    taken = settings.keys() & inspect.signature(REPORTS[name]).parameters
+    result = REPORTS[name](spark, archive, **{setting: settings[setting] for setting in taken})
     if output:
         result.write.parquet(output)
     else:

@@ -25,7 +25,8 @@ def test_an_export_is_sent_loaded_and_looked_up(run, tmp_path):
     assert run(f"check-exports {tmp_path}/in --strict") == []
     assert run(f"send-exports {tmp_path}/in --output {tmp_path}/sent --read-at {noon}") == [{"sent": 2, "bad": 1}]
     loaded = run(f"load-json-lines {tmp_path}/sent/run-*/messages {store} --output {tmp_path}/out")
-    assert loaded == [{"consumed": 2, "invalid": 1, "added": 1}]
+    assert loaded == [{"consumed": 2, "invalid": 1, "added": 1, "taken": 0}]
+    assert run(f"load-sent {tmp_path}/sent {store} --output {tmp_path}/again")[0]["taken"] == 1
     assert run(f"gpus {store}") == [{"id": "GPU-a", "hostname": "node-1", "gpu_id": "0", "model_name": "M1"}]
     assert [entry["value"] for entry in run(f"telemetry GPU-a {store} --now {noon}")] == [71.5]
     assert run(f"telemetry GPU-b {store}", status=3) == []
@@ -60,6 +61,17 @@ def test_a_store_is_built_from_the_logs_maintained_and_served(run, awkward_archi
     run(f"load-database {log('queue_messages')} --database {tmp_path}/readings.db")
     assert (tmp_path / "readings.db").exists()
 
+    run(f"refresh-gpus {store} --gpu-list {tmp_path}/list")
+    assert run(f"gpus {store} --gpu-list {tmp_path}/list") == run(f"gpus {store}")
+
+
+def test_a_watched_folder_of_exports_takes_the_options_of_a_load(run, tmp_path):
+    write_export(tmp_path / "in/a.csv", HEADER, record(-5, hostname=""), "broken", record())
+    folders = f"--store {tmp_path}/store --output {tmp_path}/out --progress {tmp_path}/progress"
+    run(f"watch exports {tmp_path}/in {folders} --time source --bad-limit 1 --reader-host reader-1")
+    stored = [(row["ts"], row["hostname"]) for row in run(f"show {tmp_path}/store")]
+    assert stored == [("2026-03-07T23:59:55.000000Z", "reader-1")]
+
 
 def test_the_ledger_takes_the_queues_settings(run, sample_archive, tmp_path):
     line = f"ledger {sample_archive} --table {tmp_path} --now 2026-03-09T00:00:00Z --reaper-interval 2.5"
@@ -73,11 +85,13 @@ def test_a_live_table_is_kept_from_a_landing_folder(spark, run, tmp_path):
     land(tmp_path, "ack_requests", [ack(1, 2, "d1")])
     run(f"keep ledger {tmp_path} --table {tmp_path}/table --progress {tmp_path}/progress")
     assert values(Table(spark, tmp_path / "table").read(), "message_id", "state") == [("m1", "acked")]
+    assert run(f"live-states {tmp_path}/table --tidy") == [{"state": "acked", "count": 1}]
 
 
 def test_reports_are_run_by_name(run, sample_archive):
     (snapshot,) = run(f"report queue_snapshot {sample_archive}")
     assert snapshot["total_published"] > 0
+    assert run(f"report top_energy_gpus {sample_archive} --metrics dcgm") == []
     run(f"report nonsense {sample_archive}", status=2)
 
 
