@@ -48,13 +48,12 @@ def test_a_likelihood_is_the_sum_over_all_segmentations(model):
     rows = {piece: row for row, piece in enumerate(model.pieces)}
     logs = model.log_probabilities.astype(float)
     texts = ["Weather, schön!", "", "天気 the the", "qz"]
-    expected = [
-        sum(
-            (np.logaddexp.reduce([logs[path].sum(axis=0) for path in segmentations(b" " + word, rows)]) for word in words),
-            np.zeros(3),
-        )
-        for words in (text.encode().lower().translate(None, b",!").split() for text in texts)
-    ]
+
+    def likelihood(word):
+        return np.logaddexp.reduce([logs[path].sum(axis=0) for path in segmentations(b" " + word, rows)])
+
+    words = (text.encode().lower().translate(None, b",!").split() for text in texts)
+    expected = [sum(map(likelihood, of_text), np.zeros(3)) for of_text in words]
     np.testing.assert_allclose(model.text_likelihoods(pa.array(texts, pa.binary())), expected, rtol=1e-5)
 
 

@@ -17,7 +17,8 @@ def brute_force(rows):
     places, shingles_of, removed = defaultdict(list), {}, set()
     for doc_id, text in sorted(rows):
         words = list(re.finditer(rb"\S+", text.encode().lower()))
-        own = shingles_of[doc_id] = [hash(tuple(word[0] for word in words[at : at + 5])) for at in range(len(words) - 4)]
+        own = [hash(tuple(word[0] for word in words[at : at + 5])) for at in range(len(words) - 4)]
+        shingles_of[doc_id] = own
         is_known = [shingle in places for shingle in own]
         marks = np.zeros(len(words), bool)
         for start in (start for start in range(len(own) - 45) if sum(is_known[start : start + 46]) >= 37):
@@ -66,10 +67,11 @@ def test_exact_and_edited_passages_go_and_the_text_around_them_stays(spark):
     def around(seed, passage):
         return f"{prose(seed, 80)} {passage}\n{prose(seed + 1, 80)}"
 
-    shortest, too_short, long, rewritten, gapped = (prose(seed, size) for seed, size in enumerate((50, 49, 300, 300, 200)))
+    originals = [prose(seed, size) for seed, size in enumerate((50, 49, 300, 300, 200))]
+    shortest, too_short, long, rewritten, gapped = originals
     inserted = " ".join([*gapped.split()[:100], "EXTRA", *gapped.split()[100:]])
-    originals = [shortest, too_short, long, rewritten, gapped]
-    copies = [shortest.replace("a", "A").replace(" ", "\t "), too_short, edited(long, 60), edited(rewritten, 12), inserted]
+    respelt = shortest.replace("a", "A").replace(" ", "\t ")
+    copies = [respelt, too_short, edited(long, 60), edited(rewritten, 12), inserted]
     rows = [(number, around(100 + 2 * number, text)) for number, text in enumerate(originals + copies)]
     assert cuts(spark, rows) == {5: ([copies[0]], [0]), 7: ([copies[2]], [2]), 9: ([copies[4]], [4])}
 

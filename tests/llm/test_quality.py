@@ -24,7 +24,8 @@ def labels(spark, rows):
 
 
 def test_statistics_cover_the_whole_text(spark):
-    (row,) = quality.with_statistics(documents(spark, [(1, "Ab 12, é#.\nAb\nAb")])).select(*quality.STATISTICS).collect()
+    docs = documents(spark, [(1, "Ab 12, é#.\nAb\nAb")])
+    (row,) = quality.with_statistics(docs).select(*quality.STATISTICS).collect()
     assert row == pytest.approx((16, 16 / 5, 5 / 3, 7 / 16, 3 / 16, 2 / 16, 1 / 16, 1 / 5, 1, 3 / 5, 2 / 3))
 
 

@@ -36,7 +36,8 @@ def test_induced_sorting_equals_sorting_all_suffixes(stretches):
     assert suffixes.tolist() == sorted(range(len(symbols)), key=lambda start: symbols[start:])
     if len(symbols) > 1:
         before, shared = permuted_prefixes(text, suffixes)
-        assert shared.tolist() == [len(commonprefix([symbols[own:], symbols[other:]])) for own, other in enumerate(before)]
+        prefixes = (commonprefix([symbols[own:], symbols[other:]]) for own, other in enumerate(before))
+        assert shared.tolist() == list(map(len, prefixes))
 
 
 def test_odd_rows_lose_what_brute_force_removes(spark):
@@ -45,7 +46,7 @@ def test_odd_rows_lose_what_brute_force_removes(spark):
 
 def test_a_repeat_needs_its_full_length_inside_one_document(spark):
     long, short, split = (prose(seed, 200).encode("ascii", "ignore").decode()[:400] for seed in (1, 2, 3))
-    rows = list(enumerate([f"<{long}>", f"[{long}]", f"<{short[1:]}>", f"[{short[1:]}]", split[:200], split[200:], split]))
+    rows = enumerate([f"<{long}>", f"[{long}]", f"<{short[1:]}>", f"[{short[1:]}]", split[:200], split[200:], split])
     found = {row.doc_id: row.spans for row in repeats.repeat_report(documents(spark, rows)).collect() if row.spans}
     assert found == {0: [(1, 401)], 1: [(1, 401)]}
 
@@ -55,7 +56,7 @@ def test_splitting_crowded_anchors_loses_no_repeat(spark, width, crowd):
     choose = random.Random(width)
     line, passage = prose(1, 15), prose(2, 75)
     parts = [line] * 8 + [passage] * 8 + [prose(seed, 30) for seed in range(3, 9)]
-    rows = [(number, " ".join([prose(100 + number, 9), *choose.choices(parts, k=3), "Z" * number])) for number in range(60)]
+    rows = [(n, " ".join([prose(100 + n, 9), *choose.choices(parts, k=3), "Z" * n])) for n in range(60)]
     assert bag(repeats.repeat_report(documents(spark, rows), width, crowd)) == Counter(brute_force(rows, width))
 
 

@@ -29,7 +29,7 @@ def components(values, edges):
 
 
 def near_pairs(values, distance):
-    return [(left, right) for left, right in combinations(values, 2) if ((left ^ right) % 2**64).bit_count() <= distance]
+    return [pair for pair in combinations(values, 2) if ((pair[0] ^ pair[1]) % 2**64).bit_count() <= distance]
 
 
 def brute_force(rows):
@@ -50,7 +50,8 @@ def test_anchors_connect_exactly_the_fingerprints_that_are_near(spark, distance)
             for bit in choose.choices([0, 0, 63, 63, *range(64)], k=choose.randint(1, 4)):
                 value ^= 1 << bit
     values |= set(range(64))
-    edges = simhash.links(spark.createDataFrame([(value,) for value in values], "fingerprint bigint"), distance).collect()
+    distinct = spark.createDataFrame([(value,) for value in values], "fingerprint bigint")
+    edges = simhash.links(distinct, distance).collect()
     assert all(parent < node for node, parent in edges)
     assert components(values, edges) == components(values, near_pairs(values, distance))
 

@@ -42,7 +42,8 @@ def result(turn, id_, conv=1):
 
 
 def formatted(spark, rows):
-    messages = spark.createDataFrame(rows, SCHEMA).withColumns(dict.fromkeys(["key", "place", "call", "conv"], F.lit(0)))
+    clashing = dict.fromkeys(["key", "place", "call", "conv"], F.lit(0))
+    messages = spark.createDataFrame(rows, SCHEMA).withColumns(clashing)
     out = format_messages(messages, spark.createDataFrame(TOOLS, "name string, parameters string"))
     assert not re.search("Python|Arrow|Pandas", plan_of(out))
     return out.orderBy("conv_id", "position").collect()
@@ -68,7 +69,11 @@ def test_arguments_are_checked_against_nested_schemas(spark):
             "$.stops: minItems",
             "$.tags.k: type",
         ],
-        '{"city": "Bern", "stops": [{"at": 1}, {}, 3]}': ["$.stops: maxItems", "$.stops[1].at: required", "$.stops[2]: type"],
+        '{"city": "Bern", "stops": [{"at": 1}, {}, 3]}': [
+            "$.stops: maxItems",
+            "$.stops[1].at: required",
+            "$.stops[2]: type",
+        ],
     }
     rows = spark.createDataFrame([(text,) for text in expected], "text string")
     found = violations(parse_strictly(F.col("text")), F.parse_json(F.lit(json.dumps(WEATHER))))
