@@ -2,10 +2,13 @@
 
 import json
 import os
+import re
 from functools import cached_property
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
@@ -18,6 +21,7 @@ SPACE_MARK = "▁"
 # The split pattern of word-level BPE vocabularies. No match of it holds or depends on white space.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 _KEEP_WORDS = {"type": "Split", "pattern": {"Regex": _WORD_PATTERN}, "behavior": "Removed", "invert": True}
+_DIVIDER = b"0"
 # Normalisers that treat a word alike whatever stands beyond the white space around it.
 _LOCAL_NORMALISERS = (
     {"type": "NFC"},
@@ -47,13 +51,13 @@ class JsonTokenizer:
     def __init__(self, path: str) -> None:
         self._definition = Path(path).read_text(encoding="utf-8")
         settings = json.loads(self._definition)
-        normalisers = settings["normalizer"] or {}
+        normalisers, added = settings["normalizer"] or {}, settings["added_tokens"]
         splitters = (settings["pre_tokenizer"] or {}).get("pretokenizers", [])
         self._by_word = (
             all(step in _LOCAL_NORMALISERS for step in normalisers.get("normalizers", [normalisers]))
             and splitters[:1] == [_KEEP_WORDS]
             and all(step["type"] == "ByteLevel" for step in splitters[1:])
-            and all(token["content"].split() == [token["content"]] for token in settings["added_tokens"])
+            and not any(re.search(r"[\s\d]", token["content"]) or token["single_word"] for token in added)
         )
 
     def id_count(self) -> int:
@@ -72,6 +76,21 @@ class JsonTokenizer:
         encodings = self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)
         return pa.array([encoding.ids for encoding in encodings], IDS_TYPE)
 
+    def _encode_words(self, words: pa.Array) -> pa.ListArray:
+        """A call costs the library more than a short word does, so words go in as one text with a digit between.
+
+        The split pattern takes every digit by itself, so the digit's id marks the ends of the words.
+        """
+        is_plain = ~pc.match_substring(words, _DIVIDER).to_numpy(zero_copy_only=False)
+        joined = b"".join(word + _DIVIDER for word in words.filter(is_plain).to_pylist())
+        divider, ids = (one.values.to_numpy() for one in self._encode_whole(pa.array([_DIVIDER, joined])))
+        ends = np.flatnonzero(np.isin(ids, divider))
+        if len(divider) != 1 or len(ends) != is_plain.sum():
+            return self._encode_whole(words)
+        plain = pa.ListArray.from_arrays(np.append(0, ends - np.arange(len(ends))), np.delete(ids, ends))
+        encoded = pa.concat_arrays([self._encode_whole(words.filter(~is_plain)), plain])
+        return encoded.take(np.argsort(np.argsort(is_plain, kind="stable")))
+
     @cached_property
     def _tokenizer(self) -> Tokenizer:
         # A task has one core.
@@ -83,4 +102,4 @@ class JsonTokenizer:
 
     @cached_property
     def _memo(self) -> WordMemo:
-        return WordMemo(self._encode_whole)
+        return WordMemo(self._encode_words)

@@ -65,7 +65,7 @@ def test_any_flipped_bit_or_missing_byte_is_noticed():
                 unframe([broken])
 
 
-@given(st.lists(st.text(st.characters(codec="utf-8") | st.sampled_from(" \n'sΣ́ ")), max_size=4))
+@given(st.lists(st.text(st.characters(codec="utf-8") | st.sampled_from("01 \n'sΣ́ ")), max_size=4))
 @settings(deadline=None)
 def test_encoding_word_by_word_equals_encoding_whole_texts(texts):
     assert OWN.encode(pa.array(texts, pa.binary())).to_pylist() == [library_ids(text) for text in texts]
