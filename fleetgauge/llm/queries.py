@@ -4,16 +4,10 @@ Each applies one operator to all documents and returns one narrow row per docume
 ids and remaining texts, are given as digests, so that two runs or two corpora are cheap to compare.
 """
 
-import zlib
-from collections.abc import Iterator
-from itertools import pairwise
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetgauge.llm import exact_dedup, passages, pieces, quality, repeats, simhash, spans
-from fleetgauge.llm.batches import Columns, map_partitions
 from fleetgauge.llm.corpus import read_table
 from fleetgauge.llm.decontamination import Contamination
 from fleetgauge.llm.languages import LanguageModel
@@ -35,14 +29,8 @@ def token_records(spark: SparkSession, folder: str) -> DataFrame:
     """Write all documents as token records and read them back: where each starts, its length and a checksum."""
     records = TokenRecords(spark, scratch_folder(spark, "records"))
     records.write(read_table(spark, folder, "documents"), tokenizer_file(WORD_TOKENIZER), END_ID)
-
-    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for batch in batches:
-            ids = batch["ids"].values.to_numpy().astype("<u4")
-            checksums = [zlib.crc32(ids[start:end]) for start, end in pairwise(batch["ids"].offsets.to_pylist())]
-            yield batch["doc_id"], batch["start"], batch["ids"].value_lengths(), checksums
-
-    return map_partitions(records.read(), digest, "doc_id bigint, start bigint, n_tokens bigint, ids_crc32 bigint")
+    n_tokens = (F.length("ids") / 4).cast("bigint").alias("n_tokens")
+    return records.read(packed=True).select("doc_id", "start", n_tokens, F.crc32("ids").alias("ids_crc32"))
 
 
 def piece_round_trip(spark: SparkSession, folder: str) -> DataFrame:

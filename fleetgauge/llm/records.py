@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetgauge.llm import corpus
-from fleetgauge.llm.batches import Columns, byte_lengths, chunks, map_partitions, offsets_of
+from fleetgauge.llm.batches import Columns, binary_array, byte_lengths, chunks, map_partitions, offsets_of
 from fleetgauge.llm.crc32c import masked_crc32c
 from fleetgauge.llm.vocabularies import JsonTokenizer
 from fleetgauge.storage.folders import Folder
@@ -94,8 +94,11 @@ class TokenRecords:
         """One row per record."""
         return self._spark.read.schema(_INDEX_SCHEMA).parquet(self._folder / "index")
 
-    def read(self) -> DataFrame:
-        """``doc_id``, ``start`` (the number of ids in all earlier records) and ``ids``, scanning whole shards."""
+    def read(self, packed: bool = False) -> DataFrame:
+        """``doc_id``, ``start`` (the number of ids in all earlier records) and ``ids``, scanning whole shards.
+
+        If ``packed``, the ids are not an array but the bytes of little-endian 32-bit integers.
+        """
         folder = self._folder.uri("shards")
 
         def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -105,15 +108,19 @@ class TokenRecords:
                 with file_system.open_input_stream(f"{root}/{shard['file']}", buffer_size=2**20) as stream:
                     for records in _in_chunks(_split(stream, shard["bytes"])):
                         doc_ids, ids = _sequences(unframe(records))
-                        yield doc_ids, start + ids.offsets.to_numpy()[:-1].astype(np.int64), ids
-                        start += len(ids.values)
+                        offsets = ids.offsets.to_numpy().astype(np.int64)
+                        if packed:
+                            ids = binary_array(ids.values.to_numpy().astype("<u4"), 4 * offsets)
+                        yield doc_ids, start + offsets[:-1], ids
+                        start += offsets[-1]
 
         totals = F.sum("n_tokens").alias("tokens"), F.sum("length").alias("bytes")
         # This window sees one row per shard.
         start = F.sum("tokens").over(Window.orderBy("shard")) - F.col("tokens")
         shards = self.index().groupBy("shard", "file").agg(*totals).withColumn("start", start)
         tasks = int(self._spark.conf.get("spark.sql.shuffle.partitions"))
-        return map_partitions(shards.repartition(tasks), scan, "doc_id bigint, start bigint, ids array<int>")
+        schema = f"doc_id bigint, start bigint, ids {'binary' if packed else 'array<int>'}"
+        return map_partitions(shards.repartition(tasks), scan, schema)
 
     def read_shuffled(self, seed: int) -> DataFrame:
         """``doc_id`` and ``ids`` in an order that ``seed`` fixes. Only the index is shuffled."""
