@@ -6,8 +6,9 @@ reach the same shard, so shards are formed by content:
 
 1. A window's *anchor* is the least hash of its short substrings. Neighbouring windows mostly have the same
    one, and together form a *segment*. A segment whose anchor occurs nowhere else is dropped unread.
-2. The others are fetched and dealt to shards by anchor. Of identical segments two are enough to show the
-   repeat, and the rest take their result, so a group of copies of any size costs as much as a pair.
+2. All segments of an anchor go to one shard. Of identical segments two are enough to show the repeat, so
+   a group of copies of any size costs as much as a pair. Rare anchors follow one of the texts that hold
+   them, which lets neighbouring segments travel as one stretch, without their overlap.
 3. Each shard gets a suffix array. A window repeats if it shares its whole length with a neighbour there.
 4. An anchor in very many different segments, such as a common line, would fill a shard. Its segments go
    through the same steps again with longer substrings, and in the end with the whole window.
@@ -31,12 +32,15 @@ from fleetgauge.llm.words import GOLDEN_GAMMA, scrambled
 from fleetgauge.operators.rows import join_skewed, keep_first
 
 MIN_BYTES = 400
-# An anchor with more segments than this is split up. That many fill about one shard.
-CROWD = 2000
+# An anchor with more segments than this is split up.
+CROWD = 250
 SHARD_BYTES = 2**20
 
 _FIRST_ANCHOR_BYTES = 48
 _WINDOWS_AT_ONCE = 2**16
+# Anchors with this few segments share a shard with others from the same part of a text.
+_RARE_SEGMENTS = 16
+_NEIGHBOURHOOD_BYTES = 2**14
 _SEPARATOR = 1
 
 
@@ -70,7 +74,7 @@ def _anchor_lengths(min_bytes: int) -> list[int]:
 def _search(
     work: corpus.Workspace, texts: DataFrame, min_bytes: int, anchor_lengths: Sequence[int], crowd: int
 ) -> DataFrame:
-    """``ref`` and ``spans`` for ``texts``, which are documents at first, and then the segments of crowded anchors."""
+    """``ref`` and ``spans`` for ``texts``, which are documents at first, and then the stretches of crowded anchors."""
     with corpus.Workspace(texts.sparkSession) as index:
         places = index.save(_places(texts, min_bytes, anchor_lengths[0]))
         anchors = places.groupBy("anchor").agg(F.sum("occurrences").alias("total")).where(F.col("total") > 1)
@@ -79,20 +83,38 @@ def _search(
     # Spark applies this limit in each task before the shuffle.
     copy_number = F.row_number().over(Window.partitionBy("digest").orderBy("ref", "start"))
     chosen = work.save(places.withColumn("copy", copy_number).where(F.col("copy") <= 2))
-    is_crowded = (F.count("*") > crowd) & F.lit(len(anchor_lengths) > 1)
-    chosen = join_skewed(chosen, chosen.groupBy("anchor").agg(is_crowded.alias("crowded")), ["anchor"])
-    segments = work.save(_fetch(texts, work.save(chosen)))
+    stretches = work.save(_fetch(texts, work.save(_stretches(chosen, min_bytes, crowd, len(anchor_lengths) > 1))))
 
-    found = _repeats_by_shard(segments.where(~F.col("crowded")), min_bytes)
-    crowded = segments.where("crowded").select(F.col("digest").alias("ref"), "text")
+    found = _repeats_by_shard(stretches.where(F.isnotnull("shard")), min_bytes)
+    crowded = stretches.where(F.isnull("shard")).drop("shard")
     if not crowded.isEmpty():
         deeper = _search(work, crowded, min_bytes, anchor_lengths[1:], crowd)
         found = found.union(deeper.select("ref", F.inline("spans")))
 
-    offsets = places.select("ref", "digest", F.col("start").alias("offset"))
-    placed = spans.span(F.col("offset") + F.col("start"), F.col("offset") + F.col("end"))
-    by_text = offsets.join(work.save(found.distinct()), "digest").groupBy("ref")
-    return by_text.agg(F.collect_set(placed).alias("spans")).withColumn("spans", spans.merged(F.col("spans")))
+    in_texts = found.select("ref.ref", *((F.col("ref.offset") + F.col(name)).alias(name) for name in ("start", "end")))
+    further_copies = places.join(chosen, ["ref", "start"], "left_anti").select(*in_texts.columns)
+    by_text = in_texts.union(further_copies).groupBy("ref")
+    return by_text.agg(spans.merged(F.collect_set(spans.span("start", "end"))).alias("spans"))
+
+
+def _stretches(places: DataFrame, min_bytes: int, crowd: int, can_split: bool) -> DataFrame:
+    """Per ``ref``, the ``stretches`` to fetch and the ``shard`` of each, which is null for crowded anchors."""
+    size = F.count("*")
+    with_a_holder = F.min(F.xxhash64("ref", F.floor(F.col("start") / _NEIGHBOURHOOD_BYTES)))
+    shard = F.when(size <= _RARE_SEGMENTS, with_a_holder).otherwise(F.col("anchor"))
+    shards = places.groupBy("anchor").agg((F.when(size <= crowd, shard) if can_split else shard).alias("shard"))
+
+    # Merging windows rather than bytes puts no window into two stretches, where it would seem to repeat.
+    windows = spans.span(F.col("start"), F.col("end") - min_bytes + 1)
+    joined = (
+        join_skewed(places, shards, ["anchor"])
+        .repartition("ref")
+        .groupBy("ref", "shard", "copy")
+        .agg(spans.merged(F.collect_list(windows)).alias("windows"))
+        .select("ref", "shard", F.inline("windows"))
+    )
+    stretch = F.struct("shard", "start", (F.col("end") + min_bytes - 1).alias("end"))
+    return joined.groupBy("ref").agg(F.collect_list(stretch).alias("stretches"))
 
 
 def _places(texts: DataFrame, min_bytes: int, anchor_bytes: int) -> DataFrame:
@@ -147,45 +169,50 @@ def _doubling_shifts(covered: int, wanted: int) -> Iterator[int]:
         yield shift
 
 
-def _fetch(texts: DataFrame, places: DataFrame) -> DataFrame:
-    """The ``text`` of the segments at ``places``. A text travels once, and only if it may hold one."""
-    orders = places.groupBy("ref").agg(
-        F.collect_list(F.struct("start", "end", "anchor", "digest", "crowded")).alias("places")
-    )
-    holders, _ = corpus.sieve(texts, "ref", places.select("ref"))
+def _fetch(texts: DataFrame, orders: DataFrame) -> DataFrame:
+    """``shard`` and ``text`` of each stretch, with a ``ref`` made of its text's and its ``offset`` there.
+
+    A text travels once, and only if it may hold a stretch.
+    """
 
     def cut(batch: pa.RecordBatch) -> Columns:
-        starts, ends, *details = batch["places"].flatten().flatten()
-        owners = np.repeat(np.arange(len(batch)), batch["places"].value_lengths()).tolist()
+        shards, starts, ends = batch["stretches"].flatten().flatten()
+        owners = np.repeat(np.arange(len(batch)), batch["stretches"].value_lengths())
         whole = batch["text"].to_pylist()
-        bounds = zip(owners, starts.to_pylist(), ends.to_pylist())
-        return *details, [whole[owner][start:end] for owner, start, end in bounds]
+        bounds = zip(owners.tolist(), starts.to_pylist(), ends.to_pylist())
+        refs = pa.StructArray.from_arrays([batch["ref"].take(owners), starts], ["ref", "offset"])
+        return shards, refs, [whole[owner][start:end] for owner, start, end in bounds]
 
+    holders, _ = corpus.sieve(texts, "ref", orders.select("ref"))
     held = keep_first(holders, ["ref"], [F.lit(0)]).join(orders, "ref")
-    return map_texts(held, cut, "anchor bigint, digest binary, crowded boolean, text binary")
+    return map_texts(held, cut, f"shard bigint, ref struct<ref: {_ref_type(texts)}, offset: int>, text binary")
+
+
+def _ref_type(rows: DataFrame) -> str:
+    return rows.schema["ref"].dataType.simpleString()
 
 
-def _repeats_by_shard(segments: DataFrame, min_bytes: int) -> DataFrame:
-    """``digest``, ``start`` and ``end`` of the repeated stretches of the segments."""
+def _repeats_by_shard(stretches: DataFrame, min_bytes: int) -> DataFrame:
+    """``ref``, ``start`` and ``end`` of the repeats in the stretches. Small shards share a suffix array."""
 
-    def shards(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        digests, texts, size, current = [], [], 0, None
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        refs, texts, size, current = [], [], 0, None
         for batch in batches:
-            for anchor, digest, text in zip(*(column.to_pylist() for column in batch.columns)):
-                if size >= SHARD_BYTES and anchor != current:
-                    yield _shard_repeats(digests, texts, min_bytes)
-                    digests, texts, size = [], [], 0
-                digests.append(digest)
+            for shard, ref, text in zip(*(column.to_pylist() for column in batch.columns)):
+                if size >= SHARD_BYTES and shard != current:
+                    yield _shard_repeats(refs, texts, min_bytes)
+                    refs, texts, size = [], [], 0
+                refs.append(ref)
                 texts.append(text)
-                size, current = size + len(text), anchor
+                size, current = size + len(text), shard
         if texts:
-            yield _shard_repeats(digests, texts, min_bytes)
+            yield _shard_repeats(refs, texts, min_bytes)
 
-    dealt = segments.select("anchor", "digest", "text").repartition("anchor").sortWithinPartitions("anchor")
-    return map_partitions(dealt, shards, "digest binary, start int, end int")
+    dealt = stretches.repartition("shard").sortWithinPartitions("shard")
+    return map_partitions(dealt, search, f"ref {_ref_type(stretches)}, start int, end int")
 
 
-def _shard_repeats(digests: list[bytes], texts: list[bytes], min_bytes: int) -> Columns:
+def _shard_repeats(refs: list[dict], texts: list[bytes], min_bytes: int) -> Columns:
     offsets = offsets_of([len(text) + 1 for text in texts])
     symbols = np.frombuffer(b" ".join([*texts, b""]), np.uint8) + np.uint16(_SEPARATOR + 1)
     symbols[offsets[1:] - 1] = _SEPARATOR
@@ -200,4 +227,4 @@ def _shard_repeats(digests: list[bytes], texts: list[bytes], min_bytes: int) ->
 
     starts, stops = np.flatnonzero(np.diff(repeats, prepend=False)).reshape(-1, 2).T
     owners = np.searchsorted(offsets, starts, "right") - 1
-    return [digests[owner] for owner in owners], starts - offsets[owners], stops - 1 + min_bytes - offsets[owners]
+    return [refs[owner] for owner in owners], starts - offsets[owners], stops - 1 + min_bytes - offsets[owners]
