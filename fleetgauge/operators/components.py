@@ -5,6 +5,8 @@ with the logarithm of a component's size rather than with the length of its chai
 edges never grows. Neighbourhoods are reduced by aggregates and joins, never gathered into lists.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,14 +14,14 @@ from fleetgauge.operators.rows import join_skewed
 from fleetgauge.session import checkpointed
 
 
-def component_roots(edges: DataFrame) -> DataFrame:
+def component_roots(edges: DataFrame, save: Callable[[DataFrame], DataFrame] = checkpointed) -> DataFrame:
     """From ``(node, parent)`` edges with ``parent < node``, link each node to its component's least node.
 
-    The least nodes themselves have no row.
+    The least nodes themselves have no row. ``save`` keeps the edges of each pass.
     """
-    edges = checkpointed(edges.select("node", "parent").distinct())
+    edges = save(edges.select("node", "parent").distinct())
     while not _only_stars(edges):
-        edges = checkpointed(_small_star(_large_star(edges)))
+        edges = save(_small_star(_large_star(edges)))
     return edges
 
 

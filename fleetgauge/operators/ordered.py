@@ -117,17 +117,20 @@ def scan(rows: DataFrame, key: Sequence[str], order: Sequence[str], **columns: R
     return _scan_slices(sliced.unionByName(stand_ins, allowMissingColumns=True), key, order, columns)
 
 
-def scan_short_keys(rows: DataFrame, key: Sequence[str], order: Sequence[str], **columns: Running) -> DataFrame:
+def scan_short_keys(
+    rows: DataFrame, key: Sequence[str], order: Sequence[str], counts: DataFrame | None = None, **columns: Running
+) -> DataFrame:
     """``scan`` for any ascending ``order``, where nearly every key has only a few rows.
 
     Summaries of such keys would be as large as the rows. So only the keys that exceed a task's share
-    are sliced, and there are fewer of those than tasks. ``rows`` are read more than once.
+    are sliced, and there are fewer of those than tasks. ``rows`` are read once to find them, unless ``counts``
+    gives each repeated key with its ``count``, and once more if there are any.
     """
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    counts = rows.groupBy(*key).count() if counts is None else counts
     is_large = F.col("count") > SMALL_SLICE_ROWS
     # All small keys fall into one row without a digest, which counts towards the total.
-    sizes = rows.groupBy(F.xxhash64(*key).alias("digest")).count()
-    sizes = sizes.groupBy(F.when(is_large, F.col("digest")).alias("digest")).agg(F.sum("count").alias("size"))
+    sizes = counts.groupBy(F.when(is_large, F.xxhash64(*key)).alias("digest")).agg(F.sum("count").alias("size"))
     largest = sizes.orderBy(F.desc("size")).take(tasks)
     share = sum(size for _, size in largest) / tasks
     hot = [digest for digest, size in largest if digest is not None and size > share]
