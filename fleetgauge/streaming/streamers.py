@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fleetgauge.defaults import LIVE_PERIOD
-from fleetgauge.functions.times import MINUTE, floor_to, utc_day
+from fleetgauge.functions.times import MINUTE, floor_to
 from fleetgauge.operators.streamers import ERRORS, count_of
 from fleetgauge.session import cached
 from fleetgauge.storage.table import Batch, Table
@@ -29,7 +29,7 @@ def keep_rates(
     own stretch of that table only. The rates follow it, and what is new is added to the periods it touches.
     """
     rates = Table(events.sparkSession, location, partition_by="period")
-    log = Table(events.sparkSession, f"{location}/events", partition_by="day")
+    log = Table(events.sparkSession, f"{location}/events", partition_by="period")
 
     def summed(counts: DataFrame) -> DataFrame:
         totals = counts.groupBy("streamer_id", "minute").agg(*(F.sum(name).alias(name) for name in _COUNTED_KINDS))
@@ -52,4 +52,5 @@ def keep_rates(
         added = summed(counts)
         rates.merge(added, lambda stored: summed(added.unionByName(stored)), batch, base)
 
-    return batches.start(events.withColumn("day", utc_day("logged_at")), handle, progress, idle_wait)
+    filed = events.withColumn("period", batches.period_of("logged_at", period))
+    return batches.start(filed, handle, progress, idle_wait)
