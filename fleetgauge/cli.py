@@ -427,12 +427,12 @@ def _add_argument(parser: argparse.ArgumentParser, parameter: inspect.Parameter)
         parser.add_argument(option, default=parameter.default, help=hint, **details)
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """The parser for all commands."""
-    parser = argparse.ArgumentParser("fleetgauge", description="GPU fleet telemetry on Spark.")
+def build_parser(program: str, description: str, functions: Sequence[Callable[..., None]]) -> argparse.ArgumentParser:
+    """The parser for a program whose commands are these functions."""
+    parser = argparse.ArgumentParser(program, description=description)
     parser.add_argument("--master", help="Spark master URL, if not given to spark-submit")
     commands = parser.add_subparsers(required=True, metavar="command")
-    for function in COMMANDS:
+    for function in functions:
         name = function.__name__.replace("_", "-")
         subparser = commands.add_parser(name, help=function.__doc__, description=function.__doc__)
         subparser.set_defaults(function=function)
@@ -441,9 +441,10 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> int:
+def main(argv: Sequence[str] | None = None, parser: argparse.ArgumentParser | None = None) -> int:
     """Run one command. The exit status is 2 for refused arguments or input, and 3 for an unknown GPU."""
-    arguments = vars(build_parser().parse_args(argv))
+    parser = parser or build_parser("fleetgauge", "GPU fleet telemetry on Spark.", COMMANDS)
+    arguments = vars(parser.parse_args(argv))
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("fleetgauge").setLevel(logging.INFO)
     function, spark = arguments.pop("function"), build_session(arguments.pop("master"))
