@@ -50,9 +50,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's ``documents``. Each result is written to the shared folder and read back."""
-    work = Workspace(spark)
-    docs = read_table(spark, sf_dir, "documents")
+    """Apply the stages to the folder's ``documents``. Each result lies in the shared folder until the next does."""
+    docs, previous = read_table(spark, sf_dir, "documents"), None
     for _, stage in STAGES:
+        work = Workspace(spark)
         docs = work.save(stage(spark, docs, sf_dir))
+        if previous:
+            previous.discard()
+        previous = work
     return docs

@@ -36,19 +36,19 @@ def text_of(name: str = "text") -> Column:
     return F.coalesce(F.col(name).cast("string"), F.lit(""))
 
 
-def reference() -> Column:
+def _ref() -> Column:
     """``ref``: a document's id with a hash of its text. It is never null, and tells apart rows that share an id."""
     return F.struct(F.col("doc_id").cast("bigint").alias("doc_id"), F.xxhash64(text_of()).alias("digest")).alias("ref")
 
 
 def texts(docs: DataFrame) -> DataFrame:
     """``ref`` and ``text``, the latter as UTF-8 bytes."""
-    return docs.select(reference(), text_of().cast("binary").alias("text"))
+    return docs.select(_ref(), text_of().cast("binary").alias("text"))
 
 
 def packed(docs: DataFrame) -> DataFrame:
     """``ref`` and the struct ``row`` of all columns, whose names then cannot clash with an operator's own."""
-    return docs.select(reference(), F.struct("*").alias("row"))
+    return docs.select(_ref(), F.struct("*").alias("row"))
 
 
 def sieve(rows: DataFrame, key: str, wanted: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -69,6 +69,12 @@ def sieve(rows: DataFrame, key: str, wanted: DataFrame) -> tuple[DataFrame, Data
     return rows.join(F.broadcast(bitmap), is_set, "left_semi"), rows.join(F.broadcast(bitmap), is_set, "left_anti")
 
 
+def with_text(rows: DataFrame, all_texts: DataFrame) -> DataFrame:
+    """Add ``text`` to rows with distinct values of ``ref``. A text travels once, and only if it may be wanted."""
+    wanted, _ = sieve(all_texts.select("ref", "text"), "ref", rows.select("ref"))
+    return keep_first(wanted, ["ref"], [F.lit(0)]).join(rows, "ref")
+
+
 def without(docs: DataFrame, refs: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose ``ref`` is not in ``refs``."""
     concerned, others = sieve(packed(docs), "ref.doc_id", refs.select("ref.doc_id"))

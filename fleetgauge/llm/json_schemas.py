@@ -38,7 +38,10 @@ def parse_strictly(text: Column) -> Column:
 
 
 def canonical(value: Column) -> Column:
-    """JSON without white space, with the keys of variants sorted and their escapes and decimals in one form."""
+    """JSON without white space, with the keys of variants sorted and their escapes and decimals in one form.
+
+    A number that was written with an exponent keeps one if it is below 0.001 or at least ten million.
+    """
     return F.to_json(value, {"ignoreNullFields": "true"})
 
 

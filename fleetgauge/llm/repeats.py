@@ -29,7 +29,7 @@ from fleetgauge.llm import corpus, spans
 from fleetgauge.llm.batches import Columns, eight_bytes_from_each, map_partitions, map_texts, offsets_of
 from fleetgauge.llm.suffix_arrays import permuted_prefixes, suffix_array
 from fleetgauge.llm.words import GOLDEN_GAMMA, scrambled
-from fleetgauge.operators.rows import join_skewed, keep_first
+from fleetgauge.operators.rows import join_skewed
 
 MIN_BYTES = 400
 # An anchor with more segments than this is split up.
@@ -170,10 +170,7 @@ def _doubling_shifts(covered: int, wanted: int) -> Iterator[int]:
 
 
 def _fetch(texts: DataFrame, orders: DataFrame) -> DataFrame:
-    """``shard`` and ``text`` of each stretch, with a ``ref`` made of its text's and its ``offset`` there.
-
-    A text travels once, and only if it may hold a stretch.
-    """
+    """``shard`` and ``text`` of each stretch, with a ``ref`` made of its text's and its ``offset`` there."""
 
     def cut(batch: pa.RecordBatch) -> Columns:
         shards, starts, ends = batch["stretches"].flatten().flatten()
@@ -183,8 +180,7 @@ def _fetch(texts: DataFrame, orders: DataFrame) -> DataFrame:
         refs = pa.StructArray.from_arrays([batch["ref"].take(owners), starts], ["ref", "offset"])
         return shards, refs, [whole[owner][start:end] for owner, start, end in bounds]
 
-    holders, _ = corpus.sieve(texts, "ref", orders.select("ref"))
-    held = keep_first(holders, ["ref"], [F.lit(0)]).join(orders, "ref")
+    held = corpus.with_text(orders, texts)
     return map_texts(held, cut, f"shard bigint, ref struct<ref: {_ref_type(texts)}, offset: int>, text binary")
 
 
