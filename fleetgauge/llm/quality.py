@@ -13,7 +13,9 @@ import math
 import re
 from dataclasses import dataclass
 
-from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
+import numpy as np
+import pandas as pd
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -52,6 +54,7 @@ class Training:
     trees: int = 24
     depth: int = 4
     penalty: float = 0.002
+    steps: int = 1000
     seed: int = 1
 
 
@@ -70,18 +73,12 @@ class RuleEnsemble:
         """
         with Workspace(docs.sparkSession) as work:
             examples = work.save(_examples(docs, labels, training.max_examples))
-            total, good = examples.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
-            if good in (total, 0):
-                return cls(math.inf if good == total else -math.inf, {})
-            # One sorted partition makes the forest the same however the input is split. Its size is bounded.
-            examples = examples.coalesce(1).sortWithinPartitions(*examples.columns)
+            sample = examples.toArrow().sort_by([(name, "ascending") for name in examples.columns]).to_pandas()
+            if sample.label.nunique() < 2:
+                return cls(math.inf if sample.label.all() else -math.inf, {})
             rules = _candidate_rules(examples, training)
-            if not rules:
-                return cls(math.log(good / (total - good)), {})
-            lasso = LogisticRegression(regParam=training.penalty, elasticNetParam=1.0, maxIter=60, tol=1e-5)
-            model = lasso.fit(_as_vectors(examples, [f"double({_sql(rule)})" for rule in rules]))
-        weights = zip(rules, model.coefficients.toArray().tolist())
-        return cls(model.intercept, {rule: weight for rule, weight in weights if weight})
+        intercept, *weights = _lasso(_indicators(sample, rules), sample.label.to_numpy(bool), training).tolist()
+        return cls(intercept, {rule: weight for rule, weight in zip(rules, weights) if weight})
 
     def column(self) -> Column:
         """The probability that a text is good, from the columns that ``with_statistics`` adds."""
@@ -154,14 +151,44 @@ def _examples(docs: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
     return measured.orderBy(*by_hash, *STATISTICS).limit(limit).drop("doc_id")
 
 
-def _as_vectors(examples: DataFrame, expressions: list[str]) -> DataFrame:
-    return examples.select("label", array_to_vector(F.expr(f"array({', '.join(expressions)})")).alias("features"))
-
-
 def _candidate_rules(examples: DataFrame, training: Training) -> list[Rule]:
     """The distinct paths of a random forest."""
+    # One sorted partition makes the forest the same however the input is split. Its size is bounded.
+    in_order = examples.coalesce(1).sortWithinPartitions(*examples.columns)
+    vectors = in_order.select("label", array_to_vector(F.array(*STATISTICS)).alias("features"))
     forest = RandomForestClassifier(numTrees=training.trees, maxDepth=training.depth, maxBins=128, seed=training.seed)
-    return tree_paths(forest.fit(_as_vectors(examples, list(STATISTICS))).toDebugString)
+    return tree_paths(forest.fit(vectors).toDebugString)
+
+
+def _indicators(sample: pd.DataFrame, rules: list[Rule]) -> np.ndarray:
+    """Whether each rule holds for each example."""
+    holds = np.ones((len(sample), len(rules)), bool)
+    for column, rule in enumerate(rules):
+        for name, low, high in rule:
+            holds[:, column] &= sample[name].between(low, high, inclusive="right")
+    return holds
+
+
+def _lasso(holds: np.ndarray, is_good: np.ndarray, training: Training) -> np.ndarray:
+    """The intercept and the weights of a lasso logistic regression, by accelerated proximal gradient steps.
+
+    Examples that look alike to all rules are one weighted row, so the matrix is small. Rules are standardised.
+    """
+    packed, counts = np.unique(np.packbits(np.column_stack([is_good, holds]), axis=1), axis=0, return_counts=True)
+    patterns, shares = np.unpackbits(packed, axis=1, count=holds.shape[1] + 1), counts / len(holds)
+    means = holds.mean(axis=0)
+    scales = np.sqrt(np.maximum(means * (1 - means), 1 / len(holds)))
+    design = np.column_stack([np.ones(len(patterns)), (patterns[:, 1:] - means) / scales])
+
+    step = 4 / np.linalg.eigvalsh(design.T * shares @ design)[-1]
+    shrinkage = step * training.penalty * (np.arange(design.shape[1]) > 0)
+    weights = ahead = np.zeros(design.shape[1])
+    for number in range(training.steps):
+        chances = (1 + np.tanh(design @ ahead / 2)) / 2
+        moved = ahead - step * (shares * (chances - patterns[:, 0])) @ design
+        weights, previous = moved - np.clip(moved, -shrinkage, shrinkage), weights
+        ahead = weights + number / (number + 3) * (weights - previous)
+    return np.append(weights[0] - weights[1:] @ (means / scales), weights[1:] / scales)
 
 
 def tree_paths(description: str) -> list[Rule]:

@@ -49,6 +49,18 @@ def test_every_path_of_a_tree_becomes_a_rule_with_its_bounds_merged():
     }
 
 
+def test_the_lasso_meets_the_conditions_of_an_optimum():
+    draw = np.random.default_rng(1)
+    holds = draw.random((3000, 12)) < np.linspace(0.1, 0.6, 12)
+    is_good = draw.random(3000) < 1 / (1 + np.exp(3 * holds[:, 0] - 2 * holds[:, 5]))
+    intercept, *weights = quality._lasso(holds, is_good, Training(penalty=0.03))
+    errors = 1 / (1 + np.exp(-intercept - holds @ weights)) - is_good
+    slopes = errors @ holds / len(holds) / holds.std(axis=0)
+    assert np.flatnonzero(weights).tolist() == [0, 5]
+    assert (errors.mean(), slopes[0], slopes[5]) == pytest.approx((0, 0.03, -0.03), abs=1e-6)
+    assert np.abs(slopes).max() < 0.03 + 1e-6
+
+
 def test_compiled_rules_score_odd_rows_as_the_rules_say(spark):
     docs = documents(spark, ODD + SHOUTED + STUCK + GOOD, clashing=True)
     model = RuleEnsemble.fit(docs, labels(spark, [*LABELS, *LABELS[:9], (None, 0), (4, None), (5, 7), (999, 0)]), SMALL)
