@@ -52,6 +52,8 @@ def map_partitions(
         for columns in function(batches):
             typed = [pa.array(column, field.type) for column, field in zip(columns, arrow_schema, strict=True)]
             yield pa.record_batch(typed, schema=arrow_schema)
+        # The worker lives on while later stages need the memory.
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(run, spark_schema)
 

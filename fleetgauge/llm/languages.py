@@ -136,7 +136,7 @@ class LanguageModel:
     def text_likelihoods(self, texts: pa.Array) -> np.ndarray:
         """The log probability of each text in each language."""
         words = Words.split(texts, NOT_ALPHABETIC)
-        values, places = self._memo.look_up(words.strings())
+        values, places = self._memo.look_up(words.strings(), self._word_likelihoods)
         owners = np.repeat(np.arange(len(texts)), np.diff(words.firsts))
         columns = values.flatten().to_numpy().reshape(-1, len(self.languages)).T
         return np.column_stack([np.bincount(owners, column[places], len(texts)) for column in columns])
@@ -162,6 +162,12 @@ class LanguageModel:
         """Work arrays have a column per language, so with many languages fewer bytes are taken at a time."""
         return for_few_languages // max(len(self.languages) // 16, 1)
 
+    def _word_likelihoods(self, words: pa.Array) -> pa.Array:
+        parts = chunks(byte_lengths(words), self._chunk_bytes(2**16))
+        scores = [Lattice(words[part], *self._matcher).word_likelihoods(self.log_probabilities) for part in parts]
+        flat = np.concatenate(scores, axis=None, dtype=np.float32)
+        return pa.FixedSizeListArray.from_arrays(flat, len(self.languages))
+
     def _expected_counts(self, word_counts: DataFrame) -> np.ndarray:
         """How often each language is expected to use each piece, over all segmentations of its words."""
         shared = word_counts.sparkSession.sparkContext.broadcast(self)
@@ -193,13 +199,7 @@ class LanguageModel:
 
     @cached_property
     def _memo(self) -> WordMemo:
-        def likelihoods(words: pa.Array) -> pa.Array:
-            parts = chunks(byte_lengths(words), self._chunk_bytes(2**16))
-            scores = [Lattice(words[part], *self._matcher).word_likelihoods(self.log_probabilities) for part in parts]
-            flat = np.concatenate([np.zeros(0), *scores], axis=None, dtype=np.float32)
-            return pa.FixedSizeListArray.from_arrays(flat, len(self.languages))
-
-        return WordMemo(likelihoods)
+        return WordMemo(pa.list_(pa.float32(), len(self.languages)))
 
 
 def _vocabulary(path: str) -> list[bytes]:

@@ -12,7 +12,7 @@ the decoding. No begin or end id is added. Null and empty texts have no ids. Not
 
 import math
 from collections.abc import Callable
-from functools import cache, cached_property, lru_cache
+from functools import cache, cached_property, lru_cache, partial
 from itertools import pairwise
 from pathlib import Path
 
@@ -30,6 +30,9 @@ from fleetgauge.llm.words import WordMemo
 
 _NO_MERGE = -math.inf
 
+# For each state that merging a piece's text goes through: the next merge's score, and the first and last symbol.
+History = list[tuple[float, str, str]]
+
 
 class PieceCodec:
     """Encodes and decodes with one BPE model."""
@@ -40,8 +43,9 @@ class PieceCodec:
         self._ids = text_pieces(self._processor)
         self._scores = {piece: self._processor.get_score(id_) for piece, id_ in self._ids.items()}
         self._byte_ids = [self._processor.piece_to_id(f"<0x{byte:02X}>") for byte in range(256)]
-        self._history = cache(self._merge_history)
-        self._compatible = lru_cache(2**18)(self._stay_apart)
+        history_of = cache(partial(_merge_history, self._scores))
+        self._compatible = lru_cache(2**18)(partial(_stay_apart, self._scores, history_of))
+        self._memo = WordMemo(IDS_TYPE)
 
     def __reduce__(self) -> tuple[type, tuple[bytes]]:
         return PieceCodec, (self._model,)
@@ -68,7 +72,7 @@ class PieceCodec:
         is_cut = np.zeros(len(data) + 1, bool)
         is_cut[marks[np.diff(marks, prepend=-4) > 3]] = is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
-        return self._memo.joined(binary_array(data, cuts), np.searchsorted(cuts, offsets))
+        return self._memo.joined(binary_array(data, cuts), np.searchsorted(cuts, offsets), self._encode_words)
 
     def decode(self, ids: pa.ListArray) -> list[str]:
         """The text of each list of ids. A null list is an empty one."""
@@ -96,49 +100,46 @@ class PieceCodec:
                 backwards.extend(self._byte_ids[byte] for byte in reversed(word[end].encode()))
         return backwards[::-1]
 
-    def _merge_history(self, piece: str) -> list[tuple[float, str, str]]:
-        """For each state that merging a piece's text goes through: the next merge's score, and the outer symbols."""
-        symbols, history = list(piece), []
-        while True:
-            scores = [self._scores.get(left + right, _NO_MERGE) for left, right in pairwise(symbols)]
-            best = max(scores, default=_NO_MERGE)
-            history.append((best, symbols[0], symbols[-1]))
-            if best == _NO_MERGE:
-                return history
-            place = scores.index(best)
-            symbols[place : place + 2] = [symbols[place] + symbols[place + 1]]
-
-    def _stay_apart(self, left: str, right: str) -> bool:
-        """Replay the merges of two neighbours, and tell whether none ever crosses the border. Ties go to the left."""
-        lefts, rights = iter(self._history(left)), iter(self._history(right))
-        (left_score, _, before), (right_score, after, _) = next(lefts), next(rights)
-        while True:
-            crossing = self._scores.get(before + after, _NO_MERGE)
-            if left_score < crossing >= right_score:
-                return False
-            if left_score == right_score == _NO_MERGE:
-                return True
-            if left_score >= right_score:
-                left_score, _, before = next(lefts)
-            else:
-                right_score, after, _ = next(rights)
+    def _encode_words(self, words: pa.Array) -> pa.ListArray:
+        return pa.array([self._encode_word(word.decode()) for word in words.to_pylist()], IDS_TYPE)
 
     @cached_property
     def _automaton(self) -> ahocorasick.Automaton:
         automaton = ahocorasick.Automaton()
         for piece in self._ids:
             # A piece that its own text does not merge into is never a token.
-            if self._merge_history(piece)[-1][1] == piece:
+            if _merge_history(self._scores, piece)[-1][1] == piece:
                 automaton.add_word(piece, piece)
         automaton.make_automaton()
         return automaton
 
-    @cached_property
-    def _memo(self) -> WordMemo:
-        def encode_words(words: pa.Array) -> pa.ListArray:
-            return pa.array([self._encode_word(word.decode()) for word in words.to_pylist()], IDS_TYPE)
 
-        return WordMemo(encode_words)
+def _merge_history(scores: dict[str, float], piece: str) -> History:
+    symbols, history = list(piece), []
+    while True:
+        merges = [scores.get(left + right, _NO_MERGE) for left, right in pairwise(symbols)]
+        best = max(merges, default=_NO_MERGE)
+        history.append((best, symbols[0], symbols[-1]))
+        if best == _NO_MERGE:
+            return history
+        place = merges.index(best)
+        symbols[place : place + 2] = [symbols[place] + symbols[place + 1]]
+
+
+def _stay_apart(scores: dict[str, float], history_of: Callable[[str], History], left: str, right: str) -> bool:
+    """Replay the merges of two neighbours, and tell whether none ever crosses the border. Ties go to the left."""
+    lefts, rights = iter(history_of(left)), iter(history_of(right))
+    (left_score, _, before), (right_score, after, _) = next(lefts), next(rights)
+    while True:
+        crossing = scores.get(before + after, _NO_MERGE)
+        if left_score < crossing >= right_score:
+            return False
+        if left_score == right_score == _NO_MERGE:
+            return True
+        if left_score >= right_score:
+            left_score, _, before = next(lefts)
+        else:
+            right_score, after, _ = next(rights)
 
 
 def encode(docs: DataFrame, model_path: str, with_decoded: bool = False) -> DataFrame:

@@ -50,6 +50,7 @@ class JsonTokenizer:
 
     def __init__(self, path: str) -> None:
         self._definition = Path(path).read_text(encoding="utf-8")
+        self._memo = WordMemo(IDS_TYPE)
         settings = json.loads(self._definition)
         normalisers, added = settings["normalizer"] or {}, settings["added_tokens"]
         splitters = (settings["pre_tokenizer"] or {}).get("pretokenizers", [])
@@ -69,7 +70,7 @@ class JsonTokenizer:
         if not self._by_word:
             return self._encode_whole(texts)
         words = Words.split(texts, WHITE_SPACE, lower=False)
-        return self._memo.joined(words.strings(), words.firsts)
+        return self._memo.joined(words.strings(), words.firsts, self._encode_words)
 
     def _encode_whole(self, texts: pa.Array) -> pa.ListArray:
         strings = [text.decode(errors="replace") for text in texts.to_pylist()]
@@ -99,7 +100,3 @@ class JsonTokenizer:
         tokenizer.no_padding()
         tokenizer.no_truncation()
         return tokenizer
-
-    @cached_property
-    def _memo(self) -> WordMemo:
-        return WordMemo(self._encode_words)

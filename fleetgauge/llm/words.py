@@ -96,19 +96,17 @@ class Words:
 
 
 class WordMemo:
-    """Remembers what a function gave for each word, in Arrow arrays of a bounded size.
+    """Remembers what one function gave for each word, in Arrow arrays of a bounded size.
 
-    A memo that travels in a broadcast lives as long as the Python worker, and so serves many tasks.
-    When it is full, it keeps only the words of the current batch.
+    A memo that travels in a broadcast serves all tasks of a Python worker. It does not hold the function, so
+    its owner is in no cycle and is freed with the broadcast. When it is full, it keeps only the current words.
     """
 
-    def __init__(self, compute: Callable[[pa.Array], pa.Array], max_bytes: int = 32 * 2**20) -> None:
-        self._compute = compute
+    def __init__(self, value_type: pa.DataType, max_bytes: int = 32 * 2**20) -> None:
         self._max_bytes = max_bytes
-        self._words = pa.array([], pa.large_binary())
-        self._values = compute(self._words)
+        self._words, self._values = pa.array([], pa.large_binary()), pa.array([], value_type)
 
-    def look_up(self, words: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    def look_up(self, words: pa.Array, compute: Callable[[pa.Array], pa.Array]) -> tuple[pa.Array, np.ndarray]:
         """The values of the distinct words, and for each word the place of its value among them."""
         encoded = words.dictionary_encode()
         distinct = encoded.dictionary
@@ -118,17 +116,19 @@ class WordMemo:
 
         new = distinct.filter(places < 0)
         places[places < 0] = len(self._words) + np.arange(len(new))
-        computed = (self._compute(new[part]) for part in chunks(byte_lengths(new), 2**16))
+        computed = (compute(new[part]) for part in chunks(byte_lengths(new), 2**16))
         self._values = pa.concat_arrays([self._values, *computed])
         self._words = pa.concat_arrays([self._words, new])
 
         values = self._values.take(places)
         if self._words.nbytes + self._values.nbytes > self._max_bytes:
             self._words, self._values = distinct, values
+        # The arrays have outgrown their old buffers, which Arrow would keep.
+        pa.default_memory_pool().release_unused()
         return values, encoded.indices.to_numpy()
 
-    def joined(self, words: pa.Array, firsts: np.ndarray) -> pa.ListArray:
+    def joined(self, words: pa.Array, firsts: np.ndarray, compute: Callable[[pa.Array], pa.Array]) -> pa.ListArray:
         """For values that are lists: those of each text's words, end to end."""
-        values, places = self.look_up(words)
+        values, places = self.look_up(words, compute)
         lists = values.take(places)
         return pa.ListArray.from_arrays(lists.offsets.take(firsts), lists.values)

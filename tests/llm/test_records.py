@@ -6,6 +6,7 @@ from collections import Counter
 from itertools import accumulate
 
 import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -72,10 +73,10 @@ def test_encoding_word_by_word_equals_encoding_whole_texts(texts):
 
 
 def test_a_full_memo_forgets_words_but_stays_right():
-    memo = WordMemo(lambda words: pa.array([len(word) for word in words.to_pylist()], pa.int32()), max_bytes=300)
+    memo = WordMemo(pa.int64(), max_bytes=300)
     for seed in (1, 2, 1, 3, 3, 2):
         words = prose(seed, 12).encode().split() * 2
-        values, places = memo.look_up(pa.array(words, pa.large_binary()))
+        values, places = memo.look_up(pa.array(words, pa.large_binary()), pc.binary_length)
         assert values.take(places).to_pylist() == [len(word) for word in words]
 
 
