@@ -17,6 +17,9 @@ REF_TYPE = "struct<doc_id: bigint, digest: bigint>"
 # A sieve has one bit for each of this many slots, 64 to a row, so it never exceeds about a million rows.
 SIEVE_SLOTS = 2**26
 
+# A step gets a file for this much input, if that gives fewer than one for this many shuffle partitions.
+_BYTES_PER_FILE, _PARTITIONS_PER_FILE = 8 * 2**20, 8
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The table ``<name>.parquet`` of a corpus folder."""
@@ -24,13 +27,25 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 class Workspace(Scratch):
-    """A scratch folder whose steps give their shuffle files back as soon as their table is written."""
+    """A scratch folder whose steps give their shuffle files back as soon as their table is written.
+
+    The number of shuffle partitions suits the corpus, while many steps read only a little. Those run as usual,
+    but their result is gathered into a few files rather than a tiny one per partition.
+    """
 
     def save(self, rows: DataFrame) -> DataFrame:
+        files = _input_bytes(rows) // _BYTES_PER_FILE + 1
+        if files * _PARTITIONS_PER_FILE < int(self.spark.conf.get("spark.sql.shuffle.partitions")):
+            rows = rows.repartition(files)
         with overridden(prepare(self.spark), {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
             return super().save(rows)
 
 
+def _input_bytes(rows: DataFrame) -> int:
+    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(sources.apply(number).stats().sizeInBytes()) for number in range(sources.size()))
+
+
 def text_of(name: str = "text") -> Column:
     """A text column with null as the empty text."""
     return F.coalesce(F.col(name).cast("string"), F.lit(""))

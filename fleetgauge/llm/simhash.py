@@ -110,8 +110,8 @@ def _members(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFram
     """``ref``, ``fingerprint`` and ``group``: the least fingerprint of the component."""
     with corpus.Workspace(docs.sparkSession) as work:
         prints = work.save(fingerprints(docs, shingle_words))
-        edges = work.save(links(prints.select("fingerprint").distinct(), max_distance))
-        roots = component_roots(edges).withColumnRenamed("node", "fingerprint")
+        edges = links(prints.select("fingerprint").distinct(), max_distance)
+        roots = component_roots(edges, work.save).withColumnRenamed("node", "fingerprint")
         members = prints.join(roots, "fingerprint", "left")
         group = F.coalesce("parent", "fingerprint").alias("group")
         return corpus.Workspace(docs.sparkSession).save(members.select("ref", "fingerprint", group))
