@@ -1,70 +1,33 @@
 """Removing passages that nearly repeat a passage of an earlier document, found through compact windows.
 
 A *passage* is ``min_words`` consecutive words, and a longer repeat is a run of passages. Words lie between
-ASCII white space and have A to Z lowered. Two passages are near duplicates if the sets of their word
-shingles have a Jaccard similarity of at least ``similarity``.
+ASCII white space and have A to Z lowered. A passage is a copy if an earlier document has its first and last
+word shingle, and a passage whose set of shingles has a Jaccard similarity of at least ``similarity`` to its own.
 
-1. For each of several hash functions, the Cartesian tree of a text's shingle hashes groups all its
-   subsequences by their min-hash. Each node that is wide enough for a passage is a *compact window*: one
-   row for all the passages that have this min-hash. There are about two per passage length.
-2. Windows with the same min-hash are put in document order. Each is linked to the first and to the one
-   before it, so a passage in a million documents gives two million links, not all pairs.
-3. For each linked pair of documents, an interval join over the hash functions leaves the passages on
-   which enough min-hashes agree.
-4. Only those stretches of text are fetched, and their similarity is computed from the shingles.
+1. For each of several hash functions, ``compact_windows`` groups each text's passages by their min-hash.
+2. Windows meet by min-hash, and each is linked to the first, so that a passage in a million documents gives
+   a million links and not all pairs.
+3. For each linked pair of documents, an interval join over the hash functions leaves the passages on which
+   enough min-hashes agree. ``passage_checks`` fetches those and computes their similarity from the shingles.
+4. A passage that shares enough min-hashes with earlier documents, but is no copy of the first of them, is
+   handed to ``passage_probes``, which finds its source among all the others.
 
-See Peng, Wang and Deng, "Near-Duplicate Sequence Search at Scale for Large Language Model Memorization
-Evaluation" (2023). Nothing is removed without step 4. As with all min-hashing a pair can be missed: with
-the defaults, about one in sixty of the shortest passages at the least similarity.
+Nothing is removed unchecked. As with all min-hashing, a pair can be missed because too few hashes agree: with
+the defaults, about one in sixty of the shortest passages at the least similarity, and no exact repeat.
 
 The document with the least ``doc_id`` keeps the passage, and null sorts first. Null and short texts lose
-nothing. Repeated rows are one document, and all get its result.
+nothing. Repeated rows are one document, and all get its result. ``source_ids`` name at least one source of each
+passage that is removed; the search for more ends there.
 """
 
-from collections.abc import Iterator
-from dataclasses import dataclass
-
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetgauge.llm import corpus, spans
-from fleetgauge.llm.batches import CHUNK_BYTES, Columns, chunks, map_partitions, map_texts, offsets_of, ranges
-from fleetgauge.llm.words import WHITE_SPACE, Words, run_hashes, scrambled
-from fleetgauge.operators import ordered
-from fleetgauge.operators.rows import join_skewed, keep_first
-
-# Stands for words that run past the end of their stretch.
-_NO_SHINGLE = 0
-_LOW_HALF = np.uint64(2**32 - 1)
-# The golden ratio in 32 bits, whose multiples are evenly spread, and its inverse.
-_SHUFFLE = np.uint64(0x9E3779B9)
-_UNSHUFFLE = np.uint64(pow(int(_SHUFFLE), -1, 2**32))
-
-
-@dataclass(frozen=True)
-class PassageRules:
-    """What counts as a near-duplicate passage, and on how many of the min-hashes a candidate must agree."""
-
-    min_words: int = 50
-    shingle_words: int = 5
-    similarity: float = 0.8
-    hashes: int = 6
-    min_agreeing: int = 3
-
-    def __post_init__(self) -> None:
-        if not (0 < self.shingle_words <= self.min_words and 0 < self.min_agreeing <= self.hashes):
-            raise ValueError("a shingle must fit in a passage, and min_agreeing must be from 1 to hashes")
-        if not 0 < self.similarity <= 1:
-            raise ValueError("similarity must be above 0 and at most 1")
-
-    @property
-    def shingles(self) -> int:
-        """The number of shingles in a passage."""
-        return self.min_words - self.shingle_words + 1
+from fleetgauge.llm.compact_windows import compact_windows, overlaps
+from fleetgauge.llm.passage_checks import PassageRules, verified
+from fleetgauge.llm.passage_probes import further_copies
+from fleetgauge.operators.rows import join_skewed, keep_first, with_computed
 
 
 def passage_report(docs: DataFrame, rules: PassageRules = PassageRules()) -> DataFrame:
@@ -83,197 +46,47 @@ def copied_spans(docs: DataFrame, rules: PassageRules = PassageRules()) -> DataF
     texts = corpus.texts(docs)
     with corpus.Workspace(docs.sparkSession) as work:
         with corpus.Workspace(docs.sparkSession) as index:
-            windows = index.save(compact_windows(texts, rules))
-            repeated = index.save(windows.groupBy("min_hash").count().where(F.col("count") > 1).select("min_hash"))
-            shared = work.save(corpus.sieve(windows, "min_hash", repeated)[0])
-        candidates = work.save(_candidates(_links(shared), rules))
-        copies = _verified(_with_texts(work, candidates, texts), rules)
-        gathered = copies.groupBy("ref").agg(
-            F.collect_list(spans.span("start", "end")).alias("spans"),
+            links = _links(index, texts, rules)
+            candidates = work.save(_candidates(links, rules))
+            contested = work.save(_contested(index, links, texts, rules))
+        copies = work.save(verified(candidates, contested.select("ref", "text"), rules))
+        gathered = further_copies(work, contested, copies, rules).groupBy("ref").agg(
+            spans.merged(F.collect_set(spans.span("start", "end"))).alias("spans"),
             F.sort_array(F.collect_set("source.doc_id")).alias("source_ids"),
         )
-        return corpus.Workspace(docs.sparkSession).save(gathered.withColumn("spans", spans.merged(F.col("spans"))))
-
-
-def compact_windows(texts: DataFrame, rules: PassageRules = PassageRules()) -> DataFrame:
-    """``min_hash`` and ``ref`` of each window, whose passages start at bytes ``first`` to ``last`` and reach ``end``.
-
-    Each hash function has values of its own, so ``min_hash`` also tells the function.
-    """
-
-    def index(batch: pa.RecordBatch) -> Columns:
-        words = Words.split(batch["text"], WHITE_SPACE)
-        shingles = run_hashes(words.hashes(), rules.shingle_words)
-        parts = []
-        for seed in scrambled(np.arange(1, rules.hashes + 1, dtype=np.uint64)):
-            hashes = scrambled(shingles ^ seed)
-            lefts, roots, rights = _wide_nodes(hashes, words.firsts, rules)
-            firsts, lasts = np.maximum(lefts, roots - rules.shingles + 1), np.minimum(roots, rights - rules.shingles)
-            parts.append(np.stack([hashes[roots].view(np.int64), firsts, lasts]))
-        nodes = np.concatenate(parts, axis=1)
-        min_hashes, firsts, lasts = nodes[:, np.argsort(nodes[1])]
-        owners = words.text_numbers(firsts)
-        bounds = np.stack([words.starts[firsts], words.starts[lasts], words.ends[lasts + rules.min_words - 1]])
-        return min_hashes, batch["ref"].take(owners), *(bounds - words.text_offsets[owners])
-
-    return map_texts(texts, index, f"min_hash bigint, ref {corpus.REF_TYPE}, first int, last int, end int", 2**19)
+        return corpus.Workspace(docs.sparkSession).save(gathered)
 
 
-def _wide_nodes(hashes: np.ndarray, firsts: np.ndarray, rules: PassageRules) -> np.ndarray:
-    """Left bound, root and right bound of the Cartesian trees' nodes that can hold a passage.
-
-    The trees of all texts are split from the top, a level at a time. The low half of each value is its
-    shuffled position. That finds the root from the minimum, and keeps the tree of a periodic text shallow.
-    """
-    positions = ranges(0, np.diff(firsts))[: len(hashes)].astype(np.uint64)
-    values = np.append(hashes & ~_LOW_HALF | positions * _SHUFFLE & _LOW_HALF, np.uint64(0))
-    origins, bounds = firsts[:-1], np.column_stack([firsts[:-1], firsts[1:] - rules.shingle_words + 1])
-    levels = [np.zeros((3, 0), np.int64)]
-    while (is_wide := bounds[:, 1] - bounds[:, 0] >= rules.shingles).any():
-        origins, bounds = origins[is_wide], bounds[is_wide]
-        least = np.minimum.reduceat(values[: bounds[-1, 1] + 1], bounds.ravel())[::2]
-        roots = origins + (least * _UNSHUFFLE & _LOW_HALF).astype(np.int64)
-        lefts, rights = bounds.T
-        levels.append(np.stack([lefts, roots, rights]))
-        origins, bounds = origins.repeat(2), np.column_stack([lefts, roots, roots + 1, rights]).reshape(-1, 2)
-    return np.concatenate(levels, axis=1)
-
-
-def _links(windows: DataFrame) -> DataFrame:
-    """``own`` and ``other``: a window, and the first or the previous one with its min-hash in an earlier document."""
-    own = F.struct("ref", "first", "last", "end")
-    chained = ordered.scan_short_keys(
-        windows, ["min_hash"], ["ref", "first"], earliest=ordered.min_before(own), previous=ordered.previous(own)
-    )
-    others = F.array(F.col("earliest"), F.nullif("previous", "earliest"))
-    links = chained.select("min_hash", own.alias("own"), F.explode(others).alias("other"))
-    return links.where(F.col("other.ref") != F.col("own.ref"))
+def _links(work: corpus.Workspace, texts: DataFrame, rules: PassageRules) -> DataFrame:
+    """Each window (``ref``, ``own``) whose min-hash repeats, beside the first with it (``source``, ``other``)."""
+    with corpus.Workspace(texts.sparkSession) as index:
+        windows = index.save(compact_windows(texts, rules))
+        repeated = index.save(windows.groupBy("min_hash").count().where(F.col("count") > 1).select("min_hash"))
+        shared = corpus.sieve(windows, "min_hash", repeated)[0]
+        shared = shared.select("min_hash", "ref", F.struct("first", "last", "end").alias("own"))
+        firsts = keep_first(shared, ["min_hash"], ["ref", "own"]).toDF("min_hash", "source", "other")
+        return work.save(join_skewed(shared, firsts.join(repeated, "min_hash", "left_semi"), ["min_hash"]))
 
 
 def _candidates(links: DataFrame, rules: PassageRules) -> DataFrame:
     """``ref`` and ``source``, with the ``own`` and the ``other`` spans that hold passages with enough agreement."""
-
-    def gathered(side: str) -> Column:
-        return F.collect_set(F.struct("min_hash", f"{side}.first", f"{side}.last", f"{side}.end")).alias(side)
-
-    pairs = links.withColumns({"ref": F.col("own.ref"), "source": F.col("other.ref")}).groupBy("ref", "source")
-    agreed = pairs.agg(gathered("own"), gathered("other")).where(F.size("own") >= rules.min_agreeing)
-    agreed = agreed.withColumns({side: _overlaps(F.col(side), rules.min_agreeing) for side in ("own", "other")})
-    return agreed.where((F.size("own") > 0) & (F.size("other") > 0))
-
-
-def _overlaps(windows: Column, depth: int) -> Column:
-    """The spans of the passages that are in at least ``depth`` of the windows.
-
-    The windows of one hash function share no passage, so that many functions agree. With the bounds sorted
-    apart, ``depth`` intervals overlap from each first to the last that is ``depth - 1`` places before it.
-    """
-    firsts, lasts, ends = (F.sort_array(windows[name]) for name in ("first", "last", "end"))
-    lined_up = F.arrays_zip(
-        F.slice(firsts, depth, F.size(windows)).alias("start"), lasts.alias("last"), ends.alias("end")
+    pairs = (
+        links.where(F.col("source") != F.col("ref"))
+        .groupBy("ref", "source")
+        .agg(F.collect_set(F.struct("min_hash", "own", "other")).alias("links"))
+        .where(F.size("links") >= rules.min_agreeing)
     )
-    return spans.merged(F.filter(lined_up, lambda bounds: bounds["start"] <= bounds["last"]))
-
-
-def _with_texts(work: corpus.Workspace, candidates: DataFrame, texts: DataFrame) -> DataFrame:
-    """Add ``own_texts`` and ``other_texts``: what the spans hold. Spark splits the join of a much-copied source."""
-    involved = candidates.select(F.explode(F.array("ref.doc_id", "source.doc_id")))
-    held = work.save(keep_first(corpus.sieve(texts, "ref.doc_id", involved)[0], ["ref"], [F.lit(0)]))
-    for key, side in (("source", "other"), ("ref", "own")):
-        cuts = F.transform(side, lambda one: F.substring("text", one["start"] + 1, one["end"] - one["start"]))
-        joined = join_skewed(candidates, held.withColumnRenamed("ref", key), [key])
-        candidates = joined.withColumn(f"{side}_texts", cuts).drop("text")
-    return candidates
+    sides = {side: overlaps(F.col("links")[side], rules.min_agreeing) for side in ("own", "other")}
+    return with_computed(pairs, **sides).where((F.size("own") > 0) & (F.size("other") > 0)).drop("links")
 
 
-class _Stretches:
-    """One side of a batch of candidates: the words and shingles of each candidate's spans."""
-
-    def __init__(self, texts: pa.ListArray, rules: PassageRules) -> None:
-        self.words = Words.split(texts.flatten(), WHITE_SPACE)
-        self.firsts = self.words.firsts[offsets_of(texts.value_lengths().to_numpy())]
-        self._shingles = scrambled(run_hashes(self.words.hashes(), rules.shingle_words))
-        words_left = np.repeat(self.words.firsts[1:], np.diff(self.words.firsts)) - np.arange(len(self.words.starts))
-        self._shingles[words_left[: len(self._shingles)] < rules.shingle_words] = _NO_SHINGLE
-        self._starts_passage = words_left >= rules.min_words
-
-    def of(self, candidate: int) -> tuple[np.ndarray, np.ndarray]:
-        """A candidate's shingles, and the places among them at which a passage starts."""
-        own = slice(self.firsts[candidate], self.firsts[candidate + 1])
-        return self._shingles[own], np.flatnonzero(self._starts_passage[own])
-
-
-def _verified(candidates: DataFrame, rules: PassageRules) -> DataFrame:
-    """``ref``, ``source``, and ``start`` and ``end`` of each run of passages that are as similar as required."""
-
-    def verify(batch: pa.RecordBatch) -> Columns:
-        own, other = _Stretches(batch["own_texts"], rules), _Stretches(batch["other_texts"], rules)
-        runs = [own.firsts[row] + _similar_runs(*own.of(row), *other.of(row), rules) for row in range(len(batch))]
-        rows = np.repeat(np.arange(len(batch)), [len(found) for found in runs])
-        firsts, stops = np.concatenate(runs).T
-        stretches = own.words.text_numbers(firsts)
-        shifts = batch["own"].flatten().field("start").to_numpy()[stretches] - own.words.text_offsets[stretches]
-        starts, ends = own.words.starts[firsts] + shifts, own.words.ends[stops - 1] + shifts
-        return batch["ref"].take(rows), batch["source"].take(rows), starts, ends
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for batch in batches:
-            yield from (verify(batch[part]) for part in chunks(batch["size"].to_numpy(), CHUNK_BYTES))
-
-    sized = candidates.withColumn("size", spans.covered(F.concat("own", "other")))
-    return map_partitions(sized, run, f"ref {corpus.REF_TYPE}, source {corpus.REF_TYPE}, start int, end int")
-
-
-def _similar_runs(
-    own: np.ndarray, own_starts: np.ndarray, other: np.ndarray, other_starts: np.ndarray, rules: PassageRules
-) -> np.ndarray:
-    """First and stop word of each run of passages in ``own`` that have a similar passage in ``other``.
-
-    A run begins and ends with a shingle that both have, so the words around a copy are left alone.
-    """
-    width = rules.shingles
-    partners = _first_places(own, other)
-    is_similar = _first_places(_sums(own, width)[own_starts], _sums(other, width)[other_starts]) >= 0
-
-    # A passage without an equal is compared with the one that its first or its last shared shingle lines up.
-    shared = np.flatnonzero((partners >= 0) & (own != _NO_SHINGLE))
-    lows, highs = np.searchsorted(shared, own_starts), np.searchsorted(shared, own_starts + width)
-    may_be_similar = highs - lows >= rules.similarity * width - 1e-9
-    for edges in (lows, highs - 1):
-        unsure = np.flatnonzero(may_be_similar & ~is_similar)
-        if len(unsure):
-            pivots, starts = shared[edges[unsure]], own_starts[unsure]
-            facing = _nearest(other_starts, partners[pivots] - (pivots - starts))
-            passages = sliding_window_view(own, width)[starts], sliding_window_view(other, width)[facing]
-            is_similar[unsure] = _jaccard(*passages) >= rules.similarity
-
-    firsts, stops = shared[lows[is_similar]], shared[highs[is_similar] - 1] + rules.shingle_words
-    is_apart = np.ones(len(firsts) + 1, bool)
-    is_apart[1:-1] = firsts[1:] >= stops[:-1]
-    runs = np.column_stack([firsts[is_apart[:-1]], stops[is_apart[1:]]])
-    return runs[runs[:, 1] - runs[:, 0] >= rules.min_words]
-
-
-def _sums(hashes: np.ndarray, width: int) -> np.ndarray:
-    """The sum of each ``width`` consecutive hashes, which is the same for the same shingles."""
-    totals = np.append(np.uint64(0), np.cumsum(hashes))
-    return totals[width:] - totals[:-width]
-
-
-def _first_places(values: np.ndarray, among: np.ndarray) -> np.ndarray:
-    """Where each value first occurs in ``among``, or -1."""
-    return pc.index_in(values, value_set=pa.array(among)).fill_null(-1).to_numpy()
-
-
-def _nearest(ascending: np.ndarray, targets: np.ndarray) -> np.ndarray:
-    return ascending[np.searchsorted((ascending[:-1] + ascending[1:]) / 2, targets)]
-
-
-def _jaccard(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """The Jaccard similarity of the sets in the rows of two matrices."""
-
-    def distinct(rows: np.ndarray) -> np.ndarray:
-        return np.count_nonzero(np.diff(np.sort(rows)), axis=1) + 1
-
-    union = distinct(np.hstack([left, right]))
-    return (distinct(left) + distinct(right) - union) / union
+def _contested(work: corpus.Workspace, links: DataFrame, texts: DataFrame, rules: PassageRules) -> DataFrame:
+    """The texts with passages of which enough min-hashes are ``shared``, or had by earlier documents (``suspect``)."""
+    window = F.struct("min_hash", "own.*", (F.col("source") != F.col("ref")).alias("is_later"))
+    stretches = with_computed(
+        links.groupBy("ref").agg(F.collect_set(window).alias("windows")),
+        shared=overlaps(F.col("windows"), rules.min_agreeing),
+        suspect=overlaps(F.filter("windows", lambda one: one["is_later"]), rules.min_agreeing),
+    )
+    stretches = work.save(stretches.where(F.size("shared") > 0).drop("windows"))
+    return corpus.with_text(stretches, texts)

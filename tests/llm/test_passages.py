@@ -7,7 +7,8 @@ import numpy as np
 import pytest
 
 from fleetgauge.llm import corpus, passages, queries
-from fleetgauge.llm.passages import PassageRules
+from fleetgauge.llm.compact_windows import compact_windows
+from fleetgauge.llm.passage_checks import PassageRules
 from fleetgauge.operators import ordered
 from tests.llm.corpora import ODD, documents, prose, stored, survivors
 
@@ -56,7 +57,7 @@ def cuts(spark, rows):
 def test_compact_windows_cover_each_passage_once_per_hash_function(spark):
     rules = PassageRules()
     rows = [(1, " ".join(f"w{number:04d}" for number in range(2000))), (2, "again " * 2000), (3, "short " * 49)]
-    windows = passages.compact_windows(corpus.texts(documents(spark, rows)), rules).collect()
+    windows = compact_windows(corpus.texts(documents(spark, rows)), rules).collect()
     covered = Counter((row.ref.doc_id, start) for row in windows for start in range(row.first, row.last + 1, 6))
     assert covered == {(doc_id, 6 * start): rules.hashes for doc_id in (1, 2) for start in range(1951)}
     assert all(row.end == row.last + 50 * 6 - 1 for row in windows)
@@ -76,18 +77,35 @@ def test_exact_and_edited_passages_go_and_the_text_around_them_stays(spark):
     assert cuts(spark, rows) == {5: ([copies[0]], [0]), 7: ([copies[2]], [2]), 9: ([copies[4]], [4])}
 
 
-def test_a_copy_is_found_although_an_earlier_document_has_all_its_shingles(spark):
-    words = prose(1, 70).split()
-    scattered = " ".join(f"{' '.join(words[start : start + 12])} {prose(start + 9, 40)}" for start in range(0, 70, 8))
-    passage = " ".join(words)
-    assert cuts(spark, [(1, scattered), (2, passage), (3, f"{passage} {prose(2, 9)}")]) == {3: ([passage], [2])}
+def test_copies_are_found_among_many_documents_that_have_all_their_shingles(spark, monkeypatch):
+    monkeypatch.setattr(ordered, "SMALL_SLICE_ROWS", 10)
+    passage = prose(1, 70)
+    words = passage.split()
 
+    def scattered(number):
+        parts = ([*words[at : at + 12], prose(100 * number + at + 9, 40)] for at in range(0, 70, 8))
+        return " ".join(map(" ".join, parts))
 
-def test_a_passage_in_very_many_documents_stays_only_in_the_first(spark, monkeypatch):
-    monkeypatch.setattr(ordered, "SMALL_SLICE_ROWS", 10)
+    texts = {number: scattered(number) for number in range(60)}
+    texts |= {20: passage, 30: f"{passage} {prose(2, 9)}", 40: edited(passage, 70)}
+    found = {doc_id: (removed, sources[0]) for doc_id, (removed, sources) in cuts(spark, list(texts.items())).items()}
+    assert found == {30: ([passage], 20), 40: ([texts[40]], 20)}
+
+
+def test_each_step_of_a_chain_of_edits_is_a_copy_of_the_one_before(spark):
+    versions = [prose(1, 240).split()]
+    for step in range(1, 7):
+        versions.append([f"EDIT{step}" if at % 60 == 7 * step else word for at, word in enumerate(versions[-1])])
+    rows = [(step, " ".join(words)) for step, words in enumerate(versions)]
+    found = cuts(spark, rows)
+    assert {step: removed for step, (removed, _) in found.items()} == {step: [text] for step, text in rows[1:]}
+    assert all(step - 1 in sources for step, (_, sources) in found.items())
+
+
+def test_a_passage_in_very_many_documents_stays_only_in_the_first(spark):
     passage = prose(1, 51)
     found = cuts(spark, [(number, f"own{number} {passage}") for number in range(400)])
-    assert found == {number: ([passage], sorted({0, number - 1})) for number in range(1, 400)}
+    assert found == {number: ([passage], [0]) for number in range(1, 400)}
 
 
 def test_odd_rows_keep_their_columns_and_only_later_copies_are_emptied(spark):
