@@ -18,6 +18,7 @@ from fleetgauge.operators.rows import join_skewed
 
 # Stands for words that run past the end of their stretch.
 _NO_SHINGLE = 0
+_PASSAGES_AT_ONCE = 2**13
 
 
 @dataclass(frozen=True)
@@ -114,8 +115,7 @@ def _similar_runs(
     lows, highs = np.searchsorted(shared, own_starts), np.searchsorted(shared, own_starts + width)
     may_be_similar = highs - lows >= rules.least_shared
     for edges in (lows, highs - 1):
-        unsure = np.flatnonzero(may_be_similar & ~is_similar)
-        if len(unsure):
+        for unsure in in_blocks(np.flatnonzero(may_be_similar & ~is_similar)):
             pivots, starts = shared[edges[unsure]], own_starts[unsure]
             facing = _nearest(other_starts, partners[pivots] - (pivots - starts))
             passages = sliding_window_view(own, width)[starts], sliding_window_view(other, width)[facing]
@@ -128,6 +128,11 @@ def _similar_runs(
     return runs[runs[:, 1] - runs[:, 0] >= rules.min_words]
 
 
+def in_blocks(passages: np.ndarray) -> Iterator[np.ndarray]:
+    """A few thousand at a time, so that a matrix of their shingles stays small for the longest text."""
+    return (passages[first : first + _PASSAGES_AT_ONCE] for first in range(0, len(passages), _PASSAGES_AT_ONCE))
+
+
 def _sums(hashes: np.ndarray, width: int) -> np.ndarray:
     """The sum of each ``width`` consecutive hashes, which is the same for the same shingles."""
     totals = np.append(np.uint64(0), np.cumsum(hashes))
@@ -143,11 +148,12 @@ def _nearest(ascending: np.ndarray, targets: np.ndarray) -> np.ndarray:
     return ascending[np.searchsorted((ascending[:-1] + ascending[1:]) / 2, targets)]
 
 
-def _jaccard(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """The Jaccard similarity of the sets in the rows of two matrices."""
+def count_distinct(rows: np.ndarray) -> np.ndarray:
+    """The number of distinct values in each row of a matrix."""
+    return np.count_nonzero(np.diff(np.sort(rows)), axis=1) + 1
 
-    def distinct(rows: np.ndarray) -> np.ndarray:
-        return np.count_nonzero(np.diff(np.sort(rows)), axis=1) + 1
 
-    union = distinct(np.hstack([left, right]))
-    return (distinct(left) + distinct(right) - union) / union
+def _jaccard(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The Jaccard similarity of the sets in the rows of two matrices."""
+    union = count_distinct(np.hstack([left, right]))
+    return (count_distinct(left) + count_distinct(right) - union) / union

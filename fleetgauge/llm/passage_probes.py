@@ -2,9 +2,9 @@
 
 Such a passage may still repeat any other holder, and a common line can have millions of those. But a near
 duplicate lacks only a few of a passage's shingles, so it has at least one of any few more. The rarest ones
-serve as *probes*, and only their holders are candidates. Most of these passages have too many shingles that
-no earlier document has, and need no probe at all. For the others, ever more of the holders are tried, until
-the passage is explained or none is left. No holder is left out.
+serve as *probes*, and only those of their holders are candidates that also have a *witness*: one of as many
+of the commonest. Most of these passages have too many shingles that no earlier document has, and need no
+probe at all. For the others, ever more holders are tried, until the passage is explained or none is left.
 """
 
 from functools import reduce
@@ -13,20 +13,18 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetgauge.llm import corpus, spans
 from fleetgauge.llm.batches import Columns, map_texts, offsets_of, ranges
-from fleetgauge.llm.passage_checks import PassageRules, verified
+from fleetgauge.llm.passage_checks import PassageRules, count_distinct, in_blocks, verified
 from fleetgauge.llm.words import WHITE_SPACE, Words, run_hashes
 from fleetgauge.operators import ordered
 from fleetgauge.operators.rows import join_skewed
 
-# Each attempt tries this many times as many holders as the one before.
-_GROWTH = 16
-# Stands for the number of holders of a shingle that is known to be copied, and so is never a probe.
-_COPIED = 2**48
+# How many holders of a probe the first attempt tries, and how many times as many each further one.
+_FIRST_REACH, _GROWTH = 4, 32
 _PLACE_SCHEMA = f"ref {corpus.REF_TYPE}, shingle bigint, start int, end int"
 
 
@@ -35,18 +33,17 @@ def further_copies(work: corpus.Workspace, texts: DataFrame, copies: DataFrame,
 
     ``texts`` has ``ref``, ``text``, and the spans that may be copies (``suspect``) or sources (``shared``).
     """
-    holders = work.save(_holders(work, texts, copies, rules))
-    counts = F.collect_list(F.struct("shingle", (F.col("rank") - 1).alias("earlier"))).alias("counts")
-    pending = holders.where(F.col("rank") > 1).groupBy("ref").agg(counts)
-    found, reach = [copies], 1
+    wanted = work.save(_wanted(work, texts, copies, rules))
+    places = work.save(corpus.sieve(_places(texts, rules), "shingle", wanted.select("shingle"))[0])
+    pending, found, reach = _holder_counts(work, wanted, places), [copies], _FIRST_REACH
     while True:
         pending = work.save(_with_copied(pending.select("ref", "counts"), reduce(DataFrame.union, found)))
         probes = work.save(_probes(corpus.with_text(pending, texts), rules))
         if probes.isEmpty():
             break
-        candidates = work.save(_candidates(probes, holders.where(F.col("rank") <= reach)))
+        candidates = work.save(_candidates(work, probes, places, reach))
         found.append(work.save(verified(candidates, texts.select("ref", "text"), rules)))
-        unfinished = probes.where(F.col("earlier") > reach)
+        unfinished = probes.where(F.col("holders") > reach)
         if unfinished.isEmpty():
             break
         pending, reach = pending.join(unfinished, "ref", "left_semi"), reach * _GROWTH
@@ -70,6 +67,13 @@ class _Shingles:
         inside[ranges(firsts, stops - firsts - self._rules.shingle_words + 1)] = True
         return inside
 
+    def thinned(self, is_chosen: np.ndarray) -> np.ndarray:
+        """The chosen shingles, but of a run of equal ones in a text only the first and the last."""
+        continues = np.zeros(len(self.words.starts) + 1, bool)
+        continues[1 : len(self.hashes)] = is_chosen[:-1] & is_chosen[1:] & (self.hashes[:-1] == self.hashes[1:])
+        continues[self.words.firsts] = False
+        return np.flatnonzero(is_chosen & ~(continues[:-1] & continues[1:])[: len(self.hashes)])
+
     def places(self, chosen: np.ndarray) -> Columns:
         """The columns of ``_PLACE_SCHEMA``. A place spans all passages that hold the shingle, and a little more."""
         words, owners = self.words, self.words.text_numbers(chosen)
@@ -84,62 +88,101 @@ def _with_copied(rows: DataFrame, copies: DataFrame) -> DataFrame:
     return rows.join(copied, "ref", "left")
 
 
-def _holders(work: corpus.Workspace, texts: DataFrame, copies: DataFrame, rules: PassageRules) -> DataFrame:
-    """Each document that may be a source of an unexplained shingle, with its place and its ``rank`` among them."""
-
-    def unexplained(batch: pa.RecordBatch) -> Columns:
-        shingles = _Shingles(batch, rules)
-        return [shingles.hashes[shingles.within("suspect") & ~shingles.within("copied")]]
+def _wanted(work: corpus.Workspace, texts: DataFrame, copies: DataFrame, rules: PassageRules) -> DataFrame:
+    """``ref`` and ``shingle`` for the suspect passages that are not wholly known to be copied."""
 
-    def held(batch: pa.RecordBatch) -> Columns:
-        shingles = _Shingles(batch, rules)
-        return shingles.places(np.flatnonzero(shingles.within("shared")))
+    def select(batch: pa.RecordBatch) -> Columns:
+        shingles, width = _Shingles(batch, rules), 2 * rules.shingles - 1
+        is_suspect = shingles.within("suspect")
+        unexplained = offsets_of(np.pad(is_suspect & ~shingles.within("copied"), rules.shingles - 1))
+        return shingles.places(shingles.thinned(is_suspect & (unexplained[width:] > unexplained[:-width])))[:2]
 
     suspects = _with_copied(texts.select("ref", "suspect"), copies)
     suspects = work.save(suspects.where((F.size("suspect") > 0) & ~F.col("suspect").eqNullSafe(F.col("copied"))))
-    wanted = work.save(map_texts(corpus.with_text(suspects, texts), unexplained, "shingle bigint"))
-    places = corpus.sieve(map_texts(texts, held, _PLACE_SCHEMA), "shingle", wanted)[0]
-    holders = work.save(places.groupBy("shingle", "ref").agg(F.min("start").alias("start"), F.max("end").alias("end")))
-    return ordered.scan_short_keys(holders, ["shingle"], ["ref"], rank=ordered.row_number())
+    return map_texts(corpus.with_text(suspects, texts), select, f"ref {corpus.REF_TYPE}, shingle bigint")
+
+
+def _places(texts: DataFrame, rules: PassageRules) -> DataFrame:
+    """The shingles of all passages that may be sources."""
+
+    def select(batch: pa.RecordBatch) -> Columns:
+        shingles = _Shingles(batch, rules)
+        return shingles.places(shingles.thinned(shingles.within("shared")))
+
+    return map_texts(texts, select, _PLACE_SCHEMA)
+
+
+def _holder_counts(work: corpus.Workspace, wanted: DataFrame, places: DataFrame) -> DataFrame:
+    """Per ``ref``, the ``counts`` of holders of those of its shingles that an earlier document may have."""
+    doc_id, digest = F.coalesce("ref.doc_id", F.lit(-(2**63))), F.col("ref.digest")
+    figures = F.count("*").alias("holders"), F.min(doc_id).alias("least_id"), F.min(digest).alias("least_digest")
+    repeated = work.save(places.groupBy("shingle").agg(*figures).where(F.col("holders") > 1))
+    return (
+        join_skewed(wanted, repeated, ["shingle"])
+        .where((F.col("least_id") < doc_id) | (F.col("least_digest") < digest))
+        .repartition("ref")
+        .groupBy("ref")
+        .agg(F.collect_list(F.struct("shingle", "holders")).alias("counts"))
+    )
 
 
 def _probes(pending: DataFrame, rules: PassageRules) -> DataFrame:
-    """The places of the probes, each with its number of ``earlier`` holders."""
+    """The places of the probes, each with its number of ``holders`` and a ``witness``."""
 
     def choose(batch: pa.RecordBatch) -> Columns:
         shingles = _Shingles(batch, rules)
-        is_copied, earlier, chosen = shingles.within("copied"), np.zeros(len(shingles.hashes), np.int64), []
+        is_copied, holders, chosen = shingles.within("copied"), np.zeros(len(shingles.hashes), np.int64), []
         for counts, first, stop in zip(batch["counts"], shingles.words.firsts, shingles.words.firsts[1:]):
             own, (known, numbers) = slice(first, stop - rules.shingle_words + 1), counts.values.flatten()
-            holders = numbers.take(pc.index_in(shingles.hashes[own], value_set=known)).fill_null(0).to_numpy()
-            earlier[own] = np.where(is_copied[own], _COPIED, holders)
-            chosen.append(first + _rarest(earlier[own], rules))
-        probes = np.concatenate(chosen)
-        return *shingles.places(probes), earlier[probes]
-
-    return map_texts(pending, choose, f"{_PLACE_SCHEMA}, earlier bigint")
-
-
-def _rarest(earlier: np.ndarray, rules: PassageRules) -> np.ndarray:
-    """Shingles of one text, of which any source that would explain more of it must hold one."""
-    width = rules.shingles
-    shared = offsets_of(earlier > 0)
-    starts = np.flatnonzero(shared[width:] - shared[:-width] >= rules.least_shared)
-    unexplained = offsets_of((earlier > 0) & (earlier < _COPIED))
-    starts = starts[unexplained[starts + width] > unexplained[starts]]
-
-    spare = width - rules.least_shared
-    rarest = starts[:, None] + np.argpartition(sliding_window_view(earlier, width)[starts], spare)[:, : spare + 1]
-    # A source must also hold the first and the last shingle, so the rarer of those may do alone.
-    rarer_end = starts + (width - 1) * (earlier[starts + width - 1] < earlier[starts])
-    is_cheaper = earlier[rarer_end] <= (earlier[rarest] % _COPIED).sum(axis=1)
-    probes = np.union1d(rarer_end[is_cheaper], rarest[~is_cheaper])
-    return probes[earlier[probes] % _COPIED > 0]
-
-
-def _candidates(probes: DataFrame, holders: DataFrame) -> DataFrame:
-    place = spans.span("start", "end")
-    sources = holders.select("shingle", "rank", F.col("ref").alias("source"), place.alias("other"))
-    pairs = join_skewed(probes.withColumn("own", place), sources, ["shingle"]).where(F.col("rank") <= F.col("earlier"))
-    sides = (spans.merged(F.collect_set(side)).alias(side) for side in ("own", "other"))
+            holders[own] = numbers.take(pc.index_in(shingles.hashes[own], value_set=known)).fill_null(0)
+            chosen.append(first + _rarest(shingles.hashes[own], holders[own], is_copied[own], rules))
+        probes, witnesses = np.hstack(chosen)
+        return *shingles.places(probes), holders[probes], shingles.hashes[witnesses]
+
+    return map_texts(pending, choose, f"{_PLACE_SCHEMA}, holders bigint, witness bigint")
+
+
+def _rarest(hashes: np.ndarray, holders: np.ndarray, is_copied: np.ndarray, rules: PassageRules) -> np.ndarray:
+    """Probes above their witnesses in one text. Any source that would explain more of it has both of some pair."""
+    width, spare, is_shared = rules.shingles, rules.shingles - rules.least_shared, holders > 0
+
+    def in_passages(marks: np.ndarray) -> np.ndarray:
+        totals = offsets_of(marks)
+        return totals[width:] - totals[:-width]
+
+    is_open = (in_passages(is_shared) >= rules.least_shared) & (in_passages(is_shared & ~is_copied) > 0)
+    pairs = [np.zeros(0, np.int64)]
+    for starts in in_blocks(np.flatnonzero(is_open & is_shared[: len(is_open)] & is_shared[width - 1 :])):
+        # In repetitive text, a few shingles that nobody else has are a large part of the set.
+        rows, counts = sliding_window_view(hashes, width)[starts], sliding_window_view(holders, width)[starts]
+        may_match = count_distinct(np.where(counts > 0, rows, rows[:, :1])) / count_distinct(rows) >= rules.similarity
+        firsts, rows, counts = starts[may_match, None], rows[may_match], counts[may_match]
+
+        # Ties go by hash, so that neighbouring passages choose the same shingles.
+        by_rarity = firsts + np.lexsort([rows, counts])
+        rarest, commonest = by_rarity[:, : spare + 1], by_rarity[:, -spare - 1 :]
+        # A source must have the first and the last shingle, so if one of those is far rarer, that pair will do.
+        ends = firsts + (width - 1) * np.argsort(counts[:, [0, -1]])
+        by_ends = (spare + 1) * holders[ends[:, 0]] < holders[rarest].sum(axis=1)
+        # For each shingle that no source has, one probe and one witness fewer are needed.
+        is_needed = is_shared[rarest] & ~by_ends[:, None]
+        passage, probe, witness = np.nonzero(is_needed[:, :, None] & is_needed[:, None, :])
+        chosen = np.append(rarest[passage, probe], ends[by_ends, 0]) << 32
+        pairs.append(np.unique(chosen | np.append(commonest[passage, witness], ends[by_ends, 1])))
+    return np.stack(np.divmod(np.unique(np.concatenate(pairs)), 2**32))
+
+
+def _candidates(work: corpus.Workspace, probes: DataFrame, places: DataFrame, reach: int) -> DataFrame:
+    """Each probing document with those of the first ``reach`` holders that are earlier and have the witness."""
+
+    def merged_places(name: str) -> Column:
+        return spans.merged(F.collect_set(spans.span("start", "end"))).alias(name)
+
+    named = corpus.sieve(places, "shingle", probes.select(F.explode(F.array("shingle", "witness"))))[0]
+    held = work.save(named.groupBy("shingle", F.col("ref").alias("source")).agg(merged_places("other")))
+    ranked = ordered.scan_short_keys(held, ["shingle"], ["source"], rank=ordered.row_number())
+    asked = probes.groupBy("ref", "shingle", "witness").agg(merged_places("own"))
+    pairs = join_skewed(asked, ranked.where(F.col("rank") <= reach), ["shingle"]).where(F.col("source") < F.col("ref"))
+    pairs = pairs.join(held.select(F.col("shingle").alias("witness"), "source"), ["witness", "source"], "left_semi")
+    sides = (spans.merged(F.flatten(F.collect_set(side))).alias(side) for side in ("own", "other"))
     return pairs.groupBy("ref", "source").agg(*sides)

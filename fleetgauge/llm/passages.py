@@ -27,7 +27,8 @@ from fleetgauge.llm import corpus, spans
 from fleetgauge.llm.compact_windows import compact_windows, overlaps
 from fleetgauge.llm.passage_checks import PassageRules, verified
 from fleetgauge.llm.passage_probes import further_copies
-from fleetgauge.operators.rows import join_skewed, keep_first, with_computed
+from fleetgauge.operators import ordered
+from fleetgauge.operators.rows import with_computed
 
 
 def passage_report(docs: DataFrame, rules: PassageRules = PassageRules()) -> DataFrame:
@@ -58,22 +59,37 @@ def copied_spans(docs: DataFrame, rules: PassageRules = PassageRules()) -> DataF
 
 
 def _links(work: corpus.Workspace, texts: DataFrame, rules: PassageRules) -> DataFrame:
-    """Each window (``ref``, ``own``) whose min-hash repeats, beside the first with it (``source``, ``other``)."""
-    with corpus.Workspace(texts.sparkSession) as index:
-        windows = index.save(compact_windows(texts, rules))
-        repeated = index.save(windows.groupBy("min_hash").count().where(F.col("count") > 1).select("min_hash"))
-        shared = corpus.sieve(windows, "min_hash", repeated)[0]
-        shared = shared.select("min_hash", "ref", F.struct("first", "last", "end").alias("own"))
-        firsts = keep_first(shared, ["min_hash"], ["ref", "own"]).toDF("min_hash", "source", "other")
-        return work.save(join_skewed(shared, firsts.join(repeated, "min_hash", "left_semi"), ["min_hash"]))
+    """Per ``ref``, its ``windows`` whose min-hash repeats, each with the ``earliest`` if another document has that.
+
+    The windows take as much room as the corpus, so they are computed twice rather than saved.
+    """
+    windows = compact_windows(texts, rules)
+    repeated = work.save(windows.groupBy("min_hash").count().where(F.col("count") > 1))
+    linked = ordered.scan_short_keys(
+        corpus.sieve(windows, "min_hash", repeated.select("min_hash"))[0],
+        ["min_hash"],
+        ["ref", "first"],
+        counts=repeated,
+        earliest=ordered.min_before(F.struct("ref", "first", "last", "end")),
+        previous=ordered.previous(F.xxhash64("ref", "first")),
+        is_followed=ordered.has_next(),
+    )
+    is_shared = F.isnotnull("previous") | F.col("is_followed")
+    # A repeated row gives the same windows again.
+    is_new = ~F.col("previous").eqNullSafe(F.xxhash64("ref", "first"))
+    earliest = F.when(F.col("earliest.ref") != F.col("ref"), F.col("earliest")).alias("earliest")
+    kept = linked.where(is_shared & is_new).select("ref", F.struct("first", "last", "end", earliest).alias("one"))
+    return work.save(kept.repartition("ref").groupBy("ref").agg(F.collect_list("one").alias("windows")))
 
 
 def _candidates(links: DataFrame, rules: PassageRules) -> DataFrame:
     """``ref`` and ``source``, with the ``own`` and the ``other`` spans that hold passages with enough agreement."""
+    bounds = F.struct("first", "last", "end").alias("own"), F.col("earliest").dropFields("ref").alias("other")
     pairs = (
-        links.where(F.col("source") != F.col("ref"))
-        .groupBy("ref", "source")
-        .agg(F.collect_set(F.struct("min_hash", "own", "other")).alias("links"))
+        links.select("ref", F.inline("windows"))
+        .where(F.isnotnull("earliest"))
+        .groupBy("ref", F.col("earliest.ref").alias("source"))
+        .agg(F.collect_list(F.struct(*bounds)).alias("links"))
         .where(F.size("links") >= rules.min_agreeing)
     )
     sides = {side: overlaps(F.col("links")[side], rules.min_agreeing) for side in ("own", "other")}
@@ -82,11 +98,9 @@ def _candidates(links: DataFrame, rules: PassageRules) -> DataFrame:
 
 def _contested(work: corpus.Workspace, links: DataFrame, texts: DataFrame, rules: PassageRules) -> DataFrame:
     """The texts with passages of which enough min-hashes are ``shared``, or had by earlier documents (``suspect``)."""
-    window = F.struct("min_hash", "own.*", (F.col("source") != F.col("ref")).alias("is_later"))
     stretches = with_computed(
-        links.groupBy("ref").agg(F.collect_set(window).alias("windows")),
+        links,
         shared=overlaps(F.col("windows"), rules.min_agreeing),
-        suspect=overlaps(F.filter("windows", lambda one: one["is_later"]), rules.min_agreeing),
+        suspect=overlaps(F.filter("windows", lambda one: F.isnotnull(one["earliest"])), rules.min_agreeing),
     )
-    stretches = work.save(stretches.where(F.size("shared") > 0).drop("windows"))
-    return corpus.with_text(stretches, texts)
+    return corpus.with_text(work.save(stretches.where(F.size("shared") > 0).drop("windows")), texts)

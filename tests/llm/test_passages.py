@@ -6,7 +6,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from fleetgauge.llm import corpus, passages, queries
+from fleetgauge.llm import corpus, passage_probes, passages, queries
 from fleetgauge.llm.compact_windows import compact_windows
 from fleetgauge.llm.passage_checks import PassageRules
 from fleetgauge.operators import ordered
@@ -92,6 +92,16 @@ def test_copies_are_found_among_many_documents_that_have_all_their_shingles(spar
     assert found == {30: ([passage], 20), 40: ([texts[40]], 20)}
 
 
+def test_any_source_that_lacks_few_enough_shingles_has_a_probe_and_its_witness():
+    draw, rules = np.random.default_rng(1), PassageRules()
+    for _ in range(2000):
+        lacking = draw.choice(np.arange(1, 45), draw.integers(6), replace=False)
+        holders = draw.choice([1, 2, 50, 9000], 46, p=draw.dirichlet(np.ones(4) / 3))
+        holders[lacking] = draw.choice([0, 1, 10**6], len(lacking))
+        pairs = passage_probes._rarest(draw.permutation(46), holders, np.zeros(46, bool), rules)
+        assert (~np.isin(pairs, lacking)).all(axis=0).any()
+
+
 def test_each_step_of_a_chain_of_edits_is_a_copy_of_the_one_before(spark):
     versions = [prose(1, 240).split()]
     for step in range(1, 7):
