@@ -6,16 +6,19 @@ Only about two nodes per passage length are wide enough to hold a passage. See P
 "Near-Duplicate Sequence Search at Scale for Large Language Model Memorization Evaluation" (2023).
 """
 
+from collections.abc import Sequence
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from fleetgauge.llm import corpus, spans
+from fleetgauge.llm import corpus
 from fleetgauge.llm.batches import Columns, map_texts, ranges
 from fleetgauge.llm.passage_checks import PassageRules
 from fleetgauge.llm.words import WHITE_SPACE, Words, run_hashes, scrambled
 
+# Small enough for the work arrays to stay in the processor's cache.
+_CHUNK_BYTES = 2**19
 _LOW_HALF = np.uint64(2**32 - 1)
 # The golden ratio in 32 bits, whose multiples are evenly spread, and its inverse.
 _SHUFFLE = np.uint64(0x9E3779B9)
@@ -30,20 +33,50 @@ def compact_windows(texts: DataFrame, rules: PassageRules = PassageRules()) -> D
 
     def index(batch: pa.RecordBatch) -> Columns:
         words = Words.split(batch["text"], WHITE_SPACE)
-        shingles = run_hashes(words.hashes(), rules.shingle_words)
-        parts = []
-        for seed in scrambled(np.arange(1, rules.hashes + 1, dtype=np.uint64)):
-            hashes = scrambled(shingles ^ seed)
-            lefts, roots, rights = _wide_nodes(hashes, words.firsts, rules)
-            firsts, lasts = np.maximum(lefts, roots - rules.shingles + 1), np.minimum(roots, rights - rules.shingles)
-            parts.append(np.stack([hashes[roots].view(np.int64), firsts, lasts]))
-        nodes = np.concatenate(parts, axis=1)
-        min_hashes, firsts, lasts = nodes[:, np.argsort(nodes[1])]
+        min_hashes, firsts, lasts = _windows(words, rules)
         owners = words.text_numbers(firsts)
         bounds = np.stack([words.starts[firsts], words.starts[lasts], words.ends[lasts + rules.min_words - 1]])
         return min_hashes, batch["ref"].take(owners), *(bounds - words.text_offsets[owners])
 
-    return map_texts(texts, index, f"min_hash bigint, ref {corpus.REF_TYPE}, first int, last int, end int", 2**19)
+    schema = f"min_hash bigint, ref {corpus.REF_TYPE}, first int, last int, end int"
+    return map_texts(texts, index, schema, _CHUNK_BYTES)
+
+
+def min_hash_counts(texts: DataFrame, rules: PassageRules = PassageRules()) -> DataFrame:
+    """The ``count`` of windows with each ``min_hash``."""
+
+    def index(batch: pa.RecordBatch) -> Columns:
+        return _windows(Words.split(batch["text"], WHITE_SPACE), rules)[:1]
+
+    return map_texts(texts.select("text"), index, "min_hash bigint", _CHUNK_BYTES).groupBy("min_hash").count()
+
+
+def interval_join(groups: np.ndarray, count: int, bounds: Sequence[pa.Array], depth: int) -> pa.ListArray:
+    """For each of ``count`` groups of windows, the merged spans of the passages that are in ``depth`` of them.
+
+    The windows of one hash function share no passage, so that many functions agree. With the ``bounds`` sorted
+    apart, ``depth`` intervals overlap from each first to the last that is ``depth - 1`` places before it.
+    """
+    firsts, lasts, ends = (np.sort(groups << 32 | bound.to_numpy()) for bound in bounds)
+    firsts = firsts[depth - 1 :]
+    overlapping = np.flatnonzero(firsts <= lasts[: len(firsts)])
+    starts, ends = firsts[overlapping], ends[overlapping]
+    is_apart = np.ones(len(starts) + 1, bool)
+    is_apart[1:-1] = starts[1:] > ends[:-1]
+    starts, ends = starts[is_apart[:-1]], ends[is_apart[1:]]
+    merged = pa.StructArray.from_arrays([starts.astype(np.int32), ends.astype(np.int32)], ["start", "end"])
+    return pa.ListArray.from_arrays(np.searchsorted(starts >> 32, np.arange(count + 1)), merged)
+
+
+def _windows(words: Words, rules: PassageRules) -> np.ndarray:
+    """The min-hash of each window, and the words at which its first and its last passage start."""
+    shingles, parts = run_hashes(words.hashes(), rules.shingle_words), []
+    for seed in scrambled(np.arange(1, rules.hashes + 1, dtype=np.uint64)):
+        hashes = scrambled(shingles ^ seed)
+        lefts, roots, rights = _wide_nodes(hashes, words.firsts, rules)
+        firsts, lasts = np.maximum(lefts, roots - rules.shingles + 1), np.minimum(roots, rights - rules.shingles)
+        parts.append(np.stack([hashes[roots].view(np.int64), firsts, lasts]))
+    return np.concatenate(parts, axis=1)
 
 
 def _wide_nodes(hashes: np.ndarray, firsts: np.ndarray, rules: PassageRules) -> np.ndarray:
@@ -64,16 +97,3 @@ def _wide_nodes(hashes: np.ndarray, firsts: np.ndarray, rules: PassageRules) ->
         levels.append(np.stack([lefts, roots, rights]))
         origins, bounds = origins.repeat(2), np.column_stack([lefts, roots, roots + 1, rights]).reshape(-1, 2)
     return np.concatenate(levels, axis=1)
-
-
-def overlaps(windows: Column, depth: int) -> Column:
-    """The spans of the passages that are in at least ``depth`` of the windows.
-
-    The windows of one hash function share no passage, so that many functions agree. With the bounds sorted
-    apart, ``depth`` intervals overlap from each first to the last that is ``depth - 1`` places before it.
-    """
-    firsts, lasts, ends = (F.sort_array(windows[name]) for name in ("first", "last", "end"))
-    lined_up = F.arrays_zip(
-        F.slice(firsts, depth, F.size(windows)).alias("start"), lasts.alias("last"), ends.alias("end")
-    )
-    return spans.merged(F.filter(lined_up, lambda bounds: bounds["start"] <= bounds["last"]))

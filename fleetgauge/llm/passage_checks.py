@@ -7,7 +7,6 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -76,7 +75,7 @@ def _with_texts(candidates: DataFrame, texts: DataFrame) -> DataFrame:
     """Add ``own_texts`` and ``other_texts``: what the spans hold. Spark splits the join of a much-copied source."""
     rows = candidates
     for key, side in (("source", "other"), ("ref", "own")):
-        wanted = corpus.sieve(texts, "ref", candidates.select(key))[0].withColumnRenamed("ref", key)
+        wanted = corpus.sieve(texts.select("ref", "text"), "ref", candidates.select(key))[0].toDF(key, "text")
         cuts = F.transform(side, lambda one: F.substring("text", one["start"] + 1, one["end"] - one["start"]))
         rows = join_skewed(rows, wanted, [key]).withColumn(f"{side}_texts", cuts).drop("text")
     return rows
@@ -108,18 +107,25 @@ def _similar_runs(
     """
     width = rules.shingles
     partners = _first_places(own, other)
-    is_similar = _first_places(_sums(own, width)[own_starts], _sums(other, width)[other_starts]) >= 0
+    shared = np.flatnonzero((partners >= 0) & (own != _NO_SHINGLE))
+    if len(shared) < rules.least_shared:
+        return np.zeros((0, 2), np.int64)
+    sums = _sums(own, width)[own_starts]
+    is_similar = _first_places(sums, _sums(other, width)[other_starts]) >= 0
 
     # A passage without an equal is compared with the one that its first or its last shared shingle lines up.
-    shared = np.flatnonzero((partners >= 0) & (own != _NO_SHINGLE))
+    # Of passages with the same shingles, as in periodic text, one stands for all.
     lows, highs = np.searchsorted(shared, own_starts), np.searchsorted(shared, own_starts + width)
-    may_be_similar = highs - lows >= rules.least_shared
+    unsure = np.flatnonzero((highs - lows >= rules.least_shared) & ~is_similar)
+    _, examples, kinds = np.unique(sums[unsure], return_index=True, return_inverse=True)
+    examples = unsure[examples]
     for edges in (lows, highs - 1):
-        for unsure in in_blocks(np.flatnonzero(may_be_similar & ~is_similar)):
-            pivots, starts = shared[edges[unsure]], own_starts[unsure]
-            facing = _nearest(other_starts, partners[pivots] - (pivots - starts))
-            passages = sliding_window_view(own, width)[starts], sliding_window_view(other, width)[facing]
-            is_similar[unsure] = _jaccard(*passages) >= rules.similarity
+        for block in in_blocks(examples[~is_similar[examples]]):
+            pivots, starts = shared[edges[block]], own_starts[block]
+            facing, along = _nearest(other_starts, partners[pivots] - (pivots - starts)), np.arange(width)
+            similarities = _jaccard(own[starts[:, None] + along], other[facing[:, None] + along])
+            is_similar[block] = similarities >= rules.similarity
+    is_similar[unsure] = is_similar[examples][kinds]
 
     firsts, stops = shared[lows[is_similar]], shared[highs[is_similar] - 1] + rules.shingle_words
     is_apart = np.ones(len(firsts) + 1, bool)

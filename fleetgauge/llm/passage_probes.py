@@ -7,8 +7,6 @@ of the commonest. Most of these passages have too many shingles that no earlier
 probe at all. For the others, ever more holders are tried, until the passage is explained or none is left.
 """
 
-from functools import reduce
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -25,6 +23,7 @@ from fleetgauge.operators.rows import join_skewed
 
 # How many holders of a probe the first attempt tries, and how many times as many each further one.
 _FIRST_REACH, _GROWTH = 4, 32
+_ORDER = ("ref", "start", "end")
 _PLACE_SCHEMA = f"ref {corpus.REF_TYPE}, shingle bigint, start int, end int"
 
 
@@ -33,21 +32,24 @@ def further_copies(work: corpus.Workspace, texts: DataFrame, copies: DataFrame,
 
     ``texts`` has ``ref``, ``text``, and the spans that may be copies (``suspect``) or sources (``shared``).
     """
-    wanted = work.save(_wanted(work, texts, copies, rules))
+    wanted = work.save(_wanted(texts, copies, rules))
     places = work.save(corpus.sieve(_places(texts, rules), "shingle", wanted.select("shingle"))[0])
-    pending, found, reach = _holder_counts(work, wanted, places), [copies], _FIRST_REACH
-    while True:
-        pending = work.save(_with_copied(pending.select("ref", "counts"), reduce(DataFrame.union, found)))
-        probes = work.save(_probes(corpus.with_text(pending, texts), rules))
-        if probes.isEmpty():
-            break
-        candidates = work.save(_candidates(work, probes, places, reach))
-        found.append(work.save(verified(candidates, texts.select("ref", "text"), rules)))
-        unfinished = probes.where(F.col("holders") > reach)
-        if unfinished.isEmpty():
-            break
-        pending, reach = pending.join(unfinished, "ref", "left_semi"), reach * _GROWTH
-    return reduce(DataFrame.union, found)
+    pending = work.save(_holder_counts(wanted, places))
+    probes = work.save(_probes(pending, texts, copies, rules))
+    if probes.isEmpty():
+        return copies
+
+    # Later probes are among the first ones, so their holders are ranked once.
+    ranked = work.save(ordered.scan_short_keys(_named(places, probes), ["shingle"], _ORDER, rank=ordered.row_number()))
+    tried, reach = 0, _FIRST_REACH
+    while not probes.isEmpty():
+        candidates = work.save(_candidates(probes, _named(ranked, probes), F.col("rank").between(tried + 1, reach)))
+        copies = copies.union(work.save(verified(candidates, texts, rules)))
+        has_more = F.col("holders") > reach
+        unfinished = work.save(pending.join(probes.where(has_more).select("ref").distinct(), "ref"))
+        probes = work.save(_probes(unfinished, texts, copies, rules).where(has_more))
+        pending, tried, reach = unfinished, reach, reach * _GROWTH
+    return copies
 
 
 class _Shingles:
@@ -88,7 +90,7 @@ def _with_copied(rows: DataFrame, copies: DataFrame) -> DataFrame:
     return rows.join(copied, "ref", "left")
 
 
-def _wanted(work: corpus.Workspace, texts: DataFrame, copies: DataFrame, rules: PassageRules) -> DataFrame:
+def _wanted(texts: DataFrame, copies: DataFrame, rules: PassageRules) -> DataFrame:
     """``ref`` and ``shingle`` for the suspect passages that are not wholly known to be copied."""
 
     def select(batch: pa.RecordBatch) -> Columns:
@@ -97,9 +99,8 @@ def _wanted(work: corpus.Workspace, texts: DataFrame, copies: DataFrame, rules:
         unexplained = offsets_of(np.pad(is_suspect & ~shingles.within("copied"), rules.shingles - 1))
         return shingles.places(shingles.thinned(is_suspect & (unexplained[width:] > unexplained[:-width])))[:2]
 
-    suspects = _with_copied(texts.select("ref", "suspect"), copies)
-    suspects = work.save(suspects.where((F.size("suspect") > 0) & ~F.col("suspect").eqNullSafe(F.col("copied"))))
-    return map_texts(corpus.with_text(suspects, texts), select, f"ref {corpus.REF_TYPE}, shingle bigint")
+    suspects = _with_copied(texts.where(F.size("suspect") > 0), copies).where("NOT suspect <=> copied")
+    return map_texts(suspects, select, f"ref {corpus.REF_TYPE}, shingle bigint")
 
 
 def _places(texts: DataFrame, rules: PassageRules) -> DataFrame:
@@ -112,11 +113,11 @@ def _places(texts: DataFrame, rules: PassageRules) -> DataFrame:
     return map_texts(texts, select, _PLACE_SCHEMA)
 
 
-def _holder_counts(work: corpus.Workspace, wanted: DataFrame, places: DataFrame) -> DataFrame:
+def _holder_counts(wanted: DataFrame, places: DataFrame) -> DataFrame:
     """Per ``ref``, the ``counts`` of holders of those of its shingles that an earlier document may have."""
     doc_id, digest = F.coalesce("ref.doc_id", F.lit(-(2**63))), F.col("ref.digest")
     figures = F.count("*").alias("holders"), F.min(doc_id).alias("least_id"), F.min(digest).alias("least_digest")
-    repeated = work.save(places.groupBy("shingle").agg(*figures).where(F.col("holders") > 1))
+    repeated = places.groupBy("shingle").agg(*figures).where(F.col("holders") > 1)
     return (
         join_skewed(wanted, repeated, ["shingle"])
         .where((F.col("least_id") < doc_id) | (F.col("least_digest") < digest))
@@ -126,7 +127,7 @@ def _holder_counts(work: corpus.Workspace, wanted: DataFrame, places: DataFrame)
     )
 
 
-def _probes(pending: DataFrame, rules: PassageRules) -> DataFrame:
+def _probes(pending: DataFrame, texts: DataFrame, copies: DataFrame, rules: PassageRules) -> DataFrame:
     """The places of the probes, each with its number of ``holders`` and a ``witness``."""
 
     def choose(batch: pa.RecordBatch) -> Columns:
@@ -139,7 +140,8 @@ def _probes(pending: DataFrame, rules: PassageRules) -> DataFrame:
         probes, witnesses = np.hstack(chosen)
         return *shingles.places(probes), holders[probes], shingles.hashes[witnesses]
 
-    return map_texts(pending, choose, f"{_PLACE_SCHEMA}, holders bigint, witness bigint")
+    rows = corpus.sieve(texts.select("ref", "text"), "ref", pending.select("ref"))[0].join(pending, "ref")
+    return map_texts(_with_copied(rows, copies), choose, f"{_PLACE_SCHEMA}, holders bigint, witness bigint")
 
 
 def _rarest(hashes: np.ndarray, holders: np.ndarray, is_copied: np.ndarray, rules: PassageRules) -> np.ndarray:
@@ -172,17 +174,19 @@ def _rarest(hashes: np.ndarray, holders: np.ndarray, is_copied: np.ndarray, rule
     return np.stack(np.divmod(np.unique(np.concatenate(pairs)), 2**32))
 
 
-def _candidates(work: corpus.Workspace, probes: DataFrame, places: DataFrame, reach: int) -> DataFrame:
-    """Each probing document with those of the first ``reach`` holders that are earlier and have the witness."""
+def _named(places: DataFrame, probes: DataFrame) -> DataFrame:
+    """The places of probes and witnesses, and a few others."""
+    return corpus.sieve(places, "shingle", probes.select(F.explode(F.array("shingle", "witness"))))[0]
 
-    def merged_places(name: str) -> Column:
-        return spans.merged(F.collect_set(spans.span("start", "end"))).alias(name)
 
-    named = corpus.sieve(places, "shingle", probes.select(F.explode(F.array("shingle", "witness"))))[0]
-    held = work.save(named.groupBy("shingle", F.col("ref").alias("source")).agg(merged_places("other")))
-    ranked = ordered.scan_short_keys(held, ["shingle"], ["source"], rank=ordered.row_number())
-    asked = probes.groupBy("ref", "shingle", "witness").agg(merged_places("own"))
-    pairs = join_skewed(asked, ranked.where(F.col("rank") <= reach), ["shingle"]).where(F.col("source") < F.col("ref"))
-    pairs = pairs.join(held.select(F.col("shingle").alias("witness"), "source"), ["witness", "source"], "left_semi")
-    sides = (spans.merged(F.flatten(F.collect_set(side))).alias(side) for side in ("own", "other"))
-    return pairs.groupBy("ref", "source").agg(*sides)
+def _candidates(probes: DataFrame, ranked: DataFrame, is_due: Column) -> DataFrame:
+    """Each probing document with those of the due holders that are earlier and have the witness."""
+    place, held = spans.span("start", "end"), ranked.withColumnRenamed("ref", "source")
+    pairs = (
+        probes.select("ref", "shingle", "witness", place.alias("own"))
+        .join(held.where(is_due).select("shingle", "source", place.alias("other")), "shingle")
+        .where(F.col("source") < F.col("ref"))
+        .join(held.select(F.col("shingle").alias("witness"), "source"), ["witness", "source"], "left_semi")
+    )
+    sides = (spans.merged(F.collect_set(side)).alias(side) for side in ("own", "other"))
+    return pairs.repartition("ref", "source").groupBy("ref", "source").agg(*sides)

@@ -20,15 +20,19 @@ nothing. Repeated rows are one document, and all get its result. ``source_ids``
 passage that is removed; the search for more ends there.
 """
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetgauge.llm import corpus, spans
-from fleetgauge.llm.compact_windows import compact_windows, overlaps
+from fleetgauge.llm.batches import Columns, map_partitions
+from fleetgauge.llm.compact_windows import compact_windows, interval_join, min_hash_counts
 from fleetgauge.llm.passage_checks import PassageRules, verified
 from fleetgauge.llm.passage_probes import further_copies
 from fleetgauge.operators import ordered
-from fleetgauge.operators.rows import with_computed
+
+_BOUNDS = ("first", "last", "end")
 
 
 def passage_report(docs: DataFrame, rules: PassageRules = PassageRules()) -> DataFrame:
@@ -46,11 +50,9 @@ def copied_spans(docs: DataFrame, rules: PassageRules = PassageRules()) -> DataF
     """``ref``, maximal ``spans`` and sorted ``source_ids`` of each document that repeats an earlier one's passage."""
     texts = corpus.texts(docs)
     with corpus.Workspace(docs.sparkSession) as work:
-        with corpus.Workspace(docs.sparkSession) as index:
-            links = _links(index, texts, rules)
-            candidates = work.save(_candidates(links, rules))
-            contested = work.save(_contested(index, links, texts, rules))
-        copies = work.save(verified(candidates, contested.select("ref", "text"), rules))
+        agreed = work.save(_agreements(_links(work, texts, rules), rules))
+        contested = work.save(corpus.with_text(agreed.drop("candidates"), texts))
+        copies = work.save(verified(agreed.select("ref", F.inline("candidates")), contested, rules))
         gathered = further_copies(work, contested, copies, rules).groupBy("ref").agg(
             spans.merged(F.collect_set(spans.span("start", "end"))).alias("spans"),
             F.sort_array(F.collect_set("source.doc_id")).alias("source_ids"),
@@ -63,14 +65,13 @@ def _links(work: corpus.Workspace, texts: DataFrame, rules: PassageRules) -> Dat
 
     The windows take as much room as the corpus, so they are computed twice rather than saved.
     """
-    windows = compact_windows(texts, rules)
-    repeated = work.save(windows.groupBy("min_hash").count().where(F.col("count") > 1))
+    repeated = work.save(min_hash_counts(texts, rules).where(F.col("count") > 1))
     linked = ordered.scan_short_keys(
-        corpus.sieve(windows, "min_hash", repeated.select("min_hash"))[0],
+        corpus.sieve(compact_windows(texts, rules), "min_hash", repeated.select("min_hash"))[0],
         ["min_hash"],
         ["ref", "first"],
         counts=repeated,
-        earliest=ordered.min_before(F.struct("ref", "first", "last", "end")),
+        earliest=ordered.min_before(F.struct("ref", *_BOUNDS)),
         previous=ordered.previous(F.xxhash64("ref", "first")),
         is_followed=ordered.has_next(),
     )
@@ -78,29 +79,37 @@ def _links(work: corpus.Workspace, texts: DataFrame, rules: PassageRules) -> Dat
     # A repeated row gives the same windows again.
     is_new = ~F.col("previous").eqNullSafe(F.xxhash64("ref", "first"))
     earliest = F.when(F.col("earliest.ref") != F.col("ref"), F.col("earliest")).alias("earliest")
-    kept = linked.where(is_shared & is_new).select("ref", F.struct("first", "last", "end", earliest).alias("one"))
-    return work.save(kept.repartition("ref").groupBy("ref").agg(F.collect_list("one").alias("windows")))
-
-
-def _candidates(links: DataFrame, rules: PassageRules) -> DataFrame:
-    """``ref`` and ``source``, with the ``own`` and the ``other`` spans that hold passages with enough agreement."""
-    bounds = F.struct("first", "last", "end").alias("own"), F.col("earliest").dropFields("ref").alias("other")
-    pairs = (
-        links.select("ref", F.inline("windows"))
-        .where(F.isnotnull("earliest"))
-        .groupBy("ref", F.col("earliest.ref").alias("source"))
-        .agg(F.collect_list(F.struct(*bounds)).alias("links"))
-        .where(F.size("links") >= rules.min_agreeing)
-    )
-    sides = {side: overlaps(F.col("links")[side], rules.min_agreeing) for side in ("own", "other")}
-    return with_computed(pairs, **sides).where((F.size("own") > 0) & (F.size("other") > 0)).drop("links")
+    window = F.struct(*_BOUNDS, earliest, F.xxhash64("earliest.ref").alias("source_hash"))
+    kept = linked.where(is_shared & is_new).select("ref", window.alias("one"))
+    return kept.repartition("ref").groupBy("ref").agg(F.collect_list("one").alias("windows"))
 
 
-def _contested(work: corpus.Workspace, links: DataFrame, texts: DataFrame, rules: PassageRules) -> DataFrame:
-    """The texts with passages of which enough min-hashes are ``shared``, or had by earlier documents (``suspect``)."""
-    stretches = with_computed(
-        links,
-        shared=overlaps(F.col("windows"), rules.min_agreeing),
-        suspect=overlaps(F.filter("windows", lambda one: F.isnotnull(one["earliest"])), rules.min_agreeing),
-    )
-    return corpus.with_text(work.save(stretches.where(F.size("shared") > 0).drop("windows")), texts)
+def _agreements(links: DataFrame, rules: PassageRules) -> DataFrame:
+    """The documents with passages of which enough min-hashes are ``shared``, or had by earlier ones (``suspect``).
+
+    Each of the ``candidates`` is a ``source``, with the ``own`` and the ``other`` spans on which the two agree.
+    """
+
+    def join(batch: pa.RecordBatch) -> Columns:
+        def agreeing(groups: np.ndarray, count: int, windows: pa.StructArray) -> pa.ListArray:
+            return interval_join(groups, count, [windows.field(name) for name in _BOUNDS], rules.min_agreeing)
+
+        windows = batch["windows"].flatten()
+        owners = np.repeat(np.arange(len(batch)), batch["windows"].value_lengths())
+        is_later = windows.field("earliest").is_valid().to_numpy(zero_copy_only=False)
+        later, later_owners = windows.filter(is_later), owners[is_later]
+        spans_of_all = agreeing(owners, len(batch), windows), agreeing(later_owners, len(batch), later)
+
+        source_numbers = later.field("source_hash").dictionary_encode().indices.to_numpy()
+        _, examples, pairs = np.unique(later_owners << 32 | source_numbers, return_index=True, return_inverse=True)
+        sides = [agreeing(pairs, len(examples), side) for side in (later, later.field("earliest"))]
+        agreed = np.flatnonzero(np.all([side.value_lengths().to_numpy() for side in sides], axis=0))
+        sources = later.field("earliest").field("ref").take(examples)
+        candidates = pa.StructArray.from_arrays([sources, *sides], ["source", "own", "other"]).take(agreed)
+        offsets = np.searchsorted(later_owners[examples[agreed]], np.arange(len(batch) + 1))
+        return batch["ref"], *spans_of_all, pa.ListArray.from_arrays(offsets, candidates)
+
+    ref, some = corpus.REF_TYPE, spans.SPANS_TYPE
+    candidate = f"struct<source: {ref}, own: {some}, other: {some}>"
+    schema = f"ref {ref}, shared {some}, suspect {some}, candidates array<{candidate}>"
+    return map_partitions(links, lambda batches: map(join, batches), schema).where(F.size("shared") > 0)
