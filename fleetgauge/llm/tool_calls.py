@@ -31,10 +31,12 @@ from pyspark.sql import functions as F
 
 from fleetgauge.llm.corpus import Workspace, text_of
 from fleetgauge.llm.json_schemas import canonical, parse_strictly, violations
-from fleetgauge.operators.rows import join_skewed, with_computed
+from fleetgauge.operators.rows import join_skewed, keep_first, with_computed
 
 CALLS_TYPE = "array<struct<id: string, name: string, arguments: string, depends_on: array<string>>>"
 
+_MESSAGE = ["conv", "place"]
+
 
 def format_messages(messages: DataFrame, tools: DataFrame) -> DataFrame:
     """Per message ``conv_id``, ``turn``, ``role``, ``position``, ``json`` and the sorted ``problems``.
@@ -48,8 +50,10 @@ def format_messages(messages: DataFrame, tools: DataFrame) -> DataFrame:
     first_calls = calls.groupBy("key").agg(F.min(F.struct("place", "step", "name")).alias("call"))
     results = work.save(_linked_results(rows, first_calls))
 
-    notes = _call_notes(calls, first_calls, results).join(_result_notes(results), ["conv", "place"], "full")
-    noted = rows.drop("tool_calls").distinct().join(notes, ["conv", "place"], "left")
+    # Dropping repeated rows and both joins share one shuffle of the texts.
+    noted = keep_first(rows.drop("tool_calls"), _MESSAGE, [F.lit(0)])
+    for notes in (_call_notes(calls, first_calls, results), _result_notes(results)):
+        noted = noted.join(work.save(notes), _MESSAGE, "left")
     message = F.struct(
         F.col("text").alias("content"), F.col("call.name").alias("name"), "role", "tool_call_id", "tool_calls"
     )
