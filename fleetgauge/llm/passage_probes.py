@@ -40,10 +40,11 @@ def further_copies(work: corpus.Workspace, texts: DataFrame, copies: DataFrame,
         return copies
 
     # Later probes are among the first ones, so their holders are ranked once.
-    ranked = work.save(ordered.scan_short_keys(_named(places, probes), ["shingle"], _ORDER, rank=ordered.row_number()))
+    named = corpus.sieve(places, "shingle", probes.select(F.explode(F.array("shingle", "witness"))))[0]
+    ranked = work.save(ordered.scan_short_keys(named, ["shingle"], _ORDER, rank=ordered.row_number()))
     tried, reach = 0, _FIRST_REACH
     while not probes.isEmpty():
-        candidates = work.save(_candidates(probes, _named(ranked, probes), F.col("rank").between(tried + 1, reach)))
+        candidates = _candidates(work, probes, ranked, F.col("rank").between(tried + 1, reach))
         copies = copies.union(work.save(verified(candidates, texts, rules)))
         has_more = F.col("holders") > reach
         unfinished = work.save(pending.join(probes.where(has_more).select("ref").distinct(), "ref"))
@@ -174,19 +175,25 @@ def _rarest(hashes: np.ndarray, holders: np.ndarray, is_copied: np.ndarray, rule
     return np.stack(np.divmod(np.unique(np.concatenate(pairs)), 2**32))
 
 
-def _named(places: DataFrame, probes: DataFrame) -> DataFrame:
-    """The places of probes and witnesses, and a few others."""
-    return corpus.sieve(places, "shingle", probes.select(F.explode(F.array("shingle", "witness"))))[0]
+def _candidates(work: corpus.Workspace, probes: DataFrame, ranked: DataFrame, is_due: Column) -> DataFrame:
+    """Each probing document with those of the due holders that are earlier and have the witness.
 
+    Both sides are first reduced to one row per document and shingle, which a periodic text has very often.
+    """
+    places = spans.merged(F.collect_list(spans.span("start", "end")))
+    held = ranked.withColumnRenamed("ref", "source")
+    due = corpus.sieve(held.where(is_due), "shingle", probes.select("shingle"))[0]
+    due = work.save(due.groupBy("shingle", "source").agg(places.alias("other")))
+    witnesses = held.select(F.col("shingle").alias("witness"), "source")
+    for name, wanted in (("witness", probes), ("source", due)):
+        witnesses = corpus.sieve(witnesses, name, wanted.select(name))[0]
 
-def _candidates(probes: DataFrame, ranked: DataFrame, is_due: Column) -> DataFrame:
-    """Each probing document with those of the due holders that are earlier and have the witness."""
-    place, held = spans.span("start", "end"), ranked.withColumnRenamed("ref", "source")
     pairs = (
-        probes.select("ref", "shingle", "witness", place.alias("own"))
-        .join(held.where(is_due).select("shingle", "source", place.alias("other")), "shingle")
+        probes.groupBy("ref", "shingle", "witness")
+        .agg(places.alias("own"))
+        .join(due, "shingle")
         .where(F.col("source") < F.col("ref"))
-        .join(held.select(F.col("shingle").alias("witness"), "source"), ["witness", "source"], "left_semi")
+        .join(witnesses, ["witness", "source"], "left_semi")
     )
-    sides = (spans.merged(F.collect_set(side)).alias(side) for side in ("own", "other"))
-    return pairs.repartition("ref", "source").groupBy("ref", "source").agg(*sides)
+    sides = (spans.merged(F.flatten(F.collect_set(side))).alias(side) for side in ("own", "other"))
+    return work.save(pairs.groupBy("ref", "source").agg(*sides))

@@ -22,7 +22,7 @@ passage that is removed; the search for more ends there.
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetgauge.llm import corpus, spans
@@ -51,15 +51,26 @@ def copied_spans(docs: DataFrame, rules: PassageRules = PassageRules()) -> DataF
     texts = corpus.texts(docs)
     with corpus.Workspace(docs.sparkSession) as work:
         agreed = work.save(_agreements(_links(work, texts, rules), rules))
-        contested = work.save(corpus.with_text(agreed.drop("candidates"), texts))
+        contested = work.save(corpus.with_text(agreed.withColumn("is_twin", _is_twin()).drop("candidates"), texts))
         copies = work.save(verified(agreed.select("ref", F.inline("candidates")), contested, rules))
-        gathered = further_copies(work, contested, copies, rules).groupBy("ref").agg(
+        copies = further_copies(work, contested.where(~F.col("is_twin")), copies, rules)
+        gathered = copies.groupBy("ref").agg(
             spans.merged(F.collect_set(spans.span("start", "end"))).alias("spans"),
             F.sort_array(F.collect_set("source.doc_id")).alias("source_ids"),
         )
         return corpus.Workspace(docs.sparkSession).save(gathered)
 
 
+def _is_twin() -> Column:
+    """Whether a document is checked whole against an earlier one with the same text, and so needs and adds nothing."""
+
+    def is_whole_copy(candidate: Column) -> Column:
+        is_whole = (candidate["own"] == F.col("shared")) & (candidate["other"] == F.col("shared"))
+        return is_whole & (candidate["source"]["digest"] == F.col("ref.digest"))
+
+    return F.exists("candidates", is_whole_copy)
+
+
 def _links(work: corpus.Workspace, texts: DataFrame, rules: PassageRules) -> DataFrame:
     """Per ``ref``, its ``windows`` whose min-hash repeats, each with the ``earliest`` if another document has that.
 
