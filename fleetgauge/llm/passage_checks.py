@@ -7,17 +7,20 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetgauge.llm import corpus, spans
-from fleetgauge.llm.batches import CHUNK_BYTES, Columns, chunks, map_partitions, offsets_of
+from fleetgauge.llm.batches import Columns, chunks, map_partitions, offsets_of
 from fleetgauge.llm.words import WHITE_SPACE, Words, run_hashes, scrambled
 from fleetgauge.operators.rows import join_skewed
 
 # Stands for words that run past the end of their stretch.
 _NO_SHINGLE = 0
-_PASSAGES_AT_ONCE = 2**13
+_PASSAGES_AT_ONCE = 2**11
+# Small enough for a hash table of the shingles to stay in the processor's cache.
+_CHUNK_BYTES = 2**18
 
 
 @dataclass(frozen=True)
@@ -55,17 +58,15 @@ def verified(candidates: DataFrame, texts: DataFrame, rules: PassageRules) -> Da
 
     def verify(batch: pa.RecordBatch) -> Columns:
         own, other = _Stretches(batch["own_texts"], rules), _Stretches(batch["other_texts"], rules)
-        runs = [own.firsts[row] + _similar_runs(*own.of(row), *other.of(row), rules) for row in range(len(batch))]
-        rows = np.repeat(np.arange(len(batch)), [len(found) for found in runs])
-        firsts, stops = np.concatenate(runs).T
-        stretches = own.words.text_numbers(firsts)
+        firsts, stops = _similar_runs(own, other, rules)
+        rows, stretches = own.candidates[firsts], own.words.text_numbers(firsts)
         shifts = batch["own"].flatten().field("start").to_numpy()[stretches] - own.words.text_offsets[stretches]
         starts, ends = own.words.starts[firsts] + shifts, own.words.ends[stops - 1] + shifts
         return batch["ref"].take(rows), batch["source"].take(rows), starts, ends
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in batches:
-            yield from (verify(batch[part]) for part in chunks(batch["size"].to_numpy(), CHUNK_BYTES))
+            yield from (verify(batch[part]) for part in chunks(batch["size"].to_numpy(), _CHUNK_BYTES))
 
     sized = _with_texts(candidates, texts).withColumn("size", spans.covered(F.concat("own", "other")))
     return map_partitions(sized, run, f"ref {corpus.REF_TYPE}, source {corpus.REF_TYPE}, start int, end int")
@@ -82,56 +83,61 @@ def _with_texts(candidates: DataFrame, texts: DataFrame) -> DataFrame:
 
 
 class _Stretches:
-    """One side of a batch of candidates: the words and shingles of each candidate's spans."""
+    """One side of a batch of candidates: the words and shingles of their spans, and where passages start.
+
+    Shingles are hashed with the number of their candidate. So all candidates are compared at once, and yet each
+    meets only its own other side.
+    """
 
     def __init__(self, texts: pa.ListArray, rules: PassageRules) -> None:
         self.words = Words.split(texts.flatten(), WHITE_SPACE)
-        self.firsts = self.words.firsts[offsets_of(texts.value_lengths().to_numpy())]
-        self._shingles = scrambled(run_hashes(self.words.hashes(), rules.shingle_words))
-        words_left = np.repeat(self.words.firsts[1:], np.diff(self.words.firsts)) - np.arange(len(self.words.starts))
-        self._shingles[words_left[: len(self._shingles)] < rules.shingle_words] = _NO_SHINGLE
-        self._starts_passage = words_left >= rules.min_words
-
-    def of(self, candidate: int) -> tuple[np.ndarray, np.ndarray]:
-        """A candidate's shingles, and the places among them at which a passage starts."""
-        own = slice(self.firsts[candidate], self.firsts[candidate + 1])
-        return self._shingles[own], np.flatnonzero(self._starts_passage[own])
-
-
-def _similar_runs(
-    own: np.ndarray, own_starts: np.ndarray, other: np.ndarray, other_starts: np.ndarray, rules: PassageRules
-) -> np.ndarray:
-    """First and stop word of each run of passages in ``own`` that have a similar passage in ``other``.
+        lengths = np.diff(self.words.firsts)
+        words_left = np.repeat(self.words.firsts[1:], lengths) - np.arange(len(self.words.starts))
+        self.candidates = np.repeat(pc.list_parent_indices(texts).to_numpy(), lengths)
+        hashes = run_hashes(self.words.hashes(), rules.shingle_words)
+        self.shingles = scrambled(hashes + self.candidates[: len(hashes)].view(np.uint64))
+        self.shingles[words_left[: len(hashes)] < rules.shingle_words] = _NO_SHINGLE
+        self.starts = np.flatnonzero(words_left >= rules.min_words)
+        self.sums = _sums(self.shingles, rules.shingles)[self.starts]
+        self._first_passages = np.searchsorted(self.candidates[self.starts], np.arange(len(texts) + 1))
+        self._midpoints = (self.starts[:-1] + self.starts[1:]) // 2
+
+    def nearest_starts(self, places: np.ndarray, candidates: np.ndarray) -> np.ndarray:
+        """For each place, the nearest at which a passage of the given candidate starts."""
+        first, stop = self._first_passages[candidates], self._first_passages[candidates + 1]
+        return self.starts[np.searchsorted(self._midpoints, places).clip(first, stop - 1)]
+
+
+def _similar_runs(own: _Stretches, other: _Stretches, rules: PassageRules) -> np.ndarray:
+    """First above stop word of each run of passages in ``own`` that have a similar passage in ``other``.
 
     A run begins and ends with a shingle that both have, so the words around a copy are left alone.
     """
     width = rules.shingles
-    partners = _first_places(own, other)
-    shared = np.flatnonzero((partners >= 0) & (own != _NO_SHINGLE))
-    if len(shared) < rules.least_shared:
-        return np.zeros((0, 2), np.int64)
-    sums = _sums(own, width)[own_starts]
-    is_similar = _first_places(sums, _sums(other, width)[other_starts]) >= 0
+    partners = _first_places(own.shingles, other.shingles)
+    is_shared = (partners >= 0) & (own.shingles != _NO_SHINGLE)
+    shared, shared_before = np.flatnonzero(is_shared), offsets_of(is_shared)
+    lows, highs = shared_before[own.starts], shared_before[own.starts + width]
+    is_similar = _first_places(own.sums, other.sums) >= 0
 
     # A passage without an equal is compared with the one that its first or its last shared shingle lines up.
     # Of passages with the same shingles, as in periodic text, one stands for all.
-    lows, highs = np.searchsorted(shared, own_starts), np.searchsorted(shared, own_starts + width)
     unsure = np.flatnonzero((highs - lows >= rules.least_shared) & ~is_similar)
-    _, examples, kinds = np.unique(sums[unsure], return_index=True, return_inverse=True)
+    _, examples, kinds = np.unique(own.sums[unsure], return_index=True, return_inverse=True)
     examples = unsure[examples]
     for edges in (lows, highs - 1):
-        for block in in_blocks(examples[~is_similar[examples]]):
-            pivots, starts = shared[edges[block]], own_starts[block]
-            facing, along = _nearest(other_starts, partners[pivots] - (pivots - starts)), np.arange(width)
-            similarities = _jaccard(own[starts[:, None] + along], other[facing[:, None] + along])
-            is_similar[block] = similarities >= rules.similarity
+        for block in in_blocks(np.sort(examples[~is_similar[examples]])):
+            pivots, starts = shared[edges[block]], own.starts[block]
+            facing = other.nearest_starts(partners[pivots] - (pivots - starts), own.candidates[starts])
+            sets = sliding_window_view(own.shingles, width)[starts], sliding_window_view(other.shingles, width)[facing]
+            is_similar[block] = _jaccard(*sets) >= rules.similarity
     is_similar[unsure] = is_similar[examples][kinds]
 
     firsts, stops = shared[lows[is_similar]], shared[highs[is_similar] - 1] + rules.shingle_words
     is_apart = np.ones(len(firsts) + 1, bool)
     is_apart[1:-1] = firsts[1:] >= stops[:-1]
-    runs = np.column_stack([firsts[is_apart[:-1]], stops[is_apart[1:]]])
-    return runs[runs[:, 1] - runs[:, 0] >= rules.min_words]
+    runs = np.stack([firsts[is_apart[:-1]], stops[is_apart[1:]]])
+    return runs[:, runs[1] - runs[0] >= rules.min_words]
 
 
 def in_blocks(passages: np.ndarray) -> Iterator[np.ndarray]:
@@ -150,10 +156,6 @@ def _first_places(values: np.ndarray, among: np.ndarray) -> np.ndarray:
     return pc.index_in(values, value_set=pa.array(among)).fill_null(-1).to_numpy()
 
 
-def _nearest(ascending: np.ndarray, targets: np.ndarray) -> np.ndarray:
-    return ascending[np.searchsorted((ascending[:-1] + ascending[1:]) / 2, targets)]
-
-
 def count_distinct(rows: np.ndarray) -> np.ndarray:
     """The number of distinct values in each row of a matrix."""
     return np.count_nonzero(np.diff(np.sort(rows)), axis=1) + 1

@@ -6,9 +6,9 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from fleetgauge.llm import corpus, passage_probes, passages, queries
+from fleetgauge.llm import corpus, passage_probes, passages, queries, spans
 from fleetgauge.llm.compact_windows import compact_windows
-from fleetgauge.llm.passage_checks import PassageRules
+from fleetgauge.llm.passage_checks import PassageRules, verified
 from fleetgauge.operators import ordered
 from tests.llm.corpora import ODD, documents, prose, stored, survivors
 
@@ -92,6 +92,19 @@ def test_copies_are_found_among_many_documents_that_have_all_their_shingles(spar
     assert found == {30: ([passage], 20), 40: ([texts[40]], 20)}
 
 
+def test_candidates_that_are_checked_together_meet_only_their_own_source(spark):
+    first, second = prose(1, 70), prose(2, 70)
+    texts = dict(enumerate([first, second, edited(first, 70), second]))
+    refs = {doc_id: (doc_id, 0) for doc_id in texts}
+    whole = {doc_id: [(0, len(text.encode()))] for doc_id, text in texts.items()}
+    ref, some = corpus.REF_TYPE, spans.SPANS_TYPE
+    pairs = [(refs[own], refs[other], whole[own], whole[other]) for own in (2, 3) for other in (0, 1)] * 20
+    candidates = spark.createDataFrame(pairs, f"ref {ref}, source {ref}, own {some}, other {some}")
+    held = spark.createDataFrame([(refs[at], text.encode()) for at, text in texts.items()], f"ref {ref}, text binary")
+    copies = verified(candidates, held, PassageRules()).select("ref.doc_id", "source.doc_id", "start", "end")
+    assert Counter(map(tuple, copies.collect())) == {(2, 0, *whole[2][0]): 20, (3, 1, *whole[3][0]): 20}
+
+
 def test_any_source_that_lacks_few_enough_shingles_has_a_probe_and_its_witness():
     draw, rules = np.random.default_rng(1), PassageRules()
     for _ in range(2000):
