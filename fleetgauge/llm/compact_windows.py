@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 
 from fleetgauge.llm import corpus
 from fleetgauge.llm.batches import Columns, map_texts, ranges
+from fleetgauge.llm.hash_counts import repeated_hashes
 from fleetgauge.llm.passage_checks import PassageRules
 from fleetgauge.llm.words import WHITE_SPACE, Words, run_hashes, scrambled
 
@@ -42,13 +43,13 @@ def compact_windows(texts: DataFrame, rules: PassageRules = PassageRules()) -> D
     return map_texts(texts, index, schema, _CHUNK_BYTES)
 
 
-def min_hash_counts(texts: DataFrame, rules: PassageRules = PassageRules()) -> DataFrame:
-    """The ``count`` of windows with each ``min_hash``."""
+def repeated_min_hashes(texts: DataFrame, rules: PassageRules = PassageRules()) -> DataFrame:
+    """Each ``min_hash`` that more than one window has, with their ``count``."""
 
-    def index(batch: pa.RecordBatch) -> Columns:
-        return _windows(Words.split(batch["text"], WHITE_SPACE), rules)[:1]
+    def min_hashes(chunk: pa.Array) -> np.ndarray:
+        return _windows(Words.split(chunk, WHITE_SPACE), rules)[0]
 
-    return map_texts(texts.select("text"), index, "min_hash bigint", _CHUNK_BYTES).groupBy("min_hash").count()
+    return repeated_hashes(texts, min_hashes, _CHUNK_BYTES).withColumnRenamed("hash", "min_hash")
 
 
 def interval_join(groups: np.ndarray, count: int, bounds: Sequence[pa.Array], depth: int) -> pa.ListArray:

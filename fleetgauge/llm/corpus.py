@@ -34,14 +34,15 @@ class Workspace(Scratch):
     """
 
     def save(self, rows: DataFrame) -> DataFrame:
-        files = _input_bytes(rows) // _BYTES_PER_FILE + 1
+        files = input_bytes(rows) // _BYTES_PER_FILE + 1
         if files * _PARTITIONS_PER_FILE < int(self.spark.conf.get("spark.sql.shuffle.partitions")):
             rows = rows.repartition(files)
         with overridden(prepare(self.spark), {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
             return super().save(rows)
 
 
-def _input_bytes(rows: DataFrame) -> int:
+def input_bytes(rows: DataFrame) -> int:
+    """The stored size of the tables that ``rows`` come from. It is very large where Spark does not know it."""
     sources = rows._jdf.queryExecution().analyzed().collectLeaves()
     return sum(int(sources.apply(number).stats().sizeInBytes()) for number in range(sources.size()))
 

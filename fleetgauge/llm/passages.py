@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from fleetgauge.llm import corpus, spans
 from fleetgauge.llm.batches import Columns, map_partitions
-from fleetgauge.llm.compact_windows import compact_windows, interval_join, min_hash_counts
+from fleetgauge.llm.compact_windows import compact_windows, interval_join, repeated_min_hashes
 from fleetgauge.llm.passage_checks import PassageRules, verified
 from fleetgauge.llm.passage_probes import further_copies
 from fleetgauge.operators import ordered
@@ -76,7 +76,7 @@ def _links(work: corpus.Workspace, texts: DataFrame, rules: PassageRules) -> Dat
 
     The windows take as much room as the corpus, so they are computed twice rather than saved.
     """
-    repeated = work.save(min_hash_counts(texts, rules).where(F.col("count") > 1))
+    repeated = work.save(repeated_min_hashes(texts, rules))
     linked = ordered.scan_short_keys(
         corpus.sieve(compact_windows(texts, rules), "min_hash", repeated.select("min_hash"))[0],
         ["min_hash"],
