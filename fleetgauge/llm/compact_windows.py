@@ -71,29 +71,34 @@ def interval_join(groups: np.ndarray, count: int, bounds: Sequence[pa.Array], de
 
 def _windows(words: Words, rules: PassageRules) -> np.ndarray:
     """The min-hash of each window, and the words at which its first and its last passage start."""
-    shingles, parts = run_hashes(words.hashes(), rules.shingle_words), []
-    for seed in scrambled(np.arange(1, rules.hashes + 1, dtype=np.uint64)):
-        hashes = scrambled(shingles ^ seed)
-        lefts, roots, rights = _wide_nodes(hashes, words.firsts, rules)
-        firsts, lasts = np.maximum(lefts, roots - rules.shingles + 1), np.minimum(roots, rights - rules.shingles)
-        parts.append(np.stack([hashes[roots].view(np.int64), firsts, lasts]))
-    return np.concatenate(parts, axis=1)
-
-
-def _wide_nodes(hashes: np.ndarray, firsts: np.ndarray, rules: PassageRules) -> np.ndarray:
-    """Left bound, root and right bound of the Cartesian trees' nodes that can hold a passage.
-
-    The trees of all texts are split from the top, a level at a time. The low half of each value is its
-    shuffled position. That finds the root from the minimum, and keeps the tree of a periodic text shallow.
+    shingles = run_hashes(words.hashes(), rules.shingle_words)
+    seeds = scrambled(np.arange(1, rules.hashes + 1, dtype=np.uint64))
+    positions = ranges(0, np.diff(words.firsts))[: len(shingles)].view(np.uint64) * _SHUFFLE & _LOW_HALF
+    # A row per hash function, with a spare place at which the last text's right bound can point.
+    values = np.zeros((rules.hashes, len(shingles) + 1), np.uint64)
+    for row, seed in zip(values, seeds):
+        np.bitwise_or(scrambled(shingles ^ seed) & ~_LOW_HALF, positions, out=row[:-1])
+
+    texts = np.column_stack([words.firsts[:-1], words.firsts[1:] - rules.shingle_words + 1])
+    bounds = np.concatenate([texts + number * values.shape[1] for number in range(rules.hashes)])
+    nodes = _wide_nodes(values.ravel(), bounds, rules.shingles)
+    functions = nodes[0] // values.shape[1]
+    lefts, roots, rights = nodes - functions * values.shape[1]
+    firsts, lasts = np.maximum(lefts, roots - rules.shingles + 1), np.minimum(roots, rights - rules.shingles)
+    return np.stack([scrambled(shingles[roots] ^ seeds[functions]).view(np.int64), firsts, lasts])
+
+
+def _wide_nodes(values: np.ndarray, bounds: np.ndarray, width: int) -> np.ndarray:
+    """Left bound, root and right bound of the nodes of at least ``width`` values, in a Cartesian tree per ``bounds``.
+
+    All trees are split from the top, a level at a time. The low half of each value is its shuffled position
+    within its bounds. That finds the root from the minimum, and keeps the tree of a periodic text shallow.
     """
-    positions = ranges(0, np.diff(firsts))[: len(hashes)].astype(np.uint64)
-    values = np.append(hashes & ~_LOW_HALF | positions * _SHUFFLE & _LOW_HALF, np.uint64(0))
-    origins, bounds = firsts[:-1], np.column_stack([firsts[:-1], firsts[1:] - rules.shingle_words + 1])
-    levels = [np.zeros((3, 0), np.int64)]
-    while (is_wide := bounds[:, 1] - bounds[:, 0] >= rules.shingles).any():
-        origins, bounds = origins[is_wide], bounds[is_wide]
+    origins, levels = bounds[:, 0], [np.zeros((3, 0), np.int64)]
+    while len(wide := np.flatnonzero(bounds[:, 1] - bounds[:, 0] >= width)):
+        origins, bounds = origins[wide], bounds.take(wide, axis=0)
         least = np.minimum.reduceat(values[: bounds[-1, 1] + 1], bounds.ravel())[::2]
-        roots = origins + (least * _UNSHUFFLE & _LOW_HALF).astype(np.int64)
+        roots = origins + (least * _UNSHUFFLE & _LOW_HALF).view(np.int64)
         lefts, rights = bounds.T
         levels.append(np.stack([lefts, roots, rights]))
         origins, bounds = origins.repeat(2), np.column_stack([lefts, roots, roots + 1, rights]).reshape(-1, 2)
