@@ -1,9 +1,13 @@
-"""Canonical JSON and JSON Schema validation as column expressions, on Spark's variant type.
+"""Validation against JSON Schema (draft 2020-12) as a column expression, on Spark's variant type.
 
-Schemas are data: each row may bring its own, of any depth. These keywords are checked, and others are
-ignored: ``type``, ``enum``, ``const``, ``required``, ``properties``, ``additionalProperties``, ``items``,
-``minimum``, ``maximum``, ``exclusiveMinimum``, ``exclusiveMaximum``, ``minLength``, ``maxLength``,
-``minItems`` and ``maxItems``. The schema ``false`` allows nothing.
+Schemas are data: each row may bring its own, of any depth. An expression cannot call itself, so the check goes
+down a level at a time. A *node* is a value with a schema, and each of its keywords is a *rule*. A rule is broken by
+the value itself, or gives nodes that must all hold, or is a *choice*, such as ``anyOf``, of which only some
+*branches* must. A fault in a branch counts against that branch alone, and choices are settled from the deepest up.
+
+Annotations such as ``format``, and unknown keywords, are ignored. What cannot be checked is never passed in
+silence, but reported as ``$.path: unchecked keyword``: the keywords in ``UNCHECKED``, a pattern that Java cannot
+compile, and a ``$ref`` that is no JSON pointer into the same schema or that leads back to itself for the same value.
 """
 
 from operator import ge, gt, le, lt
@@ -11,8 +15,24 @@ from operator import ge, gt, le, lt
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from fleetgauge.llm.canonical_json import bound
+
+UNCHECKED = (
+    "unevaluatedProperties",
+    "unevaluatedItems",
+    "$dynamicRef",
+    "$recursiveRef",
+    "dependencies",
+    "additionalItems",
+)
+
 _OBJECT, _ARRAY = "map<string, variant>", "array<variant>"
-_NODES = "array<struct<path: string, value: variant, schema: variant>>"
+_NODES = "array<struct<path: string, value: variant, schema: variant, branch: string, followed: array<string>>>"
+_FAULT = "struct<branch: string, message: string>"
+_CHOICES = f"array<struct<nodes: {_NODES}, least: double, most: double, fault: {_FAULT}>>"
+# The branch of the nodes that are under no choice.
+_TRUNK = ""
+_CHOICE_KEYWORDS = ("anyOf", "oneOf", "not", "then", "else", "contains")
 
 # For each bound of JSON Schema: the type that it applies to, and the comparison that breaks it.
 _BOUNDS = {
@@ -24,96 +44,293 @@ _BOUNDS = {
     "maxLength": ("string", gt),
     "minItems": ("array", lt),
     "maxItems": ("array", gt),
+    "minProperties": ("object", lt),
+    "maxProperties": ("object", gt),
 }
 
 
-def parse_strictly(text: Column) -> Column:
-    """The text's one JSON value. Null if it is broken, has anything after the value, or repeats a key."""
-    # Spark stops reading after the first value, so the text is also read as the content of an array.
-    closed = F.try_parse_json(F.concat(F.lit("[["), text, F.lit("],"), F.xxhash64(text), F.lit("]")))
-    is_one_value = F.size(F.try_variant_get(closed, "$[0]", _ARRAY)) == 1
-    reached_end = F.try_variant_get(closed, "$[1]", "bigint") == F.xxhash64(text)
-    # Written and read once more, 1e3 and 1000.0 both become 1000.
-    return F.when(is_one_value & reached_end, F.try_parse_json(F.to_json(F.try_parse_json(text))))
+def violations(value: Column, schema: Column) -> Column:
+    """The sorted ways in which a variant breaks a schema, such as ``$.limit: maximum``."""
 
+    def descend(state: Column, depth: Column) -> Column:
+        def apply(rules: Column) -> Column:
+            demanded = F.flatten(F.array_compact(F.transform(rules, lambda rule: _demands(rule, schema))))
+            faults = F.flatten(F.array_compact(F.transform(rules, lambda rule: _faults(rule, schema))))
+            return bound(
+                F.transform(F.filter(rules, lambda rule: rule["keyword"].isin(*_CHOICE_KEYWORDS)), _choice),
+                lambda choices: F.struct(
+                    F.concat(demanded, F.flatten(choices["nodes"])).alias("nodes"),
+                    F.concat(state["faults"], faults).alias("faults"),
+                    F.concat(F.array(choices), state["choices"]).alias("choices"),
+                ),
+            )
 
-def canonical(value: Column) -> Column:
-    """JSON without white space, with the keys of variants sorted and their escapes and decimals in one form.
+        rules = F.transform(state["nodes"], lambda node, index: _rules(node, F.concat_ws("/", depth, index)))
+        return F.when(F.size(state["nodes"]) > 0, bound(F.flatten(F.array_compact(rules)), apply)).otherwise(state)
 
-    A number that was written with an exponent keeps one if it is below 0.001 or at least ten million.
-    """
-    return F.to_json(value, {"ignoreNullFields": "true"})
+    def finish(state: Column) -> Column:
+        faults = F.aggregate(state["choices"], state["faults"], _settled)
+        return F.sort_array(F.array_distinct(F.filter(faults, lambda fault: fault["branch"] == _TRUNK)["message"]))
 
+    start = F.struct(F.array(F.struct(F.lit("$"), value, schema, F.lit(_TRUNK), F.array())), F.array(), F.array())
+    start = start.cast(f"struct<nodes: {_NODES}, faults: array<{_FAULT}>, choices: array<{_CHOICES}>>")
+    return F.aggregate(F.sequence(F.lit(0), _deepest_level(value, schema)), start, descend, finish)
 
-def violations(value: Column, schema: Column) -> Column:
-    """The sorted ways in which a variant breaks a schema, such as ``$.limit: maximum``."""
 
-    def check_level(state: Column, _: Column) -> Column:
-        found = F.concat(state["found"], F.flatten(F.transform(state["nodes"], _own_violations)))
-        return F.struct(F.flatten(F.transform(state["nodes"], _children)).alias("nodes"), found.alias("found"))
+def _deepest_level(value: Column, schema: Column) -> Column:
+    """A path passes each object of the schema once, in at most two levels. With references, once per nested value."""
 
-    # A schema is no deeper than it has opening braces, plus one for ``false``.
-    levels = F.sequence(F.lit(0), F.regexp_count(F.to_json(schema), F.lit(r"\{")))
-    start = F.struct(F.array(_node(F.lit("$"), value, schema)), F.array())
-    start = start.cast(f"struct<nodes: {_NODES}, found: array<string>>")
-    return F.aggregate(levels, start, check_level, lambda state: F.sort_array(state["found"]))
+    def levels(text: Column) -> Column:
+        # The parser allows no deeper value.
+        nesting = F.least(F.regexp_count(F.to_json(value), F.lit(r"[\[{]")), F.lit(1000))
+        return 2 * F.regexp_count(text, F.lit(r"\{")) * F.when(text.contains("$ref"), nesting + 1).otherwise(1)
 
+    return bound(F.to_json(schema), levels)
 
-def _node(path: Column, value: Column, schema: Column) -> Column:
-    return F.struct(path.alias("path"), value.alias("value"), schema.alias("schema"))
 
+def _rules(node: Column, label: Column) -> Column:
+    """A node's keywords, each with its ``argument`` and what the checks ask of the value. Null for no schema."""
+    refusal = F.when(F.to_json(node["schema"]) == "false", F.create_map(F.lit("not allowed"), node["schema"]))
+    members, elements = node["value"].try_cast(_OBJECT), node["value"].try_cast(_ARRAY)
+    facts = {"kind": _json_type(node["value"]), "members": members, "elements": elements, "label": label}
 
-def _keyword(node: Column, name: str, kind: str = "variant") -> Column:
-    return F.try_variant_get(node["schema"], f"$.{name}", kind)
+    def per_keyword(known: Column) -> Column:
+        entries = F.map_entries(F.coalesce(node["schema"].try_cast(_OBJECT), refusal))
+        shared = node.alias("node"), *(known[name].alias(name) for name in facts)
+        return F.transform(
+            entries, lambda entry: F.struct(entry["key"].alias("keyword"), entry["value"].alias("argument"), *shared)
+        )
+
+    return bound(F.struct(*(fact.alias(name) for name, fact in facts.items())), per_keyword)
 
 
 def _json_type(value: Column) -> Column:
-    spark_type = F.substring_index(F.schema_of_variant(value), "<", 1)
-    named_alike = spark_type.isin("OBJECT", "ARRAY", "STRING", "BOOLEAN")
-    return F.when(named_alike, F.lower(spark_type)).when(F.is_variant_null(value), "null").otherwise("number")
+    def named(spark_type: Column) -> Column:
+        is_alike = spark_type.isin("OBJECT", "ARRAY", "STRING", "BOOLEAN")
+        return F.when(is_alike, F.lower(spark_type)).when(F.is_variant_null(value), "null").otherwise("number")
+
+    return bound(F.substring_index(F.schema_of_variant(value), "<", 1), named)
+
+
+def _by_keyword(rule: Column, cases: dict[str, Column]) -> Column:
+    """The case of the rule's keyword, or null. No other case is computed."""
+    (first, result), *others = cases.items()
+    chosen = F.when(rule["keyword"] == first, result)
+    for keyword, result in others:
+        chosen = chosen.when(rule["keyword"] == keyword, result)
+    return chosen
 
 
-def _children(node: Column) -> Column:
-    """The members or elements of a value for which there is a schema."""
+def _sibling(rule: Column, keyword: str, kind: str = "variant") -> Column:
+    return F.try_variant_get(rule["node"]["schema"], f"$.{keyword}", kind)
 
-    def member(entry: Column) -> Column:
-        declared = F.try_element_at(_keyword(node, "properties", _OBJECT), entry["key"])
-        schema = F.coalesce(declared, _keyword(node, "additionalProperties"))
-        return _node(F.concat(node["path"], F.lit("."), entry["key"]), entry["value"], schema)
 
-    def element(value: Column, index: Column) -> Column:
-        return _node(F.concat(node["path"], F.lit("["), index, F.lit("]")), value, _keyword(node, "items"))
+def _faults(rule: Column, root: Column) -> Column:
+    """What is wrong with the value itself, whatever is inside it. May be null for nothing."""
+    node, argument, keyword = rule["node"], rule["argument"], rule["keyword"]
 
-    children = F.coalesce(
-        F.transform(F.map_entries(node["value"].try_cast(_OBJECT)), member),
-        F.transform(node["value"].try_cast(_ARRAY), element),
-        F.array().cast(_NODES),
+    def missing(names: Column) -> Column:
+        absent = F.array_except(names, F.map_keys(rule["members"]))
+        return F.transform(absent, lambda name: _fault(node["branch"], _member_path(node, name), keyword))
+
+    dependent = F.map_filter(argument.try_cast("map<string, array<string>>"), lambda name, _: _has(rule, name))
+    pointer = argument.try_cast("string")
+    is_unusable = {
+        "pattern": (rule["kind"] == "string") & ~_compiles(argument.try_cast("string")),
+        "patternProperties": ~F.forall(F.map_keys(argument.try_cast(_OBJECT)), _compiles),
+        "$ref": F.array_contains(node["followed"], pointer) | F.isnull(_referred(root, pointer)),
+    }
+    unchecked = _fault(F.lit(_TRUNK), node["path"], F.concat(F.lit("unchecked "), keyword))
+    return (
+        F.when(keyword == "required", missing(argument.try_cast("array<string>")))
+        .when(keyword == "dependentRequired", missing(F.flatten(F.map_values(dependent))))
+        .when(keyword.isin(*UNCHECKED) | _by_keyword(rule, is_unusable), F.array(unchecked))
+        .when(_is_broken(rule), F.array(_fault(node["branch"], node["path"], keyword)))
     )
-    return F.filter(children, lambda child: child["schema"].isNotNull())
 
 
-def _own_violations(node: Column) -> Column:
-    """What is wrong with a value itself, whatever is inside it."""
-    value = node["value"]
-    number = value.try_cast("double")
-    measures = {"number": number, "string": F.length(value.try_cast("string")), "array": F.size(value.try_cast(_ARRAY))}
+def _is_broken(rule: Column) -> Column:
+    value, argument, kind = rule["node"]["value"], rule["argument"], rule["kind"]
+    number, text, limit = value.try_cast("double"), value.try_cast("string"), F.to_json(argument).try_cast("double")
+    measures = {
+        "number": number,
+        "string": F.length(text),
+        "array": F.size(rule["elements"]),
+        "object": F.size(rule["members"]),
+    }
+
+    def as_texts(values: Column) -> Column:
+        return F.transform(values, lambda one: F.to_json(one))
 
-    def given_type(kind: Column) -> Column:
-        allowed = F.coalesce(_keyword(node, "type", "array<string>"), F.array(_keyword(node, "type", "string")))
+    def has_type(allowed: Column) -> Column:
         is_integer = F.array_contains(allowed, "integer") & (kind == "number") & (F.rint(number) == number)
-        choices = F.transform(_keyword(node, "enum", _ARRAY), lambda choice: F.to_json(choice))
-        broken = {
-            "not allowed": F.to_json(node["schema"]) == "false",
-            "type": ~(F.array_contains(allowed, kind) | is_integer),
-            "enum": ~F.array_contains(choices, F.to_json(value)),
-            "const": F.to_json(_keyword(node, "const")) != F.to_json(value),
-        } | {
-            name: (kind == applies_to) & breaks(measures[applies_to], _keyword(node, name, "double"))
-            for name, (applies_to, breaks) in _BOUNDS.items()
-        }
-        return F.array(*(F.when(test, F.concat(node["path"], F.lit(f": {name}"))) for name, test in broken.items()))
-
-    absent = F.array_except(_keyword(node, "required", "array<string>"), F.map_keys(value.try_cast(_OBJECT)))
-    missing = F.transform(absent, lambda name: F.concat(node["path"], F.lit("."), name, F.lit(": required")))
-    own = F.transform(F.array(_json_type(value)), given_type)[0]
-    return F.array_compact(F.concat(own, F.coalesce(missing, F.array())))
+        return F.array_contains(allowed, kind) | is_integer
+
+    # As doubles, 0.3 would be no multiple of 0.1.
+    exact_remainder = F.try_mod(*(side.try_cast("decimal(38, 18)") for side in (value, argument)))
+    tests = {
+        "type": ~bound(F.coalesce(argument.try_cast("array<string>"), F.array(argument.try_cast("string"))), has_type),
+        "enum": ~F.array_contains(as_texts(argument.try_cast(_ARRAY)), F.to_json(value)),
+        "const": F.to_json(argument) != F.to_json(value),
+        "not allowed": F.lit(True),
+        "pattern": (kind == "string") & ~_matches(text, argument.try_cast("string")),
+        "multipleOf": (kind == "number") & (F.coalesce(exact_remainder, F.try_mod(number, limit)) != 0),
+        "uniqueItems": (F.to_json(argument) == "true")
+        & (F.size(F.array_distinct(as_texts(rule["elements"]))) < measures["array"]),
+    }
+    bounds = {name: (kind == of) & breaks(measures[of], limit) for name, (of, breaks) in _BOUNDS.items()}
+    return _by_keyword(rule, tests | bounds)
+
+
+def _demands(rule: Column, root: Column) -> Column:
+    """The nodes that must all hold for the rule to hold. May be null for none."""
+    node, argument = rule["node"], rule["argument"]
+    members, pointer = F.map_entries(rule["members"]), argument.try_cast("string")
+
+    def member(entry: Column, schema: Column) -> Column:
+        return _inner(node, _member_path(node, entry["key"]), entry["value"], schema)
+
+    def declared(schemas: Column) -> Column:
+        return F.transform(members, lambda entry: member(entry, F.try_element_at(schemas, entry["key"])))
+
+    def matching(pattern: Column) -> Column:
+        found = F.filter(members, lambda entry: _matches(entry["key"], pattern["key"]))
+        return F.transform(found, lambda entry: member(entry, pattern["value"]))
+
+    def undeclared(names: Column) -> Column:
+        def is_covered(entry: Column) -> Column:
+            return F.array_contains(names[0], entry["key"]) | F.exists(names[1], lambda by: _matches(entry["key"], by))
+
+        others = F.filter(members, lambda entry: ~is_covered(entry).eqNullSafe(True))
+        return F.transform(others, lambda entry: member(entry, argument))
+
+    def name_of(entry: Column) -> Column:
+        return _inner(node, _member_path(node, entry["key"]), entry["key"].cast("variant"), argument)
+
+    def item(value: Column, index: Column) -> Column:
+        prefix = F.when(rule["keyword"] == "items", F.array_size(_sibling(rule, "prefixItems", _ARRAY)))
+        schema = F.coalesce(F.get(argument.try_cast(_ARRAY), index), argument)
+        return _element(node, value, index, F.when(index >= F.coalesce(prefix, F.lit(0)), schema))
+
+    covered = F.array(*(F.map_keys(_sibling(rule, name, _OBJECT)) for name in ("properties", "patternProperties")))
+    dependent = F.map_filter(argument.try_cast(_OBJECT), lambda name, _: _has(rule, name))
+    referred = _under(node, _referred(root, pointer)).withField("followed", F.array_append(node["followed"], pointer))
+    items = F.transform(rule["elements"], item)
+    cases = {
+        "properties": bound(argument.try_cast(_OBJECT), declared),
+        "additionalProperties": bound(covered, undeclared),
+        "patternProperties": F.flatten(F.transform(F.map_entries(argument.try_cast(_OBJECT)), matching)),
+        "propertyNames": F.transform(members, name_of),
+        "items": items,
+        "prefixItems": items,
+        "allOf": _under_each(node, argument.try_cast(_ARRAY)),
+        "dependentSchemas": _under_each(node, F.map_values(dependent)),
+        "$ref": F.when(~F.array_contains(node["followed"], pointer), F.array(referred)),
+    }
+    return _by_keyword(rule, cases)
+
+
+def _choice(rule: Column) -> Column:
+    """The ``nodes`` of a choice, each a branch of its own, of which from ``least`` to ``most`` must hold."""
+    node, argument, condition = rule["node"], rule["argument"], _sibling(rule, "if")
+    negation = F.to_variant_object(F.struct(condition.alias("not")))
+    schemas = {
+        "anyOf": argument.try_cast(_ARRAY),
+        "oneOf": argument.try_cast(_ARRAY),
+        "not": F.array(argument),
+        "then": F.when(F.isnotnull(condition), F.array(negation, argument)),
+        "else": F.when(F.isnotnull(condition), F.array(condition, argument)),
+    }
+    elements = F.transform(rule["elements"], lambda value, index: _element(node, value, index, argument))
+    least = _by_keyword(rule, {"not": F.lit(0.0), "contains": _sibling(rule, "minContains", "double")})
+    most = {"not": F.lit(0.0), "oneOf": F.lit(1.0), "contains": _sibling(rule, "maxContains", "double")}
+
+    def branched(one: Column, index: Column) -> Column:
+        return one.withField("branch", F.concat_ws("/", rule["label"], rule["keyword"], index))
+
+    def of(nodes: Column) -> Column:
+        return F.struct(
+            F.coalesce(F.transform(nodes, branched), F.array()).alias("nodes"),
+            # A choice that does not apply to the value has no bound to miss.
+            F.when(F.isnotnull(nodes), F.coalesce(least, F.lit(1.0))).alias("least"),
+            _by_keyword(rule, most).alias("most"),
+            _fault(node["branch"], node["path"], rule["keyword"]).alias("fault"),
+        )
+
+    alternatives = _under_each(node, _by_keyword(rule, schemas))
+    return bound(F.when(rule["keyword"] == "contains", elements).otherwise(alternatives), of)
+
+
+def _settled(faults: Column, choices: Column) -> Column:
+    """Add the faults of one level's choices, given those of all that lies below them.
+
+    The branches are listed with a mark after each choice, and the faulty ones are taken out. The distance between
+    two marks then counts the branches that hold, in time linear in the level.
+    """
+    marked = F.transform(choices, lambda one, index: F.array_append(one["nodes"]["branch"], index.cast("string")))
+    sound = F.array_except(F.flatten(marked), faults["branch"])
+    marks = F.array_compact(F.transform(sound, lambda name, place: F.when(~name.contains("/"), place)))
+
+    def failed(places: Column) -> Column:
+        def fails(choice: Column, index: Column) -> Column:
+            holding = F.get(places, index) - F.coalesce(F.get(places, index - 1), F.lit(-1)) - 1
+            return (holding < choice["least"]) | (holding > choice["most"])
+
+        return F.filter(choices, fails)["fault"]
+
+    return F.when(F.size(choices) > 0, F.concat(faults, bound(marks, failed))).otherwise(faults)
+
+
+def _fault(branch: Column, path: Column, what: Column) -> Column:
+    return F.struct(branch.alias("branch"), F.concat(path, F.lit(": "), what).alias("message"))
+
+
+def _has(rule: Column, name: Column) -> Column:
+    return F.array_contains(F.map_keys(rule["members"]), name)
+
+
+def _member_path(node: Column, name: Column) -> Column:
+    return F.concat(node["path"], F.lit("."), name)
+
+
+def _under(node: Column, schema: Column) -> Column:
+    """The same value under another schema."""
+    return node.withField("schema", schema)
+
+
+def _under_each(node: Column, schemas: Column) -> Column:
+    return F.transform(schemas, lambda schema: _under(node, schema))
+
+
+def _inner(node: Column, path: Column, value: Column, schema: Column) -> Column:
+    """The node of a part of a value, for which no reference has been ``followed`` yet."""
+    inherited = node["branch"].alias("branch"), F.array().cast("array<string>").alias("followed")
+    return F.struct(path.alias("path"), value.alias("value"), schema.alias("schema"), *inherited)
+
+
+def _element(node: Column, value: Column, index: Column, schema: Column) -> Column:
+    return _inner(node, F.concat(node["path"], F.lit("["), index, F.lit("]")), value, schema)
+
+
+def _referred(root: Column, pointer: Column) -> Column:
+    """The part of a schema that a pointer such as ``#/$defs/Stop`` names, or null."""
+
+    def step(part: Column, token: Column) -> Column:
+        name = F.replace(F.replace(token, F.lit("~1"), F.lit("/")), F.lit("~0"), F.lit("~"))
+        by_index = F.get(part.try_cast(_ARRAY), token.try_cast("int"))
+        return F.coalesce(F.try_element_at(part.try_cast(_OBJECT), name), by_index)
+
+    def walk(tokens: Column) -> Column:
+        return F.when(tokens[0] == "#", F.aggregate(F.slice(tokens, 2, F.size(tokens)), root, step))
+
+    # In a fragment, a plus sign is no space.
+    return bound(F.split(F.try_url_decode(F.replace(pointer, F.lit("+"), F.lit("%2B"))), "/"), walk)
+
+
+def _compiles(pattern: Column) -> Column:
+    """Spark fails the job on a broken pattern, and has no other way to ask first."""
+    return F.isnotnull(F.try_reflect(F.lit("java.util.regex.Pattern"), F.lit("compile"), pattern))
+
+
+def _matches(text: Column, pattern: Column) -> Column:
+    return F.when(_compiles(pattern), F.regexp_like(text, pattern))

@@ -13,8 +13,9 @@ No message is dropped for being wrong; it gets ``problems`` instead:
 - ``missing_id``: a call has a null id.
 - ``duplicate_id``: an earlier call of the conversation has the same id, and gets the results.
 - ``unknown_tool``: ``tools`` has no usable schema of that name. Of several, the least as text counts.
-- ``invalid_json``: the arguments are null or not one JSON value. They are written as a string.
+- ``invalid_json``: the arguments are null, not one JSON value, or overflow a double. They are written as a string.
 - ``$.path: keyword``: the arguments break the schema.
+- ``$.path: unchecked keyword``: that part of the schema cannot be applied; see ``json_schemas``.
 - ``cycle``: a call is on or behind a cycle of dependencies. Such calls come last.
 - ``unknown_dependency``: a dependency is no call of this message or an earlier one.
 - ``unanswered``: no later message is a result for the call.
@@ -29,8 +30,9 @@ is ``unknown``, and null calls are skipped. Other columns are ignored, and no me
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetgauge.llm.canonical_json import canonical, parse_strictly
 from fleetgauge.llm.corpus import Workspace, text_of
-from fleetgauge.llm.json_schemas import canonical, parse_strictly, violations
+from fleetgauge.llm.json_schemas import violations
 from fleetgauge.operators.rows import join_skewed, keep_first, with_computed
 
 CALLS_TYPE = "array<struct<id: string, name: string, arguments: string, depends_on: array<string>>>"

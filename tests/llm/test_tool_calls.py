@@ -3,11 +3,13 @@
 import json
 import random
 import re
+from decimal import Decimal
 from graphlib import TopologicalSorter
 
 from pyspark.sql import functions as F
 
-from fleetgauge.llm.json_schemas import canonical, parse_strictly, violations
+from fleetgauge.llm.canonical_json import canonical, parse_strictly
+from fleetgauge.llm.json_schemas import violations
 from fleetgauge.llm.tool_calls import CALLS_TYPE, format_messages
 from tests.llm.corpora import plan_of
 
@@ -41,10 +43,10 @@ def result(turn, id_, conv=1):
     return conv, turn, "tool", f"result {turn}", None, id_
 
 
-def formatted(spark, rows):
+def formatted(spark, rows, tools=TOOLS):
     clashing = dict.fromkeys(["key", "place", "call", "conv"], F.lit(0))
     messages = spark.createDataFrame(rows, SCHEMA).withColumns(clashing)
-    out = format_messages(messages, spark.createDataFrame(TOOLS, "name string, parameters string"))
+    out = format_messages(messages, spark.createDataFrame(tools, "name string, parameters string"))
     assert not re.search("Python|Arrow|Pandas", plan_of(out))
     return out.orderBy("conv_id", "position").collect()
 
@@ -89,6 +91,30 @@ def test_equal_values_have_one_canonical_text(spark):
     assert dict(rows.select("text", canonical(parse_strictly(F.col("text")))).collect()) == expected
 
 
+def test_a_number_has_one_text_however_it_was_written(spark):
+    choose = random.Random(2)
+    numbers = [f"{choose.randint(-999, 999)}.{choose.randint(0, 99)}e{choose.randint(-35, 34)}" for _ in range(300)]
+    long = json.dumps('1e5 "\n' * 100_000)
+    expected = {text: f"{Decimal(text).normalize():f}" for text in numbers} | {
+        "[1e7, 10000000.0, 1E+7, 2e23]": "[10000000,10000000,10000000,200000000000000000000000]",
+        "[1e-4, 0.00010, -0e0, 1e-99999999999]": "[0.0001,0.0001,0,0]",
+        f"[1e40, {10**40}]": "[1.0E40,1.0E40]",
+        '{"1e3": "\\" 1e999", "b": [true, 1e1]}': '{"1e3":"\\" 1e999","b":[true,10]}',
+        long: long,
+    }
+    expected |= dict.fromkeys(["1e999", "[-1e99999999999]", "9" * 400, "01e3", "1e", "1.e3"])
+    rows = spark.createDataFrame([(text,) for text in expected], "text string")
+    assert dict(rows.select("text", canonical(parse_strictly(F.col("text")))).collect()) == expected
+
+
+def test_a_broken_pattern_in_one_tool_does_not_stop_the_others(spark):
+    tools = [("code", '{"anyOf": [{"pattern": "^[A-Z]+$"}, {"type": "null"}]}'), ("odd", '{"pattern": "("}')]
+    calls = [call(name + text, name=name, arguments=f'"{text}"') for name, _ in tools for text in "Aa"]
+    messages = [calling(0, *calls), *(result(1, one[0]) for one in calls)]
+    out = formatted(spark, messages, tools)
+    assert out[0].problems == ["codea $: anyOf", "oddA $: unchecked pattern", "odda $: unchecked pattern"]
+
+
 def test_calls_follow_their_dependencies_and_results_follow_their_calls(spark):
     rows = formatted(
         spark,
