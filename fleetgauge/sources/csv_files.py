@@ -25,6 +25,8 @@ from fleetgauge.sources.lines import BLOCK, in_block, placed_lines, plain_uri, r
 from fleetgauge.storage.folders import Scratch
 
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
+# The endings by which Spark knows a compressed file.
+_COMPRESSED = r"\.(gz|gzip|bz2|deflate|lz4|snappy|zst|zstd)$"
 
 
 @dataclass(frozen=True)
@@ -158,6 +160,9 @@ def _block_starts(steps: DataFrame) -> DataFrame:
         }
     )
     end = F.when(F.col("starts_inside"), F.col("end_if_inside")).otherwise(F.col("end_if_outside"))
+    # Spark drops a byte order mark unasked. It shows as three bytes too few, or two without a last newline.
+    # The size of a compressed file tells nothing, so there a mark stays dropped.
+    has_mark = (F.col("file_bytes") - F.sum("bytes").over(whole_file)).isin(2, 3) & ~F.col("path").rlike(_COMPRESSED)
     return blocks.select(
         *BLOCK,
         "starts_inside",
@@ -165,6 +170,5 @@ def _block_starts(steps: DataFrame) -> DataFrame:
         F.coalesce(F.max(F.col("lines_before") + end).over(before), F.lit(0)).alias("last_end"),
         F.coalesce(F.max(F.col("lines_before") + end).over(whole_file), F.lit(0)).alias("final_end"),
         F.coalesce(F.min(F.col("lines_before") + F.col("first_text")).over(whole_file), F.lit(1)).alias("header_line"),
-        # Spark drops a byte order mark unasked. It shows as three bytes too few, or two without a last newline.
-        (F.col("file_bytes") - F.sum("bytes").over(whole_file)).isin(2, 3).alias("has_mark"),
+        has_mark.alias("has_mark"),
     )

@@ -105,6 +105,19 @@ def test_line_ends_and_compression_do_not_change_the_records(spark, tmp_path):
     assert values(exports.records, "record_no", "record_text") == [(2, lines[1])] * 3 + [(5, lines[3])] * 3
 
 
+def test_a_compressed_file_of_any_size_keeps_its_header(spark, tmp_path):
+    content = f"{HEADER}\n{record(labels_raw='l' * 80)}\n".encode()
+    sizes = set()
+    for length in range(1, 150):
+        path = tmp_path / f"{length}.csv.gz"
+        # The name that gzip stores pads the file a byte at a time.
+        with path.open("wb") as file, gzip.GzipFile("n" * length, "wb", fileobj=file) as packed:
+            packed.write(content)
+        sizes.add(path.stat().st_size - len(content))
+    assert {2, 3} <= sizes
+    assert set(values(read(spark, tmp_path).files, "header_text")) == {HEADER}
+
+
 def test_every_file_gets_a_verdict_on_its_header(spark, tmp_path):
     write_export(tmp_path / "good one.csv", " pod ," + HEADER)
     write_export(tmp_path / "marked.csv", "\N{ZERO WIDTH NO-BREAK SPACE}" + HEADER, record())
