@@ -250,6 +250,12 @@ def compact(spark: SparkSession, *, store: str, before: date, target_bytes: int
     _print_rows(compaction.compact(spark, store, before, target_bytes).orderBy("day"))
 
 
+@command
+def compact_table(spark: SparkSession, table: str, *, target_bytes: int = compaction.TARGET_FILE_BYTES) -> None:
+    """Gather the small writes of a table that jobs append to, such as a quarantine or a stream's log."""
+    print(json.dumps(compaction.compact_table(spark, table, target_bytes)))
+
+
 @command
 def rollup(spark: SparkSession, *, store: str, table: str) -> None:
     """Bring an hourly summary table up to date with the store."""

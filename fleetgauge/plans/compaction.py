@@ -1,25 +1,26 @@
-"""Rewriting the many small files that frequent appends leave in the store."""
+"""Rewriting the many small files that frequent appends leave in the store and in other tables."""
 
 import math
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterable
 from dataclasses import dataclass, replace
 from datetime import UTC, date, datetime, time
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetgauge.functions.times import END_OF_TIME
 from fleetgauge.schema import READING_COLUMNS
+from fleetgauge.session import overridden
 from fleetgauge.storage.store import ReadingStore, days_of
-from fleetgauge.storage.table import Table, partition_of, within
+from fleetgauge.storage.table import Table, partition_column_of, partition_of, within
 
 TARGET_FILE_BYTES = 256 * 2**20
 
 
 class CompactionMismatch(RuntimeError):
-    """A rewritten day differs from the original. The store was left as it was."""
+    """A rewritten partition differs from the original. The table was left as it was."""
 
 
 def compact(spark: SparkSession, store_location: str, before: date, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
@@ -38,16 +39,40 @@ def compact(spark: SparkSession, store_location: str, before: date, target_bytes
     if days:
         original = table.scan(within(version.folders, days), version.schema)
         rewritten = table.stage(original, files=sum(layouts[day].files_needed(target_bytes) for day in days))
-        _verify(original, rewritten.rows())
+        _verify(original, rewritten.rows(), F.col("ts_date"))
         better = {day for day, new in _layouts(table, rewritten.folders).items() if new.files < layouts[day].files}
         if better:
             table.swap(within(version.folders, better), replace(rewritten, folders=within(rewritten.folders, better)))
     return _report(table, before, layouts)
 
 
+def compact_table(spark: SparkSession, location: str, target_bytes: int = TARGET_FILE_BYTES) -> dict[str, int]:
+    """Gather the small writes in each partition of a table such as a quarantine or a stream's log.
+
+    Each batch of a stream adds a folder to such a table's manifest; afterwards there is about one per partition.
+    Returns the number of folders before and after. Rows are verified and swapped in one step, and appends may go on
+    meanwhile. A batch that rewrites the same table just then fails with ``ConcurrentChange`` and can be repeated.
+    """
+    version = Table(spark, location).existing_version()
+    if version.schema.names == [*READING_COLUMNS, "ts_date"]:
+        raise ValueError(f"{location} is a store of readings, whose order only compact keeps")
+    column = partition_column_of(version.folders[0]) if version.folders else None
+    table = Table(spark, location, partition_by=column)
+    writes = Counter(map(partition_of, version.folders))
+    layouts = _layouts(table, within(version.folders, {name for name in writes if writes[name] > 1}))
+
+    if old := within(version.folders, {name for name in layouts if layouts[name].is_fragmented(target_bytes)}):
+        original = table.scan(old, version.schema)
+        with overridden(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_bytes)}):
+            rewritten = table.stage(original)
+        _verify(original, rewritten.rows(), F.col(column) if column else F.lit(location))
+        table.swap(old, rewritten)
+    return {"folders_before": len(version.folders), "folders_after": len(table.version().folders)}
+
+
 @dataclass
 class _Layout:
-    """How one day is stored."""
+    """How one partition is stored."""
 
     writes: int = 0
     files: int = 0
@@ -72,14 +97,17 @@ def _layouts(table: Table, folders: Iterable[str]) -> dict[str, _Layout]:
     return layouts
 
 
-def _verify(original: DataFrame, rewritten: DataFrame) -> None:
-    """Compare each day's row count and the sum of its rows' hashes."""
-    digest = F.xxhash64(*READING_COLUMNS).cast("decimal(20,0)")
-    signed = original.withColumn("sign", F.lit(1)).unionByName(rewritten.withColumn("sign", F.lit(-1)))
-    balance = signed.groupBy("ts_date").agg(F.sum("sign").alias("rows"), F.sum(F.col("sign") * digest).alias("digest"))
-    differing = balance.where((F.col("rows") != 0) | (F.col("digest") != 0)).first()
-    if differing:
-        raise CompactionMismatch(f"the rewritten readings of {differing.ts_date} differ from the original")
+def _verify(original: DataFrame, rewritten: DataFrame, partition: Column) -> None:
+    """Compare each partition's row count and the sum of its rows' hashes."""
+    digest = F.xxhash64(*original.columns).cast("decimal(20,0)")
+
+    def signed(rows: DataFrame, sign: int) -> DataFrame:
+        return rows.select(partition.alias("partition"), F.lit(sign).alias("rows"), (sign * digest).alias("digest"))
+
+    is_different = ((F.sum("rows") != 0) | (F.sum("digest") != 0)).alias("is_different")
+    balance = signed(original, 1).union(signed(rewritten, -1)).groupBy("partition").agg(is_different)
+    if differing := balance.where("is_different").first():
+        raise CompactionMismatch(f"the rewritten rows of {differing.partition} differ from the original")
 
 
 def _report(table: Table, before: date, old_layouts: dict[str, _Layout]) -> DataFrame:

@@ -92,6 +92,11 @@ def partition_of(folder: str) -> str:
     return folder.partition("/")[2].partition("=")[2]
 
 
+def partition_column_of(folder: str) -> str | None:
+    """The column by which a manifest entry is partitioned, if any."""
+    return folder.partition("/")[2].partition("=")[0] or None
+
+
 def within(folders: Iterable[str], partitions: Collection[str]) -> tuple[str, ...]:
     """The manifest entries that belong to some partitions."""
     return tuple(folder for folder in folders if partition_of(folder) in partitions)
