@@ -38,6 +38,7 @@ from fleetgauge.operators.rows import join_skewed, keep_first, with_computed
 CALLS_TYPE = "array<struct<id: string, name: string, arguments: string, depends_on: array<string>>>"
 
 _MESSAGE = ["conv", "place"]
+_CALL = [*_MESSAGE, "step", "id"]
 
 
 def format_messages(messages: DataFrame, tools: DataFrame) -> DataFrame:
@@ -51,11 +52,12 @@ def format_messages(messages: DataFrame, tools: DataFrame) -> DataFrame:
     calls = work.save(_validated(_calls(rows), tools))
     first_calls = calls.groupBy("key").agg(F.min(F.struct("place", "step", "name")).alias("call"))
     results = work.save(_linked_results(rows, first_calls))
+    link_faults = work.save(_link_faults(calls, first_calls, results))
 
-    # Dropping repeated rows and both joins share one shuffle of the texts.
+    # Texts and arguments are shuffled only here, once: that drops repeated rows and serves both joins.
     noted = keep_first(rows.drop("tool_calls"), _MESSAGE, [F.lit(0)])
-    for notes in (_call_notes(calls, first_calls, results), _result_notes(results)):
-        noted = noted.join(work.save(notes), _MESSAGE, "left")
+    for notes in (_call_notes(calls, link_faults), work.save(_result_notes(results))):
+        noted = noted.join(notes, _MESSAGE, "left")
     message = F.struct(
         F.col("text").alias("content"), F.col("call.name").alias("name"), "role", "tool_call_id", "tool_calls"
     )
@@ -125,8 +127,8 @@ def _hash_join(rows: DataFrame, per_key: DataFrame) -> DataFrame:
 
 
 def _calls(rows: DataFrame) -> DataFrame:
-    """One row per call, with its ``step`` in the order of its message."""
-    calling = rows.where(F.size("tool_calls") > 0).select("conv", "place", "tool_calls").distinct()
+    """One row per call, with its ``step`` in the order of its message. A repeated message repeats its calls."""
+    calling = rows.where(F.size("tool_calls") > 0).select("conv", "place", "tool_calls")
     ordered = with_computed(calling, plan=in_dependency_order(F.col("tool_calls")))
     steps = F.posexplode(F.concat("plan.ready", "plan.waiting")).alias("step", "call")
     calls = ordered.select("conv", "place", F.size("plan.ready").alias("ready"), steps)
@@ -169,36 +171,32 @@ def _result_notes(results: DataFrame) -> DataFrame:
     return _hash_join(results, _first_answers(results)).select("conv", "place", "call", problems)
 
 
-def _call_notes(calls: DataFrame, first_calls: DataFrame, results: DataFrame) -> DataFrame:
-    """Per calling message, its ``tool_calls`` in order and their problems."""
-    needs = calls.select("conv", "place", "step", F.explode("depends_on").alias("needed"))
-    unmet = (
-        _hash_join(needs.select("*", _key("needed")), first_calls)
-        .where(F.isnull("call") | (F.col("call.place") > F.col("place")))
-        .select("conv", "place", "step", F.lit(True).alias("unmet"))
-        .distinct()
-    )
-    linked = _hash_join(calls, first_calls.join(_first_answers(results), "key", "left"))
-    linked = linked.join(unmet, ["conv", "place", "step"], "left")
+def _link_faults(calls: DataFrame, first_calls: DataFrame, results: DataFrame) -> DataFrame:
+    """One row per ``fault`` of a call that only other messages can show."""
+    needs = calls.select(*_CALL, F.explode("depends_on").alias("needed")).select(*_CALL, _key("needed"))
+    unmet = _hash_join(needs, first_calls).where(F.isnull("call") | (F.col("call.place") > F.col("place")))
 
+    identified = calls.where(F.isnotnull("id")).select(*_CALL, "key")
+    linked = _hash_join(identified, first_calls.join(_first_answers(results), "key", "left"))
     is_first = (F.col("call.place") == F.col("place")) & (F.col("call.step") == F.col("step"))
-    link_faults = _named(
-        duplicate_id=F.isnotnull("id") & ~is_first,
-        unanswered=F.isnotnull("id") & is_first & F.isnull("answer"),
-        unknown_dependency=F.col("unmet"),
-    )
-    problems = F.transform(F.concat("faults", link_faults), lambda fault: F.concat_ws(" ", "id", fault))
-    notes = F.collect_list(F.struct("step", "arguments", "depends_on", "id", "name", problems.alias("problems")))
-    gathered = linked.groupBy("conv", "place").agg(F.sort_array(notes).alias("notes"))
-
-    def written(note: Column) -> Column:
-        return note.withField("arguments", F.try_parse_json(note["arguments"])).dropFields("step", "problems")
-
-    return gathered.select(
-        "conv",
-        "place",
-        F.transform("notes", written).alias("tool_calls"),
-        F.flatten("notes.problems").alias("call_problems"),
+    faults = _named(duplicate_id=~is_first, unanswered=is_first & F.isnull("answer"))
+    of_own_id = linked.select(*_CALL, F.explode(faults).alias("fault"))
+    return of_own_id.union(unmet.select(*_CALL, F.lit("unknown_dependency")))
+
+
+def _call_notes(calls: DataFrame, link_faults: DataFrame) -> DataFrame:
+    """Per calling message, its ``tool_calls`` in order and their problems."""
+    faults = calls.select(*_CALL, F.explode("faults").alias("fault")).union(link_faults)
+    problem = F.struct("step", F.concat_ws(" ", "id", "fault").alias("text")).alias("problem")
+    call = F.struct("step", "arguments", "depends_on", "id", "name").alias("call")
+    parts = calls.select(*_MESSAGE, call).unionByName(faults.select(*_MESSAGE, problem), allowMissingColumns=True)
+
+    def written(one: Column) -> Column:
+        return one.withField("arguments", F.try_parse_json(one["arguments"])).dropFields("step")
+
+    return parts.groupBy(*_MESSAGE).agg(
+        F.transform(F.sort_array(F.collect_set("call")), written).alias("tool_calls"),
+        F.collect_set("problem")["text"].alias("call_problems"),
     )
 
 
