@@ -52,6 +52,15 @@ def text_of(name: str = "text") -> Column:
     return F.coalesce(F.col(name).cast("string"), F.lit(""))
 
 
+def nullable(field: Column) -> Column:
+    """The same values, typed as a saved table gives them back.
+
+    Otherwise a struct key with this field is cast to meet a saved one, and rows that are already partitioned
+    by the key are shuffled again.
+    """
+    return F.when(F.lit(False), None).otherwise(field)
+
+
 def _ref() -> Column:
     """``ref``: a document's id with a hash of its text. It is never null, and tells apart rows that share an id."""
     return F.struct(F.col("doc_id").cast("bigint").alias("doc_id"), F.xxhash64(text_of()).alias("digest")).alias("ref")

@@ -31,7 +31,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetgauge.llm.canonical_json import canonical, parse_strictly
-from fleetgauge.llm.corpus import Workspace, text_of
+from fleetgauge.llm.corpus import Workspace, nullable, text_of
 from fleetgauge.llm.json_schemas import violations
 from fleetgauge.operators.rows import join_skewed, keep_first, with_computed
 
@@ -106,14 +106,14 @@ def _identified(messages: DataFrame) -> DataFrame:
     optional = {"tool_calls": CALLS_TYPE, "tool_call_id": "string"}
     absent = {name: F.lit(None).cast(kind) for name, kind in optional.items() if name not in messages.columns}
     rows = messages.withColumns(absent).select(
-        F.struct("conv_id").alias("conv"),
-        "turn",
+        F.struct(nullable(F.col("conv_id")).alias("conv_id")).alias("conv"),
+        nullable(F.col("turn")).alias("turn"),
         F.coalesce("role", F.lit("unknown")).alias("role"),
         text_of().alias("text"),
         "tool_call_id",
         F.transform(F.array_compact("tool_calls"), tidy).cast(CALLS_TYPE).alias("tool_calls"),
     )
-    digest = F.xxhash64("text", F.to_json(F.struct("role", "tool_call_id", "tool_calls")))
+    digest = nullable(F.xxhash64("text", F.to_json(F.struct("role", "tool_call_id", "tool_calls"))))
     return rows.withColumn("place", F.struct("turn", digest.alias("digest"))).drop("turn")
 
 

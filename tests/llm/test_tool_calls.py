@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from fleetgauge.llm.canonical_json import canonical, parse_strictly
 from fleetgauge.llm.json_schemas import violations
 from fleetgauge.llm.tool_calls import CALLS_TYPE, format_messages
+from fleetgauge.session import overridden
 from tests.llm.corpora import plan_of
 
 SCHEMA = f"conv_id bigint, turn bigint, role string, text string, tool_calls {CALLS_TYPE}, tool_call_id string"
@@ -203,5 +204,12 @@ def test_nulls_ties_repeats_and_long_texts(spark):
     assert not any(row.problems for row in out)
 
 
+def test_texts_arguments_and_links_are_each_shuffled_once_to_meet(spark):
+    messages = spark.createDataFrame([calling(0, call("a")), result(1, "a")], SCHEMA).fillna({"conv_id": 0})
+    with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        out = format_messages(messages, spark.createDataFrame(TOOLS, "name string, parameters string"))
+        assert plan_of(out).count("Exchange") == 3
+
+
 def test_no_messages_give_no_rows(spark):
     assert formatted(spark, []) == []
