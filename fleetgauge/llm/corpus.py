@@ -63,7 +63,8 @@ def nullable(field: Column) -> Column:
 
 def _ref() -> Column:
     """``ref``: a document's id with a hash of its text. It is never null, and tells apart rows that share an id."""
-    return F.struct(F.col("doc_id").cast("bigint").alias("doc_id"), F.xxhash64(text_of()).alias("digest")).alias("ref")
+    doc_id, digest = nullable(F.col("doc_id").cast("bigint")), nullable(F.xxhash64(text_of()))
+    return F.struct(doc_id.alias("doc_id"), digest.alias("digest")).alias("ref")
 
 
 def texts(docs: DataFrame) -> DataFrame:
