@@ -7,6 +7,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetgauge.session import scratch_root
 
+_SCRATCH_OPTIONS = {
+    # Small row groups let the next step share out evenly what a single task has written.
+    "parquet.block.size": 4 * 2**20,
+    # On a mounted folder Hadoop adds a checksum file to every file, and starts a process to set its permissions.
+    # Parquet's page checksums do the same job without either.
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": True,
+    "parquet.page.write-checksum.enabled": True,
+}
+
 
 class Folder:
     """A folder on any file system that Spark can reach."""
@@ -124,9 +134,8 @@ class Scratch(OwnFolder):
     def save(self, rows: DataFrame) -> DataFrame:
         """Write ``rows`` and read them back."""
         path = self / uuid.uuid4().hex
-        # Small row groups let the next step share out evenly what a single task has written.
-        rows.write.option("parquet.block.size", 4 * 2**20).parquet(path)
-        return self.spark.read.schema(rows.schema).parquet(path)
+        rows.write.options(**_SCRATCH_OPTIONS).parquet(path)
+        return self.spark.read.schema(rows.schema).option("parquet.page.verify-checksum.enabled", True).parquet(path)
 
     def __enter__(self) -> "Scratch":
         return self

@@ -13,6 +13,7 @@ import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
@@ -294,3 +295,17 @@ def test_a_database_load_round_trips_and_skips_taken_keys(spark, readings, tmp_p
             ("uuid",),
             ("ts",),
         ]
+
+
+def test_a_scratch_table_notices_damage_without_checksum_files(spark):
+    with Scratch(spark) as scratch:
+        saved = scratch.save(spark.range(1000, numPartitions=1).select(F.xxhash64("id").alias("noise")))
+        assert saved.distinct().count() == 1000
+        assert not list(Path(scratch.path).rglob("*.crc"))
+        (file,) = Path(scratch.path).rglob("*.parquet")
+        content = bytearray(file.read_bytes())
+        # Made-up damage: one bit of a value.
+        content[4000] ^= 1
+        file.write_bytes(content)
+        with pytest.raises(Py4JJavaError, match="CRC checksum verification failed"):
+            saved.collect()
