@@ -1,7 +1,7 @@
 """What makes two passages near duplicates, and the check of candidates against their texts."""
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetgauge.llm import corpus, spans
-from fleetgauge.llm.batches import Columns, chunks, map_partitions, offsets_of
+from fleetgauge.llm.batches import Columns, chunks, map_partitions, offsets_of, ranges
+from fleetgauge.llm.passage_chains import dense_runs, first_places, merged_runs, similar_chains
 from fleetgauge.llm.words import WHITE_SPACE, Words, run_hashes, scrambled
 from fleetgauge.operators.rows import join_skewed
 
@@ -21,6 +22,9 @@ _NO_SHINGLE = 0
 _PASSAGES_AT_ONCE = 2**11
 # Small enough for a hash table of the shingles to stay in the processor's cache.
 _CHUNK_BYTES = 2**18
+# A candidate with longer spans nearly always passes the screening, so it is spared it.
+_SCREENED_BYTES = 2**10
+_PAIR_SCHEMA = f"ref {corpus.REF_TYPE}, source {corpus.REF_TYPE}"
 
 
 @dataclass(frozen=True)
@@ -41,14 +45,42 @@ class PassageRules:
 
     @property
     def shingles(self) -> int:
-        """The number of shingles in a passage."""
+        """The number of shingles in a shortest passage."""
         return self.min_words - self.shingle_words + 1
 
     @property
     def least_shared(self) -> int:
-        """How many of a passage's shingles a similar passage must have."""
+        """How many of a shortest passage's shingles a similar one of that length must have."""
         return math.ceil(2 * self.shingles * self.similarity / (1 + self.similarity) - 1e-9)
 
+    @property
+    def least_seed(self) -> int:
+        """How many of some ``shingles`` consecutive shingles of a copy its source has, whatever the copy's length.
+
+        The worst case is a single gap in the middle that all those stretches hold.
+        """
+        return self.shingles - math.floor(2 * self.shingles * (1 - self.similarity) / (2 - self.similarity) + 1e-9)
+
+
+def promising(candidates: DataFrame, texts: DataFrame, rules: PassageRules) -> DataFrame:
+    """``ref`` and ``source`` of the candidates, without those whose spans share too little to be part of a copy."""
+
+    def select(batch: pa.RecordBatch, own: _Stretches, other: _Stretches) -> Columns:
+        before = offsets_of(first_places(own.shingles, other.shingles) >= 0)
+        seeds = own.starts[before[own.starts + rules.shingles] - before[own.starts] >= rules.least_seed]
+        rows = np.unique(own.candidates[seeds])
+        return batch["ref"].take(rows), batch["source"].take(rows)
+
+    is_long = spans.covered(F.col("own")) > _SCREENED_BYTES
+    screened = _compare(candidates.where(~is_long), texts, rules, select, _PAIR_SCHEMA)
+    return candidates.where(is_long).select("ref", "source").union(screened)
+
+
+def whole_texts(pairs: DataFrame) -> DataFrame:
+    """Pairs of ``ref`` and ``source`` as candidates that span both texts, since a copy may reach anywhere in them."""
+    everything = F.array(spans.span(F.lit(0), F.lit(2**31 - 1)))
+    return pairs.select("ref", "source", everything.alias("own"), everything.alias("other"))
+
 
 def verified(candidates: DataFrame, texts: DataFrame, rules: PassageRules) -> DataFrame:
     """``ref``, ``source``, and ``start`` and ``end`` of each run of passages that are as similar as required.
@@ -56,20 +88,28 @@ def verified(candidates: DataFrame, texts: DataFrame, rules: PassageRules) -> Da
     ``candidates`` have ``ref`` and ``source``, with their ``own`` and ``other`` spans. ``texts`` has each text once.
     """
 
-    def verify(batch: pa.RecordBatch) -> Columns:
-        own, other = _Stretches(batch["own_texts"], rules), _Stretches(batch["other_texts"], rules)
+    def verify(batch: pa.RecordBatch, own: _Stretches, other: _Stretches) -> Columns:
         firsts, stops = _similar_runs(own, other, rules)
         rows, stretches = own.candidates[firsts], own.words.text_numbers(firsts)
         shifts = batch["own"].flatten().field("start").to_numpy()[stretches] - own.words.text_offsets[stretches]
         starts, ends = own.words.starts[firsts] + shifts, own.words.ends[stops - 1] + shifts
         return batch["ref"].take(rows), batch["source"].take(rows), starts, ends
 
+    return _compare(candidates, texts, rules, verify, f"{_PAIR_SCHEMA}, start int, end int")
+
+
+def _compare(
+    candidates: DataFrame, texts: DataFrame, rules: PassageRules, function: Callable[..., Columns], schema: str
+) -> DataFrame:
+    """Apply ``function`` to small batches of candidates, with the ``_Stretches`` of their two sides."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in batches:
-            yield from (verify(batch[part]) for part in chunks(batch["size"].to_numpy(), _CHUNK_BYTES))
+            for some in (batch[part] for part in chunks(batch["size"].to_numpy(), _CHUNK_BYTES)):
+                yield function(some, _Stretches(some["own_texts"], rules), _Stretches(some["other_texts"], rules))
 
-    sized = _with_texts(candidates, texts).withColumn("size", spans.covered(F.concat("own", "other")))
-    return map_partitions(sized, run, f"ref {corpus.REF_TYPE}, source {corpus.REF_TYPE}, start int, end int")
+    size = F.aggregate(F.concat("own_texts", "other_texts"), F.lit(0).cast("bigint"), lambda n, one: n + F.length(one))
+    return map_partitions(_with_texts(candidates, texts).withColumn("size", size), run, schema)
 
 
 def _with_texts(candidates: DataFrame, texts: DataFrame) -> DataFrame:
@@ -114,11 +154,11 @@ def _similar_runs(own: _Stretches, other: _Stretches, rules: PassageRules) -> np
     A run begins and ends with a shingle that both have, so the words around a copy are left alone.
     """
     width = rules.shingles
-    partners = _first_places(own.shingles, other.shingles)
+    partners = first_places(own.shingles, other.shingles)
     is_shared = (partners >= 0) & (own.shingles != _NO_SHINGLE)
     shared, shared_before = np.flatnonzero(is_shared), offsets_of(is_shared)
     lows, highs = shared_before[own.starts], shared_before[own.starts + width]
-    is_similar = _first_places(own.sums, other.sums) >= 0
+    is_similar = first_places(own.sums, other.sums) >= 0
 
     # A passage without an equal is compared with the one that its first or its last shared shingle lines up.
     # Of passages with the same shingles, as in periodic text, one stands for all.
@@ -133,13 +173,39 @@ def _similar_runs(own: _Stretches, other: _Stretches, rules: PassageRules) -> np
             is_similar[block] = _jaccard(*sets) >= rules.similarity
     is_similar[unsure] = is_similar[examples][kinds]
 
-    firsts, stops = shared[lows[is_similar]], shared[highs[is_similar] - 1] + rules.shingle_words
-    is_apart = np.ones(len(firsts) + 1, bool)
-    is_apart[1:-1] = firsts[1:] >= stops[:-1]
-    runs = np.stack([firsts[is_apart[:-1]], stops[is_apart[1:]]])
+    runs = merged_runs(np.stack([shared[lows[is_similar]], shared[highs[is_similar] - 1] + rules.shingle_words]))
+    runs = merged_runs(np.hstack([runs, _longer_runs(own, other, shared, partners, runs, rules)]))
     return runs[:, runs[1] - runs[0] >= rules.min_words]
 
 
+def _longer_runs(
+    own: _Stretches, other: _Stretches, shared: np.ndarray, partners: np.ndarray, known: np.ndarray, rules: PassageRules
+) -> np.ndarray:
+    """First above stop word of similar passages of any length, wherever those could add to the ``known`` runs."""
+    tail, limits = rules.shingle_words - 1, (rules.shingles, rules.similarity)
+    dense = dense_runs(shared, *limits, own.words.text_numbers(shared))
+    known_up_to = np.append(0, known[1])[np.searchsorted(known[0], dense[0], "right")]
+    dense = dense[:, known_up_to < dense[1] + tail]
+    if not dense.size:
+        return dense
+
+    # Where the source has each shared shingle once and in the same order, counting places settles all runs at once.
+    lows, highs = np.searchsorted(shared, dense)
+    places, numbers = shared[ranges(lows, highs - lows)], np.repeat(np.arange(len(lows)), highs - lows)
+    skipped = np.append(0, np.where(np.diff(numbers), 0, np.diff(partners[places]) - 1))
+    is_repeated = np.bincount(first_places(other.shingles, other.shingles))[partners[places]] > 1
+    is_tangled = np.bincount(numbers[is_repeated | (skipped < 0)], minlength=len(lows)) > 0
+    plain = ~is_tangled[numbers]
+    counted = dense_runs(places[plain], *limits, numbers[plain], np.cumsum(skipped[plain]))
+
+    chained = []
+    for first, stop in dense[:, is_tangled].T:
+        low, high = np.searchsorted(other.candidates, own.candidates[first] + np.arange(2))
+        chains = similar_chains(own.shingles[first:stop], other.shingles[low:high], *limits)
+        chained += [(first + start, first + end) for start, end in chains]
+    return np.hstack([counted, np.array(chained, np.int64).reshape(-1, 2).T]) + [[0], [tail]]
+
+
 def in_blocks(passages: np.ndarray) -> Iterator[np.ndarray]:
     """A few thousand at a time, so that a matrix of their shingles stays small for the longest text."""
     return (passages[first : first + _PASSAGES_AT_ONCE] for first in range(0, len(passages), _PASSAGES_AT_ONCE))
@@ -151,17 +217,12 @@ def _sums(hashes: np.ndarray, width: int) -> np.ndarray:
     return totals[width:] - totals[:-width]
 
 
-def _first_places(values: np.ndarray, among: np.ndarray) -> np.ndarray:
-    """Where each value first occurs in ``among``, or -1."""
-    return pc.index_in(values, value_set=pa.array(among)).fill_null(-1).to_numpy()
-
-
-def count_distinct(rows: np.ndarray) -> np.ndarray:
+def _count_distinct(rows: np.ndarray) -> np.ndarray:
     """The number of distinct values in each row of a matrix."""
     return np.count_nonzero(np.diff(np.sort(rows)), axis=1) + 1
 
 
 def _jaccard(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """The Jaccard similarity of the sets in the rows of two matrices."""
-    union = count_distinct(np.hstack([left, right]))
-    return (count_distinct(left) + count_distinct(right) - union) / union
+    union = _count_distinct(np.hstack([left, right]))
+    return (_count_distinct(left) + _count_distinct(right) - union) / union

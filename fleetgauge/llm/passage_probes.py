@@ -1,10 +1,12 @@
 """Finding the source of a passage that the first holder of its min-hashes does not explain.
 
-Such a passage may still repeat any other holder, and a common line can have millions of those. But a near
-duplicate lacks only a few of a passage's shingles, so it has at least one of any few more. The rarest ones
-serve as *probes*, and only those of their holders are candidates that also have a *witness*: one of as many
-of the commonest. Most of these passages have too many shingles that no earlier document has, and need no
-probe at all. For the others, ever more holders are tried, until the passage is explained or none is left.
+Such a passage may still repeat any other holder, and a common line can have millions of those. But a copy lies
+in a run of shingles of which earlier documents have most, and its source has both of some pair of them. The rarer
+of each pair serves as a *probe*, and only those of its holders are candidates that also have the other, its
+*witness*. Most of these passages have too many shingles that no earlier document has, and need no probe at all.
+For the others, ever more holders are tried, until the passage is explained or none is left.
+
+Shingles that the same documents hold are of one *kind*. Candidates are compared whole, so one stands for them all.
 """
 
 import numpy as np
@@ -16,15 +18,18 @@ from pyspark.sql import functions as F
 
 from fleetgauge.llm import corpus, spans
 from fleetgauge.llm.batches import Columns, map_texts, offsets_of, ranges
-from fleetgauge.llm.passage_checks import PassageRules, count_distinct, in_blocks, verified
+from fleetgauge.llm.passage_chains import SLACK, dense_runs, first_places, is_first
+from fleetgauge.llm.passage_checks import PassageRules, in_blocks, verified, whole_texts
 from fleetgauge.llm.words import WHITE_SPACE, Words, run_hashes
 from fleetgauge.operators import ordered
 from fleetgauge.operators.rows import join_skewed
 
 # How many holders of a probe the first attempt tries, and how many times as many each further one.
 _FIRST_REACH, _GROWTH = 4, 32
-_ORDER = ("ref", "start", "end")
-_PLACE_SCHEMA = f"ref {corpus.REF_TYPE}, shingle bigint, start int, end int"
+# Beyond so many segments in a run, pairing all possible ends would give more probes than choosing by rarity.
+# Such a run is one of many versions of a text, which a witness would not tell apart, so each probe is its own.
+_FEW_SEGMENTS = 64
+_PLACE_SCHEMA = f"ref {corpus.REF_TYPE}, shingle bigint"
 
 
 def further_copies(work: corpus.Workspace, texts: DataFrame, copies: DataFrame, rules: PassageRules) -> DataFrame:
@@ -41,11 +46,11 @@ def further_copies(work: corpus.Workspace, texts: DataFrame, copies: DataFrame,
 
     # Later probes are among the first ones, so their holders are ranked once.
     named = corpus.sieve(places, "shingle", probes.select(F.explode(F.array("shingle", "witness"))))[0]
-    ranked = work.save(ordered.scan_short_keys(named, ["shingle"], _ORDER, rank=ordered.row_number()))
+    ranked = work.save(ordered.scan_short_keys(named, ["shingle"], ["ref"], rank=ordered.row_number()))
     tried, reach = 0, _FIRST_REACH
     while not probes.isEmpty():
         candidates = _candidates(work, probes, ranked, F.col("rank").between(tried + 1, reach))
-        copies = copies.union(work.save(verified(candidates, texts, rules)))
+        copies = copies.union(work.save(verified(whole_texts(candidates), texts, rules)))
         has_more = F.col("holders") > reach
         unfinished = work.save(pending.join(probes.where(has_more).select("ref").distinct(), "ref"))
         probes = work.save(_probes(unfinished, texts, copies, rules).where(has_more))
@@ -59,6 +64,7 @@ class _Shingles:
     def __init__(self, batch: pa.RecordBatch, rules: PassageRules) -> None:
         self.words = Words.split(batch["text"], WHITE_SPACE)
         self.hashes = run_hashes(self.words.hashes(), rules.shingle_words).view(np.int64)
+        self.owners = np.repeat(np.arange(len(batch)), np.diff(self.words.firsts))[: len(self.hashes)]
         self._batch, self._rules = batch, rules
 
     def within(self, column: str) -> np.ndarray:
@@ -70,20 +76,14 @@ class _Shingles:
         inside[ranges(firsts, stops - firsts - self._rules.shingle_words + 1)] = True
         return inside
 
-    def thinned(self, is_chosen: np.ndarray) -> np.ndarray:
-        """The chosen shingles, but of a run of equal ones in a text only the first and the last."""
-        continues = np.zeros(len(self.words.starts) + 1, bool)
-        continues[1 : len(self.hashes)] = is_chosen[:-1] & is_chosen[1:] & (self.hashes[:-1] == self.hashes[1:])
-        continues[self.words.firsts] = False
-        return np.flatnonzero(is_chosen & ~(continues[:-1] & continues[1:])[: len(self.hashes)])
+    def distinct(self, is_chosen: np.ndarray) -> np.ndarray:
+        """The chosen shingles, but of equal ones in a text only the first."""
+        chosen = np.flatnonzero(is_chosen)
+        return chosen[is_first(self.hashes[chosen] + self.owners[chosen])]
 
     def places(self, chosen: np.ndarray) -> Columns:
-        """The columns of ``_PLACE_SCHEMA``. A place spans all passages that hold the shingle, and a little more."""
-        words, owners = self.words, self.words.text_numbers(chosen)
-        firsts = np.maximum(chosen - self._rules.min_words, words.firsts[owners])
-        stops = np.minimum(chosen + self._rules.min_words + self._rules.shingle_words, words.firsts[owners + 1])
-        bounds = np.stack([words.starts[firsts], words.ends[stops - 1]]) - words.text_offsets[owners]
-        return self._batch["ref"].take(owners), self.hashes[chosen], *bounds
+        """The columns of ``_PLACE_SCHEMA``."""
+        return self._batch["ref"].take(self.owners[chosen]), self.hashes[chosen]
 
 
 def _with_copied(rows: DataFrame, copies: DataFrame) -> DataFrame:
@@ -92,13 +92,13 @@ def _with_copied(rows: DataFrame, copies: DataFrame) -> DataFrame:
 
 
 def _wanted(texts: DataFrame, copies: DataFrame, rules: PassageRules) -> DataFrame:
-    """``ref`` and ``shingle`` for the suspect passages that are not wholly known to be copied."""
+    """``ref`` and ``shingle`` for the suspect passages of the texts in which not all are known to be copied."""
 
     def select(batch: pa.RecordBatch) -> Columns:
-        shingles, width = _Shingles(batch, rules), 2 * rules.shingles - 1
-        is_suspect = shingles.within("suspect")
-        unexplained = offsets_of(np.pad(is_suspect & ~shingles.within("copied"), rules.shingles - 1))
-        return shingles.places(shingles.thinned(is_suspect & (unexplained[width:] > unexplained[:-width])))[:2]
+        shingles = _Shingles(batch, rules)
+        is_suspect, is_open = shingles.within("suspect"), np.zeros(len(batch), bool)
+        is_open[shingles.owners[is_suspect & ~shingles.within("copied")]] = True
+        return shingles.places(shingles.distinct(is_suspect & is_open[shingles.owners]))
 
     suspects = _with_copied(texts.where(F.size("suspect") > 0), copies).where("NOT suspect <=> copied")
     return map_texts(suspects, select, f"ref {corpus.REF_TYPE}, shingle bigint")
@@ -109,22 +109,23 @@ def _places(texts: DataFrame, rules: PassageRules) -> DataFrame:
 
     def select(batch: pa.RecordBatch) -> Columns:
         shingles = _Shingles(batch, rules)
-        return shingles.places(shingles.thinned(shingles.within("shared")))
+        return shingles.places(shingles.distinct(shingles.within("shared")))
 
     return map_texts(texts, select, _PLACE_SCHEMA)
 
 
 def _holder_counts(wanted: DataFrame, places: DataFrame) -> DataFrame:
-    """Per ``ref``, the ``counts`` of holders of those of its shingles that an earlier document may have."""
+    """Per ``ref``, the ``counts`` of holders and the kinds of its shingles that an earlier document may have."""
     doc_id, digest = F.coalesce("ref.doc_id", F.lit(-(2**63))), F.col("ref.digest")
     figures = F.count("*").alias("holders"), F.min(doc_id).alias("least_id"), F.min(digest).alias("least_digest")
-    repeated = places.groupBy("shingle").agg(*figures).where(F.col("holders") > 1)
+    kind = F.bit_xor(F.xxhash64("ref")).alias("kind")
+    repeated = places.groupBy("shingle").agg(*figures, kind).where(F.col("holders") > 1)
     return (
         join_skewed(wanted, repeated, ["shingle"])
         .where((F.col("least_id") < doc_id) | (F.col("least_digest") < digest))
         .repartition("ref")
         .groupBy("ref")
-        .agg(F.collect_list(F.struct("shingle", "holders")).alias("counts"))
+        .agg(F.collect_list(F.struct("shingle", "holders", "kind")).alias("counts"))
     )
 
 
@@ -133,11 +134,16 @@ def _probes(pending: DataFrame, texts: DataFrame, copies: DataFrame, rules: Pass
 
     def choose(batch: pa.RecordBatch) -> Columns:
         shingles = _Shingles(batch, rules)
-        is_copied, holders, chosen = shingles.within("copied"), np.zeros(len(shingles.hashes), np.int64), []
-        for counts, first, stop in zip(batch["counts"], shingles.words.firsts, shingles.words.firsts[1:]):
-            own, (known, numbers) = slice(first, stop - rules.shingle_words + 1), counts.values.flatten()
-            holders[own] = numbers.take(pc.index_in(shingles.hashes[own], value_set=known)).fill_null(0)
-            chosen.append(first + _rarest(shingles.hashes[own], holders[own], is_copied[own], rules))
+        is_copied, chosen = shingles.within("copied"), [np.zeros((2, 0), np.int64)]
+        known, *figures = (field.to_numpy() for field in batch["counts"].flatten().flatten())
+        known = known + pc.list_parent_indices(batch["counts"]).to_numpy()
+        found = first_places(shingles.hashes + shingles.owners, known)
+        found[~shingles.words.begin_runs(np.arange(len(found)), rules.shingle_words)] = -1
+        holders, kinds = (np.append(figure, 0)[found] for figure in figures)
+        shared = np.flatnonzero(holders)
+        for first, stop in dense_runs(shared, rules.shingles, rules.similarity, shingles.owners[shared]).T:
+            if not is_copied[run := slice(first, stop)].all():
+                chosen.append(first + _rarest(shingles.hashes[run], holders[run], is_copied[run], rules, kinds[run]))
         probes, witnesses = np.hstack(chosen)
         return *shingles.places(probes), holders[probes], shingles.hashes[witnesses]
 
@@ -145,55 +151,67 @@ def _probes(pending: DataFrame, texts: DataFrame, copies: DataFrame, rules: Pass
     return map_texts(_with_copied(rows, copies), choose, f"{_PLACE_SCHEMA}, holders bigint, witness bigint")
 
 
-def _rarest(hashes: np.ndarray, holders: np.ndarray, is_copied: np.ndarray, rules: PassageRules) -> np.ndarray:
-    """Probes above their witnesses in one text. Any source that would explain more of it has both of some pair."""
-    width, spare, is_shared = rules.shingles, rules.shingles - rules.least_shared, holders > 0
-
-    def in_passages(marks: np.ndarray) -> np.ndarray:
+def _rarest(
+    hashes: np.ndarray, holders: np.ndarray, is_copied: np.ndarray, rules: PassageRules, kinds: np.ndarray | None = None
+) -> np.ndarray:
+    """Probes above their witnesses in one run. Any source that would explain more of it has both of some pair."""
+    kinds = np.where(holders > 0, first_places(*[hashes if kinds is None else kinds] * 2), -1)
+    cuts = np.flatnonzero(np.diff(kinds, prepend=-1, append=-1))
+    segments = np.stack([cuts[:-1], cuts[1:]])[:, kinds[cuts[:-1]] >= 0]
+    if segments.shape[1] <= _FEW_SEGMENTS:
+        pairs = _end_pairs(hashes, holders > 0, is_copied, segments, rules)
+    else:
+        pairs = np.tile(_seed_probes(hashes, holders, rules), (2, 1))
+    pairs = np.sort(kinds[pairs], axis=0)
+    probes, witnesses = np.where(holders[pairs[0]] <= holders[pairs[1]], pairs, pairs[::-1])
+    return np.stack(np.divmod(np.unique(probes << 32 | witnesses), 2**32))
+
+
+def _end_pairs(
+    hashes: np.ndarray, is_shared: np.ndarray, is_copied: np.ndarray, segments: np.ndarray, rules: PassageRules
+) -> np.ndarray:
+    """A source has both ends of its copy: the pairs of ``segments``, each of one kind, that can end a new copy."""
+    firsts, stops = segments
+
+    def between(marks: np.ndarray) -> np.ndarray:
         totals = offsets_of(marks)
-        return totals[width:] - totals[:-width]
+        return totals[stops] - totals[firsts, None]
 
-    is_open = (in_passages(is_shared) >= rules.least_shared) & (in_passages(is_shared & ~is_copied) > 0)
-    pairs = [np.zeros(0, np.int64)]
-    for starts in in_blocks(np.flatnonzero(is_open & is_shared[: len(is_open)] & is_shared[width - 1 :])):
+    lengths = stops - firsts[:, None]
+    is_open = (lengths >= rules.shingles) & (between(~is_copied) > 0)
+    is_open &= between(is_shared) + SLACK >= rules.similarity * lengths
+    if not is_first(hashes).all():
         # In repetitive text, a few shingles that nobody else has are a large part of the set.
-        rows, counts = sliding_window_view(hashes, width)[starts], sliding_window_view(holders, width)[starts]
-        may_match = count_distinct(np.where(counts > 0, rows, rows[:, :1])) / count_distinct(rows) >= rules.similarity
-        firsts, rows, counts = starts[may_match, None], rows[may_match], counts[may_match]
-
+        for row in np.flatnonzero(is_open.any(axis=1)):
+            is_new, sizes = is_first(hashes[firsts[row] :]), lengths[row].clip(0)
+            common = offsets_of(is_new & is_shared[firsts[row] :])[sizes]
+            is_open[row] &= common + SLACK >= rules.similarity * offsets_of(is_new)[sizes]
+    return firsts[np.stack(np.nonzero(is_open))]
+
+
+def _seed_probes(hashes: np.ndarray, holders: np.ndarray, rules: PassageRules) -> np.ndarray:
+    """The rarest shingles of each shortest passage: one more than a source with ``least_seed`` of them lacks."""
+    width, spare, totals = rules.shingles, rules.shingles - rules.least_seed, offsets_of(holders > 0)
+    is_probe = np.zeros(len(hashes), bool)
+    for starts in in_blocks(np.flatnonzero(totals[width:] - totals[:-width] >= rules.least_seed)):
         # Ties go by hash, so that neighbouring passages choose the same shingles.
-        by_rarity = firsts + np.lexsort([rows, counts])
-        rarest, commonest = by_rarity[:, : spare + 1], by_rarity[:, -spare - 1 :]
-        # A source must have the first and the last shingle, so if one of those is far rarer, that pair will do.
-        ends = firsts + (width - 1) * np.argsort(counts[:, [0, -1]])
-        by_ends = (spare + 1) * holders[ends[:, 0]] < holders[rarest].sum(axis=1)
-        # For each shingle that no source has, one probe and one witness fewer are needed.
-        is_needed = is_shared[rarest] & ~by_ends[:, None]
-        passage, probe, witness = np.nonzero(is_needed[:, :, None] & is_needed[:, None, :])
-        chosen = np.append(rarest[passage, probe], ends[by_ends, 0]) << 32
-        pairs.append(np.unique(chosen | np.append(commonest[passage, witness], ends[by_ends, 1])))
-    return np.stack(np.divmod(np.unique(np.concatenate(pairs)), 2**32))
+        keys = [sliding_window_view(key, width)[starts] for key in (hashes, holders)]
+        is_probe[starts[:, None] + np.lexsort(keys)[:, : spare + 1]] = True
+    return np.flatnonzero(is_probe & (holders > 0))
 
 
 def _candidates(work: corpus.Workspace, probes: DataFrame, ranked: DataFrame, is_due: Column) -> DataFrame:
-    """Each probing document with those of the due holders that are earlier and have the witness.
-
-    Both sides are first reduced to one row per document and shingle, which a periodic text has very often.
-    """
-    places = spans.merged(F.collect_list(spans.span("start", "end")))
+    """Each probing ``ref`` with each ``source`` among the due holders that is earlier and has the witness."""
     held = ranked.withColumnRenamed("ref", "source")
     due = corpus.sieve(held.where(is_due), "shingle", probes.select("shingle"))[0]
-    due = work.save(due.groupBy("shingle", "source").agg(places.alias("other")))
+    due = work.save(due.select("shingle", "source"))
     witnesses = held.select(F.col("shingle").alias("witness"), "source")
     for name, wanted in (("witness", probes), ("source", due)):
         witnesses = corpus.sieve(witnesses, name, wanted.select(name))[0]
 
     pairs = (
-        probes.groupBy("ref", "shingle", "witness")
-        .agg(places.alias("own"))
-        .join(due, "shingle")
+        probes.join(due, "shingle")
         .where(F.col("source") < F.col("ref"))
         .join(witnesses, ["witness", "source"], "left_semi")
     )
-    sides = (spans.merged(F.flatten(F.collect_set(side))).alias(side) for side in ("own", "other"))
-    return work.save(pairs.groupBy("ref", "source").agg(*sides))
+    return work.save(pairs.select("ref", "source").distinct())

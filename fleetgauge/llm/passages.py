@@ -1,14 +1,15 @@
 """Removing passages that nearly repeat a passage of an earlier document, found through compact windows.
 
-A *passage* is ``min_words`` consecutive words, and a longer repeat is a run of passages. Words lie between
-ASCII white space and have A to Z lowered. A passage is a copy if an earlier document has its first and last
-word shingle, and a passage whose set of shingles has a Jaccard similarity of at least ``similarity`` to its own.
+A *passage* is ``min_words`` or more consecutive words. Words lie between ASCII white space and have A to Z
+lowered. A passage is a copy if an earlier document has its first and last word shingle, and lined up with it a
+stretch whose set of shingles has a Jaccard similarity of at least ``similarity`` to its own.
 
-1. For each of several hash functions, ``compact_windows`` groups each text's passages by their min-hash.
+1. For each of several hash functions, ``compact_windows`` groups each text's shortest passages by their min-hash.
 2. Windows meet by min-hash, and each is linked to the first, so that a passage in a million documents gives
    a million links and not all pairs.
 3. For each linked pair of documents, an interval join over the hash functions leaves the passages on which
-   enough min-hashes agree. ``passage_checks`` fetches those and computes their similarity from the shingles.
+   enough min-hashes agree. ``passage_checks`` fetches those, and if they share enough to be part of a copy,
+   compares the two texts whole and computes the similarity of passages of any length from their shingles.
 4. A passage that shares enough min-hashes with earlier documents, but is no copy of the first of them, is
    handed to ``passage_probes``, which finds its source among all the others.
 
@@ -28,7 +29,7 @@ from pyspark.sql import functions as F
 from fleetgauge.llm import corpus, spans
 from fleetgauge.llm.batches import Columns, map_partitions
 from fleetgauge.llm.compact_windows import compact_windows, interval_join, repeated_min_hashes
-from fleetgauge.llm.passage_checks import PassageRules, verified
+from fleetgauge.llm.passage_checks import PassageRules, promising, verified, whole_texts
 from fleetgauge.llm.passage_probes import further_copies
 from fleetgauge.operators import ordered
 
@@ -52,7 +53,8 @@ def copied_spans(docs: DataFrame, rules: PassageRules = PassageRules()) -> DataF
     with corpus.Workspace(docs.sparkSession) as work:
         agreed = work.save(_agreements(_links(work, texts, rules), rules))
         contested = work.save(corpus.with_text(agreed.withColumn("is_twin", _is_twin()).drop("candidates"), texts))
-        copies = work.save(verified(agreed.select("ref", F.inline("candidates")), contested, rules))
+        pairs = work.save(promising(agreed.select("ref", F.inline("candidates")), contested, rules))
+        copies = work.save(verified(whole_texts(pairs), contested, rules))
         copies = further_copies(work, contested.where(~F.col("is_twin")), copies, rules)
         gathered = copies.groupBy("ref").agg(
             spans.merged(F.collect_set(spans.span("start", "end"))).alias("spans"),

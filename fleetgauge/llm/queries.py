@@ -80,7 +80,7 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def copied_passages(spark: SparkSession, folder: str) -> DataFrame:
-    """What each document loses if passages of 50 words that nearly repeat an earlier document are removed."""
+    """What each document loses if passages of 50 words or more that nearly repeat an earlier one are removed."""
     report = passages.passage_report(read_table(spark, folder, "documents"))
     return _losses(report, (F.size("spans") > 0).alias("has_copy"), "source_ids", "spans")
 

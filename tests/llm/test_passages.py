@@ -2,6 +2,7 @@
 
 import re
 from collections import Counter, defaultdict
+from itertools import product
 
 import numpy as np
 import pytest
@@ -13,6 +14,18 @@ from fleetgauge.operators import ordered
 from tests.llm.corpora import ODD, documents, prose, stored, survivors
 
 
+def similar_stretches(own, other):
+    """First and last shingle of runs of any length in ``own`` that are similar to what ``other`` has between them."""
+    places = {shingle: at for at, shingle in reversed(list(enumerate(other)))}
+    matches = {(at, places[shingle]) for at, shingle in enumerate(own) if shingle in places}
+    starts, ends = ([(at, to) for at, to in matches if (at + step, to + step) not in matches] for step in (-1, 1))
+    for (first, low), (last, high) in product(starts, ends):
+        if last - first >= 45:
+            left, right = set(own[first : last + 1]), set(other[low : high + 1])
+            if 5 * len(left & right) >= 4 * len(left | right):
+                yield first, last
+
+
 def brute_force(rows):
     """The words, by id and first byte, in runs of passages that are similar to any passage of any earlier document."""
     places, shingles_of, removed = defaultdict(list), {}, set()
@@ -31,6 +44,9 @@ def brute_force(rows):
                 if len(shingles_of[source]) >= 46 and len(passage & other) >= 0.8 * len(passage | other):
                     shared = [place for place in range(start, start + 46) if own[place] in other]
                     marks[shared[0] : shared[-1] + 5] = True
+        for source, count in Counter(source for shingle in own for source, _ in places.get(shingle, ())).items():
+            for first, last in similar_stretches(own, shingles_of[source]) if count >= 37 else ():
+                marks[first : last + 5] = True
         for first, stop in np.flatnonzero(np.diff(marks, prepend=False, append=False)).reshape(-1, 2):
             removed |= {(doc_id, word.start()) for word in words[first:stop] if stop - first >= 50}
         for shingle, at in {shingle: at for at, shingle in reversed(list(enumerate(own)))}.items():
@@ -77,6 +93,43 @@ def test_exact_and_edited_passages_go_and_the_text_around_them_stays(spark):
     assert cuts(spark, rows) == {5: ([copies[0]], [0]), 7: ([copies[2]], [2]), 9: ([copies[4]], [4])}
 
 
+def spliced(text, removed, added):
+    """The text with ``removed`` words in its middle replaced by ``added`` new ones."""
+    words = text.split()
+    middle = (len(words) - removed) // 2
+    return " ".join([*words[:middle], *(f"EDIT{number}" for number in range(added)), *words[middle + removed :]])
+
+
+def test_a_long_passage_is_judged_whole_across_an_edit_of_several_words(spark):
+    similar = [(90, 2, 2), (60, 2, 2), (75, 0, 2), (100, 3, 0), (400, 30, 30), (900, 0, 150)]
+    rows, expected = [], {}
+    for number, (size, removed, added) in enumerate([*similar, (56, 2, 2), (90, 8, 8)]):
+        passage = prose(number, size)
+        copy = spliced(passage, removed, added)
+        for doc_id, text in ((number, passage), (100 + number, copy)):
+            rows.append((doc_id, f"{prose(200 + doc_id, 80)} {text} {prose(400 + doc_id, 80)}"))
+        if number < len(similar):
+            expected[100 + number] = ([copy], [number])
+    assert cuts(spark, rows) == expected
+
+
+def test_a_two_word_edit_is_traced_to_a_source_that_is_first_with_none_of_its_shingles(spark):
+    passage = prose(1, 90)
+    words, copy = passage.split(), spliced(passage, 2, 2)
+    parts = [(at, f"{prose(at + 2, 60)} {' '.join(words[at : at + 12])} {prose(at + 200, 60)}") for at in range(86)]
+    assert cuts(spark, [*parts, (100, passage), (101, copy)]) == {101: ([copy], [100])}
+
+
+def test_the_source_of_a_passage_of_any_length_has_a_probe_and_its_witness():
+    draw, rules = np.random.default_rng(2), PassageRules()
+    for size in draw.integers(46, 200, 500):
+        lacking = draw.integers(1, size - size // 5) + np.arange(size // 5)
+        holders = draw.choice([1, 2, 50, 9000], size)
+        holders[lacking] = draw.choice([0, 1, 10**6], len(lacking))
+        pairs = passage_probes._rarest(draw.permutation(size), holders, np.zeros(size, bool), rules)
+        assert (~np.isin(pairs, lacking)).all(axis=0).any()
+
+
 def test_copies_are_found_among_many_documents_that_have_all_their_shingles(spark, monkeypatch):
     monkeypatch.setattr(ordered, "SMALL_SLICE_ROWS", 10)
     passage = prose(1, 70)
