@@ -35,7 +35,7 @@ class PassageRules:
     shingle_words: int = 5
     similarity: float = 0.8
     hashes: int = 6
-    min_agreeing: int = 3
+    min_agreeing: int = 2
 
     def __post_init__(self) -> None:
         if not (0 < self.shingle_words <= self.min_words and 0 < self.min_agreeing <= self.hashes):

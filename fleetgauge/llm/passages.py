@@ -14,7 +14,8 @@ stretch whose set of shingles has a Jaccard similarity of at least ``similarity`
    handed to ``passage_probes``, which finds its source among all the others.
 
 Nothing is removed unchecked. As with all min-hashing, a pair can be missed because too few hashes agree: with
-the defaults, about one in sixty of the shortest passages at the least similarity, and no exact repeat.
+the defaults, about one in six hundred of the shortest passages at the least similarity, and no exact repeat.
+A somewhat longer passage with a single long edit in its middle is missed more often.
 
 The document with the least ``doc_id`` keeps the passage, and null sorts first. Null and short texts lose
 nothing. Repeated rows are one document, and all get its result. ``source_ids`` name at least one source of each

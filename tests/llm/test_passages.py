@@ -113,6 +113,14 @@ def test_a_long_passage_is_judged_whole_across_an_edit_of_several_words(spark):
     assert cuts(spark, rows) == expected
 
 
+def test_shortest_passages_are_found_though_an_edit_changes_most_of_their_min_hashes(spark):
+    # With these seeds, the changed word leaves only two of the six min-hashes.
+    originals = {seed: prose(seed, 50) for seed in (77, 78, 114)}
+    copies = {1000 + seed: edited(text, 50) for seed, text in originals.items()}
+    expected = {doc_id: ([text], [doc_id - 1000]) for doc_id, text in copies.items()}
+    assert cuts(spark, list((originals | copies).items())) == expected
+
+
 def test_a_two_word_edit_is_traced_to_a_source_that_is_first_with_none_of_its_shingles(spark):
     passage = prose(1, 90)
     words, copy = passage.split(), spliced(passage, 2, 2)
