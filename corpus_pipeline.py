@@ -36,8 +36,10 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """``doc_id``, the SentencePiece ``ids`` and ``n_tokens`` of every document."""
-    return pieces.encode(docs, tokenizer_file(PIECE_MODEL)).withColumn("n_tokens", F.size("ids").cast("bigint"))
+    """``doc_id``, the SentencePiece ``ids``, ``n_tokens``, and a digest of the text that the ids decode to."""
+    encoded = pieces.encode(docs, tokenizer_file(PIECE_MODEL), with_decoded=True)
+    n_tokens = F.size("ids").cast("bigint").alias("n_tokens")
+    return encoded.select("doc_id", "ids", n_tokens, F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 STAGES = [

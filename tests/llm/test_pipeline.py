@@ -3,13 +3,17 @@
 import re
 import shutil
 from collections import Counter
+from hashlib import sha256
 
 from pyspark.sql import functions as F
+from sentencepiece import SentencePieceProcessor
 
 import corpus_pipeline
 from fleetgauge.llm import simhash
 from fleetgauge.llm.corpus import Workspace, read_table
 from fleetgauge.llm.decontamination import Contamination
+from fleetgauge.llm.queries import PIECE_MODEL
+from fleetgauge.llm.vocabularies import tokenizer_file
 from tests.llm.corpora import ODD, bag, documents, stored
 
 
@@ -43,16 +47,27 @@ def test_each_stage_drops_what_it_should_and_nothing_else(spark, sample_archive,
     assert set(clean) == {row.doc_id for row in overlap.collect() if not row.n_hit}
 
     encoded = bag(results[-1])
-    assert sorted(doc_id for doc_id, _, _ in encoded.elements()) == sorted(clean)
+    assert sorted(doc_id for doc_id, _, _, _ in encoded.elements()) == sorted(clean)
     assert bag(corpus_pipeline.run(spark, str(tmp_path))) == encoded
 
 
 def test_odd_rows_without_labels_pass_through_with_one_row_per_group(spark, sample_archive):
     rows = [(doc_id and doc_id - 1000, text) for doc_id, text in ODD]
     encoded = outputs(spark, documents(spark, rows, clashing=True), sample_archive)[-1]
-    ids = Counter(doc_id and doc_id + 1000 for doc_id, _, _ in encoded.collect())
+    ids = Counter(doc_id and doc_id + 1000 for doc_id, _, _, _ in encoded.collect())
     assert ids == Counter([1, 4, 5, 7, 8, -9, 10, 11, 11, None, 12, 13, 14, 15])
 
 
+def test_the_last_stage_decodes_its_ids_again(spark, sample_archive):
+    texts = {1: "Plain words.", 2: " two  spaces\nand a line", 3: "naïve ▁ 数", 4: "", 5: None}
+    library = SentencePieceProcessor(model_file=tokenizer_file(PIECE_MODEL))
+    expected = Counter()
+    for doc_id, text in texts.items():
+        ids = library.encode(text or "")
+        expected[doc_id, tuple(ids), len(ids), sha256(library.decode(ids).encode()).hexdigest()] += 1
+    rows = corpus_pipeline.encode(spark, documents(spark, list(texts.items())), sample_archive).collect()
+    assert Counter((row.doc_id, tuple(row.ids), row.n_tokens, row.decoded_sha256) for row in rows) == expected
+
+
 def test_no_documents_pass_through_every_stage(spark, sample_archive):
     assert outputs(spark, documents(spark, []), sample_archive)[-1].collect() == []
