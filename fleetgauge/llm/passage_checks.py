@@ -72,7 +72,7 @@ def promising(candidates: DataFrame, texts: DataFrame, rules: PassageRules) -> D
         return batch["ref"].take(rows), batch["source"].take(rows)
 
     is_long = spans.covered(F.col("own")) > _SCREENED_BYTES
-    screened = _compare(candidates.where(~is_long), texts, rules, select, _PAIR_SCHEMA)
+    screened = _compare(_with_texts(candidates.where(~is_long), texts, texts), rules, select, _PAIR_SCHEMA)
     return candidates.where(is_long).select("ref", "source").union(screened)
 
 
@@ -82,10 +82,13 @@ def whole_texts(pairs: DataFrame) -> DataFrame:
     return pairs.select("ref", "source", everything.alias("own"), everything.alias("other"))
 
 
-def verified(candidates: DataFrame, texts: DataFrame, rules: PassageRules) -> DataFrame:
+def verified(
+    candidates: DataFrame, texts: DataFrame, rules: PassageRules, sources: DataFrame | None = None
+) -> DataFrame:
     """``ref``, ``source``, and ``start`` and ``end`` of each run of passages that are as similar as required.
 
     ``candidates`` have ``ref`` and ``source``, with their ``own`` and ``other`` spans. ``texts`` has each text once.
+    Those of the sources are taken from ``sources``, if that is given.
     """
 
     def verify(batch: pa.RecordBatch, own: _Stretches, other: _Stretches) -> Columns:
@@ -95,12 +98,21 @@ def verified(candidates: DataFrame, texts: DataFrame, rules: PassageRules) -> Da
         starts, ends = own.words.starts[firsts] + shifts, own.words.ends[stops - 1] + shifts
         return batch["ref"].take(rows), batch["source"].take(rows), starts, ends
 
-    return _compare(candidates, texts, rules, verify, f"{_PAIR_SCHEMA}, start int, end int")
+    ref = candidates.schema["ref"].dataType.simpleString()
+    rows = _with_texts(candidates, texts, texts if sources is None else sources)
+    return _compare(rows, rules, verify, f"ref {ref}, source {ref}, start int, end int")
 
 
-def _compare(
-    candidates: DataFrame, texts: DataFrame, rules: PassageRules, function: Callable[..., Columns], schema: str
-) -> DataFrame:
+def copied_words(text: bytes, sources: pa.Array, rules: PassageRules) -> np.ndarray:
+    """The check of ``verified`` for texts at hand in a task: source number, first word and stop word of each run."""
+    sides = pa.array([text] * len(sources)), sources
+    own, other = (_Stretches(pa.ListArray.from_arrays(np.arange(len(side) + 1), side), rules) for side in sides)
+    runs = _similar_runs(own, other, rules)
+    numbers = own.candidates[runs[0]]
+    return np.vstack([numbers, runs - own.words.firsts[numbers]])
+
+
+def _compare(candidates: DataFrame, rules: PassageRules, function: Callable[..., Columns], schema: str) -> DataFrame:
     """Apply ``function`` to small batches of candidates, with the ``_Stretches`` of their two sides."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -109,14 +121,14 @@ def _compare(
                 yield function(some, _Stretches(some["own_texts"], rules), _Stretches(some["other_texts"], rules))
 
     size = F.aggregate(F.concat("own_texts", "other_texts"), F.lit(0).cast("bigint"), lambda n, one: n + F.length(one))
-    return map_partitions(_with_texts(candidates, texts).withColumn("size", size), run, schema)
+    return map_partitions(candidates.withColumn("size", size), run, schema)
 
 
-def _with_texts(candidates: DataFrame, texts: DataFrame) -> DataFrame:
+def _with_texts(candidates: DataFrame, texts: DataFrame, sources: DataFrame) -> DataFrame:
     """Add ``own_texts`` and ``other_texts``: what the spans hold. Spark splits the join of a much-copied source."""
     rows = candidates
-    for key, side in (("source", "other"), ("ref", "own")):
-        wanted = corpus.sieve(texts.select("ref", "text"), "ref", candidates.select(key))[0].toDF(key, "text")
+    for key, side, held in (("source", "other", sources), ("ref", "own", texts)):
+        wanted = corpus.sieve(held.select("ref", "text"), "ref", candidates.select(key))[0].toDF(key, "text")
         cuts = F.transform(side, lambda one: F.substring("text", one["start"] + 1, one["end"] - one["start"]))
         rows = join_skewed(rows, wanted, [key]).withColumn(f"{side}_texts", cuts).drop("text")
     return rows

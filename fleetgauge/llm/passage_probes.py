@@ -1,35 +1,47 @@
 """Finding the source of a passage that the first holder of its min-hashes does not explain.
 
 Such a passage may still repeat any other holder, and a common line can have millions of those. But a copy lies
-in a run of shingles of which earlier documents have most, and its source has both of some pair of them. The rarer
-of each pair serves as a *probe*, and only those of its holders are candidates that also have the other, its
-*witness*. Most of these passages have too many shingles that no earlier document has, and need no probe at all.
-For the others, ever more holders are tried, until the passage is explained or none is left.
+in a run of shingles of which earlier documents have most. Most of these passages have no such *open run*, and need
+no search. A source in turn has a *stretch* that is mostly made of the shingles of open runs. So the search is
+between runs and stretches, not documents: a common line that stands alone is in neither, the earliest of equal
+stretches stands for all, and a candidate costs two excerpts however long its documents are.
 
-Shingles that the same documents hold are of one *kind*. Candidates are compared whole, so one stands for them all.
+A source has both of some pair of a run's shingles. The rarer of each pair serves as a *probe*, and only those of its
+holders are candidates that also have the other, its *witness*. A few holders explain most runs, and
+``passage_blocks`` searches all of them for the rest. A source that explains something new is then compared whole,
+since its copy may reach further.
+
+Shingles that the same stretches hold are of one *kind*, and one of them stands for all.
 """
 
+from bisect import bisect_left
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetgauge.llm import corpus, spans
-from fleetgauge.llm.batches import Columns, map_texts, offsets_of, ranges
+from fleetgauge.llm.batches import Columns, binary_array, map_texts, offsets_of, ranges
+from fleetgauge.llm.passage_blocks import block_copies, packed
 from fleetgauge.llm.passage_chains import SLACK, dense_runs, first_places, is_first
 from fleetgauge.llm.passage_checks import PassageRules, in_blocks, verified, whole_texts
-from fleetgauge.llm.words import WHITE_SPACE, Words, run_hashes
-from fleetgauge.operators import ordered
-from fleetgauge.operators.rows import join_skewed
+from fleetgauge.llm.words import WHITE_SPACE, Words, run_hashes, scrambled
+from fleetgauge.operators.rows import join_skewed, keep_first
 
-# How many holders of a probe the first attempt tries, and how many times as many each further one.
-_FIRST_REACH, _GROWTH = 4, 32
+# How many holders of a probe the first attempt tries.
+_FIRST_REACH = 4
 # Beyond so many segments in a run, pairing all possible ends would give more probes than choosing by rarity.
 # Such a run is one of many versions of a text, which a witness would not tell apart, so each probe is its own.
 _FEW_SEGMENTS = 64
+# Small enough for a hash table of the shingles to stay in the processor's cache.
+_CHUNK_BYTES = 2**18
 _PLACE_SCHEMA = f"ref {corpus.REF_TYPE}, shingle bigint"
+# An excerpt is known by its document, the byte at which it starts there, and the first word of its run.
+_EXCERPT_REF = f"struct<doc: {corpus.REF_TYPE}, offset: int, word: int>"
+_EXCERPT_SCHEMA = f"ref {_EXCERPT_REF}, text binary, shingles array<bigint>, content bigint"
 
 
 def further_copies(work: corpus.Workspace, texts: DataFrame, copies: DataFrame, rules: PassageRules) -> DataFrame:
@@ -37,25 +49,30 @@ def further_copies(work: corpus.Workspace, texts: DataFrame, copies: DataFrame,
 
     ``texts`` has ``ref``, ``text``, and the spans that may be copies (``suspect``) or sources (``shared``).
     """
-    wanted = work.save(_wanted(texts, copies, rules))
-    places = work.save(corpus.sieve(_places(texts, rules), "shingle", wanted.select("shingle"))[0])
-    pending = work.save(_holder_counts(wanted, places))
-    probes = work.save(_probes(pending, texts, copies, rules))
-    if probes.isEmpty():
-        return copies
-
-    # Later probes are among the first ones, so their holders are ranked once.
-    named = corpus.sieve(places, "shingle", probes.select(F.explode(F.array("shingle", "witness"))))[0]
-    ranked = work.save(ordered.scan_short_keys(named, ["shingle"], ["ref"], rank=ordered.row_number()))
-    tried, reach = 0, _FIRST_REACH
-    while not probes.isEmpty():
-        candidates = _candidates(work, probes, ranked, F.col("rank").between(tried + 1, reach))
-        copies = copies.union(work.save(verified(whole_texts(candidates), texts, rules)))
-        has_more = F.col("holders") > reach
-        unfinished = work.save(pending.join(probes.where(has_more).select("ref").distinct(), "ref"))
-        probes = work.save(_probes(unfinished, texts, copies, rules).where(has_more))
-        pending, tried, reach = unfinished, reach, reach * _GROWTH
-    return copies
+    with corpus.Workspace(texts.sparkSession) as index:
+        wanted = index.save(_wanted(texts, copies, rules))
+        places = index.save(corpus.sieve(_places(texts, rules), "shingle", wanted.select("shingle"))[0])
+        runs = work.save(_open_runs(index.save(_held_earlier(wanted, places)), texts, copies, rules))
+        if runs.isEmpty():
+            return copies
+        stretches = index.save(_stretches(index.save(_held_of(runs, places)), texts, rules))
+        counts = index.save(_holder_counts(stretches))
+        pending = work.save(runs.select("ref", "text").join(_with_counts(runs, counts), "ref"))
+        probes = work.save(_probes(_with_copied_part(pending, copies), rules))
+        if probes.isEmpty():
+            return copies
+        stretches = work.save(packed(_with_overlap(stretches, counts)))
+
+    candidates = work.save(_first_candidates(probes, stretches))
+    found = work.save(_in_documents(verified(whole_texts(candidates), runs, rules, stretches)))
+    unfinished = pending.join(probes.where(F.col("holders") > _FIRST_REACH), "ref", "left_semi")
+    unfinished = work.save(_with_copied_part(unfinished, copies.union(found)))
+    if not unfinished.isEmpty():
+        probes = work.save(_probes(unfinished, rules))
+        for wave in block_copies(work, unfinished, probes, stretches, corpus.input_bytes(texts), rules):
+            found = found.union(_in_documents(wave))
+    whole = verified(whole_texts(work.save(_new_sources(found, copies))), texts, rules)
+    return copies.union(found).union(whole)
 
 
 class _Shingles:
@@ -73,7 +90,7 @@ class _Shingles:
         starts, ends = (bound.to_numpy() + origins for bound in self._batch[column].flatten().flatten())
         firsts, stops = np.searchsorted(self.words.starts, [starts, ends])
         inside = np.zeros(len(self.hashes), bool)
-        inside[ranges(firsts, stops - firsts - self._rules.shingle_words + 1)] = True
+        inside[ranges(firsts, (stops - firsts - self._rules.shingle_words + 1).clip(0))] = True
         return inside
 
     def distinct(self, is_chosen: np.ndarray) -> np.ndarray:
@@ -85,10 +102,49 @@ class _Shingles:
         """The columns of ``_PLACE_SCHEMA``."""
         return self._batch["ref"].take(self.owners[chosen]), self.hashes[chosen]
 
+    def among(self, lists: pa.ListArray) -> np.ndarray:
+        """Where each shingle is in its text's list of hashes, counted over all the lists, or -1."""
+        listed = lists.flatten().to_numpy() + pc.list_parent_indices(lists).to_numpy()
+        found = first_places(self.hashes + self.owners, listed)
+        found[np.arange(len(found)) + self._rules.shingle_words > self.words.firsts[self.owners + 1]] = -1
+        return found
+
+    def dense(self, is_shared: np.ndarray, width: int) -> np.ndarray:
+        """The ``dense_runs`` of all texts."""
+        shared = np.flatnonzero(is_shared)
+        return dense_runs(shared, width, self._rules.similarity, self.owners[shared])
+
+    def excerpts(self, runs: np.ndarray, is_listed: np.ndarray) -> Columns:
+        """The columns of ``_EXCERPT_SCHEMA``. The text holds every shortest passage that overlaps the run."""
+        (firsts, stops), words, margin = runs, self.words, self._rules.min_words
+        owners, lengths = self.owners[firsts], stops - firsts
+        starts = words.starts[np.maximum(firsts - margin, words.firsts[owners])]
+        ends = words.ends[np.minimum(stops + margin, words.firsts[owners + 1]) - 1]
+        place = np.stack([starts - words.text_offsets[owners], firsts - words.firsts[owners]]).astype(np.int32)
+        refs = pa.StructArray.from_arrays([self._batch["ref"].take(owners), *place], ["doc", "offset", "word"])
+        texts = binary_array(words.data[ranges(starts, ends - starts)], offsets_of(ends - starts))
+
+        inside, numbers = ranges(firsts, lengths), np.repeat(np.arange(len(firsts)), lengths)
+        hashes, bounds = self.hashes[inside], offsets_of(lengths)
+        is_kept = is_listed[inside] & is_first(hashes + numbers)
+        shingles = pa.ListArray.from_arrays(offsets_of(is_kept)[bounds], hashes[is_kept])
+        content = np.add.reduceat(scrambled((hashes + ranges(0, lengths)).view(np.uint64)), bounds[:-1])
+        return refs, texts, shingles, content.view(np.int64)
+
+
+def _having(runs: np.ndarray, marks: np.ndarray) -> np.ndarray:
+    """The runs that hold a marked place."""
+    before, through = offsets_of(marks)[runs]
+    return runs[:, through > before]
 
-def _with_copied(rows: DataFrame, copies: DataFrame) -> DataFrame:
-    copied = copies.groupBy("ref").agg(spans.merged(F.collect_list(spans.span("start", "end"))).alias("copied"))
-    return rows.join(copied, "ref", "left")
+
+def _with_copied(rows: DataFrame, copies: DataFrame, document: str = "ref") -> DataFrame:
+    copied = copies.groupBy("ref").agg(spans.merged(F.collect_set(spans.span("start", "end"))))
+    return rows.join(copied.toDF("_doc", "copied"), F.col(document) == F.col("_doc"), "left").drop("_doc")
+
+
+def _with_text(rows: DataFrame, texts: DataFrame) -> DataFrame:
+    return corpus.sieve(texts.select("ref", "text"), "ref", rows.select("ref"))[0].join(rows, "ref")
 
 
 def _wanted(texts: DataFrame, copies: DataFrame, rules: PassageRules) -> DataFrame:
@@ -101,7 +157,7 @@ def _wanted(texts: DataFrame, copies: DataFrame, rules: PassageRules) -> DataFra
         return shingles.places(shingles.distinct(is_suspect & is_open[shingles.owners]))
 
     suspects = _with_copied(texts.where(F.size("suspect") > 0), copies).where("NOT suspect <=> copied")
-    return map_texts(suspects, select, f"ref {corpus.REF_TYPE}, shingle bigint")
+    return map_texts(suspects, select, _PLACE_SCHEMA, _CHUNK_BYTES)
 
 
 def _places(texts: DataFrame, rules: PassageRules) -> DataFrame:
@@ -111,44 +167,110 @@ def _places(texts: DataFrame, rules: PassageRules) -> DataFrame:
         shingles = _Shingles(batch, rules)
         return shingles.places(shingles.distinct(shingles.within("shared")))
 
-    return map_texts(texts, select, _PLACE_SCHEMA)
+    return map_texts(texts, select, _PLACE_SCHEMA, _CHUNK_BYTES)
 
 
-def _holder_counts(wanted: DataFrame, places: DataFrame) -> DataFrame:
-    """Per ``ref``, the ``counts`` of holders and the kinds of its shingles that an earlier document may have."""
+def _held_earlier(wanted: DataFrame, places: DataFrame) -> DataFrame:
+    """Per ``ref``, those of its wanted ``shingles`` that an earlier document may have."""
     doc_id, digest = F.coalesce("ref.doc_id", F.lit(-(2**63))), F.col("ref.digest")
     figures = F.count("*").alias("holders"), F.min(doc_id).alias("least_id"), F.min(digest).alias("least_digest")
-    kind = F.bit_xor(F.xxhash64("ref")).alias("kind")
-    repeated = places.groupBy("shingle").agg(*figures, kind).where(F.col("holders") > 1)
+    repeated = places.groupBy("shingle").agg(*figures).where(F.col("holders") > 1)
+    may_be_later = (F.col("least_id") < doc_id) | (F.col("least_digest") < digest)
+    return _listed(join_skewed(wanted, repeated, ["shingle"]).where(may_be_later))
+
+
+def _held_of(runs: DataFrame, places: DataFrame) -> DataFrame:
+    """Per ``ref``, the ``shingles`` of any open run that it holds."""
+    needed = runs.select(F.explode("shingles").alias("shingle"))
+    return _listed(join_skewed(corpus.sieve(places, "shingle", needed)[0], needed.distinct(), ["shingle"], "left_semi"))
+
+
+def _listed(places: DataFrame) -> DataFrame:
+    return places.repartition("ref").groupBy("ref").agg(F.collect_list("shingle").alias("shingles"))
+
+
+def _open_runs(listed: DataFrame, texts: DataFrame, copies: DataFrame, rules: PassageRules) -> DataFrame:
+    """Excerpts of the runs in which most shingles are ``listed``, and not all are known to be copied."""
+
+    def cut(batch: pa.RecordBatch) -> Columns:
+        shingles = _Shingles(batch, rules)
+        is_listed = shingles.among(batch["shingles"]) >= 0
+        runs = _having(shingles.dense(is_listed, rules.shingles), ~shingles.within("copied"))
+        return shingles.excerpts(runs, is_listed)
+
+    return map_texts(_with_copied(_with_text(listed, texts), copies), cut, _EXCERPT_SCHEMA, _CHUNK_BYTES)
+
+
+def _stretches(listed: DataFrame, texts: DataFrame, rules: PassageRules) -> DataFrame:
+    """Excerpts of the stretches with enough ``listed`` shingles to be a source, but of equal ones only the earliest."""
+
+    def cut(batch: pa.RecordBatch) -> Columns:
+        shingles = _Shingles(batch, rules)
+        is_listed = shingles.among(batch["shingles"]) >= 0
+        # A shingle that a text repeats counts against a set only once.
+        is_free = is_listed | ~is_first(shingles.hashes + shingles.owners)
+        runs = shingles.dense(is_free, int(rules.similarity * rules.shingles))
+        return shingles.excerpts(_having(runs, is_listed), is_listed)
+
+    return keep_first(map_texts(_with_text(listed, texts), cut, _EXCERPT_SCHEMA, _CHUNK_BYTES), ["content"], ["ref"])
+
+
+def _holder_counts(stretches: DataFrame) -> DataFrame:
+    """Per ``shingle``, its number of ``holders``, its ``kind`` and the ``least`` of their documents."""
+    held = stretches.select("ref", "content", F.explode("shingles").alias("shingle"))
+    figures = F.count("*").alias("holders"), F.bit_xor("content").alias("kind"), F.min("ref.doc").alias("least")
+    return held.groupBy("shingle").agg(*figures)
+
+
+def _with_overlap(stretches: DataFrame, counts: DataFrame) -> DataFrame:
+    """Add the ``overlap`` of each stretch with all others, and as its ``hub`` the shingle that most of them have."""
+    held = stretches.select("content", F.explode("shingles").alias("shingle"))
+    hub = F.max(F.struct("holders", "shingle"))["shingle"].alias("hub")
+    common = counts.where(F.col("holders") > _FIRST_REACH)
+    held = join_skewed(corpus.sieve(held, "shingle", common.select("shingle"))[0], common, ["shingle"])
+    figures = held.groupBy("content").agg(F.sum("holders").alias("overlap"), hub)
+    return stretches.join(figures, "content", "left").withColumn("hub", F.coalesce("hub", "content"))
+
+
+def _with_counts(runs: DataFrame, counts: DataFrame) -> DataFrame:
+    """Per run, its ``shingles`` that a stretch of an earlier document has, with their ``holders`` and ``kinds``."""
+    wanted = runs.select("ref", F.explode("shingles").alias("shingle"))
     return (
-        join_skewed(wanted, repeated, ["shingle"])
-        .where((F.col("least_id") < doc_id) | (F.col("least_digest") < digest))
+        join_skewed(wanted, counts, ["shingle"])
+        .where(F.col("least") < F.col("ref.doc"))
         .repartition("ref")
         .groupBy("ref")
         .agg(F.collect_list(F.struct("shingle", "holders", "kind")).alias("counts"))
+        .select("ref", "counts.shingle", "counts.holders", "counts.kind")
+        .toDF("ref", "shingles", "holders", "kinds")
     )
 
 
-def _probes(pending: DataFrame, texts: DataFrame, copies: DataFrame, rules: PassageRules) -> DataFrame:
-    """The places of the probes, each with its number of ``holders`` and a ``witness``."""
+def _with_copied_part(runs: DataFrame, copies: DataFrame) -> DataFrame:
+    """Add the spans of each excerpt that are ``copied``."""
+
+    def clipped(one: Column) -> Column:
+        bounds = (one[name] - F.col("ref.offset") for name in ("start", "end"))
+        return spans.span(*(F.least(F.greatest(bound, F.lit(0)), F.length("text")) for bound in bounds))
+
+    return _with_copied(runs, copies, "ref.doc").withColumn("copied", F.transform("copied", clipped))
+
+
+def _probes(pending: DataFrame, rules: PassageRules) -> DataFrame:
+    """The probes of each run, each with its number of ``holders`` and a ``witness``."""
 
     def choose(batch: pa.RecordBatch) -> Columns:
         shingles = _Shingles(batch, rules)
         is_copied, chosen = shingles.within("copied"), [np.zeros((2, 0), np.int64)]
-        known, *figures = (field.to_numpy() for field in batch["counts"].flatten().flatten())
-        known = known + pc.list_parent_indices(batch["counts"]).to_numpy()
-        found = first_places(shingles.hashes + shingles.owners, known)
-        found[~shingles.words.begin_runs(np.arange(len(found)), rules.shingle_words)] = -1
-        holders, kinds = (np.append(figure, 0)[found] for figure in figures)
-        shared = np.flatnonzero(holders)
-        for first, stop in dense_runs(shared, rules.shingles, rules.similarity, shingles.owners[shared]).T:
-            if not is_copied[run := slice(first, stop)].all():
-                chosen.append(first + _rarest(shingles.hashes[run], holders[run], is_copied[run], rules, kinds[run]))
+        found = shingles.among(batch["shingles"])
+        holders, kinds = (np.append(batch[name].flatten().to_numpy(), 0)[found] for name in ("holders", "kinds"))
+        for first, stop in _having(shingles.dense(holders > 0, rules.shingles), ~is_copied).T:
+            run = slice(first, stop)
+            chosen.append(first + _rarest(shingles.hashes[run], holders[run], is_copied[run], rules, kinds[run]))
         probes, witnesses = np.hstack(chosen)
         return *shingles.places(probes), holders[probes], shingles.hashes[witnesses]
 
-    rows = corpus.sieve(texts.select("ref", "text"), "ref", pending.select("ref"))[0].join(pending, "ref")
-    return map_texts(_with_copied(rows, copies), choose, f"{_PLACE_SCHEMA}, holders bigint, witness bigint")
+    return map_texts(pending, choose, f"ref {_EXCERPT_REF}, shingle bigint, holders bigint, witness bigint")
 
 
 def _rarest(
@@ -158,13 +280,38 @@ def _rarest(
     kinds = np.where(holders > 0, first_places(*[hashes if kinds is None else kinds] * 2), -1)
     cuts = np.flatnonzero(np.diff(kinds, prepend=-1, append=-1))
     segments = np.stack([cuts[:-1], cuts[1:]])[:, kinds[cuts[:-1]] >= 0]
+
+    def by_kind(pairs: np.ndarray) -> np.ndarray:
+        pairs = np.sort(kinds[pairs], axis=0)
+        probes, witnesses = np.where(holders[pairs[0]] <= holders[pairs[1]], pairs, pairs[::-1])
+        return np.stack(np.divmod(np.unique(probes << 32 | witnesses), 2**32))
+
     if segments.shape[1] <= _FEW_SEGMENTS:
-        pairs = _end_pairs(hashes, holders > 0, is_copied, segments, rules)
+        chosen = by_kind(_end_pairs(hashes, holders > 0, is_copied, segments, rules))
     else:
-        pairs = np.tile(_seed_probes(hashes, holders, rules), (2, 1))
-    pairs = np.sort(kinds[pairs], axis=0)
-    probes, witnesses = np.where(holders[pairs[0]] <= holders[pairs[1]], pairs, pairs[::-1])
-    return np.stack(np.divmod(np.unique(probes << 32 | witnesses), 2**32))
+        chosen = by_kind(np.tile(_lone_probes(hashes, holders, is_copied, rules), (2, 1)))
+    if (holders[chosen[0]] <= _FIRST_REACH).all():
+        return chosen
+    decisive = by_kind(np.tile(_decisive_probes(holders, is_copied, rules), (2, 1)))
+    # These have no witnesses, which is only made up for if they are rarer.
+    if holders[decisive[0]].max(initial=0) >= holders[chosen[0]].max():
+        return chosen
+    return min(chosen, decisive, key=lambda pairs: holders[pairs[0]].sum())
+
+
+def _decisive_probes(holders: np.ndarray, is_copied: np.ndarray, rules: PassageRules) -> np.ndarray:
+    """The rarest shingles, up to where the others are too sparse for a new copy.
+
+    A version of a text shares each of its edits with a few other versions. Where it would take such an edit to
+    explain more, only those few can be the source.
+    """
+
+    def settles(limit: int) -> bool:
+        runs = dense_runs(np.flatnonzero(holders > limit), rules.shingles, rules.similarity)
+        return not _having(runs, ~is_copied).size
+
+    limits = np.unique(holders)
+    return np.flatnonzero((holders > 0) & (holders <= limits[bisect_left(limits, True, key=settles)]))
 
 
 def _end_pairs(
@@ -189,6 +336,18 @@ def _end_pairs(
     return firsts[np.stack(np.nonzero(is_open))]
 
 
+def _lone_probes(hashes: np.ndarray, holders: np.ndarray, is_copied: np.ndarray, rules: PassageRules) -> np.ndarray:
+    """Probes without witnesses: the seeds of the whole run or, if they have fewer holders, those of what is left.
+
+    A source that adds to the known copies has a shingle outside them, or else bridges a gap between them. So
+    the many versions of a text are not asked again about the part that one of them has explained.
+    """
+    inner, left = np.where(is_copied, holders, 0), [np.flatnonzero(~is_copied & (holders > 0))]
+    for first, stop in _having(dense_runs(np.flatnonzero(inner), rules.shingles, rules.similarity), ~is_copied).T:
+        left.append(first + _seed_probes(hashes[first:stop], inner[first:stop], rules))
+    return min(_seed_probes(hashes, holders, rules), np.concatenate(left), key=lambda probes: holders[probes].sum())
+
+
 def _seed_probes(hashes: np.ndarray, holders: np.ndarray, rules: PassageRules) -> np.ndarray:
     """The rarest shingles of each shortest passage: one more than a source with ``least_seed`` of them lacks."""
     width, spare, totals = rules.shingles, rules.shingles - rules.least_seed, offsets_of(holders > 0)
@@ -200,18 +359,31 @@ def _seed_probes(hashes: np.ndarray, holders: np.ndarray, rules: PassageRules) -
     return np.flatnonzero(is_probe & (holders > 0))
 
 
-def _candidates(work: corpus.Workspace, probes: DataFrame, ranked: DataFrame, is_due: Column) -> DataFrame:
-    """Each probing ``ref`` with each ``source`` among the due holders that is earlier and has the witness."""
-    held = ranked.withColumnRenamed("ref", "source")
-    due = corpus.sieve(held.where(is_due), "shingle", probes.select("shingle"))[0]
-    due = work.save(due.select("shingle", "source"))
-    witnesses = held.select(F.col("shingle").alias("witness"), "source")
-    for name, wanted in (("witness", probes), ("source", due)):
-        witnesses = corpus.sieve(witnesses, name, wanted.select(name))[0]
+def _first_candidates(probes: DataFrame, stretches: DataFrame) -> DataFrame:
+    """Each probing ``ref`` with each ``source`` among the first few holders that is earlier and has the witness.
 
+    The stretches that overlap most with others come first: of a text's versions, the least edited explain the most.
+    """
+    held = stretches.select(F.col("ref").alias("source"), "overlap", F.explode("shingles").alias("shingle"))
+    rank = F.row_number().over(Window.partitionBy("shingle").orderBy(F.desc("overlap"), "source"))
+    ranked = corpus.sieve(held, "shingle", probes.select("shingle"))[0].withColumn("rank", rank)
+    witnesses = corpus.sieve(held.withColumnRenamed("shingle", "witness"), "witness", probes.select("witness"))[0]
     pairs = (
-        probes.join(due, "shingle")
-        .where(F.col("source") < F.col("ref"))
+        probes.join(ranked.where(F.col("rank") <= _FIRST_REACH), "shingle")
+        .where(F.col("source.doc") < F.col("ref.doc"))
         .join(witnesses, ["witness", "source"], "left_semi")
     )
-    return work.save(pairs.select("ref", "source").distinct())
+    return pairs.select("ref", "source").distinct()
+
+
+def _in_documents(copies: DataFrame) -> DataFrame:
+    """Copies between excerpts as copies between their documents."""
+    bounds = (F.col("ref.offset") + F.col(name) for name in ("start", "end"))
+    return copies.select("ref.doc", "source.doc", *bounds).toDF(*copies.columns)
+
+
+def _new_sources(found: DataFrame, known: DataFrame) -> DataFrame:
+    """``ref`` and the earliest ``source`` of each span in ``found`` that the ``known`` copies don't cover."""
+    is_covered = F.exists("copied", lambda one: (one["start"] <= F.col("start")) & (F.col("end") <= one["end"]))
+    new = _with_copied(found, known).where(~is_covered.eqNullSafe(True))
+    return keep_first(new, ["ref", "start", "end"], ["source"]).select("ref", "source").distinct()

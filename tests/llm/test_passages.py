@@ -7,7 +7,7 @@ from itertools import product
 import numpy as np
 import pytest
 
-from fleetgauge.llm import corpus, passage_probes, passages, queries, spans
+from fleetgauge.llm import corpus, passage_checks, passage_probes, passages, queries, spans
 from fleetgauge.llm.compact_windows import compact_windows
 from fleetgauge.llm.passage_checks import PassageRules, verified
 from fleetgauge.operators import ordered
@@ -192,6 +192,52 @@ def test_a_passage_in_very_many_documents_stays_only_in_the_first(spark):
     assert found == {number: ([passage], [0]) for number in range(1, 400)}
 
 
+@pytest.fixture
+def compared(monkeypatch):
+    """Per document, the bytes of text that are fetched to compare it with its candidates."""
+    sizes, run = Counter(), passage_checks.map_partitions
+
+    def measured(rows, function, schema):
+        for ref, size in rows.select("ref", "size").collect():
+            sizes[getattr(ref, "doc", ref).doc_id] += size
+        return run(rows, function, schema)
+
+    monkeypatch.setattr(passage_checks, "map_partitions", measured)
+    return sizes
+
+
+def test_long_documents_that_have_a_passage_only_in_scattered_lines_are_not_fetched_for_it(spark, compared):
+    passage = prose(1, 70)
+    lines = [" ".join(passage.split()[at : at + 12]) for at in range(0, 70, 8)]
+    rows = [(n, " ".join(f"{line} {prose(100 * n + at + 9, 20)}" for at, line in enumerate(lines))) for n in range(60)]
+    rows = [(n, f"{text} {prose(9000 + n, 2000)}") for n, text in rows]
+    assert cuts(spark, [*rows, (100, passage), (101, f"{passage} end")]) == {101: ([passage], [100])}
+    assert 0 < compared[100] + compared[101] < sum(len(text) for _, text in rows) / 4
+
+
+def test_versions_that_share_each_edit_with_a_few_others_probe_only_those():
+    holders = 5000 + np.arange(100)
+    holders[np.r_[10:15, 40:45, 70:75]], holders[np.r_[25:30, 55:60, 85:90]] = 0, 3
+    for copied in (0, 50):
+        probes, _ = passage_probes._rarest(np.arange(100), holders, np.arange(100) < copied, PassageRules())
+        assert set(holders[probes]) == {3}
+
+
+def test_many_versions_of_a_text_lose_what_brute_force_removes(spark, monkeypatch):
+    monkeypatch.setattr("fleetgauge.llm.passage_blocks.BLOCK_BYTES", 2**14)
+    monkeypatch.setattr("fleetgauge.llm.passage_blocks.WAVE_BYTES", 2**18)
+    draw, words = np.random.default_rng(3), prose(1, 120).split()
+    rows = [(number, " ".join(np.where(draw.random(120) < 0.03, "EDIT", words))) for number in range(150)]
+    found = {
+        (row.doc_id, start + word.start())
+        for row in passages.passage_report(documents(spark, rows)).collect()
+        for start, end in row.spans
+        for word in re.finditer(rb"\S+", rows[row.doc_id][1].encode()[start:end])
+    }
+    expected = brute_force(rows)
+    assert len(found & expected) >= 0.999 * max(len(found), len(expected)) > 0
+
+
 def test_odd_rows_keep_their_columns_and_only_later_copies_are_emptied(spark):
     kept = passages.remove_copied_passages(documents(spark, ODD, clashing=True))
     copies = {(2**62, prose(1, 120)), (11, prose(3, 90))}
