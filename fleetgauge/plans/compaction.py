@@ -17,6 +17,8 @@ from fleetgauge.storage.store import ReadingStore, days_of
 from fleetgauge.storage.table import Table, partition_column_of, partition_of, within
 
 TARGET_FILE_BYTES = 256 * 2**20
+# Smaller files are not worth the scan that tells how much memory their rows take.
+_SMALL_FILE_BYTES = 2**20
 
 
 class CompactionMismatch(RuntimeError):
@@ -38,7 +40,9 @@ def compact(spark: SparkSession, store_location: str, before: date, target_bytes
 
     if days:
         original = table.scan(within(version.folders, days), version.schema)
-        rewritten = table.stage(original, files=sum(layouts[day].files_needed(target_bytes) for day in days))
+        files = sum(layouts[day].files_needed(target_bytes) for day in days)
+        is_small = sum(layouts[day].size for day in days) < files * _SMALL_FILE_BYTES
+        rewritten = table.stage(original, files) if is_small else table.stage_in_pieces(original, files)
         _verify(original, rewritten.rows(), F.col("ts_date"))
         better = {day for day, new in _layouts(table, rewritten.folders).items() if new.files < layouts[day].files}
         if better:

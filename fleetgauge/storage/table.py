@@ -13,22 +13,29 @@ Published files are never deleted here. ``retired_folders`` tells a retention jo
 """
 
 import json
+import math
 from collections.abc import Callable, Collection, Iterable, Sequence
 from contextlib import nullcontext
 from dataclasses import dataclass, field
+from functools import partial, reduce
+from itertools import accumulate, batched
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType, TimestampType
+from pyspark.sql.types import BinaryType, StringType, StructType, TimestampType
 
 from fleetgauge.operators.rows import keep_first
-from fleetgauge.session import cached, prepare
+from fleetgauge.session import cached, concurrently, overridden, prepare
 from fleetgauge.storage.folders import Folder, OwnFolder, numbered
 
 # A batch's keys are broadcast only if they take up no more than this.
 BROADCAST_KEY_BYTES = 32 * 2**20
 _ROW_OVERHEAD_BYTES = 64
+# Rows take many times more memory than room in a file. A file of more than this is sorted in several pieces.
+SORT_BYTES = 256 * 2**20
+_FILES_PER_JOB, _JOBS_AT_ONCE = 64, 16
+_ONLY_DATA_FILES = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": False}
 # A filter of more spans of time than this would cost more than it saves.
 _MAX_SPANS = 100
 # The stream under which a table records the version of the one that it follows.
@@ -117,6 +124,13 @@ def _covering(column: str, since: int, until: int) -> str:
     return upper if since < 0 else f"{column} >= timestamp_micros({since}) AND {upper}"
 
 
+def _bytes_in_memory(rows: DataFrame) -> int:
+    """About how much memory it takes to sort ``rows``."""
+    texts = (column.name for column in rows.schema if isinstance(column.dataType, StringType | BinaryType))
+    fixed = F.lit(_ROW_OVERHEAD_BYTES + 8 * len(rows.columns)).cast("bigint")
+    return rows.agg(F.sum(sum((F.zeroifnull(F.octet_length(name)) for name in texts), fixed))).first()[0] or 0
+
+
 class Table:
     """A table at ``path``, created by its first write.
 
@@ -285,6 +299,20 @@ class Table:
 
         Unless ``files`` is given, adaptive execution chooses their number, splitting large partitions.
         """
+        return self._write(rows, OwnFolder(self.folder, "write="), files)
+
+    def stage_in_pieces(self, rows: DataFrame, files: int) -> Written:
+        """``stage`` for large sorted files. However large they are, a task sorts only about ``SORT_BYTES``."""
+        pieces = math.ceil(_bytes_in_memory(rows) / SORT_BYTES)
+        if pieces <= files:
+            return self.stage(rows, files)
+        draft = OwnFolder(self.folder, "write=")
+        try:
+            return self._concatenated(self._write(rows, draft, pieces), files)
+        finally:
+            draft.discard()
+
+    def _write(self, rows: DataFrame, target: OwnFolder, files: int | None) -> Written:
         prepare(rows.sparkSession)
         layout = self._partition + self._sort_by
         if not self._sort_by:
@@ -294,7 +322,6 @@ class Table:
         counter = Observation()
         spread = spread.observe(counter, F.count("*").alias("rows"))
 
-        target = OwnFolder(self.folder, "write=")
         in_order = spread.sortWithinPartitions(*layout) if layout else spread
         in_order.write.parquet(target.path, partitionBy=self._partition)
         if count := counter.get["rows"]:
@@ -302,6 +329,32 @@ class Table:
         target.discard()
         return Written(self, rows.schema)
 
+    def _concatenated(self, pieces: Written, files: int) -> Written:
+        """Copy sorted pieces end to end into about ``files`` files. The rows stream through, and keep their order."""
+        target = OwnFolder(self.folder, "write=")
+        sizes = {folder: self.folder.part_sizes(folder) for folder in pieces.folders}
+        file_bytes = sum(sum(by_name.values()) for by_name in sizes.values()) / files
+        schema = StructType([column for column in pieces.schema if column.name not in self._partition])
+
+        def end_to_end(paths: list[str]) -> DataFrame:
+            return reduce(DataFrame.union, map(self.spark.read.schema(schema).parquet, paths)).coalesce(1)
+
+        def copy(folder: str) -> None:
+            total = sum(sizes[folder].values())
+            groups = [[] for _ in range(max(1, round(total / file_bytes)))]
+            for (name, size), end in zip(sizes[folder].items(), accumulate(sizes[folder].values())):
+                groups[(2 * end - size) * len(groups) // (2 * total)].append(self.folder / f"{folder}/{name}")
+            # With ``partitionBy``, Spark would sort each file's rows again.
+            for some in batched(map(end_to_end, filter(None, groups)), _FILES_PER_JOB):
+                writer = reduce(DataFrame.union, some).write.options(**_ONLY_DATA_FILES)
+                writer.parquet(target / folder.partition("/")[2], mode="append")
+
+        # Otherwise Spark makes one partition of a union of single partitions.
+        with overridden(self.spark, {"spark.sql.unionOutputPartitioning": "false"}):
+            for folders in batched(pieces.folders, _JOBS_AT_ONCE):
+                concurrently(self.spark, *(partial(copy, folder) for folder in folders))
+        return Written(self, pieces.schema, self._folders_of(target.name), pieces.count)
+
     def _folders_of(self, write: str) -> tuple[str, ...]:
         return tuple(f"{write}/{name}" for name in self.folder.names(write) if "=" in name) or (write,)
 

@@ -1,12 +1,15 @@
 """Compacting the tables that streams append to must change nothing that their writers and followers rely on."""
 
 import json
+from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from fleetgauge import cli
 from fleetgauge.plans import compaction
+from fleetgauge.schema import READING_COLUMNS
 from fleetgauge.storage.store import ReadingStore
 from fleetgauge.storage.table import Batch, Table
 from tests.build import values
@@ -57,3 +60,44 @@ def test_an_empty_table_stays_and_a_store_or_no_table_is_refused(spark, tmp_path
     assert compaction.compact_table(spark, f"{tmp_path}/empty") == {"folders_before": 0, "folders_after": 0}
     ReadingStore(spark, f"{tmp_path}/store").create()
     assert [cli.main(["compact-table", f"{tmp_path}/{name}"]) for name in ("store", "absent")] == [2, 2]
+
+
+@pytest.fixture
+def sorted_at_once(spark, monkeypatch):
+    """The number of rows that each task sorts, where about 200 rows of a kilobyte are allowed."""
+    frame = type(spark.range(0))
+    by_range, counts = frame.repartitionByRange, []
+
+    def measured(*arguments):
+        spread = by_range(*arguments)
+        counts.extend(values(spread.groupBy(F.spark_partition_id()).count(), "count"))
+        return spread
+
+    monkeypatch.setattr("fleetgauge.storage.table.SORT_BYTES", 200_000)
+    monkeypatch.setattr(frame, "repartitionByRange", measured)
+    return counts
+
+
+def test_a_day_that_is_too_large_for_one_sort_still_becomes_one_file(spark, tmp_path, monkeypatch, sorted_at_once):
+    texts = {name: F.lit("x" * 125) for name in READING_COLUMNS}
+    columns = texts | {"ts": F.timestamp_seconds("id"), "value": F.lit(1.0)}
+    for start in (0, 1000):
+        ReadingStore(spark, str(tmp_path)).append(numbers(spark, start, start + 1000).withColumns(columns))
+    sorted_at_once.clear()
+    monkeypatch.setattr(compaction, "_SMALL_FILE_BYTES", 0)
+    assert values(compaction.compact(spark, str(tmp_path), date(2026, 1, 1)), "readings", "files_after") == [(2000, 1)]
+    assert max(sorted_at_once) < 250
+
+
+@pytest.mark.parametrize("partition_by", ["period", None])
+def test_large_files_are_sorted_in_small_pieces_and_keep_their_order(spark, tmp_path, sorted_at_once, partition_by):
+    rows = numbers(spark, 0, 2000).withColumn("labels", F.lit("x" * 1000))
+    written = Table(spark, str(tmp_path), partition_by, sort_by=["id"]).stage_in_pieces(rows, files=4)
+
+    assert max(sorted_at_once) < 250
+    files = sorted(tmp_path.rglob("part-*.parquet"))
+    assert len(files) == sum(written.table.folder.usage(folder)[0] for folder in written.folders) == 4
+    in_order = [*range(0, 2000, 2), *range(1, 2000, 2)] if partition_by else list(range(2000))
+    assert [number for file in files for number in pq.ParquetFile(file).read()["id"].to_pylist()] == in_order
+    assert written.count == 2000
+    assert sorted(written.rows().collect()) == rows.collect()
