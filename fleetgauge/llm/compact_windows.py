@@ -6,18 +6,22 @@ Only about two nodes per passage length are wide enough to hold a passage. See P
 "Near-Duplicate Sequence Search at Scale for Large Language Model Memorization Evaluation" (2023).
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from fleetgauge.llm import corpus
-from fleetgauge.llm.batches import Columns, map_texts, ranges
+from fleetgauge.llm.batches import Columns, byte_lengths, chunks, map_partitions, ranges
+from fleetgauge.llm.buckets import DOC_FIELDS, new_records, refs_of
 from fleetgauge.llm.hash_counts import repeated_hashes
 from fleetgauge.llm.passage_checks import PassageRules
 from fleetgauge.llm.words import WHITE_SPACE, Words, run_hashes, scrambled
 
+BOUNDS = ("first", "last", "end")
+WINDOW = np.dtype([("key", "<i8"), *DOC_FIELDS, *((name, "<i4") for name in BOUNDS)])
+
 # Small enough for the work arrays to stay in the processor's cache.
 _CHUNK_BYTES = 2**19
 _LOW_HALF = np.uint64(2**32 - 1)
@@ -32,15 +36,22 @@ def compact_windows(texts: DataFrame, rules: PassageRules = PassageRules()) -> D
     Each hash function has values of its own, so ``min_hash`` also tells the function.
     """
 
-    def index(batch: pa.RecordBatch) -> Columns:
+    def index(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for windows in (some for batch in batches for some in window_records(batch, rules)):
+            yield windows["key"].copy(), refs_of(windows), *(windows[name].copy() for name in BOUNDS)
+
+    return map_partitions(texts, index, f"min_hash bigint, ref {corpus.REF_TYPE}, first int, last int, end int")
+
+
+def window_records(texts: pa.RecordBatch, rules: PassageRules) -> Iterator[np.ndarray]:
+    """The ``compact_windows`` of a batch of texts as ``WINDOW`` records, whose key is the min-hash."""
+    for batch in (texts[part] for part in chunks(byte_lengths(texts["text"]), _CHUNK_BYTES)):
         words = Words.split(batch["text"], WHITE_SPACE)
         min_hashes, firsts, lasts = _windows(words, rules)
         owners = words.text_numbers(firsts)
         bounds = np.stack([words.starts[firsts], words.starts[lasts], words.ends[lasts + rules.min_words - 1]])
-        return min_hashes, batch["ref"].take(owners), *(bounds - words.text_offsets[owners])
-
-    schema = f"min_hash bigint, ref {corpus.REF_TYPE}, first int, last int, end int"
-    return map_texts(texts, index, schema, _CHUNK_BYTES)
+        bounds -= words.text_offsets[owners]
+        yield new_records(WINDOW, batch["ref"], owners, key=min_hashes, **dict(zip(BOUNDS, bounds)))
 
 
 def repeated_min_hashes(texts: DataFrame, rules: PassageRules = PassageRules()) -> DataFrame:
@@ -52,13 +63,13 @@ def repeated_min_hashes(texts: DataFrame, rules: PassageRules = PassageRules())
     return repeated_hashes(texts, min_hashes, _CHUNK_BYTES).withColumnRenamed("hash", "min_hash")
 
 
-def interval_join(groups: np.ndarray, count: int, bounds: Sequence[pa.Array], depth: int) -> pa.ListArray:
+def interval_join(groups: np.ndarray, count: int, bounds: Sequence[np.ndarray], depth: int) -> pa.ListArray:
     """For each of ``count`` groups of windows, the merged spans of the passages that are in ``depth`` of them.
 
     The windows of one hash function share no passage, so that many functions agree. With the ``bounds`` sorted
     apart, ``depth`` intervals overlap from each first to the last that is ``depth - 1`` places before it.
     """
-    firsts, lasts, ends = (np.sort(groups << 32 | bound.to_numpy()) for bound in bounds)
+    firsts, lasts, ends = (np.sort(groups << 32 | bound) for bound in bounds)
     firsts = firsts[depth - 1 :]
     overlapping = np.flatnonzero(firsts <= lasts[: len(firsts)])
     starts, ends = firsts[overlapping], ends[overlapping]

@@ -31,7 +31,7 @@ def repeated_hashes(
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         columns = (batch["text"] for batch in batches)
         parts = (hashes_of(column[part]) for column in columns for part in chunks(byte_lengths(column), chunk_bytes))
-        for block in _blocks(parts, block_size):
+        for block in blocks(parts, block_size):
             hashes, counts = np.unique(block, return_counts=True)
             firsts = _run_starts(hashes // range_width)
             lists = (pa.ListArray.from_arrays(np.append(firsts, len(hashes)), values) for values in (hashes, counts))
@@ -41,7 +41,7 @@ def repeated_hashes(
         rows = (batch[part] for batch in batches for part in chunks(batch["hashes"].value_lengths(), block_size))
         parts = (np.stack([some["hashes"].flatten(), some["counts"].flatten()]) for some in rows)
         totals = np.zeros((2, 0), np.int64)
-        for block in _blocks(parts, block_size):
+        for block in blocks(parts, block_size):
             totals = _summed(np.hstack([totals, block]))
             # Only the last range can go on in the next block.
             is_open = totals[0] // range_width == totals[0, -1] // range_width
@@ -54,7 +54,7 @@ def repeated_hashes(
     return map_partitions(by_range, add_up, "hash bigint, count bigint")
 
 
-def _blocks(parts: Iterable[np.ndarray], size: int) -> Iterator[np.ndarray]:
+def blocks(parts: Iterable[np.ndarray], size: int) -> Iterator[np.ndarray]:
     """The parts end to end, cut wherever ``size`` values have gathered. No block is empty."""
     waiting, gathered = [], 0
     for part in parts:

@@ -69,8 +69,7 @@ def _searched(visits: DataFrame, stretches: DataFrame, rules: PassageRules) -> D
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in batches:
             for runs, sources in zip(batch["runs"], batch["sources"]):
-                block = _Block(sources.values, rules)
-                if found := [copy for run in runs.as_py() for copy in block.copies(**run)]:
+                if found := list(_Block(sources.values, rules).search(runs.values)):
                     yield list(map(list, zip(*found)))
 
     runs = _in_parts(visits, "block").groupBy("block", "part")
@@ -103,18 +102,31 @@ class _Block:
         firsts = np.flatnonzero(times)
         firsts = firsts[np.argsort(hashes[places[firsts]], stable=True)]
         self._places, self._is_repeated = places[firsts], times[firsts] > 1
-        self._hashes, self._owners = hashes[self._places], words.text_numbers(self._places)
-
-    def copies(self, ref: dict, text: bytes, copied: list[dict] | None) -> Iterator[tuple[dict, dict, int, int]]:
+        self._owners, self._ages = words.text_numbers(self._places), list(map(_age, self._refs))
+        self._hashes, sizes = np.unique(hashes[self._places], return_counts=True)
+        self._offsets, self._sizes = offsets_of(sizes), np.append(sizes, 0)
+
+    def search(self, runs: pa.StructArray) -> Iterator[tuple[dict, dict, int, int]]:
+        """The copies in ``runs``, whose shingles are looked up all at once."""
+        words, tail = Words.split(runs.field("text"), WHITE_SPACE), self._rules.shingle_words - 1
+        numbers = first_places(run_hashes(words.hashes(), tail + 1).view(np.int64), self._hashes)
+        for row, ref in enumerate(runs.field("ref").to_pylist()):
+            first, stop = words.firsts[row : row + 2]
+            bounds = self._bounds(numbers[first : stop - tail], bisect_left(self._ages, _age(ref)))
+            if bounds.size:
+                starts, ends = (edges[first:stop] - words.text_offsets[row] for edges in (words.starts, words.ends))
+                yield from self._copies(starts, ends, bounds, **runs[row].as_py())
+
+    def _copies(
+        self, starts: np.ndarray, ends: np.ndarray, bounds: np.ndarray, ref: dict, text: bytes, copied: list | None
+    ) -> Iterator[tuple[dict, dict, int, int]]:
         """The copies in one run. The stretches that could add most come first, and often leave nothing to the rest."""
-        words, tail = Words.split(pa.array([text]), WHITE_SPACE), self._rules.shingle_words - 1
-        hashes = run_hashes(words.hashes(), tail + 1).view(np.int64)
-        is_open = np.ones(len(hashes), bool)
+        tail, at_once = self._rules.shingle_words - 1, 1
+        is_open = np.ones(len(starts) - tail, bool)
         for span in copied or ():
-            first, stop = np.searchsorted(words.starts, [span["start"], span["end"]])
+            first, stop = np.searchsorted(starts, [span["start"], span["end"]])
             is_open[first : max(first, stop - tail)] = False
 
-        bounds, at_once = self._bounds(hashes, bisect_left(self._refs, _age(ref), key=_age)), 1
         while True:
             open_before = offsets_of(is_open)
             gains = np.bincount(bounds[0], open_before[bounds[2] - tail] - open_before[bounds[1]])
@@ -123,17 +135,23 @@ class _Block:
                 return
             for number, first, stop in copied_words(text, self._texts.take(chosen), self._rules).T:
                 is_open[first : stop - tail] = False
-                yield ref, self._refs[chosen[number]], int(words.starts[first]), int(words.ends[stop - 1])
+                yield ref, self._refs[chosen[number]], int(starts[first]), int(ends[stop - 1])
             bounds, at_once = bounds[:, ~np.isin(bounds[0], chosen)], min(4 * at_once, BLOCK_BYTES // len(text) + 1)
 
-    def _bounds(self, hashes: np.ndarray, earlier: int) -> np.ndarray:
-        """Stretch, first word and stop word of runs that hold every copy from the first ``earlier`` stretches."""
-        rules, stride = self._rules, len(hashes) + self._rules.min_words
-        lows, highs = (np.searchsorted(self._hashes, hashes, side) for side in ("left", "right"))
-        entries, places = ranges(lows, highs - lows), np.repeat(np.arange(len(hashes)), highs - lows)
+    def _bounds(self, numbers: np.ndarray, earlier: int) -> np.ndarray:
+        """Stretch, first word and stop word of runs that hold every copy from the first ``earlier`` stretches.
+
+        The run is given as the ``numbers`` of its shingles in the index, with -1 for those that aren't there.
+        """
+        rules, stride, sizes = self._rules, len(numbers) + self._rules.min_words, self._sizes[numbers]
+        enough = int(rules.similarity * rules.shingles)
+        if not earlier or np.count_nonzero(sizes) < enough:
+            return np.zeros((3, 0), np.int64)
+        entries, places = ranges(self._offsets[numbers], sizes), np.repeat(np.arange(len(numbers)), sizes)
         sources = self._owners[entries]
-        has_enough = np.bincount(sources)[sources] >= int(rules.similarity * rules.shingles)
-        kept = np.flatnonzero((sources < earlier) & has_enough)
+        may_be_source = np.bincount(sources) >= enough
+        may_be_source[earlier:] = False
+        kept = np.flatnonzero(may_be_source[sources])
         if not len(kept):
             return np.zeros((3, 0), np.int64)
         kept = kept[np.argsort(sources[kept].astype(np.min_scalar_type(earlier)), stable=True)]

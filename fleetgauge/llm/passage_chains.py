@@ -12,9 +12,14 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from fleetgauge.llm.batches import offsets_of
+from fleetgauge.llm.words import GOLDEN_GAMMA
 
 # Keeps a run that is exactly as similar as required from being lost to rounding.
 SLACK = 1e-6
+# Small enough for a matrix of runs to stay in the processor's cache.
+_RUNS_AT_ONCE = 2**14
+# Up to so many values, Arrow's hash table is faster than the several passes that numpy needs.
+_FEW_VALUES = 2**10
 
 
 def dense_runs(
@@ -44,40 +49,51 @@ def similar_chains(own: np.ndarray, other: np.ndarray, width: int, similarity: f
 
     The stretch lies between the partners of the run's ends or, in case parts were moved, spans all its partners.
     """
+    both = np.concatenate([own, other])
+    own, other = np.split(first_places(both, both), [len(own)])
     shared, openings, closings = _partners(own, other)
     opens = np.flatnonzero((shared == 0) | (openings == 0) | (own[shared - 1] != other[openings - 1]))
     goes_on = own.take(shared + 1, mode="clip") == other.take(closings + 1, mode="clip")
     closes = np.flatnonzero((shared == len(own) - 1) | (closings == len(other) - 1) | ~goes_on)
     lowest = np.minimum.reduceat(openings, np.append(0, closes[:-1] + 1))
-
-    reached = 0
-    for opening in opens:
-        first, ahead = shared[opening], np.searchsorted(closes, opening)
-        stops, highs, counts = shared[closes[ahead:]] + 1, closings[closes[ahead:]] + 1, closes[ahead:] - opening + 1
-        between = np.full(len(highs), openings[opening]), highs
-        around = np.minimum.accumulate(np.append(openings[opening], lowest[ahead + 1 :])), np.maximum.accumulate(highs)
-        for lows, highs in (between, around):
-            common = np.minimum(counts, highs - lows)
-            may_match = _is_similar(common, stops - first, highs - lows, similarity)
-            may_match &= stops >= max(reached + 1, first + width)
-            for low in np.unique(lows[may_match]):
-                due = may_match & (lows == low) & (stops > reached)
-                if size := _longest(own[first:], other[low:], stops[due] - first, highs[due] - low, similarity):
-                    reached = first + size
-                    yield first, reached
-        if reached > shared[-1]:
-            return
+    stops, highs, aheads = shared[closes] + 1, closings[closes] + 1, np.searchsorted(closes, opens)
+
+    # Each row of a matrix has the runs from one opening. Only the rows that counts can't rule out are visited.
+    reached, done = 0, 0
+    while done < len(opens) and reached <= shared[-1]:
+        ahead = aheads[done]
+        rows = slice(done, done + _RUNS_AT_ONCE // (len(closes) - ahead) + 1)
+        opening, columns, done = opens[rows, None], np.arange(ahead, len(closes)), rows.stop
+        sizes, counts = stops[ahead:] - shared[opening], closes[ahead:] + 1 - opening
+        between = np.broadcast_to(openings[opening], sizes.shape), highs[ahead:] - openings[opening]
+        least = np.minimum.accumulate(np.where(columns > aheads[rows, None], lowest[ahead:], openings[opening]), 1)
+        around = least, np.maximum.accumulate(np.where(columns >= aheads[rows, None], highs[ahead:], 0), 1) - least
+        is_new = (sizes >= width) & (stops[ahead:] > reached)
+        ways = [
+            (lows, spans, is_new & _is_similar(np.minimum(counts, spans), sizes, spans, similarity))
+            for lows, spans in (between, around)
+        ]
+        may_match = ways[0][2] | ways[1][2]
+        for row in np.flatnonzero(may_match.any(axis=1)):
+            first, ends = shared[opening[row, 0]], np.flatnonzero(may_match[row] & (stops[ahead:] > reached))
+            for lows, spans, is_possible in ways if len(ends) else ():
+                possible = ends[is_possible[row, ends]]
+                for low in sorted(set(lows[row, possible].tolist())):
+                    due = possible[(lows[row, possible] == low) & (first + sizes[row, possible] > reached)]
+                    if size := _longest(own[first:], other[low:], sizes[row, due], spans[row, due], similarity):
+                        reached = first + size
+                        yield first, reached
 
 
 def _partners(own: np.ndarray, other: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The places of the shared shingles, and where ``other`` has each as the first of a run and as the last.
 
+    Shingles are given as their first place in both texts end to end.
     A shingle that ``other`` has several times is put in line with the nearest of the rarest ones inside the run.
     """
-    kinds = first_places(other, own)
-    held = np.sort((kinds << 32 | np.arange(len(other)))[kinds >= 0])
-    keys = first_places(own, own) << 32
-    lows, highs = np.searchsorted(held, [keys, keys + 2**32])
+    places = np.flatnonzero(other < len(own))
+    held, bounds = np.sort(other[places] << 32 | places), offsets_of(np.bincount(other[places], minlength=len(own)))
+    keys, lows, highs = own << 32, bounds[own], bounds[own + 1]
     shared = np.flatnonzero(highs > lows)
     keys, lows, highs = keys[shared], lows[shared], highs[shared]
     ambiguity = (highs - lows) * np.bincount(keys >> 32)[keys >> 32]
@@ -99,9 +115,11 @@ def _longest(own: np.ndarray, other: np.ndarray, sizes: np.ndarray, other_sizes:
     if not len(sizes):
         return 0
     own, other = own[: sizes[-1]], other[: other_sizes.max()]
-    is_new, partners = is_first(own), first_places(own, other)
-    distinct, other_distinct = offsets_of(is_new)[sizes], offsets_of(is_first(other))[other_sizes]
-    common = np.flatnonzero(is_new & (partners >= 0))
+    own_firsts, other_firsts = (_first_of_slots(side, max(own.max(), other.max()) + 1) for side in (own, other))
+    is_new, is_other_new = own_firsts[own] == np.arange(len(own)), other_firsts[other] == np.arange(len(other))
+    distinct, other_distinct = offsets_of(is_new)[sizes], offsets_of(is_other_new)[other_sizes]
+    partners = other_firsts[own]
+    common = np.flatnonzero(is_new & (partners < len(other)))
     partners, counts = partners[common], np.searchsorted(common, sizes)
     at_most = np.minimum(counts, np.searchsorted(np.sort(partners), other_sizes))
     for one in np.flatnonzero(_is_similar(at_most, distinct, other_distinct, similarity))[::-1]:
@@ -116,11 +134,44 @@ def _is_similar(common: np.ndarray, size: np.ndarray, other_size: np.ndarray, si
 
 
 def first_places(values: np.ndarray, among: np.ndarray) -> np.ndarray:
-    """Where each value first occurs in ``among``, or -1."""
-    return pc.index_in(values, value_set=pa.array(among)).fill_null(-1).to_numpy().astype(np.int64)
+    """Where each value first occurs in ``among``, or -1.
+
+    A table of the first value in each slot settles most. Those that found their slot taken are looked up again.
+    """
+    if not (len(among) and len(values)):
+        return np.full(len(values), -1)
+    if len(values) + len(among) <= _FEW_VALUES:
+        return _looked_up(values, among)
+    bits = len(among).bit_length() + 2
+    slots = _slots(among, bits)
+    table = _first_of_slots(slots, 2**bits)
+    found = table.take(slots).astype(np.int64)
+    unsure = displaced = np.flatnonzero(among.take(found) != among)
+    if values is not among:
+        found = table.take(_slots(values, bits)).astype(np.int64)
+        is_other = among.take(found, mode="clip") != values
+        unsure = np.flatnonzero(is_other & (found < len(among)))
+        found |= -is_other.astype(np.int64)
+    found[unsure] = np.append(displaced, -1)[_looked_up(values[unsure], among[displaced])]
+    return found
 
 
 def is_first(values: np.ndarray) -> np.ndarray:
     """Whether each value occurs for the first time."""
-    numbers = pa.array(values).dictionary_encode().indices.to_numpy()
-    return np.diff(np.maximum.accumulate(numbers), prepend=-1) > 0
+    return first_places(values, values) == np.arange(len(values))
+
+
+def _looked_up(values: np.ndarray, among: np.ndarray) -> np.ndarray:
+    found = pc.index_in(np.ascontiguousarray(values), value_set=pa.array(np.ascontiguousarray(among)))
+    return found.fill_null(-1).to_numpy().astype(np.int64)
+
+
+def _slots(values: np.ndarray, bits: int) -> np.ndarray:
+    return (values.astype(np.uint64, copy=False) * GOLDEN_GAMMA >> np.uint64(64 - bits)).view(np.int64)
+
+
+def _first_of_slots(slots: np.ndarray, count: int) -> np.ndarray:
+    """For each of ``count`` slots, where it first occurs in ``slots``, or their number."""
+    table = np.full(count, len(slots), np.min_scalar_type(len(slots)))
+    np.minimum.at(table, slots, np.arange(len(slots), dtype=table.dtype))
+    return table

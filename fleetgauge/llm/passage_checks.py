@@ -17,6 +17,8 @@ from fleetgauge.llm.passage_chains import dense_runs, first_places, merged_runs,
 from fleetgauge.llm.words import WHITE_SPACE, Words, run_hashes, scrambled
 from fleetgauge.operators.rows import join_skewed
 
+# About what a word takes with the space after it. Only the number of tasks depends on this.
+WORD_BYTES = 6
 # Stands for words that run past the end of their stretch.
 _NO_SHINGLE = 0
 _PASSAGES_AT_ONCE = 2**11
@@ -170,7 +172,9 @@ def _similar_runs(own: _Stretches, other: _Stretches, rules: PassageRules) -> np
     is_shared = (partners >= 0) & (own.shingles != _NO_SHINGLE)
     shared, shared_before = np.flatnonzero(is_shared), offsets_of(is_shared)
     lows, highs = shared_before[own.starts], shared_before[own.starts + width]
-    is_similar = first_places(own.sums, other.sums) >= 0
+    is_similar = highs - lows == width
+    is_similar[is_similar] = first_places(own.sums[is_similar], other.sums) >= 0
+    shifts = np.where(is_shared, partners - np.arange(len(partners)), len(other.shingles)).astype(np.int32)
 
     # A passage without an equal is compared with the one that its first or its last shared shingle lines up.
     # Of passages with the same shingles, as in periodic text, one stands for all.
@@ -181,6 +185,11 @@ def _similar_runs(own: _Stretches, other: _Stretches, rules: PassageRules) -> np
         for block in in_blocks(np.sort(examples[~is_similar[examples]])):
             pivots, starts = shared[edges[block]], own.starts[block]
             facing = other.nearest_starts(partners[pivots] - (pivots - starts), own.candidates[starts])
+            # Enough distinct shingles that face their partners settle it without comparing the sets.
+            is_in_line = sliding_window_view(shifts, width)[starts] == (facing - starts).astype(np.int32)[:, None]
+            in_line = np.count_nonzero(is_in_line, axis=1)
+            is_similar[block] = in_line / (2 * width - in_line) >= rules.similarity
+            starts, facing, block = (places[~is_similar[block]] for places in (starts, facing, block))
             sets = sliding_window_view(own.shingles, width)[starts], sliding_window_view(other.shingles, width)[facing]
             is_similar[block] = _jaccard(*sets) >= rules.similarity
     is_similar[unsure] = is_similar[examples][kinds]

@@ -15,6 +15,7 @@ Shingles that the same stretches hold are of one *kind*, and one of them stands
 """
 
 from bisect import bisect_left
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -24,12 +25,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetgauge.llm import corpus, spans
-from fleetgauge.llm.batches import Columns, binary_array, map_texts, offsets_of, ranges
+from fleetgauge.llm.batches import Columns, binary_array, byte_lengths, chunks, map_texts, offsets_of, ranges
+from fleetgauge.llm.buckets import DOC, DOC_FIELDS, Buckets, grouped, least_places, new_records, refs_of, unpacked
+from fleetgauge.llm.hash_counts import repeated_hashes
 from fleetgauge.llm.passage_blocks import block_copies, packed
 from fleetgauge.llm.passage_chains import SLACK, dense_runs, first_places, is_first
-from fleetgauge.llm.passage_checks import PassageRules, in_blocks, verified, whole_texts
+from fleetgauge.llm.passage_checks import WORD_BYTES, PassageRules, in_blocks, verified, whole_texts
 from fleetgauge.llm.words import WHITE_SPACE, Words, run_hashes, scrambled
-from fleetgauge.operators.rows import join_skewed, keep_first
+from fleetgauge.operators.rows import keep_first
 
 # How many holders of a probe the first attempt tries.
 _FIRST_REACH = 4
@@ -38,10 +41,17 @@ _FIRST_REACH = 4
 _FEW_SEGMENTS = 64
 # Small enough for a hash table of the shingles to stay in the processor's cache.
 _CHUNK_BYTES = 2**18
-_PLACE_SCHEMA = f"ref {corpus.REF_TYPE}, shingle bigint"
+# A shingle of a passage that may be a source, of one that may also be a copy, or of an open run.
+_HELD, _WANTED, _NEEDED = range(3)
+_PLACE = np.dtype([("key", "<i8"), *DOC_FIELDS, ("role", "u1")])
 # An excerpt is known by its document, the byte at which it starts there, and the first word of its run.
 _EXCERPT_REF = f"struct<doc: {corpus.REF_TYPE}, offset: int, word: int>"
 _EXCERPT_SCHEMA = f"ref {_EXCERPT_REF}, text binary, shingles array<bigint>, content bigint"
+_EXCERPT = (*DOC, "offset", "word")
+# A shingle of an excerpt. That of a stretch counts as one holder, and that of a run as none.
+_HOLDING = np.dtype(
+    [("key", "<i8"), *DOC_FIELDS, ("offset", "<i4"), ("word", "<i4"), ("holders", "<i8"), ("kind", "<i8")]
+)
 
 
 def further_copies(work: corpus.Workspace, texts: DataFrame, copies: DataFrame, rules: PassageRules) -> DataFrame:
@@ -50,18 +60,20 @@ def further_copies(work: corpus.Workspace, texts: DataFrame, copies: DataFrame,
     ``texts`` has ``ref``, ``text``, and the spans that may be copies (``suspect``) or sources (``shared``).
     """
     with corpus.Workspace(texts.sparkSession) as index:
-        wanted = index.save(_wanted(texts, copies, rules))
-        places = index.save(corpus.sieve(_places(texts, rules), "shingle", wanted.select("shingle"))[0])
-        runs = work.save(_open_runs(index.save(_held_earlier(wanted, places)), texts, copies, rules))
+        size = spans.covered(F.col("shared")) / WORD_BYTES
+        buckets = Buckets.for_texts(texts, size, lambda some: _repeated_shingles(some, rules))
+        places = index.save(_places(buckets, texts, rules))
+        runs = work.save(_open_runs(index.save(_listed(buckets, places.where("side = 0"))), texts, copies, rules))
         if runs.isEmpty():
             return copies
-        stretches = index.save(_stretches(index.save(_held_of(runs, places)), texts, rules))
-        counts = index.save(_holder_counts(stretches))
-        pending = work.save(runs.select("ref", "text").join(_with_counts(runs, counts), "ref"))
+        stretches = index.save(_stretches(index.save(_held_of(buckets, runs, places)), texts, rules))
+        counts = index.save(_holder_counts(buckets, runs, stretches))
+        pending = work.save(runs.select("ref", "text").join(_with_counts(buckets, counts.where("side = 0")), "ref"))
         probes = work.save(_probes(_with_copied_part(pending, copies), rules))
         if probes.isEmpty():
             return copies
-        stretches = work.save(packed(_with_overlap(stretches, counts)))
+        stretches = stretches.join(index.save(_overlaps(buckets, counts.where("side = 1"))), "ref", "left")
+        stretches = work.save(packed(stretches.withColumn("hub", F.coalesce("hub", "content"))))
 
     candidates = work.save(_first_candidates(probes, stretches))
     found = work.save(_in_documents(verified(whole_texts(candidates), runs, rules, stretches)))
@@ -99,7 +111,7 @@ class _Shingles:
         return chosen[is_first(self.hashes[chosen] + self.owners[chosen])]
 
     def places(self, chosen: np.ndarray) -> Columns:
-        """The columns of ``_PLACE_SCHEMA``."""
+        """``ref`` and hash of the chosen shingles."""
         return self._batch["ref"].take(self.owners[chosen]), self.hashes[chosen]
 
     def among(self, lists: pa.ListArray) -> np.ndarray:
@@ -147,58 +159,90 @@ def _with_text(rows: DataFrame, texts: DataFrame) -> DataFrame:
     return corpus.sieve(texts.select("ref", "text"), "ref", rows.select("ref"))[0].join(rows, "ref")
 
 
-def _wanted(texts: DataFrame, copies: DataFrame, rules: PassageRules) -> DataFrame:
-    """``ref`` and ``shingle`` for the suspect passages of the texts in which not all are known to be copied."""
+def _repeated_shingles(texts: DataFrame, rules: PassageRules) -> DataFrame:
+    """Each shingle that several texts have, with their ``count``."""
 
-    def select(batch: pa.RecordBatch) -> Columns:
-        shingles = _Shingles(batch, rules)
-        is_suspect, is_open = shingles.within("suspect"), np.zeros(len(batch), bool)
-        is_open[shingles.owners[is_suspect & ~shingles.within("copied")]] = True
-        return shingles.places(shingles.distinct(is_suspect & is_open[shingles.owners]))
+    def distinct(chunk: pa.Array) -> np.ndarray:
+        shingles = _Shingles(pa.record_batch({"text": chunk}), rules)
+        is_whole = shingles.words.begin_runs(np.arange(len(shingles.hashes)), rules.shingle_words)
+        return shingles.hashes[shingles.distinct(is_whole)]
 
-    suspects = _with_copied(texts.where(F.size("suspect") > 0), copies).where("NOT suspect <=> copied")
-    return map_texts(suspects, select, _PLACE_SCHEMA, _CHUNK_BYTES)
+    return repeated_hashes(texts, distinct, _CHUNK_BYTES)
 
 
-def _places(texts: DataFrame, rules: PassageRules) -> DataFrame:
-    """The shingles of all passages that may be sources."""
+def _places(buckets: Buckets, texts: DataFrame, rules: PassageRules) -> DataFrame:
+    """Packs of the shingles of passages that may be sources, if a suspect passage has them too.
 
-    def select(batch: pa.RecordBatch) -> Columns:
-        shingles = _Shingles(batch, rules)
-        return shingles.places(shingles.distinct(shingles.within("shared")))
+    Side 0 has those of the suspect passages themselves that an earlier document may have.
+    """
+
+    def select(rows: pa.RecordBatch) -> Iterator[np.ndarray]:
+        for batch in (rows[part] for part in chunks(byte_lengths(rows["text"]), _CHUNK_BYTES)):
+            shingles = _Shingles(batch, rules)
+            is_suspect = shingles.within("suspect")
+            chosen = np.append(np.flatnonzero(is_suspect), np.flatnonzero(shingles.within("shared") & ~is_suspect))
+            chosen = chosen[is_first(shingles.hashes[chosen] + shingles.owners[chosen])]
+            roles = np.where(is_suspect[chosen], _WANTED, _HELD)
+            yield new_records(_PLACE, batch["ref"], shingles.owners[chosen], key=shingles.hashes[chosen], role=roles)
 
-    return map_texts(texts, select, _PLACE_SCHEMA, _CHUNK_BYTES)
+    def split(places: np.ndarray, totals: np.ndarray) -> list[np.ndarray]:
+        may_be_later = (totals["doc_id"] < places["doc_id"]) | (totals["digest"] < places["digest"])
+        may_be_copy = may_be_later & (places["role"] == _WANTED)
+        return [places.compress(may_be_copy), places.compress(~may_be_copy & (totals["role"] == _WANTED))]
 
+    return buckets.with_totals(texts, select, _PLACE, _extremes, split)
 
-def _held_earlier(wanted: DataFrame, places: DataFrame) -> DataFrame:
-    """Per ``ref``, those of its wanted ``shingles`` that an earlier document may have."""
-    doc_id, digest = F.coalesce("ref.doc_id", F.lit(-(2**63))), F.col("ref.digest")
-    figures = F.count("*").alias("holders"), F.min(doc_id).alias("least_id"), F.min(digest).alias("least_digest")
-    repeated = places.groupBy("shingle").agg(*figures).where(F.col("holders") > 1)
-    may_be_later = (F.col("least_id") < doc_id) | (F.col("least_digest") < digest)
-    return _listed(join_skewed(wanted, repeated, ["shingle"]).where(may_be_later))
 
+def _extremes(places: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Per shingle, the least id, the least digest and the greatest role."""
+    totals = places.take(offsets[:-1])
+    for name, extreme in (("doc_id", np.minimum), ("digest", np.minimum), ("role", np.maximum)):
+        totals[name] = extreme.reduceat(places[name], offsets[:-1])
+    return totals
 
-def _held_of(runs: DataFrame, places: DataFrame) -> DataFrame:
+
+def _held_of(buckets: Buckets, runs: DataFrame, places: DataFrame) -> DataFrame:
     """Per ``ref``, the ``shingles`` of any open run that it holds."""
-    needed = runs.select(F.explode("shingles").alias("shingle"))
-    return _listed(join_skewed(corpus.sieve(places, "shingle", needed)[0], needed.distinct(), ["shingle"], "left_semi"))
 
+    def select(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+        needed = np.zeros(len(shingles := batch["shingles"].flatten().unique()), _PLACE)
+        needed["key"], needed["role"] = shingles, _NEEDED
+        yield needed
+        yield unpacked(batch["records"].drop_null(), _PLACE)
+
+    def keep(held: np.ndarray, totals: np.ndarray) -> list[np.ndarray]:
+        return [held.compress((totals["role"] == _NEEDED) & (held["role"] != _NEEDED))]
+
+    both = places.select("records").unionByName(runs.select("shingles"), allowMissingColumns=True)
+    return _listed(buckets, buckets.with_totals(both, select, _PLACE, _extremes, keep))
 
-def _listed(places: DataFrame) -> DataFrame:
-    return places.repartition("ref").groupBy("ref").agg(F.collect_list("shingle").alias("shingles"))
+
+def _listed(buckets: Buckets, packs: DataFrame) -> DataFrame:
+    """Per ``ref``, the ``shingles`` of its places."""
+
+    def gather(records: np.ndarray) -> Columns:
+        places, offsets = grouped(records, DOC)
+        return refs_of(places.take(offsets[:-1])), pa.ListArray.from_arrays(offsets, places["key"].copy())
+
+    return buckets.gathered(packs, _PLACE, gather, f"ref {corpus.REF_TYPE}, shingles array<bigint>")
 
 
 def _open_runs(listed: DataFrame, texts: DataFrame, copies: DataFrame, rules: PassageRules) -> DataFrame:
-    """Excerpts of the runs in which most shingles are ``listed``, and not all are known to be copied."""
+    """Excerpts of the runs in which most shingles are ``listed``, and not all are known to be copied.
+
+    A text has none if all its suspect passages are known to be copied.
+    """
 
     def cut(batch: pa.RecordBatch) -> Columns:
         shingles = _Shingles(batch, rules)
-        is_listed = shingles.among(batch["shingles"]) >= 0
-        runs = _having(shingles.dense(is_listed, rules.shingles), ~shingles.within("copied"))
-        return shingles.excerpts(runs, is_listed)
+        is_left, is_open = ~shingles.within("copied"), np.zeros(len(batch), bool)
+        is_open[shingles.owners[is_left & shingles.within("suspect")]] = True
+        is_listed = (shingles.among(batch["shingles"]) >= 0) & is_open[shingles.owners]
+        return shingles.excerpts(_having(shingles.dense(is_listed, rules.shingles), is_left), is_listed)
 
-    return map_texts(_with_copied(_with_text(listed, texts), copies), cut, _EXCERPT_SCHEMA, _CHUNK_BYTES)
+    suspects = corpus.sieve(texts.select("ref", "text", "suspect"), "ref", listed.select("ref"))[0]
+    suspects = _with_copied(suspects.join(listed, "ref"), copies).where("NOT suspect <=> copied")
+    return map_texts(suspects, cut, _EXCERPT_SCHEMA, _CHUNK_BYTES)
 
 
 def _stretches(listed: DataFrame, texts: DataFrame, rules: PassageRules) -> DataFrame:
@@ -215,35 +259,65 @@ def _stretches(listed: DataFrame, texts: DataFrame, rules: PassageRules) -> Data
     return keep_first(map_texts(_with_text(listed, texts), cut, _EXCERPT_SCHEMA, _CHUNK_BYTES), ["content"], ["ref"])
 
 
-def _holder_counts(stretches: DataFrame) -> DataFrame:
-    """Per ``shingle``, its number of ``holders``, its ``kind`` and the ``least`` of their documents."""
-    held = stretches.select("ref", "content", F.explode("shingles").alias("shingle"))
-    figures = F.count("*").alias("holders"), F.bit_xor("content").alias("kind"), F.min("ref.doc").alias("least")
-    return held.groupBy("shingle").agg(*figures)
+def _holder_counts(buckets: Buckets, runs: DataFrame, stretches: DataFrame) -> DataFrame:
+    """Packs of the shingles of excerpts, each with its number of ``holders`` and its ``kind``.
 
+    Side 0 has those of runs that a stretch of an earlier document has, and side 1 the common ones of stretches.
+    """
+
+    def select(rows: pa.RecordBatch) -> Iterator[np.ndarray]:
+        for batch in (rows[part] for part in chunks(rows["shingles"].value_lengths(), _CHUNK_BYTES)):
+            docs, offsets, words = batch["ref"].flatten()
+            owners = np.repeat(np.arange(len(batch)), batch["shingles"].value_lengths())
+            columns = {"offset": offsets, "word": words, "holders": batch["holders"], "kind": batch["content"]}
+            fields = {name: column.to_numpy()[owners] for name, column in columns.items()}
+            yield new_records(_HOLDING, docs, owners, key=batch["shingles"].flatten().to_numpy(), **fields)
+
+    def count(held: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        totals = held.take(least_places(offsets, [held["holders"] == 0, *(held[name] for name in DOC)]))
+        for name, total in (("holders", np.add), ("kind", np.bitwise_xor)):
+            totals[name] = total.reduceat(held[name], offsets[:-1])
+        return totals
+
+    def split(held: np.ndarray, totals: np.ndarray) -> list[np.ndarray]:
+        is_run, is_later = held["holders"] == 0, np.zeros(len(held), bool)
+        for name in reversed(DOC):
+            is_later = np.where(totals[name] == held[name], is_later, totals[name] < held[name])
+        held["holders"], held["kind"] = totals["holders"], totals["kind"]
+        is_common = held["holders"] > _FIRST_REACH
+        return [held.compress(is_run & is_later & (held["holders"] > 0)), held.compress(~is_run & is_common)]
+
+    holding = stretches.select("ref", "shingles", "content", F.lit(1).alias("holders"))
+    both = holding.union(runs.select("ref", "shingles", F.lit(0), F.lit(0)))
+    return buckets.with_totals(both, select, _HOLDING, count, split)
+
+
+def _excerpt_refs(held: np.ndarray) -> pa.StructArray:
+    place = [held[name].copy() for name in ("offset", "word")]
+    return pa.StructArray.from_arrays([refs_of(held), *place], ["doc", "offset", "word"])
 
-def _with_overlap(stretches: DataFrame, counts: DataFrame) -> DataFrame:
-    """Add the ``overlap`` of each stretch with all others, and as its ``hub`` the shingle that most of them have."""
-    held = stretches.select("content", F.explode("shingles").alias("shingle"))
-    hub = F.max(F.struct("holders", "shingle"))["shingle"].alias("hub")
-    common = counts.where(F.col("holders") > _FIRST_REACH)
-    held = join_skewed(corpus.sieve(held, "shingle", common.select("shingle"))[0], common, ["shingle"])
-    figures = held.groupBy("content").agg(F.sum("holders").alias("overlap"), hub)
-    return stretches.join(figures, "content", "left").withColumn("hub", F.coalesce("hub", "content"))
 
+def _overlaps(buckets: Buckets, counts: DataFrame) -> DataFrame:
+    """The ``overlap`` of each stretch with all others, and as its ``hub`` the shingle that most of them have."""
 
-def _with_counts(runs: DataFrame, counts: DataFrame) -> DataFrame:
+    def gather(records: np.ndarray) -> Columns:
+        held, offsets = grouped(records, _EXCERPT)
+        hubs = held.take(least_places(offsets, [~held["holders"], ~held["key"]]))
+        return _excerpt_refs(hubs), np.add.reduceat(held["holders"], offsets[:-1]), hubs["key"].copy()
+
+    return buckets.gathered(counts, _HOLDING, gather, f"ref {_EXCERPT_REF}, overlap bigint, hub bigint")
+
+
+def _with_counts(buckets: Buckets, counts: DataFrame) -> DataFrame:
     """Per run, its ``shingles`` that a stretch of an earlier document has, with their ``holders`` and ``kinds``."""
-    wanted = runs.select("ref", F.explode("shingles").alias("shingle"))
-    return (
-        join_skewed(wanted, counts, ["shingle"])
-        .where(F.col("least") < F.col("ref.doc"))
-        .repartition("ref")
-        .groupBy("ref")
-        .agg(F.collect_list(F.struct("shingle", "holders", "kind")).alias("counts"))
-        .select("ref", "counts.shingle", "counts.holders", "counts.kind")
-        .toDF("ref", "shingles", "holders", "kinds")
-    )
+
+    def gather(records: np.ndarray) -> Columns:
+        held, offsets = grouped(records, _EXCERPT)
+        lists = (pa.ListArray.from_arrays(offsets, held[name].copy()) for name in ("key", "holders", "kind"))
+        return _excerpt_refs(held.take(offsets[:-1])), *lists
+
+    schema = f"ref {_EXCERPT_REF}, shingles array<bigint>, holders array<bigint>, kinds array<bigint>"
+    return buckets.gathered(counts, _HOLDING, gather, schema)
 
 
 def _with_copied_part(runs: DataFrame, copies: DataFrame) -> DataFrame:

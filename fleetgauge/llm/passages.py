@@ -28,13 +28,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetgauge.llm import corpus, spans
-from fleetgauge.llm.batches import Columns, map_partitions
-from fleetgauge.llm.compact_windows import compact_windows, interval_join, repeated_min_hashes
-from fleetgauge.llm.passage_checks import PassageRules, promising, verified, whole_texts
+from fleetgauge.llm.batches import Columns
+from fleetgauge.llm.buckets import DOC, Buckets, doc_hashes, grouped, least_places, refs_of
+from fleetgauge.llm.compact_windows import BOUNDS, WINDOW, interval_join, repeated_min_hashes, window_records
+from fleetgauge.llm.passage_chains import is_first
+from fleetgauge.llm.passage_checks import WORD_BYTES, PassageRules, promising, verified, whole_texts
 from fleetgauge.llm.passage_probes import further_copies
-from fleetgauge.operators import ordered
 
-_BOUNDS = ("first", "last", "end")
+_PLACE = np.dtype([(name, WINDOW[name]) for name in (*DOC, *BOUNDS)])
+_LINK = np.dtype([*_PLACE.descr, ("earliest", _PLACE)])
 
 
 def passage_report(docs: DataFrame, rules: PassageRules = PassageRules()) -> DataFrame:
@@ -52,7 +54,9 @@ def copied_spans(docs: DataFrame, rules: PassageRules = PassageRules()) -> DataF
     """``ref``, maximal ``spans`` and sorted ``source_ids`` of each document that repeats an earlier one's passage."""
     texts = corpus.texts(docs)
     with corpus.Workspace(docs.sparkSession) as work:
-        agreed = work.save(_agreements(_links(work, texts, rules), rules))
+        windows = F.length("text") / WORD_BYTES * 2 * rules.hashes / (rules.shingles + 1)
+        buckets = Buckets.for_texts(texts, windows, lambda some: repeated_min_hashes(some, rules))
+        agreed = work.save(_agreements(buckets, _links(buckets, texts, rules), rules))
         contested = work.save(corpus.with_text(agreed.withColumn("is_twin", _is_twin()).drop("candidates"), texts))
         pairs = work.save(promising(agreed.select("ref", F.inline("candidates")), contested, rules))
         copies = work.save(verified(whole_texts(pairs), contested, rules))
@@ -74,56 +78,49 @@ def _is_twin() -> Column:
     return F.exists("candidates", is_whole_copy)
 
 
-def _links(work: corpus.Workspace, texts: DataFrame, rules: PassageRules) -> DataFrame:
-    """Per ``ref``, its ``windows`` whose min-hash repeats, each with the ``earliest`` if another document has that.
+def _links(buckets: Buckets, texts: DataFrame, rules: PassageRules) -> DataFrame:
+    """Packs of the windows whose min-hash repeats, each with the ``earliest`` that has it."""
 
-    The windows take as much room as the corpus, so they are computed twice rather than saved.
-    """
-    repeated = work.save(repeated_min_hashes(texts, rules))
-    linked = ordered.scan_short_keys(
-        corpus.sieve(compact_windows(texts, rules), "min_hash", repeated.select("min_hash"))[0],
-        ["min_hash"],
-        ["ref", "first"],
-        counts=repeated,
-        earliest=ordered.min_before(F.struct("ref", *_BOUNDS)),
-        previous=ordered.previous(F.xxhash64("ref", "first")),
-        is_followed=ordered.has_next(),
-    )
-    is_shared = F.isnotnull("previous") | F.col("is_followed")
-    # A repeated row gives the same windows again.
-    is_new = ~F.col("previous").eqNullSafe(F.xxhash64("ref", "first"))
-    earliest = F.when(F.col("earliest.ref") != F.col("ref"), F.col("earliest")).alias("earliest")
-    window = F.struct(*_BOUNDS, earliest, F.xxhash64("earliest.ref").alias("source_hash"))
-    kept = linked.where(is_shared & is_new).select("ref", window.alias("one"))
-    return kept.repartition("ref").groupBy("ref").agg(F.collect_list("one").alias("windows"))
-
-
-def _agreements(links: DataFrame, rules: PassageRules) -> DataFrame:
+    def earliest(windows: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        return windows.take(least_places(offsets, [windows[name] for name in (*DOC, "first")]))
+
+    def link(windows: np.ndarray, firsts: np.ndarray) -> list[np.ndarray]:
+        links = np.empty(len(windows), _LINK)
+        for name in _PLACE.names:
+            links[name], links["earliest"][name] = windows[name], firsts[name]
+        # A repeated row gives the same windows again.
+        return [links.compress(is_first(windows["key"] + doc_hashes(windows) + windows["first"]))]
+
+    return buckets.with_totals(texts, lambda batch: window_records(batch, rules), WINDOW, earliest, link)
+
+
+def _agreements(buckets: Buckets, links: DataFrame, rules: PassageRules) -> DataFrame:
     """The documents with passages of which enough min-hashes are ``shared``, or had by earlier ones (``suspect``).
 
     Each of the ``candidates`` is a ``source``, with the ``own`` and the ``other`` spans on which the two agree.
     """
 
-    def join(batch: pa.RecordBatch) -> Columns:
-        def agreeing(groups: np.ndarray, count: int, windows: pa.StructArray) -> pa.ListArray:
-            return interval_join(groups, count, [windows.field(name) for name in _BOUNDS], rules.min_agreeing)
+    def join(records: np.ndarray) -> Columns:
+        def agreeing(groups: np.ndarray, count: int, windows: np.ndarray) -> pa.ListArray:
+            return interval_join(groups, count, [windows[name] for name in BOUNDS], rules.min_agreeing)
 
-        windows = batch["windows"].flatten()
-        owners = np.repeat(np.arange(len(batch)), batch["windows"].value_lengths())
-        is_later = windows.field("earliest").is_valid().to_numpy(zero_copy_only=False)
-        later, later_owners = windows.filter(is_later), owners[is_later]
-        spans_of_all = agreeing(owners, len(batch), windows), agreeing(later_owners, len(batch), later)
+        windows, bounds = grouped(records, DOC)
+        refs = refs_of(windows.take(bounds[:-1]))
+        owners = np.repeat(np.arange(len(refs)), np.diff(bounds))
+        is_later = np.any([windows[name] != windows["earliest"][name] for name in DOC], axis=0)
+        later, later_owners = windows.compress(is_later), owners[is_later]
+        spans_of_all = agreeing(owners, len(refs), windows), agreeing(later_owners, len(refs), later)
 
-        source_numbers = later.field("source_hash").dictionary_encode().indices.to_numpy()
+        source_numbers = pa.array(doc_hashes(later["earliest"])).dictionary_encode().indices.to_numpy()
         _, examples, pairs = np.unique(later_owners << 32 | source_numbers, return_index=True, return_inverse=True)
-        sides = [agreeing(pairs, len(examples), side) for side in (later, later.field("earliest"))]
+        sides = [agreeing(pairs, len(examples), side) for side in (later, later["earliest"])]
         agreed = np.flatnonzero(np.all([side.value_lengths().to_numpy() for side in sides], axis=0))
-        sources = later.field("earliest").field("ref").take(examples)
+        sources = refs_of(later.take(examples)["earliest"])
         candidates = pa.StructArray.from_arrays([sources, *sides], ["source", "own", "other"]).take(agreed)
-        offsets = np.searchsorted(later_owners[examples[agreed]], np.arange(len(batch) + 1))
-        return batch["ref"], *spans_of_all, pa.ListArray.from_arrays(offsets, candidates)
+        offsets = np.searchsorted(later_owners[examples[agreed]], np.arange(len(refs) + 1))
+        return refs, *spans_of_all, pa.ListArray.from_arrays(offsets, candidates)
 
     ref, some = corpus.REF_TYPE, spans.SPANS_TYPE
     candidate = f"struct<source: {ref}, own: {some}, other: {some}>"
     schema = f"ref {ref}, shared {some}, suspect {some}, candidates array<{candidate}>"
-    return map_partitions(links, lambda batches: map(join, batches), schema).where(F.size("shared") > 0)
+    return buckets.gathered(links, _LINK, join, schema).where(F.size("shared") > 0)
