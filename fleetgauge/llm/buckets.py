@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from fleetgauge.llm.batches import Columns, binary_array, flat_bytes, map_partitions, offsets_of, ranges
 from fleetgauge.llm.hash_counts import blocks
 from fleetgauge.llm.passage_chains import first_places
-from fleetgauge.llm.words import scrambled
+from fleetgauge.llm.words import GOLDEN_GAMMA, scrambled
 
 # Records have these fields besides their ``key``. In this order they sort as ``ref`` does in Spark.
 DOC_FIELDS = [("has_id", "?"), ("doc_id", "<i8"), ("digest", "<i8")]
@@ -67,15 +67,16 @@ class Buckets:
         """
 
         def send(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-            for records in blocks((some for batch in batches for some in records_of(batch)), MOST_RECORDS):
+            parts = (some.view(np.uint8) for batch in batches for some in records_of(batch))
+            for records in (block.view(dtype) for block in blocks(parts, MOST_RECORDS * dtype.itemsize)):
                 targets, spread = records["key"] % self.count, self._spread_of(records)
-                crowd = records[spread > 1]
-                targets[spread > 1] += doc_hashes(crowd) % spread[spread > 1]
+                crowd = records.take(crowded := np.flatnonzero(spread > 1))
+                targets[crowded] = (targets[crowded] + doc_hashes(crowd) % spread[crowded]) % self.count
                 totals = combine(*grouped(crowd, ["key"]))
                 copies = self._spread_of(totals)
-                shares = (records, targets), (totals.repeat(copies), ranges(totals["key"] % self.count, copies))
-                for is_total, (some, numbers) in enumerate(shares):
-                    numbers, packs = _packed(some, numbers % self.count)
+                everywhere = totals.repeat(copies), ranges(totals["key"] % self.count, copies) % self.count
+                for is_total, share in enumerate([(records, targets), everywhere]):
+                    numbers, packs = _packed(*share)
                     yield np.full(len(packs), bool(is_total)), numbers, packs
 
         def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -86,12 +87,7 @@ class Buckets:
                     parts.append(unpacked(batch["records"].filter(is_due), dtype))
             records, partial = (_joined(parts) for parts in received)
             del received
-            keys, is_crowded = records["key"].copy(), self._spread_of(records) > 1
-            examples = first_places(keys, keys)
-            kept = np.flatnonzero(is_crowded | (np.bincount(examples)[examples] > 1))
-            records, is_crowded = records.take(kept), is_crowded[kept]
-            totals = combine(*grouped(_joined([records.compress(~is_crowded), partial]), ["key"]))
-            for side, some in enumerate(finish(records, totals.take(first_places(records["key"], totals["key"])))):
+            for side, some in enumerate(finish(*_beside_totals(records, partial, combine))):
                 numbers, packs = _packed(some, doc_hashes(some) % self._for_documents)
                 yield np.full(len(packs), side), numbers, packs
 
@@ -117,7 +113,7 @@ class Buckets:
         return (self.count + 1) // 2
 
     def _spread_of(self, records: np.ndarray) -> np.ndarray:
-        return np.append(self.spread, 1)[first_places(records["key"], self.crowded)]
+        return np.append(self.spread, 1)[first_places(records["key"].copy(), self.crowded)]
 
 
 def new_records(dtype: np.dtype, refs: pa.StructArray, owners: np.ndarray, **fields: np.ndarray | int) -> np.ndarray:
@@ -145,21 +141,49 @@ def doc_hashes(records: np.ndarray) -> np.ndarray:
 
 def grouped(records: np.ndarray, fields: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
     """The records with those together that are equal in ``fields``, and the offsets of those groups."""
+    order, offsets = _together([records[name].astype(np.uint64) for name in fields])
+    return records.take(order), offsets
 
-    def offsets(columns: Sequence[np.ndarray]) -> np.ndarray:
-        is_bound = np.ones(len(records) + 1, bool)
-        is_bound[1:-1] = np.any([column[1:] != column[:-1] for column in columns], axis=0)
+
+def _together(columns: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """An order that brings together the items that are equal in all ``columns``, and the offsets of those groups."""
+    count = len(columns[0])
+
+    def offsets(ordered: Sequence[np.ndarray]) -> np.ndarray:
+        is_bound = np.ones(count + 1, bool)
+        is_bound[1:-1] = np.any([column[1:] != column[:-1] for column in ordered], axis=0)
         return np.flatnonzero(is_bound)
 
-    # Sorting by one number is much faster, and is enough unless two groups have the same.
-    sums = sum(records[name].astype(np.int64) for name in fields)
-    order = np.argsort(sums)
-    records = records.take(order)
-    bounds = offsets([records[name] for name in fields])
-    if len(fields) > 1 and len(bounds) > len(offsets([sums[order]])):
-        records = records.take(np.lexsort([records[name] for name in fields]))
-        bounds = offsets([records[name] for name in fields])
-    return records, bounds
+    # Sorting hashes with the place in their low bits is much faster, and is enough unless two groups have the same.
+    hashes, low = np.uint64(0), np.uint64(2 ** count.bit_length() - 1)
+    for column in columns:
+        hashes = (hashes + column) * GOLDEN_GAMMA
+    hashes = np.sort(hashes & ~low | np.arange(count, dtype=np.uint64))
+    order = (hashes & low).view(np.int64)
+    bounds = offsets([column.take(order) for column in columns])
+    if len(bounds) > len(offsets([hashes | low])):
+        order = np.lexsort(columns)
+        bounds = offsets([column.take(order) for column in columns])
+    return order, bounds
+
+
+def _beside_totals(
+    records: np.ndarray, partial: np.ndarray, combine: Callable[[np.ndarray, np.ndarray], np.ndarray]
+) -> tuple[np.ndarray, np.ndarray]:
+    """The records that aren't alone with their key, and the total of each. Crowded keys have ``partial`` totals."""
+    keys, crowds = records["key"].copy(), combine(*grouped(partial, ["key"]))
+    order, offsets = _together([keys.view(np.uint64)])
+    sizes, crowded = np.diff(offsets), first_places(keys[order[offsets[:-1]]], crowds["key"])
+    is_kept = (sizes > 1) | (crowded >= 0)
+    order, sizes, crowded = order[is_kept.repeat(sizes)], sizes[is_kept], crowded[is_kept]
+    totals = combine(records.take(order), offsets_of(sizes))
+    totals[crowded >= 0] = crowds.take(crowded[crowded >= 0])
+
+    # The records keep their order, in which those of a document are together and compress well.
+    numbers = np.full(len(records), -1)
+    numbers[order] = np.repeat(np.arange(len(sizes)), sizes)
+    kept = np.flatnonzero(numbers >= 0)
+    return records.take(kept), totals.take(numbers[kept])
 
 
 def least_places(offsets: np.ndarray, columns: Sequence[np.ndarray]) -> np.ndarray:
@@ -172,6 +196,11 @@ def least_places(offsets: np.ndarray, columns: Sequence[np.ndarray]) -> np.ndarr
     return places[offsets[:-1]]
 
 
+def packs_of(records: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """A pack of the records between each two offsets. Spark moves it whole, but an array item by item."""
+    return binary_array(np.ascontiguousarray(records).view(np.uint8), offsets * records.itemsize)
+
+
 def unpacked(packs: pa.Array, dtype: np.dtype) -> np.ndarray:
     """The records in a column of packs."""
     return flat_bytes(packs)[0].view(dtype)
@@ -186,4 +215,4 @@ def _packed(records: np.ndarray, targets: np.ndarray) -> tuple[np.ndarray, pa.Ar
     """The buckets among ``targets``, and the bytes of the records for each."""
     sizes = np.bincount(targets)
     order, numbers = np.argsort(targets.astype(np.min_scalar_type(len(sizes))), stable=True), np.flatnonzero(sizes)
-    return numbers, binary_array(records.take(order).view(np.uint8), offsets_of(sizes[numbers]) * records.itemsize)
+    return numbers, packs_of(records.take(order), offsets_of(sizes[numbers]))

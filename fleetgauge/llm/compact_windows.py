@@ -84,33 +84,54 @@ def _windows(words: Words, rules: PassageRules) -> np.ndarray:
     """The min-hash of each window, and the words at which its first and its last passage start."""
     shingles = run_hashes(words.hashes(), rules.shingle_words)
     seeds = scrambled(np.arange(1, rules.hashes + 1, dtype=np.uint64))
-    positions = ranges(0, np.diff(words.firsts))[: len(shingles)].view(np.uint64) * _SHUFFLE & _LOW_HALF
-    # A row per hash function, with a spare place at which the last text's right bound can point.
-    values = np.zeros((rules.hashes, len(shingles) + 1), np.uint64)
-    for row, seed in zip(values, seeds):
-        np.bitwise_or(scrambled(shingles ^ seed) & ~_LOW_HALF, positions, out=row[:-1])
+    hashes = np.empty((rules.hashes, len(shingles)), np.uint32)
+    for row, seed in zip(hashes, seeds):
+        row[:] = scrambled(shingles ^ seed) >> np.uint64(32)
 
     texts = np.column_stack([words.firsts[:-1], words.firsts[1:] - rules.shingle_words + 1])
-    bounds = np.concatenate([texts + number * values.shape[1] for number in range(rules.hashes)])
-    nodes = _wide_nodes(values.ravel(), bounds, rules.shingles)
-    functions = nodes[0] // values.shape[1]
-    lefts, roots, rights = nodes - functions * values.shape[1]
+    bounds = np.concatenate([texts + number * len(shingles) for number in range(rules.hashes)])
+    nodes = _wide_nodes(hashes.ravel(), bounds, rules.shingles)
+    functions = nodes[0] // len(shingles)
+    lefts, roots, rights = nodes - functions * len(shingles)
     firsts, lasts = np.maximum(lefts, roots - rules.shingles + 1), np.minimum(roots, rights - rules.shingles)
     return np.stack([scrambled(shingles[roots] ^ seeds[functions]).view(np.int64), firsts, lasts])
 
 
-def _wide_nodes(values: np.ndarray, bounds: np.ndarray, width: int) -> np.ndarray:
-    """Left bound, root and right bound of the nodes of at least ``width`` values, in a Cartesian tree per ``bounds``.
+def _wide_nodes(hashes: np.ndarray, bounds: np.ndarray, width: int) -> np.ndarray:
+    """Left bound, root and right bound of the nodes of at least ``width`` hashes, in a Cartesian tree per ``bounds``.
 
-    All trees are split from the top, a level at a time. The low half of each value is its shuffled position
+    All trees are split from the top, a level at a time. Each possible root gets as a low half its shuffled position
     within its bounds. That finds the root from the minimum, and keeps the tree of a periodic text shallow.
     """
-    origins, levels = bounds[:, 0], [np.zeros((3, 0), np.int64)]
-    while len(wide := np.flatnonzero(bounds[:, 1] - bounds[:, 0] >= width)):
-        origins, bounds = origins[wide], bounds.take(wide, axis=0)
-        least = np.minimum.reduceat(values[: bounds[-1, 1] + 1], bounds.ravel())[::2]
+    lefts, rights = bounds[bounds[:, 1] - bounds[:, 0] >= width].T
+    places = _possible_roots(hashes, width)
+    lows, highs = np.searchsorted(places, [lefts, rights])
+    positions = places - np.repeat(np.append(0, lefts), np.diff(lows, prepend=0, append=len(places)))
+    # With a spare value at which the last right bound can point.
+    values = np.zeros(len(places) + 1, np.uint64)
+    values[:-1] = hashes[places].astype(np.uint64) << np.uint64(32) | positions.view(np.uint64) * _SHUFFLE & _LOW_HALF
+    ranks = np.empty(len(hashes), np.min_scalar_type(len(places)))
+    ranks[places] = np.arange(len(places))
+
+    nodes, levels = np.column_stack([lows, highs, lefts, rights, lefts]), [np.zeros((3, 0), np.int64)]
+    while len(nodes):
+        _, highs, lefts, rights, origins = nodes.T
+        least = np.minimum.reduceat(values[: highs[-1] + 1], nodes[:, :2].ravel())[::2]
         roots = origins + (least * _UNSHUFFLE & _LOW_HALF).view(np.int64)
-        lefts, rights = bounds.T
         levels.append(np.stack([lefts, roots, rights]))
-        origins, bounds = origins.repeat(2), np.column_stack([lefts, roots, roots + 1, rights]).reshape(-1, 2)
+        nodes, middles = nodes.repeat(2, axis=0), ranks[roots]
+        nodes[0::2, 1], nodes[0::2, 3] = middles, roots
+        nodes[1::2, 0], nodes[1::2, 2] = middles + 1, roots + 1
+        nodes = nodes.compress(nodes[:, 3] - nodes[:, 2] >= width, axis=0)
     return np.concatenate(levels, axis=1)
+
+
+def _possible_roots(hashes: np.ndarray, width: int) -> np.ndarray:
+    """The few places with no lesser hash for half of ``width`` on one side. The root of a wide node is among them."""
+    least, reach = hashes, 0
+    while step := min(reach + 1, width // 2 - reach):
+        least, reach = np.minimum(least[:-step], least[step:]), reach + step
+    is_possible = np.zeros(len(hashes), bool)
+    is_possible[reach:] = hashes[reach:] == least
+    is_possible[: len(least)] |= hashes[: len(least)] == least
+    return np.flatnonzero(is_possible)

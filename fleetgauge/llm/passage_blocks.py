@@ -16,18 +16,22 @@ from pyspark.sql import functions as F
 
 from fleetgauge.llm import corpus
 from fleetgauge.llm.batches import Columns, map_partitions, offsets_of, ranges
-from fleetgauge.llm.passage_chains import dense_runs, first_places, merged_runs
-from fleetgauge.llm.passage_checks import PassageRules, copied_words
+from fleetgauge.llm.passage_chains import SLACK, dense_runs, first_places, merged_runs
+from fleetgauge.llm.passage_checks import PassageRules, copied_words, shingles_within
 from fleetgauge.llm.words import WHITE_SPACE, Words, run_hashes
 from fleetgauge.operators.rows import join_skewed
 
 BLOCK_BYTES = 2**18
 # Runs travel in waves that hold this much text, or as much as the corpus if that is more.
 WAVE_BYTES = 2**27
+# Stretches are screened together if a matrix of shingles by stretches has at most so many cells.
+_MOST_CELLS = 2**21
+# Screening pays only if a run meets at least so many places in a block, and they fill this share of its matrix.
+_LEAST_MET, _LEAST_FILLED = 2**11, 1 / 3
 
 
 def packed(stretches: DataFrame) -> DataFrame:
-    """Add ``block`` to rows with ``ref`` and ``text``. Only those with the same ``hub`` share one."""
+    """Add ``block`` to rows with ``ref`` and ``size``. Only those with the same ``hub`` share one."""
     return _in_parts(stretches, "hub").withColumn("block", F.xxhash64("hub", "part")).drop("hub", "part")
 
 
@@ -49,36 +53,40 @@ def block_copies(
     )
     routes = join_skewed(probes, with_both, ["shingle", "witness"]).repartition("ref").groupBy("ref")
     routes = routes.agg(F.array_distinct(F.flatten(F.collect_list("blocks"))).alias("blocks"))
-    routes = work.save(runs.select("ref", "text", "copied").join(routes, "ref"))
-    (size,) = routes.agg(F.sum(F.length("text").cast("bigint") * F.size("blocks"))).first()
+    routes = work.save(runs.select("ref", F.length("text").alias("size")).join(routes, "ref"))
+    (size,) = routes.agg(F.sum(F.col("size").cast("bigint") * F.size("blocks"))).first()
 
     waves = -(-(size or 0) // max(room, WAVE_BYTES))
-    visits = routes.withColumn("block", F.explode("blocks")).drop("blocks")
+    visits = work.save(_in_parts(routes.select("ref", "size", F.explode("blocks").alias("block")), "block"))
     for wave in range(waves):
         is_due = F.pmod("block", F.lit(waves)) == wave
-        yield work.save(_searched(visits.where(is_due), stretches.where(is_due), rules))
+        yield work.save(_searched(visits.where(is_due), runs, stretches.where(is_due), rules))
 
 
 def _in_parts(rows: DataFrame, key: str) -> DataFrame:
     """Add ``part``, which shares out the rows of a key at about ``BLOCK_BYTES`` of text each."""
-    sizes = rows.groupBy(key).agg(F.ceil(F.sum(F.length("text")) / BLOCK_BYTES).alias("parts"))
+    sizes = rows.groupBy(key).agg(F.ceil(F.sum("size") / BLOCK_BYTES).alias("parts"))
     return join_skewed(rows, sizes, [key]).withColumn("part", F.pmod(F.xxhash64("ref"), "parts")).drop("parts")
 
 
-def _searched(visits: DataFrame, stretches: DataFrame, rules: PassageRules) -> DataFrame:
+def _searched(visits: DataFrame, runs: DataFrame, stretches: DataFrame, rules: PassageRules) -> DataFrame:
+    """The copies that ``visits`` find. Those have no texts yet, so that a text is shuffled only once per visit."""
+
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in batches:
-            for runs, sources in zip(batch["runs"], batch["sources"]):
-                if found := list(_Block(sources.values, rules).search(runs.values)):
+            for visitors, sources in zip(batch["runs"], batch["sources"]):
+                if found := list(_Block(sources.values, rules).search(visitors.values)):
                     yield list(map(list, zip(*found)))
 
-    runs = _in_parts(visits, "block").groupBy("block", "part")
-    runs = runs.agg(F.collect_list(F.struct("ref", "text", "copied")).alias("runs"))
+    # Versions of a text compress so well that Spark would take them for little work, and give them to few tasks.
+    tasks, meeting = int(visits.sparkSession.conf.get("spark.sql.shuffle.partitions")), ["block", "part"]
+    sent = runs.join(visits.groupBy("ref").agg(F.collect_list(F.struct(*meeting)).alias("meetings")), "ref")
+    sent = sent.select(F.struct("ref", "text", "copied").alias("run"), F.inline("meetings"))
+    sent = sent.repartition(tasks, *meeting).groupBy(*meeting).agg(F.collect_list("run").alias("runs"))
     visited = corpus.sieve(stretches, "block", visits.select("block"))[0].groupBy("block")
     visited = visited.agg(F.sort_array(F.collect_list(F.struct("ref", "text"))).alias("sources"))
-    # Versions of a text compress so well that Spark would take them for little work, and give them to few tasks.
-    tasks = int(visits.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    meetings = runs.join(visited, "block").repartition(tasks, "block", "part")
+    visited = visited.join(visits.select(*meeting).distinct(), "block")
+    meetings = sent.join(visited.repartition(tasks, *meeting), meeting)
     ref = visits.schema["ref"].dataType.simpleString()
     return map_partitions(meetings, search, f"ref {ref}, source {ref}, start int, end int")
 
@@ -105,28 +113,31 @@ class _Block:
         self._owners, self._ages = words.text_numbers(self._places), list(map(_age, self._refs))
         self._hashes, sizes = np.unique(hashes[self._places], return_counts=True)
         self._offsets, self._sizes = offsets_of(sizes), np.append(sizes, 0)
+        # The same index as a matrix: 1 more than the place, 0 where a stretch lacks a shingle and -1 if it repeats it.
+        self._matrix = None
+        if len(self._sizes) * len(stretches) <= _MOST_CELLS:
+            self._matrix = np.zeros((len(self._sizes), len(stretches)), np.int32)
+            cells = np.repeat(np.arange(len(sizes)), sizes), self._owners
+            self._matrix[cells] = np.where(self._is_repeated, -1, self._places + 1)
 
     def search(self, runs: pa.StructArray) -> Iterator[tuple[dict, dict, int, int]]:
         """The copies in ``runs``, whose shingles are looked up all at once."""
         words, tail = Words.split(runs.field("text"), WHITE_SPACE), self._rules.shingle_words - 1
         numbers = first_places(run_hashes(words.hashes(), tail + 1).view(np.int64), self._hashes)
+        is_left = ~shingles_within(words, runs.field("copied"), self._rules)
         for row, ref in enumerate(runs.field("ref").to_pylist()):
             first, stop = words.firsts[row : row + 2]
-            bounds = self._bounds(numbers[first : stop - tail], bisect_left(self._ages, _age(ref)))
+            is_open = is_left[first : stop - tail]
+            bounds = self._bounds(numbers[first : stop - tail], is_open, bisect_left(self._ages, _age(ref)))
             if bounds.size:
                 starts, ends = (edges[first:stop] - words.text_offsets[row] for edges in (words.starts, words.ends))
-                yield from self._copies(starts, ends, bounds, **runs[row].as_py())
+                yield from self._copies(starts, ends, bounds, ref, runs.field("text")[row].as_py(), is_open)
 
     def _copies(
-        self, starts: np.ndarray, ends: np.ndarray, bounds: np.ndarray, ref: dict, text: bytes, copied: list | None
+        self, starts: np.ndarray, ends: np.ndarray, bounds: np.ndarray, ref: dict, text: bytes, is_open: np.ndarray
     ) -> Iterator[tuple[dict, dict, int, int]]:
         """The copies in one run. The stretches that could add most come first, and often leave nothing to the rest."""
         tail, at_once = self._rules.shingle_words - 1, 1
-        is_open = np.ones(len(starts) - tail, bool)
-        for span in copied or ():
-            first, stop = np.searchsorted(starts, [span["start"], span["end"]])
-            is_open[first : max(first, stop - tail)] = False
-
         while True:
             open_before = offsets_of(is_open)
             gains = np.bincount(bounds[0], open_before[bounds[2] - tail] - open_before[bounds[1]])
@@ -138,8 +149,34 @@ class _Block:
                 yield ref, self._refs[chosen[number]], int(starts[first]), int(ends[stop - 1])
             bounds, at_once = bounds[:, ~np.isin(bounds[0], chosen)], min(4 * at_once, BLOCK_BYTES // len(text) + 1)
 
-    def _bounds(self, numbers: np.ndarray, earlier: int) -> np.ndarray:
-        """Stretch, first word and stop word of runs that hold every copy from the first ``earlier`` stretches.
+    def _may_add(self, numbers: np.ndarray, is_open: np.ndarray, earlier: int) -> np.ndarray:
+        """For each of the first ``earlier`` stretches, whether a run of ``_bounds`` could hold an open shingle.
+
+        Among versions of a text hardly any could, and a matrix shows that without listing their runs.
+        """
+        cells, met = len(numbers) * len(self._refs), self._sizes[numbers].sum()
+        if self._matrix is None or cells > _MOST_CELLS or met < max(_LEAST_MET, _LEAST_FILLED * cells):
+            return np.ones(earlier, bool)
+        rules, places = self._rules, self._matrix[numbers, :earlier]
+        is_shared, counts = places != 0, np.zeros((len(numbers) + 1, earlier), np.int32)
+        np.cumsum(is_shared, axis=0, dtype=np.int32, out=counts[1:])
+        opens = np.flatnonzero(is_open)
+        next_open = opens.repeat(np.diff(opens, prepend=-1))
+        firsts, stops = slice(len(next_open)), np.arange(len(next_open)) + rules.shingles
+        through = counts.take(stops, axis=0, mode="clip")
+        is_shortest = (through - counts[firsts] >= rules.least_shared) & (through > counts[next_open])
+
+        is_behind = is_shared[1:] & (places[1:] <= np.maximum.accumulate(places)[:-1])
+        lengths = (places - counts[1:]) * ~(is_behind.any(axis=0) | (places[0] < 0))
+        lengths += np.arange(len(numbers), dtype=np.int32)[:, None]
+        surplus = np.full(counts.shape, -np.inf)
+        np.copyto(surplus[:-1], counts[1:] - rules.similarity * lengths, where=is_shared)
+        best_ahead = np.maximum.accumulate(surplus[::-1])[::-1][np.maximum(stops - 1, next_open).clip(0, len(numbers))]
+        is_longer = surplus[firsts] <= best_ahead + (1 - rules.similarity + 2 * SLACK)
+        return ((is_shortest | is_longer) & is_shared[firsts]).any(axis=0)
+
+    def _bounds(self, numbers: np.ndarray, is_open: np.ndarray, earlier: int) -> np.ndarray:
+        """Stretch, first word and stop word of runs that hold every new copy from the first ``earlier`` stretches.
 
         The run is given as the ``numbers`` of its shingles in the index, with -1 for those that aren't there.
         """
@@ -147,9 +184,13 @@ class _Block:
         enough = int(rules.similarity * rules.shingles)
         if not earlier or np.count_nonzero(sizes) < enough:
             return np.zeros((3, 0), np.int64)
+        may_add = self._may_add(numbers, is_open, earlier)
+        if not may_add.any():
+            return np.zeros((3, 0), np.int64)
         entries, places = ranges(self._offsets[numbers], sizes), np.repeat(np.arange(len(numbers)), sizes)
         sources = self._owners[entries]
-        may_be_source = np.bincount(sources) >= enough
+        may_be_source = np.bincount(sources, minlength=earlier) >= enough
+        may_be_source[:earlier] &= may_add
         may_be_source[earlier:] = False
         kept = np.flatnonzero(may_be_source[sources])
         if not len(kept):

@@ -8,18 +8,16 @@ Counts of places rule out most runs, and the sets of shingles decide on the othe
 from collections.abc import Iterator
 
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 
 from fleetgauge.llm.batches import offsets_of
-from fleetgauge.llm.words import GOLDEN_GAMMA
+from fleetgauge.llm.words import GOLDEN_GAMMA, scrambled
 
 # Keeps a run that is exactly as similar as required from being lost to rounding.
 SLACK = 1e-6
 # Small enough for a matrix of runs to stay in the processor's cache.
 _RUNS_AT_ONCE = 2**14
-# Up to so many values, Arrow's hash table is faster than the several passes that numpy needs.
-_FEW_VALUES = 2**10
+# Up to so many values, sorting is faster than the several passes that a hash table needs.
+_FEW_VALUES = 2**9
 
 
 def dense_runs(
@@ -152,7 +150,9 @@ def first_places(values: np.ndarray, among: np.ndarray) -> np.ndarray:
         is_other = among.take(found, mode="clip") != values
         unsure = np.flatnonzero(is_other & (found < len(among)))
         found |= -is_other.astype(np.int64)
-    found[unsure] = np.append(displaced, -1)[_looked_up(values[unsure], among[displaced])]
+    rest = scrambled(among[displaced].astype(np.uint64))
+    asked = rest if values is among else scrambled(values[unsure].astype(np.uint64))
+    found[unsure] = np.append(displaced, -1)[first_places(asked, rest)]
     return found
 
 
@@ -162,8 +162,9 @@ def is_first(values: np.ndarray) -> np.ndarray:
 
 
 def _looked_up(values: np.ndarray, among: np.ndarray) -> np.ndarray:
-    found = pc.index_in(np.ascontiguousarray(values), value_set=pa.array(np.ascontiguousarray(among)))
-    return found.fill_null(-1).to_numpy().astype(np.int64)
+    order = among.argsort(stable=True)
+    found = order.take(among.searchsorted(values, sorter=order), mode="clip")
+    return np.where(among[found] == values, found, -1)
 
 
 def _slots(values: np.ndarray, bits: int) -> np.ndarray:

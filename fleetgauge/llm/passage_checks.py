@@ -227,6 +227,16 @@ def _longer_runs(
     return np.hstack([counted, np.array(chained, np.int64).reshape(-1, 2).T]) + [[0], [tail]]
 
 
+def shingles_within(words: Words, text_spans: pa.ListArray, rules: PassageRules) -> np.ndarray:
+    """Whether each shingle lies wholly in one of the spans of its text."""
+    origins = words.text_offsets[pc.list_parent_indices(text_spans).to_numpy()]
+    starts, ends = (text_spans.flatten().field(name).to_numpy() + origins for name in ("start", "end"))
+    firsts, stops = np.searchsorted(words.starts, [starts, ends])
+    inside = np.zeros(max(len(words.starts) - rules.shingle_words + 1, 0), bool)
+    inside[ranges(firsts, (stops - firsts - rules.shingle_words + 1).clip(0))] = True
+    return inside
+
+
 def in_blocks(passages: np.ndarray) -> Iterator[np.ndarray]:
     """A few thousand at a time, so that a matrix of their shingles stays small for the longest text."""
     return (passages[first : first + _PASSAGES_AT_ONCE] for first in range(0, len(passages), _PASSAGES_AT_ONCE))

@@ -19,18 +19,27 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetgauge.llm import corpus, spans
 from fleetgauge.llm.batches import Columns, binary_array, byte_lengths, chunks, map_texts, offsets_of, ranges
-from fleetgauge.llm.buckets import DOC, DOC_FIELDS, Buckets, grouped, least_places, new_records, refs_of, unpacked
+from fleetgauge.llm.buckets import (
+    DOC,
+    DOC_FIELDS,
+    Buckets,
+    grouped,
+    least_places,
+    new_records,
+    packs_of,
+    refs_of,
+    unpacked,
+)
 from fleetgauge.llm.hash_counts import repeated_hashes
 from fleetgauge.llm.passage_blocks import block_copies, packed
 from fleetgauge.llm.passage_chains import SLACK, dense_runs, first_places, is_first
-from fleetgauge.llm.passage_checks import WORD_BYTES, PassageRules, in_blocks, verified, whole_texts
+from fleetgauge.llm.passage_checks import WORD_BYTES, PassageRules, in_blocks, shingles_within, verified, whole_texts
 from fleetgauge.llm.words import WHITE_SPACE, Words, run_hashes, scrambled
 from fleetgauge.operators.rows import keep_first
 
@@ -43,7 +52,9 @@ _FEW_SEGMENTS = 64
 _CHUNK_BYTES = 2**18
 # A shingle of a passage that may be a source, of one that may also be a copy, or of an open run.
 _HELD, _WANTED, _NEEDED = range(3)
-_PLACE = np.dtype([("key", "<i8"), *DOC_FIELDS, ("role", "u1")])
+# ``repeats`` counts the places at which the document has any shingle again. Its greatest value stands for any more.
+_PLACE = np.dtype([("key", "<i8"), *DOC_FIELDS, ("role", "u1"), ("repeats", "u1")])
+_MANY_REPEATS = 2**8 - 1
 # An excerpt is known by its document, the byte at which it starts there, and the first word of its run.
 _EXCERPT_REF = f"struct<doc: {corpus.REF_TYPE}, offset: int, word: int>"
 _EXCERPT_SCHEMA = f"ref {_EXCERPT_REF}, text binary, shingles array<bigint>, content bigint"
@@ -63,17 +74,20 @@ def further_copies(work: corpus.Workspace, texts: DataFrame, copies: DataFrame,
         size = spans.covered(F.col("shared")) / WORD_BYTES
         buckets = Buckets.for_texts(texts, size, lambda some: _repeated_shingles(some, rules))
         places = index.save(_places(buckets, texts, rules))
-        runs = work.save(_open_runs(index.save(_listed(buckets, places.where("side = 0"))), texts, copies, rules))
+        listed = index.save(_listed(buckets, places.where("side = 0"), rules.similarity * rules.shingles))
+        runs = work.save(_open_runs(listed, texts, copies, rules))
         if runs.isEmpty():
             return copies
-        stretches = index.save(_stretches(index.save(_held_of(buckets, runs, places)), texts, rules))
+        stretches = index.save(_stretches(index.save(_held_of(buckets, runs, places, rules)), texts, rules))
         counts = index.save(_holder_counts(buckets, runs, stretches))
         pending = work.save(runs.select("ref", "text").join(_with_counts(buckets, counts.where("side = 0")), "ref"))
         probes = work.save(_probes(_with_copied_part(pending, copies), rules))
         if probes.isEmpty():
             return copies
-        stretches = stretches.join(index.save(_overlaps(buckets, counts.where("side = 1"))), "ref", "left")
-        stretches = work.save(packed(stretches.withColumn("hub", F.coalesce("hub", "content"))))
+        sizes = stretches.select("ref", "content", F.length("text").alias("size"))
+        sizes = sizes.join(index.save(_overlaps(buckets, counts.where("side = 1"))), "ref", "left")
+        blocks = packed(sizes.withColumn("hub", F.coalesce("hub", "content")))
+        stretches = work.save(stretches.join(blocks.select("ref", "overlap", "block"), "ref"))
 
     candidates = work.save(_first_candidates(probes, stretches))
     found = work.save(_in_documents(verified(whole_texts(candidates), runs, rules, stretches)))
@@ -94,16 +108,13 @@ class _Shingles:
         self.words = Words.split(batch["text"], WHITE_SPACE)
         self.hashes = run_hashes(self.words.hashes(), rules.shingle_words).view(np.int64)
         self.owners = np.repeat(np.arange(len(batch)), np.diff(self.words.firsts))[: len(self.hashes)]
+        # The last few of a text run on into the next one.
+        self.is_whole = np.arange(len(self.hashes)) + rules.shingle_words <= self.words.firsts[1:][self.owners]
         self._batch, self._rules = batch, rules
 
     def within(self, column: str) -> np.ndarray:
         """Whether each shingle lies wholly in one of the spans in a column."""
-        origins = self.words.text_offsets[pc.list_parent_indices(self._batch[column]).to_numpy()]
-        starts, ends = (bound.to_numpy() + origins for bound in self._batch[column].flatten().flatten())
-        firsts, stops = np.searchsorted(self.words.starts, [starts, ends])
-        inside = np.zeros(len(self.hashes), bool)
-        inside[ranges(firsts, (stops - firsts - self._rules.shingle_words + 1).clip(0))] = True
-        return inside
+        return shingles_within(self.words, self._batch[column], self._rules)
 
     def distinct(self, is_chosen: np.ndarray) -> np.ndarray:
         """The chosen shingles, but of equal ones in a text only the first."""
@@ -114,11 +125,11 @@ class _Shingles:
         """``ref`` and hash of the chosen shingles."""
         return self._batch["ref"].take(self.owners[chosen]), self.hashes[chosen]
 
-    def among(self, lists: pa.ListArray) -> np.ndarray:
-        """Where each shingle is in its text's list of hashes, counted over all the lists, or -1."""
-        listed = lists.flatten().to_numpy() + pc.list_parent_indices(lists).to_numpy()
+    def among(self, packs: pa.Array) -> np.ndarray:
+        """Where each shingle is in its text's pack of hashes, counted over all the packs, or -1."""
+        listed = unpacked(packs, np.int64) + np.repeat(np.arange(len(packs)), byte_lengths(packs) // 8)
         found = first_places(self.hashes + self.owners, listed)
-        found[np.arange(len(found)) + self._rules.shingle_words > self.words.firsts[self.owners + 1]] = -1
+        found[~self.is_whole] = -1
         return found
 
     def dense(self, is_shared: np.ndarray, width: int) -> np.ndarray:
@@ -164,8 +175,7 @@ def _repeated_shingles(texts: DataFrame, rules: PassageRules) -> DataFrame:
 
     def distinct(chunk: pa.Array) -> np.ndarray:
         shingles = _Shingles(pa.record_batch({"text": chunk}), rules)
-        is_whole = shingles.words.begin_runs(np.arange(len(shingles.hashes)), rules.shingle_words)
-        return shingles.hashes[shingles.distinct(is_whole)]
+        return shingles.hashes[shingles.distinct(shingles.is_whole)]
 
     return repeated_hashes(texts, distinct, _CHUNK_BYTES)
 
@@ -179,11 +189,14 @@ def _places(buckets: Buckets, texts: DataFrame, rules: PassageRules) -> DataFram
     def select(rows: pa.RecordBatch) -> Iterator[np.ndarray]:
         for batch in (rows[part] for part in chunks(byte_lengths(rows["text"]), _CHUNK_BYTES)):
             shingles = _Shingles(batch, rules)
-            is_suspect = shingles.within("suspect")
-            chosen = np.append(np.flatnonzero(is_suspect), np.flatnonzero(shingles.within("shared") & ~is_suspect))
-            chosen = chosen[is_first(shingles.hashes[chosen] + shingles.owners[chosen])]
-            roles = np.where(is_suspect[chosen], _WANTED, _HELD)
-            yield new_records(_PLACE, batch["ref"], shingles.owners[chosen], key=shingles.hashes[chosen], role=roles)
+            keys, owners = shingles.hashes + shingles.owners, shingles.owners
+            firsts, roles = first_places(keys, keys), np.full(len(keys), -1, np.int8)
+            for column, role in (("shared", _HELD), ("suspect", _WANTED)):
+                roles[firsts[shingles.within(column)]] = role
+            repeats = np.bincount(owners[firsts != np.arange(len(keys))], minlength=len(batch)).clip(0, _MANY_REPEATS)
+            chosen = np.flatnonzero(roles >= 0)
+            fields = {"key": shingles.hashes[chosen], "role": roles[chosen], "repeats": repeats[owners[chosen]]}
+            yield new_records(_PLACE, batch["ref"], owners[chosen], **fields)
 
     def split(places: np.ndarray, totals: np.ndarray) -> list[np.ndarray]:
         may_be_later = (totals["doc_id"] < places["doc_id"]) | (totals["digest"] < places["digest"])
@@ -201,8 +214,8 @@ def _extremes(places: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return totals
 
 
-def _held_of(buckets: Buckets, runs: DataFrame, places: DataFrame) -> DataFrame:
-    """Per ``ref``, the ``shingles`` of any open run that it holds."""
+def _held_of(buckets: Buckets, runs: DataFrame, places: DataFrame, rules: PassageRules) -> DataFrame:
+    """Per ``ref``, the ``shingles`` of any open run that it holds, if they are enough for a stretch."""
 
     def select(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
         needed = np.zeros(len(shingles := batch["shingles"].flatten().unique()), _PLACE)
@@ -214,17 +227,27 @@ def _held_of(buckets: Buckets, runs: DataFrame, places: DataFrame) -> DataFrame:
         return [held.compress((totals["role"] == _NEEDED) & (held["role"] != _NEEDED))]
 
     both = places.select("records").unionByName(runs.select("shingles"), allowMissingColumns=True)
-    return _listed(buckets, buckets.with_totals(both, select, _PLACE, _extremes, keep))
+    packs = buckets.with_totals(both, select, _PLACE, _extremes, keep)
+    return _listed(buckets, packs, rules.similarity * _shortest_stretch(rules))
+
+
+def _shortest_stretch(rules: PassageRules) -> int:
+    return int(rules.similarity * rules.shingles)
 
 
-def _listed(buckets: Buckets, packs: DataFrame) -> DataFrame:
-    """Per ``ref``, the ``shingles`` of its places."""
+def _listed(buckets: Buckets, packs: DataFrame, enough: float) -> DataFrame:
+    """Per ``ref``, a pack of the ``shingles`` of its places, if with its repeats they could fill ``enough`` places.
+
+    Most documents share only a line or two, and their texts are thus not fetched again.
+    """
 
     def gather(records: np.ndarray) -> Columns:
         places, offsets = grouped(records, DOC)
-        return refs_of(places.take(offsets[:-1])), pa.ListArray.from_arrays(offsets, places["key"].copy())
+        docs = places.take(offsets[:-1])
+        may_fill = (np.diff(offsets) + docs["repeats"] + SLACK >= enough) | (docs["repeats"] == _MANY_REPEATS)
+        return refs_of(docs).filter(may_fill), packs_of(places["key"], offsets).filter(may_fill)
 
-    return buckets.gathered(packs, _PLACE, gather, f"ref {corpus.REF_TYPE}, shingles array<bigint>")
+    return buckets.gathered(packs, _PLACE, gather, f"ref {corpus.REF_TYPE}, shingles binary")
 
 
 def _open_runs(listed: DataFrame, texts: DataFrame, copies: DataFrame, rules: PassageRules) -> DataFrame:
@@ -252,8 +275,8 @@ def _stretches(listed: DataFrame, texts: DataFrame, rules: PassageRules) -> Data
         shingles = _Shingles(batch, rules)
         is_listed = shingles.among(batch["shingles"]) >= 0
         # A shingle that a text repeats counts against a set only once.
-        is_free = is_listed | ~is_first(shingles.hashes + shingles.owners)
-        runs = shingles.dense(is_free, int(rules.similarity * rules.shingles))
+        is_free = is_listed | shingles.is_whole & ~is_first(shingles.hashes + shingles.owners)
+        runs = shingles.dense(is_free, _shortest_stretch(rules))
         return shingles.excerpts(_having(runs, is_listed), is_listed)
 
     return keep_first(map_texts(_with_text(listed, texts), cut, _EXCERPT_SCHEMA, _CHUNK_BYTES), ["content"], ["ref"])
@@ -313,10 +336,10 @@ def _with_counts(buckets: Buckets, counts: DataFrame) -> DataFrame:
 
     def gather(records: np.ndarray) -> Columns:
         held, offsets = grouped(records, _EXCERPT)
-        lists = (pa.ListArray.from_arrays(offsets, held[name].copy()) for name in ("key", "holders", "kind"))
-        return _excerpt_refs(held.take(offsets[:-1])), *lists
+        packs = (packs_of(held[name], offsets) for name in ("key", "holders", "kind"))
+        return _excerpt_refs(held.take(offsets[:-1])), *packs
 
-    schema = f"ref {_EXCERPT_REF}, shingles array<bigint>, holders array<bigint>, kinds array<bigint>"
+    schema = f"ref {_EXCERPT_REF}, shingles binary, holders binary, kinds binary"
     return buckets.gathered(counts, _HOLDING, gather, schema)
 
 
@@ -337,7 +360,7 @@ def _probes(pending: DataFrame, rules: PassageRules) -> DataFrame:
         shingles = _Shingles(batch, rules)
         is_copied, chosen = shingles.within("copied"), [np.zeros((2, 0), np.int64)]
         found = shingles.among(batch["shingles"])
-        holders, kinds = (np.append(batch[name].flatten().to_numpy(), 0)[found] for name in ("holders", "kinds"))
+        holders, kinds = (np.append(unpacked(batch[name], np.int64), 0)[found] for name in ("holders", "kinds"))
         for first, stop in _having(shingles.dense(holders > 0, rules.shingles), ~is_copied).T:
             run = slice(first, stop)
             chosen.append(first + _rarest(shingles.hashes[run], holders[run], is_copied[run], rules, kinds[run]))
